@@ -1,0 +1,179 @@
+"""The arithmetic that one task does for one series and one block of trees.
+
+Regression trees follow Breiman, Friedman, Olshen and Stone, "Classification and Regression Trees" (1984). As in
+SPRINT (Shafer, Agrawal and Mehta, 1996), every feature is sorted once and the sorted lists are divided as nodes
+split. All nodes of a level, across all trees of the block, lie end to end in those lists, so a level costs a few
+array operations per feature however many nodes it has.
+
+The two targets travel as one complex number: one running sum serves both, and the squared modulus of a deviation
+is the squared error summed over both.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+LEAF = -1
+MIN_GAIN = 1e-12  # A split must remove more squared error than this.
+TIE_TOLERANCE = 1e-9  # Gains this close to the best, relatively, tie with it.
+
+_LEFT, _RIGHT, _DONE = 0, 1, 2
+
+
+class Nodes(NamedTuple):
+    """The nodes of a block of trees. Node ``t`` is the root of tree ``t``; children are indexes into the block."""
+
+    tree: np.ndarray
+    depth: np.ndarray
+    rows: np.ndarray
+    value: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def bootstrap_draws(rows: int, tree_ids: range, seed: int) -> np.ndarray:
+    """How often each tree draws each row. A tree's draws depend only on the seed, its id and the row count."""
+    picks = (np.random.default_rng([seed, tree_id]).integers(rows, size=rows) for tree_id in tree_ids)
+    return np.array([np.bincount(pick, minlength=rows) for pick in picks])
+
+
+def grow(features: np.ndarray, targets: np.ndarray, draws: np.ndarray, max_depth: int | None, min_leaf: int) -> Nodes:
+    """Grow one tree per row of ``draws`` on ``features`` (feature by row, 32-bit) and complex ``targets``.
+
+    A slot is one row in one tree. Of tied splits the earliest feature wins, then the lowest threshold.
+    """
+    trees, rows = draws.shape
+    columns, by_value, has_ties = _distinct_orderings(features)
+    weight = draws.ravel().astype(np.float64)
+    target = np.tile(targets, trees)
+    values = np.tile(features[columns], trees)
+    slots = (by_value[:, None, :] + rows * np.arange(trees)[:, None]).ravel()
+    lists = slots.compress((weight > 0).take(slots)).reshape(len(columns), -1)
+
+    nodes = _unsplit_nodes(2 * lists.shape[1])
+    level, count, depth = np.arange(trees), trees, 0
+    nodes.tree[level], nodes.rows[level] = level, np.count_nonzero(draws, axis=1)
+    nodes.value[level] = (draws * targets).sum(axis=1) / draws.sum(axis=1)
+
+    while level.size and depth != max_depth:
+        depth += 1
+        sizes = nodes.rows[level]
+        starts = sizes.cumsum() - sizes
+        gains, unit = _cut_gains(lists, values, has_ties, weight, target, nodes.value[level], sizes, min_leaf)
+
+        per_feature = np.maximum.reduceat(gains, starts, axis=1)
+        best = per_feature.max(axis=0)
+        good_enough = best * (1 - TIE_TOLERANCE)
+        winner = (per_feature >= good_enough).argmax(axis=0)
+        cells = np.repeat(winner * lists.shape[1], sizes) + np.arange(lists.shape[1])
+        ordered = lists.take(cells)
+        tied = np.flatnonzero(gains.take(cells) >= np.repeat(good_enough, sizes))
+        cuts = tied[tied.searchsorted(starts)] + 1
+        splits = best * unit > MIN_GAIN
+        if not splits.any():
+            break
+
+        parents, winner, cuts = level[splits], winner[splits], cuts[splits]
+        below, above = values[winner, ordered[cuts - 1]], values[winner, ordered[cuts]]
+        children = count + np.arange(2 * parents.size)
+        count += children.size
+        nodes.feature[parents], nodes.gain[parents] = columns[winner], (best * unit)[splits]
+        nodes.threshold[parents] = (below.astype(np.float64) + above) / 2
+        nodes.left[parents], nodes.right[parents] = children[::2], children[1::2]
+
+        moved = ordered.compress(np.repeat(splits, sizes))
+        child_sizes = np.column_stack([cuts - starts[splits], (starts + sizes)[splits] - cuts]).ravel()
+        child_starts = child_sizes.cumsum() - child_sizes
+        drawn = weight.take(moved)
+        totals = np.add.reduceat(drawn * target.take(moved), child_starts)
+        nodes.value[children] = totals / np.add.reduceat(drawn, child_starts)
+        nodes.tree[children], nodes.depth[children] = np.repeat(nodes.tree[parents], 2), depth
+        nodes.rows[children] = child_sizes
+        if depth == max_depth:
+            break
+
+        child_sides = np.where(child_sizes >= 2 * min_leaf, np.tile([_LEFT, _RIGHT], parents.size), _DONE)
+        side = np.full(weight.size, _DONE, np.int8)
+        side[moved] = np.repeat(child_sides, child_sizes)
+        level = np.concatenate([children[child_sides == _LEFT], children[child_sides == _RIGHT]])
+        lists = _divide(lists, side, nodes.rows[level].sum())
+
+    return Nodes(*(field[:count] for field in nodes))
+
+
+def predict(nodes: Nodes, trees: int, features: np.ndarray) -> np.ndarray:
+    """The leaf value that each tree gives each row, as a tree-by-row array."""
+    row = np.arange(features.shape[1])
+    at = np.repeat(np.arange(trees)[:, None], row.size, axis=1)
+    for _ in range(nodes.depth.max()):
+        goes_left = features[nodes.feature[at], row] <= nodes.threshold[at]
+        at = np.where(nodes.feature[at] == LEAF, at, np.where(goes_left, nodes.left[at], nodes.right[at]))
+    return nodes.value[at]
+
+
+def _unsplit_nodes(capacity: int) -> Nodes:
+    tree, depth, rows = np.zeros((3, capacity), np.intp)
+    feature, left, right = np.full((3, capacity), LEAF, np.intp)
+    threshold, gain = np.zeros((2, capacity))
+    return Nodes(tree, depth, rows, np.zeros(capacity, np.complex128), feature, threshold, gain, left, right)
+
+
+def _distinct_orderings(features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features worth searching, each one's rows by ascending value, and whether it repeats a value.
+
+    A feature that ranks the rows like an earlier one, or exactly in reverse, offers the same splits and loses every
+    tie. Within a ticker that is the usual case for both valuation ratios. A constant feature offers no split.
+    """
+    columns, seen = [], {np.zeros(features.shape[1], np.intp).tobytes()}
+    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in features])
+    for column, rank in enumerate(ranks):
+        if rank.tobytes() not in seen:
+            seen.update([rank.tobytes(), (rank.max() - rank).tobytes()])
+            columns.append(column)
+    columns = np.array(columns or [0])
+    return columns, ranks[columns].argsort(axis=1, kind="stable"), ranks[columns].max(axis=1) < ranks.shape[1] - 1
+
+
+def _cut_gains(lists, values, has_ties, weight, target, means, sizes, min_leaf) -> tuple[np.ndarray, np.ndarray]:
+    """The error removed by a cut after each list position, 0 where none is allowed, and each node's unit for it."""
+    members, starts = lists[0], sizes.cumsum() - sizes
+    drawn, observed = weight.take(members), target.take(members)
+    node_weight = np.add.reduceat(drawn, starts)
+    scale = np.add.reduceat(np.abs(observed.real) + np.abs(observed.imag), starts) + MIN_GAIN
+    deviation = np.empty_like(target)
+    deviation[members] = (observed - np.repeat(means, sizes)) * (drawn / np.repeat(scale, sizes))
+
+    left_rows = np.arange(1, members.size + 1) - np.repeat(starts, sizes)
+    allowed = (left_rows >= min_leaf) & (left_rows <= np.repeat(sizes - min_leaf, sizes))
+    weight_before = np.repeat(node_weight.cumsum() - node_weight, sizes)
+    weight_through = np.where(allowed, np.repeat(node_weight.cumsum(), sizes), np.inf)
+
+    gains = np.empty(lists.shape)
+    for slots, value, ties, gain in zip(lists, values, has_ties, gains):
+        running = deviation.take(slots, mode="clip").cumsum().view(np.float64)
+        running *= running
+        running_weight = weight.take(slots, mode="clip").cumsum()
+        balance = weight_through - running_weight
+        running_weight -= weight_before
+        balance *= running_weight
+        np.divide(running[::2] + running[1::2], balance, out=gain)
+        if ties:
+            sorted_values = value.take(slots, mode="clip")
+            gain[:-1] *= sorted_values[:-1] != sorted_values[1:]
+    return gains, node_weight * scale**2
+
+
+def _divide(lists: np.ndarray, side: np.ndarray, remaining: int) -> np.ndarray:
+    """Keep each list sorted within nodes while moving left children to the front and dropping finished ones."""
+    divided = np.empty((len(lists), remaining), np.intp)
+    for slots, out in zip(lists, divided):
+        sides = side.take(slots, mode="clip")
+        left, right = (sides == _LEFT).nonzero()[0], (sides == _RIGHT).nonzero()[0]
+        slots.take(left, out=out[: left.size], mode="clip")
+        slots.take(right, out=out[left.size :], mode="clip")
+    return divided
