@@ -11,7 +11,7 @@ from tickgrove.functions.arithmetic import QUANTILE_ACCURACY
 from tickgrove.operators.features import LONGEST_SPAN, by_date, feature_values, is_complete, whole
 from tickgrove.operators.forest import NIGHTLY_FOREST
 from tickgrove.operators.keyed import oldest_rows
-from tickgrove.operators.tree_growth import MIN_GAIN, TIE_TOLERANCE
+from tickgrove.operators.tree_arrays import MIN_GAIN, TIE_TOLERANCE
 from tickgrove.schemas import FEATURES
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)

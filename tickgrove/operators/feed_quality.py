@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickgrove.functions.accuracy import revision_kind
 from tickgrove.operators.bars import dated_deliveries
-from tickgrove.operators.keyed import newest_rows
+from tickgrove.operators.keyed import newest_rows, with_trailing_columns
 from tickgrove.operators.macro import INDEX
 from tickgrove.schemas import BAR_VALUES, PRICES
 from tickgrove.session import materialize
@@ -70,49 +70,26 @@ def missing_sessions(deliveries: DataFrame, macro_deliveries: DataFrame) -> Data
     )
 
 
-def close_revisions(deliveries: DataFrame, slice_rows: int = 100_000) -> DataFrame:
+def close_revisions(deliveries: DataFrame) -> DataFrame:
     """Every delivery whose close differs from that of the delivery before it for the same ticker and day.
 
-    Only days with differing closes are sorted. A day with many deliveries is cut into ranges of ``bar_id``: each
-    range is compared within itself, and its first row with the last row of the range before.
+    Few days are ever revised. An aggregate finds them, and only their deliveries are put in order.
     """
     day = ["ticker", "bar_date"]
-    closes = dated_deliveries(deliveries.select("ticker", "bar_ts", "bar_id", "close_price"))
-    revised_days = (
-        closes.groupBy(*day)
-        .agg(
-            F.min("bar_id").alias("first_id"),
-            F.expr(f"(double(max(bar_id)) - min(bar_id) + 1) / ceil(count(*) / {slice_rows}) AS slice_width"),
-            F.expr("min(close_price) < max(close_price) OR count(close_price) BETWEEN 1 AND count(*) - 1 AS revised"),
-        )
-        .where("revised")
-    )
-    in_slice = Window.partitionBy(*day, "slice").orderBy("bar_id")
-    sliced = materialize(
-        closes.join(revised_days, day)
-        .selectExpr(*day, "floor((double(bar_id) - first_id) / slice_width) AS slice", "bar_id", "close_price")
-        .distinct()
-        .withColumn("this", F.struct("bar_id", "close_price"))
-        .select(*day, "slice", "this", F.lag("this").over(in_slice).alias("previous"))
-    )
-    across_slices = (
-        sliced.groupBy(*day, "slice")
-        .agg(F.min("this").alias("this"), F.max("this").alias("last"))
-        .withColumn("previous", F.lag("last").over(Window.partitionBy(*day).orderBy("slice")))
-        .drop("last")
-    )
+    closes = dated_deliveries(deliveries.select("ticker", "bar_ts", "bar_id", F.col("close_price").alias("new_close")))
+    differ = F.expr("min(new_close) < max(new_close) OR count(new_close) BETWEEN 1 AND count(*) - 1")
+    revised_days = closes.groupBy(*day).agg(differ.alias("revised")).where("revised")
+    versions = materialize(closes.join(revised_days, day, "left_semi").distinct())
+
+    def previous(arrival: WindowSpec) -> dict[str, Column]:
+        return {"previous_bar_id": F.lag("bar_id").over(arrival), "old_close": F.lag("new_close").over(arrival)}
+
+    old, new = F.col("old_close"), F.col("new_close")
     return (
-        sliced.unionByName(across_slices)
-        .where("previous IS NOT NULL AND NOT (this.close_price <=> previous.close_price)")
-        .selectExpr(
-            "this.bar_id",
-            *day,
-            "previous.bar_id AS previous_bar_id",
-            "previous.close_price AS old_close",
-            "this.close_price AS new_close",
-        )
-        .withColumn("kind", revision_kind(F.col("old_close"), F.col("new_close")))
-        .withColumn("close_ratio", F.try_divide("new_close", "old_close"))
+        with_trailing_columns(versions, day, ["bar_id"], 1, previous)
+        .where(F.isnotnull("previous_bar_id") & ~old.eqNullSafe(new))
+        .select("bar_id", *day, "previous_bar_id", old, new)
+        .withColumns({"kind": revision_kind(old, new), "close_ratio": F.try_divide(new, old)})
     )
 
 

@@ -10,7 +10,7 @@ from tickgrove.functions.arithmetic import reproducible_mean
 from tickgrove.functions.dates import add_business_days
 from tickgrove.operators.features import complete_rows
 from tickgrove.operators.models import newest_models, with_model_in_force
-from tickgrove.operators.scoring import score_rows, with_prices
+from tickgrove.operators.scoring import score_latest, score_series, spread_hot_tickers, with_prices
 from tickgrove.schemas import ANSWER, FEATURES, HORIZONS, TARGETS
 
 
@@ -29,7 +29,10 @@ def answer_requests(requests: DataFrame, inputs: DataFrame, trees: DataFrame) ->
     All columns of ``requests``, ``ticker`` among them, form the key that ``inputs`` share. A request that can't be
     answered gets the status ``no_model`` or ``no_features`` and doesn't affect the others.
     """
-    forecasts = as_forecasts(score_rows(inputs, newest_models(trees)))
+    models = newest_models(trees)
+    if requests.columns != ["ticker"]:
+        inputs, models = spread_hot_tickers(requests, inputs, models)
+    forecasts = as_forecasts(score_latest(inputs, models))
     modelled = trees.select("ticker").distinct().withColumn("has_model", F.lit(True))
     status = "CASE WHEN has_model IS NULL THEN 'no_model' WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"
     answers = requests.join(modelled, "ticker", "left").join(forecasts, requests.columns, "left")
@@ -58,14 +61,15 @@ def validated_forecasts(scored: DataFrame) -> DataFrame:
     return forecasts.withColumns({f"mae_{h}_usd": F.expr(f"current_price * mae_{h}_pct / 100") for h in HORIZONS})
 
 
-def validate_models(rows: DataFrame, trees: DataFrame, max_depth: int | None = None) -> DataFrame:
+def validate_models(rows: DataFrame, trees: DataFrame) -> DataFrame:
     """`validated_forecasts` for the trainable tickers of split rows that have a model, one each, in ``trees``."""
-    return validated_forecasts(score_rows(rows_to_score(rows).where("train_rows > 0"), trees, max_depth))
+    return validated_forecasts(score_series(rows_to_score(rows).where("train_rows > 0"), trees))
 
 
-def compare_versions(rows: DataFrame, trees: DataFrame, max_depth: int | None = None) -> DataFrame:
+def compare_versions(rows: DataFrame, trees: DataFrame) -> DataFrame:
     """The holdout error of every stored version, ranked within its ticker. The newer of equal versions goes first."""
-    scored = score_rows(rows_to_score(rows.where("split = 'test'")), trees, max_depth)
+    versions = trees.selectExpr("ticker", "run_seq AS model_run_seq").distinct()
+    scored = score_series(rows_to_score(rows.where("split = 'test'")).join(versions, "ticker"), trees)
     errors = scored.groupBy("ticker", F.col("model_run_seq").alias("run_seq")).agg(*return_errors())
     best_first = Window.partitionBy("ticker").orderBy(F.expr("mae_1d_pct + mae_5d_pct"), F.desc("run_seq"))
     return errors.withColumns(
@@ -76,11 +80,9 @@ def compare_versions(rows: DataFrame, trees: DataFrame, max_depth: int | None =
     )
 
 
-def unlogged_forecasts(
-    features: DataFrame, log: DataFrame, trees: DataFrame, runs: DataFrame, max_depth: int | None = None
-) -> DataFrame:
+def unlogged_forecasts(features: DataFrame, log: DataFrame, trees: DataFrame, runs: DataFrame) -> DataFrame:
     """Forecasts for the complete rows that the log lacks, each by the model that was in force on its date."""
     logged = log.selectExpr("ticker", "prediction_date AS bar_date").distinct()
     rows = with_model_in_force(complete_rows(features), trees, runs).join(logged, ["ticker", "bar_date"], "left_anti")
-    forecasts = as_forecasts(score_rows(rows, trees, max_depth))
+    forecasts = as_forecasts(score_series(rows, trees))
     return forecasts.select("ticker", "prediction_date", "model_run_seq", "current_price", "pred_1d", "pred_5d")

@@ -14,17 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickgrove.functions.arithmetic import reproducible_sum
-from tickgrove.operators import tree_growth
+from tickgrove.operators import tree_arrays
 from tickgrove.operators.features import model_input
 from tickgrove.schemas import DATE, DOUBLE, FEATURES, HORIZONS, INT, LONG, STRING, TARGETS, TREE_LISTS, struct
+from tickgrove.session import task_count
 
 # Tasks carry this code with them, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(tree_growth)
+cloudpickle.register_pickle_by_value(tree_arrays)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_TREES = 50
@@ -72,9 +74,10 @@ def fit_and_sum(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     carried = [*keys, "bar_date", "split", *TARGETS]
 
     def block_sums(block: pa.Table) -> pa.Table:
-        held_out = block.filter(pa.array(block["split"].to_numpy() != "train"))
-        tree_ids, nodes = _grow_block(block.filter(pa.array(block["split"].to_numpy() == "train")))
-        sums = tree_growth.predict(nodes, len(tree_ids), _inputs(held_out)).sum(axis=0)
+        held_out = block.filter(pc.not_equal(block["split"], "train"))
+        tree_ids, nodes = _grow_block(block.filter(pc.equal(block["split"], "train")))
+        trees = nodes.feature, nodes.threshold, nodes.left, nodes.right, nodes.value
+        sums = tree_arrays.sum_leaves(input_matrix(held_out), np.arange(len(tree_ids)), *trees)
         added = {"trees": np.full(sums.size, len(tree_ids)), "sum_1d": sums.real, "sum_5d": sums.imag}
         return pa.table({**{name: held_out[name] for name in carried}, **added})
 
@@ -112,8 +115,8 @@ def grow_single_trees(train: DataFrame, settings: ForestSettings = NIGHTLY_FORES
 
     def node_rows(series: pa.Table) -> pa.Table:
         series = series.sort_by("bar_date")
-        nodes = tree_growth.grow(_inputs(series), _targets(series), np.ones((1, len(series)), int), max_depth, min_leaf)
-        number, is_leaf = np.ones(nodes.depth.size, np.int32), nodes.feature == tree_growth.LEAF
+        nodes = tree_arrays.grow(input_matrix(series), _targets(series), np.ones((1, len(series)), int), max_depth, min_leaf)
+        number, is_leaf = np.ones(nodes.depth.size, np.int32), nodes.feature == tree_arrays.LEAF
         for depth in range(nodes.depth.max()):
             parents = (nodes.depth == depth) & ~is_leaf
             number[nodes.left[parents]], number[nodes.right[parents]] = 2 * number[parents], 2 * number[parents] + 1
@@ -138,33 +141,30 @@ def grow_single_trees(train: DataFrame, settings: ForestSettings = NIGHTLY_FORES
     return inputs.groupBy("ticker").applyInArrow(node_rows, schema).withColumns(tidy)
 
 
-def _tree_blocks(rows: DataFrame, keys: Sequence[str], *carry: str) -> GroupedData:
-    """Group the rows once per block of trees.
-
-    The partition count is explicit because adaptive execution sizes tasks by bytes, and fitting takes seconds per
-    megabyte: it would fold the work into too few tasks.
-    """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    starts = F.expr(f"explode(sequence(forest.first_tree, forest.trees - 1, {BLOCK_TREES})) AS block_start")
-    blocks = rows.select(*keys, *carry, "forest", "bar_date", model_input().alias("input"), *TARGETS).select("*", starts)
-    return blocks.repartition(tasks, *keys, "block_start").groupBy(*keys, "block_start")
+def input_matrix(rows: pa.Table) -> np.ndarray:
+    """The `model_input` column ``input`` of a task's rows, as a feature-by-row array."""
+    return rows["input"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).T
 
 
-def _inputs(rows: pa.Table) -> np.ndarray:
-    return rows["input"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)).T
+def _tree_blocks(rows: DataFrame, keys: Sequence[str], *carry: str) -> GroupedData:
+    """Group the rows once per block of trees, over enough tasks that the last ones finish close together."""
+    inputs = rows.select(*keys, *carry, "forest", "bar_date", model_input().alias("input"), *TARGETS)
+    starts = F.expr(f"explode(sequence(forest.first_tree, forest.trees - 1, {BLOCK_TREES}))")
+    blocks = inputs.withColumn("block_start", starts)
+    tasks = task_count(rows.sparkSession, per_core=4)
+    return blocks.repartition(tasks, *keys, "block_start").groupBy(*keys, "block_start")
 
 
 def _targets(rows: pa.Table) -> np.ndarray:
     return rows["target_1d"].to_numpy() + 1j * rows["target_5d"].to_numpy()
 
 
-def _grow_block(block: pa.Table) -> tuple[range, tree_growth.Nodes]:
+def _grow_block(block: pa.Table) -> tuple[range, tree_arrays.Nodes]:
     block = block.sort_by("bar_date")
     forest, start = block["forest"][0].as_py(), block["block_start"][0].as_py()
     tree_ids = range(start, min(start + BLOCK_TREES, forest["trees"]))
-    draws = tree_growth.bootstrap_draws(len(block), tree_ids, forest["seed"])
-    return tree_ids, tree_growth.grow(_inputs(block), _targets(block), draws, forest["max_depth"], forest["min_leaf"])
+    draws = tree_arrays.bootstrap_draws(len(block), tree_ids, forest["seed"])
+    return tree_ids, tree_arrays.grow(input_matrix(block), _targets(block), draws, forest["max_depth"], forest["min_leaf"])
 
 
 def _tree_rows(block: pa.Table) -> pa.Table:
@@ -172,7 +172,7 @@ def _tree_rows(block: pa.Table) -> pa.Table:
     by_tree = nodes.tree.argsort(kind="stable")
     offsets = np.append(0, np.bincount(nodes.tree).cumsum())
     # Each node's index within its own tree; the entry appended last maps a leaf's child, -1, to itself.
-    own_index = np.append(by_tree.argsort() - offsets[nodes.tree], tree_growth.LEAF).astype(np.int32)
+    own_index = np.append(by_tree.argsort() - offsets[nodes.tree], tree_arrays.LEAF).astype(np.int32)
     lists = {
         "feature": nodes.feature.astype(np.int32),
         "threshold": nodes.threshold,
@@ -193,7 +193,7 @@ def _tree_rows(block: pa.Table) -> pa.Table:
 
 def _gain_rows(block: pa.Table) -> pa.Table:
     _, nodes = _grow_block(block)
-    splits = nodes.feature != tree_growth.LEAF
+    splits = nodes.feature != tree_arrays.LEAF
     gains = np.bincount(nodes.feature[splits], nodes.gain[splits], len(FEATURES))
     return pa.table(
         {

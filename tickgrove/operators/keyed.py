@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickgrove.session import materialize
 
+# The most rows of one key that a single task is asked to sort.
+BLOCK_ROWS = 250_000
+
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], by: str, **aggregates: Column) -> DataFrame:
     """Per key the whole row with the highest ``by``, nulls included. Rows that tie must be copies.
@@ -53,6 +56,31 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, by: str
     )
 
 
+def with_trailing_columns(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add window ``columns`` that look at most ``reach`` rows back within a key, for keys of any size.
+
+    If some key has more than ``block_rows`` rows, the sorted rows are cut into blocks, and each block is lent the
+    last ``reach`` rows before it. The result is the same, and no task gets more than a block of one key.
+    """
+    if rows.groupBy(*keys).count().where(F.col("count") > block_rows).isEmpty():
+        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
+    own_block = f"row_no div {block_rows}"
+    return (
+        number_rows(rows, [*keys, *order], "row_no")
+        .withColumn("block", F.expr(f"explode(sequence({own_block}, (row_no + {reach}) div {block_rows}))"))
+        .withColumns(columns(Window.partitionBy(*keys, "block").orderBy("row_no")))
+        .where(f"block = {own_block}")
+        .drop("row_no", "block")
+    )
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps in ``order``, which must be unique, without a single-task sort."""
     ranges = rows.orderBy(*order).withColumn("range_no", F.spark_partition_id())

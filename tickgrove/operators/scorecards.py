@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickgrove.functions.accuracy import direction, percent_error
 from tickgrove.functions.arithmetic import QUANTILE_ACCURACY
 from tickgrove.functions.dates import earnings_season
-from tickgrove.operators.keyed import top_rows
+from tickgrove.operators.keyed import top_rows, with_trailing_columns
 from tickgrove.operators.macro import VOLATILITY_INDEX
 from tickgrove.schemas import HORIZONS
 
@@ -87,17 +87,19 @@ def market_state_scorecard(evaluations: DataFrame, macro: DataFrame) -> DataFram
 
 
 def rolling_accuracy(evaluations: DataFrame, span_rows: int = 20) -> DataFrame:
-    """Per evaluation, error and win rate over its ticker's last ``span_rows`` evaluations of that horizon.
+    """Per evaluation, error and win rate over its ticker's last ``span_rows`` evaluations of that horizon."""
+
+    def rolling(history: WindowSpec) -> dict[str, Column]:
+        span = history.rowsBetween(1 - span_rows, 0)
+        return {
+            "span_rows": F.count("*").over(span).cast("int"),
+            "rolling_mae_pct": F.avg("mae_pct").over(span),
+            "rolling_win_rate": 100 * F.avg("direction_correct").over(span),
+        }
 
-    The ledger's key allows one row per ticker, horizon and day, which bounds the window's partitions.
-    """
-    span = Window.partitionBy("ticker", "horizon").orderBy("prediction_date", "eval_id").rowsBetween(1 - span_rows, 0)
-    return evaluations.select(
-        *("eval_id", "ticker", "horizon", "prediction_date"),
-        F.count("*").over(span).cast("int").alias("span_rows"),
-        F.avg("mae_pct").over(span).alias("rolling_mae_pct"),
-        (100 * F.avg("direction_correct").over(span)).alias("rolling_win_rate"),
-    )
+    rows = evaluations.select("eval_id", "ticker", "horizon", "prediction_date", "mae_pct", "direction_correct")
+    rows = with_trailing_columns(rows, ["ticker", "horizon"], ["prediction_date", "eval_id"], span_rows - 1, rolling)
+    return rows.drop("mae_pct", "direction_correct")
 
 
 def direction_confusion(evaluations: DataFrame) -> DataFrame:

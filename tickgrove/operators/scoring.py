@@ -1,64 +1,95 @@
-"""Scoring feature rows with stored trees, entirely in the JVM.
+"""Scoring feature rows with stored trees.
 
-Rows are joined to their model's trees, each tree is walked by column expressions, and the leaves are averaged in
-the same stage as the join, so only one row per scored row is ever shuffled onwards.
+There are two ways down a tree. For a single row per model, `score_latest` joins it to the trees and walks them with
+column expressions. For many rows per model that would repeat every tree for every row, so `score_series` instead
+brings a model and its rows together in one task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrove.functions.arithmetic import reproducible_mean, reproducible_sum, return_to_price
+from tickgrove.operators import tree_arrays
 from tickgrove.operators.features import model_input, whole
-from tickgrove.schemas import FEATURES, HORIZONS, TREE_LISTS
+from tickgrove.operators.forest import input_matrix
+from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, LONG, TREE_LISTS, struct
 
-# The node that follows the one named ``node``. A leaf follows itself.
-_NEXT_NODE = """
-    CASE WHEN feature[node] < 0 THEN node
-         WHEN double(input[feature[node]]) <= threshold[node] THEN left_child[node]
-         ELSE right_child[node] END"""
-_ENOUGH_STEPS = "sequence(0, size(feature) div 2)"
+SHARD_ROWS = 1_000
 
+# The nodes that ``input`` visits, from its leaf back to the root. A tree of n nodes is at most n / 2 levels deep.
+_PATH = """
+    aggregate(sequence(0, size(feature) div 2), array(0), (path, step) ->
+        CASE WHEN feature[path[0]] < 0 THEN path
+             WHEN double(input[feature[path[0]]]) <= threshold[path[0]] THEN array(left_child[path[0]]) || path
+             ELSE array(right_child[path[0]]) || path END)"""
 
-def join_models(rows: DataFrame, trees: DataFrame) -> DataFrame:
-    """Put each row beside its ticker's trees, or beside those of its ``model_run_seq`` if it names one.
 
-    The features become the array ``input``; of their columns only ``close_price`` stays.
+def score_series(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Replace the features of each row that has a model by ``model_run_seq``, ``return_1d`` and ``return_5d``.
+
+    If the rows name a ``model_run_seq``, that picks the model; otherwise ``trees`` must hold one per ticker. A task
+    holds one forest and at most one row per calendar day.
     """
-    kept = [name for name in rows.columns if name not in FEATURES]
-    inputs = rows.select(*kept, "close_price", model_input().alias("input"))
-    models = trees.selectExpr("ticker", "run_seq AS model_run_seq", *TREE_LISTS)
-    return inputs.join(models, [key for key in ("ticker", "model_run_seq") if key in kept])
+    inputs, models = _as_inputs(rows), _as_models(trees, "tree_id")
+    keys = [key for key in ("ticker", "model_run_seq") if key in rows.columns]
+    kept = {field.name: field.dataType for field in inputs.drop("input", "model_run_seq").schema}
+
+    def score(series: pa.Table, model: pa.Table) -> pa.Table:
+        series, model = (series if len(model) else series[:0]), model.sort_by("tree_id")
+        lists = {name: model[name].combine_chunks() for name in TREE_LISTS}
+        feature, threshold, left, right, value_1d, value_5d = (nodes.flatten().to_numpy() for nodes in lists.values())
+        sizes = lists["feature"].value_lengths().to_numpy()
+        roots = sizes.cumsum() - sizes
+        root_of = np.repeat(roots, sizes)
+        nodes = feature, threshold, root_of + left, root_of + right, value_1d + 1j * value_5d
+        sums = tree_arrays.sum_leaves(input_matrix(series), roots, *nodes)
+        return pa.table(
+            {
+                **{name: series[name] for name in kept},
+                "model_run_seq": model["model_run_seq"].take(np.zeros(len(series), int)),
+                "return_1d": sums.real / len(model),
+                "return_5d": sums.imag / len(model),
+            }
+        )
 
+    schema = struct(**kept, model_run_seq=LONG, return_1d=DOUBLE, return_5d=DOUBLE)
+    return inputs.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(score, schema)
 
-def tree_predictions(rows: DataFrame, trees: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """One row per row and tree with ``return_1d`` and ``return_5d``, the values of the leaf that the row reaches.
 
-    Without ``max_depth`` the walk is a loop that fits any tree. With it, the walk is that many projections, which
-    Spark compiles into the join and runs many times faster; a deeper tree is then an error.
-    """
-    walked = join_models(rows, trees)
-    kept = [name for name in walked.columns if name not in (*TREE_LISTS, "input")]
-    if max_depth is None:
-        walked = walked.withColumn("node", F.expr(f"aggregate({_ENOUGH_STEPS}, 0, (node, step) -> {_NEXT_NODE})"))
-    else:
-        walked, step = walked.withColumn("node", F.lit(0)), F.expr(_NEXT_NODE)
-        for _ in range(max_depth):
-            walked = walked.withColumn("node", step)
-        too_deep = f"raise_error('A tree of ' || ticker || ' is deeper than {max_depth}.')"
-        walked = walked.withColumn("node", F.expr(f"IF(feature[node] < 0, node, {too_deep})"))
-    return walked.selectExpr(*kept, *(f"value_{horizon}[node] AS return_{horizon}" for horizon in HORIZONS))
-
-
-def score_rows(rows: DataFrame, trees: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """One row per row and model, with ``model_run_seq`` and the returns averaged over the model's trees."""
-    leaves = tree_predictions(rows, trees, max_depth)
+def score_latest(latest: DataFrame, trees: DataFrame) -> DataFrame:
+    """The result of `score_series` for one row per ticker or request, without leaving the JVM."""
+    leaves = tree_predictions(latest, trees)
     returns = [f"return_{horizon}" for horizon in HORIZONS]
     per_row = leaves.groupBy(*(name for name in leaves.columns if name not in returns))
     return per_row.agg(*(reproducible_mean(F.col(name)).alias(name) for name in returns))
 
 
+def spread_hot_tickers(
+    requests: DataFrame, latest: DataFrame, trees: DataFrame, shard_rows: int = SHARD_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Give a ticker one copy of its model per ``shard_rows`` requests, and deal its rows among them by ``shard``."""
+    shards = requests.groupBy("ticker").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    dealt = latest.join(shards, "ticker").withColumn("shard", F.pmod(F.xxhash64(*requests.columns), "shards"))
+    copies = trees.join(shards, "ticker").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    return dealt.drop("shards"), copies.drop("shards")
+
+
+def join_models(latest: DataFrame, trees: DataFrame) -> DataFrame:
+    """Put each row beside every tree of its ticker's model, with the ``path`` that it takes through the tree."""
+    shard = ["shard"] if "shard" in trees.columns else []
+    return _as_inputs(latest).join(_as_models(trees, *shard), ["ticker", *shard]).withColumn("path", F.expr(_PATH))
+
+
+def tree_predictions(latest: DataFrame, trees: DataFrame) -> DataFrame:
+    """One row per row and tree with ``return_1d`` and ``return_5d``, the values of the leaf that the row reaches."""
+    returns = {f"return_{horizon}": F.expr(f"value_{horizon}[path[0]]") for horizon in HORIZONS}
+    return join_models(latest, trees).withColumns(returns).drop("input", "path", *TREE_LISTS)
+
+
 def with_prices(scored: DataFrame) -> DataFrame:
     """Add ``pred_1d`` and ``pred_5d``, the prices that the predicted returns lead to."""
     close = F.col("close_price")
@@ -87,18 +118,15 @@ def forecast_contributions(latest: DataFrame, trees: DataFrame) -> DataFrame:
 
     Each step down a tree credits the change in the node's value to the feature that decided it.
     """
-    extend = _NEXT_NODE.replace("node", "element_at(path, -1)")
-    path = f"""aggregate({_ENOUGH_STEPS}, array(0),
-                   (path, step) -> IF(feature[element_at(path, -1)] < 0, path, array_append(path, {extend})))"""
     names = [*FEATURES, "base"]
     credits = (
         join_models(latest, trees)
-        .withColumn("path", F.expr(path))
         .selectExpr("ticker", "path", "feature", "value_1d", "value_5d", "posexplode_outer(path) AS (step, node)")
+        .withColumn("parent", F.expr("get(path, step + 1)"))
         .selectExpr(
             "ticker",
-            f"IF(step = 0, {names.index('base')}, feature[path[step - 1]]) AS slot",
-            *(f"value_{h}[node] - IF(step = 0, 0D, value_{h}[path[step - 1]]) AS credit_{h}" for h in HORIZONS),
+            f"coalesce(feature[parent], {names.index('base')}) AS slot",
+            *(f"value_{h}[node] - coalesce(value_{h}[parent], 0) AS credit_{h}" for h in HORIZONS),
         )
         .groupBy("ticker", "slot")
         .agg(F.count("*").alias("steps"), *(reproducible_sum(F.col(f"credit_{h}")).alias(f"sum_{h}") for h in HORIZONS))
@@ -115,3 +143,13 @@ def forecast_contributions(latest: DataFrame, trees: DataFrame) -> DataFrame:
             *(f"coalesce(by_slot[slot].sum_{h}, 0D) / {trees_walked} AS contribution_{h}" for h in HORIZONS),
         )
     )
+
+
+def _as_inputs(rows: DataFrame) -> DataFrame:
+    """The features become the array ``input``; of their columns only ``close_price`` stays."""
+    kept = [name for name in rows.columns if name not in FEATURES]
+    return rows.select(*kept, "close_price", model_input().alias("input"))
+
+
+def _as_models(trees: DataFrame, *carry: str) -> DataFrame:
+    return trees.selectExpr("ticker", "run_seq AS model_run_seq", *carry, *TREE_LISTS)

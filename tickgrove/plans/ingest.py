@@ -16,11 +16,13 @@ from tickgrove.operators.macro import daily_macro
 from tickgrove.operators.responses import (
     SERIES_KEY,
     newest_responses,
-    responses_by_run,
+    nightly_responses,
+    response_series,
     series_extents,
     version_manifests,
 )
 from tickgrove.operators.watchlists import listed_tickers
+from tickgrove.plans.records import runs_after
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.store import Store, run_name
@@ -52,18 +54,21 @@ def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, r
     return store.ingest_results.read_written(name)
 
 
-def publish_past_versions(feeds: Feeds, store: Store) -> None:
+def publish_past_versions(feeds: Feeds, store: Store) -> list[int]:
     """Publish a version for every run in the fetch log that had a response and is newer than the last published.
 
-    A response is stored once, however many versions hold it; a version is only a list of stored series.
+    A response is stored once, however many versions hold it; a version is only a list of stored series, written
+    after them. Returns the new version numbers, of which there is at most one per night.
     """
-    published = store.snapshots.read().agg(F.max("run_seq")).first()[0]
-    unpublished = F.lit(True) if published is None else F.col("run_seq") > published
-    responses = responses_by_run(feeds.read("price_bars"), feeds.read("fetch_log")).where(unpublished)
-    stored_runs = _stored_series(store).select("run_seq").distinct()
-    store.series.append_any(responses.join(stored_runs, "run_seq", "left_anti"), f"run-batch-{store.series.version()}")
-    manifests = version_manifests(materialize(series_extents(_stored_series(store)))).where(unpublished)
-    store.snapshots.append_any(manifests, f"run-batch-{store.snapshots.version()}")
+    responses = materialize(nightly_responses(feeds.read("price_bars"), feeds.read("fetch_log")))
+    unpublished = runs_after(responses, store.snapshots.read())
+    versions = sorted(unpublished.agg(F.collect_set("run_seq")).first()[0])
+    if versions:
+        name = f"{run_name(versions[0])}-to-{versions[-1]}"
+        unstored = runs_after(responses, _stored_series(store))
+        store.series.append(response_series(feeds.read("price_bars"), unstored), name)
+        store.snapshots.append(version_manifests(series_extents(_stored_series(store)), versions), name)
+    return versions
 
 
 def read_version(store: Store, run_seq: int) -> DataFrame:

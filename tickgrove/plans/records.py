@@ -16,7 +16,13 @@ _IMPORT = "import"
 
 def next_run_seq(rows: DataFrame) -> int:
     """One above the highest ``run_seq`` of the rows, or 1 if there are none."""
-    return rows.agg(F.coalesce(F.max("run_seq") + 1, F.lit(1))).first()[0]
+    return (_last_run_seq(rows) or 0) + 1
+
+
+def runs_after(rows: DataFrame, done: DataFrame) -> DataFrame:
+    """The rows whose ``run_seq`` is above every one in ``done``."""
+    last = _last_run_seq(done)
+    return rows if last is None else rows.where(F.col("run_seq") > last)
 
 
 def import_forecast_log(store: Store, log: DataFrame) -> None:
@@ -26,7 +32,7 @@ def import_forecast_log(store: Store, log: DataFrame) -> None:
 
 def import_ledger(store: Store, ledger: DataFrame) -> None:
     """Start the store's ledger with one that was kept elsewhere, computing its error measures from its prices."""
-    _import(store.ledger, with_error_measures(ledger).withColumns({"log_id": F.lit(None), "bar_id": F.lit(None)}))
+    _import(store.ledger, with_error_measures(ledger))
 
 
 def append_forecasts(store: Store, forecasts: DataFrame, watchlists: DataFrame, run_seq: int) -> None:
@@ -39,10 +45,10 @@ def append_forecasts(store: Store, forecasts: DataFrame, watchlists: DataFrame,
 
 def save_models(store: Store, trees: DataFrame) -> None:
     """Add the models, of any number of runs, that the registry doesn't have yet."""
-    stored = store.models.read().select("ticker", "run_seq").distinct()
-    if "train_rows" not in trees.columns:
-        trees = trees.withColumn("train_rows", F.lit(None))
-    store.models.append_any(trees.join(stored, stored.columns, "left_anti"), f"{_IMPORT}-{store.models.version()}")
+    model = ["ticker", "run_seq"]
+    unsaved = trees.join(store.models.read().select(*model).distinct(), model, "left_anti")
+    if not unsaved.isEmpty():
+        store.models.append(unsaved, f"{_IMPORT}-{store.models.version()}")
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
@@ -51,6 +57,10 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return registry.read() if registry.is_own() else spark.read.schema(registry.schema).parquet(path)
 
 
+def _last_run_seq(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("run_seq")).first()[0]
+
+
 def _import(table: Table, rows: DataFrame) -> None:
     if any(commit.name != _IMPORT for commit in table.commits()[:1]):
         raise ValueError(f"{table.path} already has rows of its own; earlier ones can't be put before them.")

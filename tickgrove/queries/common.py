@@ -10,10 +10,12 @@ from tickgrove.functions.dates import AUDIT_MONTHS, TRAINING_MONTHS, Period
 from tickgrove.operators.features import feature_matrix
 from tickgrove.operators.labels import split_rows
 from tickgrove.plans.audit import due_evaluations
+from tickgrove.plans.file_import import import_price_files
 from tickgrove.plans.records import import_forecast_log, import_ledger
 from tickgrove.session import new_shared_folder
 from tickgrove.sources.feeds import Feeds
-from tickgrove.sources.store import Store
+from tickgrove.sources.history_csv import land_files, read_landing_folder
+from tickgrove.sources.store import Store, run_name
 
 # The night that the queries describe unless they are given another.
 AS_OF = date(2025, 7, 18)
@@ -34,6 +36,15 @@ def store_with_records(feeds: Feeds) -> Store:
     return store
 
 
+def store_with_files(files: DataFrame) -> Store:
+    """A new store that has imported the files from a folder in which they landed."""
+    spark = files.sparkSession
+    folder, store = new_shared_folder(spark, "landing"), new_store(spark)
+    land_files(files, folder)
+    import_price_files(read_landing_folder(spark, folder), store, run_name(FIRST_RUN))
+    return store
+
+
 def training_features(feeds: Feeds, as_of: date) -> DataFrame:
     """The features of every delivered ticker over the training period."""
     return feature_matrix(feeds.market(Period.trailing(as_of, TRAINING_MONTHS)))

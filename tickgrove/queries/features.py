@@ -14,7 +14,8 @@ from tickgrove.operators.fundamentals import current_fundamentals, join_fundamen
 from tickgrove.operators.macro import daily_macro, join_macro
 from tickgrove.operators.watchlists import listed_tickers
 from tickgrove.plans.feature_table import build_feature_table, update_feature_table
-from tickgrove.queries.common import AS_OF, new_store, training_features, training_rows
+from tickgrove.plans.file_import import imported_market
+from tickgrove.queries.common import AS_OF, new_store, store_with_files, training_features, training_rows
 from tickgrove.sources.feeds import Feeds
 
 
@@ -63,6 +64,13 @@ def feature_matrix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return training_features(Feeds(spark, data_dir), as_of)
 
 
+def features_from_history_files(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The model features as training sees them when its prices come from a folder of CSV files."""
+    feeds = Feeds(spark, data_dir)
+    store = store_with_files(feeds.read("history_files"))
+    return features.feature_matrix(imported_market(feeds, store, Period.trailing(as_of, TRAINING_MONTHS)))
+
+
 def latest_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each ticker's newest complete feature row, from which tonight's forecast starts."""
     return features.latest_features(training_features(Feeds(spark, data_dir), as_of))

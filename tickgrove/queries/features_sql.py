@@ -10,6 +10,7 @@ from tickgrove.queries.common_sql import (
     bars,
     macro,
 )
+from tickgrove.queries.ingest_sql import FILE_SERIES, IMPORT_HISTORY_FILES
 
 
 def _json_number(key: str) -> str:
@@ -57,13 +58,13 @@ def indicators(bar_rows: str, series: str = "ticker") -> str:
           {window})"""
 
 
-def _with_macro(bar_rows: str, condition: str = "true", defaults: bool = True) -> str:
+def _with_macro(bar_rows: str, closes: str, defaults: bool = True) -> str:
     def value(column: str, symbol: str, default: int) -> str:
         absent = f"{defaults} AND NOT EXISTS (FROM closes WHERE symbol = '{symbol}')"
         return f"CASE WHEN {absent} THEN {default} ELSE {column} END AS {column}"
 
     return f"""
-    WITH closes AS ({macro(condition)})
+    WITH closes AS ({closes})
     SELECT b.*, {value("sp500_return", "SP500", 0)}, {value("vix_close", "VIX", 15)}
     FROM ({bar_rows}) b
     LEFT JOIN (SELECT bar_date, close_price / nullif(lag(close_price) OVER (ORDER BY bar_date), 0) - 1 AS sp500_return
@@ -79,7 +80,7 @@ def _with_valuation(bar_rows: str) -> str:
 
 
 def newest_usable_rows(bar_rows: str, macro_condition: str, series: str = "ticker") -> str:
-    rows = _with_valuation(_with_macro(indicators(bar_rows, series), macro_condition, defaults=False))
+    rows = _with_valuation(_with_macro(indicators(bar_rows, series), macro(macro_condition), defaults=False))
     return f"""
     SELECT {series}, bar_date, {FEATURE_COLUMNS}
     FROM (SELECT *, count(capital_gains) OVER (PARTITION BY {series}) AS reported_gains FROM ({rows}))
@@ -98,13 +99,20 @@ FROM ({indicators(bars())})"""
 
 RELATIVE_STRENGTH = f"SELECT ticker, bar_date, avg_gain, avg_loss, rsi_14 FROM ({indicators(bars())})"
 
-MACRO_CONTEXT = f"SELECT ticker, bar_date, sp500_return, vix_close FROM ({_with_macro(bars())})"
+MACRO_CONTEXT = f"SELECT ticker, bar_date, sp500_return, vix_close FROM ({_with_macro(bars(), macro())})"
 
 VALUATION_RATIOS = f"SELECT ticker, bar_date, pe_ratio, ps_ratio, revenue_growth FROM ({_with_valuation(bars())})"
 
 FEATURE_MATRIX = f"""
 SELECT ticker, bar_date, {FEATURE_COLUMNS}
-FROM ({_with_valuation(_with_macro(indicators(bars(LAST_FIVE_YEARS)), LAST_FIVE_YEARS))})"""
+FROM ({_with_valuation(_with_macro(indicators(bars(LAST_FIVE_YEARS)), macro(LAST_FIVE_YEARS)))})"""
+
+_RECENT_FILE_SERIES = f"SELECT * FROM ({FILE_SERIES}) WHERE {LAST_FIVE_YEARS}"
+_RECENT_FILE_BARS = f"SELECT * FROM ({IMPORT_HISTORY_FILES}) WHERE {LAST_FIVE_YEARS}"
+
+FEATURES_FROM_HISTORY_FILES = f"""
+SELECT ticker, bar_date, {FEATURE_COLUMNS}
+FROM ({_with_valuation(_with_macro(indicators(_RECENT_FILE_BARS), _RECENT_FILE_SERIES))})"""
 
 LATEST_FEATURES = f"""
 SELECT * FROM (SELECT *, CAST(max(bar_date) OVER (PARTITION BY ticker) - bar_date AS INT) AS days_behind

@@ -12,14 +12,14 @@ from tickgrove.operators.bars import daily_bars
 from tickgrove.operators.history_lines import file_report, file_symbol, parse_lines
 from tickgrove.operators.macro import MACRO_SYMBOLS
 from tickgrove.operators.watchlists import watchlist_entries, with_list_counts
-from tickgrove.plans.file_import import import_price_files, imported_bars, refresh_macro_table
-from tickgrove.plans.ingest import merge_deliveries, publish_past_versions, run_ingest
-from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store
+from tickgrove.plans.file_import import imported_bars, refresh_macro_table
+from tickgrove.plans.ingest import merge_deliveries, publish_past_versions, read_version, run_ingest
+from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, store_with_files
 from tickgrove.schemas import BAR_VALUES
 from tickgrove.session import new_shared_folder
 from tickgrove.sources.feeds import Feeds
-from tickgrove.sources.history_csv import land_files, read_export_folder, read_landing_folder, write_export_folder
-from tickgrove.sources.store import Store, run_name
+from tickgrove.sources.history_csv import read_export_folder, write_export_folder
+from tickgrove.sources.store import run_name
 
 
 def watchlist_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,14 @@ def publish_snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_snapshot_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the newest published version, read by its number."""
+    store = new_store(spark)
+    versions = publish_past_versions(Feeds(spark, data_dir), store)
+    bars = read_version(store, max(versions, default=FIRST_RUN))
+    return bars.selectExpr("symbol AS ticker", "bar_date", *BAR_VALUES, "fetch_id")
+
+
 def history_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed price file and say which one is in use for each symbol."""
     return file_report(Feeds(spark, data_dir).read("history_files"))
@@ -69,13 +77,18 @@ def history_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the price files in a folder, import it and return the tickers' typed bars."""
-    return imported_bars(_land_and_import(Feeds(spark, data_dir).read("history_files")))
+    return imported_bars(store_with_files(Feeds(spark, data_dir).read("history_files")))
+
+
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that an import of the price files sets aside, each with its file and line number."""
+    return store_with_files(Feeds(spark, data_dir).read("history_files")).quarantine.read()
 
 
 def import_macro_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and import the index and volatility files, and return the macro table, ready to join by date."""
     files = Feeds(spark, data_dir).read("history_files")
-    store = _land_and_import(files.where(file_symbol(F.col("file_name")).isin(*MACRO_SYMBOLS)))
+    store = store_with_files(files.where(file_symbol(F.col("file_name")).isin(*MACRO_SYMBOLS)))
     refresh_macro_table(store, run_name(FIRST_RUN))
     return store.macro.read()
 
@@ -86,11 +99,3 @@ def export_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_export_folder(daily_bars(Feeds(spark, data_dir).read("price_bars")), folder)
     lines = parse_lines(read_export_folder(spark, folder))
     return lines.selectExpr("file_name", "line_no", "symbol AS ticker", "bar_date", *BAR_VALUES)
-
-
-def _land_and_import(files: DataFrame) -> Store:
-    spark = files.sparkSession
-    folder, store = new_shared_folder(spark, "landing"), new_store(spark)
-    land_files(files, folder)
-    import_price_files(read_landing_folder(spark, folder), store, run_name(FIRST_RUN))
-    return store

@@ -44,6 +44,11 @@ SELECT v.run_seq, ticker, fetch_id, r.run_seq = v.run_seq AS refreshed, bar_coun
 FROM (SELECT DISTINCT run_seq FROM responses) v JOIN responses r ON r.run_seq <= v.run_seq
 QUALIFY row_number() OVER (PARTITION BY v.run_seq, ticker ORDER BY fetch_id DESC) = 1"""
 
+READ_SNAPSHOT_VERSION = f"""
+SELECT newest.ticker, bar_date, {BAR_COLUMNS}, fetch_id
+FROM (SELECT * FROM ({PUBLISH_SNAPSHOT_VERSIONS}) QUALIFY run_seq = max(run_seq) OVER ()) newest
+JOIN ({bars(series="fetch_id")}) USING (fetch_id)"""
+
 _FILES = """
 SELECT *, CASE WHEN ends_with(file_name, '_history.csv') THEN left(file_name, length(file_name) - 12) END AS symbol
 FROM history_files"""
@@ -54,7 +59,7 @@ WITH split AS (
     FROM (SELECT *, string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS parts FROM ({_FILES}))
     WHERE symbol IS NOT NULL),
 fields AS (SELECT *, string_split(line, ',') AS f FROM split WHERE line_no > 1 AND line <> '')
-SELECT file_id, symbol, line_no,
+SELECT file_id, symbol, line_no, line,
        CASE WHEN len(f) >= 6
              AND regexp_full_match(f[1], '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-](0\d|1[0-7]):[0-5]\d')
              AND regexp_full_match(array_to_string(f[2:6], ',') || ',', '(([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?,)*')
@@ -89,6 +94,10 @@ FROM counted"""
 IMPORT_HISTORY_FILES = f"""
 SELECT symbol AS ticker, bar_date, {BAR_COLUMNS}, file_id FROM ({FILE_SERIES}) WHERE symbol NOT IN ('SP500', 'VIX')"""
 
+QUARANTINED_LINES = f"""
+SELECT file_id, symbol || '_history.csv' AS file_name, line_no, line AS bad_line
+FROM ({_LINES}) WHERE bar_date IS NULL"""
+
 IMPORT_MACRO_FILES = f"""
 WITH series AS ({FILE_SERIES})
 SELECT bar_date, sp500_close, sp500_return, vix_close

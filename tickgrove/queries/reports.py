@@ -34,6 +34,11 @@ def audit_digest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     return write_audit_report(evaluations, new_store(spark), run_name(FIRST_RUN))
 
 
+def audit_report_messages(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The report of tonight's audit as chat messages of at most 4,000 characters."""
+    return reports.chunk_lines(reports.audit_digest(materialize(tonights_evaluations(Feeds(spark, data_dir), as_of))))
+
+
 def report_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting reports cut between lines into messages of at most 4,000 characters."""
     return reports.chunk_reports(Feeds(spark, data_dir).read("report_texts"), ["report_id"])

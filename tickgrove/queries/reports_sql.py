@@ -39,19 +39,30 @@ SELECT row_number() OVER (ORDER BY horizon NULLS FIRST, log_id NULLS FIRST) AS l
                        coalesce(printf('$%.2f', predicted_price), 'n/a'), shown_error) END AS line
 FROM (SELECT *, coalesce(printf('%.2f%%', mae_pct), 'n/a') AS shown_error FROM parts)"""
 
-REPORT_CHUNKS = f"""
-WITH RECURSIVE lines AS MATERIALIZED (
-    SELECT *, sum(length(line) + 1) OVER (PARTITION BY report_id ORDER BY line_no) AS line_end
-    FROM (SELECT report_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
-          FROM (SELECT report_id, string_split(body, chr(10)) AS parts FROM report_texts))),
-chunks AS (
-    SELECT report_id, CAST(0 AS HUGEINT) AS chunk_start, CAST(0 AS HUGEINT) AS chunk_end FROM report_texts
-    UNION ALL
-    SELECT report_id, chunk_end, coalesce(max(line_end) FILTER (line_end <= chunk_end + 4000), min(line_end))
-    FROM chunks JOIN lines USING (report_id) WHERE line_end > chunk_end GROUP BY report_id, chunk_end)
-SELECT report_id, CAST(row_number() OVER (PARTITION BY report_id ORDER BY chunk_start) AS INT) AS chunk_no, chunk_text,
-       CAST(length(chunk_text) AS INT) AS chars
-FROM (SELECT report_id, chunk_start, {stripped("string_agg(line, chr(10) ORDER BY line_no)")} AS chunk_text
-      FROM chunks JOIN lines USING (report_id) WHERE line_end > chunk_start AND line_end <= chunk_end
-      GROUP BY report_id, chunk_start)
-WHERE chunk_text <> ''"""
+
+def _chunks(reports: str, key: str) -> str:
+    return f"""
+    WITH RECURSIVE lines AS MATERIALIZED (
+        SELECT *, sum(length(line) + 1) OVER (PARTITION BY {key} ORDER BY line_no) AS line_end
+        FROM (SELECT {key}, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+              FROM (SELECT {key}, string_split(body, chr(10)) AS parts FROM ({reports})))),
+    chunks AS (
+        SELECT DISTINCT {key}, CAST(0 AS HUGEINT) AS chunk_start, CAST(0 AS HUGEINT) AS chunk_end FROM lines
+        UNION ALL
+        SELECT {key}, chunk_end, coalesce(max(line_end) FILTER (line_end <= chunk_end + 4000), min(line_end))
+        FROM chunks JOIN lines USING ({key}) WHERE line_end > chunk_end GROUP BY {key}, chunk_end)
+    SELECT {key}, CAST(row_number() OVER (PARTITION BY {key} ORDER BY chunk_start) AS INT) AS chunk_no, chunk_text,
+           CAST(length(chunk_text) AS INT) AS chars
+    FROM (SELECT {key}, chunk_start, {stripped("string_agg(line, chr(10) ORDER BY line_no)")} AS chunk_text
+          FROM chunks JOIN lines USING ({key}) WHERE line_end > chunk_start AND line_end <= chunk_end
+          GROUP BY {key}, chunk_start)
+    WHERE chunk_text <> ''"""
+
+
+_AUDIT_PAGES = f"""
+SELECT (line_no - 1) // 20000 + 1 AS page_no, string_agg(line, chr(10) ORDER BY line_no) AS body
+FROM ({AUDIT_DIGEST}) GROUP BY page_no"""
+
+AUDIT_REPORT_MESSAGES = _chunks(_AUDIT_PAGES, "page_no")
+
+REPORT_CHUNKS = _chunks("SELECT * FROM report_texts", "report_id")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickgrove.operators import scoring
 from tickgrove.operators.features import complete_rows, latest_features
 from tickgrove.operators.forecasts import compare_versions, unlogged_forecasts, validate_models
-from tickgrove.operators.forest import NIGHTLY_FOREST
 from tickgrove.operators.models import model_summary, newest_models
 from tickgrove.operators.scorecards import holdout_against_live
 from tickgrove.plans.inference import run_inference
@@ -37,8 +36,7 @@ def score_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     """Every complete feature row scored by its ticker's newest stored forest."""
     feeds = Feeds(spark, data_dir)
     rows = complete_rows(training_features(feeds, as_of))
-    scored = scoring.with_prices(scoring.score_rows(rows, _newest(feeds), NIGHTLY_FOREST.max_depth))
-    return scored.drop("close_price")
+    return scoring.with_prices(scoring.score_series(rows, _newest(feeds))).drop("close_price")
 
 
 def holdout_error(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -63,7 +61,7 @@ def rebuild_missing_forecasts(spark: SparkSession, data_dir: str, as_of: date =
     """Forecasts for the days that the log lacks, each by the model that was in force that day."""
     feeds = Feeds(spark, data_dir)
     log, trees, runs = map(feeds.read, ("forecast_log", "forest_trees", "nightly_runs"))
-    return unlogged_forecasts(training_features(feeds, as_of), log, trees, runs, NIGHTLY_FOREST.max_depth)
+    return unlogged_forecasts(training_features(feeds, as_of), log, trees, runs)
 
 
 def forecast_spread(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

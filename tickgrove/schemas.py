@@ -1,4 +1,4 @@
-"""Declared schemas of the input feeds and the column lists that several jobs share. Nothing is ever inferred."""
+"""Declared schemas of the input feeds and the stored tables, and the column groups they share. None is inferred."""
 
 from __future__ import annotations
 
@@ -122,3 +122,48 @@ FEEDS = {
     "forest_trees": struct(ticker=STRING, run_seq=LONG, tree_id=LONG, **TREE_LISTS),
     "report_texts": struct(report_id=LONG, run_seq=LONG, body=STRING),
 }
+
+_RUN_SCORECARD = struct(run_seq=LONG, horizon=STRING, audited=LONG, mean_mae_pct=DOUBLE, win_rate=DOUBLE)
+
+STORED = {
+    "bars": struct(
+        ticker=STRING, bar_date=DATE, **BAR_VALUES, **CORPORATE_ACTIONS, bar_id=LONG, fetch_id=LONG, first_bar_id=LONG
+    ),
+    "series": struct(kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, fetch_id=LONG, run_seq=LONG),
+    "snapshots": struct(
+        run_seq=LONG,
+        kind=STRING,
+        symbol=STRING,
+        source_run_seq=LONG,
+        fetch_id=LONG,
+        bar_count=LONG,
+        first_date=DATE,
+        last_date=DATE,
+    ),
+    "ingest_results": struct(run_seq=LONG, ticker=STRING, rows_saved=LONG),
+    "file_series": struct(symbol=STRING, bar_date=DATE, **BAR_VALUES, file_id=LONG),
+    "quarantine": struct(file_id=LONG, file_name=STRING, line_no=LONG, bad_line=STRING),
+    "macro": struct(bar_date=DATE, sp500_close=DOUBLE, sp500_return=DOUBLE, vix_close=DOUBLE),
+    "features": struct(ticker=STRING, bar_date=DATE, action=STRING, **FEATURES),
+    "indicators": struct(ticker=STRING, **LATEST_INDICATORS, recent_bars=RECENT_BARS),
+    "models": struct(ticker=STRING, run_seq=LONG, tree_id=LONG, train_rows=LONG, **TREE_LISTS),
+    "training_results": struct(
+        run_seq=LONG,
+        ticker=STRING,
+        status=STRING,
+        bar_count=LONG,
+        train_rows=LONG,
+        **FORECAST,
+        **TARGET_DATES,
+        **HOLDOUT_ERRORS,
+        **TRENDS,
+    ),
+    "forecast_log": FEEDS["forecast_log"],
+    "answers": struct(fetch_id=LONG, ticker=STRING, **ANSWER),
+    "ledger": struct(**EVALUATION, run_seq=LONG, log_id=LONG, bar_id=LONG),
+    "open_forecasts": struct(**OPEN_FORECAST, closed=BOOLEAN),
+    "audit_scorecards": _RUN_SCORECARD,
+    "live_scorecards": _RUN_SCORECARD,
+    "audit_report": struct(line=STRING),
+    "audit_messages": struct(page_no=LONG, chunk_no=INT, chunk_text=STRING, chars=INT),
+}

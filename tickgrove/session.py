@@ -17,6 +17,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Most joins here feed an aggregate on the join key; without this Spark leaves their hot keys unsplit.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A long-running stream materializes something in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature plan alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """A partition count for stages whose cost is not in their bytes, which adaptive execution would merge."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that the cluster shares for checkpoints. Only a single-machine session may go without one."""
     context = spark.sparkContext

@@ -7,127 +7,56 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tickgrove.operators.bars import merge_bars
 from tickgrove.operators.keyed import newest_groups, newest_rows
 from tickgrove.operators.responses import SERIES_KEY
-from tickgrove.schemas import (
-    ANSWER,
-    BAR_VALUES,
-    BOOLEAN,
-    CORPORATE_ACTIONS,
-    DATE,
-    DOUBLE,
-    EVALUATION,
-    FEATURES,
-    FORECAST,
-    HOLDOUT_ERRORS,
-    INT,
-    LATEST_INDICATORS,
-    LOG_ENTRY,
-    LONG,
-    OPEN_FORECAST,
-    RECENT_BARS,
-    STRING,
-    TARGET_DATES,
-    TREE_LISTS,
-    TRENDS,
-    struct,
-)
+from tickgrove.schemas import LONG, STORED, STRING, struct
+from tickgrove.session import task_count
 from tickgrove.sources.tables import CommitFolder, MergedTable, Table
 
 
 class Store:
-    """The tables under ``folder``. Each comes into being with its first write."""
+    """The tables under ``folder``, with the schemas of `schemas.STORED`. Each comes into being when first written."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
-        self.bars = self._merged(
-            "bars",
-            merge_bars,
-            ticker=STRING,
-            bar_date=DATE,
-            **BAR_VALUES,
-            **CORPORATE_ACTIONS,
-            bar_id=LONG,
-            fetch_id=LONG,
-            first_bar_id=LONG,
-        )
-        self.series = self._merged(
-            "series",
-            partial(newest_groups, keys=SERIES_KEY, by="run_seq"),
-            kind=STRING,
-            symbol=STRING,
-            bar_date=DATE,
-            **BAR_VALUES,
-            fetch_id=LONG,
-            run_seq=LONG,
-        )
-        self.snapshots = self._table(
-            "snapshots",
-            run_seq=LONG,
-            kind=STRING,
-            symbol=STRING,
-            source_run_seq=LONG,
-            fetch_id=LONG,
-            bar_count=LONG,
-            first_date=DATE,
-            last_date=DATE,
-        )
-        self.ingest_results = self._table("ingest_results", run_seq=LONG, ticker=STRING, rows_saved=LONG)
-
-        self.file_series = self._merged(
-            "file_series", _newest_file, symbol=STRING, bar_date=DATE, **BAR_VALUES, file_id=LONG
-        )
-        self.quarantine = self._table("quarantine", file_id=LONG, file_name=STRING, line_no=LONG, bad_line=STRING)
-        self.macro = self._table("macro", bar_date=DATE, sp500_close=DOUBLE, sp500_return=DOUBLE, vix_close=DOUBLE)
-
-        self.features = self._merged(
-            "features", _last_write("ticker", "bar_date"), ticker=STRING, bar_date=DATE, action=STRING, **FEATURES
-        )
-        self.indicators = self._merged(
-            "indicators", _last_write("ticker"), ticker=STRING, **LATEST_INDICATORS, recent_bars=RECENT_BARS
-        )
-
-        self.models = self._table("models", ticker=STRING, run_seq=LONG, tree_id=LONG, train_rows=LONG, **TREE_LISTS)
+        def table(name: str, **options) -> Table:
+            kind = MergedTable if "merge" in options else Table
+            return kind(spark, f"{folder}/{name}", STORED[name], **options)
+
+        # Prices: merged day by day, replaced as whole series by the ingest, or imported from files.
+        self.bars = table("bars", merge=merge_bars)
+        self.series = table("series", merge=_newest_run, premerged=False)
+        self.snapshots = table("snapshots")
+        self.ingest_results = table("ingest_results")
+        self.file_series = table("file_series", merge=_newest_file)
+        self.quarantine = table("quarantine")
+        self.macro = table("macro")
+
+        self.features = table("features", merge=_last_write("ticker", "bar_date"))
+        self.indicators = table("indicators", merge=_last_write("ticker"))
+
+        self.models = table("models", optional=["train_rows"])
         self.pooled_models = CommitFolder(spark, f"{folder}/pooled_models")
-        self.training_results = self._table(
-            "training_results",
-            run_seq=LONG,
-            ticker=STRING,
-            status=STRING,
-            bar_count=LONG,
-            train_rows=LONG,
-            **FORECAST,
-            **TARGET_DATES,
-            **HOLDOUT_ERRORS,
-            **TRENDS,
-        )
-        self.forecast_log = self._table("forecast_log", log_id=LONG, run_seq=LONG, **LOG_ENTRY)
-        self.answers = self._table("answers", fetch_id=LONG, ticker=STRING, **ANSWER)
-
-        self.ledger = self._table("ledger", **EVALUATION, run_seq=LONG, log_id=LONG, bar_id=LONG)
-        self.open_forecasts = self._merged("open_forecasts", _still_open, **OPEN_FORECAST, closed=BOOLEAN)
-        scorecard = dict(run_seq=LONG, horizon=STRING, audited=LONG, mean_mae_pct=DOUBLE, win_rate=DOUBLE)
-        self.audit_scorecards = self._table("audit_scorecards", **scorecard)
-        self.live_scorecards = self._merged("live_scorecards", _last_write("run_seq", "horizon"), **scorecard)
+        self.training_results = table("training_results")
+        self.forecast_log = table("forecast_log")
+        self.answers = table("answers")
+
+        self.ledger = table("ledger", optional=["log_id", "bar_id"])
+        self.open_forecasts = table("open_forecasts", merge=_still_open)
+        self.audit_scorecards = table("audit_scorecards")
+        self.live_scorecards = table("live_scorecards", merge=_last_write("run_seq", "horizon"))
 
         self.forecast_report = list_reports(spark, f"{folder}/forecast_report")
-        self.audit_report = Table(spark, f"{folder}/audit_report", struct(line=STRING), "text")
-        self.audit_messages = self._table("audit_messages", page_no=LONG, chunk_no=INT, chunk_text=STRING)
+        self.audit_report = table("audit_report", format="text")
+        self.audit_messages = table("audit_messages")
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this store records its progress."""
         return f"{self.folder}/checkpoints/{stream_name}"
 
-    def _table(self, name: str, /, **columns: DataType) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", struct(**columns))
-
-    def _merged(self, name: str, merge: Callable[[DataFrame], DataFrame], /, **columns: DataType) -> MergedTable:
-        return MergedTable(self.spark, f"{self.folder}/{name}", struct(**columns), merge=merge)
-
 
 def run_name(run_seq: int) -> str:
     """The name under which a run writes to each table."""
@@ -141,13 +70,18 @@ def list_reports(spark: SparkSession, folder: str) -> Table:
 
 def write_list_reports(reports: Table, lines: DataFrame, name: str) -> None:
     """Write numbered lines as one text file per list."""
-    reports.replace(lines.repartition("list_id").sortWithinPartitions("list_id", "line_no"), name)
+    by_list = lines.repartition(task_count(lines.sparkSession), "list_id")
+    reports.replace(by_list.sortWithinPartitions("list_id", "line_no"), name)
 
 
 def _last_write(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return partial(newest_rows, keys=keys, by="commit_no")
 
 
+def _newest_run(rows: DataFrame) -> DataFrame:
+    return newest_groups(rows, SERIES_KEY, "run_seq")
+
+
 def _newest_file(rows: DataFrame) -> DataFrame:
     return newest_groups(rows.withColumn("arrival", F.struct("file_id", "commit_no")), ["symbol"], "arrival")
 

@@ -13,7 +13,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 from typing import NamedTuple
@@ -86,12 +86,13 @@ class CommitFolder:
 
 @dataclass(frozen=True)
 class Table(CommitFolder):
-    """Rows with a declared schema. A table that was never written is empty."""
+    """Rows with a declared schema, of which a write may omit the ``optional`` columns. A new table is empty."""
 
     schema: StructType
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    optional: Sequence[str] = ()
 
     def append(self, rows: DataFrame, name: str) -> Commit:
         """Add the rows, once per ``name``."""
@@ -122,13 +123,13 @@ class Table(CommitFolder):
         self._save(rows, commit, self.schema)
 
     def _save(self, rows: DataFrame, commit: Commit, schema: StructType) -> None:
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
-        typed.write.options(**self.options).save(commit.path, self.format, partitionBy=list(self.partition_by))
+        omitted = set(self.optional) - set(rows.columns)
+        writer = rows.selectExpr(*_typed_columns(schema, omitted)).write.options(**self.options)
+        writer.save(commit.path, self.format, partitionBy=list(self.partition_by))
 
     def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         if not commits:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return self.spark.sql(f"SELECT {', '.join(_typed_columns(schema, schema.names))} WHERE false")
         strict = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
         return self.spark.read.load([commit.path for commit in commits], self.format, schema, **self.options, **strict)
 
@@ -137,15 +138,17 @@ class Table(CommitFolder):
 class MergedTable(Table):
     """A table that takes upserts. A write costs only its own rows; ``merge`` settles competing ones on reading.
 
-    ``merge`` sees the rows of several writes with their ``commit_no`` and must give the same result however they
-    are grouped. After ``compact_after`` writes its result is stored, which keeps reads from slowing down.
+    ``merge`` sees the rows with their ``commit_no`` and must give the same result however they are grouped into
+    writes. If writes are ``premerged``, a table of one write is read without it. After ``compact_after`` writes its
+    result is stored, which keeps reads from slowing down.
     """
 
     merge: Callable[[DataFrame], DataFrame]
+    premerged: bool = True
     compact_after: int = 16
 
     def append(self, rows: DataFrame, name: str) -> Commit:
-        """Upsert rows that don't compete among themselves, once per ``name``."""
+        """Upsert the rows, once per ``name``."""
         commit = super().append(rows, name)
         if len(self.current_commits()) > self.compact_after:
             self.replace(self.read(), f"compaction-{self.version()}")
@@ -154,10 +157,18 @@ class MergedTable(Table):
     def read(self) -> DataFrame:
         commits = self.current_commits()
         rows = self._scan(commits, self._stored_schema())
-        return (self.merge(rows) if len(commits) > 1 else rows).selectExpr(*self.schema.names)
+        settled = self.premerged and len(commits) <= 1
+        return (rows if settled else self.merge(rows)).selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         self._save(rows.withColumn("commit_no", F.lit(commit.number)), commit, self._stored_schema())
 
     def _stored_schema(self) -> StructType:
         return StructType(list(self.schema)).add("commit_no", LONG)
+
+
+def _typed_columns(schema: StructType, nulls: Container[str]) -> list[str]:
+    return [
+        f"CAST({'NULL' if column.name in nulls else column.name} AS {column.dataType.simpleString()}) AS {column.name}"
+        for column in schema
+    ]

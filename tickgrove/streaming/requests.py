@@ -11,6 +11,7 @@ from tickgrove.operators.features import inference_features
 from tickgrove.operators.forecasts import answer_requests
 from tickgrove.operators.responses import ON_DEMAND_SPAN
 from tickgrove.plans.records import load_models
+from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.store import Store
 from tickgrove.streaming.sink import start_stream
@@ -32,9 +33,9 @@ def start_on_demand_forecasts(
         if first is None:
             return
         in_range = F.col("fetch_id").between(first, last)
-        requests = batch.distinct().join(store.answers.read().where(in_range), "fetch_id", "left_anti")
-        fetched = feeds.read("price_bars").where(in_range).join(requests, _REQUEST, "left_semi")
-        inputs = inference_features(feeds.market().with_bars(daily_bars(fetched, keys=_REQUEST)), _REQUEST)
+        requests = materialize(batch.distinct().join(store.answers.read().where(in_range), "fetch_id", "left_anti"))
+        bars = daily_bars(feeds.read("price_bars").where(in_range), keys=_REQUEST).join(requests, _REQUEST, "left_semi")
+        inputs = inference_features(feeds.market().with_bars(bars), _REQUEST)
         store.answers.append(answer_requests(requests, inputs, load_models(feeds.spark, model_folder)), name)
 
     on_demand = fetches.where(F.col("span") == ON_DEMAND_SPAN).select(*_REQUEST)
