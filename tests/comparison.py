@@ -40,6 +40,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} differs from {wanted}"
 
 
+def files_under(folder: str | Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def text_lines(folder: str | Path) -> list[str]:
+    """The lines of a folder's text files, in order of their names."""
+    return [line for path in sorted(Path(folder).glob("*.txt")) for line in path.read_text("utf-8").splitlines()]
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     rows = [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
     inexact = {column for row in rows for column, value in enumerate(row) if isinstance(value, float)}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrove.functions.arithmetic import QUANTILE_ACCURACY
-from tickgrove.operators.features import LONGEST_SPAN, by_date, feature_values, is_complete, whole
+from tickgrove.operators.features import LONGEST_SPAN, by_date, feature_values, is_complete, model_input, whole
 from tickgrove.operators.forest import NIGHTLY_FOREST
 from tickgrove.operators.keyed import oldest_rows
 from tickgrove.operators.tree_arrays import MIN_GAIN, TIE_TOLERANCE
@@ -51,24 +51,42 @@ def feature_quantiles(features: DataFrame, percents: Sequence[int] = PERCENTS) -
 def feature_drift(training_set: DataFrame) -> DataFrame:
     """Per ticker and feature, how the holdout lies against the training rows.
 
-    ``cdf_gap`` is the two-sample Kolmogorov-Smirnov distance. One sort by value yields it and the range checks.
+    ``cdf_gap`` is the two-sample Kolmogorov-Smirnov distance. It is reached at or just below a holdout value, so
+    only those 20 need their rank among the ticker's values, of which there is at most one per day of the period.
     """
-    ticker = Window.partitionBy("ticker")
-    rows = training_set.withColumn("is_train", F.col("split") == "train").withColumns(
-        {"train_total": F.count_if("is_train").over(ticker), "row_total": F.count("*").over(ticker)}
+    in_training = [F.expr(f"collect_list(float({name})) FILTER (WHERE is_train)") for name in FEATURES]
+    per_feature = (
+        training_set.withColumn("is_train", F.col("split") == "train")
+        .groupBy("ticker")
+        .agg(
+            F.array(*in_training).alias("columns"),
+            F.collect_list(F.when(~F.col("is_train"), model_input())).alias("holdout"),
+        )
+        .selectExpr("ticker", "holdout", "posexplode(columns) AS (slot, trains)")
+        .withColumns({"feature": F.get(F.lit(list(FEATURES)), "slot"), "tests": F.expr("transform(holdout, r -> r[slot])")})
+        .selectExpr(
+            "ticker",
+            "feature",
+            "double(array_min(trains)) AS train_min",
+            "double(array_max(trains)) AS train_max",
+            "sort_array(tests) AS tests",
+            "sort_array(trains || tests) AS pooled",
+        )
     )
-    at_most = Window.partitionBy("ticker", "feature").orderBy("value")
+
+    def gap_before_value(tests: str, pooled: str) -> Column:
+        tests_before, rows_before = (f"(array_position({values}, value) - 1)" for values in (tests, pooled))
+        train_share = f"({rows_before} - {tests_before}) / (size(pooled) - size(tests))"
+        return F.expr(f"abs({train_share} - {tests_before} / size(tests))")
+
+    gaps = gap_before_value("tests", "pooled"), gap_before_value("reverse(tests)", "reverse(pooled)")
     return (
-        feature_values(rows, carry=["ticker", "is_train", "train_total", "row_total"])
-        .withColumns({"trains": F.count_if("is_train").over(at_most), "rows": F.count("*").over(at_most)})
-        .withColumn("last_train", F.max(F.when(F.col("is_train"), F.col("value"))).over(at_most))
-        .groupBy("ticker", "feature")
+        per_feature.withColumn("value", F.explode_outer("tests"))
+        .groupBy("ticker", "feature", "train_min", "train_max")
         .agg(
-            F.min("last_train").alias("train_min"),
-            F.max("last_train").alias("train_max"),
-            F.expr("count_if(trains = 0) AS rows_below"),
-            F.expr("count_if(trains = train_total AND value > last_train) AS rows_above"),
-            F.expr("max(abs(trains / train_total - (rows - trains) / (row_total - train_total))) AS cdf_gap"),
+            F.expr("count_if(value < train_min) AS rows_below"),
+            F.expr("count_if(value > train_max) AS rows_above"),
+            F.max(F.greatest(*gaps)).alias("cdf_gap"),
         )
     )
 

@@ -76,12 +76,12 @@ def with_indicators(bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataF
     return bars.withColumns(spans).withColumns(per_bar)
 
 
-def feature_matrix(
-    market: Market, keys: Sequence[str] = ("ticker",), carry: Sequence[str] = (), strict: bool = False
-) -> DataFrame:
-    """One row per bar: its keys, ``bar_date``, the bar columns in ``carry`` and the features, incomplete or not."""
-    rows = join_macro(with_indicators(market.bars, keys), market.macro, strict)
-    return join_fundamentals(rows, market.fundamentals).selectExpr(*keys, "bar_date", *carry, *FEATURES)
+def feature_matrix(market: Market, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per bar: ``ticker``, ``bar_date``, the bar columns in ``carry`` and the features, incomplete or not."""
+    rows = join_macro(with_indicators(market.bars), market.macro)
+    # The bars are already partitioned by ticker. A hash join keeps their date order for later windows as well.
+    valued = join_fundamentals(rows, market.fundamentals.hint("shuffle_hash"))
+    return valued.selectExpr("ticker", "bar_date", *carry, *FEATURES)
 
 
 def is_complete() -> Column:
@@ -111,8 +111,11 @@ def inference_features(market: Market, keys: Sequence[str] = ("ticker",)) -> Dat
     reports_gains = F.count("capital_gains").over(whole(by_date(keys))) > 0
     has_actions = F.expr("dividends IS NOT NULL AND stock_splits IS NOT NULL")
     bars = market.bars.withColumn("finished", has_actions & (F.isnotnull("capital_gains") | ~reports_gains))
-    features = feature_matrix(market.with_bars(bars), keys, carry=["finished"], strict=True)
-    return newest_rows(complete_rows(features).where("finished").drop("finished"), keys, "bar_date")
+    rows = join_macro(with_indicators(bars, keys), market.macro, strict=True).where("finished")
+    usable = rows.selectExpr(*keys, "bar_date", *(name for name in FEATURES if name in rows.columns)).dropna()
+    # Valuation ratios exist wherever the close does, so only the chosen row needs them.
+    valued = join_fundamentals(newest_rows(usable, keys, "bar_date"), market.fundamentals)
+    return valued.selectExpr(*keys, "bar_date", *FEATURES)
 
 
 def changed_features(market: Market, new_bars: DataFrame) -> DataFrame:

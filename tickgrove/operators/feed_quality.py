@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickgrove.functions.accuracy import revision_kind
 from tickgrove.operators.bars import dated_deliveries
-from tickgrove.operators.keyed import newest_rows, with_trailing_columns
+from tickgrove.operators.keyed import newest_rows, splittable, with_trailing_columns
 from tickgrove.operators.macro import INDEX
 from tickgrove.schemas import BAR_VALUES, PRICES
 from tickgrove.session import materialize
@@ -79,7 +79,7 @@ def close_revisions(deliveries: DataFrame) -> DataFrame:
     closes = dated_deliveries(deliveries.select("ticker", "bar_ts", "bar_id", F.col("close_price").alias("new_close")))
     differ = F.expr("min(new_close) < max(new_close) OR count(new_close) BETWEEN 1 AND count(*) - 1")
     revised_days = closes.groupBy(*day).agg(differ.alias("revised")).where("revised")
-    versions = materialize(closes.join(revised_days, day, "left_semi").distinct())
+    versions = materialize(closes.join(splittable(revised_days), day, "left_semi").distinct())
 
     def previous(arrival: WindowSpec) -> dict[str, Column]:
         return {"previous_bar_id": F.lag("bar_id").over(arrival), "old_close": F.lag("new_close").over(arrival)}

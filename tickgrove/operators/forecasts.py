@@ -9,7 +9,7 @@ from tickgrove.functions.accuracy import trend
 from tickgrove.functions.arithmetic import reproducible_mean
 from tickgrove.functions.dates import add_business_days
 from tickgrove.operators.features import complete_rows
-from tickgrove.operators.models import newest_models, with_model_in_force
+from tickgrove.operators.models import newest_models, with_model_flag, with_model_in_force
 from tickgrove.operators.scoring import score_latest, score_series, spread_hot_tickers, with_prices
 from tickgrove.schemas import ANSWER, FEATURES, HORIZONS, TARGETS
 
@@ -33,9 +33,8 @@ def answer_requests(requests: DataFrame, inputs: DataFrame, trees: DataFrame) ->
     if requests.columns != ["ticker"]:
         inputs, models = spread_hot_tickers(requests, inputs, models)
     forecasts = as_forecasts(score_latest(inputs, models))
-    modelled = trees.select("ticker").distinct().withColumn("has_model", F.lit(True))
-    status = "CASE WHEN has_model IS NULL THEN 'no_model' WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"
-    answers = requests.join(modelled, "ticker", "left").join(forecasts, requests.columns, "left")
+    status = "CASE WHEN NOT has_model THEN 'no_model' WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"
+    answers = with_model_flag(requests, trees).join(forecasts, requests.columns, "left")
     return answers.withColumn("status", F.expr(status)).selectExpr(*requests.columns, *ANSWER)
 
 

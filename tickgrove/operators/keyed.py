@@ -33,6 +33,15 @@ def newest_groups(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     return rows.join(newest, [*keys, by], "left_semi").select(*rows.columns)
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """An aggregate, made fit to be joined back to rows among which its key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle, and an
+    aggregate by the join key would be joined where it lies.
+    """
+    return per_key.hint("rebalance")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Per key the first ``count`` rows, numbered as ``place``. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

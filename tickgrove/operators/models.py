@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgrove.operators.keyed import join_as_of, newest_groups
+from tickgrove.operators.keyed import join_as_of, newest_groups, splittable
 
 # Walks down a level at a time until no inner node is left. A tree of n nodes is at most n / 2 levels deep.
 _TREE_DEPTH = """
@@ -24,6 +24,12 @@ def newest_models(trees: DataFrame) -> DataFrame:
     return newest_groups(trees, ["ticker"], "run_seq")
 
 
+def with_model_flag(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add ``has_model``: whether the row's ticker has any stored version."""
+    modelled = splittable(trees.select("ticker").distinct()).withColumn("has_model", F.lit(True))
+    return rows.join(modelled, "ticker", "left").fillna({"has_model": False})
+
+
 def model_summary(trees: DataFrame) -> DataFrame:
     """Per ticker its number of versions, and the size and depth of the newest."""
     versions = trees.groupBy("ticker").agg(
@@ -45,4 +51,5 @@ def with_model_in_force(rows: DataFrame, trees: DataFrame, runs: DataFrame) -> D
     """Add ``model_run_seq``, the ticker's newest model of a known run on or before ``bar_date``; drop other rows."""
     versions = trees.select("ticker", "run_seq").distinct().join(runs, "run_seq")
     dated = versions.selectExpr("ticker", "run_date AS bar_date", "run_seq AS model_run_seq")
-    return join_as_of(rows, dated, "ticker", "bar_date", "model_run_seq")
+    since_first_run = rows.where(F.col("bar_date") >= runs.agg(F.min("run_date")).scalar())
+    return join_as_of(since_first_run, dated, "ticker", "bar_date", "model_run_seq")

@@ -16,6 +16,7 @@ from tickgrove.functions.arithmetic import reproducible_mean, reproducible_sum,
 from tickgrove.operators import tree_arrays
 from tickgrove.operators.features import model_input, whole
 from tickgrove.operators.forest import input_matrix
+from tickgrove.operators.keyed import splittable
 from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, LONG, TREE_LISTS, struct
 
 SHARD_ROWS = 1_000
@@ -72,7 +73,7 @@ def spread_hot_tickers(
     requests: DataFrame, latest: DataFrame, trees: DataFrame, shard_rows: int = SHARD_ROWS
 ) -> tuple[DataFrame, DataFrame]:
     """Give a ticker one copy of its model per ``shard_rows`` requests, and deal its rows among them by ``shard``."""
-    shards = requests.groupBy("ticker").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    shards = splittable(requests.groupBy("ticker").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
     dealt = latest.join(shards, "ticker").withColumn("shard", F.pmod(F.xxhash64(*requests.columns), "shards"))
     copies = trees.join(shards, "ticker").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     return dealt.drop("shards"), copies.drop("shards")

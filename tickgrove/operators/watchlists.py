@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrove.functions.text import non_blank
+from tickgrove.operators.keyed import splittable
 
 # The list that applies when none was ever configured.
 DEFAULT_SPEC = "AAPL"
@@ -26,7 +27,7 @@ def watchlist_entries(watchlists: DataFrame) -> DataFrame:
 def with_list_counts(entries: DataFrame) -> DataFrame:
     """Add ``list_count``, the number of lists that name the entry's ticker."""
     counts = entries.groupBy("ticker").agg(F.count_distinct("list_id").alias("list_count"))
-    return entries.join(counts, "ticker").select(*entries.columns, "list_count")
+    return entries.join(splittable(counts), "ticker").select(*entries.columns, "list_count")
 
 
 def listed_tickers(watchlists: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def one_row_per_feature(rows: str, sql_type: str = "FLOAT") -> str:
 
 
 def _without_nan(*columns: str) -> str:
-    return ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in columns)
+    """The test is on text: DuckDB folds ``isnan`` to false from Parquet's statistics, which leave NaN out."""
+    return ", ".join(f"CASE WHEN {name}::VARCHAR NOT LIKE '%nan' THEN {name} END AS {name}" for name in columns)
 
 
 DELIVERIES = f"""
