@@ -67,7 +67,8 @@ def price_walk(ticker: str, days: Sequence[date], utc_offset: int = -4, **change
         open_price = close * rng.uniform(0.998, 1.002)
         close *= 1 + (0.01 if volume > 1500 else -0.01) + rng.gauss(0, 0.002)
         volume = rng.randrange(1000, 2000)
-        values = dict(open_price=open_price, high_price=max(open_price, close) + 1, low_price=min(open_price, close) - 1)
+        low, high = sorted([open_price, close])
+        values = dict(open_price=open_price, high_price=high + 1, low_price=low - 1)
         rows.append(bar(ticker, day, close, bar_ts=midnight(day, utc_offset), volume=volume, **values) | changes)
     return rows
 
@@ -105,10 +106,11 @@ def odd_feeds() -> dict[str, list[dict]]:
         ("NOBARS", "[1, 2]"),
     ]
     info = [
-        dict(info_id=number, ticker=ticker, fetched_at=midnight(TODAY - timedelta(rng.randrange(90)), 9), payload=payload)
-        for number, (ticker, payload) in enumerate(payloads)
+        dict(info_id=number, ticker=ticker, fetched_at=midnight(TODAY - timedelta(rng.randrange(90)), 9), payload=text)
+        for number, (ticker, text) in enumerate(payloads)
     ]
-    specs = [None, "", " ,\t,", "AAPL,\xa0^IDX ,,AAPL,\naapl,NOBARS", "A=F,EDGE,SHORT,FUND\u3000,FLAT,.EAST,_GAP,SP500,GONE"]
+    specs = [None, "", " ,\t,", "AAPL,\xa0^IDX ,,AAPL,\naapl,NOBARS"]
+    specs += ["A=F,EDGE,SHORT,FUND　,FLAT,.EAST,_GAP,SP500,GONE"]
     bodies = [None, "", " \n \n", "one\r\ntwo\r\n", "й😀" * 2500 + "\nafter", "\xa0" + ("x" * 1999 + "\n") * 5]
     return dict(
         price_bars=price_bars,
@@ -177,7 +179,8 @@ def _odd_records(rng: random.Random) -> tuple[list[dict], list[dict]]:
     for position, (ticker, day) in enumerate(entries):
         current = rng.choice([8.0, 100.0, 100.0, 100.0, 0.0])
         guesses = [None, current, *(rng.uniform(80, 120) for _ in range(4))]
-        log.append(logged(7 * position, ticker, day, *rng.sample(guesses, 2), current, 1 + 7 * position // len(entries)))
+        run_seq = 1 + 7 * position // len(entries)
+        log.append(logged(7 * position, ticker, day, *rng.sample(guesses, 2), current, run_seq))
         if day < date(2025, 6, 26) and rng.random() < 0.4:
             key = f"{day}_{ticker}_1d"
             dates = dict(prediction_date=day, target_date=day + timedelta({4: 3, 5: 2}.get(day.weekday(), 1)))
@@ -191,9 +194,10 @@ def _odd_files() -> list[dict]:
         return f"2025-06-{day:02d} 00:00:00{offset},{values}"
 
     mixed = [line(2), "", line(3, ",+2.,.5,-1e2,1.9e1,x"), HEADER, line(31), line(2, "1,2,3,4,5"), line(4, "1,2,3")]
+    mixed += [line(5, "1, 2,3,4,5"), line(6, "1,2,3,NaN,5")]
     texts = [
         ("AAPL_history.csv", "\n".join([HEADER, line(9), line(10)])),
-        ("AAPL_history.csv", "\r\n".join(["\ufeff" + HEADER, *mixed, line(5, "1, 2,3,4,5"), line(6, "1,2,3,NaN,5"), ""])),
+        ("AAPL_history.csv", "\r\n".join(["﻿" + HEADER, *mixed, ""])),
         ("AAPL_history.csv", "<html>\n<body>Try later</body>\n"),
         ("^A B+%_history.csv", "\n".join([line(2), line(3, offset="+09:00"), line(4, ",,,,")])),
         ("_GAP_history.csv", "\n".join([HEADER, line(2)])),

@@ -8,7 +8,13 @@ from tests.made_up import HEADER, TODAY, bar, frame, logged
 from tickgrove.operators.audit import with_error_measures
 from tickgrove.operators.history_lines import current_series, parse_lines
 from tickgrove.sources.history_csv import read_export_folder, write_export_folder
-from tickgrove.sources.log_csv import newest_publication, publish_ledger_csv, publish_log_csv, read_ledger_csv, read_log_csv
+from tickgrove.sources.log_csv import (
+    newest_publication,
+    publish_ledger_csv,
+    publish_log_csv,
+    read_ledger_csv,
+    read_log_csv,
+)
 
 
 def test_which_lines_are_good(spark):
@@ -27,7 +33,8 @@ def test_which_lines_are_good(spark):
         "2025-06-02 00:00:00-04:00,1,2,3,Infinity,5": None,
         '2025-06-02 00:00:00-04:00,"1",2,3,.,5': None,
     }
-    files = frame(spark, "file_id long, file_name string, csv_text string", [(1, "T_history.csv", "\n".join([HEADER, *lines]))])
+    text = "\n".join([HEADER, *lines])
+    files = frame(spark, "file_id long, file_name string, csv_text string", [(1, "T_history.csv", text)])
     parsed = parse_lines(files).orderBy("line_no").collect()
     assert [row.bar_date and (row.bar_date.day, row.volume) for row in parsed] == list(lines.values())
     assert [row.bad_line for row in parsed] == [None if good else line for line, good in lines.items()]
@@ -38,7 +45,10 @@ def test_an_export_replaces_its_own_files_and_leaves_the_others(spark, make_feed
     first = [bar(ticker, date(2025, 7, day), 1.0) for ticker in ("^A=F", ".B") for day in (1, 2, 3)]
     write_export_folder(make_feeds(price_bars=first).market().bars, str(folder))
     (folder / "notes.txt").write_text("keep")
-    second = [bar("^A=F", date(2025, 7, 9), 0.1 + 0.2, open_price=None), bar("^A=F", date(2025, 7, 8), -0.0, volume=2**60)]
+    second = [
+        bar("^A=F", date(2025, 7, 9), 0.1 + 0.2, open_price=None),
+        bar("^A=F", date(2025, 7, 8), -0.0, volume=2**60),
+    ]
     write_export_folder(make_feeds(price_bars=second).market().bars, str(folder))
 
     assert sorted(path.name for path in folder.iterdir()) == [".B_history.csv", "^A=F_history.csv", "notes.txt"]
@@ -55,7 +65,7 @@ def test_a_file_that_spans_several_batches_stays_whole(odd, tmp_path, set_conf):
     write_export_folder(odd.market().bars, str(tmp_path / "large"))
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     write_export_folder(odd.market().bars, str(tmp_path / "small"))
-    large, small = ({path.name: path.read_text() for path in (tmp_path / name).iterdir()} for name in ("large", "small"))
+    large, small = ({path.name: path.read_text() for path in tmp_path.glob(f"{name}/*")} for name in ("large", "small"))
     assert small == large
 
 

@@ -22,6 +22,8 @@ from tickgrove.schemas import FEATURES
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 
+SMALL_SPACE = SearchSpace(depths=(1, 6), min_leaves=(2, 8), sizes=(2, 6, 12), thinning=2)
+
 
 def by_ticker(rows):
     groups = defaultdict(list)
@@ -51,7 +53,8 @@ def odd_train(odd_rows):
 
 @pytest.fixture(scope="module")
 def sample(spark, sample_dir):
-    return by_ticker(training_rows(Feeds(spark, sample_dir), TODAY).where("split IS NOT NULL").orderBy("bar_date").collect())
+    rows = training_rows(Feeds(spark, sample_dir), TODAY)
+    return by_ticker(rows.where("split IS NOT NULL").orderBy("bar_date").collect())
 
 
 def error_of_no_change(sample, tickers):
@@ -70,7 +73,8 @@ def test_single_trees_equal_an_exhaustive_search(odd_rows, odd_train):
 def test_importance_is_each_features_share_of_the_error_removed(odd_rows, odd_train):
     expected = []
     for ticker, rows in odd_train.items():
-        nodes = [node for draws in bootstrap_draws(len(rows), range(2), 42) for node in exhaustive_tree(rows, draws, 2).values()]
+        trees = [exhaustive_tree(rows, draws, 2) for draws in bootstrap_draws(len(rows), range(2), 42)]
+        nodes = [node for tree in trees for node in tree.values()]
         gains = [sum(node[-1] for node in nodes if node[2] == feature) for feature in range(len(FEATURES))]
         expected += [(ticker, name, len(rows), gain / (sum(gains) or 1)) for name, gain in zip(FEATURES, gains)]
     assert_same_rows(feature_importance(train_rows(odd_rows), ForestSettings(trees=2, max_depth=2)), expected)
@@ -88,7 +92,9 @@ def test_both_ways_of_scoring_equal_a_plain_walk_at_any_depth(odd_rows):
     fitted = fit_forests(train_rows(odd_rows), ForestSettings(trees=60, max_depth=None, min_leaf=1))
     trees, holdout = materialize(fitted.withColumn("run_seq", F.lit(1).cast("long"))), odd_rows.where("split = 'test'")
     forests = by_ticker(trees.collect())
-    expected = [(row.ticker, row.bar_date, *brute_force.predict(forests[row.ticker], inputs(row))) for row in holdout.collect()]
+    expected = [
+        (row.ticker, row.bar_date, *brute_force.predict(forests[row.ticker], inputs(row))) for row in holdout.collect()
+    ]
     sharded = spread_hot_tickers(holdout.select("ticker", "bar_date"), holdout, trees, shard_rows=6)
     for scored in (score_series(holdout, trees), score_latest(holdout, trees), score_latest(*sharded)):
         assert_same_rows(scored.select("ticker", "bar_date", "return_1d", "return_5d"), expected)
@@ -98,19 +104,25 @@ def test_a_fold_is_predicted_by_a_forest_of_the_older_rows_alone(odd_rows):
     settings = ForestSettings(trees=55)
     forests = by_ticker(fit_forests(odd_rows.where("age > 40"), settings).collect())
     expected = [
-        (row.ticker, row.bar_date, 2, trees[0].train_rows, row.target_1d, row.target_5d, *brute_force.predict(trees, inputs(row)))
+        (row.ticker, row.bar_date, 2, trees[0].train_rows, row.target_1d, row.target_5d)
+        + brute_force.predict(trees, inputs(row))
         for row in odd_rows.where("age BETWEEN 21 AND 40").collect()
         if (trees := forests[row.ticker])
     ]
     assert_same_rows(walk_forward(odd_rows, settings).where("fold = 2"), expected)
 
 
-SMALL_SPACE = SearchSpace(depths=(1, 6), min_leaves=(2, 8), sizes=(2, 6, 12), thinning=2, validation_rows=10)
+def percent_errors(rows, newest_age, oldest_age, settings):
+    """Per horizon, the error on a range of ages of a forest fitted on all older rows, by a plain walk."""
+    trees = fit_forests(rows.where(F.col("age") > oldest_age), settings).collect()
+    held_out = rows.where(F.col("age").between(newest_age, oldest_age)).collect()
+    predicted = np.array([brute_force.predict(trees, inputs(row)) for row in held_out])
+    return 100 * np.abs(predicted - [(row.target_1d, row.target_5d) for row in held_out]).mean(axis=0)
 
 
 def test_tuning_stops_without_progress_and_skips_tickers_too_short_to_validate(odd_rows):
     tuned = {row.ticker: row for row in tune_forests(odd_rows, SMALL_SPACE).collect()}
-    assert (tuned["EDGE"].trees, tuned["EDGE"].trials, tuned["EDGE"].mae_1d_pct) == (200, 0, None)
+    assert (tuned["EDGE"].trees, tuned["EDGE"].trials, tuned["EDGE"].validation_mae_pct) == (200, 0, None)
     assert (tuned["FLAT"].trees, tuned["FLAT"].sizes_tried, tuned["FLAT"].trials) == (2, 2, 4 + 2)
 
 
@@ -118,13 +130,10 @@ def test_a_forest_that_tuning_grew_in_steps_has_the_errors_of_one_grown_at_once(
     rows = materialize(training_rows(Feeds(spark, sample_dir), TODAY))
     best = max(tune_forests(rows, SMALL_SPACE).where("trials > 0").collect(), key=lambda row: (row.trees, row.ticker))
     rows = rows.where(F.col("ticker") == best.ticker)
-    trees = fit_forests(rows.where("age > 30"), ForestSettings(best.trees, best.max_depth, best.min_leaf)).collect()
-    held_out = rows.where("age <= 30").orderBy("age").collect()
-    predicted = np.array([brute_force.predict(trees, inputs(row)) for row in held_out])
-    misses = 100 * np.abs(predicted - [(row.target_1d, row.target_5d) for row in held_out])
+    settings = ForestSettings(best.trees, best.max_depth, best.min_leaf)
     assert best.trees > SMALL_SPACE.sizes[0]
-    assert (best.mae_1d_pct, best.mae_5d_pct) == pytest.approx(misses[:20].mean(axis=0))
-    assert best.validation_mae_pct == pytest.approx(misses[20:].mean(axis=0).sum())
+    assert best.validation_mae_pct == pytest.approx(percent_errors(rows, 21, 20 + best.train_rows // 5, settings).sum())
+    assert (best.mae_1d_pct, best.mae_5d_pct) == pytest.approx(percent_errors(rows, 1, 20, settings))
 
 
 def test_nightly_forests_keep_their_limits_and_fit_their_rows(spark, sample_dir, sample):

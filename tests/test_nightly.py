@@ -36,7 +36,7 @@ def feeds(spark, tmp_path_factory):
     ]
     tables = dict(
         price_bars=bars,
-        fetch_log=[fetch(1, "ZED"), fetch(2, "STALE"), fetch(3, "YOUNG"), fetch(4, "UNLISTED"), fetch(5, "STALE", "1mo")],
+        fetch_log=[*map(fetch, range(1, 5), ["ZED", "STALE", "YOUNG", "UNLISTED"]), fetch(5, "STALE", "1mo")],
         macro_bars=macro_walk(days),
         watchlists=[dict(list_id=1, ticker_spec="ZED,STALE,YOUNG,UNKNOWN"), dict(list_id=2, ticker_spec="STALE")],
         forecast_log=[logged(50, "UNLISTED", date(2025, 7, 17))],
@@ -56,7 +56,8 @@ def finished(feeds):
 
 def test_each_stage_works_on_what_the_one_before_stored(finished):
     _, summary = finished
-    assert [(row.ticker, row.stored_bars, row.train_rows, row.prediction_date, row.newly_audited) for row in summary] == [
+    work = [(row.ticker, row.stored_bars, row.train_rows, row.prediction_date, row.newly_audited) for row in summary]
+    assert work == [
         ("STALE", 255, 31, date(2025, 7, 11), 2),
         ("UNKNOWN", 0, 0, None, 0),
         ("UNLISTED", 0, 0, None, 1),
@@ -73,7 +74,7 @@ def test_skipped_tickers_are_reported(finished):
 def test_forecasts_are_logged_and_reported_in_list_order(finished):
     store, _ = finished
     assert [row.ticker for row in store.forecast_log.read().orderBy("log_id").collect()] == ["UNLISTED", "ZED", "STALE"]
-    report = text_lines(Path(store.forecast_report.commits()[-1].path, "list_id=1"))
+    report = Path(store.forecast_report.commits()[-1].path, "list-1.txt").read_text("utf-8").splitlines()
     assert [line.split()[0] for line in report] == ["ZED", "Понеділок", "П'ятниця", "STALE", "Понеділок", "П'ятниця"]
     assert "MAE" in report[1]
 
@@ -83,8 +84,9 @@ def test_inference_from_the_stored_models_repeats_the_forecast_and_changes_nothi
     before = files_under(store.folder)
     answers = run_inference(feeds, store.models.path, feeds.read("watchlists"), TODAY, str(tmp_path))
     assert_same_rows(answers.where("ticker = 'ZED'").select(*FORECAST), [[summary[-1][name] for name in FORECAST]])
-    report = text_lines(next(tmp_path.rglob("list_id=2")))
-    assert len(report) == 3 and "MAE" not in report[1]
+    report = text_lines(next(tmp_path.glob("data/*")))
+    assert report[0].startswith("ZED now $") and "MAE" not in report[1]
+    assert report[6:] == ["YOUNG: no_model", "UNKNOWN: no_model"]
     assert files_under(store.folder) == before
 
 
@@ -146,7 +148,7 @@ def test_the_registry_returns_what_was_saved_however_often(spark, odd, store):
 def test_retraining_replaces_only_missing_and_losing_models(odd, store):
     save_models(store, odd.read("forest_trees"))
     evaluations = with_error_measures(odd.read("audit_ledger")).where("(ticker = 'AAPL') = (direction_correct = 0)")
-    first, again = (run_retraining(odd, store, evaluations, TODAY, 8, SMALL).orderBy("ticker").collect() for _ in range(2))
+    first, again = (sorted(run_retraining(odd, store, evaluations, TODAY, 8, SMALL).collect()) for _ in range(2))
     assert first == again
     assert [(row.ticker, row.reason, row.old_mae_1d_pct is None) for row in first] == [
         (".EAST", "no_model", True),

@@ -123,7 +123,8 @@ def test_run_scorecard(odd, arriving, store, thirds, run_with_stops):
 
 def test_on_demand_forecasts_even_if_requests_arrive_twice(odd, arriving, store, run_with_stops):
     def arrive(part):
-        add_rows(arriving.folder, "fetch_log", odd.read("fetch_log").where(f"fetch_id <= 13 + 2 * {part}").toArrow().to_pylist())
+        so_far = odd.read("fetch_log").where(f"fetch_id <= {13 + 2 * part}")
+        add_rows(arriving.folder, "fetch_log", so_far.toArrow().to_pylist())
 
     def start():
         return start_on_demand_forecasts(arriving.stream("fetch_log"), odd, odd.path("forest_trees"), store)

@@ -9,7 +9,8 @@ from tickgrove.operators.tree_arrays import LEAF, Nodes, bootstrap_draws, grow,
 
 def numbered(nodes: Nodes, at: int, number: int = 1) -> dict[int, tuple]:
     split = (None, None) if nodes.feature[at] == LEAF else (nodes.feature[at], nodes.threshold[at])
-    own = {number: (nodes.depth[at], nodes.rows[at], *split, nodes.value[at].real, nodes.value[at].imag, nodes.gain[at])}
+    value = nodes.value[at]
+    own = {number: (nodes.depth[at], nodes.rows[at], *split, value.real, value.imag, nodes.gain[at])}
     if nodes.feature[at] == LEAF:
         return own
     return own | numbered(nodes, nodes.left[at], 2 * number) | numbered(nodes, nodes.right[at], 2 * number + 1)

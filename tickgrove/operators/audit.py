@@ -54,7 +54,7 @@ def unaudited_forecasts(log: DataFrame, ledger: DataFrame, targets: Period = ALL
 
 
 def evaluate(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
-    """Judge the forecasts that have a close on exactly their target date; the others stay open.
+    """Score the forecasts that have a close on exactly their target date; the others stay open.
 
     ``closes`` has one row per ticker and day. Besides the ledger's columns, a row names where it came from:
     ``log_id``, ``logged_run_seq`` and the close's ``bar_id``.

@@ -12,7 +12,7 @@ from tickgrove.operators.features import LONGEST_SPAN, by_date, feature_values,
 from tickgrove.operators.forest import NIGHTLY_FOREST
 from tickgrove.operators.keyed import oldest_rows
 from tickgrove.operators.tree_arrays import MIN_GAIN, TIE_TOLERANCE
-from tickgrove.schemas import FEATURES
+from tickgrove.schemas import FEATURES, HORIZONS, TARGETS
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -63,7 +63,8 @@ def feature_drift(training_set: DataFrame) -> DataFrame:
             F.collect_list(F.when(~F.col("is_train"), model_input())).alias("holdout"),
         )
         .selectExpr("ticker", "holdout", "posexplode(columns) AS (slot, trains)")
-        .withColumns({"feature": F.get(F.lit(list(FEATURES)), "slot"), "tests": F.expr("transform(holdout, r -> r[slot])")})
+        .withColumn("feature", _feature_name("slot"))
+        .withColumn("tests", F.expr("transform(holdout, input -> input[slot])"))
         .selectExpr(
             "ticker",
             "feature",
@@ -98,39 +99,38 @@ def best_splits(train: DataFrame, min_leaf: int = NIGHTLY_FOREST.min_leaf) -> Da
     running sums in value order score every cut. Of tied cuts the lowest wins.
     """
     ticker = whole(by_date())
-    centred = train.withColumns(
-        {
-            "deviation_1d": F.col("target_1d") - F.avg("target_1d").over(ticker),
-            "deviation_5d": F.col("target_5d") - F.avg("target_5d").over(ticker),
-            "row_total": F.count("*").over(ticker),
-        }
-    ).withColumn("error", F.expr("sum(deviation_1d * deviation_1d + deviation_5d * deviation_5d)").over(ticker))
-    by_value = Window.partitionBy("ticker", "feature").orderBy("value")
+    deviations = [(F.col(f"target_{h}") - F.avg(f"target_{h}").over(ticker)).alias(f"deviation_{h}") for h in HORIZONS]
+    variance = sum(F.var_pop(target).over(ticker) for target in TARGETS)
+    totals = F.count("*").over(ticker).alias("row_total"), variance.alias("variance")
+    by_value = Window.partitionBy("ticker", "slot").orderBy("value")
     left = by_value.rowsBetween(Window.unboundedPreceding, 0)
     cuts = (
-        feature_values(centred, carry=["ticker", "deviation_1d", "deviation_5d", "row_total", "error"])
+        train.select("ticker", model_input().alias("input"), *deviations, *totals)
+        .select("*", F.posexplode("input").alias("slot", "value"))
         .withColumns(
             {
                 "left_rows": F.count("*").over(left),
-                "sum_1d": F.sum("deviation_1d").over(left),
-                "sum_5d": F.sum("deviation_5d").over(left),
+                "squared_sums": sum(F.sum(f"deviation_{horizon}").over(left) ** 2 for horizon in HORIZONS),
                 "next_value": F.lead("value").over(by_value),
             }
         )
         .where(f"next_value > value AND left_rows BETWEEN {min_leaf} AND row_total - {min_leaf}")
         .selectExpr(
             "ticker",
-            "feature",
-            "(value + next_value) / 2 AS threshold",
+            "slot",
+            "(double(value) + next_value) / 2 AS threshold",
             "left_rows",
             "row_total - left_rows AS right_rows",
-            "try_divide((sum_1d * sum_1d + sum_5d * sum_5d) * row_total, left_rows * (row_total - left_rows)) AS gain",
-            "error",
+            "try_divide(squared_sums * row_total, left_rows * (row_total - left_rows)) AS gain",
+            "variance * row_total AS error",
         )
     )
-    tied = cuts.withColumn("best", F.max("gain").over(Window.partitionBy("ticker", "feature"))).where(
+    tied = cuts.withColumn("best", F.max("gain").over(Window.partitionBy("ticker", "slot"))).where(
         (F.col("best") > MIN_GAIN) & (F.col("gain") >= F.col("best") * (1 - TIE_TOLERANCE))
     )
-    return oldest_rows(tied, ["ticker", "feature"], "threshold").selectExpr(
-        "ticker", "feature", "threshold", "left_rows", "right_rows", "gain / error AS gain_share"
-    )
+    lowest = oldest_rows(tied, ["ticker", "slot"], "threshold").withColumn("feature", _feature_name("slot"))
+    return lowest.selectExpr("ticker", "feature", "threshold", "left_rows", "right_rows", "gain / error AS gain_share")
+
+
+def _feature_name(slot: str) -> Column:
+    return F.get(F.lit(list(FEATURES)), slot)

@@ -45,7 +45,8 @@ def missing_sessions(deliveries: DataFrame, macro_deliveries: DataFrame) -> Data
 
     The numbered sessions and each ticker's set of dates hold one entry per calendar day at most.
     """
-    index_days = dated_deliveries(macro_deliveries.where(F.col("symbol") == INDEX).select("symbol", "bar_ts")).distinct()
+    index_rows = macro_deliveries.where(F.col("symbol") == INDEX).select("symbol", "bar_ts")
+    index_days = dated_deliveries(index_rows).distinct()
     session_no = F.row_number().over(Window.partitionBy("symbol").orderBy("bar_date"))
     sessions = index_days.select("bar_date", session_no.alias("session_no"))
     absent = (

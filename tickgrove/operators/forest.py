@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickgrove.functions.arithmetic import reproducible_sum
 from tickgrove.operators import tree_arrays
 from tickgrove.operators.features import model_input
-from tickgrove.schemas import DATE, DOUBLE, FEATURES, HORIZONS, INT, LONG, STRING, TARGETS, TREE_LISTS, struct
+from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, INT, LONG, STRING, TARGETS, TREE_LISTS, struct
 from tickgrove.session import task_count
 
 # Tasks carry this code with them, so executors need NumPy and PyArrow but not this package.
@@ -115,7 +115,8 @@ def grow_single_trees(train: DataFrame, settings: ForestSettings = NIGHTLY_FORES
 
     def node_rows(series: pa.Table) -> pa.Table:
         series = series.sort_by("bar_date")
-        nodes = tree_arrays.grow(input_matrix(series), _targets(series), np.ones((1, len(series)), int), max_depth, min_leaf)
+        once_each = np.ones((1, len(series)), int)
+        nodes = tree_arrays.grow(input_matrix(series), _targets(series), once_each, max_depth, min_leaf)
         number, is_leaf = np.ones(nodes.depth.size, np.int32), nodes.feature == tree_arrays.LEAF
         for depth in range(nodes.depth.max()):
             parents = (nodes.depth == depth) & ~is_leaf
@@ -164,7 +165,8 @@ def _grow_block(block: pa.Table) -> tuple[range, tree_arrays.Nodes]:
     forest, start = block["forest"][0].as_py(), block["block_start"][0].as_py()
     tree_ids = range(start, min(start + BLOCK_TREES, forest["trees"]))
     draws = tree_arrays.bootstrap_draws(len(block), tree_ids, forest["seed"])
-    return tree_ids, tree_arrays.grow(input_matrix(block), _targets(block), draws, forest["max_depth"], forest["min_leaf"])
+    nodes = tree_arrays.grow(input_matrix(block), _targets(block), draws, forest["max_depth"], forest["min_leaf"])
+    return tree_ids, nodes
 
 
 def _tree_rows(block: pa.Table) -> pa.Table:

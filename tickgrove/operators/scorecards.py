@@ -49,7 +49,7 @@ def ticker_scorecard(evaluations: DataFrame) -> DataFrame:
 
 
 def watchlist_scorecard(evaluations: DataFrame, entries: DataFrame) -> DataFrame:
-    """The scorecard per list and horizon. The ledger is summed per ticker first, so shared tickers don't multiply it."""
+    """The scorecard per list and horizon. The ledger is summed per ticker first, so no list multiplies it."""
     per_ticker = evaluations.groupBy("ticker", "horizon").agg(
         F.count("*").alias("audited"),
         F.count("mae_pct").alias("scored"),
@@ -120,16 +120,18 @@ def direction_confusion(evaluations: DataFrame) -> DataFrame:
 
 def worst_misses(evaluations: DataFrame, count: int = 10) -> DataFrame:
     """The largest percentage errors of each audit run and horizon."""
-    worst = top_rows(evaluations.where("mae_pct IS NOT NULL"), ["run_seq", "horizon"], [F.desc("mae_pct"), "eval_id"], count)
-    return worst.select("run_seq", "horizon", "place", "eval_id", "ticker", "predicted_price", "actual_price", "mae_pct")
+    keys, scored = ["run_seq", "horizon"], evaluations.where("mae_pct IS NOT NULL")
+    worst = top_rows(scored, keys, [F.desc("mae_pct"), "eval_id"], count)
+    return worst.select(*keys, "place", "eval_id", "ticker", "predicted_price", "actual_price", "mae_pct")
 
 
 def error_quantiles(evaluations: DataFrame) -> DataFrame:
     """The estimated median and tail of the percentage error per horizon and target month."""
+    quantiles = F.percentile_approx("mae_pct", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         evaluations.where("mae_pct IS NOT NULL")
         .groupBy("horizon", F.trunc("target_date", "month").alias("target_month"))
-        .agg(F.count("*").alias("scored"), F.percentile_approx("mae_pct", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("at"))
+        .agg(F.count("*").alias("scored"), quantiles.alias("at"))
         .selectExpr("horizon", "target_month", "scored", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
     )
 

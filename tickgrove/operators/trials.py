@@ -24,7 +24,8 @@ def walk_forward(rows: DataFrame, settings: ForestSettings = NIGHTLY_FOREST, fol
         rows.withColumn("fold", F.explode(F.lit(list(range(1, folds + 1)))))
         .withColumn("train_rows", F.expr(f"train_rows - {HOLDOUT_ROWS} * (fold - 1)"))
         .where(f"train_rows > 0 AND age > {HOLDOUT_ROWS} * (fold - 1)")
-        .withColumns({"split": F.expr(f"IF(age > {HOLDOUT_ROWS} * fold, 'train', 'test')"), "forest": settings.column()})
+        .withColumn("split", F.expr(f"IF(age > {HOLDOUT_ROWS} * fold, 'train', 'test')"))
+        .withColumn("forest", settings.column())
     )
     scored = mean_returns(fit_and_sum(in_folds, ["ticker", "fold", "train_rows"]))
     return scored.select("ticker", "bar_date", "fold", "train_rows", *TARGETS, "return_1d", "return_5d")
@@ -32,7 +33,9 @@ def walk_forward(rows: DataFrame, settings: ForestSettings = NIGHTLY_FOREST, fol
 
 def compare_settings(rows: DataFrame, rivals: Mapping[str, ForestSettings] = RIVAL_FORESTS) -> DataFrame:
     """Per ticker, the holdout error of each named forest and of predicting no change, with the lowest ``chosen``."""
-    settings = F.array(*(F.struct(F.lit(name).alias("setting"), s.column().alias("forest")) for name, s in rivals.items()))
+    settings = F.array(
+        [F.struct(F.lit(name).alias("setting"), rival.column().alias("forest")) for name, rival in rivals.items()]
+    )
     trials = rows.where("split IN ('train', 'test')").select("*", F.inline(settings))
     scored = materialize(mean_returns(fit_and_sum(trials, ["ticker", "setting", "train_rows"])))
     unchanged = scored.where(F.col("setting") == min(rivals)).withColumns(

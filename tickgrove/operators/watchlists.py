@@ -14,7 +14,7 @@ DEFAULT_SPEC = "AAPL"
 
 def single_watchlist(spark: SparkSession, ticker_spec: str | None = None) -> DataFrame:
     """A watchlist table that holds one comma-separated list."""
-    return spark.range(1, 2).select(F.col("id").alias("list_id"), F.lit(ticker_spec).cast("string").alias("ticker_spec"))
+    return spark.sql("SELECT 1L AS list_id, string(:spec) AS ticker_spec", args={"spec": ticker_spec})
 
 
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:

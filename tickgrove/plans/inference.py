@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from tickgrove.functions.dates import INFERENCE_MONTHS, Period
 from tickgrove.operators.features import inference_features
 from tickgrove.operators.forecasts import answer_requests
-from tickgrove.operators.reports import forecast_digest
-from tickgrove.operators.watchlists import listed_tickers, watchlist_entries
+from tickgrove.operators.reports import answer_lines
+from tickgrove.operators.watchlists import first_mentions, listed_tickers
 from tickgrove.plans.records import load_models
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
-from tickgrove.sources.store import list_reports, write_list_reports
+from tickgrove.sources.report_files import write_report
+from tickgrove.sources.tables import CommitFolder
 
 
 def forecast_listed(feeds: Feeds, model_folder: str, watchlists: DataFrame, as_of: date) -> DataFrame:
@@ -25,9 +26,9 @@ def forecast_listed(feeds: Feeds, model_folder: str, watchlists: DataFrame, as_o
 
 
 def run_inference(feeds: Feeds, model_folder: str, watchlists: DataFrame, as_of: date, report_folder: str) -> DataFrame:
-    """Return the answers of `forecast_listed` and write them as one text per list."""
+    """Return the answers of `forecast_listed` and write them as text, in the order in which lists name the tickers."""
     answers = materialize(forecast_listed(feeds, model_folder, watchlists, as_of))
-    reports = list_reports(feeds.spark, report_folder)
-    lines = forecast_digest(watchlist_entries(watchlists), answers.where("status = 'ok'"))
-    write_list_reports(reports, lines, f"inference-{reports.version() + 1}")
+    reports = CommitFolder(feeds.spark, report_folder)
+    lines = answer_lines(answers).join(first_mentions(watchlists), "ticker")
+    write_report(reports, lines, f"inference-{reports.version() + 1}", "mention", "part_no")
     return answers

@@ -100,7 +100,8 @@ def merge_deliveries(deliveries: DataFrame, store: Store, loads: int = 3) -> Non
     width = (last - first) // loads + 1
     for start in range(first, last + 1, width):
         end = min(start + width - 1, last)
-        store.bars.append(bar_load(deliveries.where(F.col("bar_id").between(start, end))), f"load-{start}-{end}-of-{rows}")
+        load = bar_load(deliveries.where(F.col("bar_id").between(start, end)))
+        store.bars.append(load, f"load-{start}-{end}-of-{rows}")
 
 
 def _stored_series(store: Store) -> DataFrame:

@@ -61,6 +61,7 @@ PUBLISH_AUDIT_LEDGER = f"SELECT {LEDGER_COLUMNS} FROM ({JUDGED_LEDGER}) UNION AL
 
 LEDGER_RECONCILIATION = f"""
 SELECT eval_id, ticker, target_date, actual_price, close_price AS close_now,
-       CASE WHEN actual_price IS NULL THEN 'filled' WHEN close_price IS NULL THEN 'withdrawn' ELSE 'restated' END AS kind,
+       CASE WHEN actual_price IS NULL THEN 'filled' WHEN close_price IS NULL THEN 'withdrawn'
+            ELSE 'restated' END AS kind,
        {wins()} <> {wins("close_price")} AS verdict_changes
 FROM audit_ledger LEFT JOIN ({_CLOSES}) USING (ticker, target_date) WHERE actual_price IS DISTINCT FROM close_price"""

@@ -7,7 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickgrove.queries import accuracy, audit, features, forecast_log, ingest, quality, reports, scoring, streams, training
+from tickgrove.queries import (
+    accuracy,
+    audit,
+    features,
+    forecast_log,
+    ingest,
+    quality,
+    reports,
+    scoring,
+    streams,
+    training,
+)
 
 TOPICS = (ingest, features, quality, training, scoring, forecast_log, audit, accuracy, reports, streams)
 

@@ -29,7 +29,8 @@ def fifth_weekday(day: str) -> str:
 
 
 def wins(actual: str = "actual_price") -> str:
-    return f"CAST(coalesce(sign(predicted_price - current_price), 0) = coalesce(sign({actual} - current_price), 0) AS INT)"
+    predicted_move, actual_move = (f"coalesce(sign({p} - current_price), 0)" for p in ("predicted_price", actual))
+    return f"CAST({predicted_move} = {actual_move} AS INT)"
 
 
 def one_row_per_feature(rows: str, sql_type: str = "FLOAT") -> str:

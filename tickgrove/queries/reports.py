@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickgrove.operators import reports
 from tickgrove.operators.watchlists import watchlist_entries
-from tickgrove.plans.audit import write_audit_report
 from tickgrove.plans.inference import forecast_listed
 from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, tonights_evaluations
 from tickgrove.queries.scoring import holdout_error
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
-from tickgrove.sources.store import run_name, write_list_reports
+from tickgrove.sources.report_files import write_list_reports, write_report
+from tickgrove.sources.store import run_name
 
 
 def forecast_digest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -30,15 +30,20 @@ def forecast_digest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def audit_digest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Write the report of tonight's audit and return its lines."""
-    evaluations = materialize(tonights_evaluations(Feeds(spark, data_dir), as_of))
-    return write_audit_report(evaluations, new_store(spark), run_name(FIRST_RUN))
+    lines = _audit_lines(Feeds(spark, data_dir), as_of)
+    write_report(new_store(spark).audit_report, lines, run_name(FIRST_RUN), "line_no")
+    return lines
 
 
 def audit_report_messages(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The report of tonight's audit as chat messages of at most 4,000 characters."""
-    return reports.chunk_lines(reports.audit_digest(materialize(tonights_evaluations(Feeds(spark, data_dir), as_of))))
+    return reports.chunk_lines(_audit_lines(Feeds(spark, data_dir), as_of))
 
 
 def report_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting reports cut between lines into messages of at most 4,000 characters."""
     return reports.chunk_reports(Feeds(spark, data_dir).read("report_texts"), ["report_id"])
+
+
+def _audit_lines(feeds: Feeds, as_of: date) -> DataFrame:
+    return reports.audit_digest(materialize(tonights_evaluations(feeds, as_of)))

@@ -11,7 +11,8 @@ WITH parts AS (
            unnest([NULL, target_date_1d, target_date_5d]) AS due, unnest([NULL, mae_1d_pct, mae_5d_pct]) AS mae_pct
     FROM ({INFER_FROM_STORED_MODELS}) answer LEFT JOIN ({HOLDOUT_ERROR}) USING (ticker) WHERE status = 'ok')
 SELECT list_id, row_number() OVER (PARTITION BY list_id ORDER BY entry_no, part) AS line_no, ticker, kind, price, trend,
-       ['Понеділок', 'Вівторок', 'Середа', 'Четвер', 'П''ятниця'][isodow(due)] || strftime(due, ' (%d.%m)') AS day_label,
+       ['Понеділок', 'Вівторок', 'Середа', 'Четвер', 'П''ятниця'][isodow(due)]
+           || strftime(due, ' (%d.%m)') AS day_label,
        mae_pct, current_price * mae_pct / 100 AS mae_usd,
        CASE WHEN kind = 'current' THEN printf('%s now $%.2f', ticker, price)
             ELSE concat(printf('  %s %s: $%.2f', day_label, trend, price),
@@ -27,7 +28,8 @@ parts AS (
            avg(mae_pct) AS mae_pct
     FROM tonight GROUP BY horizon
     UNION ALL BY NAME
-    SELECT ['miss', 'hit'][direction_correct + 1] AS kind, horizon, log_id, ticker, actual_price, predicted_price, mae_pct
+    SELECT ['miss', 'hit'][direction_correct + 1] AS kind, horizon, log_id, ticker, actual_price, predicted_price,
+           mae_pct
     FROM tonight)
 SELECT row_number() OVER (ORDER BY horizon NULLS FIRST, log_id NULLS FIRST) AS line_no,
        kind, horizon, audited, win_rate, ticker, actual_price, predicted_price, mae_pct,

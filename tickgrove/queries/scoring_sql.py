@@ -124,7 +124,8 @@ FROM (SELECT ticker, horizon, count(*) AS trees, avg(price) AS mean_price, list(
 FORECAST_CONTRIBUTIONS = f"""
 WITH credits AS (
     SELECT ticker, tree_id, coalesce({list(FEATURES)}[lag(feature) OVER steps + 1], 'base') AS credited,
-           value_1d - lag(value_1d, 1, 0) OVER steps AS credit_1d, value_5d - lag(value_5d, 1, 0) OVER steps AS credit_5d
+           value_1d - lag(value_1d, 1, 0) OVER steps AS credit_1d,
+           value_5d - lag(value_5d, 1, 0) OVER steps AS credit_5d
     FROM ({_LATEST_PATHS}) WINDOW steps AS (PARTITION BY ticker, tree_id ORDER BY step))
 SELECT ticker, credited AS feature, coalesce(sum(credit_1d), 0) / trees AS contribution_1d,
        coalesce(sum(credit_5d), 0) / trees AS contribution_5d

@@ -15,7 +15,8 @@ WITH cuts AS (
     FROM ({one_row_per_feature(_TRAIN)})
     WINDOW pool AS (PARTITION BY ticker, feature),
            below AS (PARTITION BY ticker, feature ORDER BY x, bar_date ROWS UNBOUNDED PRECEDING),
-           above AS (PARTITION BY ticker, feature ORDER BY x, bar_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+           above AS (PARTITION BY ticker, feature ORDER BY x, bar_date
+                     ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
 tied AS (
     SELECT *, distance * left_rows * right_rows / (left_rows + right_rows) AS gain FROM cuts
     WHERE next_x > x AND left_rows >= 3 AND right_rows >= 3

@@ -164,6 +164,5 @@ STORED = {
     "open_forecasts": struct(**OPEN_FORECAST, closed=BOOLEAN),
     "audit_scorecards": _RUN_SCORECARD,
     "live_scorecards": _RUN_SCORECARD,
-    "audit_report": struct(line=STRING),
     "audit_messages": struct(page_no=LONG, chunk_no=INT, chunk_text=STRING, chars=INT),
 }

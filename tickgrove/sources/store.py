@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tickgrove.operators.bars import merge_bars
 from tickgrove.operators.keyed import newest_groups, newest_rows
 from tickgrove.operators.responses import SERIES_KEY
-from tickgrove.schemas import LONG, STORED, STRING, struct
-from tickgrove.session import task_count
+from tickgrove.schemas import STORED
 from tickgrove.sources.tables import CommitFolder, MergedTable, Table
 
+# Thresholds and node values hardly repeat, so building dictionaries for them only slows the write.
+_TREE_ENCODING = {
+    f"parquet.enable.dictionary#{name}.list.element": "false" for name in ("threshold", "value_1d", "value_5d")
+}
+
 
 class Store:
     """The tables under ``folder``, with the schemas of `schemas.STORED`. Each comes into being when first written."""
@@ -38,7 +42,7 @@ class Store:
         self.features = table("features", merge=_last_write("ticker", "bar_date"))
         self.indicators = table("indicators", merge=_last_write("ticker"))
 
-        self.models = table("models", optional=["train_rows"])
+        self.models = table("models", options=_TREE_ENCODING, optional=["train_rows"])
         self.pooled_models = CommitFolder(spark, f"{folder}/pooled_models")
         self.training_results = table("training_results")
         self.forecast_log = table("forecast_log")
@@ -49,8 +53,8 @@ class Store:
         self.audit_scorecards = table("audit_scorecards")
         self.live_scorecards = table("live_scorecards", merge=_last_write("run_seq", "horizon"))
 
-        self.forecast_report = list_reports(spark, f"{folder}/forecast_report")
-        self.audit_report = table("audit_report", format="text")
+        self.forecast_report = CommitFolder(spark, f"{folder}/forecast_report")
+        self.audit_report = CommitFolder(spark, f"{folder}/audit_report")
         self.audit_messages = table("audit_messages")
 
     def checkpoint(self, stream_name: str) -> str:
@@ -63,17 +67,6 @@ def run_name(run_seq: int) -> str:
     return f"run-{run_seq}"
 
 
-def list_reports(spark: SparkSession, folder: str) -> Table:
-    """Text reports with one subfolder per ticker list."""
-    return Table(spark, folder, struct(line=STRING, list_id=LONG), "text", partition_by=["list_id"])
-
-
-def write_list_reports(reports: Table, lines: DataFrame, name: str) -> None:
-    """Write numbered lines as one text file per list."""
-    by_list = lines.repartition(task_count(lines.sparkSession), "list_id")
-    reports.replace(by_list.sortWithinPartitions("list_id", "line_no"), name)
-
-
 def _last_write(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return partial(newest_rows, keys=keys, by="commit_no")
 

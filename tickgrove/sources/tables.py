@@ -91,7 +91,6 @@ class Table(CommitFolder):
     schema: StructType
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
     optional: Sequence[str] = ()
 
     def append(self, rows: DataFrame, name: str) -> Commit:
@@ -124,8 +123,7 @@ class Table(CommitFolder):
 
     def _save(self, rows: DataFrame, commit: Commit, schema: StructType) -> None:
         omitted = set(self.optional) - set(rows.columns)
-        writer = rows.selectExpr(*_typed_columns(schema, omitted)).write.options(**self.options)
-        writer.save(commit.path, self.format, partitionBy=list(self.partition_by))
+        rows.selectExpr(*_typed_columns(schema, omitted)).write.options(**self.options).save(commit.path, self.format)
 
     def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         if not commits:

@@ -38,7 +38,8 @@ def start_audit(
         evaluations = evaluate(pending, first_closes(batch))
         store.ledger.append_any(evaluations.withColumn("run_seq", F.lit(run_seq)), name)
 
-    relevant = deliveries.where(lookback.has_instant(F.col("bar_ts"))).select("ticker", "bar_ts", "bar_id", "close_price")
+    closes = deliveries.select("ticker", "bar_ts", "bar_id", "close_price")
+    relevant = closes.where(lookback.has_instant(F.col("bar_ts")))
     return start_stream(relevant, audit, store.checkpoint("audit"), interval)
 
 
