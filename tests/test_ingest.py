@@ -50,7 +50,8 @@ def test_past_versions_are_invisible_until_whole_and_published_once(make_feeds,
     deliver(feeds, 4, "A", [2], run_seq=4)
     assert [publish_past_versions(feeds, store) for _ in range(2)] == [[1, 3, 4], []]
     assert closes(read_version(store, 3)) == [("A", 1), ("B", 7)]
-    assert closes(read_version(store, 4)) == closes(store.series.read()) == [("A", 2), ("B", 7)]
+    assert closes(read_version(store, 4)) == [("A", 2), ("B", 7)]
+    assert closes(store.past_series.read()) == [("A", 1), ("A", 2), ("B", 7)]
 
 
 def test_repeated_and_late_loads_change_no_bar(odd, store):

@@ -85,7 +85,7 @@ def test_inference_from_the_stored_models_repeats_the_forecast_and_changes_nothi
     answers = run_inference(feeds, store.models.path, feeds.read("watchlists"), TODAY, str(tmp_path))
     assert_same_rows(answers.where("ticker = 'ZED'").select(*FORECAST), [[summary[-1][name] for name in FORECAST]])
     report = text_lines(next(tmp_path.glob("data/*")))
-    assert report[0].startswith("ZED now $") and "MAE" not in report[1]
+    assert report[0].startswith("ZED current $") and "MAE" not in report[1]
     assert report[6:] == ["YOUNG: no_model", "UNKNOWN: no_model"]
     assert files_under(store.folder) == before
 

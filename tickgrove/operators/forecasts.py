@@ -9,7 +9,7 @@ from tickgrove.functions.accuracy import trend
 from tickgrove.functions.arithmetic import reproducible_mean
 from tickgrove.functions.dates import add_business_days
 from tickgrove.operators.features import complete_rows
-from tickgrove.operators.models import newest_models, with_model_flag, with_model_in_force
+from tickgrove.operators.models import with_model_flag, with_model_in_force
 from tickgrove.operators.scoring import score_latest, score_series, spread_hot_tickers, with_prices
 from tickgrove.schemas import ANSWER, FEATURES, HORIZONS, TARGETS
 
@@ -24,17 +24,17 @@ def as_forecasts(scored: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, inputs: DataFrame, trees: DataFrame) -> DataFrame:
-    """One answer per request from its input row and its ticker's newest model.
+    """One answer per request from its input row and its ticker's model, of which ``trees`` hold one each.
 
     All columns of ``requests``, ``ticker`` among them, form the key that ``inputs`` share. A request that can't be
     answered gets the status ``no_model`` or ``no_features`` and doesn't affect the others.
     """
-    models = newest_models(trees)
+    flagged = with_model_flag(requests, trees)
     if requests.columns != ["ticker"]:
-        inputs, models = spread_hot_tickers(requests, inputs, models)
-    forecasts = as_forecasts(score_latest(inputs, models))
+        inputs, trees = spread_hot_tickers(requests, inputs, trees)
+    forecasts = as_forecasts(score_latest(inputs, trees))
     status = "CASE WHEN NOT has_model THEN 'no_model' WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"
-    answers = with_model_flag(requests, trees).join(forecasts, requests.columns, "left")
+    answers = flagged.join(forecasts, requests.columns, "left")
     return answers.withColumn("status", F.expr(status)).selectExpr(*requests.columns, *ANSWER)
 
 

@@ -22,10 +22,14 @@ POOLED_FOREST = ForestSettings(trees=20, max_depth=6, min_leaf=20)
 # Targets are therefore held between these quantiles; no row is dropped.
 TARGET_QUANTILES = [0.005, 0.995]
 
+# MLlib draws each row independently, so among very few rows a tree could draw none and predict 0.
+MIN_BOOTSTRAP_ROWS = 50
+
 
 def fit_pooled_forest(train: DataFrame, settings: ForestSettings = POOLED_FOREST) -> PipelineModel:
     """A model that adds ``return_1d`` and ``return_5d`` to complete feature rows. ``train`` must have rows."""
-    limits = train.approxQuantile(TARGETS, TARGET_QUANTILES, 1 / QUANTILE_ACCURACY)
+    quantiles = [F.percentile_approx(target, TARGET_QUANTILES, QUANTILE_ACCURACY) for target in TARGETS]
+    rows, *limits = train.agg(F.count("*"), *quantiles).first()
     held = {name: F.least(F.greatest(name, F.lit(low)), F.lit(high)) for name, (low, high) in zip(TARGETS, limits)}
     forests = [
         RandomForestRegressor(
@@ -36,6 +40,7 @@ def fit_pooled_forest(train: DataFrame, settings: ForestSettings = POOLED_FOREST
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf,
             featureSubsetStrategy="0.5",
+            bootstrap=rows >= MIN_BOOTSTRAP_ROWS,
             seed=settings.seed,
         )
         for horizon in HORIZONS

@@ -11,7 +11,7 @@ from tickgrove.operators.features import inference_features
 from tickgrove.operators.forecasts import answer_requests
 from tickgrove.operators.reports import answer_lines
 from tickgrove.operators.watchlists import first_mentions, listed_tickers
-from tickgrove.plans.records import load_models
+from tickgrove.plans.records import load_newest_models
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.report_files import write_report
@@ -21,7 +21,7 @@ from tickgrove.sources.tables import CommitFolder
 def forecast_listed(feeds: Feeds, model_folder: str, watchlists: DataFrame, as_of: date) -> DataFrame:
     """One answer per listed ticker, from two years of bars and its newest model. ``status`` explains failures."""
     market = feeds.market(Period.trailing(as_of, INFERENCE_MONTHS)).listed(watchlists)
-    trees = load_models(feeds.spark, model_folder)
+    trees = load_newest_models(feeds.spark, model_folder)
     return answer_requests(listed_tickers(watchlists), inference_features(market), trees)
 
 

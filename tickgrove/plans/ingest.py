@@ -33,15 +33,18 @@ log = logging.getLogger(__name__)
 def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, run_seq: int) -> DataFrame:
     """Replace the stored series of the listed tickers and both macro symbols with their last five years.
 
-    A series without a response stays as it is. If any ticker had one, the stored series are published as version
-    ``run_seq``. Returns ``rows_saved`` per listed ticker, 0 for those without data.
+    A series without a response is carried over. Since a night refreshes nearly all of them, the table is written
+    anew, and reading it or any version of it is a plain scan. If any ticker had a response, it is published as
+    version ``run_seq``. Returns ``rows_saved`` per listed ticker, 0 for those without data.
     """
     name, period, this_run = run_name(run_seq), Period.trailing(as_of, TRAINING_MONTHS), F.lit(run_seq)
     tickers = newest_responses(feeds.read("price_bars"), feeds.read("fetch_log"), watchlists, period)
     macro = daily_macro(feeds.read("macro_bars"), period).withColumn("kind", F.lit("macro"))
-    store.series.append(tickers.unionByName(macro, allowMissingColumns=True).withColumn("run_seq", this_run), name)
+    fresh = tickers.unionByName(macro, allowMissingColumns=True).withColumn("run_seq", this_run)
+    carried = store.series.read().join(fresh.select(SERIES_KEY).distinct(), SERIES_KEY, "left_anti")
+    store.series.replace(fresh.unionByName(carried), name)
 
-    extents = materialize(series_extents(store.series.read()).withColumn("run_seq", this_run))
+    extents = materialize(series_extents(store.series.read_written(name)).withColumn("run_seq", this_run))
     saved = extents.where("kind = 'ticker' AND source_run_seq = run_seq").withColumnRenamed("symbol", "ticker")
     results = listed_tickers(watchlists).join(saved.select("ticker", "bar_count"), "ticker", "left")
     store.ingest_results.append(
@@ -65,17 +68,19 @@ def publish_past_versions(feeds: Feeds, store: Store) -> list[int]:
     versions = sorted(unpublished.agg(F.collect_set("run_seq")).first()[0])
     if versions:
         name = f"{run_name(versions[0])}-to-{versions[-1]}"
-        unstored = runs_after(responses, _stored_series(store))
-        store.series.append(response_series(feeds.read("price_bars"), unstored), name)
-        store.snapshots.append(version_manifests(series_extents(_stored_series(store)), versions), name)
+        unstored = runs_after(responses, store.past_series.read())
+        store.past_series.append(response_series(feeds.read("price_bars"), unstored), name)
+        store.snapshots.append(version_manifests(series_extents(store.past_series.read()), versions), name)
     return versions
 
 
 def read_version(store: Store, run_seq: int) -> DataFrame:
     """The series exactly as version ``run_seq`` held them; no rows if there is no such version."""
+    if store.snapshots.has(run_name(run_seq)):
+        return store.series.read_written(run_name(run_seq))
     manifest = store.snapshots.read().where(F.col("run_seq") == run_seq)
     held = manifest.selectExpr(*SERIES_KEY, "source_run_seq AS run_seq")
-    series = _stored_series(store).where(F.col("run_seq") <= run_seq)
+    series = store.past_series.read().where(F.col("run_seq") <= run_seq)
     return series.join(held, [*SERIES_KEY, "run_seq"], "left_semi").select(*series.columns)
 
 
@@ -102,8 +107,3 @@ def merge_deliveries(deliveries: DataFrame, store: Store, loads: int = 3) -> Non
         end = min(start + width - 1, last)
         load = bar_load(deliveries.where(F.col("bar_id").between(start, end)))
         store.bars.append(load, f"load-{start}-{end}-of-{rows}")
-
-
-def _stored_series(store: Store) -> DataFrame:
-    """Every series that a run ever stored, replaced or not."""
-    return store.series.read_written("run-*")

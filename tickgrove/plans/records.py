@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrove.operators.audit import with_error_measures
+from tickgrove.operators.models import newest_models
 from tickgrove.operators.watchlists import first_mentions
 from tickgrove.schemas import FEEDS
 from tickgrove.sources.store import Store, run_name
@@ -57,6 +58,14 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return registry.read() if registry.is_own() else spark.read.schema(registry.schema).parquet(path)
 
 
+def load_newest_models(spark: SparkSession, path: str) -> DataFrame:
+    """Each ticker's newest trees. Runs that later ones have wholly replaced, as most are, are skipped in the scan."""
+    trees = load_models(spark, path)
+    newest = trees.groupBy("ticker").agg(F.max("run_seq").alias("run_seq"))
+    runs_in_use = newest.agg(F.collect_set("run_seq")).first()[0]
+    return newest_models(trees.where(F.col("run_seq").isin(runs_in_use)))
+
+
 def _last_run_seq(rows: DataFrame) -> int | None:
     return rows.agg(F.max("run_seq")).first()[0]
 

@@ -14,8 +14,8 @@ SELECT list_id, row_number() OVER (PARTITION BY list_id ORDER BY entry_no, part)
        ['Понеділок', 'Вівторок', 'Середа', 'Четвер', 'П''ятниця'][isodow(due)]
            || strftime(due, ' (%d.%m)') AS day_label,
        mae_pct, current_price * mae_pct / 100 AS mae_usd,
-       CASE WHEN kind = 'current' THEN printf('%s now $%.2f', ticker, price)
-            ELSE concat(printf('  %s %s: $%.2f', day_label, trend, price),
+       CASE WHEN kind = 'current' THEN printf('%s current $%.2f', ticker, price)
+            ELSE concat(printf('  %s %s %s: $%.2f', day_label, kind, trend, price),
                         printf(' | MAE %.2f%% ($%.2f)', mae_pct, mae_usd)) END AS line
 FROM ({ENTRIES}) JOIN parts USING (ticker)"""
 

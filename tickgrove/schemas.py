@@ -123,13 +123,15 @@ FEEDS = {
     "report_texts": struct(report_id=LONG, run_seq=LONG, body=STRING),
 }
 
+_SERIES = struct(kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, fetch_id=LONG, run_seq=LONG)
 _RUN_SCORECARD = struct(run_seq=LONG, horizon=STRING, audited=LONG, mean_mae_pct=DOUBLE, win_rate=DOUBLE)
 
 STORED = {
     "bars": struct(
         ticker=STRING, bar_date=DATE, **BAR_VALUES, **CORPORATE_ACTIONS, bar_id=LONG, fetch_id=LONG, first_bar_id=LONG
     ),
-    "series": struct(kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, fetch_id=LONG, run_seq=LONG),
+    "series": _SERIES,
+    "past_series": _SERIES,
     "snapshots": struct(
         run_seq=LONG,
         kind=STRING,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tickgrove.operators.bars import merge_bars
 from tickgrove.operators.keyed import newest_groups, newest_rows
-from tickgrove.operators.responses import SERIES_KEY
 from tickgrove.schemas import STORED
 from tickgrove.sources.tables import CommitFolder, MergedTable, Table
 
@@ -32,7 +31,8 @@ class Store:
 
         # Prices: merged day by day, replaced as whole series by the ingest, or imported from files.
         self.bars = table("bars", merge=merge_bars)
-        self.series = table("series", merge=_newest_run, premerged=False)
+        self.series = table("series")
+        self.past_series = table("past_series")
         self.snapshots = table("snapshots")
         self.ingest_results = table("ingest_results")
         self.file_series = table("file_series", merge=_newest_file)
@@ -71,10 +71,6 @@ def _last_write(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return partial(newest_rows, keys=keys, by="commit_no")
 
 
-def _newest_run(rows: DataFrame) -> DataFrame:
-    return newest_groups(rows, SERIES_KEY, "run_seq")
-
-
 def _newest_file(rows: DataFrame) -> DataFrame:
     return newest_groups(rows.withColumn("arrival", F.struct("file_id", "commit_no")), ["symbol"], "arrival")
 

@@ -29,7 +29,8 @@ def start_audit(
     """Audit each logged forecast by the first close that arrives for its target date. Deliveries come in order.
 
     The pending forecasts are the log less the ledger. They need no state of their own to survive a restart, and a
-    restated close finds its forecast already gone.
+    restated close finds its forecast already gone. A forecast that is logged after its close has passed by, or whose
+    close is dated after ``as_of``, is left to the nightly audit.
     """
     lookback = Period.trailing(as_of, AUDIT_MONTHS)
 

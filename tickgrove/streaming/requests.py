@@ -10,7 +10,7 @@ from tickgrove.operators.bars import daily_bars
 from tickgrove.operators.features import inference_features
 from tickgrove.operators.forecasts import answer_requests
 from tickgrove.operators.responses import ON_DEMAND_SPAN
-from tickgrove.plans.records import load_models
+from tickgrove.plans.records import load_newest_models
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.store import Store
@@ -36,7 +36,7 @@ def start_on_demand_forecasts(
         requests = materialize(batch.distinct().join(store.answers.read().where(in_range), "fetch_id", "left_anti"))
         bars = daily_bars(feeds.read("price_bars").where(in_range), keys=_REQUEST).join(requests, _REQUEST, "left_semi")
         inputs = inference_features(feeds.market().with_bars(bars), _REQUEST)
-        store.answers.append(answer_requests(requests, inputs, load_models(feeds.spark, model_folder)), name)
+        store.answers.append(answer_requests(requests, inputs, load_newest_models(feeds.spark, model_folder)), name)
 
     on_demand = fetches.where(F.col("span") == ON_DEMAND_SPAN).select(*_REQUEST)
     return start_stream(on_demand, answer, store.checkpoint("on_demand_forecasts"), interval)
