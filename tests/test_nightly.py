@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_same_rows, files_under, text_lines
 from tests.made_up import TODAY, fetch, logged, macro_walk, price_walk, weekdays, write_feeds
@@ -14,8 +15,8 @@ from tickgrove.operators.models import newest_models
 from tickgrove.plans.inference import run_inference
 from tickgrove.plans.nightly import run_night
 from tickgrove.plans.records import append_forecasts, import_forecast_log, load_models, save_models
-from tickgrove.plans.training import run_retraining, run_training
-from tickgrove.queries.common import store_with_records
+from tickgrove.plans.training import fit_and_store, run_retraining, run_training
+from tickgrove.queries.common import store_with_records, training_rows
 from tickgrove.schemas import FORECAST
 from tickgrove.sources.feeds import Feeds
 
@@ -126,6 +127,23 @@ def test_training_starts_a_missing_log_and_a_rerun_logs_the_day_again(feeds, sto
         import_forecast_log(store, feeds.read("forecast_log"))
 
 
+@pytest.mark.parametrize(("run_seq", "as_of"), [(RUN, date(2025, 7, 17)), (RUN - 1, TODAY)], ids=["reused", "lower"])
+def test_a_new_night_needs_a_higher_run_number(feeds, finished, run_seq, as_of):
+    with pytest.raises(ValueError, match="higher number"):
+        run_night(feeds, finished[0], feeds.read("watchlists"), as_of, run_seq, SMALL)
+
+
+def test_new_trees_never_join_an_imported_model(odd, store):
+    save_models(store, odd.read("forest_trees"))
+    with pytest.raises(ValueError, match="would mix"):
+        fit_and_store(training_rows(odd, TODAY), store, 5, SMALL)
+
+
+def test_a_mistyped_model_folder_is_an_error(feeds, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_inference(feeds, str(tmp_path / "nowhere"), feeds.read("watchlists"), TODAY, str(tmp_path))
+
+
 def test_an_unreadable_log_is_not_extended(feeds, store):
     import_forecast_log(store, feeds.read("forecast_log"))
     for path in Path(store.forecast_log.path).rglob("*.parquet"):

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrove.functions.arithmetic import QUANTILE_ACCURACY
-from tickgrove.operators.features import LONGEST_SPAN, by_date, feature_values, is_complete, model_input, whole
+from tickgrove.operators.features import LONGEST_SPAN, by_date, is_complete, model_input, whole
 from tickgrove.operators.forest import NIGHTLY_FOREST
 from tickgrove.operators.keyed import oldest_rows
 from tickgrove.operators.tree_arrays import MIN_GAIN, TIE_TOLERANCE
@@ -39,7 +39,7 @@ def feature_quantiles(features: DataFrame, percents: Sequence[int] = PERCENTS) -
     """Estimated quantiles of each feature over all tickers, from sketches that are merged across partitions."""
     fractions = [percent / 100 for percent in percents]
     return (
-        feature_values(features, carry=[], precision="double")
+        features.unpivot([], list(FEATURES), "feature", "value")
         .where("value IS NOT NULL")
         .groupBy("feature")
         .agg(F.count("*").alias("value_count"), F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("at"))

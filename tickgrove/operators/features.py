@@ -148,11 +148,3 @@ def changed_features(market: Market, new_bars: DataFrame) -> DataFrame:
 def model_input() -> Column:
     """The features as models see them: an array of 32-bit floats in model order."""
     return F.expr(f"array({', '.join(f'float({name})' for name in FEATURES)})")
-
-
-def feature_values(rows: DataFrame, carry: Sequence[str], precision: str = "float") -> DataFrame:
-    """One row per input row and feature, with ``feature`` and ``value``, rounded to the SQL type ``precision``."""
-    values = ", ".join(f"'{name}', {precision}({name})" for name in FEATURES)
-    # Widening is a separate step: Catalyst takes a direct bigint-float-double cast for lossless and skips the float.
-    stacked = rows.selectExpr(*carry, f"stack({len(FEATURES)}, {values}) AS (feature, value)")
-    return stacked.withColumn("value", F.col("value").cast("double"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickgrove.functions.arithmetic import reproducible_sum
 from tickgrove.operators import tree_arrays
-from tickgrove.operators.features import model_input
+from tickgrove.operators.features import model_input, whole
 from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, INT, LONG, STRING, TARGETS, TREE_LISTS, struct
 from tickgrove.session import task_count
 
@@ -102,8 +102,7 @@ def feature_importance(train: DataFrame, settings: ForestSettings = NIGHTLY_FORE
     schema = struct(ticker=STRING, feature=STRING, train_rows=LONG, gain=DOUBLE)
     blocks = _tree_blocks(train.withColumn("forest", settings.column()), ["ticker"]).applyInArrow(_gain_rows, schema)
     gains = blocks.groupBy("ticker", "feature", "train_rows").agg(reproducible_sum(F.col("gain")).alias("gain"))
-    ticker = Window.partitionBy("ticker").orderBy("feature")
-    total = F.sum("gain").over(ticker.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    total = F.sum("gain").over(whole(Window.partitionBy("ticker").orderBy("feature")))
     return gains.withColumn("importance", F.coalesce(F.try_divide("gain", total), F.lit(0.0))).drop("gain")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -100,12 +101,13 @@ def number_blocks(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame
     """Number rows from 1 by ``block`` and then by their present order.
 
     A block is an unbroken stretch of one partition, such as a file split. The table of offsets has one row per
-    block, no more than the list of tasks that Spark itself holds, so it is summed in one task and broadcast.
+    block, no more than the list of tasks that Spark itself holds, so it is fetched, summed and broadcast.
     """
     placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    sizes = placed.groupBy(*block).agg(F.count("*").alias("block_rows"), F.max(name).alias("last_id"))
-    last_number = F.sum("block_rows").over(Window.orderBy(*block))
-    offsets = sizes.select(*block, (last_number - F.col("last_id")).alias("offset"))
+    sizes = placed.groupBy(*block).agg(F.count("*").alias("block_rows"), F.max(name).alias("last_id")).toArrow()
+    sizes = sizes.sort_by([(key, "ascending") for key in block])
+    offset = pc.subtract(pc.cumulative_sum(sizes["block_rows"]), sizes["last_id"])
+    offsets = rows.sparkSession.createDataFrame(sizes.select(list(block)).append_column("offset", offset))
     numbered = placed.join(F.broadcast(offsets), list(block))
     return numbered.withColumn(name, F.col(name) + F.col("offset")).drop("offset")
 

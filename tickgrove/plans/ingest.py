@@ -22,7 +22,7 @@ from tickgrove.operators.responses import (
     version_manifests,
 )
 from tickgrove.operators.watchlists import listed_tickers
-from tickgrove.plans.records import runs_after
+from tickgrove.plans.records import begin_run, runs_after
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.store import Store, run_name
@@ -37,6 +37,7 @@ def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, r
     anew, and reading it or any version of it is a plain scan. If any ticker had a response, it is published as
     version ``run_seq``. Returns ``rows_saved`` per listed ticker, 0 for those without data.
     """
+    begin_run(store, run_seq, as_of)
     name, period, this_run = run_name(run_seq), Period.trailing(as_of, TRAINING_MONTHS), F.lit(run_seq)
     tickers = newest_responses(feeds.read("price_bars"), feeds.read("fetch_log"), watchlists, period)
     macro = daily_macro(feeds.read("macro_bars"), period).withColumn("kind", F.lit("macro"))

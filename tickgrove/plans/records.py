@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,21 @@ from tickgrove.operators.models import newest_models
 from tickgrove.operators.watchlists import first_mentions
 from tickgrove.schemas import FEEDS
 from tickgrove.sources.store import Store, run_name
-from tickgrove.sources.tables import Table
+from tickgrove.sources.tables import APPEND, Table
 
 _IMPORT = "import"
 
 
+def begin_run(store: Store, run_seq: int, as_of: date) -> None:
+    """Record a run. Its number must be higher than all before it, unless this is that same run starting again."""
+    dates = dict(commit.name.split("-as-of-") for commit in store.runs.commits())
+    if dates.get(str(run_seq)) == as_of.isoformat():
+        return
+    if dates and run_seq <= (last := max(map(int, dates))):
+        raise ValueError(f"Run {last} was as of {dates[str(last)]}. A new run needs a higher number than that.")
+    store.runs.commit(f"{run_seq}-as-of-{as_of}", APPEND, lambda commit: None)
+
+
 def next_run_seq(rows: DataFrame) -> int:
     """One above the highest ``run_seq`` of the rows, or 1 if there are none."""
     return (_last_run_seq(rows) or 0) + 1
@@ -55,7 +67,7 @@ def save_models(store: Store, trees: DataFrame) -> None:
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """All stored trees, from a store's ``models`` folder or from plain Parquet in the same layout."""
     registry = Table(spark, path, FEEDS["forest_trees"])
-    return registry.read() if registry.is_own() else spark.read.schema(registry.schema).parquet(path)
+    return registry.read() if registry.exists() else spark.read.schema(registry.schema).parquet(path)
 
 
 def load_newest_models(spark: SparkSession, path: str) -> DataFrame:

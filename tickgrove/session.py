@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,12 +30,15 @@ SESSION_DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with settings that suit these jobs. Results don't depend on any of them."""
     builder = SparkSession.builder.appName("tickgrove").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _on_one_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """A partition count for stages whose cost is not in their bytes, which adaptive execution would merge."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(PARTITIONS_SETTING)), per_core * spark.sparkContext.defaultParallelism)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="tickgrove-")
     if not context.getCheckpointDir():
@@ -59,3 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -29,6 +29,8 @@ class Store:
             kind = MergedTable if "merge" in options else Table
             return kind(spark, f"{folder}/{name}", STORED[name], **options)
 
+        self.runs = CommitFolder(spark, f"{folder}/runs")
+
         # Prices: merged day by day, replaced as whole series by the ingest, or imported from files.
         self.bars = table("bars", merge=merge_bars)
         self.series = table("series")

@@ -46,7 +46,7 @@ class CommitFolder:
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         markers = Folder(self.spark, f"{self.path}/commits").names()
-        if not markers and not self.is_own():
+        if not markers and set(Folder(self.spark, self.path).names()) - {"data", "commits"}:
             raise ValueError(f"{self.path} holds files that are not a table; it was left unchanged.")
         fields = (marker.split(".", 2) for marker in markers)
         return sorted(
@@ -54,9 +54,9 @@ class CommitFolder:
             for number, mode, folder in fields
         )
 
-    def is_own(self) -> bool:
-        """Whether the path is free or holds only what this class puts there."""
-        return set(Folder(self.spark, self.path).names()) <= {"data", "commits"}
+    def exists(self) -> bool:
+        """Whether a write was ever begun here."""
+        return Folder(self.spark, f"{self.path}/data").exists()
 
     def current_commits(self) -> list[Commit]:
         """The writes since, and including, the last one that replaced the contents."""
