@@ -37,11 +37,12 @@ def write_feeds(folder: Path, **tables: list[dict]) -> str:
 
 
 def add_rows(folder: str | Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to a feed."""
+    """Add one more file to a feed. It gets its name only when whole, as a running stream requires."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(exist_ok=True)
     part = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(FEEDS[name])), part)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(FEEDS[name])), table / "_unfinished")
+    (table / "_unfinished").rename(part)
 
 
 def weekdays(number: int, last: date = TODAY) -> list[date]:
@@ -110,8 +111,8 @@ def odd_feeds() -> dict[str, list[dict]]:
         for number, (ticker, text) in enumerate(payloads)
     ]
     specs = [None, "", " ,\t,", "AAPL,\xa0^IDX ,,AAPL,\naapl,NOBARS"]
-    specs += ["A=F,EDGE,SHORT,FUND　,FLAT,.EAST,_GAP,SP500,GONE"]
-    bodies = [None, "", " \n \n", "one\r\ntwo\r\n", "й😀" * 2500 + "\nafter", "\xa0" + ("x" * 1999 + "\n") * 5]
+    specs += ["A=F,EDGE,SHORT,FUND\u3000,FLAT,.EAST,_GAP,SP500,GONE"]
+    bodies = [None, "", " \n\u2003\n", "one\r\ntwo\r\n", "й😀" * 2500 + "\nafter", "\xa0" + ("x" * 1999 + "\n") * 5]
     return dict(
         price_bars=price_bars,
         fetch_log=fetch_log,
@@ -197,7 +198,7 @@ def _odd_files() -> list[dict]:
     mixed += [line(5, "1, 2,3,4,5"), line(6, "1,2,3,NaN,5")]
     texts = [
         ("AAPL_history.csv", "\n".join([HEADER, line(9), line(10)])),
-        ("AAPL_history.csv", "\r\n".join(["﻿" + HEADER, *mixed, ""])),
+        ("AAPL_history.csv", "\r\n".join(["\ufeff" + HEADER, *mixed, ""])),
         ("AAPL_history.csv", "<html>\n<body>Try later</body>\n"),
         ("^A B+%_history.csv", "\n".join([line(2), line(3, offset="+09:00"), line(4, ",,,,")])),
         ("_GAP_history.csv", "\n".join([HEADER, line(2)])),

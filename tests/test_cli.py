@@ -40,6 +40,11 @@ def test_a_query_is_written_as_parquet(spark, tmp_path, run):
     assert sorted(row.horizon for row in spark.read.parquet(str(tmp_path / "result")).collect()) == ["1d", "5d"]
 
 
+def test_a_watch_stops_once_it_has_caught_up(odd, store, run):
+    run("watch-bars", feeds=odd.folder, store=store.folder)
+    assert store.bars.read().count() == odd.market().bars.count()
+
+
 def test_a_job_needs_its_date(run, capsys):
     with pytest.raises(SystemExit):
         run("audit", feeds="in", store="out", run=1)

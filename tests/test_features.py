@@ -10,7 +10,14 @@ from tests.made_up import TODAY, bar, frame, macro_walk, price_walk, weekdays
 from tickgrove.functions.dates import TRAINING_MONTHS, Period
 from tickgrove.functions.indicators import moving_average
 from tickgrove.operators.bars import daily_bars
-from tickgrove.operators.features import by_date, feature_matrix, inference_features, latest_features, with_indicators
+from tickgrove.operators.features import (
+    by_date,
+    changed_features,
+    feature_matrix,
+    inference_features,
+    latest_features,
+    with_indicators,
+)
 from tickgrove.operators.fundamentals import parse_lookups
 from tickgrove.operators.labels import series_status, split_rows
 from tickgrove.plans.feature_table import build_feature_table, update_feature_table
@@ -128,6 +135,16 @@ def test_later_bars_and_other_tickers_change_no_feature(odd):
     assert alone.collect() == feature_matrix(market).where(earlier).orderBy("bar_date").collect()
 
 
+def test_a_restated_bar_changes_exactly_the_200_rows_that_start_with_it(make_feeds):
+    days = weekdays(1000)
+    restated = [bar("T", days[at], 55.0, bar_id=10**9 + at, fetch_id=2) for at in (250, 900)]
+    feeds = make_feeds(price_bars=price_walk("T", days) + restated)
+    old, new = (daily_bars(feeds.read("price_bars").where(F.col("fetch_id") == fetch_id)) for fetch_id in (1, 2))
+    afresh = feature_matrix(feeds.market()).orderBy("bar_date").collect()
+    changed = changed_features(feeds.market().with_bars(old), new).drop("action").orderBy("bar_date").collect()
+    assert changed == afresh[250:450] + afresh[900:]
+
+
 def test_an_updated_feature_table_equals_one_built_afresh(odd, store, stop_before_commit):
     period, deliveries = Period.trailing(TODAY, TRAINING_MONTHS), odd.read("price_bars")
     is_new = F.col("fetch_id").isin(3, 15, 17)

@@ -95,7 +95,7 @@ def packed_line_by_line(text: str, limit: int) -> list[str]:
 @pytest.mark.parametrize("limit", [1, 4, 10])
 def test_message_chunks_equal_packing_line_by_line(spark, limit):
     rng = random.Random(limit)
-    texts = ["".join(rng.choices("ab😀й́ \xa0\r \n\n\n", k=rng.randrange(60))) for _ in range(300)]
+    texts = ["".join(rng.choices("ab😀й\u0301 \xa0\r\u2028\n\n\n", k=rng.randrange(60))) for _ in range(300)]
     chunks = values(spark, "text string", [(text,) for text in texts], message_chunks(F.col("text"), limit))
     assert chunks == [packed_line_by_line(text, limit) for text in texts]
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tickgrove.queries import accuracy, audit, features, scoring
+from tickgrove.queries import accuracy, audit, features, quality, scoring
 
 
 @pytest.fixture
@@ -52,5 +52,12 @@ def test_the_audit_reads_only_the_last_month_of_all_three_tables(plan_of):
     assert "GreaterThanOrEqual(eval_id," in scans(plan, "audit_ledger")[0]
 
 
+@pytest.mark.parametrize(
+    "query", [audit.unaudited_forecasts, audit.ledger_reconciliation, quality.point_in_time_valuation]
+)
+def test_prices_older_than_the_other_side_of_a_join_are_not_read(plan_of, query):
+    assert "GreaterThanOrEqual(bar_ts," in scans(plan_of(query), "price_bars")[0]
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(accuracy.worst_misses))

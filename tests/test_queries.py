@@ -28,7 +28,7 @@ def outcomes(request, spark):
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = {(case["name"], case["folder"]): request.getfixturevalue(case["folder"]) for case in selected}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(check, case[0], path) for case, path in cases.items()}
     pool.shutdown(cancel_futures=True)
 

@@ -67,6 +67,17 @@ def test_daily_bars(odd, arriving, store, thirds, run_with_stops):
     assert_matches_sql(bars, odd.folder, streams_sql.STREAM_DAILY_BARS)
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(odd, arriving, store, thirds):
+    running = start_run_scorecard(arriving.stream("audit_ledger"), store, interval="100 milliseconds")
+    try:
+        for part in range(3):
+            thirds("audit_ledger")(part)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(store.live_scorecards.read(), odd.folder, streams_sql.STREAM_RUN_SCORECARD)
+
+
 def test_latest_indicators(odd, arriving, store, thirds, run_with_stops):
     def start():
         return start_latest_indicators(arriving.stream("price_bars"), store)

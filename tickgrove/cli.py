@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickgrove.operators.watchlists import single_watchlist
 from tickgrove.plans.audit import run_audit, run_backfill, run_catch_up
@@ -22,9 +23,12 @@ from tickgrove.plans.training import delivered_market, run_retraining, run_train
 from tickgrove.queries.catalog import all_queries
 from tickgrove.session import build_session
 from tickgrove.sources.feeds import Feeds
-from tickgrove.sources.history_csv import read_export_folder, write_export_folder
+from tickgrove.sources.history_csv import read_export_folder, stream_landing_folder, write_export_folder
 from tickgrove.sources.log_csv import publish_ledger_csv, publish_log_csv, read_ledger_csv, read_log_csv
 from tickgrove.sources.store import Store, run_name
+from tickgrove.streaming.audit import start_audit
+from tickgrove.streaming.prices import start_daily_bars, start_file_import, start_latest_indicators
+from tickgrove.streaming.requests import start_on_demand_forecasts
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +43,15 @@ OPTIONS = {
     "--prices": dict(choices=PRICE_SOURCES, default="ingested", help="which prices to train on"),
     "--models": dict(required=True, help="a store's models folder, or Parquet with one row per tree"),
     "--folder": dict(required=True, help="folder of SYMBOL_history.csv files"),
+    "--landing": dict(required=True, help="folder in which NUMBER_SYMBOL_history.csv files land"),
+    "--every": dict(help="keep running, at an interval such as '5 minutes' (default: stop when caught up)"),
     "--output": dict(required=True, help="folder to write to"),
     "--log-csv": dict(help="forecast log as a CSV file or folder"),
     "--ledger-csv": dict(help="audit ledger as a CSV file or folder"),
     "name": dict(choices=all_queries(), metavar="name", help="one of: %(choices)s"),
 }
 
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
 
 
 def nightly(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,6 +130,35 @@ def export_csv(spark: SparkSession, args: Namespace) -> None:
     log.info("Audit ledger: %s", publish_ledger_csv(store.ledger.read(), f"{args.output}/ledger"))
 
 
+def watch_bars(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Merge arriving deliveries into the bar table."""
+    feeds, store = _folders(spark, args)
+    return start_daily_bars(feeds.stream("price_bars"), store, args.every)
+
+
+def watch_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Import CSV price files as they land."""
+    return start_file_import(stream_landing_folder(spark, args.landing), Store(spark, args.store), args.every)
+
+
+def watch_indicators(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep each ticker's newest indicators up to date."""
+    feeds, store = _folders(spark, args)
+    return start_latest_indicators(feeds.stream("price_bars"), store, args.every)
+
+
+def watch_closes(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Audit forecasts as their closes arrive."""
+    feeds, store = _folders(spark, args)
+    return start_audit(feeds.stream("price_bars", batch_bytes=None), store, args.as_of, args.run, args.every)
+
+
+def watch_requests(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Answer on-demand forecast requests as they arrive."""
+    feeds, store = _folders(spark, args)
+    return start_on_demand_forecasts(feeds.stream("fetch_log"), feeds, args.models, store, args.every)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and write its result as Parquet to a new folder."""
     function = all_queries()[args.name]
@@ -146,6 +181,11 @@ COMMANDS: dict[Command, Sequence[str]] = {
     import_records: ("--feeds", "--store"),
     import_csv: ("--store", "--log-csv", "--ledger-csv"),
     export_csv: ("--store", "--output"),
+    watch_bars: ("--feeds", "--store", "--every"),
+    watch_files: ("--landing", "--store", "--every"),
+    watch_indicators: ("--feeds", "--store", "--every"),
+    watch_closes: (*_RUN, "--every"),
+    watch_requests: ("--feeds", "--store", "--models", "--every"),
     query: ("name", "--feeds", "--as-of", "--output"),
 }
 
@@ -164,7 +204,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    if result is not None:
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif result is not None:
         result.show(truncate=False)
 
 

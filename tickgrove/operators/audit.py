@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickgrove.functions.accuracy import direction_correct, eval_id, percent_error, price_error, revision_kind
 from tickgrove.functions.dates import ALL_HISTORY, Period, add_business_days
+from tickgrove.operators.bars import period_of
 from tickgrove.operators.keyed import oldest_rows
 from tickgrove.schemas import EVALUATION, HORIZONS, OPEN_FORECAST
 
@@ -21,6 +22,11 @@ def first_forecasts(log: DataFrame) -> DataFrame:
     return oldest_rows(log, ["ticker", "prediction_date"], "log_id")
 
 
+def target_period(log: DataFrame) -> Period:
+    """A period that holds every target date of the log."""
+    return period_of(log, "prediction_date", LONGEST_WAIT.days)
+
+
 def unpivot_horizons(log: DataFrame) -> DataFrame:
     """Two rows per log row, one for each ``horizon``, with ``predicted_price``, ``target_date`` and ``eval_id``."""
     day = F.col("prediction_date")

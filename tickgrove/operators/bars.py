@@ -7,14 +7,21 @@ any shuffle; from there on a series has at most one row per calendar day, which
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgrove.functions.dates import ALL_HISTORY, Period, utc_date
 from tickgrove.operators.keyed import newest_rows, oldest_rows
 
 
+def period_of(rows: DataFrame, day: Column | str, days_beyond: int = 0) -> Period:
+    """The dates from the rows' first to ``days_beyond`` their last, to spare a join the rest of the price history."""
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    return ALL_HISTORY if first is None else Period(first - timedelta(1), last + timedelta(days_beyond))
+
+
 def dated_deliveries(deliveries: DataFrame, period: Period = ALL_HISTORY) -> DataFrame:
     """The period's delivered rows with ``bar_date`` in place of ``bar_ts`` and null in place of NaN."""
     values = [

@@ -121,8 +121,8 @@ def inference_features(market: Market, keys: Sequence[str] = ("ticker",)) -> Dat
 def changed_features(market: Market, new_bars: DataFrame) -> DataFrame:
     """The feature rows that ``new_bars`` add to or change in the market, with ``action`` insert or update.
 
-    A bar is touched if it is new or wins with other values. Only tickers with a touched bar are recomputed, and a
-    row is returned if a touched bar lies within the longest span that ends on it.
+    A bar is touched if it is new or wins with other values. A row is affected if a touched bar lies within the
+    longest span that ends on it. Features are computed only over those rows and the span before each touched bar.
     """
     values = F.struct(*BAR_VALUES)
     old = market.bars.select("ticker", "bar_date", F.col("bar_id").alias("old_id"), values.alias("old"))
@@ -141,8 +141,11 @@ def changed_features(market: Market, new_bars: DataFrame) -> DataFrame:
     )
     series = by_date()
     touches = F.count_if("touched").over(series.rowsBetween(Window.unboundedPreceding, 0))
-    marked = merged.withColumn("affected", touches > F.lag(touches, LONGEST_SPAN, 0).over(series))
-    return feature_matrix(market.with_bars(marked), carry=["action", "affected"]).where("affected").drop("affected")
+    before_span = F.lag(touches, LONGEST_SPAN, 0).over(series)
+    span_ahead = F.coalesce(F.lead(touches, LONGEST_SPAN - 1).over(series), F.max(touches).over(whole(series)))
+    marked = merged.withColumns({"affected": touches > before_span, "needed": span_ahead > before_span})
+    features = feature_matrix(market.with_bars(marked.where("needed")), carry=["action", "affected"])
+    return features.where("affected").drop("affected")
 
 
 def model_input() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickgrove.functions.dates import AUDIT_MONTHS, Period
 from tickgrove.operators import audit, scorecards
-from tickgrove.operators.bars import daily_closes
+from tickgrove.operators.bars import daily_closes, period_of
 from tickgrove.plans.audit import run_audit, run_backfill, run_catch_up
 from tickgrove.plans.records import next_run_seq
 from tickgrove.queries.common import AS_OF, store_with_records, tonights_evaluations
@@ -41,8 +41,10 @@ def audit_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def unaudited_forecasts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every forecast that is not yet in the ledger, with the reason it is still open."""
     feeds = Feeds(spark, data_dir)
-    forecasts = audit.unaudited_forecasts(feeds.read("forecast_log"), feeds.read("audit_ledger"))
-    return audit.open_reasons(forecasts, daily_closes(feeds.read("price_bars")), Period.trailing(as_of, AUDIT_MONTHS))
+    log = feeds.read("forecast_log")
+    closes = daily_closes(feeds.read("price_bars"), audit.target_period(log))
+    forecasts = audit.unaudited_forecasts(log, feeds.read("audit_ledger"))
+    return audit.open_reasons(forecasts, closes, Period.trailing(as_of, AUDIT_MONTHS))
 
 
 def horizon_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -61,4 +63,5 @@ def publish_audit_ledger(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audited forecasts whose close has since changed, and whether their verdict would."""
     feeds = Feeds(spark, data_dir)
-    return audit.restated_closes(feeds.read("audit_ledger"), daily_closes(feeds.read("price_bars")))
+    ledger = feeds.read("audit_ledger")
+    return audit.restated_closes(ledger, daily_closes(feeds.read("price_bars"), period_of(ledger, "target_date")))

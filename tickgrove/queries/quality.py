@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickgrove.functions.dates import Period, utc_date
 from tickgrove.operators import feature_profile, feed_quality, fundamentals
-from tickgrove.operators.bars import daily_bars
+from tickgrove.operators.bars import daily_bars, period_of
 from tickgrove.operators.labels import training_set
 from tickgrove.queries.common import AS_OF, training_features, training_rows
 from tickgrove.sources.feeds import Feeds
@@ -37,7 +38,9 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The look-ahead in the valuation features: ratios as known on each date, beside today's."""
     feeds = Feeds(spark, data_dir)
-    return fundamentals.point_in_time_valuation(daily_bars(feeds.read("price_bars")), feeds.read("ticker_info"))
+    lookups = feeds.read("ticker_info")
+    since_first_lookup = Period(after=period_of(lookups, utc_date("fetched_at")).after)
+    return fundamentals.point_in_time_valuation(daily_bars(feeds.read("price_bars"), since_first_lookup), lookups)
 
 
 def incomplete_row_causes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from tickgrove.operators.forecasts import compare_versions, unlogged_forecasts,
 from tickgrove.operators.models import model_summary, newest_models
 from tickgrove.operators.scorecards import holdout_against_live
 from tickgrove.plans.inference import run_inference
-from tickgrove.plans.records import load_models, save_models
+from tickgrove.plans.records import save_models
 from tickgrove.queries.common import AS_OF, new_store, training_features, training_rows
 from tickgrove.schemas import HOLDOUT_ERRORS
 from tickgrove.session import new_shared_folder
@@ -23,7 +23,7 @@ def publish_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every run's models as versions and describe each ticker's newest one as loaded back."""
     store = new_store(spark)
     save_models(store, Feeds(spark, data_dir).read("forest_trees"))
-    return model_summary(load_models(spark, store.models.path))
+    return model_summary(store.models.read())
 
 
 def infer_from_stored_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

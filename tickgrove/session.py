@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A long-running stream materializes something in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No session brings classes of its own, and looking for them slows every compilation on the executors.
+    "spark.sql.artifact.isolation.enabled": "false",
     # One feature plan alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation makes wide plans slow to build.
