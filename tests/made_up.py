@@ -207,7 +207,7 @@ def _odd_files() -> list[dict]:
         ("NULL_history.csv", None),
         ("BARE_history.csv", HEADER),
         ("AAPL_HISTORY.CSV", "\n".join([HEADER, line(2)])),
-        ("../notes.txt", "hello"),
+        ("../" + "й" * 200 + ".txt", "hello"),
     ]
     return [
         dict(file_id=number, file_name=name, landed_at=midnight(TODAY), csv_text=text)

@@ -2,8 +2,9 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, files_under
 from tests.made_up import HEADER, TODAY, bar, frame, logged
 from tickgrove.operators.audit import with_error_measures
 from tickgrove.operators.history_lines import current_series, parse_lines
@@ -61,6 +62,13 @@ def test_an_export_replaces_its_own_files_and_leaves_the_others(spark, make_feed
     assert_same_rows(read_back.groupBy("symbol").count(), [("^A=F", 2), (".B", 3)])
 
 
+def test_a_ticker_cannot_write_outside_the_folder(make_feeds, tmp_path):
+    bars = make_feeds(price_bars=[bar("../T", TODAY, 1.0)]).market().bars
+    with pytest.raises(PythonException, match="would leave the folder"):
+        write_export_folder(bars, str(tmp_path / "export"))
+    assert files_under(tmp_path) == {}
+
+
 def test_a_file_that_spans_several_batches_stays_whole(odd, tmp_path, set_conf):
     write_export_folder(odd.market().bars, str(tmp_path / "large"))
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

@@ -5,6 +5,7 @@ from math import ceil, floor
 import pytest
 
 from tests.comparison import sql_rows
+from tickgrove.operators.feed_quality import feed_coverage
 from tickgrove.queries.accuracy import approx_error_quantiles
 from tickgrove.queries.common_sql import DELIVERIES, JUDGED_LEDGER, one_row_per_feature
 from tickgrove.queries.features_sql import FEATURE_MATRIX
@@ -50,3 +51,10 @@ def test_feed_coverage(spark, folder):
     for row, exact in zip(estimates, sql_rows(folder, sql), strict=True):
         assert row[:2] == exact[:2]
         assert row[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
+
+
+def test_repeating_and_reordering_rows_changes_no_estimate(spark):
+    numbers = spark.range(0, 200_000, numPartitions=1)
+    rows = numbers.selectExpr("string(id div 50) AS ticker", "timestamp(id % 50 * 86400) AS bar_ts")
+    once, twice = (sorted(feed_coverage(feed).collect()) for feed in (rows, rows.union(rows).repartition(7)))
+    assert twice == [(row.period, 2 * row.raw_rows, row.tickers, row.ticker_days) for row in once]

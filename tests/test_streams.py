@@ -1,6 +1,7 @@
 """Each stream gets its rows in several batches, is stopped in the middle of one and restarted, and must end with
 the rows that SQL states for the whole input."""
 
+import os
 import random
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
-from tests.made_up import TODAY, add_rows
+from tests.made_up import TODAY, add_rows, bar
 from tickgrove.queries import ingest_sql, streams_sql
 from tickgrove.queries.common import store_with_records
 from tickgrove.schemas import BAR_VALUES, EVALUATION
@@ -67,6 +68,14 @@ def test_daily_bars(odd, arriving, store, thirds, run_with_stops):
     assert_matches_sql(bars, odd.folder, streams_sql.STREAM_DAILY_BARS)
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(arriving, store):
+    start_daily_bars(arriving.stream("price_bars"), store).awaitTermination()
+    add_rows(arriving.folder, "price_bars", [bar("LATE", TODAY, 1.0)])
+    os.utime(max(Path(arriving.path("price_bars")).iterdir()), (1e9, 1e9))
+    start_daily_bars(arriving.stream("price_bars"), store).awaitTermination()
+    assert [row.ticker for row in store.bars.read().collect()] == ["LATE"]
+
+
 def test_a_stream_with_an_interval_keeps_picking_up_files(odd, arriving, store, thirds):
     running = start_run_scorecard(arriving.stream("audit_ledger"), store, interval="100 milliseconds")
     try:

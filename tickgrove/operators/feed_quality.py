@@ -109,6 +109,11 @@ def feed_coverage(deliveries: DataFrame) -> DataFrame:
         )
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("tickers", "ticker_days")]
+    estimates = [_estimate(F.hll_union_agg(name)).alias(name) for name in ("tickers", "ticker_days")]
     per_period = months.withColumn("period", F.explode(periods)).groupBy("period")
     return per_period.agg(F.sum("raw_rows").alias("raw_rows"), *estimates)
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its rows; merged with itself, it doesn't."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -12,6 +12,7 @@ from tickgrove.operators.features import Market
 from tickgrove.operators.fundamentals import current_fundamentals
 from tickgrove.operators.macro import daily_macro
 from tickgrove.schemas import FEEDS
+from tickgrove.sources.folders import FILES_OF_ANY_AGE
 
 BATCH_BYTES = 256 * 2**30
 
@@ -28,7 +29,7 @@ class Feeds:
 
     def stream(self, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         """The table's files as they arrive, in batches of about ``batch_bytes`` or, with ``None``, all that wait."""
-        reader = self.spark.readStream.schema(FEEDS[name])
+        reader = self.spark.readStream.schema(FEEDS[name]).options(**FILES_OF_ANY_AGE)
         if batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # The streaming source takes a single file only as a glob; the braces make it one.

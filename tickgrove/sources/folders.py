@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips a file that is dated a week before the newest it has seen, as a late copy can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A path on a Hadoop file system: local, HDFS or an object store."""
