@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import sql_rows
 from tickgrove.operators.feed_quality import feed_coverage
 from tickgrove.queries.accuracy import approx_error_quantiles
-from tickgrove.queries.common_sql import DELIVERIES, JUDGED_LEDGER, one_row_per_feature
+from tickgrove.queries.common_sql import DELIVERIES, SCORED_LEDGER, one_row_per_feature
 from tickgrove.queries.features_sql import FEATURE_MATRIX
 from tickgrove.queries.quality import approx_feature_quantiles, approx_feed_coverage
 
@@ -25,7 +25,7 @@ def near_quantile(ascending, fraction):
 
 def test_error_quantiles(spark, folder):
     sql = f"""SELECT horizon, CAST(date_trunc('month', target_date) AS DATE), list(mae_pct ORDER BY mae_pct)
-              FROM ({JUDGED_LEDGER}) WHERE mae_pct IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+              FROM ({SCORED_LEDGER}) WHERE mae_pct IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     estimates = sorted(approx_error_quantiles(spark, folder).collect())
     for row, (horizon, month, errors) in zip(estimates, sql_rows(folder, sql), strict=True):
         assert row[:3] == (horizon, month, len(errors))

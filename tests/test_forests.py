@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.made_up import TODAY
+from tickgrove.operators.forecasts import rows_to_score
 from tickgrove.operators.forest import ForestSettings, feature_importance, fit_forests, grow_single_trees
 from tickgrove.operators.labels import train_rows
+from tickgrove.operators.pooled_forest import fit_pooled_forest
 from tickgrove.operators.scoring import score_latest, score_series, spread_hot_tickers
 from tickgrove.operators.tree_arrays import bootstrap_draws
-from tickgrove.operators.trials import walk_forward
+from tickgrove.operators.trials import RIVAL_FORESTS, compare_settings, walk_forward
 from tickgrove.operators.tuning import SearchSpace, tune_forests
 from tickgrove.queries import training
 from tickgrove.queries.common import training_rows
-from tickgrove.schemas import FEATURES
+from tickgrove.schemas import FEATURES, TARGET_DATES
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 
@@ -120,6 +122,29 @@ def percent_errors(rows, newest_age, oldest_age, settings):
     return 100 * np.abs(predicted - [(row.target_1d, row.target_5d) for row in held_out]).mean(axis=0)
 
 
+def test_compared_errors_are_those_of_each_forest_and_ties_go_to_the_first_name(odd_rows):
+    compared = by_ticker(compare_settings(odd_rows).orderBy("setting").collect())
+    rows = odd_rows.where("ticker = '^IDX'")
+    limited, _, unlimited = compared["^IDX"]
+    for row in (limited, unlimited):
+        expected = percent_errors(rows, 1, 20, RIVAL_FORESTS[row.setting])
+        assert (row.mae_1d_pct, row.mae_5d_pct) == pytest.approx(expected)
+    assert [(row.mae_1d_pct, row.chosen) for row in compared["FLAT"]] == [(0, True), (0, False), (0, False)]
+
+
+def test_the_nightly_forecast_is_a_plain_walk_of_the_forest_of_the_training_rows(spark, odd_dir, odd_rows):
+    forests = by_ticker(fit_forests(train_rows(odd_rows)).collect())
+    expected = []
+    for ticker, (*holdout, latest) in by_ticker(rows_to_score(odd_rows).orderBy("bar_date").collect()).items():
+        if trees := forests[ticker]:
+            misses = [np.subtract(brute_force.predict(trees, inputs(r)), (r.target_1d, r.target_5d)) for r in holdout]
+            close, errors = latest.close_price, np.abs(misses).mean(axis=0)
+            prices = close * np.add(1, brute_force.predict(trees, inputs(latest)))
+            start = ticker, latest.train_rows, latest.bar_date, close
+            expected.append((*start, *prices, *(100 * errors), *(close * errors)))
+    assert_same_rows(training.train_and_forecast(spark, odd_dir).drop(*TARGET_DATES), expected)
+
+
 def test_tuning_stops_without_progress_and_skips_tickers_too_short_to_validate(odd_rows):
     tuned = {row.ticker: row for row in tune_forests(odd_rows, SMALL_SPACE).collect()}
     assert (tuned["EDGE"].trees, tuned["EDGE"].trials, tuned["EDGE"].validation_mae_pct) == (200, 0, None)
@@ -171,6 +196,12 @@ def test_the_pooled_forest_covers_a_ticker_too_short_for_its_own(spark, odd_dir)
     assert short.pred_1d == pytest.approx(short.current_price, rel=0.05)
 
 
+def test_a_pooled_forest_of_one_row_predicts_that_row(odd_rows):
+    only = train_rows(odd_rows).where("ticker = 'EDGE'")
+    (row,) = fit_pooled_forest(only).transform(only).collect()
+    assert (row.return_1d, row.return_5d) == pytest.approx((row.target_1d, row.target_5d))
+
+
 def test_walk_forward_predictions_beat_no_change(spark, sample_dir):
     rows = training.walk_forward_validation(spark, sample_dir).collect()
     assert mean(abs(row.target_1d - row.return_1d) for row in rows) < mean(abs(row.target_1d) for row in rows)

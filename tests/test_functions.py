@@ -54,12 +54,12 @@ def test_day_label(spark):
     assert values(spark, "day date", days, day_label(F.col("day"))) == ["П'ятниця (04.07)", "Понеділок (21.07)"]
 
 
-def test_judging_a_forecast(spark):
+def test_scoring_a_forecast(spark):
     prices = [(100, 110, 125), (100, 100, 100), (100, 100, 101), (100, None, 100), (100, 90, 0)]
     current, predicted, actual = map(F.col, "cpa")
     measures = price_error(actual, predicted), percent_error(actual, predicted)
-    judged = F.struct(*measures, direction_correct(current, predicted, actual), trend(predicted, current))
-    assert values(spark, "c double, p double, a double", prices, judged) == [
+    scored = F.struct(*measures, direction_correct(current, predicted, actual), trend(predicted, current))
+    assert values(spark, "c double, p double, a double", prices, scored) == [
         (15, 12, 1, "up"),
         (0, 0, 1, "down"),
         (1, 100 / 101, 0, "down"),

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from tests.comparison import assert_same_rows, files_under, text_lines
+from tests.comparison import assert_same_rows, files_under, sql_rows, text_lines
 from tests.made_up import TODAY, fetch, logged, macro_walk, price_walk, weekdays, write_feeds
 from tickgrove.operators.audit import with_error_measures
 from tickgrove.operators.forest import ForestSettings
@@ -16,7 +16,10 @@ from tickgrove.plans.inference import run_inference
 from tickgrove.plans.nightly import run_night
 from tickgrove.plans.records import append_forecasts, import_forecast_log, load_models, save_models
 from tickgrove.plans.training import fit_and_store, run_retraining, run_training
+from tickgrove.queries.audit_sql import AUDIT_FORECASTS
 from tickgrove.queries.common import store_with_records, training_rows
+from tickgrove.queries.ingest_sql import INGEST_PRICE_HISTORY
+from tickgrove.queries.training import nightly_run
 from tickgrove.schemas import FORECAST
 from tickgrove.sources.feeds import Feeds
 
@@ -67,6 +70,15 @@ def test_each_stage_works_on_what_the_one_before_stored(finished):
     ]
 
 
+def test_a_night_on_odd_rows_stores_and_audits_what_sql_says(spark, odd_dir):
+    summary = {row.ticker: row for row in nightly_run(spark, odd_dir).collect()}
+    stored = f"SELECT symbol, count(*) FROM ({INGEST_PRICE_HISTORY}) WHERE kind = 'ticker' GROUP BY symbol"
+    audited = dict(sql_rows(odd_dir, f"SELECT ticker, count(*) FROM ({AUDIT_FORECASTS}) GROUP BY ticker"))
+    assert_same_rows([(t, row.stored_bars) for t, row in summary.items() if row.stored_bars], sql_rows(odd_dir, stored))
+    assert {ticker: row.newly_audited for ticker, row in summary.items() if row.newly_audited} == audited
+    assert (summary["EDGE"].run_seq, summary["EDGE"].train_rows, summary["FLAT"].pred_5d) == (9, 1, 8)
+
+
 def test_skipped_tickers_are_reported(finished):
     statuses = dict(finished[0].training_results.read().select("ticker", "status").collect())
     assert statuses == {"ZED": "ok", "STALE": "ok", "YOUNG": "too_short", "UNKNOWN": "no_data"}

@@ -1,4 +1,4 @@
-"""How a single price forecast is named and judged."""
+"""How a single price forecast is named and scored."""
 
 from __future__ import annotations
 

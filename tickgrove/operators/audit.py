@@ -18,7 +18,7 @@ LONGEST_WAIT = timedelta(days=7)
 
 
 def first_forecasts(log: DataFrame) -> DataFrame:
-    """The earliest log row per ticker and prediction date. Reruns of a day are never judged."""
+    """The earliest log row per ticker and prediction date. Reruns of a day are never audited."""
     return oldest_rows(log, ["ticker", "prediction_date"], "log_id")
 
 
@@ -66,8 +66,8 @@ def evaluate(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
     ``log_id``, ``logged_run_seq`` and the close's ``bar_id``.
     """
     matured = forecasts.join(_as_outcomes(closes, "actual_price"), ["ticker", "target_date"])
-    judged = with_error_measures(matured.where("actual_price IS NOT NULL"))
-    return judged.selectExpr(*EVALUATION, "log_id", "run_seq AS logged_run_seq", "bar_id")
+    scored = with_error_measures(matured.where("actual_price IS NOT NULL"))
+    return scored.selectExpr(*EVALUATION, "log_id", "run_seq AS logged_run_seq", "bar_id")
 
 
 def with_error_measures(rows: DataFrame) -> DataFrame:

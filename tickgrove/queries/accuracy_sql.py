@@ -1,6 +1,6 @@
 """The results of the accuracy queries, stated in DuckDB's SQL."""
 
-from tickgrove.queries.common_sql import ENTRIES, JUDGED_LEDGER, SCORECARD, macro
+from tickgrove.queries.common_sql import ENTRIES, SCORECARD, SCORED_LEDGER, macro
 
 TICKER_SCORECARD = f"""
 SELECT *, mean_mae_pct / nullif(no_change_mae_pct, 0) AS error_ratio
@@ -8,12 +8,12 @@ FROM (SELECT ticker, horizon, count(*) AS audited, 100 * avg(direction_correct)
              avg(mae_pct) AS mean_mae_pct, avg(mae_usd) FILTER (mae_pct IS NOT NULL) AS mean_mae_usd,
              avg(100 * abs(actual_price - current_price) / nullif(actual_price, 0)) FILTER (mae_pct IS NOT NULL)
                  AS no_change_mae_pct
-      FROM ({JUDGED_LEDGER}) GROUP BY ticker, horizon)"""
+      FROM ({SCORED_LEDGER}) GROUP BY ticker, horizon)"""
 
 ROLLING_ACCURACY = f"""
 SELECT eval_id, ticker, horizon, prediction_date, CAST(count(*) OVER span AS INT) AS span_rows,
        avg(mae_pct) OVER span AS rolling_mae_pct, 100 * avg(direction_correct) OVER span AS rolling_win_rate
-FROM ({JUDGED_LEDGER})
+FROM ({SCORED_LEDGER})
 WINDOW span AS (PARTITION BY ticker, horizon ORDER BY prediction_date, eval_id ROWS 19 PRECEDING)"""
 
 DIRECTION_CONFUSION = """
@@ -25,14 +25,14 @@ FROM (SELECT horizon, CAST(sign(predicted_price - current_price) AS INT) AS pred
 ACCURACY_BY_MARKET_STATE = f"""
 SELECT horizon, CAST(coalesce(floor(close_price / 5) * 5, -1) AS BIGINT) AS vix_band,
        CAST(month(prediction_date) IN (1, 4, 7, 10) AS INT) AS earnings_season, {SCORECARD}
-FROM ({JUDGED_LEDGER}) LEFT JOIN ({macro("symbol = 'VIX'")}) ON bar_date = prediction_date GROUP BY ALL"""
+FROM ({SCORED_LEDGER}) LEFT JOIN ({macro("symbol = 'VIX'")}) ON bar_date = prediction_date GROUP BY ALL"""
 
 WATCHLIST_SCORECARD = f"""
 SELECT list_id, horizon, count(DISTINCT ticker) AS tickers, {SCORECARD}
-FROM (SELECT DISTINCT list_id, ticker FROM ({ENTRIES})) JOIN ({JUDGED_LEDGER}) USING (ticker) GROUP BY ALL"""
+FROM (SELECT DISTINCT list_id, ticker FROM ({ENTRIES})) JOIN ({SCORED_LEDGER}) USING (ticker) GROUP BY ALL"""
 
 WORST_MISSES = f"""
 SELECT run_seq, horizon,
        CAST(row_number() OVER (PARTITION BY run_seq, horizon ORDER BY mae_pct DESC, eval_id) AS INT) AS place,
        eval_id, ticker, predicted_price, actual_price, mae_pct
-FROM ({JUDGED_LEDGER}) WHERE mae_pct IS NOT NULL QUALIFY place <= 10"""
+FROM ({SCORED_LEDGER}) WHERE mae_pct IS NOT NULL QUALIFY place <= 10"""

@@ -2,8 +2,8 @@
 
 from tickgrove.queries.common_sql import (
     ERROR_MEASURES,
-    JUDGED_LEDGER,
     MONTH_AGO,
+    SCORED_LEDGER,
     TODAY,
     bars,
     fifth_weekday,
@@ -57,7 +57,7 @@ SELECT horizon, count(*) AS audited, count(DISTINCT ticker) AS tickers, avg(mae_
        100 * avg(direction_correct) AS win_rate
 FROM ({AUDIT_FORECASTS}) GROUP BY horizon"""
 
-PUBLISH_AUDIT_LEDGER = f"SELECT {LEDGER_COLUMNS} FROM ({JUDGED_LEDGER}) UNION ALL {AUDIT_FORECASTS}"
+PUBLISH_AUDIT_LEDGER = f"SELECT {LEDGER_COLUMNS} FROM ({SCORED_LEDGER}) UNION ALL {AUDIT_FORECASTS}"
 
 LEDGER_RECONCILIATION = f"""
 SELECT eval_id, ticker, target_date, actual_price, close_price AS close_now,

@@ -78,6 +78,6 @@ abs(actual_price - predicted_price) AS mae_usd,
 100 * abs(actual_price - predicted_price) / nullif(actual_price, 0) AS mae_pct,
 {wins()} AS direction_correct"""
 
-JUDGED_LEDGER = f"SELECT *, {ERROR_MEASURES} FROM audit_ledger"
+SCORED_LEDGER = f"SELECT *, {ERROR_MEASURES} FROM audit_ledger"
 
 SCORECARD = "count(*) AS audited, avg(mae_pct) AS mean_mae_pct, 100 * avg(direction_correct) AS win_rate"

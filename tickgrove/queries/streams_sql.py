@@ -1,7 +1,7 @@
 """The final results of the streaming queries, stated in DuckDB's SQL."""
 
 from tickgrove.queries.audit_sql import IN_LOOKBACK, LEDGER_COLUMNS, UNAUDITED, evaluations
-from tickgrove.queries.common_sql import BAR_COLUMNS, DELIVERIES, JUDGED_LEDGER, MONTH_AGO, SCORECARD, bars
+from tickgrove.queries.common_sql import BAR_COLUMNS, DELIVERIES, MONTH_AGO, SCORECARD, SCORED_LEDGER, bars
 from tickgrove.queries.features_sql import indicators, newest_usable_rows
 from tickgrove.queries.ingest_sql import FILE_SERIES
 from tickgrove.queries.scoring_sql import answers
@@ -30,7 +30,7 @@ STREAM_OPEN_FORECASTS = f"""
 SELECT eval_id, log_id, ticker, horizon, prediction_date, target_date, predicted_price
 FROM ({UNAUDITED}) ANTI JOIN ({_FIRST_CLOSES}) USING (ticker, target_date) WHERE target_date > {MONTH_AGO}"""
 
-STREAM_RUN_SCORECARD = f"SELECT run_seq, horizon, {SCORECARD} FROM ({JUDGED_LEDGER}) GROUP BY run_seq, horizon"
+STREAM_RUN_SCORECARD = f"SELECT run_seq, horizon, {SCORECARD} FROM ({SCORED_LEDGER}) GROUP BY run_seq, horizon"
 
 _REQUEST = "fetch_id, ticker"
 _REQUESTS = f"SELECT {_REQUEST} FROM fetch_log WHERE span = '2y'"

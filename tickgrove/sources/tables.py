@@ -150,9 +150,12 @@ class MergedTable(Table):
             self.replace(self.read(), f"compaction-{self.version()}")
         return commit
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or only those that match ``keys``, in which case no others are merged."""
         commits = self.current_commits()
         rows = self._scan(commits, self._stored_schema())
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return (self.merge(rows) if len(commits) > 1 else rows).selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
