@@ -2,7 +2,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from tests.comparison import assert_same_rows, files_under
 from tests.made_up import HEADER, TODAY, bar, frame, logged
@@ -62,9 +62,22 @@ def test_an_export_replaces_its_own_files_and_leaves_the_others(spark, make_feed
     assert_same_rows(read_back.groupBy("symbol").count(), [("^A=F", 2), (".B", 3)])
 
 
+def test_a_file_system_that_only_hadoop_knows_gets_the_same_files(spark, odd, tmp_path):
+    (tmp_path / "mounted").mkdir()
+    spark.conf.set("fs.viewfs.mounttable.exports.link./root", (tmp_path / "mounted").as_uri())
+    bars = odd.market().bars
+    write_export_folder(bars, str(tmp_path / "direct"))
+    write_export_folder(bars.where("volume > 1500"), "viewfs://exports/root/prices")
+    write_export_folder(bars, "viewfs://exports/root/prices")
+
+    direct = {path.name: path.read_text() for path in tmp_path.glob("direct/*.csv")}
+    assert {path.name: path.read_text() for path in tmp_path.glob("mounted/prices/*.csv")} == direct
+    assert not list(tmp_path.rglob("*.unfinished"))
+
+
 def test_a_ticker_cannot_write_outside_the_folder(make_feeds, tmp_path):
     bars = make_feeds(price_bars=[bar("../T", TODAY, 1.0)]).market().bars
-    with pytest.raises(PythonException, match="would leave the folder"):
+    with pytest.raises(SparkRuntimeException, match="would leave the folder"):
         write_export_folder(bars, str(tmp_path / "export"))
     assert files_under(tmp_path) == {}
 

@@ -1,3 +1,10 @@
 """Daily price forecasting for many tickers on Spark: ingest, features, per-ticker forests, audit and reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the functions that they use with them, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

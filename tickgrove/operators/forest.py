@@ -8,14 +8,12 @@ task that is run again gives the same trees.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +23,6 @@ from tickgrove.operators.features import model_input, whole
 from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, INT, LONG, STRING, TARGETS, TREE_LISTS, struct
 from tickgrove.session import task_count
 
-# Tasks carry this code with them, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(tree_arrays)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BLOCK_TREES = 50
 
 

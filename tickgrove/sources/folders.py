@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # By default a file stream skips a file that is dated a week before the newest it has seen, as a late copy can be.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
+def temporary_name() -> str:
+    """A new name that Spark's readers take for hidden."""
+    return f".{uuid.uuid4().hex}.unfinished"
+
+
 class Folder:
     """A path on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -39,3 +49,20 @@ class Folder:
     def touch(self, name: str) -> None:
         """Create an empty file. It is an error if the name is taken."""
         self._system.create(self._new_path(self._path, name), False).close()
+
+    def move(self, pattern: str, target: Folder, name: str) -> None:
+        """Move the one file that matches a glob pattern to ``name`` in ``target``, taking the place of any there."""
+        (source,) = self._system.globStatus(self._new_path(self._path, pattern))
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(self._system, source.getPath(), self._new_path(target._path, name), options)
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[Folder]:
+        """A subfolder that is made here under a new name and removed again afterwards."""
+        subfolder = Folder(self._spark, f"{self.uri()}/{temporary_name()}")
+        try:
+            yield subfolder
+        finally:
+            self._system.delete(subfolder._path, True)
