@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.made_up import frame
-from tickgrove.operators.keyed import join_as_of, newest_rows, number_rows, with_trailing_columns
+from tickgrove.operators.feed_quality import close_revisions
+from tickgrove.operators.keyed import BLOCK_ROWS, join_as_of, newest_rows, number_rows, with_trailing_columns
 
 
 def test_the_newest_row_wins_with_its_nulls(spark):
@@ -39,3 +40,11 @@ def test_splitting_a_hot_key_changes_no_trailing_window(spark, uncoalesced, bloc
 
     table = frame(spark, "key string, at int, x int", rows)
     assert_same_rows(with_trailing_columns(table, ["key"], ["at"], 4, total, block_rows), expected)
+
+
+def test_revisions_of_a_day_too_large_for_one_task(spark, uncoalesced):
+    deliveries = spark.range(4 * BLOCK_ROWS).selectExpr(
+        "'HOT' AS ticker", "timestamp(0) AS bar_ts", "id div 2 AS bar_id", "double((bar_id + 1) div 1000) close_price"
+    )
+    revisions = close_revisions(deliveries).select("previous_bar_id", "bar_id")
+    assert_same_rows(revisions, [(bar_id - 1, bar_id) for bar_id in range(999, 2 * BLOCK_ROWS, 1000)])

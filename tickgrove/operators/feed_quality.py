@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tickgrove.functions.accuracy import revision_kind
 from tickgrove.operators.bars import dated_deliveries
-from tickgrove.operators.keyed import newest_rows, splittable, with_trailing_columns
+from tickgrove.operators.keyed import newest_rows, with_trailing_columns
 from tickgrove.operators.macro import INDEX
 from tickgrove.schemas import BAR_VALUES, PRICES
-from tickgrove.session import materialize
 
 # Report column -> the condition under which a bar counts in it.
 BAR_CHECKS = {
@@ -74,20 +73,17 @@ def missing_sessions(deliveries: DataFrame, macro_deliveries: DataFrame) -> Data
 def close_revisions(deliveries: DataFrame) -> DataFrame:
     """Every delivery whose close differs from that of the delivery before it for the same ticker and day.
 
-    Few days are ever revised. An aggregate finds them, and only their deliveries are put in order.
+    Copies need not be removed first: a copy follows its original and has the same close.
     """
     day = ["ticker", "bar_date"]
     closes = dated_deliveries(deliveries.select("ticker", "bar_ts", "bar_id", F.col("close_price").alias("new_close")))
-    differ = F.expr("min(new_close) < max(new_close) OR count(new_close) BETWEEN 1 AND count(*) - 1")
-    revised_days = closes.groupBy(*day).agg(differ.alias("revised")).where("revised")
-    versions = materialize(closes.join(splittable(revised_days), day, "left_semi").distinct())
 
     def previous(arrival: WindowSpec) -> dict[str, Column]:
         return {"previous_bar_id": F.lag("bar_id").over(arrival), "old_close": F.lag("new_close").over(arrival)}
 
     old, new = F.col("old_close"), F.col("new_close")
     return (
-        with_trailing_columns(versions, day, ["bar_id"], 1, previous)
+        with_trailing_columns(closes, day, ["bar_id"], 1, previous)
         .where(F.isnotnull("previous_bar_id") & ~old.eqNullSafe(new))
         .select("bar_id", *day, "previous_bar_id", old, new)
         .withColumns({"kind": revision_kind(old, new), "close_ratio": F.try_divide(new, old)})

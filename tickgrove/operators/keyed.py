@@ -77,13 +77,14 @@ def with_trailing_columns(
     """Add window ``columns`` that look at most ``reach`` rows back within a key, for keys of any size.
 
     If some key has more than ``block_rows`` rows, the sorted rows are cut into blocks, and each block is lent the
-    last ``reach`` rows before it. The result is the same, and no task gets more than a block of one key.
+    last ``reach`` rows before it. The result is the same, and no task gets more than a block of one key. Rows that
+    tie in ``order`` must be copies that don't affect the result, as they are then reduced to one.
     """
     if rows.groupBy(*keys).count().where(F.col("count") > block_rows).isEmpty():
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
     own_block = f"row_no div {block_rows}"
     return (
-        number_rows(rows, [*keys, *order], "row_no")
+        number_rows(rows.distinct(), [*keys, *order], "row_no")
         .withColumn("block", F.expr(f"explode(sequence({own_block}, (row_no + {reach}) div {block_rows}))"))
         .withColumns(columns(Window.partitionBy(*keys, "block").orderBy("row_no")))
         .where(f"block = {own_block}")
