@@ -12,9 +12,10 @@ from tests.comparison import assert_same_rows
 from tests.made_up import TODAY
 from tickgrove.operators.forecasts import rows_to_score
 from tickgrove.operators.forest import ForestSettings, feature_importance, fit_forests, grow_single_trees
+from tickgrove.operators.keyed import salt
 from tickgrove.operators.labels import train_rows
 from tickgrove.operators.pooled_forest import fit_pooled_forest
-from tickgrove.operators.scoring import score_latest, score_series, spread_hot_tickers
+from tickgrove.operators.scoring import score_latest, score_series
 from tickgrove.operators.tree_arrays import bootstrap_draws
 from tickgrove.operators.trials import RIVAL_FORESTS, compare_settings, walk_forward
 from tickgrove.operators.tuning import SearchSpace, tune_forests
@@ -97,8 +98,10 @@ def test_both_ways_of_scoring_equal_a_plain_walk_at_any_depth(odd_rows):
     expected = [
         (row.ticker, row.bar_date, *brute_force.predict(forests[row.ticker], inputs(row))) for row in holdout.collect()
     ]
-    sharded = spread_hot_tickers(holdout.select("ticker", "bar_date"), holdout, trees, shard_rows=6)
-    for scored in (score_series(holdout, trees), score_latest(holdout, trees), score_latest(*sharded)):
+    whole = score_series(holdout, trees), score_latest(holdout, trees)
+    trees_divided = score_series(holdout, trees, shard_trees=2)
+    rows_divided = score_latest(*salt(holdout, trees, holdout.select("ticker", "bar_date"), ["ticker"], 6))
+    for scored in (*whole, trees_divided, rows_divided):
         assert_same_rows(scored.select("ticker", "bar_date", "return_1d", "return_5d"), expected)
 
 

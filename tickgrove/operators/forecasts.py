@@ -9,10 +9,14 @@ from tickgrove.functions.accuracy import trend
 from tickgrove.functions.arithmetic import reproducible_mean
 from tickgrove.functions.dates import add_business_days
 from tickgrove.operators.features import complete_rows
+from tickgrove.operators.keyed import salt
 from tickgrove.operators.models import with_model_flag, with_model_in_force
-from tickgrove.operators.scoring import score_latest, score_series, spread_hot_tickers, with_prices
+from tickgrove.operators.scoring import score_latest, score_series, with_prices
 from tickgrove.schemas import ANSWER, FEATURES, HORIZONS, TARGETS
 
+# A much-requested ticker gets one copy of its model per this many requests.
+SHARD_REQUESTS = 1_000
+
 
 def as_forecasts(scored: DataFrame) -> DataFrame:
     """Restate scored rows as forecasts: prices, target dates and trends, dated by the feature row, not by the run."""
@@ -31,7 +35,7 @@ def answer_requests(requests: DataFrame, inputs: DataFrame, trees: DataFrame) ->
     """
     flagged = with_model_flag(requests, trees)
     if requests.columns != ["ticker"]:
-        inputs, trees = spread_hot_tickers(requests, inputs, trees)
+        inputs, trees = salt(inputs, trees, requests, ["ticker"], SHARD_REQUESTS)
     forecasts = as_forecasts(score_latest(inputs, trees))
     status = "CASE WHEN NOT has_model THEN 'no_model' WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"
     answers = flagged.join(forecasts, requests.columns, "left")

@@ -34,6 +34,11 @@ def newest_groups(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     return rows.join(newest, [*keys, by], "left_semi").select(*rows.columns)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether any key has more than ``limit`` rows. This reads only the key columns."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """An aggregate, made fit to be joined back to rows among which its key may be hot.
 
@@ -43,6 +48,20 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def salt(
+    dealt: DataFrame, copied: DataFrame, members: DataFrame, keys: Sequence[str], shard_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``shard`` to two tables that are to meet by key, so that a key meets in parts of about ``shard_rows``.
+
+    ``members`` has the columns that identify a row of ``dealt`` and is counted to size the keys. Each row of
+    ``dealt`` goes to one shard of its key, and each row of ``copied`` to all of them.
+    """
+    shards = splittable(members.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
+    dealt = dealt.join(shards, list(keys)).withColumn("shard", F.pmod(F.xxhash64(*members.columns), "shards"))
+    copied = copied.join(shards, list(keys)).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    return dealt.drop("shards"), copied.drop("shards")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Per key the first ``count`` rows, numbered as ``place``. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -80,7 +99,7 @@ def with_trailing_columns(
     last ``reach`` rows before it. The result is the same, and no task gets more than a block of one key. Rows that
     tie in ``order`` must be copies that don't affect the result, as they are then reduced to one.
     """
-    if rows.groupBy(*keys).count().where(F.col("count") > block_rows).isEmpty():
+    if not has_hot_key(rows, keys, block_rows):
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
     own_block = f"row_no div {block_rows}"
     return (

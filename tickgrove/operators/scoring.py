@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tickgrove.functions.arithmetic import reproducible_mean, reproducible_sum, return_to_price
 from tickgrove.operators import tree_arrays
 from tickgrove.operators.features import model_input, whole
-from tickgrove.operators.forest import input_matrix
-from tickgrove.operators.keyed import splittable
+from tickgrove.operators.forest import add_sums, input_matrix, mean_returns
+from tickgrove.operators.keyed import has_hot_key, salt
 from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, LONG, TREE_LISTS, struct
 
-SHARD_ROWS = 1_000
+# The most trees that one task is asked to hold.
+SHARD_TREES = 1_000
 
 # The nodes that ``input`` visits, from its leaf back to the root. A tree of n nodes is at most n / 2 levels deep.
 _PATH = """
@@ -29,11 +30,11 @@ _PATH = """
              ELSE array(right_child[path[0]]) || path END)"""
 
 
-def score_series(rows: DataFrame, trees: DataFrame) -> DataFrame:
+def score_series(rows: DataFrame, trees: DataFrame, shard_trees: int = SHARD_TREES) -> DataFrame:
     """Replace the features of each row that has a model by ``model_run_seq``, ``return_1d`` and ``return_5d``.
 
     If the rows name a ``model_run_seq``, that picks the model; otherwise ``trees`` must hold one per ticker. A task
-    holds one forest and at most one row per calendar day.
+    holds at most one row per calendar day and one forest, or a part of it if it has more than ``shard_trees`` trees.
     """
     inputs, models = _as_inputs(rows), _as_models(trees, "tree_id")
     keys = [key for key in ("ticker", "model_run_seq") if key in rows.columns]
@@ -52,13 +53,20 @@ def score_series(rows: DataFrame, trees: DataFrame) -> DataFrame:
             {
                 **{name: series[name] for name in kept},
                 "model_run_seq": model["model_run_seq"].take(np.zeros(len(series), int)),
-                "return_1d": sums.real / len(model),
-                "return_5d": sums.imag / len(model),
+                "trees": np.full(len(series), len(model)),
+                "sum_1d": sums.real,
+                "sum_5d": sums.imag,
             }
         )
 
-    schema = struct(**kept, model_run_seq=LONG, return_1d=DOUBLE, return_5d=DOUBLE)
-    return inputs.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(score, schema)
+    divided = has_hot_key(models, keys, shard_trees)
+    if divided:
+        models, inputs = salt(models, inputs, models.select(*keys, "tree_id"), keys, shard_trees)
+        keys.append("shard")
+    totals = dict(trees=LONG, sum_1d=DOUBLE, sum_5d=DOUBLE)
+    together = inputs.groupBy(*keys).cogroup(models.groupBy(*keys))
+    summed = together.applyInArrow(score, struct(**kept, model_run_seq=LONG, **totals))
+    return mean_returns(add_sums(summed) if divided else summed).drop(*totals)
 
 
 def score_latest(latest: DataFrame, trees: DataFrame) -> DataFrame:
@@ -69,16 +77,6 @@ def score_latest(latest: DataFrame, trees: DataFrame) -> DataFrame:
     return per_row.agg(*(reproducible_mean(F.col(name)).alias(name) for name in returns))
 
 
-def spread_hot_tickers(
-    requests: DataFrame, latest: DataFrame, trees: DataFrame, shard_rows: int = SHARD_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """Give a ticker one copy of its model per ``shard_rows`` requests, and deal its rows among them by ``shard``."""
-    shards = splittable(requests.groupBy("ticker").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
-    dealt = latest.join(shards, "ticker").withColumn("shard", F.pmod(F.xxhash64(*requests.columns), "shards"))
-    copies = trees.join(shards, "ticker").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    return dealt.drop("shards"), copies.drop("shards")
-
-
 def join_models(latest: DataFrame, trees: DataFrame) -> DataFrame:
     """Put each row beside every tree of its ticker's model, with the ``path`` that it takes through the tree."""
     shard = ["shard"] if "shard" in trees.columns else []
@@ -120,6 +118,7 @@ def forecast_contributions(latest: DataFrame, trees: DataFrame) -> DataFrame:
     Each step down a tree credits the change in the node's value to the feature that decided it.
     """
     names = [*FEATURES, "base"]
+    # No path is empty, but a plain explode would have Spark check that by walking every tree once more.
     credits = (
         join_models(latest, trees)
         .selectExpr("ticker", "path", "feature", "value_1d", "value_5d", "posexplode_outer(path) AS (step, node)")
