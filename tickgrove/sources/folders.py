@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # By default a file stream skips a file that is dated a week before the newest it has seen, as a late copy can be.
@@ -17,6 +19,13 @@ def temporary_name() -> str:
     return f".{uuid.uuid4().hex}.unfinished"
 
 
+def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a `Folder.uri`, for use inside tasks."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.normpath(uri.removeprefix("file:"))
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A path on a Hadoop file system: local, HDFS or an object store."""
 
