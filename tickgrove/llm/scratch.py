@@ -43,10 +43,10 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
         yield Scratch(folder.uri())
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_table(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
     """Write Parquet and free the shuffle files behind it, which nothing will read again."""
     with _short_lived_shuffles(rows.sparkSession):
-        rows.write.parquet(path, mode=mode, compression="zstd")
+        rows.write.parquet(path, mode=mode, partitionBy=partition_by, compression="zstd")
 
 
 def is_small(stored: DataFrame) -> bool:
