@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from tickgrove.llm.decontamination import find_contamination
 from tickgrove.llm.host_quality import judge_by_host
+from tickgrove.llm.jaccard_join import Similarity, similarity_components
 from tickgrove.llm.packing import pack_pieces, tokenize_pieces
+from tickgrove.llm.perplexity import score_documents
+from tickgrove.llm.pitman_yor import fit_language_model
 from tickgrove.llm.scratch import scratch_space
 from tickgrove.llm.secret_rules import BASE_RULES
 from tickgrove.llm.secret_scan import scan_secrets
 from tickgrove.llm.tables import read_table
+from tickgrove.llm.text import in_fold
 from tickgrove.llm.token_counts import count_tokens
 from tickgrove.llm.tokenizer import tokenizer_file
+from tickgrove.llm.toxicity import fit_toxicity, score_toxicity
 from tickgrove.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tickgrove.llm.warc_archive import WarcArchive
 from tickgrove.llm.warc_files import read_warc_files, write_warc_files
@@ -76,11 +81,24 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a Pitman-Yor model of the corpus, from which one seventh is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = fit_language_model(docs.where(~held_out), new_shared_folder(spark, "language-model"))
+    scores = score_documents(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item such that the document has 80% of the item's five-word shingles."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of those linked by a Jaccard similarity of 0.9 on three-word shingles."""
+    return similarity_components(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.9))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan every document into a new ledger, and give its counts of the base kinds of secret and all its spans."""
     found = scan_secrets(read_table(spark, data_dir, "documents"), new_shared_folder(spark, "secret-ledger"))
@@ -110,3 +128,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a grammar that has learned from the `training_labels`."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", F.size("clauses").alias("n_clauses"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels but for the fifth that is held out to measure accuracy."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return in_fold(5, 0)
