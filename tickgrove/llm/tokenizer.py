@@ -15,6 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
+from tickgrove.llm.rank_bpe import rank_encoding, unusual_texts
+
 # Ids are passed around as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
@@ -77,16 +79,20 @@ class Encoder:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
+        self._by_rank = rank_encoding(settings, self._library)
         self._restarts_at_spaces = _restarts_at_spaces(settings)
         self._after_space = _WordCache(lambda word: self._encode(" " + word), cache_words)
         self.longest_added_token = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
 
     def ids(self, texts: pa.Array) -> list[bytes]:
-        if not self._restarts_at_spaces:
-            return [self._encode(text) for text in texts.to_pylist()]
-        irregular = pc.match_substring_regex(texts, _OTHER_SPACE).to_pylist()
-        pieces = (_RESTART.split(text) if odd else text.split(" ") for text, odd in zip(texts.to_pylist(), irregular))
-        return [self._encode(words[0]) + b"".join(map(self._after_space.__getitem__, words[1:])) for words in pieces]
+        if not self._by_rank:
+            return self._word_by_word(texts)
+        unusual = unusual_texts(texts)
+        by_library = iter(self._word_by_word(texts.filter(unusual)))
+        return [
+            next(by_library) if is_unusual else self._by_rank.encode_to_numpy(text, allowed_special="all").tobytes()
+            for text, is_unusual in zip(texts.to_pylist(), unusual)
+        ]
 
     def head(self, text: str, chars: int) -> Encoding:
         """The first tokens of ``text``, with offsets, for at least ``chars`` characters."""
@@ -100,6 +106,13 @@ class Encoder:
         origin = restart.start() if restart else 0
         return self._library.encode(text[origin:], add_special_tokens=False), origin
 
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        if not self._restarts_at_spaces:
+            return [self._encode(text) for text in texts.to_pylist()]
+        irregular = pc.match_substring_regex(texts, _OTHER_SPACE).to_pylist()
+        pieces = (_RESTART.split(text) if odd else text.split(" ") for text, odd in zip(texts.to_pylist(), irregular))
+        return [self._encode(words[0]) + b"".join(map(self._after_space.__getitem__, words[1:])) for words in pieces]
+
     def _encode(self, text: str) -> bytes:
         return pack_ids(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
