@@ -19,14 +19,18 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickgrove.llm.batches import hashed_words, mix, run_starts
 
 # The most words that are broadcast. It decides how numbers travel, never which ones.
-FREQUENT_WORDS = 2**20
+FREQUENT_WORDS = 2**19
 
 CELL = pa.schema({"shard": pa.int64(), "kind": pa.string(), "size": pa.int64(), "rare": pa.list_(pa.int64()), "data": pa.binary()})
 
+# Gives a row of numbers for each of some codes.
+ValuesOf = Callable[[np.ndarray], np.ndarray]
+
 # No word is empty, so the empty word stands for the end of a text and for the context of its first word.
 _BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _FIRST_RARE = 2**23
@@ -120,42 +124,52 @@ def deal(kind: str, shards: int, contexts: np.ndarray, words: np.ndarray, values
         yield to_cell(int(shard[own[0]]), kind, contexts[own], words[own], values[own])
 
 
-def map_with_word_values(
-    cells: DataFrame,
-    keys: Sequence[str],
-    asking: str,
-    words: DataFrame,
-    unknown: Sequence[float],
-    codebook: Codebook,
-    function: Callable[[pa.Table, Callable[[np.ndarray], np.ndarray]], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Apply ``function(cells, values_of)`` to each group of cells.
-
-    ``values_of(codes)`` gives a row for each word of the cells of kind ``asking``: its columns in ``words`` after
-    ``word``, of which ``count`` is the first, or ``unknown`` if it is not there.
-    """
-    names = words.columns[1:]
-
-    def matrix(table: pa.Table) -> np.ndarray:
-        values = np.empty((table.num_rows + 1, len(names)))
-        for place, name in enumerate(names):
-            values[:-1, place] = table[name].to_numpy()
-        values[-1] = unknown
-        return values
-
-    frequent = cells.sparkSession.sparkContext.broadcast(matrix(codebook.frequent(words)))
+class WordValues:
+    """Numbers about words, for tasks that work on cells. Leaving its ``with`` block frees the broadcast.
 
-    def apply(group: pa.Table, answers: pa.Table) -> pa.Table:
-        rare_words, rare_values = pd.Index(answers["word"].to_numpy()), matrix(answers)
-
-        def values_of(codes: np.ndarray) -> np.ndarray:
-            values, is_rare = frequent.value.take(codes, axis=0, mode="clip"), codes < 0
-            values[is_rare] = rare_values[rare_words.get_indexer(codes[is_rare])]
-            return values
-
-        return function(group, values_of)
+    A word's numbers are its columns in ``words`` after ``word``, of which ``count`` is the first, or else ``unknown``.
+    """
 
-    asked = cells.where(F.col("kind") == asking).select(*(F.col(key).alias(key) for key in keys), F.explode("rare").alias("word"))
-    answers = asked.distinct().join(words.where(F.col("count") < codebook.least_count), "word")
-    return cells.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(apply, schema)
+    def __init__(self, words: DataFrame, unknown: Sequence[float], codebook: Codebook) -> None:
+        self._unknown, self._names = unknown, words.columns[1:]
+        self._rare = words.where(F.col("count") < codebook.least_count)
+        self._frequent = words.sparkSession.sparkContext.broadcast(_matrix(codebook.frequent(words), self._names, unknown))
+
+    def __enter__(self) -> WordValues:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._frequent.destroy()
+
+    def apply(
+        self,
+        cells: DataFrame,
+        keys: Sequence[str],
+        asking: str,
+        function: Callable[[pa.Table, ValuesOf], pa.Table],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """``function(cells, values_of)`` for each group of cells, which may ask about the words of one kind of cell."""
+        frequent, names, unknown = self._frequent, self._names, self._unknown
+
+        def with_answers(group: pa.Table, answers: pa.Table) -> pa.Table:
+            rare_words, rare_values = pd.Index(answers["word"].to_numpy()), _matrix(answers, names, unknown)
+
+            def values_of(codes: np.ndarray) -> np.ndarray:
+                values, is_rare = frequent.value.take(codes, axis=0, mode="clip"), codes < 0
+                values[is_rare] = rare_values[rare_words.get_indexer(codes[is_rare])]
+                return values
+
+            return function(group, values_of)
+
+        asked = cells.where(F.col("kind") == asking).select(*(F.col(key).alias(key) for key in keys), F.explode("rare").alias("word"))
+        answers = asked.distinct().join(self._rare, "word")
+        return cells.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(with_answers, schema)
+
+
+def _matrix(words: pa.Table, names: Sequence[str], last_row: Sequence[float]) -> np.ndarray:
+    values = np.empty((words.num_rows + 1, len(names)))
+    for place, name in enumerate(names):
+        values[:-1, place] = words[name].to_numpy()
+    values[-1] = last_row
+    return values

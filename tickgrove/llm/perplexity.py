@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -16,10 +16,11 @@ from tickgrove.llm.batches import run_starts, text_slices
 from tickgrove.llm.bigram_cells import (
     CELL,
     Codebook,
+    ValuesOf,
+    WordValues,
     cells_of,
     deal,
     from_cell,
-    map_with_word_values,
     pair_keys,
     text_tokens,
     unpack,
@@ -55,7 +56,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         pairs = model.pairs.join(parts, "shard").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
         both = tokens.unionByName(pairs, allowMissingColumns=True)
         turns = (both.where(F.col("shard") % _TURNS == turn) for turn in range(_TURNS))
-        scored = [scratch.save(_score_cells(turn, model, codebook).groupBy("row").agg(*sums)) for turn in turns]
+        with WordValues(model.words, model.unknown, codebook) as values:
+            scored = [scratch.save(_score_cells(turn, model, values).groupBy("row").agg(*sums)) for turn in turns]
         ids = dealt.select("first_row", F.posexplode("doc_ids").alias("place", "doc_id"))
         ids = ids.select((F.col("first_row") + F.col("place")).alias("row"), "doc_id")
         totals = reduce(DataFrame.unionByName, scored).groupBy("row").agg(*sums).join(ids, "row")
@@ -77,12 +79,12 @@ def _deal_tokens(docs: DataFrame, codebook: Codebook, shards: int) -> DataFrame:
     return numbered.mapInArrow(deal_slices, from_arrow_schema(_DEALT))
 
 
-def _score_cells(both: DataFrame, model: LanguageModel, codebook: Codebook) -> DataFrame:
+def _score_cells(both: DataFrame, model: LanguageModel, word_values: WordValues) -> DataFrame:
     """The sums of each row over its tokens in each shard."""
     settings, unigram_total = model.settings, model.tokens + model.vocabulary + 1
     backoffs, parents = slice(1, 1 + settings.samples), slice(1 + settings.samples, None)
 
-    def score(group: pa.Table, values_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    def score(group: pa.Table, values_of: ValuesOf) -> pa.Table:
         known_pairs, discounted = _discounted_counts(group, settings.discount)
         scored = []
         for cell in cells_of(group, _TOKENS):
@@ -102,7 +104,7 @@ def _score_cells(both: DataFrame, model: LanguageModel, codebook: Codebook) -> D
         return pa.Table.from_batches(scored).combine_chunks() if scored else pa.table({})
 
     schema = ", ".join(["row long", *map(" ".join, _SUMS.items())])
-    return map_with_word_values(both, ["shard", "part"], _TOKENS, model.words, model.unknown, codebook, score, schema)
+    return word_values.apply(both, ["shard", "part"], _TOKENS, score, schema)
 
 
 def _discounted_counts(group: pa.Table, discount: float) -> tuple[pd.Index, np.ndarray]:

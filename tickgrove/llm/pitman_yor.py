@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -25,10 +25,11 @@ from tickgrove.llm.bigram_cells import (
     CELL,
     FREQUENT_WORDS,
     Codebook,
+    ValuesOf,
+    WordValues,
     cells_of,
     deal,
     from_cell,
-    map_with_word_values,
     pack,
     pair_keys,
     text_tokens,
@@ -137,7 +138,7 @@ def fit_language_model(docs: DataFrame, folder: str, settings: PitmanYor = Pitma
         seating, kept = _Seating(settings, vocabulary, alone, tokens, tokens), []
         for sweep in range(settings.burn_in + settings.samples):
             seed = (settings.seed << 16) + 2 * sweep
-            swept = scratch.save(_reseat_contexts(pairs.where(F.col("kind") == REPEATED), seating, codebook, seed))
+            swept = _reseat_contexts(pairs.where(F.col("kind") == REPEATED), seating, codebook, seed, scratch)
             seating = _reseat_parent(swept, seating, singles, seed + 1, scratch)
             if sweep >= settings.burn_in:
                 write_table(swept.drop("sharers"), f"{folder}/pairs", "append", partition_by="kind")
@@ -192,11 +193,11 @@ def _count_pairs(texts: DataFrame, codebook: Codebook, shards: int) -> DataFrame
     return texts.mapInArrow(count, schema).groupBy("shard").applyInArrow(add_up, schema)
 
 
-def _reseat_contexts(repeated: DataFrame, seating: _Seating, codebook: Codebook, seed: int) -> DataFrame:
+def _reseat_contexts(repeated: DataFrame, seating: _Seating, codebook: Codebook, seed: int, scratch: Scratch) -> DataFrame:
     """Per shard, a cell of new table counts, and per word the ``sharers``: customers who joined an occupied table."""
     settings = seating.settings
 
-    def reseat(group: pa.Table, values_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    def reseat(group: pa.Table, values_of: ValuesOf) -> pa.Table:
         (cell,) = cells_of(group, REPEATED)
         contexts, dishes, customers = from_cell(cell)
         context_tables, parent = values_of(contexts)[:, 1], values_of(dishes)[:, 2]
@@ -218,8 +219,8 @@ def _reseat_contexts(repeated: DataFrame, seating: _Seating, codebook: Codebook,
         return seated.append_column("sharers", pa.ListArray.from_arrays([0, len(sums)], sums))
 
     parent = seating.parent_probability(F.col("parent_customers"), F.col("parent_tables"))
-    words = seating.words.select("word", "count", "tables", parent.alias("parent"))
-    return map_with_word_values(repeated, ["shard"], REPEATED, words, [0, 0, 0], codebook, reseat, from_arrow_schema(_SWEPT))
+    with WordValues(seating.words.select("word", "count", "tables", parent.alias("parent")), [0, 0, 0], codebook) as values:
+        return scratch.save(values.apply(repeated, ["shard"], REPEATED, reseat, from_arrow_schema(_SWEPT)))
 
 
 def _reseat_parent(swept: DataFrame, before: _Seating, singles: int, seed: int, scratch: Scratch) -> _Seating:
