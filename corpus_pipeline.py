@@ -42,7 +42,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     redacted = redact_secrets(docs, new_shared_folder(spark, "secret-ledger"))
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars")))
+    return redacted.withColumn(
+        "n_chars", F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    )
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,7 +29,10 @@ def test_signals_equal_a_plain_count(spark):
     nine = prose("nine", 9)
     rows += [*ODD_ROWS, (-1, f"{nine} {prose('tie', 42)} {nine}"), (-2, prose("tie", 20)), (-3, "a " * 50_000)]
     judged = judge_by_host(documents(spark, [(*row, None) for row in rows], SCHEMA))
-    assert multiset(judged.select("doc_id", *SIGNALS, "base_failed")) == multiset((doc_id, *plain_signals(text)) for doc_id, text in rows)
+    assert (
+        multiset(judged.select("doc_id", *SIGNALS, "base_failed"))
+        == multiset((doc_id, *plain_signals(text)) for doc_id, text in rows)
+    )
     assert judged.where("kept = base_failed OR host_failure_rate IS NOT NULL").isEmpty()
 
 

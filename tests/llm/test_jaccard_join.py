@@ -54,7 +54,9 @@ def tangled_corpus():
 
 @given(st.lists(st.sets(st.integers(0, 15), min_size=1), min_size=1, max_size=30))
 def test_a_tile_holds_the_size_of_every_intersection(sets):
-    overlaps = overlap_counts(np.array([column for row in sets for column in row]), np.array([len(row) for row in sets]))
+    overlaps = overlap_counts(
+        np.array([column for row in sets for column in row]), np.array([len(row) for row in sets])
+    )
     assert overlaps.tolist() == np.triu([[len(one & other) for other in sets] for one in sets], 1).tolist()
 
 

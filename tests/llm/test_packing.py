@@ -46,7 +46,10 @@ def test_sequences_hold_every_token_of_every_document(spark):
     for doc_id, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         cuts = [0, *range(len(ids), 0, -64)[::-1]]
-        expected += [(doc_id, n, start, end - start, pack_ids(ids[start:end])) for n, (start, end) in enumerate(zip(cuts, cuts[1:]))]
+        expected += [
+            (doc_id, n, start, end - start, pack_ids(ids[start:end]))
+            for n, (start, end) in enumerate(zip(cuts, cuts[1:]))
+        ]
     pieces = packed.collect()
     assert multiset(row[:5] for row in pieces) == multiset(expected)
     checked_fills(pieces, 64)
@@ -57,9 +60,14 @@ def test_sequences_hold_every_token_of_every_document(spark):
 def test_a_deep_tree_comes_close_to_packing_everything_at_once(spark, uncoalesced):
     rng = random.Random(0)
     rows = [(number, rng.randint(1, 30)) for number in range(2000)]
-    packed = pack_pieces(documents(spark, rows, "id long, length int"), 1000, PackingTree(partition_items=24, fan_in=4)).collect()
+    packed = (
+        pack_pieces(documents(spark, rows, "id long, length int"), 1000, PackingTree(partition_items=24, fan_in=4))
+        .collect()
+    )
     assert multiset((row.id, row.length, row.row) for row in packed) == multiset((*row, "extra") for row in rows)
-    assert len(checked_fills(packed, 1000)) <= 1.4 * len(plain_best_fit([length for _, length in rows], 1000)) < 2000 / 24
+    assert (
+        len(checked_fills(packed, 1000)) <= 1.4 * len(plain_best_fit([length for _, length in rows], 1000)) < 2000 / 24
+    )
 
 
 def test_bins_that_never_fill_do_not_pile_up_at_the_root(spark):

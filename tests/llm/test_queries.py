@@ -110,7 +110,9 @@ def test_packed_sequences(spark, sample_dir, texts):
 
 
 def test_toxicity_is_predicted_for_held_out_documents(spark, larger_dir):
-    labelled = queries.toxicity_scores(spark, larger_dir).join(spark.read.parquet(f"{larger_dir}/labels.parquet"), "doc_id")
+    labelled = queries.toxicity_scores(spark, larger_dir).join(
+        spark.read.parquet(f"{larger_dir}/labels.parquet"), "doc_id"
+    )
     outcomes = multiset(labelled.where("held_out").select("toxic", "predicted"))
     assert outcomes[1, 1] > 4 * (outcomes[1, 0] + outcomes[0, 1])
 

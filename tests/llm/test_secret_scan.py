@@ -24,7 +24,24 @@ def plain_spans(text):
 
 
 def test_spans_equal_those_of_a_plain_search(spark, tmp_path, either_join):
-    pieces = [ACCESS, ACCESS[:15], HEX, HEX[:31], "token", "API_key", "toKen", "to\u212aen", "secret", "=", ": ", '"', " ", "\n", "😀", "1234567"]
+    pieces = [
+        ACCESS,
+        ACCESS[:15],
+        HEX,
+        HEX[:31],
+        "token",
+        "API_key",
+        "toKen",
+        "to\u212aen",
+        "secret",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "\n",
+        "😀",
+        "1234567",
+    ]
     rng = random.Random(0)
     rows = [(number, "".join(rng.choices(pieces, k=rng.randrange(60)))) for number in range(300)]
     rows += [*ODD_ROWS, (None, HEX), (None, HEX), (-1, "token=secret = abcdefghij"), (-2, f"é {ACCESS} " * 20_000)]
@@ -47,7 +64,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     history = frame(spark, VERSIONS, [*history, ("b.py", 3, "token=abcde")])
     assert ledger.scan(history) == 3
     leaks = [("a.py", 1), ("copy.py", 2), ("a.py", 3)]
-    assert multiset(ledger.with_findings(history).where("size(findings) > 0").select("path", "version")) == multiset(leaks)
+    assert (
+        multiset(ledger.with_findings(history).where("size(findings) > 0").select("path", "version")) == multiset(leaks)
+    )
 
     stricter = BlobLedger(spark, str(tmp_path), [replace(BASE_RULES[0], min_length=5), *BASE_RULES[1:]])
     assert stricter.scan(history) == 3

@@ -16,8 +16,42 @@ from tickgrove.llm.tokenizer import Encoder, pack_ids, tokenizer_file
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 # Pieces whose encoding depends on what stands beside them.
-AWKWARD = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u180e", "\x1c", "\x85", "'", "'ll", "s", "the", "ΟΔΟΣ", "İ", "e", "\u0301", "\u0323"]
-AWKWARD += ["<|endoftext|>", "<|startoftext|>", "<|", "!!", "7", "2025", "😀", "漢字", "\u1100", "\u1161", "\u11a8", "ﬁ", "\u212b", "\0"]
+AWKWARD = [
+    " ",
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    "\u00a0",
+    "\u180e",
+    "\x1c",
+    "\x85",
+    "'",
+    "'ll",
+    "s",
+    "the",
+    "ΟΔΟΣ",
+    "İ",
+    "e",
+    "\u0301",
+    "\u0323",
+]
+AWKWARD += [
+    "<|endoftext|>",
+    "<|startoftext|>",
+    "<|",
+    "!!",
+    "7",
+    "2025",
+    "😀",
+    "漢字",
+    "\u1100",
+    "\u1161",
+    "\u11a8",
+    "ﬁ",
+    "\u212b",
+    "\0",
+]
 
 
 @cache
@@ -59,7 +93,9 @@ def test_spliced_counts_equal_those_of_whole_texts(spark, name):
 
 def test_overlaps_widen_only_for_documents_that_do_not_align(spark, nothing_is_small):
     words = prose("around", 1500)
-    rows = [(1, words), (2, f"{words} {'ab' * 150} {words}"), (3, "ab" * 1500), (4, "e" + "\u0301" * 2000 + "\u0323 end")]
+    rows = [
+        (1, words), (2, f"{words} {'ab' * 150} {words}"), (3, "ab" * 1500), (4, "e" + "\u0301" * 2000 + "\u0323 end")
+    ]
     counts = sorted(count_tokens(documents(spark, rows), tokenizer_file(NAMES[0]), 128, 32).collect())
     assert [row.n_tokens for row in counts] == [len(whole_ids(NAMES[0], text)) for _, text in rows]
     assert [(row.overlap_chars, row.n_chunks > 1) for row in counts[:3]] == [(32, True), (256, True), (2048, False)]

@@ -17,7 +17,9 @@ MATCHER = ClauseMatcher(compose_grammar(), Lexicon({"idiot": 1.0}, {"grum": 0.5}
 @given(st.text("ab"))
 def test_a_composition_does_what_its_parts_do_in_turn(symbols):
     delay = Transducer.tabulate("a", lambda last, symbol: (symbol, last, 2.0 if symbol == last else 1.0), "ab")
-    count = Transducer.tabulate(0, lambda seen, symbol: ((seen + (symbol == "b")) % 3, "ab"[seen == 2], seen + 1.0), "ab")
+    count = Transducer.tabulate(
+        0, lambda seen, symbol: ((seen + (symbol == "b")) % 3, "ab"[seen == 2], seen + 1.0), "ab"
+    )
     between = list(delay.transduce(symbols))
     in_turn = zip(between, count.transduce(symbol for symbol, _ in between))
     assert list(delay.compose(count).transduce(symbols)) == [(output, one * two) for (_, one), (output, two) in in_turn]
@@ -65,7 +67,11 @@ def test_unseen_forms_of_a_learned_stem_are_caught_but_not_the_words_around_it(s
         return f"{prose(seed, 40)} zork{rng.randrange(10**6)}. {prose(-seed, 40)} zork{rng.randrange(10**6)}"
 
     copied = f"{abusive(1)} bystander"
-    toxic = [abusive(seed) for seed in range(2, 40)] + [copied] * 50 + [f"{edited(copied, seed, 1)} zorky" for seed in range(50)]
+    toxic = (
+        [abusive(seed) for seed in range(2, 40)]
+        + [copied] * 50
+        + [f"{edited(copied, seed, 1)} zorky" for seed in range(50)]
+    )
     rows = [*enumerate(toxic + [prose(seed, 80) for seed in range(100, 500)]), *ODD_ROWS]
     labels = [(number, int(number < len(toxic))) for number in range(530)] + [(0, 0), (None, 1), (900, 0), (903, None)]
     model = fit_toxicity(documents(spark, rows), documents(spark, labels, "doc_id long, toxic int"))

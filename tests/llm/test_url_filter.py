@@ -12,9 +12,14 @@ PAGES, RULES = "page_id long, url string", "host string, path string, verdict st
 
 
 def test_a_cascade_is_exact_over_its_universe_though_its_first_level_is_not(spark):
-    universe = spark.range(100_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 20 == 0).alias("listed"))
+    universe = spark.range(100_000).select(
+        F.col("id").cast("string").alias("key"), (F.col("id") % 20 == 0).alias("listed")
+    )
     cascade = build_cascade(universe.where("listed"), universe)
-    wrong = [F.count_if(test(F.col("key")) != F.col("listed")) for test in (cascade.contains, cascade.levels[0].might_contain)]
+    wrong = [
+        F.count_if(test(F.col("key")) != F.col("listed"))
+        for test in (cascade.contains, cascade.levels[0].might_contain)
+    ]
     by_cascade, by_first_level = universe.agg(*wrong).first()
     assert by_cascade == 0 < by_first_level and len(cascade.levels) > 2
     assert sum(64 * len(level.words) for level in cascade.levels) < 16 * 5000
@@ -54,7 +59,9 @@ def test_many_rules_give_the_verdicts_of_a_plain_search_without_a_join(spark, ru
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         expected.append((number, host, path, best and "".join(best), rules.get(best, "block")))
     pages = frame(spark, PAGES, [(number, f"https://{host}{path}") for number, (host, path) in enumerate(urls)])
-    judged = judge_urls(pages, frame(spark, RULES, [(*rule, verdict) for rule, verdict in rules.items()]), "block", rules_per_pass)
+    judged = judge_urls(
+        pages, frame(spark, RULES, [(*rule, verdict) for rule, verdict in rules.items()]), "block", rules_per_pass
+    )
     assert multiset(judged) == multiset(expected)
     assert "Join" not in judged._jdf.queryExecution().executedPlan().toString()
 

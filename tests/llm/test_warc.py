@@ -43,7 +43,9 @@ def test_the_smallest_id_responds_and_every_record_has_its_full_payload(archive)
     fields = [header_field(F.col("header"), name) for name in (PAGE_ID, "WARC-Type", REFERS_TO_PAGE)]
     revisits = [(page, "revisit", "3", SHARED) for page in ("7", "3", None)]
     responses = [(str(page), "response", None, html or "") for page, _, html in (PAGES[1], *PAGES[4:])]
-    assert multiset(archive.records().select(*fields, F.col("payload").cast("string"))) == multiset(revisits + responses)
+    assert (
+        multiset(archive.records().select(*fields, F.col("payload").cast("string"))) == multiset(revisits + responses)
+    )
 
 
 def test_each_payload_is_stored_once_under_its_digest(archive):
@@ -66,7 +68,8 @@ def test_records_come_back_byte_for_byte_through_files_and_a_second_archive(spar
 
 def test_foreign_records_keep_their_exact_headers_and_add_no_known_payload(spark, tmp_path):
     # A record made up for the test, with unusual spacing and a wrong digest.
-    record = b"WARC/1.0\r\nwarc-type:\tresource \r\nWARC-Payload-Digest: sha1:WRONG\r\ncontent-length:3\r\n\r\n\xff\0\n\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type:\tresource \r\nWARC-Payload-Digest: sha1:WRONG\r\n"
+    record += b"content-length:3\r\n\r\n\xff\0\n\r\n\r\n"
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "one.warc").write_bytes(record)
     archive = WarcArchive(spark, str(tmp_path / "archive"))

@@ -26,7 +26,9 @@ from tickgrove.llm.batches import hashed_words, mix, run_starts
 # The most words that are broadcast. It decides how numbers travel, never which ones.
 FREQUENT_WORDS = 2**19
 
-CELL = pa.schema({"shard": pa.int64(), "kind": pa.string(), "size": pa.int64(), "rare": pa.list_(pa.int64()), "data": pa.binary()})
+CELL = pa.schema(
+    {"shard": pa.int64(), "kind": pa.string(), "size": pa.int64(), "rare": pa.list_(pa.int64()), "data": pa.binary()}
+)
 
 # Gives a row of numbers for each of some codes.
 ValuesOf = Callable[[np.ndarray], np.ndarray]
@@ -52,7 +54,9 @@ def pack(*columns: np.ndarray) -> bytes:
 
 def unpack(data: bytes, columns: int, size: int) -> np.ndarray:
     values = np.zeros((columns * size, 8), np.uint8)
-    for place, plane in enumerate(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, max(columns * size, 1))):
+    for place, plane in enumerate(
+        np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, max(columns * size, 1))
+    ):
         values[:, place] = plane
     return values.view("<i8").reshape(columns, size)
 
@@ -71,17 +75,25 @@ class Codebook:
     """
 
     def __init__(self, words: DataFrame, frequent_words: int = FREQUENT_WORDS) -> None:
-        levels = words.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count").alias("least"), F.count("*").alias("words"))
+        levels = words.groupBy(F.floor(4 * F.log2("count"))).agg(
+            F.min("count").alias("least"), F.count("*").alias("words")
+        )
         self.least_count, admitted = 2**63 - 1, 0
         for level in sorted(levels.collect(), reverse=True):
             admitted += level.words
             if admitted <= min(frequent_words, _FIRST_RARE):
                 self.least_count = level.least
-        self._ranked = words.sparkSession.sparkContext.broadcast(pd.Index(self.frequent(words.select("word", "count"))["word"].to_numpy()))
+        self._ranked = words.sparkSession.sparkContext.broadcast(
+            pd.Index(self.frequent(words.select("word", "count"))["word"].to_numpy())
+        )
 
     def frequent(self, words: DataFrame) -> pa.Table:
         """The rows of the frequent words, by rank."""
-        return words.where(F.col("count") >= self.least_count).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        return (
+            words.where(F.col("count") >= self.least_count)
+            .toArrow()
+            .sort_by([("count", "descending"), ("word", "ascending")])
+        )
 
     def encode(self, words: np.ndarray) -> np.ndarray:
         ranks = self._ranked.value.get_indexer(words)
@@ -133,7 +145,9 @@ class WordValues:
     def __init__(self, words: DataFrame, unknown: Sequence[float], codebook: Codebook) -> None:
         self._unknown, self._names = unknown, words.columns[1:]
         self._rare = words.where(F.col("count") < codebook.least_count)
-        self._frequent = words.sparkSession.sparkContext.broadcast(_matrix(codebook.frequent(words), self._names, unknown))
+        self._frequent = words.sparkSession.sparkContext.broadcast(
+            _matrix(codebook.frequent(words), self._names, unknown)
+        )
 
     def __enter__(self) -> WordValues:
         return self
@@ -162,7 +176,9 @@ class WordValues:
 
             return function(group, values_of)
 
-        asked = cells.where(F.col("kind") == asking).select(*(F.col(key).alias(key) for key in keys), F.explode("rare").alias("word"))
+        asked = cells.where(F.col("kind") == asking).select(
+            *(F.col(key).alias(key) for key in keys), F.explode("rare").alias("word")
+        )
         answers = asked.distinct().join(self._rare, "word")
         return cells.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(with_answers, schema)
 

@@ -108,7 +108,7 @@ class Lexicon:
 
 
 class ClauseMatcher:
-    """Runs the grammar over the clauses of a text. One with neither an insult nor violence can't match and is skipped."""
+    """Runs the grammar over a text's clauses, skipping those that can't match for lack of an insult or violence."""
 
     def __init__(self, grammar: Transducer, lexicon: Lexicon) -> None:
         self._grammar, self._lexicon = grammar, lexicon

@@ -31,7 +31,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, from its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_least_parents(edges), "node").select(moved.alias("node"), F.col("least").alias("parent")).distinct()
+    return (
+        edges.join(_least_parents(edges), "node").select(moved.alias("node"), F.col("least").alias("parent")).distinct()
+    )
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -73,7 +73,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, settings: Containment
 def decontaminate(docs: DataFrame, items: DataFrame, settings: Containment = Containment()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that contain no item."""
     with scratch_space(docs.sparkSession) as scratch:
-        leaked = broadcast_if_small(scratch.result(_matches(docs, items, settings, scratch).select("content").distinct()))
+        leaked = broadcast_if_small(
+            scratch.result(_matches(docs, items, settings, scratch).select("content").distinct())
+        )
     return docs.join(leaked, content_digest(whole_text()) == leaked["content"], "left_anti")
 
 
@@ -117,7 +119,12 @@ def _signed_items(items: DataFrame, settings: Containment) -> DataFrame:
         .select("item_id", _words().alias("words"))
         .where(F.size("words") >= max(settings.min_item_words, 1))
         .withColumn("width", F.least(F.size("words"), F.lit(settings.shingle_words)))
-        .select(F.monotonically_increasing_id().alias("item"), "item_id", "width", _shingles(F.col("words")).alias("shingles"))
+        .select(
+            F.monotonically_increasing_id().alias("item"),
+            "item_id",
+            "width",
+            _shingles(F.col("words")).alias("shingles"),
+        )
         .withColumn("size", F.size("shingles"))
         .withColumn("upper_bound", F.pow(4, F.ceil(F.log2(size) / 2)).cast("long"))
         .withColumn("signature", F.slice(F.sort_array(hashes), 1, settings.signature_length(upper_bound)))
@@ -138,11 +145,18 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: Containment, scrat
         texts.select("content", _words().alias("words"))
         .select("content", words, F.explode(widths).alias("width"))
         .select("content", words, width, F.explode(one_to(F.size(words) - width + 1)).alias("start"))
-        .select("content", width, F.xxhash64(F.slice(words, F.col("start"), width)).alias("hash"), F.size(words).alias("n_words"))
+        .select(
+            "content",
+            width,
+            F.xxhash64(F.slice(words, F.col("start"), width)).alias("hash"),
+            F.size(words).alias("n_words"),
+        )
     )
     signed_for = [
         F.when(
-            (width == partition.width) & (F.col("hash") <= partition.cutoff) & (F.col("n_words") >= partition.least_shingles),
+            (width == partition.width)
+            & (F.col("hash") <= partition.cutoff)
+            & (F.col("n_words") >= partition.least_shingles),
             partition.upper_bound,
         )
         for partition in partitions

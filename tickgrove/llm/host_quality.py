@@ -144,7 +144,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        gains = F.transform(
+            starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(hashes: Column) -> Column:

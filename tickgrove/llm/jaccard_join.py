@@ -108,10 +108,14 @@ class _Product:
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
         self._similarity, self._scratch = similarity, scratch
         texts = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), whole_text().alias("text"))
-        self._sets = scratch.save(_incidence_rows(texts, similarity.shingle_words, 1 - similarity.threshold + _SCREEN_MARGIN))
+        self._sets = scratch.save(
+            _incidence_rows(texts, similarity.shingle_words, 1 - similarity.threshold + _SCREEN_MARGIN)
+        )
         linkable = texts.join(broadcast_if_small(scratch.save(self._linkable_texts())), "text_key", "left_semi")
         matrix = _incidence_rows(linkable, similarity.shingle_words, 1).dropDuplicates(["digest"])
-        self._matrix = scratch.save(matrix.select(F.monotonically_increasing_id().alias("row"), "digest", "size", "columns"))
+        self._matrix = scratch.save(
+            matrix.select(F.monotonically_increasing_id().alias("row"), "digest", "size", "columns")
+        )
         self._prefixes = scratch.save(self._prefix_entries())
         self._blocks = scratch.save(self._row_blocks())
 
@@ -125,21 +129,31 @@ class _Product:
 
         own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
         group = F.coalesce(F.col("component").cast("string").cast("binary"), "digest").alias("group")
-        rows = self._sets.join(broadcast_if_small(components), "digest", "left").select("doc_id", "text_key", "size", group)
-        groups = rows.where("size > 0").groupBy("group").agg(F.min(own).alias("first"), F.count("*").alias("component_size"))
+        rows = self._sets.join(broadcast_if_small(components), "digest", "left").select(
+            "doc_id", "text_key", "size", group
+        )
+        groups = (
+            rows.where("size > 0").groupBy("group").agg(F.min(own).alias("first"), F.count("*").alias("component_size"))
+        )
         joined = rows.join(splittable(groups), "group", "left")
-        return joined.withColumns({"first": F.coalesce("first", own), "component_size": F.coalesce("component_size", F.lit(1))})
+        return joined.withColumns(
+            {"first": F.coalesce("first", own), "component_size": F.coalesce("component_size", F.lit(1))}
+        )
 
     def pairs(self) -> tuple[DataFrame, DataFrame]:
         classes = self._scratch.save(self._sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id")))
-        members = self._sets.join(classes, "digest", "left").select("doc_id", F.coalesce("id", "doc_id").alias("class_id"))
+        members = self._sets.join(classes, "digest", "left").select(
+            "doc_id", F.coalesce("id", "doc_id").alias("class_id")
+        )
         tiles = self._blocks.select(F.col("block").alias("tile"), "row")
         tiles = tiles.unionByName(self._other_tiles(self._blocks.withColumn("component", F.col("block"))))
         named = self._matrix.join(classes, "digest").select("row", "id", "size")
         links = self._multiply(tiles, spanning=False).distinct().join(named, "row")
         links = links.join(named.toDF("other", "other_id", "other_size"), "other").select(
             F.least("id", "other_id").alias("class_id"),
-            F.when(F.col("id").isNotNull() & F.col("other_id").isNotNull(), F.greatest("id", "other_id")).alias("other_class_id"),
+            F.when(
+                F.col("id").isNotNull() & F.col("other_id").isNotNull(), F.greatest("id", "other_id")
+            ).alias("other_class_id"),
             "overlap",
             (F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))).alias("jaccard"),
         )
@@ -161,7 +175,9 @@ class _Product:
         shared = entries.groupBy("column").count().where("count > 1")
         rest = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "column")).cast("long")
         top, bottom = self._similarity.fraction.as_integer_ratio()
-        prefixes = entries.join(splittable(shared), "column").withColumn("rest", rest).where(self._is_enough(F.col("rest")))
+        prefixes = (
+            entries.join(splittable(shared), "column").withColumn("rest", rest).where(self._is_enough(F.col("rest")))
+        )
         return prefixes.select(
             "column",
             "row",
@@ -173,10 +189,15 @@ class _Product:
     def _row_blocks(self) -> DataFrame:
         """``row, anchor, block, cross_block``. A row's anchor is the row with the fewest own columns that it meets.
 
-        Rows with one anchor are likely to link. If they fill several blocks, they are dealt out twice in different ways.
+        Rows with one anchor are likely to link. If they fill several blocks, they are dealt out twice in different
+        ways.
         """
         anchors = self._prefixes.groupBy("column").agg(F.min(F.struct("own", "row")).alias("anchor"))
-        rows = self._prefixes.join(splittable(anchors), "column").groupBy("row", "size").agg(F.min("anchor")["row"].alias("anchor"))
+        rows = (
+            self._prefixes.join(splittable(anchors), "column")
+            .groupBy("row", "size")
+            .agg(F.min("anchor")["row"].alias("anchor"))
+        )
         rows = self._scratch.save(rows)
         load = F.greatest(F.col("size") / self._similarity.block_entries, F.lit(1 / self._similarity.block_rows))
         groups = rows.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("blocks"))
@@ -198,7 +219,9 @@ class _Product:
 
         A column is summarised per block before it is paired, and its largest component is never paired with itself.
         """
-        entries = self._prefixes.join(broadcast_if_small(self._scratch.save(blocks.select("row", "block", "component"))), "row")
+        entries = self._prefixes.join(
+            broadcast_if_small(self._scratch.save(blocks.select("row", "block", "component"))), "row"
+        )
         largest = (
             entries.groupBy("column", "component")
             .count()
@@ -226,7 +249,7 @@ class _Product:
         return met.groupBy(tile).agg(rows.alias("rows")).select("tile", F.explode("rows").alias("row"))
 
     def _multiply(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links ``row, other, overlap`` within each tile; if ``spanning``, only pairs that connect the same rows."""
+        """The links ``row, other, overlap`` of each tile; if ``spanning``, just enough to connect the same rows."""
         threshold = self._similarity.fraction
 
         def multiply(tile: pa.Table) -> pa.Table:
@@ -268,7 +291,9 @@ def _incidence_rows(texts: DataFrame, shingle_words: int, share: float) -> DataF
                     "text_key": batch["text_key"],
                     "digest": [xxhash.xxh3_128_digest(columns.tobytes()) for columns in sets],
                     "size": [len(columns) for columns in sets],
-                    "columns": as_lists(np.concatenate(kept).view(np.int64), np.array([len(columns) for columns in kept])),
+                    "columns": as_lists(
+                        np.concatenate(kept).view(np.int64), np.array([len(columns) for columns in kept])
+                    ),
                 }
             )
 

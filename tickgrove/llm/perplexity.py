@@ -61,7 +61,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         ids = dealt.select("first_row", F.posexplode("doc_ids").alias("place", "doc_id"))
         ids = ids.select((F.col("first_row") + F.col("place")).alias("row"), "doc_id")
         totals = reduce(DataFrame.unionByName, scored).groupBy("row").agg(*sums).join(ids, "row")
-        return scratch.result(totals.select("doc_id", *_SUMS, F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")))
+        return scratch.result(
+            totals.select("doc_id", *_SUMS, F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"))
+        )
 
 
 def _deal_tokens(docs: DataFrame, codebook: Codebook, shards: int) -> DataFrame:
@@ -73,7 +75,9 @@ def _deal_tokens(docs: DataFrame, codebook: Codebook, shards: int) -> DataFrame:
             codes = codebook.encode(words)[tokens]
             dealt = deal(_TOKENS, shards, np.roll(codes, 1), codes, np.repeat(np.arange(len(lengths)), lengths))
             ids = {"kind": _DOCUMENTS, "doc_ids": batch["doc_id"].to_pylist()}
-            yield pa.RecordBatch.from_pylist([{**cell, "first_row": batch["row"][0].as_py()} for cell in (ids, *dealt)], _DEALT)
+            yield pa.RecordBatch.from_pylist(
+                [{**cell, "first_row": batch["row"][0].as_py()} for cell in (ids, *dealt)], _DEALT
+            )
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
     return numbered.mapInArrow(deal_slices, from_arrow_schema(_DEALT))

@@ -134,7 +134,9 @@ def fit_language_model(docs: DataFrame, folder: str, settings: PitmanYor = Pitma
         pairs = _read_pairs(spark, folder)
 
         # At first every customer sits alone.
-        alone = counts.where("count > 1").withColumns(dict.fromkeys(["tables", "parent_customers", "parent_tables"], F.col("count")))
+        alone = counts.where("count > 1").withColumns(
+            dict.fromkeys(["tables", "parent_customers", "parent_tables"], F.col("count"))
+        )
         seating, kept = _Seating(settings, vocabulary, alone, tokens, tokens), []
         for sweep in range(settings.burn_in + settings.samples):
             seed = (settings.seed << 16) + 2 * sweep
@@ -146,7 +148,9 @@ def fit_language_model(docs: DataFrame, folder: str, settings: PitmanYor = Pitma
         write_table(_word_table(counts, kept), f"{folder}/words")
 
     unknown = [0, *(1 for _ in kept), *(seating.parent_probability(0, 0) for seating in kept)]
-    summary = {"settings": asdict(settings), "tokens": tokens, "vocabulary": vocabulary, "shards": shards, "unknown": unknown}
+    summary = {
+        "settings": asdict(settings), "tokens": tokens, "vocabulary": vocabulary, "shards": shards, "unknown": unknown
+    }
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(summary))).write.text(f"{folder}/summary")
     return LanguageModel.load(spark, folder)
 
@@ -193,7 +197,9 @@ def _count_pairs(texts: DataFrame, codebook: Codebook, shards: int) -> DataFrame
     return texts.mapInArrow(count, schema).groupBy("shard").applyInArrow(add_up, schema)
 
 
-def _reseat_contexts(repeated: DataFrame, seating: _Seating, codebook: Codebook, seed: int, scratch: Scratch) -> DataFrame:
+def _reseat_contexts(
+    repeated: DataFrame, seating: _Seating, codebook: Codebook, seed: int, scratch: Scratch
+) -> DataFrame:
     """Per shard, a cell of new table counts, and per word the ``sharers``: customers who joined an occupied table."""
     settings = seating.settings
 
@@ -219,12 +225,14 @@ def _reseat_contexts(repeated: DataFrame, seating: _Seating, codebook: Codebook,
         return seated.append_column("sharers", pa.ListArray.from_arrays([0, len(sums)], sums))
 
     parent = seating.parent_probability(F.col("parent_customers"), F.col("parent_tables"))
-    with WordValues(seating.words.select("word", "count", "tables", parent.alias("parent")), [0, 0, 0], codebook) as values:
+    with WordValues(
+        seating.words.select("word", "count", "tables", parent.alias("parent")), [0, 0, 0], codebook
+    ) as values:
         return scratch.save(values.apply(repeated, ["shard"], REPEATED, reseat, from_arrow_schema(_SWEPT)))
 
 
 def _reseat_parent(swept: DataFrame, before: _Seating, singles: int, seed: int, scratch: Scratch) -> _Seating:
-    """Every token is once a dish and once a context, so a word's tables in either role are its count less the sharers."""
+    """A token is once a dish and once a context, so a word's tables in either role are its count less the sharers."""
     settings = before.settings
     tables = np.array([max(before.parent_tables, 1)])
     appetite = draw_appetites(tables, settings.parent_discount, settings.parent_concentration, np.array([0]), seed)[0]
@@ -232,7 +240,11 @@ def _reseat_parent(swept: DataFrame, before: _Seating, singles: int, seed: int,
 
     @F.arrow_udf("long")
     def parent_tables(words: pa.Array, customers: pa.Array) -> pa.Array:
-        return pa.array(draw_tables(customers.to_numpy(), np.full(len(words), rate), settings.parent_discount, words.to_numpy(), seed))
+        return pa.array(
+            draw_tables(
+                customers.to_numpy(), np.full(len(words), rate), settings.parent_discount, words.to_numpy(), seed
+            )
+        )
 
     def less(sharers: str) -> Column:
         return F.sum("count") - F.coalesce(F.sum(sharers), F.lit(0))
@@ -241,7 +253,9 @@ def _reseat_parent(swept: DataFrame, before: _Seating, singles: int, seed: int,
         before.words.select("word", "count")
         .unionByName(swept.select(F.inline("sharers")), allowMissingColumns=True)
         .groupBy("word")
-        .agg(F.sum("count").alias("count"), less("as_context").alias("tables"), less("as_dish").alias("parent_customers"))
+        .agg(
+            F.sum("count").alias("count"), less("as_context").alias("tables"), less("as_dish").alias("parent_customers")
+        )
         .withColumn("parent_tables", parent_tables("word", "parent_customers"))
     )
     totals = words.agg(F.sum("parent_customers"), F.sum("parent_tables")).first()
@@ -257,8 +271,14 @@ def _word_table(counts: DataFrame, kept: list[_Seating]) -> DataFrame:
     samples = (seating.words.drop("count").alias(f"sample_{sample}") for sample, seating in enumerate(kept))
     backoffs, parents = [], []
     for sample, seating in enumerate(kept):
-        backoff = (settings.concentration + settings.discount * seated(sample, "tables")) / (settings.concentration + F.col("count"))
+        backoff = (
+            (settings.concentration + settings.discount * seated(sample, "tables"))
+            / (settings.concentration + F.col("count"))
+        )
         parent = seating.parent_probability(seated(sample, "parent_customers"), seated(sample, "parent_tables"))
         backoffs.append(backoff.alias(f"backoff_{sample}"))
         parents.append(parent.alias(f"parent_{sample}"))
-    return reduce(lambda words, more: words.join(more, "word", "left"), samples, counts).select("word", "count", *backoffs, *parents)
+    return (
+        reduce(lambda words, more: words.join(more, "word", "left"), samples, counts)
+        .select("word", "count", *backoffs, *parents)
+    )

@@ -85,8 +85,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a Pitman-Yor model of the corpus, from which one seventh is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
     model = fit_language_model(docs.where(~held_out), new_shared_folder(spark, "language-model"))
-    scores = score_documents(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    scores = score_documents(docs, model).withColumns(
+        {"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")}
+    )
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(findings, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return found.select(
         "doc_id",
@@ -134,7 +140,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a grammar that has learned from the `training_labels`."""
     docs = read_table(spark, data_dir, "documents")
     scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
-    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", F.size("clauses").alias("n_clauses"))
+    return scores.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", "predicted", F.size("clauses").alias("n_clauses")
+    )
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

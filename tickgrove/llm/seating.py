@@ -21,7 +21,9 @@ from tickgrove.llm.batches import mix
 TABULATED_CUSTOMERS = 512
 
 
-def draw_appetites(tables: np.ndarray, discount: float, concentration: float, keys: np.ndarray, seed: int) -> np.ndarray:
+def draw_appetites(
+    tables: np.ndarray, discount: float, concentration: float, keys: np.ndarray, seed: int
+) -> np.ndarray:
     """The auxiliary variable of restaurants with at least one table, by Marsaglia and Tsang's gamma sampler."""
     shape = concentration / discount + tables - 1 / 3
     appetites, waiting = np.empty(len(keys)), np.arange(len(keys))
@@ -31,7 +33,9 @@ def draw_appetites(tables: np.ndarray, discount: float, concentration: float, ke
         normal, scale = _normal(keys[waiting], seed, stream), shape[waiting]
         cube = np.maximum(1 + normal / np.sqrt(9 * scale), 1e-100) ** 3
         appetites[waiting] = discount * scale * cube
-        waiting = waiting[np.log(_uniform(keys[waiting], seed, stream + 2)) >= normal**2 / 2 + scale * (1 - cube + np.log(cube))]
+        waiting = waiting[
+            np.log(_uniform(keys[waiting], seed, stream + 2)) >= normal**2 / 2 + scale * (1 - cube + np.log(cube))
+        ]
 
 
 def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, keys: np.ndarray, seed: int) -> np.ndarray:
@@ -45,7 +49,9 @@ def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, keys:
         tables[dishes] += (cumulative < cumulative[:, -1:] * _uniform(keys[dishes], seed, 0)[:, None]).sum(axis=1)
     crowded = np.flatnonzero(customers > TABULATED_CUSTOMERS)
     mean, variance = table_moments(customers[crowded], rates[crowded], discount)
-    tables[crowded] = np.clip(np.rint(mean + np.sqrt(variance) * _normal(keys[crowded], seed, 0)), 1, customers[crowded])
+    tables[crowded] = np.clip(
+        np.rint(mean + np.sqrt(variance) * _normal(keys[crowded], seed, 0)), 1, customers[crowded]
+    )
     return tables
 
 

@@ -66,7 +66,9 @@ class BlobLedger:
         found = broadcast_if_small(found)
         joined = versions.join(found, content_digest(whole_text()) == found["blob"], "left")
         findings = F.coalesce(F.from_json(found["listed"], _FINDINGS), F.array().cast(_FINDINGS))
-        return joined.select(versions["*"], findings.alias(name)).drop(*([versions[name]] if name in versions.columns else []))
+        return joined.select(versions["*"], findings.alias(name)).drop(
+            *([versions[name]] if name in versions.columns else [])
+        )
 
     @property
     def _versions(self) -> list[str]:
@@ -124,9 +126,13 @@ def _matches(text: Column, rule: Rule) -> Column:
 
     def measured(part: Column) -> Column:
         counts = F.length(part["group"]) >= rule.min_length
-        return F.struct(F.length(part["before"]).alias("gap"), F.length(part["whole"]).alias("length"), counts.alias("counts"))
+        return F.struct(
+            F.length(part["before"]).alias("gap"), F.length(part["whole"]).alias("length"), counts.alias("counts")
+        )
 
-    return F.when(text.rlike(rule.pattern), F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), measured))
+    return F.when(
+        text.rlike(rule.pattern), F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), measured)
+    )
 
 
 def _redacted(text: Column, findings: Column) -> Column:

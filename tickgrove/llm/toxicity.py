@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgrove.llm.clause_grammar import KNOWN_INSULTS, LONGEST_STEM, SHORTEST_STEM, ClauseMatcher, Lexicon, compose_grammar
+from tickgrove.llm.clause_grammar import (
+    KNOWN_INSULTS,
+    LONGEST_STEM,
+    SHORTEST_STEM,
+    ClauseMatcher,
+    Lexicon,
+    compose_grammar,
+)
 from tickgrove.llm.scratch import Scratch, broadcast_if_small, scratch_space
 from tickgrove.llm.text import whole_text
 from tickgrove.operators.keyed import top_rows
@@ -57,7 +64,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS)
     """
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.bool_or(F.col("toxic") != 0).alias("toxic"))
     with scratch_space(docs.sparkSession) as scratch:
-        labelled = docs.select("doc_id", whole_text().alias("text")).join(broadcast_if_small(scratch.save(labels)), "doc_id")
+        labelled = docs.select("doc_id", whole_text().alias("text")).join(
+            broadcast_if_small(scratch.save(labels)), "doc_id"
+        )
         min_hashes = F.slice(F.sort_array(F.transform(_distinct_words(), lambda word: F.xxhash64(word))), 1, 3)
         distinct = labelled.groupBy(F.xxhash64(min_hashes), "toxic").agg(F.min("text").alias("text"))
         examples = scratch.save(distinct.select(F.monotonically_increasing_id().alias("example"), "toxic", "text"))
@@ -71,7 +80,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     ``predicted`` is 1 from a score of 0.5 on. ``clauses`` lists the ``start, end, weight`` of every matched clause, in
     code points. A null or empty text scores like any other that has no such clause.
     """
-    matched = docs.select("doc_id", whole_text().alias("text")).withColumn("clauses", _clauses(model.lexicon, F.col("text")))
+    matched = docs.select("doc_id", whole_text().alias("text")).withColumn(
+        "clauses", _clauses(model.lexicon, F.col("text"))
+    )
     score = model.score(F.col("clauses"), F.col("text"))
     return matched.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "clauses")
 
@@ -110,22 +121,30 @@ def _learn_lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> Lex
     then votes for the terms of its two most suspect words, which leaves out words that merely keep bad company.
     """
     totals = [F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")]
-    uses = examples.select("example", F.explode(_distinct_words()).alias("word"), F.col("toxic").cast("int"), F.lit(1).alias("seen"))
+    uses = examples.select(
+        "example", F.explode(_distinct_words()).alias("word"), F.col("toxic").cast("int"), F.lit(1).alias("seen")
+    )
     words = scratch.save(uses.groupBy("word").agg(*totals))
     toxic, seen = words.agg(*totals).first()
     terms = words.select("*", F.inline(_terms(F.col("word"))))
     suspects = scratch.save(
         terms.groupBy("term", "is_stem")
         .agg(*totals)
-        .select("term", "is_stem", _lower_bound().alias("bound"), (F.col("toxic") / (F.col("seen") + 1)).alias("weight"))
+        .select(
+            "term", "is_stem", _lower_bound().alias("bound"), (F.col("toxic") / (F.col("seen") + 1)).alias("weight")
+        )
         .where(F.col("bound") > (1 + (toxic / seen if seen else 0)) / 2)
     )
-    best = F.max(F.struct("bound", F.length("term").alias("length"), (~F.col("is_stem")).alias("is_word"), "term", "weight"))
+    best = F.max(
+        F.struct("bound", F.length("term").alias("length"), (~F.col("is_stem")).alias("is_word"), "term", "weight")
+    )
     suspect_words = terms.where("toxic > 0").join(broadcast_if_small(suspects), ["term", "is_stem"])
     suspect_words = scratch.save(suspect_words.groupBy("word").agg(best.alias("best")).select("word", "best.*"))
     ballots = uses.where("toxic = 1").join(broadcast_if_small(suspect_words), "word")
     votes = top_rows(ballots, ["example"], [F.desc("bound"), "word"], _VOTES_PER_DOCUMENT)
-    learned = votes.groupBy("term", "is_word", "weight").count().orderBy(F.desc("count"), "term").limit(max_terms).collect()
+    learned = (
+        votes.groupBy("term", "is_word", "weight").count().orderBy(F.desc("count"), "term").limit(max_terms).collect()
+    )
 
     known = dict(ToxicityModel().lexicon.words)
     for word in words.where(F.col("word").isin(KNOWN_INSULTS)).collect():

@@ -64,13 +64,17 @@ class WarcArchive:
         """
         payload, digest, has_payload = F.col("payload"), F.col("digest"), F.col("has_payload")
         lost = F.raise_error(F.format_string("The payload %s is damaged or missing.", F.lower(F.hex(digest))))
-        verified = self.payloads().select(digest, F.when(content_digest(payload) == digest, payload).otherwise(lost).alias("payload"))
+        verified = self.payloads().select(
+            digest, F.when(content_digest(payload) == digest, payload).otherwise(lost).alias("payload")
+        )
         body = F.when(~has_payload, F.lit(b"")).otherwise(F.coalesce(payload, lost))
         record = F.concat("header", body, F.lit(RECORD_END))
         return self.headers().join(verified, "digest", "left").select("header", digest, payload, record.alias("record"))
 
     def _add_payloads(self, payloads: DataFrame) -> None:
-        distinct = payloads.select(content_digest(F.col("payload")).alias("digest"), "payload").dropDuplicates(["digest"])
+        distinct = (
+            payloads.select(content_digest(F.col("payload")).alias("digest"), "payload").dropDuplicates(["digest"])
+        )
         self._append(distinct.join(self.payloads().select("digest"), "digest", "left_anti"), "payloads")
 
     def _append(self, rows: DataFrame, table: str) -> None:

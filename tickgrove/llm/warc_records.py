@@ -64,7 +64,9 @@ def page_headers(described: DataFrame, captured_at: str, min_revisit_bytes: int
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit(""), http_header).cast("binary")
-    return described.join(splittable(firsts), "digest").select(header.alias("header"), "digest", (~is_revisit).alias("has_payload"))
+    return described.join(splittable(firsts), "digest").select(
+        header.alias("header"), "digest", (~is_revisit).alias("has_payload")
+    )
 
 
 def header_field(header: Column, name: str) -> Column:
@@ -81,4 +83,6 @@ def _record_id(rank: Column, captured_at: str) -> Column:
 
 def _target_uri(url: Column) -> Column:
     """Line breaks are escaped, as they would end the field."""
-    return F.replace(F.replace(F.coalesce(url, F.lit("about:blank")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    return F.replace(
+        F.replace(F.coalesce(url, F.lit("about:blank")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")
+    )
