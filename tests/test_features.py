@@ -92,6 +92,7 @@ def test_only_numbers_in_one_valid_json_object_count(spark):
         '{"trailingEps": 5} and more': (1, 3),
         '{"trailingEps": 5}, {}': (1, 3),
         '{"trailingEps": 5}]': (1, 3),
+        '{"trailingEps":5},{"endOfPayload":true}]': (1, 3),
         '{"trailingEps": 5,}': (1, 3),
         '{"trailingEps": 5, "b": NaN}': (1, 3),
         "{'trailingEps': 5}": (1, 3),

@@ -1,10 +1,12 @@
 """The fitted models: against brute force on odd rows, and by held-out accuracy on sample data."""
 
 from collections import defaultdict
+from dataclasses import replace
 from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -151,12 +153,21 @@ def test_the_nightly_forecast_is_a_plain_walk_of_the_forest_of_the_training_rows
 def test_tuning_stops_without_progress_and_skips_tickers_too_short_to_validate(odd_rows):
     tuned = {row.ticker: row for row in tune_forests(odd_rows, SMALL_SPACE).collect()}
     assert (tuned["EDGE"].trees, tuned["EDGE"].trials, tuned["EDGE"].validation_mae_pct) == (200, 0, None)
-    assert (tuned["FLAT"].trees, tuned["FLAT"].sizes_tried, tuned["FLAT"].trials) == (2, 2, 4 + 2)
+    assert (tuned["FLAT"].trees, tuned["FLAT"].sizes_tried, tuned["FLAT"].trials) == (200, 2, 4 + 2)
+    for ticker in ("AAPL", "^IDX", "FLAT"):
+        row, own_rows = tuned[ticker], odd_rows.where(F.col("ticker") == ticker)
+        nightly = percent_errors(own_rows, 21, 20 + row.train_rows // 5, ForestSettings()).sum()
+        assert (
+            row.validation_mae_pct < 0.95 * nightly
+            if row.is_tuned
+            else row.validation_mae_pct == pytest.approx(nightly)
+        )
 
 
 def test_a_forest_that_tuning_grew_in_steps_has_the_errors_of_one_grown_at_once(spark, sample_dir):
     rows = materialize(training_rows(Feeds(spark, sample_dir), TODAY))
-    best = max(tune_forests(rows, SMALL_SPACE).where("trials > 0").collect(), key=lambda row: (row.trees, row.ticker))
+    tuned = tune_forests(rows, replace(SMALL_SPACE, min_gain=-10)).where("is_tuned")
+    best = max(tuned.collect(), key=lambda row: (row.trees, row.ticker))
     rows = rows.where(F.col("ticker") == best.ticker)
     settings = ForestSettings(best.trees, best.max_depth, best.min_leaf)
     assert best.trees > SMALL_SPACE.sizes[0]
@@ -205,6 +216,12 @@ def test_a_pooled_forest_of_one_row_predicts_that_row(odd_rows):
     assert (row.return_1d, row.return_5d) == pytest.approx((row.target_1d, row.target_5d))
 
 
+def test_a_reloaded_pooled_forest_gives_the_same_forecasts(odd_rows, tmp_path):
+    fitted, wanted = fit_pooled_forest(train_rows(odd_rows)), rows_to_score(odd_rows)
+    fitted.save(str(tmp_path / "model"))
+    assert PipelineModel.load(str(tmp_path / "model")).transform(wanted).collect() == fitted.transform(wanted).collect()
+
+
 def test_walk_forward_predictions_beat_no_change(spark, sample_dir):
     rows = training.walk_forward_validation(spark, sample_dir).collect()
     assert mean(abs(row.target_1d - row.return_1d) for row in rows) < mean(abs(row.target_1d) for row in rows)

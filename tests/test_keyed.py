@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.made_up import frame
-from tickgrove.operators.feed_quality import close_revisions
-from tickgrove.operators.keyed import BLOCK_ROWS, join_as_of, newest_rows, number_rows, with_trailing_columns
+from tickgrove.operators.feed_quality import BLOCK_DELIVERIES, close_revisions
+from tickgrove.operators.keyed import join_as_of, newest_rows, number_rows, with_trailing_columns
 
 
 def test_the_newest_row_wins_with_its_nulls(spark):
@@ -30,21 +30,22 @@ def test_numbering_runs_on_across_partitions(spark, uncoalesced):
 
 
 @pytest.mark.parametrize("block_rows", [2, 7, 1000])
-def test_splitting_a_hot_key_changes_no_trailing_window(spark, uncoalesced, block_rows):
+def test_splitting_a_hot_key_changes_no_window_and_keeps_copies(spark, uncoalesced, block_rows):
     rng = random.Random(0)
     rows = [(rng.choice(["hot", "hot", "hot", "b", "c"]), at, rng.randrange(100)) for at in range(200)]
-    expected = [(key, at, x, sum([r[2] for r in rows[: at + 1] if r[0] == key][-5:])) for key, at, x in rows]
+    rows = sorted(rows + rows[::3], key=lambda row: row[1])
+    expected = [(*row, sum([r[2] for r in rows[: n + 1] if r[0] == row[0]][-5:])) for n, row in enumerate(rows)]
 
     def total(window):
         return {"total": F.sum("x").over(window.rowsBetween(-4, 0))}
 
     table = frame(spark, "key string, at int, x int", rows)
-    assert_same_rows(with_trailing_columns(table, ["key"], ["at"], 4, total, block_rows), expected)
+    assert_same_rows(with_trailing_columns(table, ["key"], ["at"], 4, total, F.expr(f"at div {block_rows}")), expected)
 
 
 def test_revisions_of_a_day_too_large_for_one_task(spark, uncoalesced):
-    deliveries = spark.range(4 * BLOCK_ROWS).selectExpr(
+    deliveries = spark.range(4 * BLOCK_DELIVERIES).selectExpr(
         "'HOT' AS ticker", "timestamp(0) AS bar_ts", "id div 2 AS bar_id", "double((bar_id + 1) div 1000) close_price"
     )
     revisions = close_revisions(deliveries).select("previous_bar_id", "bar_id")
-    assert_same_rows(revisions, [(bar_id - 1, bar_id) for bar_id in range(999, 2 * BLOCK_ROWS, 1000)])
+    assert_same_rows(revisions, [(bar_id - 1, bar_id) for bar_id in range(999, 2 * BLOCK_DELIVERIES, 1000)])

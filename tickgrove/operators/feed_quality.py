@@ -21,6 +21,9 @@ BAR_CHECKS = {
     "weekend": "weekday(bar_date) >= 5",
 }
 
+# The range of delivery numbers within which one task sorts the deliveries of a ticker and day.
+BLOCK_DELIVERIES = 250_000
+
 # Sketches of 2^14 registers have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -83,7 +86,7 @@ def close_revisions(deliveries: DataFrame) -> DataFrame:
 
     old, new = F.col("old_close"), F.col("new_close")
     return (
-        with_trailing_columns(closes, day, ["bar_id"], 1, previous)
+        with_trailing_columns(closes, day, ["bar_id"], 1, previous, F.expr(f"bar_id div {BLOCK_DELIVERIES}"))
         .where(F.isnotnull("previous_bar_id") & ~old.eqNullSafe(new))
         .select("bar_id", *day, "previous_bar_id", old, new)
         .withColumns({"kind": revision_kind(old, new), "close_ratio": F.try_divide(new, old)})

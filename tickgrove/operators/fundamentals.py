@@ -23,14 +23,14 @@ def parse_lookups(lookups: DataFrame) -> DataFrame:
 
     Only top-level JSON numbers count, and only in a payload that is exactly one valid object. Spark's parser stops
     at the end of the first value, so the payload is parsed inside an array whose last element proves that nothing
-    followed it.
+    followed it. That element holds the payload's own digest, which the payload can't contain.
     """
     fields = ", ".join(f"{key}: double" for key, _ in FUNDAMENTALS.values())
-    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"endOfPayload":true}]'))
-    values = F.from_json(wrapped, f"array<struct<{fields}, endOfPayload: boolean>>", _STRICT_JSON)
-    parsed = lookups.withColumn("parsed", values).withColumn(
-        "parsed", F.expr("IF(array_size(parsed) = 2 AND get(parsed, 1).endOfPayload, get(parsed, 0), NULL)")
-    )
+    digest = F.sha2("payload", 256)
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"endOfPayload":"'), digest, F.lit('"}]'))
+    values = F.from_json(wrapped, f"array<struct<{fields}, endOfPayload: string>>", _STRICT_JSON)
+    is_whole = (F.array_size("parsed") == 2) & (F.get("parsed", 1)["endOfPayload"] == digest)
+    parsed = lookups.withColumn("parsed", values).withColumn("parsed", F.when(is_whole, F.get("parsed", 0)))
     raw = {name: F.col(f"parsed.{key}") for name, (key, _) in FUNDAMENTALS.items()}
     missing = sum(value.isNull().cast("int") for value in raw.values())
     return default_fundamentals(parsed.withColumns({**raw, "missing_values": missing}).drop("payload", "parsed"))

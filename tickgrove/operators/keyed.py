@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tickgrove.session import materialize
 
-# The most rows of one key that a single task is asked to sort.
-BLOCK_ROWS = 250_000
-
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], by: str, **aggregates: Column) -> DataFrame:
     """Per key the whole row with the highest ``by``, nulls included. Rows that tie must be copies.
@@ -91,24 +88,21 @@ def with_trailing_columns(
     order: Sequence[str],
     reach: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
-    block_rows: int = BLOCK_ROWS,
+    block: Column,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``reach`` rows back within a key, for keys of any size.
 
-    If some key has more than ``block_rows`` rows, the sorted rows are cut into blocks, and each block is lent the
-    last ``reach`` rows before it. The result is the same, and no task gets more than a block of one key. Rows that
-    tie in ``order`` must be copies that don't affect the result, as they are then reduced to one.
+    ``block`` cuts the order into ranges, and a task sorts one range of a key. Only the first ``reach`` rows of a range
+    look beyond it. They get their values from a second window, which holds just the two ends of each range. Every row
+    is kept, and the result is the same for any ranges. Rows that tie in ``order`` must be copies.
     """
-    if not has_hot_key(rows, keys, block_rows):
-        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
-    own_block = f"row_no div {block_rows}"
-    return (
-        number_rows(rows.distinct(), [*keys, *order], "row_no")
-        .withColumn("block", F.expr(f"explode(sequence({own_block}, (row_no + {reach}) div {block_rows}))"))
-        .withColumns(columns(Window.partitionBy(*keys, "block").orderBy("row_no")))
-        .where(f"block = {own_block}")
-        .drop("row_no", "block")
-    )
+    in_block = Window.partitionBy(*keys, "block").orderBy(*order)
+    is_head = F.row_number().over(in_block) <= reach
+    is_tail = F.lead("block", reach).over(in_block).isNull()
+    marked = rows.withColumn("block", block).withColumns({"is_head": is_head, "is_tail": is_tail})
+    inside = marked.withColumns(columns(in_block)).where("NOT is_head")
+    ends = marked.where("is_head OR is_tail").withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
+    return inside.unionByName(ends.where("is_head")).drop("block", "is_head", "is_tail")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -10,27 +10,19 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickgrove.functions.arithmetic import QUANTILE_ACCURACY
 from tickgrove.operators.forest import ForestSettings
-from tickgrove.schemas import FEATURES, HORIZONS, TARGETS
+from tickgrove.schemas import FEATURES, HORIZONS
 
 POOLED_FOREST = ForestSettings(trees=20, max_depth=6, min_leaf=20)
 
-# A bad print in one ticker is a return of thousands of percent, which would draw the splits of every tree.
-# Targets are therefore held between these quantiles; no row is dropped.
-TARGET_QUANTILES = [0.005, 0.995]
-
-# MLlib draws each row independently, so among very few rows a tree could draw none and predict 0.
-MIN_BOOTSTRAP_ROWS = 50
-
 
 def fit_pooled_forest(train: DataFrame, settings: ForestSettings = POOLED_FOREST) -> PipelineModel:
-    """A model that adds ``return_1d`` and ``return_5d`` to complete feature rows. ``train`` must have rows."""
-    quantiles = [F.percentile_approx(target, TARGET_QUANTILES, QUANTILE_ACCURACY) for target in TARGETS]
-    rows, *limits = train.agg(F.count("*"), *quantiles).first()
-    held = {name: F.least(F.greatest(name, F.lit(low)), F.lit(high)) for name, (low, high) in zip(TARGETS, limits)}
+    """A model that adds ``return_1d`` and ``return_5d`` to complete feature rows. ``train`` must have rows.
+
+    Every tree sees every row, and trees differ by the random half of the features that each split may use (Ho, 1998).
+    MLlib's bootstrap draws rows independently, so that a tree could draw none and predict outside the targets' range.
+    """
     forests = [
         RandomForestRegressor(
             featuresCol="input",
@@ -40,10 +32,10 @@ def fit_pooled_forest(train: DataFrame, settings: ForestSettings = POOLED_FOREST
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf,
             featureSubsetStrategy="0.5",
-            bootstrap=rows >= MIN_BOOTSTRAP_ROWS,
+            bootstrap=False,
             seed=settings.seed,
         )
         for horizon in HORIZONS
     ]
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="input")
-    return Pipeline(stages=[assembler, *forests]).fit(train.withColumns(held))
+    return Pipeline(stages=[assembler, *forests]).fit(train)

@@ -98,7 +98,8 @@ def rolling_accuracy(evaluations: DataFrame, span_rows: int = 20) -> DataFrame:
         }
 
     rows = evaluations.select("eval_id", "ticker", "horizon", "prediction_date", "mae_pct", "direction_correct")
-    rows = with_trailing_columns(rows, ["ticker", "horizon"], ["prediction_date", "eval_id"], span_rows - 1, rolling)
+    keys, order = ["ticker", "horizon"], ["prediction_date", "eval_id"]
+    rows = with_trailing_columns(rows, keys, order, span_rows - 1, rolling, F.year("prediction_date"))
     return rows.drop("mae_pct", "direction_correct")
 
 
