@@ -92,14 +92,14 @@ def uncoalesced(set_conf) -> None:
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make each named table fail once, after a write has produced its files and before it counts."""
-    waiting, touch = set(), Folder.touch
+    waiting, publish = set(), Folder.publish
 
-    def touch_or_stop(folder: Folder, name: str) -> None:
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
         table = folder.uri().split("/")[-2]
         if table in waiting:
             waiting.remove(table)
             raise InterruptedError(f"stopped in {table}")
-        touch(folder, name)
+        publish(folder, name, text)
 
-    monkeypatch.setattr(Folder, "touch", touch_or_stop)
+    monkeypatch.setattr(Folder, "publish", publish_or_stop)
     return lambda *tables: waiting.update(tables)

@@ -15,11 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickgrove.schemas import FEEDS
+from tickgrove.schemas import EVALUATION, FEEDS
 
 TODAY = date(2025, 7, 18)
 HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits"
 
+ODD_LOG_LINES = [
+    "\ufeffdate,ticker,current_price,pred_1d,pred_5d\r",
+    "2025-07-17,T,100,1.1e2,\r",
+    None,
+    "2025-07-17,T,100,90,90",
+    "2025-07-17,T,10",
+    "2025-02-30,T,1,1,1",
+    "2025-07-17,,1,1,1",
+    "2025-07-17,T,,1,1",
+    "2025-07-17,T,1,NaN,1",
+    "2025-07-17,T,1,1,1e999",
+    "\ufeff2025-07-17,NULL,-0.5,.5,5.",
+    "date,ticker,current_price,pred_1d,pred_5d",
+    "",
+]
+ODD_LEDGER_LINES = [
+    ",".join(EVALUATION),
+    "2025-07-17_T_1d,2025-07-17,2025-07-18,T,1d,100,110,#ERR,1,1,1",
+    "2025-07-17_T_1d,2025-07-17,2025-07-18,T,1d,100,110,,7,7,1.0\r",
+    "2025-07-17_T_1d,2025-07-17,2025-07-18,T,1d,100,90,95,5,5,0",
+    "2025-07-17_T_5d,2025-07-17,2025-07-24,t,5d,1,1,1,1,1,1",
+    "2025-07-17_T_2d,2025-07-17,2025-07-21,T,2d,1,1,1,1,1,1",
+    "2025-07-17_T_5d,2025-07-17,2025-07-24,T,5d,1,1,1,1,1,2e10",
+    "<<<<<<< HEAD",
+]
+
 _delivery_numbers = count(1)
 
 
@@ -118,6 +144,8 @@ def odd_feeds() -> dict[str, list[dict]]:
         fetch_log=fetch_log,
         macro_bars=macro,
         history_files=_odd_files(),
+        forecast_log_lines=_as_lines(ODD_LOG_LINES),
+        audit_ledger_lines=_as_lines(ODD_LEDGER_LINES),
         ticker_info=info + info[:3],
         watchlists=[dict(list_id=number, ticker_spec=spec) for number, spec in enumerate(specs)],
         nightly_runs=[
@@ -131,6 +159,16 @@ def odd_feeds() -> dict[str, list[dict]]:
     )
 
 
+def price_file(file_id: int, symbol: str, bars: Sequence[dict]) -> dict:
+    fields = ("bar_ts", "open_price", "high_price", "low_price", "close_price", "volume")
+    text = "\n".join([HEADER, *(",".join(str(row[name]) for name in fields) for row in bars)])
+    return dict(file_id=file_id, file_name=f"{symbol}_history.csv", landed_at=midnight(TODAY), csv_text=text)
+
+
+def _as_lines(lines: Sequence[str | None]) -> list[dict]:
+    return [dict(line_id=3 * number, line=line) for number, line in enumerate(lines)][::-1]
+
+
 def _odd_prices(rng: random.Random) -> tuple[list[dict], list[dict]]:
     days = weekdays(300)
     responses = [
@@ -160,6 +198,8 @@ def _odd_prices(rng: random.Random) -> tuple[list[dict], list[dict]]:
         bar("^IDX", days[-2], math.nan, volume=None),
         bar("A=F", days[20], 93.0),
         bar("FLAT", days[5], 8.0),
+        *(bar("FLAT", day, 8.0, dividends=0.5, stock_splits=-1.0) for day in days[-35:-28]),
+        *(bar("FLAT", day, 8.0, stock_splits=2.0) for day in days[-28:-20]),
         bar("_GAP", days[-5], 50.0),
     ]
     responses.append((fetch(17, "AAPL", "1mo", 8, TODAY), damage))

@@ -24,7 +24,7 @@ def test_a_night_moves_to_another_store_through_csv(spark, odd_dir, tmp_path, ru
     assert ".EAST" in capsys.readouterr().out
 
     run("export-csv", store=first.folder, output=csv)
-    (log_csv,), (ledger_csv,) = csv.glob("forecast_log/data/*"), csv.glob("ledger/data/*")
+    (log_csv,), (ledger_csv,) = csv.glob("forecast_log/data/*/*"), csv.glob("ledger/data/*/*")
     run("import-csv", store=second.folder, log_csv=log_csv, ledger_csv=ledger_csv)
     logs = [store.forecast_log.read().orderBy("log_id").select(*LOG_ENTRY).collect() for store in (first, second)]
     assert logs[0] == logs[1]

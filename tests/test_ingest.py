@@ -1,8 +1,11 @@
+from datetime import date
+
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, files_under
 from tests.made_up import TODAY, add_rows, bar, fetch, macro_walk, weekdays
 from tickgrove.operators.bars import bar_load
+from tickgrove.operators.responses import ingest_summary
 from tickgrove.operators.watchlists import single_watchlist
 from tickgrove.plans.ingest import merge_deliveries, publish_past_versions, read_version, run_ingest
 from tickgrove.queries.ingest_sql import MERGE_DAILY_BARS
@@ -26,17 +29,61 @@ def test_a_response_replaces_its_series_whole_and_earlier_versions_stay(spark, m
     deliver(feeds, 3, "A", [4], run_seq=2)
     results = run_ingest(feeds, store, single_watchlist(spark, "A, C"), TODAY, 2)
 
-    assert_same_rows(results, [(2, "A", 1), (2, "C", 0)])
+    assert_same_rows(results, [(2, "A", True, 1, 1), (2, "C", False, 0, 0)])
     assert closes(store.series.read()) == closes(read_version(store, 2)) == [("A", 4), ("B", 7)]
     assert closes(read_version(store, 1)) == [("A", 1), ("A", 2), ("A", 3), ("B", 7)]
 
 
 def test_no_version_is_published_unless_a_ticker_succeeded(spark, make_feeds, store):
     results = run_ingest(make_feeds(macro_bars=macro_walk(weekdays(2))), store, single_watchlist(spark), TODAY, 1)
-    assert_same_rows(results, [(1, "AAPL", 0)])
+    assert_same_rows(results, [(1, "AAPL", False, 0, 0)])
     assert (store.series.read().count(), store.snapshots.commits()) == (4, [])
 
 
+def test_a_night_of_empty_responses_keeps_the_series_and_publishes_nothing(spark, make_feeds, store):
+    feeds, watchlist = make_feeds(), single_watchlist(spark, "A")
+    deliver(feeds, 1, "A", [1, 2, 3], run_seq=1)
+    run_ingest(feeds, store, watchlist, TODAY, 1)
+    before = store.series.read().collect()
+    deliver(feeds, 2, "A", [], run_seq=2)
+
+    assert_same_rows(run_ingest(feeds, store, watchlist, TODAY, 2), [(2, "A", False, 0, 3)])
+    assert_same_rows(store.series.read(), before)
+    assert read_version(store, 2).isEmpty() and store.snapshots.version() == 1
+    summary = ingest_summary(watchlist, feeds.read("fetch_log"), feeds.read("price_bars")).first()
+    assert (summary.failed_tickers, summary.publish) == ("A", False)
+
+
+def test_a_response_that_lies_outside_the_period_still_replaces_the_series(spark, make_feeds, store):
+    feeds, watchlist = make_feeds(), single_watchlist(spark, "A,B")
+    deliver(feeds, 1, "A", [1, 2], run_seq=1)
+    deliver(feeds, 2, "B", [7], run_seq=1)
+    run_ingest(feeds, store, watchlist, TODAY, 1)
+    add_rows(feeds.folder, "fetch_log", [fetch(3, "A", run_seq=2)])
+    add_rows(feeds.folder, "price_bars", [bar("A", date(2019, 1, 2), 9, fetch_id=3)])
+    run_ingest(feeds, store, watchlist, TODAY, 2)
+    assert closes(store.series.read()) == [("B", 7)]
+    assert store.snapshots.read().where("run_seq = 2").select("symbol", "source_run_seq").collect() == [("B", 1)]
+
+
+def test_daily_loads_neither_rewrite_nor_shuffle_the_months_that_they_do_not_touch(make_feeds, store):
+    days = weekdays(90, last=date(2025, 7, 28))
+    bars = bar_load(make_feeds(price_bars=[bar("T", day, day.day) for day in days]).read("price_bars"))
+    first = store.bars.append(bars.where(bars.bar_date < days[-20]), "history")
+    history = files_under(first.path)
+    for day in days[-20:]:
+        store.bars.append(bars.where(bars.bar_date == day), f"day-{day}")
+
+    assert files_under(first.path) == history and store.bars.named("compaction-*")
+    assert [segment for segment in store.bars.segments() if segment.group != "202507"] == first.live
+    assert_same_rows(store.bars.read().select("bar_date", "close_price"), [(day, day.day) for day in days])
+    settled, merged = (
+        store.bars.read()._jdf.queryExecution().optimizedPlan().children().apply(side) for side in (0, 1)
+    )
+    assert "Aggregate" not in settled.toString()
+    assert all("part=202507" in name for name in merged.collectLeaves().head().relation().inputFiles())
+
+
 def test_past_versions_are_invisible_until_whole_and_published_once(make_feeds, store, stop_before_commit):
     feeds = make_feeds()
     deliver(feeds, 1, "A", [1], run_seq=1)
@@ -58,6 +105,6 @@ def test_repeated_and_late_loads_change_no_bar(odd, store):
     deliveries = odd.read("price_bars")
     merge_deliveries(deliveries, store)
     merge_deliveries(deliveries, store)
-    assert store.bars.version() == 3
+    assert len(store.bars.named("load-*")) == 3
     store.bars.append(bar_load(deliveries.where("fetch_id = 1")), "late")
     assert_matches_sql(store.bars.read().drop("first_bar_id"), odd.folder, MERGE_DAILY_BARS)

@@ -7,8 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from tests import brute_force
 from tests.comparison import assert_same_rows, files_under, sql_rows, text_lines
-from tests.made_up import TODAY, fetch, logged, macro_walk, price_walk, weekdays, write_feeds
+from tests.made_up import TODAY, fetch, logged, macro_walk, price_file, price_walk, weekdays, write_feeds
 from tickgrove.operators.audit import with_error_measures
 from tickgrove.operators.forest import ForestSettings
 from tickgrove.operators.models import newest_models
@@ -19,8 +20,8 @@ from tickgrove.plans.training import fit_and_store, run_retraining, run_training
 from tickgrove.queries.audit_sql import AUDIT_FORECASTS
 from tickgrove.queries.common import store_with_records, training_rows
 from tickgrove.queries.ingest_sql import INGEST_PRICE_HISTORY
-from tickgrove.queries.training import nightly_run
-from tickgrove.schemas import FORECAST
+from tickgrove.queries.training import nightly_run, retrain_from_history_files
+from tickgrove.schemas import FEATURES, FORECAST
 from tickgrove.sources.feeds import Feeds
 
 SMALL = ForestSettings(trees=4)
@@ -90,6 +91,7 @@ def test_forecasts_are_logged_and_reported_in_list_order(finished):
     report = Path(store.forecast_report.commits()[-1].path, "list-1.txt").read_text("utf-8").splitlines()
     assert [line.split()[0] for line in report] == ["ZED", "Понеділок", "П'ятниця", "STALE", "Понеділок", "П'ятниця"]
     assert "MAE" in report[1]
+    assert store.forecast_messages.read().where("list_id = 1").first().chunk_text.splitlines() == report
 
 
 def test_inference_from_the_stored_models_repeats_the_forecast_and_changes_nothing(feeds, finished, tmp_path):
@@ -97,7 +99,7 @@ def test_inference_from_the_stored_models_repeats_the_forecast_and_changes_nothi
     before = files_under(store.folder)
     answers = run_inference(feeds, store.models.path, feeds.read("watchlists"), TODAY, str(tmp_path))
     assert_same_rows(answers.where("ticker = 'ZED'").select(*FORECAST), [[summary[-1][name] for name in FORECAST]])
-    report = text_lines(next(tmp_path.glob("data/*")))
+    report = text_lines(next(tmp_path.glob("data/*/*")))
     assert report[0].startswith("ZED current $") and "MAE" not in report[1]
     assert report[6:] == ["YOUNG: no_model", "UNKNOWN: no_model"]
     assert files_under(store.folder) == before
@@ -189,3 +191,36 @@ def test_retraining_replaces_only_missing_and_losing_models(odd, store):
     assert store.models.read().count() == odd.read("forest_trees").count() + 4 * SMALL.trees
     newest = dict(newest_models(store.models.read()).select("ticker", "run_seq").distinct().collect())
     assert (newest["AAPL"], newest["FLAT"]) == (8, 2)
+
+    retrained = first[2]
+    rows = training_rows(odd, TODAY).where("ticker = 'AAPL'").collect()
+    assert (retrained.win_rate, retrained.train_rows) == (0, sum(row.split == "train" for row in rows))
+    assert (first[3].win_rate, first[3].train_rows) == (None, 1)
+    for run_seq, error in [(5, retrained.old_mae_1d_pct), (8, retrained.new_mae_1d_pct)]:
+        trees = store.models.read().where(f"ticker = 'AAPL' AND run_seq = {run_seq}").collect()
+        holdout = (row for row in rows if row.split == "test")
+        misses = [brute_force.predict(trees, [row[name] for name in FEATURES])[0] - row.target_1d for row in holdout]
+        assert error == pytest.approx(100 * sum(map(abs, misses)) / 20)
+
+
+def test_training_from_files_has_no_date_limit_and_defaults_only_a_missing_series(spark, make_feeds):
+    days = weekdays(230, last=date(2015, 7, 17))
+    index = [row | {"close_price": 2.0**number} for number, row in enumerate(price_walk("SP500", days[:-1]))]
+    series = {"OLD": [row | {"close_price": 8.0} for row in price_walk("OLD", days)], "SP500": index, "VIX": []}
+    series["YOUNG"] = price_walk("YOUNG", days[-50:])
+    feeds = make_feeds(
+        training_files=[price_file(number, *named) for number, named in enumerate(series.items())],
+        watchlists=[dict(list_id=1, ticker_spec="OLD,YOUNG,SP500")],
+    )
+    forecast = days[-2], 8, 1, 15, 8, 8, days[-1], date(2015, 7, 23), 0, 0, 0, 0
+    assert sorted(retrain_from_history_files(spark, feeds.folder).collect()) == [
+        ("OLD", "ok", 230, 5, *forecast),
+        ("SP500", "no_data", 0, 0, *[None] * 12),
+        ("YOUNG", "too_short", 50, 0, *[None] * 12),
+    ]
+
+
+def test_a_defaulted_macro_series_is_recorded(make_feeds, store):
+    feeds = make_feeds(macro_bars=macro_walk([TODAY], ["SP500"]))
+    run_training(feeds, store, feeds.read("watchlists"), TODAY, RUN)
+    assert store.defaulted_series.read().collect() == [(RUN, "VIX")]

@@ -48,6 +48,7 @@ def test_only_the_calendar_is_broadcast(plan_of, query):
 def test_the_audit_reads_only_the_last_month_of_all_three_tables(plan_of):
     plan = plan_of(audit.horizon_scorecard)
     assert "GreaterThanOrEqual(bar_ts," in scans(plan, "price_bars")[0]
+    assert "In(ticker," in scans(plan, "price_bars")[0]
     assert "GreaterThan(prediction_date," in scans(plan, "forecast_log")[0]
     assert "GreaterThanOrEqual(eval_id," in scans(plan, "audit_ledger")[0]
 
@@ -61,3 +62,14 @@ def test_prices_older_than_the_other_side_of_a_join_are_not_read(plan_of, query)
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(accuracy.worst_misses))
+
+
+def test_a_literal_ticker_list_reaches_every_scan_of_prices_fundamentals_and_models(plan_of, odd_dir):
+    plan = plan_of(lambda spark, _: scoring.infer_ticker_list(spark, odd_dir, tickers="AAPL"))
+    for table in ("price_bars", "ticker_info", "forest_trees"):
+        assert scans(plan, table) and all("EqualTo(ticker,AAPL)" in scan for scan in scans(plan, table))
+
+
+@pytest.mark.parametrize("query", [quality.bar_revisions, accuracy.rolling_accuracy])
+def test_trailing_windows_never_sort_the_whole_table(plan_of, query):
+    assert not re.search("rangepartitioning|SinglePartition|ExistingRDD", plan_of(query))

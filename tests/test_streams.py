@@ -3,13 +3,14 @@ the rows that SQL states for the whole input."""
 
 import os
 import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
-from tests.made_up import TODAY, add_rows, bar
+from tests.made_up import TODAY, add_rows, bar, logged, weekdays
 from tickgrove.queries import ingest_sql, streams_sql
 from tickgrove.queries.common import store_with_records
 from tickgrove.schemas import BAR_VALUES, EVALUATION
@@ -122,6 +123,50 @@ def test_audit(odd, arriving, thirds, run_with_stops):
     assert_matches_sql(audited, odd.folder, streams_sql.STREAM_AUDIT)
 
 
+def test_a_close_that_arrives_early_is_audited_once_its_day_is_reached(make_feeds):
+    yesterday = TODAY - timedelta(1)
+    feeds = make_feeds(forecast_log=[logged(1, "T", yesterday)], price_bars=[bar("T", TODAY, 99.0)])
+    store, audited = store_with_records(feeds), []
+    for run_seq, as_of in enumerate([yesterday, yesterday, TODAY, TODAY]):
+        start_audit(feeds.stream("price_bars"), store, as_of, run_seq).awaitTermination()
+        audited.append(store.ledger.read().select("run_seq", "actual_price").collect())
+        if run_seq == 0:
+            add_rows(feeds.folder, "price_bars", [bar("T", TODAY, 55.0)])
+    assert audited == [[], [], [(2, 99)], [(2, 99)]]
+
+
+def test_a_running_audit_moves_on_with_the_days_but_not_into_the_future(make_feeds):
+    days = weekdays(4)
+    feeds = make_feeds(forecast_log=[logged(number, "T", day) for number, day in enumerate(days)])
+    store = store_with_records(feeds)
+    running = start_audit(feeds.stream("price_bars"), store, days[1], 9, "100 milliseconds", today=lambda: days[2])
+    try:
+        for day in days[1:]:
+            add_rows(feeds.folder, "price_bars", [bar("T", day, 99.0)])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(row.target_date for row in store.ledger.read().collect()) == days[1:3]
+
+
+@pytest.mark.parametrize("first", ["forecast_log", "price_bars"])
+def test_open_forecasts_keep_no_state_in_executors_whichever_side_comes_first(arriving, store, first):
+    log, deliveries = arriving.stream("forecast_log"), arriving.stream("price_bars")
+    running = start_open_forecasts(log, deliveries, arriving.read("audit_ledger"), store, TODAY, "100 milliseconds")
+    try:
+        for number, ticker in enumerate("ABC"):
+            rows = {
+                "forecast_log": [logged(number, ticker, date(2025, 7, 17))], "price_bars": [bar(ticker, TODAY, 1.0)]
+            }
+            for name in sorted(rows, key=first.__ne__):
+                add_rows(arriving.folder, name, rows[name])
+                running.processAllAvailable()
+                assert running.lastProgress.stateOperators == []
+    finally:
+        running.stop()
+    assert sorted(row.eval_id for row in open_forecasts(store).collect()) == [f"2025-07-17_{t}_5d" for t in "ABC"]
+
+
 def test_open_forecasts(odd, arriving, store, thirds, run_with_stops):
     forecasts, prices = thirds("forecast_log"), thirds("price_bars")
 

@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickgrove.operators.watchlists import single_watchlist
@@ -19,12 +18,13 @@ from tickgrove.plans.inference import run_inference
 from tickgrove.plans.ingest import run_ingest, stored_market
 from tickgrove.plans.nightly import run_night
 from tickgrove.plans.records import import_forecast_log, import_ledger, save_models
+from tickgrove.plans.takeover import take_over_ledger, take_over_log
 from tickgrove.plans.training import delivered_market, run_retraining, run_training
 from tickgrove.queries.catalog import all_queries
 from tickgrove.session import build_session
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.history_csv import read_export_folder, stream_landing_folder, write_export_folder
-from tickgrove.sources.log_csv import publish_ledger_csv, publish_log_csv, read_ledger_csv, read_log_csv
+from tickgrove.sources.log_csv import publish_ledger_csv, publish_log_csv
 from tickgrove.sources.store import Store, run_name
 from tickgrove.streaming.audit import start_audit
 from tickgrove.streaming.prices import start_daily_bars, start_file_import, start_latest_indicators
@@ -42,6 +42,7 @@ OPTIONS = {
     "--tickers": dict(help="comma-separated tickers (default: all lists in the watchlists feed)"),
     "--prices": dict(choices=PRICE_SOURCES, default="ingested", help="which prices to train on"),
     "--models": dict(required=True, help="a store's models folder, or Parquet with one row per tree"),
+    "--prices-from": dict(help="a store whose ingested prices to use (default: all deliveries in the feeds)"),
     "--folder": dict(required=True, help="folder of SYMBOL_history.csv files"),
     "--landing": dict(required=True, help="folder in which NUMBER_SYMBOL_history.csv files land"),
     "--every": dict(help="keep running, at an interval such as '5 minutes' (default: stop when caught up)"),
@@ -78,7 +79,8 @@ def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def infer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast with stored models and write the lines as text."""
-    return run_inference(Feeds(spark, args.feeds), args.models, _watchlists(spark, args), args.as_of, args.output)
+    feeds, store = Feeds(spark, args.feeds), Store(spark, args.prices_from) if args.prices_from else None
+    return run_inference(feeds, args.models, _watchlists(spark, args), args.as_of, args.output, store)
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -112,14 +114,14 @@ def import_records(spark: SparkSession, args: Namespace) -> None:
     save_models(store, feeds.read("forest_trees"))
 
 
-def import_csv(spark: SparkSession, args: Namespace) -> None:
-    """Start a store with a forecast log and an audit ledger kept as CSV. Their rows count as run 0."""
+def import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start a store with a forecast log and an audit ledger kept as CSV, and count the lines that were set aside."""
     store = Store(spark, args.store)
     if args.log_csv:
-        entries = read_log_csv(spark, args.log_csv).withColumnRenamed("log_position", "log_id")
-        import_forecast_log(store, entries.withColumn("run_seq", F.lit(0)))
+        take_over_log(store, args.log_csv)
     if args.ledger_csv:
-        import_ledger(store, read_ledger_csv(spark, args.ledger_csv).withColumn("run_seq", F.lit(0)))
+        take_over_ledger(store, args.ledger_csv)
+    return store.import_counts.read()
 
 
 def export_csv(spark: SparkSession, args: Namespace) -> None:
@@ -173,7 +175,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     ingest: (*_RUN, "--tickers"),
     train: (*_RUN, "--tickers", "--prices"),
     retrain: _RUN,
-    infer: ("--feeds", "--models", "--as-of", "--output", "--tickers"),
+    infer: ("--feeds", "--models", "--as-of", "--output", "--tickers", "--prices-from"),
     audit: _RUN,
     backfill: _RUN,
     catch_up: ("--feeds", "--store"),

@@ -11,6 +11,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A decimal number with an optional sign and exponent.
+DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+
 # The longest chat message, in code points.
 MESSAGE_CHARS = 4000
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickgrove.functions.accuracy import direction_correct, eval_id, percent_error, price_error, revision_kind
 from tickgrove.functions.dates import ALL_HISTORY, Period, add_business_days
 from tickgrove.operators.bars import period_of
-from tickgrove.operators.keyed import oldest_rows
+from tickgrove.operators.keyed import oldest_rows, splittable
 from tickgrove.schemas import EVALUATION, HORIZONS, OPEN_FORECAST
 
 # No target date lies further than this after its prediction date.
@@ -22,6 +22,19 @@ def first_forecasts(log: DataFrame) -> DataFrame:
     return oldest_rows(log, ["ticker", "prediction_date"], "log_id")
 
 
+def with_first_flag(log: DataFrame) -> DataFrame:
+    """Add ``is_first``: whether the row is one of the `first_forecasts`."""
+    day = ["ticker", "prediction_date"]
+    firsts = splittable(log.groupBy(*day).agg(F.min("log_id").alias("first_log_id")))
+    return log.join(firsts, day).selectExpr(*log.columns, "log_id = first_log_id AS is_first")
+
+
+def logged_for(log: DataFrame, targets: Period) -> DataFrame:
+    """The log rows that may have a target date in the period, in a form that reaches the scan."""
+    made = Period(targets.after and targets.after - LONGEST_WAIT, targets.through)
+    return log.where(made.has_date(F.col("prediction_date")))
+
+
 def target_period(log: DataFrame) -> Period:
     """A period that holds every target date of the log."""
     return period_of(log, "prediction_date", LONGEST_WAIT.days)
@@ -54,9 +67,7 @@ def not_in_ledger(forecasts: DataFrame, ledger: DataFrame, targets: Period = ALL
 
 def unaudited_forecasts(log: DataFrame, ledger: DataFrame, targets: Period = ALL_HISTORY) -> DataFrame:
     """The forecasts with a target date in the period that still await their audit."""
-    made = Period(targets.after and targets.after - LONGEST_WAIT, targets.through)
-    first = first_forecasts(log.where(made.has_date(F.col("prediction_date"))))
-    return not_in_ledger(unpivot_horizons(first), ledger, targets)
+    return not_in_ledger(unpivot_horizons(first_forecasts(logged_for(log, targets))), ledger, targets)
 
 
 def evaluate(forecasts: DataFrame, closes: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from tickgrove.functions.accuracy import trend
 from tickgrove.functions.arithmetic import reproducible_mean
 from tickgrove.functions.dates import add_business_days
 from tickgrove.operators.features import complete_rows
-from tickgrove.operators.keyed import salt
-from tickgrove.operators.models import with_model_flag, with_model_in_force
+from tickgrove.operators.keyed import salt, splittable
+from tickgrove.operators.models import is_sound, with_model_in_force
 from tickgrove.operators.scoring import score_latest, score_series, with_prices
 from tickgrove.schemas import ANSWER, FEATURES, HORIZONS, TARGETS
 
@@ -31,14 +31,16 @@ def answer_requests(requests: DataFrame, inputs: DataFrame, trees: DataFrame) ->
     """One answer per request from its input row and its ticker's model, of which ``trees`` hold one each.
 
     All columns of ``requests``, ``ticker`` among them, form the key that ``inputs`` share. A request that can't be
-    answered gets the status ``no_model`` or ``no_features`` and doesn't affect the others.
+    answered gets the status ``no_model``, ``damaged_model`` or ``no_features`` and doesn't affect the others.
     """
-    flagged = with_model_flag(requests, trees)
+    models = splittable(trees.groupBy("ticker").agg(F.every(is_sound()).alias("is_sound")))
+    trees = trees.where(is_sound())
     if requests.columns != ["ticker"]:
         inputs, trees = salt(inputs, trees, requests, ["ticker"], SHARD_REQUESTS)
-    forecasts = as_forecasts(score_latest(inputs, trees))
-    status = "CASE WHEN NOT has_model THEN 'no_model' WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"
-    answers = flagged.join(forecasts, requests.columns, "left")
+    forecasts = as_forecasts(score_latest(inputs, trees)).withColumn("is_sound", F.lit(True))
+    status = """CASE WHEN is_sound IS NULL THEN 'no_model' WHEN NOT is_sound THEN 'damaged_model'
+                     WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"""
+    answers = requests.join(models, "ticker", "left").join(forecasts, [*requests.columns, "is_sound"], "left")
     return answers.withColumn("status", F.expr(status)).selectExpr(*requests.columns, *ANSWER)
 
 

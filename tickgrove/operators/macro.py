@@ -32,6 +32,12 @@ def macro_by_date(macro: DataFrame) -> DataFrame:
     )
 
 
+def absent_series(macro: DataFrame) -> DataFrame:
+    """The ``symbol`` of each macro series that has no row at all, and for which training therefore uses its default."""
+    symbols = macro.sparkSession.range(1).select(F.explode(F.lit(list(MACRO_SYMBOLS))).alias("symbol"))
+    return symbols.subtract(macro.select("symbol"))
+
+
 def join_macro(bars: DataFrame, macro: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``sp500_return`` and ``vix_close`` by exact date; a missing date gives null.
 

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgrove.operators.keyed import join_as_of, newest_groups, splittable
+from tickgrove.schemas import FEATURES, TREE_LISTS
+
+# Whether every walk down a tree ends at a value. If no node has two parents and the root has none, none can loop.
+_IS_SOUND = f"""
+    size(feature) > 0 AND {" AND ".join(f"size({name}) = size(feature)" for name in TREE_LISTS)}
+    AND forall(arrays_zip({", ".join(TREE_LISTS)}), node -> abs(node.value_1d + node.value_5d) < double('inf') AND (
+        node.feature = -1 OR node.feature BETWEEN 0 AND {len(FEATURES) - 1} AND node.threshold <= double('inf')
+        AND node.left_child BETWEEN 1 AND size(feature) - 1 AND node.right_child BETWEEN 1 AND size(feature) - 1))
+    AND size(array_remove(left_child || right_child, -1)) = size(array_except(left_child || right_child, array(-1)))"""
 
 # Walks down a level at a time until no inner node is left. A tree of n nodes is at most n / 2 levels deep.
 _TREE_DEPTH = """
@@ -24,6 +33,16 @@ def newest_models(trees: DataFrame) -> DataFrame:
     return newest_groups(trees, ["ticker"], "run_seq")
 
 
+def is_sound() -> Column:
+    """Whether a row is a well-formed tree."""
+    return F.expr(f"({_IS_SOUND}) IS TRUE")
+
+
+def sound_models(trees: DataFrame) -> DataFrame:
+    """The trees of the models that have no damaged one."""
+    return trees.join(trees.where(~is_sound()).select("ticker", "run_seq"), ["ticker", "run_seq"], "left_anti")
+
+
 def with_model_flag(rows: DataFrame, trees: DataFrame) -> DataFrame:
     """Add ``has_model``: whether the row's ticker has any stored version."""
     modelled = splittable(trees.select("ticker").distinct()).withColumn("has_model", F.lit(True))

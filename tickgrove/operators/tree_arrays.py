@@ -99,7 +99,10 @@ def sum_leaves(
     sums = np.zeros(row_starts.size, np.complex128)
     for first in range(0, roots.size, _TREES_PER_WALK):
         at = np.repeat(roots[first : first + _TREES_PER_WALK, None], row_starts.size, axis=1)
+        steps_left = feature.size
         while ((tested := feature.take(at)) != LEAF).any():
+            if (steps_left := steps_left - 1) < 0:
+                raise ValueError("A tree has a cycle.")
             at = successors.take(2 * at + (by_row.take(row_starts + tested) <= threshold.take(at)))
         sums += value.take(at).sum(axis=0)
     return sums

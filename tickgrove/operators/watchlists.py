@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ from tickgrove.operators.keyed import splittable
 # The list that applies when none was ever configured.
 DEFAULT_SPEC = "AAPL"
 
+# The most tickers that are written into a plan as a literal filter.
+LITERAL_TICKERS = 200
+
+TickerFilter = Callable[[DataFrame], DataFrame]
+
 
 def single_watchlist(spark: SparkSession, ticker_spec: str | None = None) -> DataFrame:
     """A watchlist table that holds one comma-separated list."""
@@ -40,6 +47,23 @@ def select_tickers(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
     return rows.join(listed_tickers(watchlists), "ticker", "left_semi")
 
 
+def ticker_filter(wanted: DataFrame, literal_tickers: int = LITERAL_TICKERS) -> TickerFilter:
+    """A function that keeps the rows whose ticker is among ``wanted``, to be applied to tables as they are read.
+
+    Few tickers become a filter that reaches the scans, and more a semi-join. The rows are the same either way.
+    """
+    tickers = wanted.select("ticker").distinct()
+    few = [row.ticker for row in tickers.take(literal_tickers + 1)]
+    if len(few) <= literal_tickers:
+        return lambda rows: rows.where(F.col("ticker").isin(few))
+    return lambda rows: rows.join(tickers, "ticker", "left_semi").select(*rows.columns)
+
+
+def all_tickers(rows: DataFrame) -> DataFrame:
+    """The `TickerFilter` that keeps everything."""
+    return rows
+
+
 def first_mentions(watchlists: DataFrame) -> DataFrame:
     """Per ticker ``mention``, its first list and entry number, by which work is put in list order."""
     return watchlist_entries(watchlists).groupBy("ticker").agg(F.min(F.struct("list_id", "entry_no")).alias("mention"))

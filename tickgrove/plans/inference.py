@@ -10,24 +10,44 @@ from tickgrove.functions.dates import INFERENCE_MONTHS, Period
 from tickgrove.operators.features import inference_features
 from tickgrove.operators.forecasts import answer_requests
 from tickgrove.operators.reports import answer_lines
-from tickgrove.operators.watchlists import first_mentions, listed_tickers
+from tickgrove.operators.watchlists import first_mentions, listed_tickers, single_watchlist, ticker_filter
+from tickgrove.plans.ingest import stored_market
 from tickgrove.plans.records import load_newest_models
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.report_files import write_report
+from tickgrove.sources.store import Store
 from tickgrove.sources.tables import CommitFolder
 
 
-def forecast_listed(feeds: Feeds, model_folder: str, watchlists: DataFrame, as_of: date) -> DataFrame:
-    """One answer per listed ticker, from two years of bars and its newest model. ``status`` explains failures."""
-    market = feeds.market(Period.trailing(as_of, INFERENCE_MONTHS)).listed(watchlists)
-    trees = load_newest_models(feeds.spark, model_folder)
-    return answer_requests(listed_tickers(watchlists), inference_features(market), trees)
-
-
-def run_inference(feeds: Feeds, model_folder: str, watchlists: DataFrame, as_of: date, report_folder: str) -> DataFrame:
-    """Return the answers of `forecast_listed` and write them as text, in the order in which lists name the tickers."""
-    answers = materialize(forecast_listed(feeds, model_folder, watchlists, as_of))
+def forecast_listed(
+    feeds: Feeds, model_folder: str, watchlists: DataFrame, as_of: date, store: Store | None = None
+) -> DataFrame:
+    """One answer per listed ticker, from two years of bars and its newest model. ``status`` explains failures.
+
+    Prices are those that were ingested into ``store`` or, without one, all that were delivered. Other tickers are
+    dropped as prices, fundamentals and models are read.
+    """
+    requests, period = listed_tickers(watchlists), Period.trailing(as_of, INFERENCE_MONTHS)
+    only = ticker_filter(requests)
+    market = stored_market(feeds, store, period, only) if store else feeds.market(period, only)
+    return answer_requests(requests, inference_features(market), load_newest_models(feeds.spark, model_folder, only))
+
+
+def run_inference(
+    feeds: Feeds,
+    model_folder: str,
+    tickers: DataFrame | str,
+    as_of: date,
+    report_folder: str,
+    store: Store | None = None,
+) -> DataFrame:
+    """Return the answers of `forecast_listed` and write them as text, in the order in which the tickers are named.
+
+    ``tickers`` is a table of watchlists or one comma-separated list.
+    """
+    watchlists = single_watchlist(feeds.spark, tickers) if isinstance(tickers, str) else tickers
+    answers = materialize(forecast_listed(feeds, model_folder, watchlists, as_of, store))
     reports = CommitFolder(feeds.spark, report_folder)
     lines = answer_lines(answers).join(first_mentions(watchlists), "ticker")
     write_report(reports, lines, f"inference-{reports.version() + 1}", "mention", "part_no")

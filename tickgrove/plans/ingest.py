@@ -15,13 +15,14 @@ from tickgrove.operators.fundamentals import current_fundamentals
 from tickgrove.operators.macro import daily_macro
 from tickgrove.operators.responses import (
     SERIES_KEY,
-    newest_responses,
+    new_responses,
     nightly_responses,
+    replacement_series,
     response_series,
     series_extents,
     version_manifests,
 )
-from tickgrove.operators.watchlists import listed_tickers
+from tickgrove.operators.watchlists import TickerFilter, all_tickers, listed_tickers, select_tickers
 from tickgrove.plans.records import begin_run, runs_after
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
@@ -33,29 +34,36 @@ log = logging.getLogger(__name__)
 def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, run_seq: int) -> DataFrame:
     """Replace the stored series of the listed tickers and both macro symbols with their last five years.
 
-    A series without a response is carried over. Since a night refreshes nearly all of them, the table is written
-    anew, and reading it or any version of it is a plain scan. If any ticker had a response, it is published as
-    version ``run_seq``. Returns ``rows_saved`` per listed ticker, 0 for those without data.
+    A series without a new response is carried over, and keeps the number of the run that stored it. Since a night
+    refreshes nearly all of them, the table is written anew, and reading it or any version of it is a plain scan.
+
+    A ticker has ``succeeded`` if its newest request brought a response that no earlier run stored, and only if one has
+    is the table published as version ``run_seq``. Returns that per listed ticker, with the ``rows_saved`` by this run
+    and the ``stored_bars`` that it now has.
     """
     begin_run(store, run_seq, as_of)
     name, period, this_run = run_name(run_seq), Period.trailing(as_of, TRAINING_MONTHS), F.lit(run_seq)
-    tickers = newest_responses(feeds.read("price_bars"), feeds.read("fetch_log"), watchlists, period)
+    deliveries, earlier = feeds.read("price_bars"), store.series.read().where(F.col("run_seq") < run_seq)
+    responses = materialize(select_tickers(new_responses(deliveries, feeds.read("fetch_log"), earlier), watchlists))
     macro = daily_macro(feeds.read("macro_bars"), period).withColumn("kind", F.lit("macro"))
-    fresh = tickers.unionByName(macro, allowMissingColumns=True).withColumn("run_seq", this_run)
-    carried = store.series.read().join(fresh.select(SERIES_KEY).distinct(), SERIES_KEY, "left_anti")
-    store.series.replace(fresh.unionByName(carried), name)
+    fresh = replacement_series(deliveries, responses, period).unionByName(macro, allowMissingColumns=True)
+    replaced = responses.selectExpr("'ticker' AS kind", "ticker AS symbol").union(macro.select(SERIES_KEY).distinct())
+    store.series.replace(
+        fresh.withColumn("run_seq", this_run).unionByName(earlier.join(replaced, SERIES_KEY, "left_anti")), name
+    )
 
     extents = materialize(series_extents(store.series.read_written(name)).withColumn("run_seq", this_run))
-    saved = extents.where("kind = 'ticker' AND source_run_seq = run_seq").withColumnRenamed("symbol", "ticker")
-    results = listed_tickers(watchlists).join(saved.select("ticker", "bar_count"), "ticker", "left")
-    store.ingest_results.append(
-        results.withColumns({"run_seq": this_run, "rows_saved": F.coalesce("bar_count", F.lit(0))}), name
+    sizes = extents.where("kind = 'ticker'").selectExpr(
+        "symbol AS ticker", "IF(source_run_seq = run_seq, bar_count, 0) AS rows_saved", "bar_count AS stored_bars"
     )
-    if saved.isEmpty():
-        log.warning("Run %d stored no ticker's series and publishes no version.", run_seq)
+    results = listed_tickers(watchlists).join(sizes, "ticker", "left").join(responses, "ticker", "left")
+    store.ingest_results.append(results.fillna(0).fillna(False).withColumn("run_seq", this_run), name)
+    results = store.ingest_results.read_written(name)
+    if results.where("succeeded").isEmpty():
+        log.warning("No ticker succeeded in run %d, which publishes no version.", run_seq)
     else:
         store.snapshots.append(extents, name)
-    return store.ingest_results.read_written(name)
+    return results
 
 
 def publish_past_versions(feeds: Feeds, store: Store) -> list[int]:
@@ -85,13 +93,13 @@ def read_version(store: Store, run_seq: int) -> DataFrame:
     return series.join(held, [*SERIES_KEY, "run_seq"], "left_semi").select(*series.columns)
 
 
-def stored_market(feeds: Feeds, store: Store, period: Period) -> Market:
+def stored_market(feeds: Feeds, store: Store, period: Period, only: TickerFilter = all_tickers) -> Market:
     """The stored series within the period, with current fundamentals."""
     series = store.series.read().where(period.has_date(F.col("bar_date")))
     return Market(
-        series.where("kind = 'ticker'").withColumnRenamed("symbol", "ticker"),
+        only(series.where("kind = 'ticker'").withColumnRenamed("symbol", "ticker")),
         series.where("kind = 'macro'"),
-        current_fundamentals(feeds.read("ticker_info")),
+        current_fundamentals(only(feeds.read("ticker_info"))),
     )
 
 
@@ -108,3 +116,4 @@ def merge_deliveries(deliveries: DataFrame, store: Store, loads: int = 3) -> Non
         end = min(start + width - 1, last)
         load = bar_load(deliveries.where(F.col("bar_id").between(start, end)))
         store.bars.append(load, f"load-{start}-{end}-of-{rows}")
+    store.bars.compact()

@@ -18,7 +18,6 @@ from tickgrove.schemas import HORIZONS
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.store import Store, run_name
-from tickgrove.sources.tables import REPLACE
 
 
 def run_pooled_training(
@@ -34,6 +33,6 @@ def run_pooled_training(
     if train.isEmpty():
         return validated_forecasts(wanted.withColumns({f"return_{h}": F.lit(0.0) for h in HORIZONS}).where("false"))
     stored = store.pooled_models.commit(
-        run_name(run_seq), REPLACE, lambda commit: fit_pooled_forest(train, settings).save(commit.path)
+        run_name(run_seq), lambda commit: fit_pooled_forest(train, settings).save(commit.path)
     )
     return validated_forecasts(PipelineModel.load(stored.path).transform(wanted))

@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from tickgrove.operators.audit import with_error_measures
 from tickgrove.operators.models import newest_models
-from tickgrove.operators.watchlists import first_mentions
+from tickgrove.operators.watchlists import TickerFilter, all_tickers, first_mentions
 from tickgrove.schemas import FEEDS
+from tickgrove.sources.folders import Folder
 from tickgrove.sources.store import Store, run_name
-from tickgrove.sources.tables import APPEND, Table
+from tickgrove.sources.tables import Table
 
 _IMPORT = "import"
 
 
 def begin_run(store: Store, run_seq: int, as_of: date) -> None:
     """Record a run. Its number must be higher than all before it, unless this is that same run starting again."""
-    dates = dict(commit.name.split("-as-of-") for commit in store.runs.commits())
-    if dates.get(str(run_seq)) == as_of.isoformat():
-        return
-    if dates and run_seq <= (last := max(map(int, dates))):
-        raise ValueError(f"Run {last} was as of {dates[str(last)]}. A new run needs a higher number than that.")
-    store.runs.commit(f"{run_seq}-as-of-{as_of}", APPEND, lambda commit: None)
+    name, last = f"{run_seq}-as-of-{as_of}", store.runs.last()
+    if last and not store.runs.has(name):
+        last_seq, last_date = last.name.split("-as-of-")
+        if run_seq <= int(last_seq):
+            raise ValueError(f"Run {last_seq} was as of {last_date}. A new run needs a higher number than that.")
+    store.runs.commit(name, lambda commit: Folder(store.spark, commit.path).publish("as_of.txt", f"{as_of}\n"))
 
 
 def next_run_seq(rows: DataFrame) -> int:
@@ -38,14 +39,21 @@ def runs_after(rows: DataFrame, done: DataFrame) -> DataFrame:
     return rows if last is None else rows.where(F.col("run_seq") > last)
 
 
+def start_with(table: Table, rows: DataFrame) -> None:
+    """Make rows that were kept elsewhere a table's first. Doing so again changes nothing."""
+    if table.version() and not table.has(_IMPORT):
+        raise ValueError(f"{table.path} already has rows of its own; earlier ones can't be put before them.")
+    table.append(rows, _IMPORT)
+
+
 def import_forecast_log(store: Store, log: DataFrame) -> None:
     """Start the store's log with one that was kept elsewhere. This happens once, before the first run."""
-    _import(store.forecast_log, log)
+    start_with(store.forecast_log, log)
 
 
 def import_ledger(store: Store, ledger: DataFrame) -> None:
     """Start the store's ledger with one that was kept elsewhere, computing its error measures from its prices."""
-    _import(store.ledger, with_error_measures(ledger))
+    start_with(store.ledger, with_error_measures(ledger))
 
 
 def append_forecasts(store: Store, forecasts: DataFrame, watchlists: DataFrame, run_seq: int) -> None:
@@ -70,9 +78,9 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return registry.read() if registry.exists() else spark.read.schema(registry.schema).parquet(path)
 
 
-def load_newest_models(spark: SparkSession, path: str) -> DataFrame:
+def load_newest_models(spark: SparkSession, path: str, only: TickerFilter = all_tickers) -> DataFrame:
     """Each ticker's newest trees. Runs that later ones have wholly replaced, as most are, are skipped in the scan."""
-    trees = load_models(spark, path)
+    trees = only(load_models(spark, path))
     newest = trees.groupBy("ticker").agg(F.max("run_seq").alias("run_seq"))
     runs_in_use = newest.agg(F.collect_set("run_seq")).first()[0]
     return newest_models(trees.where(F.col("run_seq").isin(runs_in_use)))
@@ -80,9 +88,3 @@ def load_newest_models(spark: SparkSession, path: str) -> DataFrame:
 
 def _last_run_seq(rows: DataFrame) -> int | None:
     return rows.agg(F.max("run_seq")).first()[0]
-
-
-def _import(table: Table, rows: DataFrame) -> None:
-    if any(commit.name != _IMPORT for commit in table.commits()[:1]):
-        raise ValueError(f"{table.path} already has rows of its own; earlier ones can't be put before them.")
-    table.append(rows, _IMPORT)

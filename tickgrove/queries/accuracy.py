@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickgrove.functions.dates import Period
 from tickgrove.operators import scorecards
 from tickgrove.operators.audit import with_error_measures
+from tickgrove.operators.backtest import backtest_lists, candidate_trades
+from tickgrove.operators.bars import daily_closes, period_of
+from tickgrove.operators.corporate_actions import action_days, rescore_for_actions
 from tickgrove.operators.macro import daily_macro
 from tickgrove.operators.watchlists import watchlist_entries
+from tickgrove.queries.common import AS_OF
 from tickgrove.sources.feeds import Feeds
 
 
@@ -48,5 +56,21 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.error_quantiles(_evaluations(spark, data_dir))
 
 
+def backtest_forecast_signals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Per ticker list, the compounded return of holding only the tickers forecast to rise, against holding all."""
+    feeds = Feeds(spark, data_dir)
+    log = feeds.read("forecast_log")
+    closes = daily_closes(feeds.read("price_bars"), Period(period_of(log, "prediction_date").after, as_of))
+    return backtest_lists(candidate_trades(log, closes), watchlist_entries(feeds.read("watchlists")))
+
+
+def corporate_action_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited forecasts that span a split or payout, rescored so that the action isn't counted as model error."""
+    feeds = Feeds(spark, data_dir)
+    ledger = feeds.read("audit_ledger")
+    spanned = Period(*ledger.agg(F.min("prediction_date"), F.max("target_date")).first())
+    return rescore_for_actions(ledger, action_days(feeds.read("price_bars"), spanned))
+
+
 def _evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_error_measures(Feeds(spark, data_dir).read("audit_ledger"))

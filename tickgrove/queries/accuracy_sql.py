@@ -1,6 +1,6 @@
 """The results of the accuracy queries, stated in DuckDB's SQL."""
 
-from tickgrove.queries.common_sql import ENTRIES, SCORECARD, SCORED_LEDGER, macro
+from tickgrove.queries.common_sql import ENTRIES, SCORECARD, SCORED_LEDGER, TODAY, bars, macro, wins
 
 TICKER_SCORECARD = f"""
 SELECT *, mean_mae_pct / nullif(no_change_mae_pct, 0) AS error_ratio
@@ -36,3 +36,35 @@ SELECT run_seq, horizon,
        CAST(row_number() OVER (PARTITION BY run_seq, horizon ORDER BY mae_pct DESC, eval_id) AS INT) AS place,
        eval_id, ticker, predicted_price, actual_price, mae_pct
 FROM ({SCORED_LEDGER}) WHERE mae_pct IS NOT NULL QUALIFY place <= 10"""
+
+BACKTEST_FORECAST_SIGNALS = f"""
+WITH moves AS (
+    SELECT ticker, bar_date AS prediction_date, lead(bar_date) OVER series AS exit_date,
+           lead(close_price) OVER series / close_price - 1 AS move
+    FROM ({bars(f"bar_date <= {TODAY}")}) WHERE close_price > 0
+    WINDOW series AS (PARTITION BY ticker ORDER BY bar_date)),
+days AS (
+    SELECT list_id, exit_date, count(*) AS candidates, count(*) FILTER (pred_1d > current_price) AS bought,
+           coalesce(avg(move) FILTER (pred_1d > current_price), 0) AS signal_return, avg(move) AS hold_return
+    FROM (SELECT * FROM forecast_log QUALIFY log_id = min(log_id) OVER (PARTITION BY ticker, prediction_date))
+    JOIN moves USING (ticker, prediction_date) JOIN (SELECT DISTINCT list_id, ticker FROM ({ENTRIES})) USING (ticker)
+    WHERE pred_1d IS NOT NULL AND exit_date IS NOT NULL GROUP BY ALL)
+SELECT *, greatest(max(signal_value) OVER (PARTITION BY list_id ORDER BY exit_date), 1) AS peak_value
+FROM (SELECT *, product(1 + signal_return) OVER so_far AS signal_value,
+             product(1 + hold_return) OVER so_far AS hold_value
+      FROM days WINDOW so_far AS (PARTITION BY list_id ORDER BY exit_date))"""
+
+CORPORATE_ACTION_EFFECTS = f"""
+SELECT eval_id, ticker, horizon, action_days, split_factor, payout,
+       (actual_price + payout) * split_factor AS adjusted_actual, mae_pct,
+       100 * abs(adjusted_actual - predicted_price) / nullif(adjusted_actual, 0) AS adjusted_mae_pct,
+       direction_correct, {wins("adjusted_actual")} AS adjusted_direction_correct
+FROM ({SCORED_LEDGER})
+JOIN (SELECT eval_id, count(*) AS action_days,
+             coalesce(product(stock_splits) FILTER (stock_splits > 0), 1) AS split_factor,
+             coalesce(sum(dividends) FILTER (dividends > 0), 0)
+                 + coalesce(sum(capital_gains) FILTER (capital_gains > 0), 0) AS payout
+      FROM audit_ledger JOIN ({bars()}) USING (ticker)
+      WHERE bar_date > prediction_date AND bar_date <= target_date
+        AND (stock_splits > 0 OR dividends > 0 OR capital_gains > 0)
+      GROUP BY eval_id) USING (eval_id)"""

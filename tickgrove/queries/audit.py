@@ -11,7 +11,8 @@ from tickgrove.operators import audit, scorecards
 from tickgrove.operators.bars import daily_closes, period_of
 from tickgrove.plans.audit import run_audit, run_backfill, run_catch_up
 from tickgrove.plans.records import next_run_seq
-from tickgrove.queries.common import AS_OF, store_with_records, tonights_evaluations
+from tickgrove.plans.takeover import take_over_ledger
+from tickgrove.queries.common import AS_OF, landed_text, new_store, store_with_records, tonights_evaluations
 from tickgrove.schemas import EVALUATION
 from tickgrove.session import new_shared_folder
 from tickgrove.sources.feeds import Feeds
@@ -60,6 +61,13 @@ def publish_audit_ledger(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return read_ledger_csv(spark, publish_ledger_csv(combined, new_shared_folder(spark, "ledger-csv")))
 
 
+def import_audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over a ledger kept as CSV with bad and repeated lines, and return each key's first good line as stored."""
+    store = new_store(spark)
+    take_over_ledger(store, landed_text(Feeds(spark, data_dir), "audit_ledger_lines"))
+    return store.ledger.read().select(*EVALUATION, "line_no", "repeats")
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audited forecasts whose close has since changed, and whether their verdict would."""
     feeds = Feeds(spark, data_dir)

@@ -5,9 +5,12 @@ from tickgrove.queries.common_sql import (
     MONTH_AGO,
     SCORED_LEDGER,
     TODAY,
+    as_date,
+    as_number,
     bars,
     fifth_weekday,
     next_weekday,
+    numbered_fields,
     wins,
 )
 
@@ -59,6 +62,21 @@ FROM ({AUDIT_FORECASTS}) GROUP BY horizon"""
 
 PUBLISH_AUDIT_LEDGER = f"SELECT {LEDGER_COLUMNS} FROM ({SCORED_LEDGER}) UNION ALL {AUDIT_FORECASTS}"
 
+IMPORT_AUDIT_LEDGER = f"""
+SELECT * EXCLUDE (f) REPLACE (CAST(direction_correct AS INT) AS direction_correct),
+       count(*) OVER (PARTITION BY eval_id) - 1 AS repeats
+FROM (SELECT f, f[1] AS eval_id, {as_date("f[2]")} AS prediction_date, {as_date("f[3]")} AS target_date,
+             f[4] AS ticker, f[5] AS horizon, {as_number("f[6]")} AS current_price,
+             {as_number("f[7]")} AS predicted_price, {as_number("f[8]")} AS actual_price,
+             {as_number("f[9]")} AS mae_usd, {as_number("f[10]")} AS mae_pct,
+             {as_number("f[11]")} AS direction_correct, line_no
+      FROM ({numbered_fields("audit_ledger_lines")}))
+WHERE len(f) = 11 AND eval_id = prediction_date || '_' || ticker || '_' || horizon AND target_date IS NOT NULL
+  AND ticker <> '' AND horizon IN ('1d', '5d') AND current_price IS NOT NULL AND direction_correct IN (0, 1)
+  AND (predicted_price IS NOT NULL OR f[7] = '') AND (actual_price IS NOT NULL OR f[8] = '')
+  AND (mae_usd IS NOT NULL OR f[9] = '') AND (mae_pct IS NOT NULL OR f[10] = '')
+QUALIFY line_no = min(line_no) OVER (PARTITION BY eval_id)"""
+
 LEDGER_RECONCILIATION = f"""
 SELECT eval_id, ticker, target_date, actual_price, close_price AS close_now,
        CASE WHEN actual_price IS NULL THEN 'filled' WHEN close_price IS NULL THEN 'withdrawn'

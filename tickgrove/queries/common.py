@@ -15,6 +15,7 @@ from tickgrove.plans.records import import_forecast_log, import_ledger
 from tickgrove.session import new_shared_folder
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.history_csv import land_files, read_landing_folder
+from tickgrove.sources.log_csv import land_lines
 from tickgrove.sources.store import Store, run_name
 
 # The night that the queries describe unless they are given another.
@@ -45,6 +46,13 @@ def store_with_files(files: DataFrame) -> Store:
     return store
 
 
+def landed_text(feeds: Feeds, name: str) -> str:
+    """The path of a new text in the shared folder that has the lines of this feed."""
+    path = new_shared_folder(feeds.spark, name)
+    land_lines(feeds.read(name), path)
+    return path
+
+
 def training_features(feeds: Feeds, as_of: date) -> DataFrame:
     """The features of every delivered ticker over the training period."""
     return feature_matrix(feeds.market(Period.trailing(as_of, TRAINING_MONTHS)))

@@ -81,3 +81,21 @@ abs(actual_price - predicted_price) AS mae_usd,
 SCORED_LEDGER = f"SELECT *, {ERROR_MEASURES} FROM audit_ledger"
 
 SCORECARD = "count(*) AS audited, avg(mae_pct) AS mean_mae_pct, 100 * avg(direction_correct) AS win_rate"
+
+
+def numbered_fields(table: str) -> str:
+    """``line_no`` and the list of fields ``f`` for each line of a table that holds one CSV file."""
+    return rf"""
+    SELECT row_number() OVER (ORDER BY line_id) AS line_no,
+           string_split(regexp_replace(line, '^\x{{feff}}|\r$', '', 'g'), ',') AS f
+    FROM {table}"""
+
+
+def as_date(text: str) -> str:
+    is_iso = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')"
+    return f"CASE WHEN {is_iso} AND {text} > '0001' THEN try_cast({text} AS DATE) END"
+
+
+def as_number(text: str) -> str:
+    is_decimal = rf"regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+    return f"CASE WHEN {is_decimal} AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"

@@ -7,9 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickgrove.operators import log_review
+from tickgrove.operators.audit import with_first_flag
+from tickgrove.plans import records
 from tickgrove.plans.inference import forecast_listed
-from tickgrove.plans.records import append_forecasts, import_forecast_log, next_run_seq
-from tickgrove.queries.common import AS_OF, new_store
+from tickgrove.plans.takeover import take_over_log
+from tickgrove.queries.common import AS_OF, landed_text, new_store
+from tickgrove.schemas import LOG_ENTRY
 from tickgrove.session import materialize, new_shared_folder
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.log_csv import publish_log_csv, read_log_csv
@@ -18,11 +21,11 @@ from tickgrove.sources.log_csv import publish_log_csv, read_log_csv
 def append_forecast_log(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Extend the stored log with the stored models' forecasts as a new run, and return the whole log."""
     feeds, store = Feeds(spark, data_dir), new_store(spark)
-    import_forecast_log(store, feeds.read("forecast_log"))
+    records.import_forecast_log(store, feeds.read("forecast_log"))
     watchlists = feeds.read("watchlists")
     answers = forecast_listed(feeds, feeds.path("forest_trees"), watchlists, as_of)
     forecasts = materialize(answers.where("status = 'ok'"))
-    append_forecasts(store, forecasts, watchlists, next_run_seq(store.forecast_log.read()))
+    records.append_forecasts(store, forecasts, watchlists, records.next_run_seq(store.forecast_log.read()))
     return store.forecast_log.read().drop("log_id")
 
 
@@ -32,6 +35,13 @@ def export_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_csv(spark, publication)
 
 
+def import_forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over a forecast log kept as CSV with damaged lines, in file order, and mark the rows an audit scores."""
+    store = new_store(spark)
+    take_over_log(store, landed_text(Feeds(spark, data_dir), "forecast_log_lines"))
+    return with_first_flag(store.forecast_log.read()).selectExpr("log_id AS line_no", *LOG_ENTRY, "is_first")
+
+
 def top_forecast_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every forecast date and horizon, the ten largest predicted rises and the ten largest falls."""
     return log_review.top_movers(Feeds(spark, data_dir).read("forecast_log"))

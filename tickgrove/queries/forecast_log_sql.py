@@ -1,6 +1,7 @@
 """The results of the forecast log queries, stated in DuckDB's SQL."""
 
 from tickgrove.queries.audit_sql import FORECASTS
+from tickgrove.queries.common_sql import as_date, as_number, numbered_fields
 from tickgrove.queries.scoring_sql import INFER_FROM_STORED_MODELS
 
 _ENTRY = "prediction_date, ticker, current_price, pred_1d, pred_5d"
@@ -13,6 +14,14 @@ FROM ({INFER_FROM_STORED_MODELS}) WHERE status = 'ok'"""
 
 EXPORT_FORECAST_LOG = f"SELECT row_number() OVER (ORDER BY log_id) AS log_position, {_ENTRY} FROM forecast_log"
 
+IMPORT_FORECAST_LOG = f"""
+SELECT line_no, {_ENTRY}, line_no = min(line_no) OVER (PARTITION BY ticker, prediction_date) AS is_first
+FROM (SELECT *, {as_date("f[1]")} AS prediction_date, f[2] AS ticker, {as_number("f[3]")} AS current_price,
+             {as_number("f[4]")} AS pred_1d, {as_number("f[5]")} AS pred_5d
+      FROM ({numbered_fields("forecast_log_lines")}))
+WHERE len(f) = 5 AND prediction_date IS NOT NULL AND ticker <> '' AND current_price IS NOT NULL
+  AND (pred_1d IS NOT NULL OR f[4] = '') AND (pred_5d IS NOT NULL OR f[5] = '')"""
+
 TOP_FORECAST_MOVERS = f"""
 SELECT prediction_date, horizon, trend, CAST(row_number() OVER largest AS INT) AS place, ticker, current_price,
        predicted_price, predicted_return

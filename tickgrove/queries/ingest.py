@@ -31,7 +31,7 @@ def ingest_price_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     """Run the nightly ingest and return the stored five-year series of the listed tickers and macro symbols."""
     feeds, store = Feeds(spark, data_dir), new_store(spark)
     run_ingest(feeds, store, feeds.read("watchlists"), as_of, FIRST_RUN)
-    return store.series.read().drop("fetch_id", "run_seq")
+    return store.series.read().select("kind", "symbol", "bar_date", *BAR_VALUES)
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from tickgrove.queries.common_sql import (
 
 WATCHLIST_TICKERS = f"SELECT *, count(DISTINCT list_id) OVER (PARTITION BY ticker) AS list_count FROM ({ENTRIES})"
 
+INGESTED_BARS = f"""
+SELECT * FROM (SELECT * FROM ({DELIVERIES})
+               WHERE ticker IN ({LISTED}) AND fetch_id IN (SELECT fetch_id FROM fetch_log WHERE span = '5y')
+               QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY ticker))
+WHERE {LAST_FIVE_YEARS} QUALIFY row_number() OVER (PARTITION BY ticker, bar_date ORDER BY bar_id DESC) = 1"""
+
 INGEST_PRICE_HISTORY = f"""
-WITH newest AS (
-    SELECT * FROM ({DELIVERIES})
-    WHERE ticker IN ({LISTED}) AND fetch_id IN (SELECT fetch_id FROM fetch_log WHERE span = '5y')
-    QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY ticker))
-SELECT 'ticker' AS kind, ticker AS symbol, bar_date, {BAR_COLUMNS} FROM newest WHERE {LAST_FIVE_YEARS}
-QUALIFY row_number() OVER (PARTITION BY ticker, bar_date ORDER BY bar_id DESC) = 1
+SELECT 'ticker' AS kind, ticker AS symbol, bar_date, {BAR_COLUMNS} FROM ({INGESTED_BARS})
 UNION ALL
 SELECT 'macro', symbol, bar_date, NULL, NULL, NULL, close_price, NULL FROM ({macro(LAST_FIVE_YEARS)})"""
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickgrove.operators import reports
+from tickgrove.operators import messages, reports
 from tickgrove.operators.watchlists import watchlist_entries
 from tickgrove.plans.inference import forecast_listed
 from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, tonights_evaluations
@@ -28,6 +29,18 @@ def forecast_digest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return lines
 
 
+def forecast_report_messages(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Store each ticker list's forecast report as chat messages of at most 4,000 characters, and return them."""
+    lines, table = forecast_digest(spark, data_dir, as_of), new_store(spark).forecast_messages
+    table.replace(messages.list_messages(lines), run_name(FIRST_RUN))
+    tickers = F.expr(
+        "sort_array(collect_list(struct(line_no, ticker)) FILTER (WHERE kind = 'current')).ticker AS tickers"
+    )
+    texts = F.expr("sort_array(collect_list(struct(chunk_no, chunk_text))).chunk_text AS messages")
+    contents = lines.groupBy("list_id").agg(F.count("*").alias("line_count"), tickers)
+    return contents.join(table.read().groupBy("list_id").agg(texts), "list_id")
+
+
 def audit_digest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Write the report of tonight's audit and return its lines."""
     lines = _audit_lines(Feeds(spark, data_dir), as_of)
@@ -37,12 +50,12 @@ def audit_digest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def audit_report_messages(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The report of tonight's audit as chat messages of at most 4,000 characters."""
-    return reports.chunk_lines(_audit_lines(Feeds(spark, data_dir), as_of))
+    return messages.chunk_lines(_audit_lines(Feeds(spark, data_dir), as_of))
 
 
 def report_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting reports cut between lines into messages of at most 4,000 characters."""
-    return reports.chunk_reports(Feeds(spark, data_dir).read("report_texts"), ["report_id"])
+    return messages.chunk_reports(Feeds(spark, data_dir).read("report_texts"), ["report_id"])
 
 
 def _audit_lines(feeds: Feeds, as_of: date) -> DataFrame:

@@ -61,10 +61,18 @@ def _chunks(reports: str, key: str) -> str:
     WHERE chunk_text <> ''"""
 
 
-_AUDIT_PAGES = f"""
-SELECT (line_no - 1) // 20000 + 1 AS page_no, string_agg(line, chr(10) ORDER BY line_no) AS body
-FROM ({AUDIT_DIGEST}) GROUP BY page_no"""
+_AUDIT_REPORT = f"SELECT 1 AS report_id, string_agg(line, chr(10) ORDER BY line_no) AS body FROM ({AUDIT_DIGEST})"
 
-AUDIT_REPORT_MESSAGES = _chunks(_AUDIT_PAGES, "page_no")
+AUDIT_REPORT_MESSAGES = f"SELECT * EXCLUDE (report_id) FROM ({_chunks(_AUDIT_REPORT, 'report_id')})"
+
+_LIST_REPORTS = "SELECT list_id, string_agg(line, chr(10) ORDER BY line_no) AS body FROM digest GROUP BY list_id"
+
+FORECAST_REPORT_MESSAGES = f"""
+WITH digest AS MATERIALIZED ({FORECAST_DIGEST})
+SELECT * FROM (SELECT list_id, count(*) AS line_count,
+                      list(ticker ORDER BY line_no) FILTER (kind = 'current') AS tickers
+               FROM digest GROUP BY list_id)
+JOIN (SELECT list_id, list(chunk_text ORDER BY chunk_no) AS messages
+      FROM ({_chunks(_LIST_REPORTS, "list_id")}) GROUP BY list_id) USING (list_id)"""
 
 REPORT_CHUNKS = _chunks("SELECT * FROM report_texts", "report_id")

@@ -5,16 +5,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickgrove.operators import scoring
 from tickgrove.operators.features import complete_rows, latest_features
 from tickgrove.operators.forecasts import compare_versions, unlogged_forecasts, validate_models
-from tickgrove.operators.models import model_summary, newest_models
+from tickgrove.operators.models import model_summary, newest_models, sound_models
 from tickgrove.operators.scorecards import holdout_against_live
-from tickgrove.plans.inference import run_inference
+from tickgrove.operators.watchlists import single_watchlist
+from tickgrove.plans.inference import forecast_listed, run_inference
+from tickgrove.plans.ingest import run_ingest
 from tickgrove.plans.records import save_models
-from tickgrove.queries.common import AS_OF, new_store, training_features, training_rows
-from tickgrove.schemas import HOLDOUT_ERRORS
+from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, training_features, training_rows
+from tickgrove.schemas import ANSWER, HOLDOUT_ERRORS
 from tickgrove.session import new_shared_folder
 from tickgrove.sources.feeds import Feeds
 
@@ -32,6 +35,33 @@ def infer_from_stored_models(spark: SparkSession, data_dir: str, as_of: date = A
     return run_inference(feeds, feeds.path("forest_trees"), feeds.read("watchlists"), as_of, reports)
 
 
+def infer_ticker_list(spark: SparkSession, data_dir: str, as_of: date = AS_OF, tickers: str | None = None) -> DataFrame:
+    """Forecast one comma-separated list of tickers, by default the longest configured, without reading any others."""
+    feeds = Feeds(spark, data_dir)
+    if tickers is None:
+        tickers = feeds.read("watchlists").selectExpr("max_by(ticker_spec, (length(ticker_spec), list_id))").first()[0]
+    return forecast_listed(feeds, feeds.path("forest_trees"), single_watchlist(spark, tickers or ""), as_of)
+
+
+def infer_from_ingested_store(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Ingest prices with their dividends, splits and capital gains, and forecast each listed ticker from that store."""
+    feeds, store = Feeds(spark, data_dir), new_store(spark)
+    watchlists = feeds.read("watchlists")
+    run_ingest(feeds, store, watchlists, as_of, FIRST_RUN)
+    answers = run_inference(
+        feeds, feeds.path("forest_trees"), watchlists, as_of, new_shared_folder(spark, "inference"), store
+    )
+    counted = dict(
+        stored_bars="true",
+        dividend_days="dividends <> 0",
+        split_days="stock_splits <> 0",
+        gain_days="capital_gains <> 0",
+    )
+    series = store.series.read().where("kind = 'ticker'").groupBy(F.col("symbol").alias("ticker"))
+    counts = series.agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in counted.items()))
+    return answers.join(counts, "ticker", "left").fillna(0, list(counted)).select("ticker", *counted, *ANSWER)
+
+
 def score_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every complete feature row scored by its ticker's newest stored forest."""
     feeds = Feeds(spark, data_dir)
@@ -77,4 +107,4 @@ def forecast_contributions(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 
 def _newest(feeds: Feeds) -> DataFrame:
-    return newest_models(feeds.read("forest_trees"))
+    return sound_models(newest_models(feeds.read("forest_trees")))

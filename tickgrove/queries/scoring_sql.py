@@ -1,7 +1,14 @@
 """The results of the scoring queries, stated in DuckDB's SQL. Trees are walked by a recursive join."""
 
-from tickgrove.queries.common_sql import IS_COMPLETE, LISTED, fifth_weekday, next_weekday
-from tickgrove.queries.features_sql import FEATURE_MATRIX, INFERENCE_FEATURES, LATEST_FEATURES, TRAINING_SET
+from tickgrove.queries.common_sql import IS_COMPLETE, LAST_TWO_YEARS, LISTED, fifth_weekday, next_weekday
+from tickgrove.queries.features_sql import (
+    FEATURE_MATRIX,
+    INFERENCE_FEATURES,
+    LATEST_FEATURES,
+    TRAINING_SET,
+    newest_usable_rows,
+)
+from tickgrove.queries.ingest_sql import INGESTED_BARS
 from tickgrove.schemas import FEATURES
 
 _NODES = """
@@ -67,6 +74,19 @@ GROUP BY ticker, run_seq, versions"""
 
 INFER_FROM_STORED_MODELS = answers(LISTED, INFERENCE_FEATURES)
 
+_LONGEST_LIST = "SELECT list_id FROM watchlists WHERE ticker_spec NOT NULL ORDER BY length(ticker_spec) DESC, 1 DESC"
+
+INFER_TICKER_LIST = answers(f"{LISTED} WHERE list_id = ({_LONGEST_LIST} LIMIT 1)", INFERENCE_FEATURES)
+
+_STORED_INPUTS = newest_usable_rows(f"SELECT * FROM ({INGESTED_BARS}) WHERE {LAST_TWO_YEARS}", LAST_TWO_YEARS)
+
+INFER_FROM_INGESTED_STORE = f"""
+SELECT * FROM (SELECT ticker, count(bar_date) AS stored_bars, count(*) FILTER (dividends <> 0) AS dividend_days,
+                      count(*) FILTER (stock_splits <> 0) AS split_days,
+                      count(*) FILTER (capital_gains <> 0) AS gain_days
+               FROM ({LISTED}) LEFT JOIN ({INGESTED_BARS}) USING (ticker) GROUP BY ticker)
+JOIN ({answers(LISTED, _STORED_INPUTS)}) USING (ticker)"""
+
 _COMPLETE = f"SELECT * FROM ({FEATURE_MATRIX}) WHERE {IS_COMPLETE}"
 
 SCORE_HISTORY = f"SELECT * EXCLUDE (close_price) FROM ({_scores(_with_newest(_COMPLETE))})"

@@ -73,6 +73,7 @@ HOLDOUT_ERRORS = dict(mae_1d_pct=DOUBLE, mae_5d_pct=DOUBLE, mae_1d_usd=DOUBLE, m
 ANSWER = dict(status=STRING, model_run_seq=LONG, **FORECAST, **TARGET_DATES, **TRENDS)
 
 LOG_ENTRY = dict(prediction_date=DATE, ticker=STRING, current_price=DOUBLE, pred_1d=DOUBLE, pred_5d=DOUBLE)
+LOG_CSV = dict(date=DATE, ticker=STRING, current_price=DOUBLE, pred_1d=DOUBLE, pred_5d=DOUBLE)
 MATURED_FORECAST = dict(
     eval_id=STRING,
     prediction_date=DATE,
@@ -107,13 +108,17 @@ LATEST_INDICATORS = dict(
 )
 RECENT_BARS = ArrayType(struct(bar_date=DATE, bar_id=LONG, **BAR_VALUES))
 
+_PRICE_FILES = struct(file_id=LONG, file_name=STRING, landed_at=TIMESTAMP, csv_text=STRING)
+_FILE_LINES = struct(line_id=LONG, line=STRING)
+
 FEEDS = {
     "price_bars": struct(
         bar_id=LONG, fetch_id=LONG, ticker=STRING, bar_ts=TIMESTAMP, **BAR_VALUES, **CORPORATE_ACTIONS
     ),
     "fetch_log": struct(fetch_id=LONG, ticker=STRING, span=STRING, fetched_at=TIMESTAMP, run_seq=LONG),
     "macro_bars": struct(bar_id=LONG, symbol=STRING, bar_ts=TIMESTAMP, close_price=DOUBLE),
-    "history_files": struct(file_id=LONG, file_name=STRING, landed_at=TIMESTAMP, csv_text=STRING),
+    "history_files": _PRICE_FILES,
+    "training_files": _PRICE_FILES,
     "ticker_info": struct(info_id=LONG, ticker=STRING, fetched_at=TIMESTAMP, payload=STRING),
     "watchlists": struct(list_id=LONG, ticker_spec=STRING),
     "nightly_runs": struct(run_seq=LONG, run_date=DATE, started_at=TIMESTAMP),
@@ -121,9 +126,14 @@ FEEDS = {
     "audit_ledger": struct(**MATURED_FORECAST, run_seq=LONG),
     "forest_trees": struct(ticker=STRING, run_seq=LONG, tree_id=LONG, **TREE_LISTS),
     "report_texts": struct(report_id=LONG, run_seq=LONG, body=STRING),
+    "forecast_log_lines": _FILE_LINES,
+    "audit_ledger_lines": _FILE_LINES,
 }
 
-_SERIES = struct(kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, fetch_id=LONG, run_seq=LONG)
+_SERIES = struct(
+    kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, **CORPORATE_ACTIONS, fetch_id=LONG, run_seq=LONG
+)
+_MESSAGE = dict(chunk_no=INT, chunk_text=STRING, chars=INT)
 _RUN_SCORECARD = struct(run_seq=LONG, horizon=STRING, audited=LONG, mean_mae_pct=DOUBLE, win_rate=DOUBLE)
 
 STORED = {
@@ -142,7 +152,7 @@ STORED = {
         first_date=DATE,
         last_date=DATE,
     ),
-    "ingest_results": struct(run_seq=LONG, ticker=STRING, rows_saved=LONG),
+    "ingest_results": struct(run_seq=LONG, ticker=STRING, succeeded=BOOLEAN, rows_saved=LONG, stored_bars=LONG),
     "file_series": struct(symbol=STRING, bar_date=DATE, **BAR_VALUES, file_id=LONG),
     "quarantine": struct(file_id=LONG, file_name=STRING, line_no=LONG, bad_line=STRING),
     "macro": struct(bar_date=DATE, sp500_close=DOUBLE, sp500_return=DOUBLE, vix_close=DOUBLE),
@@ -156,15 +166,23 @@ STORED = {
         bar_count=LONG,
         train_rows=LONG,
         **FORECAST,
+        sp500_return=DOUBLE,
+        vix_close=DOUBLE,
         **TARGET_DATES,
         **HOLDOUT_ERRORS,
         **TRENDS,
     ),
+    "defaulted_series": struct(run_seq=LONG, symbol=STRING),
     "forecast_log": FEEDS["forecast_log"],
+    "rejected_lines": struct(target=STRING, line_no=LONG, line=STRING, reason=STRING),
+    "import_counts": struct(target=STRING, imported=LONG, repeated=LONG, bad=LONG, skipped=LONG),
     "answers": struct(fetch_id=LONG, ticker=STRING, **ANSWER),
-    "ledger": struct(**EVALUATION, run_seq=LONG, log_id=LONG, bar_id=LONG),
+    "ledger": struct(**EVALUATION, run_seq=LONG, log_id=LONG, bar_id=LONG, line_no=LONG, repeats=LONG),
+    "early_closes": struct(ticker=STRING, bar_date=DATE, bar_id=LONG, close_price=DOUBLE),
+    "closed_days": struct(ticker=STRING, target_date=DATE),
     "open_forecasts": struct(**OPEN_FORECAST, closed=BOOLEAN),
     "audit_scorecards": _RUN_SCORECARD,
     "live_scorecards": _RUN_SCORECARD,
-    "audit_messages": struct(page_no=LONG, chunk_no=INT, chunk_text=STRING, chars=INT),
+    "forecast_messages": struct(list_id=LONG, **_MESSAGE),
+    "audit_messages": struct(**_MESSAGE),
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -51,6 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not _on_one_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="tickgrove-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -11,6 +11,7 @@ from tickgrove.operators.bars import daily_bars
 from tickgrove.operators.features import Market
 from tickgrove.operators.fundamentals import current_fundamentals
 from tickgrove.operators.macro import daily_macro
+from tickgrove.operators.watchlists import TickerFilter, all_tickers
 from tickgrove.schemas import FEEDS
 from tickgrove.sources.folders import FILES_OF_ANY_AGE
 
@@ -38,10 +39,10 @@ class Feeds:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def market(self, period: Period = ALL_HISTORY) -> Market:
+    def market(self, period: Period = ALL_HISTORY, only: TickerFilter = all_tickers) -> Market:
         """All delivered bars and macro closes of the period, with current fundamentals."""
         return Market(
-            daily_bars(self.read("price_bars"), period),
+            daily_bars(only(self.read("price_bars")), period),
             daily_macro(self.read("macro_bars"), period),
-            current_fundamentals(self.read("ticker_info")),
+            current_fundamentals(only(self.read("ticker_info"))),
         )

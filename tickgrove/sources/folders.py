@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
+
     def names(self) -> list[str]:
         """The entries' names. Only a missing folder is empty; any other failure is raised."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -55,17 +59,40 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file. It is an error if the name is taken."""
-        self._system.create(self._new_path(self._path, name), False).close()
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Make a small file appear whole. It is an error if the name is taken, even by a write that began later."""
+        unfinished = self._new_path(self._path, temporary_name())
+        stream = self._system.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name):
+            raise FileExistsError(f"Another writer has just made {self.uri()}/{name}.")
+        self._rename(unfinished, self._new_path(self._path, name), "NONE")
 
     def move(self, pattern: str, target: Folder, name: str) -> None:
         """Move the one file that matches a glob pattern to ``name`` in ``target``, taking the place of any there."""
         (source,) = self._system.globStatus(self._new_path(self._path, pattern))
-        hadoop = self._spark._jvm.org.apache.hadoop.fs
-        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(self._system, source.getPath(), self._new_path(target._path, name), options)
+        self._rename(source.getPath(), self._new_path(target._path, name), "OVERWRITE")
+
+    @contextmanager
+    def made_unless_failed(self) -> Iterator[None]:
+        """For a block that makes this folder, which must be new: remove it again if the block raises an error."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        try:
+            yield
+        except Exception:
+            self._system.delete(self._path, True)
+            raise
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[Folder]:
@@ -75,3 +102,9 @@ class Folder:
             yield subfolder
         finally:
             self._system.delete(subfolder._path, True)
+
+    def _rename(self, source: JavaObject, target: JavaObject, option: str) -> None:
+        rename = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = getattr(rename, option)
+        getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(self._system, source, target, options)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickgrove.operators.keyed import number_blocks
-from tickgrove.schemas import DATE, DOUBLE, EVALUATION, LOG_ENTRY, STRING, struct
+from tickgrove.schemas import EVALUATION, LOG_CSV, LOG_ENTRY, STRING, struct
 from tickgrove.sources.tables import CommitFolder, Table
 
-LOG_CSV = struct(date=DATE, ticker=STRING, current_price=DOUBLE, pred_1d=DOUBLE, pred_5d=DOUBLE)
-LEDGER_CSV = struct(**EVALUATION)
+_LOG, _LEDGER = struct(**LOG_CSV), struct(**EVALUATION)
 
 # CSV that returns every value exactly as it was written and fails on anything it can't.
 EXACT_CSV = {
@@ -26,31 +26,45 @@ EXACT_CSV = {
 
 def publish_log_csv(log: DataFrame, folder: str) -> str:
     """Publish the log as files whose names and lines sort in log order. Returns the publication's path."""
-    return _publish(log.orderBy("log_id").withColumnRenamed("prediction_date", "date"), folder, LOG_CSV)
+    return _publish(log.orderBy("log_id").withColumnRenamed("prediction_date", "date"), folder, _LOG)
 
 
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """A log from one CSV file or a folder of them, with ``log_position`` counting its data lines from 1."""
-    lines = spark.read.load(path, "csv", LOG_CSV, **EXACT_CSV)
-    splits = lines.select("*", "_metadata.file_name", "_metadata.file_block_start")
-    numbered = number_blocks(splits, ["file_name", "file_block_start"], "log_position")
+    numbered = _in_file_order(spark.read.load(path, "csv", _LOG, **EXACT_CSV), "log_position")
     return _keep_empty_ticker(numbered).withColumnRenamed("date", "prediction_date").select("log_position", *LOG_ENTRY)
 
 
 def publish_ledger_csv(evaluations: DataFrame, folder: str) -> str:
     """Publish the ledger in its eleven-column layout. Returns the publication's path."""
-    return _publish(evaluations, folder, LEDGER_CSV)
+    return _publish(evaluations, folder, _LEDGER)
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """A ledger from one CSV file or a folder of them."""
-    return _keep_empty_ticker(spark.read.load(path, "csv", LEDGER_CSV, **EXACT_CSV))
+    return _keep_empty_ticker(spark.read.load(path, "csv", _LEDGER, **EXACT_CSV))
 
 
 def newest_publication(spark: SparkSession, folder: str) -> str | None:
     """The path of the last publication that was finished, if any."""
-    commits = CommitFolder(spark, folder).commits()
-    return commits[-1].path if commits else None
+    last = CommitFolder(spark, folder).last()
+    return last.path if last else None
+
+
+def land_lines(lines: DataFrame, folder: str) -> None:
+    """Write ``line_id, line`` as one text, in parts whose names sort in its order. A null line is empty."""
+    lines.orderBy("line_id").select(F.coalesce("line", F.lit(""))).write.text(folder)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line`` and ``line_no`` from 1 for every line of a file or of a folder of its parts. Only line feeds end one."""
+    reader = spark.read.schema(struct(line=STRING)).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    return _in_file_order(reader.text(path, lineSep="\n"), "line_no")
+
+
+def _in_file_order(lines: DataFrame, name: str) -> DataFrame:
+    splits = lines.select("*", "_metadata.file_name", "_metadata.file_block_start")
+    return number_blocks(splits, ["file_name", "file_block_start"], name).select(name, *lines.columns)
 
 
 def _publish(rows: DataFrame, folder: str, schema: StructType) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrove.operators.bars import merge_bars
-from tickgrove.operators.keyed import newest_groups, newest_rows
+from tickgrove.operators.keyed import newest_groups, newest_rows, oldest_rows
 from tickgrove.schemas import STORED
 from tickgrove.sources.tables import CommitFolder, MergedTable, Table
 
@@ -18,6 +18,9 @@ _TREE_ENCODING = {
     f"parquet.enable.dictionary#{name}.list.element": "false" for name in ("threshold", "value_1d", "value_5d")
 }
 
+# Tables that are upserted by ticker have this many partitions. It must never change for an existing store.
+_BUCKETS = 32
+
 
 class Store:
     """The tables under ``folder``, with the schemas of `schemas.STORED`. Each comes into being when first written."""
@@ -32,30 +35,40 @@ class Store:
         self.runs = CommitFolder(spark, f"{folder}/runs")
 
         # Prices: merged day by day, replaced as whole series by the ingest, or imported from files.
-        self.bars = table("bars", merge=merge_bars)
-        self.series = table("series")
+        self.bars = table("bars", merge=merge_bars, partition=_month("bar_date"), order=["ticker", "bar_date"])
+        self.series = table("series", order=["symbol", "bar_date"])
         self.past_series = table("past_series")
         self.snapshots = table("snapshots")
         self.ingest_results = table("ingest_results")
-        self.file_series = table("file_series", merge=_newest_file)
+        self.file_series = table("file_series", merge=_newest_file, partition=_bucket("symbol"), order=["symbol"])
         self.quarantine = table("quarantine")
         self.macro = table("macro")
 
-        self.features = table("features", merge=_last_write("ticker", "bar_date"))
-        self.indicators = table("indicators", merge=_last_write("ticker"))
+        self.features = table("features", merge=_last_write("ticker", "bar_date"), partition=_month("bar_date"))
+        self.indicators = table("indicators", merge=_last_write("ticker"), partition=_bucket("ticker"))
 
         self.models = table("models", options=_TREE_ENCODING, optional=["train_rows"])
         self.pooled_models = CommitFolder(spark, f"{folder}/pooled_models")
         self.training_results = table("training_results")
+        self.defaulted_series = table("defaulted_series")
         self.forecast_log = table("forecast_log")
         self.answers = table("answers")
 
-        self.ledger = table("ledger", optional=["log_id", "bar_id"])
-        self.open_forecasts = table("open_forecasts", merge=_still_open)
+        # What taking over a log or a ledger from CSV set aside, and its counts of lines.
+        self.rejected_lines = table("rejected_lines")
+        self.import_counts = table("import_counts")
+
+        self.ledger = table("ledger", optional=["log_id", "bar_id", "line_no", "repeats"], order=["eval_id"])
+        self.early_closes = table("early_closes")
+        self.closed_days = table(
+            "closed_days", merge=_last_write("ticker", "target_date"), partition=_month("target_date")
+        )
+        self.open_forecasts = table("open_forecasts", merge=_still_open, partition=_month("target_date"))
         self.audit_scorecards = table("audit_scorecards")
         self.live_scorecards = table("live_scorecards", merge=_last_write("run_seq", "horizon"))
 
         self.forecast_report = CommitFolder(spark, f"{folder}/forecast_report")
+        self.forecast_messages = table("forecast_messages")
         self.audit_report = CommitFolder(spark, f"{folder}/audit_report")
         self.audit_messages = table("audit_messages")
 
@@ -69,6 +82,14 @@ def run_name(run_seq: int) -> str:
     return f"run-{run_seq}"
 
 
+def _month(day: str) -> str:
+    return f"100 * year({day}) + month({day})"
+
+
+def _bucket(ticker: str) -> str:
+    return f"pmod(xxhash64({ticker}), {_BUCKETS})"
+
+
 def _last_write(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return partial(newest_rows, keys=keys, by="commit_no")
 
@@ -78,4 +99,4 @@ def _newest_file(rows: DataFrame) -> DataFrame:
 
 
 def _still_open(rows: DataFrame) -> DataFrame:
-    return _last_write("eval_id")(rows).where("NOT closed")
+    return oldest_rows(rows, ["eval_id"], "log_id", closed=F.bool_or("closed")).where("NOT closed")

@@ -1,21 +1,22 @@
 """Folders of plain files that change only by named, all-or-nothing writes.
 
-A write goes to a new folder under ``data/`` and counts once an empty marker under ``commits/`` names that folder.
-Nothing is renamed, overwritten or deleted, so this is as safe on an object store as on HDFS:
+A write goes to a new folder under ``data/NAME/`` and counts once the next numbered marker under ``commits/`` names
+that folder. A marker also lists the folders that make up the table from then on, so a reader needs only the last one.
+Nothing that was committed is ever overwritten or deleted:
 
 * a write that stopped half way is never read;
 * a write whose name is already committed is skipped, which is what lets every job start again from the top;
+* of two writes that overlap, the second to finish fails and leaves the table as the first made it;
 * a table that can't be read raises an error and stays as it is.
-
-A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Container, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickgrove.schemas import LONG
-from tickgrove.session import materialize
 from tickgrove.sources.folders import Folder
 
-APPEND, REPLACE = "append", "replace"
+
+class Segment(NamedTuple):
+    """A folder of files from one commit. Segments of one ``group`` are compacted together."""
+
+    group: str
+    number: int
+    path: str
 
 
 class Commit(NamedTuple):
     number: int
-    mode: str
     name: str
     path: str
+    live: Sequence[Segment]
 
 
 @dataclass(frozen=True)
@@ -43,128 +49,229 @@ class CommitFolder:
     spark: SparkSession
     path: str
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = Folder(self.spark, f"{self.path}/commits").names()
-        if not markers and set(Folder(self.spark, self.path).names()) - {"data", "commits"}:
-            raise ValueError(f"{self.path} holds files that are not a table; it was left unchanged.")
-        fields = (marker.split(".", 2) for marker in markers)
-        return sorted(
-            Commit(int(number), mode, folder.rpartition(".")[0], f"{self.path}/data/{folder}")
-            for number, mode, folder in fields
-        )
-
     def exists(self) -> bool:
         """Whether a write was ever begun here."""
         return Folder(self.spark, f"{self.path}/data").exists()
 
-    def current_commits(self) -> list[Commit]:
-        """The writes since, and including, the last one that replaced the contents."""
-        commits = self.commits()
-        start = max((commit.number for commit in commits if commit.mode == REPLACE), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
     def version(self) -> int:
-        """The number of finished writes."""
-        return len(self.commits())
+        """The number of finished writes. Markers have no gaps, so a few probes find the last without a listing."""
+        markers, beyond = self._markers(), 1
+        while markers.has(_marker(beyond)):
+            beyond *= 2
+        if beyond == 1 and set(Folder(self.spark, self.path).names()) - {"data", "commits"}:
+            raise ValueError(f"{self.path} holds files that are not a table; it was left unchanged.")
+        return (
+            bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not markers.has(_marker(number))) - 1
+        )
+
+    def at(self, number: int) -> Commit:
+        marker = json.loads(self._markers().read_text(_marker(number)))
+        live = [Segment(group, written, f"{self.path}/{folder}") for group, written, folder in marker["live"]]
+        return Commit(number, marker["name"], f"{self.path}/{marker['folder']}", live)
+
+    def last(self) -> Commit | None:
+        return self.at(version) if (version := self.version()) else None
+
+    def commits(self) -> list[Commit]:
+        """The whole history, oldest first. No job needs it."""
+        return [self.at(number) for number in range(1, self.version() + 1)]
+
+    def named(self, pattern: str) -> list[Commit]:
+        """The finished writes whose names match a glob pattern. A write's folder says which marker it hoped for."""
+        attempts, markers = set(Folder(self.spark, f"{self.path}/data").names_like(f"{pattern}/*-*")), self._markers()
+        numbers = sorted({int(attempt.partition("-")[0]) for attempt in attempts})
+        commits = (self.at(number) for number in numbers if markers.has(_marker(number)))
+        return [commit for commit in commits if commit.path.rpartition("/")[2] in attempts]
 
     def has(self, name: str) -> bool:
-        return any(commit.name == name for commit in self.commits())
-
-    def commit(self, name: str, mode: str, write: Callable[[Commit], None]) -> Commit:
-        """Let ``write`` fill a new folder and then make it visible, unless ``name`` is already committed."""
-        commits = self.commits()
-        for commit in commits:
-            if commit.name == name:
-                return commit
-        folder = f"{name}.{uuid.uuid4().hex}"
-        commit = Commit(len(commits) + 1, mode, name, f"{self.path}/data/{folder}")
-        write(commit)
-        Folder(self.spark, f"{self.path}/commits").touch(f"{commit.number:08d}.{mode}.{folder}")
+        return bool(self.named(name))
+
+    def commit(self, name: str, write: Callable[[Commit], Sequence[Segment] | None]) -> Commit:
+        """Let ``write`` fill a new folder and then make it visible, unless ``name`` is already committed.
+
+        ``write`` is given the segments that were live so far and returns those that are from now on, if any.
+        """
+        last = self.last()
+        if last and (done := self.named(name)):
+            return done[0]
+        number = last.number + 1 if last else 1
+        folder = f"data/{name}/{number}-{uuid.uuid4().hex}"
+        commit = Commit(number, name, f"{self.path}/{folder}", last.live if last else [])
+        commit = commit._replace(live=write(commit) or [])
+        live = [segment._replace(path=segment.path.removeprefix(f"{self.path}/")) for segment in commit.live]
+        self._markers().publish(_marker(number), json.dumps({"name": name, "folder": folder, "live": live}))
         return commit
 
+    def _markers(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/commits")
+
+
+class _NoRows(Exception):
+    """Ends a write before it is committed."""
+
 
 @dataclass(frozen=True)
 class Table(CommitFolder):
-    """Rows with a declared schema, of which a write may omit the ``optional`` columns. A new table is empty."""
+    """Rows with a declared schema, of which a write may omit the ``optional`` columns. A new table is empty.
+
+    Files are sorted by ``order``, so that filters on it skip row groups. Whenever ``compact_after`` folders of one
+    generation have gathered they become one of the next, so few are live and a row is rewritten only a few times.
+    """
 
     schema: StructType
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     optional: Sequence[str] = ()
+    order: Sequence[str] = ()
+    compact_after: int = 16
 
     def append(self, rows: DataFrame, name: str) -> Commit:
         """Add the rows, once per ``name``."""
-        return self.commit(name, APPEND, lambda commit: self._write(rows, commit))
+        commit = self.commit(name, lambda commit: [*commit.live, *self._write(rows, commit)])
+        self._compact_due(commit)
+        return commit
 
     def append_any(self, rows: DataFrame, name: str) -> bool:
-        """Like `append`, but no rows leave no trace. Returns whether the table now has a write of that name."""
-        if not self.has(name):
-            rows = materialize(rows)
-            if rows.isEmpty():
-                return False
-            self.append(rows, name)
+        """Like `append`, but no rows leave no files. Returns whether the table now has a write of that name."""
+
+        def write(commit: Commit) -> list[Segment]:
+            with Folder(self.spark, commit.path).made_unless_failed():
+                written = self._write(rows, commit)
+                if self._scan((segment.path for segment in written), self.schema).isEmpty():
+                    raise _NoRows
+            return [*commit.live, *written]
+
+        if not self.exists() and rows.isEmpty():
+            return False
+        try:
+            self._compact_due(self.commit(name, write))
+        except _NoRows:
+            return False
         return True
 
     def replace(self, rows: DataFrame, name: str) -> Commit:
         """Make the rows the whole table, once per ``name``. Until that succeeds, readers see the previous rows."""
-        return self.commit(name, REPLACE, lambda commit: self._write(rows, commit))
+        return self.commit(name, lambda commit: self._write(rows, commit))
+
+    def segments(self) -> Sequence[Segment]:
+        """The folders that hold the current rows."""
+        return last.live if (last := self.last()) else []
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._scan(self.current_commits(), self.schema)
+        return self._rows(self.segments())
 
     def read_written(self, name_pattern: str) -> DataFrame:
         """The rows of the writes whose names match a glob pattern, even if they have been replaced since."""
-        return self._scan([commit for commit in self.commits() if fnmatchcase(commit.name, name_pattern)], self.schema)
+        return self._scan((commit.path for commit in self.named(name_pattern)), self.schema)
+
+    def _rows(self, segments: Sequence[Segment]) -> DataFrame:
+        return self._scan((segment.path for segment in segments), self.schema)
+
+    def _write(self, rows: DataFrame, commit: Commit, replaced: Sequence[Segment] = ()) -> list[Segment]:
+        self._save(self._conformed(rows, self.schema), commit)
+        generation = int(replaced[0].group) + 1 if replaced else 0
+        return [Segment(str(generation), commit.number, commit.path)]
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        self._save(rows, commit, self.schema)
+    def _due(self, commit: Commit) -> list[Segment]:
+        return next((group for group in _groups(commit.live) if len(group) >= self.compact_after), [])
 
-    def _save(self, rows: DataFrame, commit: Commit, schema: StructType) -> None:
-        omitted = set(self.optional) - set(rows.columns)
-        rows.selectExpr(*_typed_columns(schema, omitted)).write.options(**self.options).save(commit.path, self.format)
+    def _compact_due(self, commit: Commit) -> None:
+        while self._due(commit) and commit.number == self.version():
+            commit = self._compact(self._due)
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        if not commits:
+    def _compact(self, choose: Callable[[Commit], list[Segment]]) -> Commit:
+        def rewrite(commit: Commit) -> list[Segment]:
+            chosen = choose(commit)
+            return [
+                *(segment for segment in commit.live if segment not in chosen),
+                *self._write(self._rows(chosen), commit, chosen),
+            ]
+
+        return self.commit(f"compaction-{self.version()}", rewrite)
+
+    def _conformed(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        return rows.selectExpr(*_typed_columns(schema, set(self.optional) - set(rows.columns)))
+
+    def _save(self, rows: DataFrame, commit: Commit, partition_by: Sequence[str] = ()) -> None:
+        rows = rows.sortWithinPartitions(*partition_by, *self.order) if self.order else rows
+        rows.write.options(**self.options).save(commit.path, self.format, partitionBy=list(partition_by))
+
+    def _scan(self, paths: Iterable[str], schema: StructType) -> DataFrame:
+        if not (paths := list(paths)):
             return self.spark.sql(f"SELECT {', '.join(_typed_columns(schema, schema.names))} WHERE false")
-        strict = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
-        return self.spark.read.load([commit.path for commit in commits], self.format, schema, **self.options, **strict)
+        strict = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false", "recursiveFileLookup": "true"}
+        return self.spark.read.load(paths, self.format, schema, **self.options, **strict)
 
 
 @dataclass(frozen=True, kw_only=True)
 class MergedTable(Table):
     """A table that takes upserts. A write costs only its own rows; ``merge`` settles competing ones on reading.
 
-    ``merge`` sees the rows of several writes with their ``commit_no`` and must give the same result however they
-    are grouped. After ``compact_after`` writes its result is stored, which keeps reads from slowing down.
+    ``partition`` is a SQL expression of the key, with few values. Only partitions that several writes have touched are
+    merged, and all others are plain scans. Such a partition is stored merged ``compact_after`` writes later, and those
+    that no write touched are never rewritten. ``merge`` sees the rows of several writes with their ``commit_no`` and
+    must give the same result however they are grouped. The rows of one write must not compete among themselves.
     """
 
     merge: Callable[[DataFrame], DataFrame]
-    compact_after: int = 16
-
-    def append(self, rows: DataFrame, name: str) -> Commit:
-        """Upsert rows that don't compete among themselves, once per ``name``."""
-        commit = super().append(rows, name)
-        if len(self.current_commits()) > self.compact_after:
-            self.replace(self.read(), f"compaction-{self.version()}")
-        return commit
+    partition: str = "0"
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or only those that match ``keys``, in which case no others are merged."""
-        commits = self.current_commits()
-        rows = self._scan(commits, self._stored_schema())
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return (self.merge(rows) if len(commits) > 1 else rows).selectExpr(*self.schema.names)
-
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        self._save(rows.withColumn("commit_no", F.lit(commit.number)), commit, self._stored_schema())
+        """The table's current rows, or only those that match ``keys``, in which case no other partition is read."""
+        if keys is None:
+            return super().read()
+        wanted = set(keys.agg(F.collect_set(F.expr(f"string({self.partition})"))).first()[0])
+        return self._rows([segment for segment in self.segments() if segment.group in wanted], keys)
+
+    def compact(self) -> None:
+        """Store every partition merged now, as is worth doing after a large backlog."""
+        if _competing(self.segments()):
+            self._compact(lambda commit: _competing(commit.live))
+
+    def _rows(self, segments: Sequence[Segment], keys: DataFrame | None = None) -> DataFrame:
+        def scan(chosen: Iterable[Segment]) -> DataFrame:
+            rows = self._scan((segment.path for segment in chosen), self._stored_schema())
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+        settled = scan(group[0] for group in _groups(segments) if len(group) == 1).select(*self.schema.names)
+        competing = _competing(segments)
+        return settled.union(self.merge(scan(competing)).select(*self.schema.names)) if competing else settled
+
+    def _write(self, rows: DataFrame, commit: Commit, replaced: Sequence[Segment] = ()) -> list[Segment]:
+        rows = self._conformed(rows.withColumn("commit_no", F.lit(commit.number)), self._stored_schema())
+        self._save(rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part"), commit, ["part"])
+        names = Folder(self.spark, commit.path).names_like("part=*")
+        return [Segment(name.removeprefix("part="), commit.number, f"{commit.path}/{name}") for name in names]
+
+    def _due(self, commit: Commit) -> list[Segment]:
+        waiting = _groups(_competing(commit.live))
+        return [
+            segment
+            for group in waiting
+            if commit.number - group[1].number >= self.compact_after - 1
+            for segment in group
+        ]
 
     def _stored_schema(self) -> StructType:
         return StructType(list(self.schema)).add("commit_no", LONG)
 
 
+def _marker(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _groups(segments: Sequence[Segment]) -> list[list[Segment]]:
+    groups: dict[str, list[Segment]] = {}
+    for segment in segments:
+        groups.setdefault(segment.group, []).append(segment)
+    return list(groups.values())
+
+
+def _competing(segments: Sequence[Segment]) -> list[Segment]:
+    return [segment for group in _groups(segments) if len(group) > 1 for segment in group]
+
+
 def _typed_columns(schema: StructType, nulls: Container[str]) -> list[str]:
     return [
         f"CAST({'NULL' if column.name in nulls else column.name} AS {column.dataType.simpleString()}) AS {column.name}"

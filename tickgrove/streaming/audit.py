@@ -2,46 +2,68 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickgrove.functions.dates import AUDIT_MONTHS, Period
-from tickgrove.operators.audit import (
-    LONGEST_WAIT,
-    evaluate,
-    not_in_ledger,
-    unaudited_forecasts,
-    unpivot_horizons,
-    with_error_measures,
-)
-from tickgrove.operators.bars import first_closes, usable_closes
+from tickgrove.operators.audit import evaluate, unaudited_forecasts, with_error_measures
+from tickgrove.operators.bars import first_closes, period_of, usable_closes
+from tickgrove.operators.keyed import oldest_rows
 from tickgrove.operators.scorecards import scorecard
+from tickgrove.operators.watchlists import ticker_filter
+from tickgrove.session import materialize
 from tickgrove.sources.store import Store
 from tickgrove.streaming.sink import start_stream
 
 
+def utc_today() -> date:
+    return datetime.now(UTC).date()
+
+
 def start_audit(
-    deliveries: DataFrame, store: Store, as_of: date, run_seq: int, interval: str | None = None
+    deliveries: DataFrame,
+    store: Store,
+    as_of: date,
+    run_seq: int,
+    interval: str | None = None,
+    today: Callable[[], date] = utc_today,
 ) -> StreamingQuery:
     """Audit each logged forecast by the first close that arrives for its target date. Deliveries come in order.
 
     The pending forecasts are the log less the ledger. They need no state of their own to survive a restart, and a
-    restated close finds its forecast already gone. A forecast that is logged after its close has passed by, or whose
-    close is dated after ``as_of``, is left to the nightly audit.
-    """
-    lookback = Period.trailing(as_of, AUDIT_MONTHS)
-
-    def audit(batch: DataFrame, name: str) -> None:
-        pending = unaudited_forecasts(store.forecast_log.read(), store.ledger.read(), lookback)
-        evaluations = evaluate(pending, first_closes(batch))
-        store.ledger.append_any(evaluations.withColumn("run_seq", F.lit(run_seq)), name)
+    restated close finds its forecast already gone. A forecast that is logged after its close has passed by is left to
+    the nightly audit.
 
+    The lookback ends on ``as_of``. With an ``interval`` it moves on with the newest close, though never beyond
+    ``today()``. Closes dated after its end are kept in the store until it reaches them, in this run or a later one.
+    """
+    reached = as_of
+
+    def audit(closes: DataFrame, name: str) -> None:
+        nonlocal reached
+        lookback = Period(Period.trailing(reached, AUDIT_MONTHS).after, max(as_of, today()) if interval else as_of)
+        store.early_closes.append_any(closes.where(Period(after=lookback.through).has_date(F.col("bar_date"))), name)
+        due = closes.unionByName(store.early_closes.read()).where(lookback.has_date(F.col("bar_date")))
+        targets = period_of(due, "bar_date")
+        if targets.through:
+            only = ticker_filter(due)
+            pending = unaudited_forecasts(only(store.forecast_log.read()), only(store.ledger.read()), targets)
+            evaluations = evaluate(pending, oldest_rows(due, ["ticker", "bar_date"], "bar_id"))
+            store.ledger.append_any(evaluations.withColumn("run_seq", F.lit(run_seq)), name)
+            reached = max(reached, targets.through)
+
+    if store.early_closes.version():
+        audit(store.early_closes.read().limit(0), f"stream-start-{store.ledger.version()}")
     closes = deliveries.select("ticker", "bar_ts", "bar_id", "close_price")
-    relevant = closes.where(lookback.has_instant(F.col("bar_ts")))
-    return start_stream(relevant, audit, store.checkpoint("audit"), interval)
+    relevant = closes.where(Period(after=Period.trailing(as_of, AUDIT_MONTHS).after).has_instant(F.col("bar_ts")))
+    checkpoint = store.checkpoint("audit")
+    return start_stream(
+        relevant, lambda batch, name: audit(materialize(first_closes(batch)), name), checkpoint, interval
+    )
 
 
 def start_open_forecasts(
@@ -49,28 +71,26 @@ def start_open_forecasts(
 ) -> StreamingQuery:
     """Maintain the forecasts that still wait for a close, from two streams that may interleave in any way.
 
-    A close is turned into the few audit keys that it settles. Both streams then feed one aggregation by key, which
-    remembers the earliest log row and whether a close was seen, so it doesn't matter which side comes first.
+    The days that have a close are a table of the store, so executors hold no state. A batch's forecasts are checked
+    against the months of that table in which they fall due, and its closes against the open forecasts of theirs.
     """
-    targets = Period(after=Period.trailing(as_of, AUDIT_MONTHS).after)
-    days_before = f"explode(sequence(bar_date - {LONGEST_WAIT.days}, bar_date - 1)) AS prediction_date"
-    closes = usable_closes(deliveries, targets).selectExpr("ticker", "bar_date AS close_date", days_before)
-    keys = (
-        unpivot_horizons(log.unionByName(closes, allowMissingColumns=True))
-        .where(targets.has_date(F.col("target_date")))
-        .where("close_date IS NULL OR close_date = target_date")
-        .groupBy("eval_id", "ticker", "horizon", "prediction_date", "target_date")
-        .agg(
-            F.min("log_id").alias("log_id"),
-            F.min_by("predicted_price", "log_id").alias("predicted_price"),
-            F.bool_or(F.isnotnull("close_date")).alias("closed"),
-        )
-    )
+    targets, day = Period(after=Period.trailing(as_of, AUDIT_MONTHS).after), ["ticker", "target_date"]
 
-    def upsert(changed: DataFrame, name: str) -> None:
-        store.open_forecasts.append(not_in_ledger(changed.where("log_id IS NOT NULL"), ledger, targets), name)
+    def upsert(batch: DataFrame, name: str) -> None:
+        store.closed_days.append(batch.where("log_id IS NULL").select(*day).distinct(), name)
+        settled = store.open_forecasts.read(store.closed_days.read_written(name)).withColumn("closed", F.lit(True))
+        logged = materialize(
+            unaudited_forecasts(batch.where("log_id IS NOT NULL").select(*log.columns), ledger, targets)
+        )
+        waiting = logged.join(store.closed_days.read(logged.select(*day)), day, "left_anti")
+        store.open_forecasts.append(
+            waiting.withColumn("closed", F.lit(False)).select(*settled.columns).union(settled), name
+        )
 
-    return start_stream(keys, upsert, store.checkpoint("open_forecasts"), interval, aggregated=True)
+    closes = usable_closes(deliveries, targets).selectExpr("ticker", "bar_date AS target_date")
+    return start_stream(
+        log.unionByName(closes, allowMissingColumns=True), upsert, store.checkpoint("open_forecasts"), interval
+    )
 
 
 def open_forecasts(store: Store) -> DataFrame:

@@ -10,6 +10,7 @@ from tickgrove.operators.bars import daily_bars
 from tickgrove.operators.features import inference_features
 from tickgrove.operators.forecasts import answer_requests
 from tickgrove.operators.responses import ON_DEMAND_SPAN
+from tickgrove.operators.watchlists import ticker_filter
 from tickgrove.plans.records import load_newest_models
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
@@ -25,7 +26,7 @@ def start_on_demand_forecasts(
     """Answer each request once, from the bars fetched for it and its ticker's newest model.
 
     Features are computed per request, not per ticker, so a popular ticker's requests spread over the cluster.
-    Prices and models are read anew for every batch, the prices only within its range of request numbers.
+    Every batch reads the prices within its range of request numbers, and the fundamentals and models of its tickers.
     """
 
     def answer(batch: DataFrame, name: str) -> None:
@@ -35,8 +36,10 @@ def start_on_demand_forecasts(
         in_range = F.col("fetch_id").between(first, last)
         requests = materialize(batch.distinct().join(store.answers.read().where(in_range), "fetch_id", "left_anti"))
         bars = daily_bars(feeds.read("price_bars").where(in_range), keys=_REQUEST).join(requests, _REQUEST, "left_semi")
-        inputs = inference_features(feeds.market().with_bars(bars), _REQUEST)
-        store.answers.append(answer_requests(requests, inputs, load_newest_models(feeds.spark, model_folder)), name)
+        only = ticker_filter(requests)
+        inputs = inference_features(feeds.market(only=only).with_bars(bars), _REQUEST)
+        trees = load_newest_models(feeds.spark, model_folder, only)
+        store.answers.append(answer_requests(requests, inputs, trees), name)
 
     on_demand = fetches.where(F.col("span") == ON_DEMAND_SPAN).select(*_REQUEST)
     return start_stream(on_demand, answer, store.checkpoint("on_demand_forecasts"), interval)
