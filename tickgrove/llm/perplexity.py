@@ -34,7 +34,9 @@ _TURNS = 3
 
 _TOKENS, _DOCUMENTS = "tokens", "documents"
 _DEALT = CELL.append(pa.field("first_row", pa.int64())).append(pa.field("doc_ids", pa.list_(pa.int64())))
-_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_SUMS = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+_SCORES = pa.schema({"doc_id": pa.int64(), **_SUMS})
+_PARTIAL_SUMS = pa.schema({"first_row": pa.int64(), "rows": pa.binary(), "sums": pa.binary()})
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -45,7 +47,6 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_known`` counts the tokens that the model has seen. A null or empty text is one token, its end.
     """
     codebook = Codebook(model.words, model.settings.frequent_words)
-    sums = [F.sum(name).alias(name) for name in _SUMS]
     with scratch_space(docs.sparkSession) as scratch:
         dealt = scratch.save(_deal_tokens(docs, codebook, model.shards))
         tokens = dealt.where(F.col("kind") == _TOKENS).drop("doc_ids")
@@ -57,13 +58,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         both = tokens.unionByName(pairs, allowMissingColumns=True)
         turns = (both.where(F.col("shard") % _TURNS == turn) for turn in range(_TURNS))
         with WordValues(model.words, model.unknown, codebook) as values:
-            scored = [scratch.save(_score_cells(turn, model, values).groupBy("row").agg(*sums)) for turn in turns]
-        ids = dealt.select("first_row", F.posexplode("doc_ids").alias("place", "doc_id"))
-        ids = ids.select((F.col("first_row") + F.col("place")).alias("row"), "doc_id")
-        totals = reduce(DataFrame.unionByName, scored).groupBy("row").agg(*sums).join(ids, "row")
-        return scratch.result(
-            totals.select("doc_id", *_SUMS, F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"))
-        )
+            scored = [scratch.save(_score_cells(turn, model, values)) for turn in turns]
+        ids = dealt.where(F.col("kind") == _DOCUMENTS).select("first_row", "doc_ids")
+        slices = reduce(DataFrame.union, scored).unionByName(ids, allowMissingColumns=True).groupBy("first_row")
+        totals = slices.applyInArrow(_add_up, from_arrow_schema(_SCORES))
+        return scratch.result(totals.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens"))))
 
 
 def _deal_tokens(docs: DataFrame, codebook: Codebook, shards: int) -> DataFrame:
@@ -84,7 +83,7 @@ def _deal_tokens(docs: DataFrame, codebook: Codebook, shards: int) -> DataFrame:
 
 
 def _score_cells(both: DataFrame, model: LanguageModel, word_values: WordValues) -> DataFrame:
-    """The sums of each row over its tokens in each shard."""
+    """For each cell of tokens, the places of its ``rows`` in their slice and a matrix of their `_SUMS`."""
     settings, unigram_total = model.settings, model.tokens + model.vocabulary + 1
     backoffs, parents = slice(1, 1 + settings.samples), slice(1 + settings.samples, None)
 
@@ -96,19 +95,24 @@ def _score_cells(both: DataFrame, model: LanguageModel, word_values: WordValues)
             context, word = values_of(contexts), values_of(words)
             seated = discounted[known_pairs.get_indexer(pair_keys(contexts, words))]
             from_parent = np.einsum("ij,ij->i", context[:, backoffs], word[:, parents]) / settings.samples
-            per_token = {
-                "n_tokens": np.ones(len(places), np.int64),
-                "n_known": (word[:, 0] > 0).astype(np.int64),
-                "base_score": np.log10((word[:, 0] + 1) / unigram_total),
-                "score": np.log10(seated / (settings.concentration + context[:, 0]) + from_parent),
-            }
+            base = np.log10((word[:, 0] + 1) / unigram_total)
+            predicted = np.log10(seated / (settings.concentration + context[:, 0]) + from_parent)
             starts = run_starts(places)
-            per_row = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-            scored.append(pa.record_batch({"row": cell["first_row"] + places[starts], **per_row}))
-        return pa.Table.from_batches(scored).combine_chunks() if scored else pa.table({})
+            sums = np.add.reduceat([np.ones(len(places)), word[:, 0] > 0, base, predicted], starts, axis=1)
+            rows = places[starts].astype(np.int32)
+            scored.append({"first_row": cell["first_row"], "rows": rows.tobytes(), "sums": sums.tobytes()})
+        return pa.Table.from_pylist(scored, _PARTIAL_SUMS)
 
-    schema = ", ".join(["row long", *map(" ".join, _SUMS.items())])
-    return word_values.apply(both, ["shard", "part"], _TOKENS, score, schema)
+    return word_values.apply(both, ["shard", "part"], _TOKENS, score, from_arrow_schema(_PARTIAL_SUMS))
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The scores of one slice of rows, from its ids and what each shard summed for it."""
+    ids = parts["doc_ids"].drop_null()[0].values
+    totals = np.zeros((len(_SUMS), len(ids)))
+    for rows, sums in zip(parts["rows"].drop_null().to_pylist(), parts["sums"].drop_null().to_pylist()):
+        totals[:, np.frombuffer(rows, np.int32)] += np.frombuffer(sums).reshape(len(_SUMS), -1)
+    return pa.table([ids, *totals], _SCORES.names).cast(_SCORES)
 
 
 def _discounted_counts(group: pa.Table, discount: float) -> tuple[pd.Index, np.ndarray]:
