@@ -47,16 +47,16 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def pack(*columns: np.ndarray) -> bytes:
     """Integer columns of one length, compressed with the bytes of equal significance together."""
-    planes = np.concatenate(columns).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T
     width = (max(int(column.max(initial=0)) for column in columns).bit_length() + 7) // 8
-    return zstandard.compress(planes[:width].tobytes(), 1)
+    as_bytes = [np.ascontiguousarray(column, "<i8").view(np.uint8) for column in columns]
+    planes = [column[place::8] for place in range(max(width, 1)) for column in as_bytes]
+    return zstandard.compress(np.concatenate(planes), 1)
 
 
 def unpack(data: bytes, columns: int, size: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, max(columns * size, 1))
     values = np.zeros((columns * size, 8), np.uint8)
-    for place, plane in enumerate(
-        np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, max(columns * size, 1))
-    ):
+    for place, plane in enumerate(planes):
         values[:, place] = plane
     return values.view("<i8").reshape(columns, size)
 

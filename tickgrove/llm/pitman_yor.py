@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,22 +182,30 @@ def _count_pairs(texts: DataFrame, codebook: Codebook, shards: int) -> DataFrame
             yield pa.RecordBatch.from_pylist(list(dealt), CELL)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.empty((3, 0), np.int64)
+        pairs = [np.empty(0, np.int64)] * 3
         for batch in batches:
-            pairs = np.hstack([pairs, *map(from_cell, cells_of(batch, REPEATED))])
-            keys = pair_keys(pairs[0], pairs[1])
-            order = np.argsort(keys)
-            starts = run_starts(keys[order])
-            pairs = np.vstack([pairs[:2, order[starts]], np.add.reduceat(pairs[2, order], starts)])
-        # Ordered by context, the cells compress better.
-        pairs = pairs[:, np.argsort(pairs[0])]
-        by_kind = {SINGLE: pairs[:, pairs[2] == 1], REPEATED: pairs[:, pairs[2] > 1]}
-        yield pa.RecordBatch.from_pylist([to_cell(key[0].as_py(), kind, *own) for kind, own in by_kind.items()], CELL)
+            pairs = [np.concatenate(column) for column in zip(pairs, *map(from_cell, cells_of(batch, REPEATED)))]
+            _merge_equal_pairs(pairs)
+        for kind, chosen in {SINGLE: pairs[2] == 1, REPEATED: pairs[2] > 1}.items():
+            cell = to_cell(key[0].as_py(), kind, *(column[chosen] for column in pairs))
+            yield pa.RecordBatch.from_pylist([cell], CELL)
 
     schema = from_arrow_schema(CELL)
     return texts.mapInArrow(count, schema).groupBy("shard").applyInArrow(add_up, schema)
 
 
+def _merge_equal_pairs(pairs: list[np.ndarray]) -> None:
+    """Sort contexts, words and counts by pair, which also compresses well, and add up the counts, in place."""
+    keys = pd.factorize(pairs[0])[0]
+    keys <<= 32
+    keys |= pd.factorize(pairs[1])[0]
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    pairs[2] = np.add.reduceat(pairs[2][order], starts)
+    for column in (0, 1):
+        pairs[column] = pairs[column][order[starts]]
+
+
 def _reseat_contexts(
     repeated: DataFrame, seating: _Seating, codebook: Codebook, seed: int, scratch: Scratch
 ) -> DataFrame:

@@ -14,7 +14,10 @@ from tickgrove.sources.folders import Folder
 
 BROADCAST_BYTES = 8 * 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _FIELD_BYTES = 16
 
 
@@ -32,7 +35,7 @@ class Scratch:
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a checkpoint, which stays readable after the scratch tables are gone."""
-        with _short_lived_shuffles(rows.sparkSession):
+        with lean_settings(rows.sparkSession):
             return materialize(rows)
 
 
@@ -44,8 +47,8 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> None:
-    """Write Parquet and free the shuffle files behind it, which nothing will read again."""
-    with _short_lived_shuffles(rows.sparkSession):
+    """Write Parquet under `lean_settings`."""
+    with lean_settings(rows.sparkSession):
         rows.write.parquet(path, mode=mode, partitionBy=partition_by, compression="zstd")
 
 
@@ -64,10 +67,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """For jobs within the block: send text to Python in small batches, and free shuffle files as each job ends."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
