@@ -23,8 +23,10 @@ from pyspark.sql.types import StructType
 
 from tickgrove.llm.batches import hashed_words, mix, run_starts
 
-# The most words that are broadcast. It decides how numbers travel, never which ones.
+# The most words that are broadcast, and the least count at which that is cheaper than sending a word where it is
+# asked for. Both decide how numbers travel, never which ones.
 FREQUENT_WORDS = 2**19
+_FREQUENT_COUNT = 4
 
 CELL = pa.schema(
     {"shard": pa.int64(), "kind": pa.string(), "size": pa.int64(), "rare": pa.list_(pa.int64()), "data": pa.binary()}
@@ -81,7 +83,7 @@ class Codebook:
         self.least_count, admitted = 2**63 - 1, 0
         for level in sorted(levels.collect(), reverse=True):
             admitted += level.words
-            if admitted <= min(frequent_words, _FIRST_RARE):
+            if admitted <= min(frequent_words, _FIRST_RARE) and level.least >= _FREQUENT_COUNT:
                 self.least_count = level.least
         self._ranked = words.sparkSession.sparkContext.broadcast(
             pd.Index(self.frequent(words.select("word", "count"))["word"].to_numpy())
@@ -167,6 +169,7 @@ class WordValues:
         frequent, names, unknown = self._frequent, self._names, self._unknown
 
         def with_answers(group: pa.Table, answers: pa.Table) -> pa.Table:
+            answers = answers.filter(~pd.Index(answers["word"].to_numpy()).duplicated())
             rare_words, rare_values = pd.Index(answers["word"].to_numpy()), _matrix(answers, names, unknown)
 
             def values_of(codes: np.ndarray) -> np.ndarray:
@@ -179,7 +182,7 @@ class WordValues:
         asked = cells.where(F.col("kind") == asking).select(
             *(F.col(key).alias(key) for key in keys), F.explode("rare").alias("word")
         )
-        answers = asked.distinct().join(self._rare, "word")
+        answers = asked.join(self._rare.hint("shuffle_hash"), "word")
         return cells.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(with_answers, schema)
 
 
