@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tickgrove.llm.scratch import lean_settings
 from tickgrove.llm.warc_records import RECORD_END
 from tickgrove.sources.folders import Folder, arrow_file_system, temporary_name
 
@@ -42,7 +43,8 @@ def write_warc_files(records: DataFrame, folder: str, compression_level: int = 1
         system.move(unfinished, name)
         yield pa.record_batch({"file": [name]})
 
-    records.select("record").mapInArrow(write, "file string").write.save(format="noop", mode="append")
+    with lean_settings(records.sparkSession):
+        records.select("record").mapInArrow(write, "file string").write.save(format="noop", mode="append")
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
