@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 
 from tickgrove.llm.decontamination import decontaminate
 from tickgrove.llm.jaccard_join import remove_near_copies
-from tickgrove.llm.packing import pack_pieces, tokenize_pieces
-from tickgrove.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, training_labels
+from tickgrove.llm.queries import sequence_layout, training_labels
 from tickgrove.llm.scratch import write_table
 from tickgrove.llm.secret_scan import REDACTED, redact_secrets
 from tickgrove.llm.tables import read_table
-from tickgrove.llm.tokenizer import tokenizer_file
 from tickgrove.llm.toxicity import fit_toxicity, remove_toxic
 from tickgrove.session import new_shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the clause grammar rejects, once it has learned from the labelled ones."""
-    return remove_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
+    """Drop the documents that the clause grammar rejects, once it has learned from the labelled corpus."""
+    return remove_toxic(docs, fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +40,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     redacted = redact_secrets(docs, new_shared_folder(spark, "secret-ledger"))
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn(
-        "n_chars", F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
-    )
+    n_chars = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document: its span of tokens, their checksum and its place in a sequence."""
-    pieces = tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return sequence_layout(docs)
 
 
 STAGES = [

@@ -131,7 +131,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    docs = read_table(spark, data_dir, "documents")
+    return sequence_layout(read_table(spark, data_dir, "documents"))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """The rows of `packed_sequences` for any documents."""
     pieces = tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
