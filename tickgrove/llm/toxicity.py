@@ -34,7 +34,9 @@ _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "weight":
 
 # Before any label, a known insult counts as seen in so many toxic and clean documents.
 _KNOWN_TOXIC, _KNOWN_CLEAN = 4, 1
-_STANDARD_ERRORS = 2.5
+
+# A term is suspect if its toxic share lies this part of the way from the usual share to 1, by so many standard errors.
+_SUSPECT_RISE, _STANDARD_ERRORS = 0.25, 2.5
 _VOTES_PER_DOCUMENT = 2
 
 # The intercept, then a coefficient for each of `_evidence`. Fitting starts from these and is drawn back to them.
@@ -117,8 +119,8 @@ def _distinct_words() -> Column:
 def _learn_lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> Lexicon:
     """Insults are the words and stems that best explain the toxic documents, weighted by their toxic share.
 
-    A term is suspect if that share is confidently nearer to 1 than to the share among all words. Each toxic document
-    then votes for the terms of its two most suspect words, which leaves out words that merely keep bad company.
+    Each toxic document votes for the terms of its two most suspect words, which leaves out words that merely keep bad
+    company.
     """
     totals = [F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")]
     uses = examples.select(
@@ -126,6 +128,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> Lex
     )
     words = scratch.save(uses.groupBy("word").agg(*totals))
     toxic, seen = words.agg(*totals).first()
+    usual = toxic / seen if seen else 0
     terms = words.select("*", F.inline(_terms(F.col("word"))))
     suspects = scratch.save(
         terms.groupBy("term", "is_stem")
@@ -133,7 +136,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> Lex
         .select(
             "term", "is_stem", _lower_bound().alias("bound"), (F.col("toxic") / (F.col("seen") + 1)).alias("weight")
         )
-        .where(F.col("bound") > (1 + (toxic / seen if seen else 0)) / 2)
+        .where(F.col("bound") > usual + _SUSPECT_RISE * (1 - usual))
     )
     best = F.max(
         F.struct("bound", F.length("term").alias("length"), (~F.col("is_stem")).alias("is_word"), "term", "weight")
