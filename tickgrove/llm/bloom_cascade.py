@@ -62,16 +62,19 @@ def build_cascade(members: DataFrame, universe: DataFrame) -> Cascade:
         universe_size = others.agg(F.approx_count_distinct("key")).first()[0]
         while size := encoded.count():
             error_rate = _LATER_ERROR_RATE if levels else size / (2 * max(universe_size, size))
-            level = _build_filter(encoded, size, error_rate, seed=len(levels))
+            level = build_filter(encoded, size, error_rate, seed=len(levels))
             mistakes = others.where(level.might_contain(F.col("key"))).distinct().join(encoded, "key", "left_anti")
             levels.append(level)
             encoded, others = scratch.save(mistakes), encoded
     return Cascade(tuple(levels))
 
 
-def _build_filter(keys: DataFrame, size: int, error_rate: float, seed: int) -> BloomFilter:
-    probes = math.ceil(-math.log2(error_rate))
-    word_count = math.ceil(size * probes / math.log(2) / _WORD_BITS)
+def build_filter(
+    keys: DataFrame, size: int, error_rate: float, seed: int = 0, max_bytes: float = math.inf
+) -> BloomFilter:
+    """A Bloom filter of ``size`` keys. Where ``max_bytes`` is too little, it errs more often, but never on a member."""
+    bits = min(size * math.ceil(-math.log2(error_rate)) / math.log(2), 8 * max_bytes)
+    word_count, probes = max(math.ceil(bits / _WORD_BITS), 1), max(round(bits * math.log(2) / max(size, 1)), 1)
     probed = keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(probes))).alias("probe"))
     bits = probed.select(_bit(F.col("key"), seed, F.col("probe"), word_count).alias("bit"))
     filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr(f"bit_or(shiftleft(1L, int(bit % {_WORD_BITS})))"))

@@ -14,16 +14,22 @@ Ensemble (Zhu et al., 2016), the indexed sets are partitioned by size, and each
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgrove.llm.scratch import Scratch, broadcast_if_small, scratch_space
+from tickgrove.llm.bloom_cascade import build_filter
+from tickgrove.llm.scratch import Scratch, broadcast_if_small, is_small, scratch_space
 from tickgrove.llm.text import content_digest, let, one_to, whole_text
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_PARTITION = ["width", "upper_bound"]
+_FILTER_ERROR_RATE, _FILTER_BYTES = 0.001, 8 * 2**20
 
 # Signature values beyond those that a match may lack, so that one stock phrase doesn't make a candidate.
 _SPARE_VALUES = 3
@@ -73,10 +79,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, settings: Containment
 def decontaminate(docs: DataFrame, items: DataFrame, settings: Containment = Containment()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that contain no item."""
     with scratch_space(docs.sparkSession) as scratch:
-        leaked = broadcast_if_small(
-            scratch.result(_matches(docs, items, settings, scratch).select("content").distinct())
-        )
-    return docs.join(leaked, content_digest(whole_text()) == leaked["content"], "left_anti")
+        leaked = scratch.result(_matches(docs, items, settings, scratch).select("content").distinct())
+    return docs.join(broadcast_if_small(leaked), content_digest(whole_text()) == leaked["content"], "left_anti")
 
 
 def _matches(docs: DataFrame, items: DataFrame, settings: Containment, scratch: Scratch) -> DataFrame:
@@ -111,20 +115,15 @@ def _signed_items(items: DataFrame, settings: Containment) -> DataFrame:
 
     A partition holds the items of one shingle ``width`` whose sizes round up to the same power of four.
     """
-    size, upper_bound = F.col("size"), F.col("upper_bound")
-    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
+    words, size, upper_bound = F.col("words"), F.col("size"), F.col("upper_bound")
+    hashes = _shingles(words, F.xxhash64)
     return (
         items.select("item_id", whole_text().alias("text"))
         .distinct()
-        .select("item_id", _words().alias("words"))
-        .where(F.size("words") >= max(settings.min_item_words, 1))
-        .withColumn("width", F.least(F.size("words"), F.lit(settings.shingle_words)))
-        .select(
-            F.monotonically_increasing_id().alias("item"),
-            "item_id",
-            "width",
-            _shingles(F.col("words")).alias("shingles"),
-        )
+        .select(F.monotonically_increasing_id().alias("item"), "item_id", _words().alias("words"))
+        .where(F.size(words) >= max(settings.min_item_words, 1))
+        .withColumn("width", F.least(F.size(words), F.lit(settings.shingle_words)))
+        .withColumn("shingles", _shingles(words))
         .withColumn("size", F.size("shingles"))
         .withColumn("upper_bound", F.pow(4, F.ceil(F.log2(size) / 2)).cast("long"))
         .withColumn("signature", F.slice(F.sort_array(hashes), 1, settings.signature_length(upper_bound)))
@@ -133,51 +132,50 @@ def _signed_items(items: DataFrame, settings: Containment) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, items: DataFrame, settings: Containment, scratch: Scratch) -> DataFrame:
-    """``content, item, width`` where the signatures agree enough. The corpus is shuffled only for a large index."""
-    partitions = items.groupBy("width", "upper_bound").agg(
-        F.max(F.array_max("signature")).alias("cutoff"), settings.required(F.min("size")).alias("least_shingles")
-    )
-    # There is at most one partition per power of four and per short width.
-    partitions = sorted(partitions.collect())
-    widths = F.lit(sorted({partition.width for partition in partitions})).cast("array<int>")
-    words, width = F.col("words"), F.col("width")
-    hashes = (
-        texts.select("content", _words().alias("words"))
-        .select("content", words, F.explode(widths).alias("width"))
-        .select("content", words, width, F.explode(one_to(F.size(words) - width + 1)).alias("start"))
-        .select(
-            "content",
-            width,
-            F.xxhash64(F.slice(words, F.col("start"), width)).alias("hash"),
-            F.size(words).alias("n_words"),
-        )
-    )
-    signed_for = [
-        F.when(
-            (width == partition.width)
-            & (F.col("hash") <= partition.cutoff)
-            & (F.col("n_words") >= partition.least_shingles),
-            partition.upper_bound,
-        )
-        for partition in partitions
-    ]
-    signatures = hashes.withColumn("upper_bound", F.explode(F.array(*signed_for).cast("array<long>")))
-    index = scratch.save(items.select("width", "upper_bound", F.explode("signature").alias("hash"), "item", "needed"))
+    """``content, item, width`` where the signatures agree enough.
+
+    An index too large to broadcast is stood in for by a Bloom filter, so that mostly agreeing values are shuffled.
+    """
+    index = scratch.save(items.select(*_PARTITION, F.explode("signature").alias("key"), "item", "needed"))
+    signatures = _document_signatures(texts, items, settings)
+    if is_small(index):
+        index = F.broadcast(index)
+    else:
+        indexed = build_filter(index, index.count(), _FILTER_ERROR_RATE, max_bytes=_FILTER_BYTES)
+        signatures = signatures.where(indexed.might_contain(F.col("key")))
     return (
-        signatures.join(broadcast_if_small(index), ["width", "upper_bound", "hash"])
+        signatures.join(index, [*_PARTITION, "key"])
         .groupBy("content", "item", "width", "needed")
-        .agg(F.size(F.collect_set("hash")).alias("agreeing"))
+        .agg(F.size(F.collect_set("key")).alias("agreeing"))
         .where("agreeing >= needed")
         .select("content", "item", "width")
     )
 
 
+def _document_signatures(texts: DataFrame, items: DataFrame, settings: Containment) -> DataFrame:
+    """A row for each value (``key``) of a document's signature, for each partition that it is long enough for."""
+    cutoff, least_shingles = F.max(F.array_max("signature")), settings.required(F.min("size"))
+    # There is at most one partition per power of four and per short width.
+    partitions = sorted(items.groupBy(*_PARTITION).agg(cutoff, least_shingles).collect())
+    widths = F.lit(sorted({partition.width for partition in partitions})).cast("array<int>")
+    hashed = texts.select("content", _words().alias("words"), F.explode(widths).alias("width"))
+    hashed = hashed.select("content", "width", _shingles(F.col("words"), F.xxhash64).alias("hashes"))
+
+    def signature(width: int, upper_bound: int, cutoff: int, least_shingles: int) -> Column:
+        applies = (F.col("width") == width) & (F.size("hashes") >= least_shingles)
+        return F.struct(F.lit(upper_bound), F.when(applies, F.filter("hashes", lambda value: value <= cutoff)))
+
+    signatures = F.array(*starmap(signature, partitions)).cast("array<struct<upper_bound: long, keys: array<long>>>")
+    signed = hashed.select("content", "width", F.inline_outer(signatures))
+    return signed.select("content", *_PARTITION, F.explode("keys").alias("key"))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
-def _shingles(words: Column) -> Column:
-    """The distinct runs of ``width`` words, as text."""
+def _shingles(words: Column, name: Callable[[Column], Column] = partial(F.array_join, delimiter=" ")) -> Column:
+    """The distinct runs of ``width`` words, each named by its text or by another function of its words."""
     width = F.col("width")
     starts = one_to(F.size(words) - width + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " ")))
+    return F.array_distinct(F.transform(starts, lambda start: name(F.slice(words, start, width))))
