@@ -8,8 +8,9 @@ Numbers about the frequent words are broadcast, and those about the rare ones ar
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickgrove.llm.batches import hashed_words, mix, run_starts
@@ -29,7 +31,14 @@ FREQUENT_WORDS = 2**19
 _FREQUENT_COUNT = 4
 
 CELL = pa.schema(
-    {"shard": pa.int64(), "kind": pa.string(), "size": pa.int64(), "rare": pa.list_(pa.int64()), "data": pa.binary()}
+    {
+        "shard": pa.int64(),
+        "kind": pa.string(),
+        "size": pa.int64(),
+        "least_value": pa.int64(),
+        "rare": pa.list_(pa.int64()),
+        "data": pa.binary(),
+    }
 )
 
 # Gives a row of numbers for each of some codes.
@@ -38,6 +47,7 @@ ValuesOf = Callable[[np.ndarray], np.ndarray]
 # No word is empty, so the empty word stands for the end of a text and for the context of its first word.
 _BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _FIRST_RARE = 2**23
+_GATHERED_PAIRS = 500_000
 
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,17 +87,14 @@ class Codebook:
     """
 
     def __init__(self, words: DataFrame, frequent_words: int = FREQUENT_WORDS) -> None:
-        levels = words.groupBy(F.floor(4 * F.log2("count"))).agg(
-            F.min("count").alias("least"), F.count("*").alias("words")
-        )
+        levels = words.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.count("*"))
         self.least_count, admitted = 2**63 - 1, 0
-        for level in sorted(levels.collect(), reverse=True):
-            admitted += level.words
-            if admitted <= min(frequent_words, _FIRST_RARE) and level.least >= _FREQUENT_COUNT:
-                self.least_count = level.least
-        self._ranked = words.sparkSession.sparkContext.broadcast(
-            pd.Index(self.frequent(words.select("word", "count"))["word"].to_numpy())
-        )
+        for _, least_count, number in sorted(levels.collect(), reverse=True):
+            admitted += number
+            if admitted <= min(frequent_words, _FIRST_RARE) and least_count >= _FREQUENT_COUNT:
+                self.least_count = least_count
+        ranked = self.frequent(words.select("word", "count"))["word"].to_numpy()
+        self._ranked = words.sparkSession.sparkContext.broadcast(pd.Index(ranked))
 
     def frequent(self, words: DataFrame) -> pa.Table:
         """The rows of the frequent words, by rank."""
@@ -117,25 +124,77 @@ def to_cell(shard: int, kind: str, contexts: np.ndarray, words: np.ndarray, valu
     is_rare = codes < 0
     rare, places = np.unique(codes[is_rare], return_inverse=True)
     codes[is_rare] = _FIRST_RARE + places
-    return {"shard": shard, "kind": kind, "size": len(values), "rare": rare, "data": pack(codes, values)}
+    least = int(values.min()) if len(values) else 0
+    return dict(
+        shard=shard, kind=kind, size=len(values), least_value=least, rare=rare, data=pack(codes, values - least)
+    )
 
 
 def from_cell(cell: dict) -> np.ndarray:
     """The contexts, words and values of a cell, as three rows."""
     columns = unpack(cell["data"], 3, cell["size"])
+    columns[2] += cell["least_value"]
     codes = columns[:2]
     is_rare = codes >= _FIRST_RARE
     codes[is_rare] = cell["rare"][codes[is_rare] - _FIRST_RARE]
     return columns
 
 
-def deal(kind: str, shards: int, contexts: np.ndarray, words: np.ndarray, values: np.ndarray) -> Iterator[dict]:
-    """One cell for each shard that any of the pairs belongs to."""
-    shard = (pair_keys(contexts, words) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    for start, end in pairwise([*run_starts(shard[order]), len(order)]):
-        own = order[start:end]
-        yield to_cell(int(shard[own[0]]), kind, contexts[own], words[own], values[own])
+@dataclass(frozen=True)
+class Dealer:
+    """Deals pairs to ``shards``, cutting a task's pairs into at most ``fan_out`` cells at a time.
+
+    With more shards than that, cells first stand for a span of shards. They are gathered by span and dealt again, so
+    that they stay large however large the corpus is.
+    """
+
+    kind: str
+    shards: int
+    fan_out: int
+
+    def deal(self, contexts: np.ndarray, words: np.ndarray, values: np.ndarray, step: int = 0) -> Iterator[dict]:
+        """One cell for each span of shards that any of the pairs belongs to."""
+        shards = pair_keys(contexts, words) % np.uint64(self.shards)
+        targets = shards.astype(np.min_scalar_type(self.shards)) // self._spans()[step]
+        order = np.argsort(targets, kind="stable")
+        for start, end in pairwise([*run_starts(targets[order]), len(order)]):
+            own = order[start:end]
+            yield to_cell(int(targets[own[0]]), self.kind, contexts[own], words[own], values[own])
+
+    def finish(self, cells: DataFrame) -> DataFrame:
+        """Take the cells of `deal` through the remaining steps, after which each stands for one shard."""
+        for step in range(1, len(self._spans())):
+            cells = self._deal_again(cells, step)
+        return cells
+
+    def _deal_again(self, cells: DataFrame, step: int) -> DataFrame:
+        def gather_and_deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            arriving = (cell for batch in batches for cell in cells_of(batch, self.kind))
+            for _, of_span in groupby(arriving, lambda cell: cell["shard"]):
+                for pairs in _gathered(of_span):
+                    yield pa.RecordBatch.from_pylist(list(self.deal(*pairs, step)), CELL)
+
+        salt = F.pmod(F.xxhash64("least_value", "data"), F.lit(self._spans()[step - 1]))
+        by_span = cells.repartition("shard", salt).sortWithinPartitions("shard")
+        return by_span.mapInArrow(gather_and_deal, from_arrow_schema(CELL))
+
+    def _spans(self) -> list[int]:
+        spans = [1]
+        while spans[0] * self.fan_out < self.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+def _gathered(cells: Iterable[dict]) -> Iterator[np.ndarray]:
+    waiting, size = [], 0
+    for cell in cells:
+        waiting.append(from_cell(cell))
+        size += cell["size"]
+        if size >= _GATHERED_PAIRS:
+            yield np.hstack(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield np.hstack(waiting)
 
 
 class WordValues:

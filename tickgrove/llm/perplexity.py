@@ -16,10 +16,10 @@ from tickgrove.llm.batches import run_starts, text_slices
 from tickgrove.llm.bigram_cells import (
     CELL,
     Codebook,
+    Dealer,
     ValuesOf,
     WordValues,
     cells_of,
-    deal,
     from_cell,
     pair_keys,
     text_tokens,
@@ -34,9 +34,12 @@ _TURNS = 3
 
 _TOKENS, _DOCUMENTS = "tokens", "documents"
 _DEALT = CELL.append(pa.field("first_row", pa.int64())).append(pa.field("doc_ids", pa.list_(pa.int64())))
-_SUMS = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
-_SCORES = pa.schema({"doc_id": pa.int64(), **_SUMS})
-_PARTIAL_SUMS = pa.schema({"first_row": pa.int64(), "rows": pa.binary(), "sums": pa.binary()})
+
+# What one shard adds to a row. These travel back packed, one value for each run of so many row numbers.
+_RUN_ROWS = 1024
+_SUMS = {"n_tokens": "<i4", "n_known": "<i4", "base_score": "<f8", "score": "<f8"}
+_SHARE = np.dtype([("row", "<i8"), *_SUMS.items()])
+_TOTALS = "row long, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -47,72 +50,77 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_known`` counts the tokens that the model has seen. A null or empty text is one token, its end.
     """
     codebook = Codebook(model.words, model.settings.frequent_words)
+    dealer = Dealer(_TOKENS, model.shards, model.settings.fan_out)
     with scratch_space(docs.sparkSession) as scratch:
-        dealt = scratch.save(_deal_tokens(docs, codebook, model.shards))
-        tokens = dealt.where(F.col("kind") == _TOKENS).drop("doc_ids")
+        dealt = scratch.save(_deal_tokens(docs, codebook, dealer))
+        tokens = dealt.where(F.col("kind") == _TOKENS).select(*CELL.names)
+        if dealer.shards > dealer.fan_out:
+            tokens = scratch.save(dealer.finish(tokens))
         # A shard with a very common pair, or of a corpus much larger than the model's, is scored in several parts.
         parts = F.ceil(F.sum("size") / (2 * model.settings.shard_tokens)).alias("parts")
         parts = broadcast_if_small(scratch.save(tokens.groupBy("shard").agg(parts)))
-        tokens = tokens.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("first_row"), "parts"))
+        tokens = tokens.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("least_value"), "parts"))
         pairs = model.pairs.join(parts, "shard").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        both = tokens.unionByName(pairs, allowMissingColumns=True)
-        turns = (both.where(F.col("shard") % _TURNS == turn) for turn in range(_TURNS))
+        turns = (tokens.unionByName(pairs).where(F.col("shard") % _TURNS == turn) for turn in range(_TURNS))
         with WordValues(model.words, model.unknown, codebook) as values:
-            scored = [scratch.save(_score_cells(turn, model, values)) for turn in turns]
-        ids = dealt.where(F.col("kind") == _DOCUMENTS).select("first_row", "doc_ids")
-        slices = reduce(DataFrame.union, scored).unionByName(ids, allowMissingColumns=True).groupBy("first_row")
-        totals = slices.applyInArrow(_add_up, from_arrow_schema(_SCORES))
-        return scratch.result(totals.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens"))))
+            shares = [scratch.save(_score_cells(turn, model, values)) for turn in turns]
+        totals = reduce(DataFrame.union, shares).groupBy("run").applyInArrow(_add_up, _TOTALS)
+        ids = dealt.select("first_row", F.posexplode("doc_ids")).selectExpr("first_row + pos AS row", "col AS doc_id")
+        perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+        return scratch.result(ids.join(totals, "row").select("doc_id", *_SUMS, perplexity))
 
 
-def _deal_tokens(docs: DataFrame, codebook: Codebook, shards: int) -> DataFrame:
-    """For each slice of rows, its ids, and cells of its tokens whose value is the place of their row in the slice."""
+def _deal_tokens(docs: DataFrame, codebook: Codebook, dealer: Dealer) -> DataFrame:
+    """For each slice of rows, its ids, and cells of its tokens whose value is the number of their row."""
 
     def deal_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             words, tokens, lengths = text_tokens(batch["text"])
-            codes = codebook.encode(words)[tokens]
-            dealt = deal(_TOKENS, shards, np.roll(codes, 1), codes, np.repeat(np.arange(len(lengths)), lengths))
-            ids = {"kind": _DOCUMENTS, "doc_ids": batch["doc_id"].to_pylist()}
-            yield pa.RecordBatch.from_pylist(
-                [{**cell, "first_row": batch["row"][0].as_py()} for cell in (ids, *dealt)], _DEALT
-            )
+            codes, rows = codebook.encode(words)[tokens], batch["row"].to_numpy()
+            ids = {"kind": _DOCUMENTS, "first_row": rows[0], "doc_ids": batch["doc_id"].to_pylist()}
+            cells = dealer.deal(np.roll(codes, 1), codes, np.repeat(rows, lengths))
+            yield pa.RecordBatch.from_pylist([ids, *cells], _DEALT)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
     return numbered.mapInArrow(deal_slices, from_arrow_schema(_DEALT))
 
 
-def _score_cells(both: DataFrame, model: LanguageModel, word_values: WordValues) -> DataFrame:
-    """For each cell of tokens, the places of its ``rows`` in their slice and a matrix of their `_SUMS`."""
+def _score_cells(cells: DataFrame, model: LanguageModel, word_values: WordValues) -> DataFrame:
+    """``run, shares``: what the tokens of each shard add to their rows."""
     settings, unigram_total = model.settings, model.tokens + model.vocabulary + 1
     backoffs, parents = slice(1, 1 + settings.samples), slice(1 + settings.samples, None)
 
     def score(group: pa.Table, values_of: ValuesOf) -> pa.Table:
         known_pairs, discounted = _discounted_counts(group, settings.discount)
-        scored = []
-        for cell in cells_of(group, _TOKENS):
-            contexts, words, places = from_cell(cell)
+        shares = [np.empty(0, _SHARE)]
+        for contexts, words, rows in map(from_cell, cells_of(group, _TOKENS)):
             context, word = values_of(contexts), values_of(words)
             seated = discounted[known_pairs.get_indexer(pair_keys(contexts, words))]
             from_parent = np.einsum("ij,ij->i", context[:, backoffs], word[:, parents]) / settings.samples
-            base = np.log10((word[:, 0] + 1) / unigram_total)
             predicted = np.log10(seated / (settings.concentration + context[:, 0]) + from_parent)
-            starts = run_starts(places)
-            sums = np.add.reduceat([np.ones(len(places)), word[:, 0] > 0, base, predicted], starts, axis=1)
-            rows = places[starts].astype(np.int32)
-            scored.append({"first_row": cell["first_row"], "rows": rows.tobytes(), "sums": sums.tobytes()})
-        return pa.Table.from_pylist(scored, _PARTIAL_SUMS)
-
-    return word_values.apply(both, ["shard", "part"], _TOKENS, score, from_arrow_schema(_PARTIAL_SUMS))
-
-
-def _add_up(parts: pa.Table) -> pa.Table:
-    """The scores of one slice of rows, from its ids and what each shard summed for it."""
-    ids = parts["doc_ids"].drop_null()[0].values
-    totals = np.zeros((len(_SUMS), len(ids)))
-    for rows, sums in zip(parts["rows"].drop_null().to_pylist(), parts["sums"].drop_null().to_pylist()):
-        totals[:, np.frombuffer(rows, np.int32)] += np.frombuffer(sums).reshape(len(_SUMS), -1)
-    return pa.table([ids, *totals], _SCORES.names).cast(_SCORES)
+            per_token = np.ones(len(rows)), word[:, 0] > 0, np.log10((word[:, 0] + 1) / unigram_total), predicted
+            starts = run_starts(rows)
+            shares.append(np.rec.fromarrays([rows[starts], *np.add.reduceat(per_token, starts, axis=1)], _SHARE))
+        return _by_run(np.concatenate(shares))
+
+    return word_values.apply(cells, ["shard", "part"], _TOKENS, score, "run long, shares binary")
+
+
+def _by_run(shares: np.ndarray) -> pa.Table:
+    runs = shares["row"] // _RUN_ROWS
+    starts = run_starts(runs)
+    offsets = (np.append(starts, len(shares)) * _SHARE.itemsize).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(shares)])
+    return pa.table({"run": runs[starts], "shares": packed})
+
+
+def _add_up(run: pa.Table) -> pa.Table:
+    shares = np.frombuffer(b"".join(run["shares"].to_pylist()), _SHARE)
+    places = shares["row"] % _RUN_ROWS
+    present = np.flatnonzero(np.bincount(places))
+    totals = {name: np.bincount(places, shares[name])[present] for name in _SUMS}
+    counts = {name: totals[name].astype(np.int64) for name in ("n_tokens", "n_known")}
+    return pa.table({"row": run["run"][0].as_py() * _RUN_ROWS + present, **totals, **counts})
 
 
 def _discounted_counts(group: pa.Table, discount: float) -> tuple[pd.Index, np.ndarray]:

@@ -26,10 +26,10 @@ from tickgrove.llm.bigram_cells import (
     CELL,
     FREQUENT_WORDS,
     Codebook,
+    Dealer,
     ValuesOf,
     WordValues,
     cells_of,
-    deal,
     from_cell,
     pack,
     pair_keys,
@@ -54,7 +54,7 @@ _SWEPT = CELL.append(pa.field("sharers", _SHARERS))
 class PitmanYor:
     """The priors of the context restaurants and of their parent, and the course of the sampler.
 
-    The first ``burn_in`` sweeps are discarded and the next ``samples`` are kept. ``shard_tokens`` and
+    The first ``burn_in`` sweeps are discarded and the next ``samples`` are kept. ``shard_tokens``, ``fan_out`` and
     ``frequent_words`` only divide the work.
     """
 
@@ -66,6 +66,7 @@ class PitmanYor:
     samples: int = 3
     seed: int = 0
     shard_tokens: int = 2_000_000
+    fan_out: int = 256
     frequent_words: int = FREQUENT_WORDS
 
     def __post_init__(self) -> None:
@@ -73,6 +74,8 @@ class PitmanYor:
             raise ValueError("Discounts must lie between 0 and 1.")
         if min(self.concentration, self.parent_concentration, self.samples) <= 0:
             raise ValueError("Concentrations and the number of samples must be positive.")
+        if self.fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
 
 
 @dataclass(frozen=True)
@@ -131,7 +134,8 @@ def fit_language_model(docs: DataFrame, folder: str, settings: PitmanYor = Pitma
         tokens = tokens or 0
         codebook = Codebook(counts, settings.frequent_words)
         shards = max(math.ceil(tokens / settings.shard_tokens), _MIN_SHARDS)
-        write_table(_count_pairs(texts, codebook, shards), f"{folder}/pairs", partition_by="kind")
+        counted = _count_pairs(texts, codebook, Dealer(REPEATED, shards, settings.fan_out))
+        write_table(counted, f"{folder}/pairs", partition_by="kind")
         pairs = _read_pairs(spark, folder)
 
         # At first every customer sits alone.
@@ -149,9 +153,7 @@ def fit_language_model(docs: DataFrame, folder: str, settings: PitmanYor = Pitma
         write_table(_word_table(counts, kept), f"{folder}/words")
 
     unknown = [0, *(1 for _ in kept), *(seating.parent_probability(0, 0) for seating in kept)]
-    summary = {
-        "settings": asdict(settings), "tokens": tokens, "vocabulary": vocabulary, "shards": shards, "unknown": unknown
-    }
+    summary = dict(settings=asdict(settings), tokens=tokens, vocabulary=vocabulary, shards=shards, unknown=unknown)
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(summary))).write.text(f"{folder}/summary")
     return LanguageModel.load(spark, folder)
 
@@ -170,7 +172,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_pairs(texts: DataFrame, codebook: Codebook, shards: int) -> DataFrame:
+def _count_pairs(texts: DataFrame, codebook: Codebook, dealer: Dealer) -> DataFrame:
     """Per shard, a cell of the pairs seen once and one of the others. A slice of text sends each pair once."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +180,7 @@ def _count_pairs(texts: DataFrame, codebook: Codebook, shards: int) -> DataFrame
             words, tokens, _ = text_tokens(batch["text"])
             codes = codebook.encode(words)
             pairs, counts = np.unique(np.roll(tokens, 1).astype(np.int64) * len(words) + tokens, return_counts=True)
-            dealt = deal(REPEATED, shards, codes[pairs // len(words)], codes[pairs % len(words)], counts)
+            dealt = dealer.deal(codes[pairs // len(words)], codes[pairs % len(words)], counts)
             yield pa.RecordBatch.from_pylist(list(dealt), CELL)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +193,7 @@ def _count_pairs(texts: DataFrame, codebook: Codebook, shards: int) -> DataFrame
             yield pa.RecordBatch.from_pylist([cell], CELL)
 
     schema = from_arrow_schema(CELL)
-    return texts.mapInArrow(count, schema).groupBy("shard").applyInArrow(add_up, schema)
+    return dealer.finish(texts.mapInArrow(count, schema)).groupBy("shard").applyInArrow(add_up, schema)
 
 
 def _merge_equal_pairs(pairs: list[np.ndarray]) -> None:
@@ -234,9 +236,8 @@ def _reseat_contexts(
         return seated.append_column("sharers", pa.ListArray.from_arrays([0, len(sums)], sums))
 
     parent = seating.parent_probability(F.col("parent_customers"), F.col("parent_tables"))
-    with WordValues(
-        seating.words.select("word", "count", "tables", parent.alias("parent")), [0, 0, 0], codebook
-    ) as values:
+    words = seating.words.select("word", "count", "tables", parent.alias("parent"))
+    with WordValues(words, [0, 0, 0], codebook) as values:
         return scratch.save(values.apply(repeated, ["shard"], REPEATED, reseat, from_arrow_schema(_SWEPT)))
 
 
@@ -249,11 +250,8 @@ def _reseat_parent(swept: DataFrame, before: _Seating, singles: int, seed: int,
 
     @F.arrow_udf("long")
     def parent_tables(words: pa.Array, customers: pa.Array) -> pa.Array:
-        return pa.array(
-            draw_tables(
-                customers.to_numpy(), np.full(len(words), rate), settings.parent_discount, words.to_numpy(), seed
-            )
-        )
+        rates = np.full(len(words), rate)
+        return pa.array(draw_tables(customers.to_numpy(), rates, settings.parent_discount, words.to_numpy(), seed))
 
     def less(sharers: str) -> Column:
         return F.sum("count") - F.coalesce(F.sum(sharers), F.lit(0))
