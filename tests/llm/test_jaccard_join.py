@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, multiset, prose, split_words
 from tests.made_up import frame
+from tickgrove.llm import jaccard_join
 from tickgrove.llm.components import connected_components
 from tickgrove.llm.incidence import overlap_counts
 from tickgrove.llm.jaccard_join import Similarity, remove_near_copies, similar_pairs, similarity_components
@@ -90,3 +91,18 @@ def test_a_long_chain_is_one_component(spark):
     links = frame(spark, "one long, other long", [*zip(nodes, nodes[1:]), (1000, 1001), (7, 7)])
     with scratch_space(spark) as scratch:
         assert dict(connected_components(links, scratch).collect()) == dict.fromkeys(range(1, 300), 0) | {1001: 1000}
+
+
+def test_a_large_group_with_a_few_strays_is_not_multiplied_with_itself(spark, monkeypatch):
+    multiply, tile_rows = jaccard_join._Product._multiply, []
+
+    def counted(product, tiles, spanning):
+        tile_rows.append(tiles.count())
+        return multiply(product, tiles, spanning)
+
+    monkeypatch.setattr(jaccard_join._Product, "_multiply", counted)
+    text = prose("original", 300)
+    rows = [(seed, edited(text, seed, 1 if seed % 50 else 8)) for seed in range(2000)]
+    components = similarity_components(documents(spark, rows), Similarity(3, 0.9, block_rows=40))
+    assert components.where("component_id = 1").count() == 1960
+    assert sum(tile_rows) < 5 * len(rows)

@@ -108,13 +108,12 @@ class _Product:
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
         self._similarity, self._scratch = similarity, scratch
         texts = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), whole_text().alias("text"))
-        self._sets = scratch.save(
-            _incidence_rows(texts, similarity.shingle_words, 1 - similarity.threshold + _SCREEN_MARGIN)
-        )
+        screened_share = 1 - similarity.threshold + _SCREEN_MARGIN
+        self._sets = scratch.save(_incidence_rows(texts, similarity.shingle_words, screened_share))
         linkable = texts.join(broadcast_if_small(scratch.save(self._linkable_texts())), "text_key", "left_semi")
         matrix = _incidence_rows(linkable, similarity.shingle_words, 1).dropDuplicates(["digest"])
         self._matrix = scratch.save(
-            matrix.select(F.monotonically_increasing_id().alias("row"), "digest", "size", "columns")
+            matrix.drop("doc_id", "text_key").withColumn("row", F.monotonically_increasing_id())
         )
         self._prefixes = scratch.save(self._prefix_entries())
         self._blocks = scratch.save(self._row_blocks())
@@ -122,8 +121,10 @@ class _Product:
     def components(self) -> DataFrame:
         """``doc_id, text_key, size`` of every document, with the ``first`` of its component and ``component_size``."""
         near = connected_components(self._multiply(self._diagonal_tiles(), spanning=True), self._scratch)
-        blocks = self._with_component(self._blocks, near)
-        far = self._multiply(self._other_tiles(blocks), spanning=True)
+        placed = self._scratch.save(self._with_component(self._blocks, near))
+        strays = self._scratch.save(self._stray_blocks(placed))
+        blocks = placed.join(strays, "row", "left_anti").select(*strays.columns).union(strays)
+        far = self._multiply(self._other_tiles(blocks).union(strays.select("block", "row")), spanning=True)
         parents = connected_components(near.union(far), self._scratch)
         components = self._scratch.save(self._with_component(self._matrix, parents).select("digest", "component"))
 
@@ -151,9 +152,7 @@ class _Product:
         links = self._multiply(tiles, spanning=False).distinct().join(named, "row")
         links = links.join(named.toDF("other", "other_id", "other_size"), "other").select(
             F.least("id", "other_id").alias("class_id"),
-            F.when(
-                F.col("id").isNotNull() & F.col("other_id").isNotNull(), F.greatest("id", "other_id")
-            ).alias("other_class_id"),
+            F.array_sort(F.array("id", "other_id"))[1].alias("other_class_id"),
             "overlap",
             (F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))).alias("jaccard"),
         )
@@ -187,27 +186,34 @@ class _Product:
         )
 
     def _row_blocks(self) -> DataFrame:
-        """``row, anchor, block, cross_block``. A row's anchor is the row with the fewest own columns that it meets.
+        """Each row's ``anchor``, which is the row with the fewest own columns that it meets, and its ``block``.
 
-        Rows with one anchor are likely to link. If they fill several blocks, they are dealt out twice in different
-        ways.
+        Rows with one anchor are likely to link. If they fill several ``blocks``, they are dealt out a second time, in
+        another way, to a ``cross_block``.
         """
         anchors = self._prefixes.groupBy("column").agg(F.min(F.struct("own", "row")).alias("anchor"))
-        rows = (
-            self._prefixes.join(splittable(anchors), "column")
-            .groupBy("row", "size")
-            .agg(F.min("anchor")["row"].alias("anchor"))
-        )
-        rows = self._scratch.save(rows)
-        load = F.greatest(F.col("size") / self._similarity.block_entries, F.lit(1 / self._similarity.block_rows))
-        groups = rows.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("blocks"))
+        met = self._prefixes.join(splittable(anchors), "column")
+        rows = self._scratch.save(met.groupBy("row", "size").agg(F.min("anchor")["row"].alias("anchor")))
+        second_deal = F.when(F.col("blocks") > 1, "second").otherwise("first")
+        blocks = {"block": _block(F.lit("first")), "cross_block": _block(second_deal)}
+        return self._with_block_count(rows).withColumns(blocks)
 
-        def block(deal: Column) -> Column:
-            return F.xxhash64("anchor", deal, F.pmod(F.xxhash64("row", deal), "blocks"))
+    def _stray_blocks(self, placed: DataFrame) -> DataFrame:
+        """New blocks for the rows of large groups that joined no large ``component``.
 
-        return rows.join(splittable(groups), "anchor").select(
-            "row", "anchor", block(F.lit(False)).alias("block"), block(F.col("blocks") > 1).alias("cross_block")
-        )
+        Left where they are, a few in every block, they would have every block multiplied with every other.
+        """
+        crowded = placed.where("blocks > 1")
+        large = crowded.groupBy("component").agg(F.sum(self._load()).alias("load")).where("load > 0.5")
+        strays = self._with_block_count(crowded.drop("blocks").join(splittable(large), "component", "left_anti"))
+        return strays.select("row", _block(F.lit("strays")).alias("block"), "component")
+
+    def _with_block_count(self, rows: DataFrame) -> DataFrame:
+        return rows.join(splittable(rows.groupBy("anchor").agg(F.ceil(F.sum(self._load())).alias("blocks"))), "anchor")
+
+    def _load(self) -> Column:
+        """The share of a block that a row takes up."""
+        return F.greatest(F.col("size") / self._similarity.block_entries, F.lit(1 / self._similarity.block_rows))
 
     def _diagonal_tiles(self) -> DataFrame:
         """Each block of either deal, together with its anchor."""
@@ -219,9 +225,8 @@ class _Product:
 
         A column is summarised per block before it is paired, and its largest component is never paired with itself.
         """
-        entries = self._prefixes.join(
-            broadcast_if_small(self._scratch.save(blocks.select("row", "block", "component"))), "row"
-        )
+        blocks = self._scratch.save(blocks.select("row", "block", "component"))
+        entries = self._prefixes.join(broadcast_if_small(blocks), "row")
         largest = (
             entries.groupBy("column", "component")
             .count()
@@ -291,14 +296,16 @@ def _incidence_rows(texts: DataFrame, shingle_words: int, share: float) -> DataF
                     "text_key": batch["text_key"],
                     "digest": [xxhash.xxh3_128_digest(columns.tobytes()) for columns in sets],
                     "size": [len(columns) for columns in sets],
-                    "columns": as_lists(
-                        np.concatenate(kept).view(np.int64), np.array([len(columns) for columns in kept])
-                    ),
+                    "columns": as_lists(np.concatenate(kept).view(np.int64), list(map(len, kept))),
                 }
             )
 
     return texts.mapInArrow(build, "doc_id long, text_key long, digest binary, size long, columns array<long>")
 
 
+def _block(deal: Column) -> Column:
+    return F.xxhash64("anchor", deal, F.pmod(F.xxhash64("row", deal), "blocks"))
+
+
 def _text_key() -> Column:
     return F.xxhash64(whole_text())
