@@ -84,3 +84,10 @@ def test_redaction_replaces_exactly_what_findings_cover(spark, tmp_path):
     }
     redacted = redact_secrets(documents(spark, [*ODD_ROWS, *enumerate(changed)]), str(tmp_path))
     assert multiset(redacted) == multiset(documents(spark, [*ODD_ROWS, *enumerate(changed.values())]))
+
+
+def test_texts_are_not_shuffled_to_meet_their_findings_unless_they_are_wanted(spark, tmp_path, nothing_is_small):
+    frame(spark, VERSIONS, [("a.py", 1, HEX)]).write.parquet(str(tmp_path / "versions"))
+    found = scan_secrets(spark.read.parquet(str(tmp_path / "versions")), str(tmp_path / "ledger"))
+    join = found.select("path", "findings")._jdf.queryExecution().optimizedPlan().child()
+    assert "text" not in join.left().output().toString() and "text" not in join.left().schema().simpleString()

@@ -51,8 +51,8 @@ class BlobLedger:
                 write_table(self._entries_of(blobs.dropDuplicates(["blob"]).join(due, "blob")), self._path, "append")
         return pairs
 
-    def with_findings(self, versions: DataFrame, name: str = "findings") -> DataFrame:
-        """Every row of ``versions`` with the ledger's findings in its ``text``, replacing any column called ``name``.
+    def with_findings(self, versions: DataFrame) -> DataFrame:
+        """Every row of ``versions`` with the ledger's ``findings`` in its ``text``, replacing any such column.
 
         Findings are a list of ``start, rank, end, kind``, in code points with the end excluded, by start and then by
         the rank of the rule. Findings of different kinds may overlap.
@@ -63,12 +63,10 @@ class BlobLedger:
         # As JSON the lists have a size that can be measured before they are broadcast.
         listed = F.to_json(F.sort_array(F.collect_set(finding))).alias("listed")
         found = materialize(self.entries().where(F.col("start").isNotNull()).groupBy("blob").agg(listed))
-        found = broadcast_if_small(found)
-        joined = versions.join(found, content_digest(whole_text()) == found["blob"], "left")
-        findings = F.coalesce(F.from_json(found["listed"], _FINDINGS), F.array().cast(_FINDINGS))
-        return joined.select(versions["*"], findings.alias(name)).drop(
-            *([versions[name]] if name in versions.columns else [])
-        )
+        keyed = versions.select(F.struct("*").alias("row"), content_digest(whole_text()).alias("blob"))
+        findings = F.coalesce(F.from_json("listed", _FINDINGS), F.array().cast(_FINDINGS))
+        joined = keyed.join(broadcast_if_small(found), "blob", "left")
+        return joined.select(F.col("row").withField("findings", findings).alias("row")).select("row.*")
 
     @property
     def _versions(self) -> list[str]:
@@ -125,14 +123,11 @@ def _matches(text: Column, rule: Rule) -> Column:
     )
 
     def measured(part: Column) -> Column:
-        counts = F.length(part["group"]) >= rule.min_length
-        return F.struct(
-            F.length(part["before"]).alias("gap"), F.length(part["whole"]).alias("length"), counts.alias("counts")
-        )
+        gap, length, group_length = (F.length(part[name]) for name in ("before", "whole", "group"))
+        return F.struct(gap.alias("gap"), length.alias("length"), (group_length >= rule.min_length).alias("counts"))
 
-    return F.when(
-        text.rlike(rule.pattern), F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), measured)
-    )
+    matched = F.filter(parts, lambda part: part["whole"].isNotNull())
+    return F.when(text.rlike(rule.pattern), F.transform(matched, measured))
 
 
 def _redacted(text: Column, findings: Column) -> Column:
