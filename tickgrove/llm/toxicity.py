@@ -23,7 +23,7 @@ from tickgrove.llm.clause_grammar import (
     compose_grammar,
 )
 from tickgrove.llm.scratch import Scratch, broadcast_if_small, scratch_space
-from tickgrove.llm.text import whole_text
+from tickgrove.llm.text import let, one_to, whole_text
 from tickgrove.operators.keyed import top_rows
 
 # The size of the model: the most insults that are learned.
@@ -66,11 +66,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS)
     """
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.bool_or(F.col("toxic") != 0).alias("toxic"))
     with scratch_space(docs.sparkSession) as scratch:
-        labelled = docs.select("doc_id", whole_text().alias("text")).join(
-            broadcast_if_small(scratch.save(labels)), "doc_id"
-        )
-        min_hashes = F.slice(F.sort_array(F.transform(_distinct_words(), lambda word: F.xxhash64(word))), 1, 3)
-        distinct = labelled.groupBy(F.xxhash64(min_hashes), "toxic").agg(F.min("text").alias("text"))
+        labels = broadcast_if_small(scratch.save(labels))
+        labelled = docs.select("doc_id", whole_text().alias("text")).join(labels, "doc_id")
+        distinct = labelled.groupBy(let(_distinct_words(), _near_copy_key), "toxic").agg(F.min("text").alias("text"))
         examples = scratch.save(distinct.select(F.monotonically_increasing_id().alias("example"), "toxic", "text"))
         lexicon = _learn_lexicon(examples, max_terms, scratch)
         return ToxicityModel(lexicon, _calibrate(examples, lexicon))
@@ -82,9 +80,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     ``predicted`` is 1 from a score of 0.5 on. ``clauses`` lists the ``start, end, weight`` of every matched clause, in
     code points. A null or empty text scores like any other that has no such clause.
     """
-    matched = docs.select("doc_id", whole_text().alias("text")).withColumn(
-        "clauses", _clauses(model.lexicon, F.col("text"))
-    )
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    matched = texts.withColumn("clauses", _clauses(model.lexicon, F.col("text")))
     score = model.score(F.col("clauses"), F.col("text"))
     return matched.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "clauses")
 
@@ -116,6 +113,14 @@ def _distinct_words() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.replace(F.lower("text"), F.lit("’"), F.lit("'")), F.lit(_WORD), 0))
 
 
+def _near_copy_key(words: Column) -> Column:
+    """The two smallest hashes of runs of three words, which near copies mostly share and other texts hardly ever."""
+    starts = one_to(F.greatest(F.size(words) - 2, F.lit(1)))
+    return F.xxhash64(
+        F.slice(F.sort_array(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 3)))), 1, 2)
+    )
+
+
 def _learn_lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> Lexicon:
     """Insults are the words and stems that best explain the toxic documents, weighted by their toxic share.
 
