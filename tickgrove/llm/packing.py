@@ -102,11 +102,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id, ids, doc_ids, offsets``: the sequences themselves, with where each piece begins in them."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    return packed.groupBy("sequence_id").agg(in_order).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias(
-            "offsets"
-        )
-    )
+    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(in_order).withColumn("ids", ids)
+    return sequences.selectExpr("sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -217,10 +217,12 @@ def _reseat_contexts(
     def reseat(group: pa.Table, values_of: ValuesOf) -> pa.Table:
         (cell,) = cells_of(group, REPEATED)
         contexts, dishes, customers = from_cell(cell)
-        context_tables, parent = values_of(contexts)[:, 1], values_of(dishes)[:, 2]
+        firsts = run_starts(contexts)
+        occupied, parent = values_of(contexts[firsts])[:, 1], values_of(dishes)[:, 2]
         contexts, dishes = codebook.decode(contexts), codebook.decode(dishes)
-        appetites = draw_appetites(context_tables, settings.discount, settings.concentration, contexts, seed)
-        tables = draw_tables(customers, appetites * parent, settings.discount, pair_keys(contexts, dishes), seed)
+        appetites = draw_appetites(occupied, settings.discount, settings.concentration, contexts[firsts], seed)
+        rates = np.repeat(appetites, np.diff(firsts, append=len(contexts))) * parent
+        tables = draw_tables(customers, rates, settings.discount, pair_keys(contexts, dishes), seed)
         shared = tables < customers
         sharers, none = (customers - tables)[shared], np.zeros(shared.sum(), np.int64)
         per_word = pa.table(

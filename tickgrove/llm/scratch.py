@@ -55,9 +55,8 @@ def write_table(rows: DataFrame, path: str, mode: str = "errorifexists", partiti
 def is_small(stored: DataFrame) -> bool:
     """Whether a stored table of flat columns is measured to be small enough to broadcast."""
     varying = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
-    width = sum(
-        (F.coalesce(F.octet_length(name), F.lit(0)) for name in varying), F.lit(_FIELD_BYTES * len(stored.dtypes))
-    )
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in varying)
+    width = sum(lengths, F.lit(_FIELD_BYTES * len(stored.columns)))
     return (stored.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
 
 

@@ -83,9 +83,8 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
     def with_overlaps(cores: Column) -> Column:
         def chunk(core: Column, place: Column) -> Column:
-            before, after = (
-                F.right(F.get(cores, place - 1), F.lit(overlap)), F.left(F.get(cores, place + 1), F.lit(overlap))
-            )
+            before = F.right(F.get(cores, place - 1), F.lit(overlap))
+            after = F.left(F.get(cores, place + 1), F.lit(overlap))
             text = F.concat_ws("", before, core, after)
             return F.struct(place.alias("chunk"), F.size(cores).alias("chunks"), text.alias("text"))
 

@@ -18,6 +18,7 @@ ALLOW, BLOCK = "allow", "block"
 RULES_PER_PASS = 1_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RANKED_RULE = "struct<fit: struct<length: int, host_length: int, rule: string>, blocks: boolean>"
 
 
 def judge_urls(
@@ -40,9 +41,7 @@ def judge_urls(
         "page_id",
         _lower_ascii(_url_part(1)).alias("host"),
         _url_part(2).alias("path"),
-        F.lit(None).cast(
-            "struct<fit: struct<length: int, host_length: int, rule: string>, blocks: boolean>"
-        ).alias("best"),
+        F.lit(None).cast(_RANKED_RULE).alias("best"),
     )
     listed = materialize(_distinct_rules(rules))
     passes = math.ceil(listed.count() / rules_per_pass)
