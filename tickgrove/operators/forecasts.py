@@ -66,9 +66,10 @@ def validated_forecasts(scored: DataFrame) -> DataFrame:
     return forecasts.withColumns({f"mae_{h}_usd": F.expr(f"current_price * mae_{h}_pct / 100") for h in HORIZONS})
 
 
-def validate_models(rows: DataFrame, trees: DataFrame) -> DataFrame:
+def validate_models(rows: DataFrame, trees: DataFrame, forest_size: int | None = None) -> DataFrame:
     """`validated_forecasts` for the trainable tickers of split rows that have a model, one each, in ``trees``."""
-    return validated_forecasts(score_series(rows_to_score(rows).where("train_rows > 0"), trees))
+    trainable = rows_to_score(rows).where("train_rows > 0")
+    return validated_forecasts(score_series(trainable, trees, forest_size=forest_size))
 
 
 def compare_versions(rows: DataFrame, trees: DataFrame) -> DataFrame:

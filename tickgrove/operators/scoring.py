@@ -30,11 +30,14 @@ _PATH = """
              ELSE array(right_child[path[0]]) || path END)"""
 
 
-def score_series(rows: DataFrame, trees: DataFrame, shard_trees: int = SHARD_TREES) -> DataFrame:
+def score_series(
+    rows: DataFrame, trees: DataFrame, shard_trees: int = SHARD_TREES, forest_size: int | None = None
+) -> DataFrame:
     """Replace the features of each row that has a model by ``model_run_seq``, ``return_1d`` and ``return_5d``.
 
     If the rows name a ``model_run_seq``, that picks the model; otherwise ``trees`` must hold one per ticker. A task
     holds at most one row per calendar day and one forest, or a part of it if it has more than ``shard_trees`` trees.
+    The forests are measured for that unless the caller knows their ``forest_size``.
     """
     inputs, models = _as_inputs(rows), _as_models(trees, "tree_id")
     keys = [key for key in ("ticker", "model_run_seq") if key in rows.columns]
@@ -59,7 +62,7 @@ def score_series(rows: DataFrame, trees: DataFrame, shard_trees: int = SHARD_TRE
             }
         )
 
-    divided = has_hot_key(models, keys, shard_trees)
+    divided = forest_size > shard_trees if forest_size else has_hot_key(models, keys, shard_trees)
     if divided:
         models, inputs = salt(models, inputs, models.select(*keys, "tree_id"), keys, shard_trees)
         keys.append("shard")

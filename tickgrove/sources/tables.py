@@ -133,16 +133,22 @@ class Table(CommitFolder):
 
     def append_any(self, rows: DataFrame, name: str) -> bool:
         """Like `append`, but no rows leave no files. Returns whether the table now has a write of that name."""
+        return self.extend(lambda current: rows, name)
+
+    def extend(self, new_rows: Callable[[DataFrame], DataFrame], name: str) -> bool:
+        """`append_any` for rows that depend on the table's own. If another write gets in between, this one fails."""
 
         def write(commit: Commit) -> list[Segment]:
+            rows = new_rows(self._rows(commit.live))
+            # A table isn't begun for nothing.
+            if commit.number == 1 and rows.isEmpty():
+                raise _NoRows
             with Folder(self.spark, commit.path).made_unless_failed():
                 written = self._write(rows, commit)
                 if self._scan((segment.path for segment in written), self.schema).isEmpty():
                     raise _NoRows
             return [*commit.live, *written]
 
-        if not self.exists() and rows.isEmpty():
-            return False
         try:
             self._compact_due(self.commit(name, write))
         except _NoRows:

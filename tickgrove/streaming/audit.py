@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,20 +51,15 @@ def start_audit(
         due = closes.unionByName(store.early_closes.read()).where(lookback.has_date(F.col("bar_date")))
         targets = period_of(due, "bar_date")
         if targets.through:
-            only = ticker_filter(due)
-            pending = unaudited_forecasts(only(store.forecast_log.read()), only(store.ledger.read()), targets)
-            evaluations = evaluate(pending, oldest_rows(due, ["ticker", "bar_date"], "bar_id"))
-            store.ledger.append_any(evaluations.withColumn("run_seq", F.lit(run_seq)), name)
+            store.ledger.extend(partial(_evaluations, store.forecast_log.read(), due, targets, run_seq), name)
             reached = max(reached, targets.through)
 
     if store.early_closes.version():
         audit(store.early_closes.read().limit(0), f"stream-start-{store.ledger.version()}")
     closes = deliveries.select("ticker", "bar_ts", "bar_id", "close_price")
-    relevant = closes.where(Period(after=Period.trailing(as_of, AUDIT_MONTHS).after).has_instant(F.col("bar_ts")))
+    recent = closes.where(Period(after=Period.trailing(as_of, AUDIT_MONTHS).after).has_instant(F.col("bar_ts")))
     checkpoint = store.checkpoint("audit")
-    return start_stream(
-        relevant, lambda batch, name: audit(materialize(first_closes(batch)), name), checkpoint, interval
-    )
+    return start_stream(recent, lambda batch, name: audit(materialize(first_closes(batch)), name), checkpoint, interval)
 
 
 def start_open_forecasts(
@@ -79,18 +75,14 @@ def start_open_forecasts(
     def upsert(batch: DataFrame, name: str) -> None:
         store.closed_days.append(batch.where("log_id IS NULL").select(*day).distinct(), name)
         settled = store.open_forecasts.read(store.closed_days.read_written(name)).withColumn("closed", F.lit(True))
-        logged = materialize(
-            unaudited_forecasts(batch.where("log_id IS NOT NULL").select(*log.columns), ledger, targets)
-        )
+        entries = batch.where("log_id IS NOT NULL").select(*log.columns)
+        logged = materialize(unaudited_forecasts(entries, ledger, targets).withColumn("closed", F.lit(False)))
         waiting = logged.join(store.closed_days.read(logged.select(*day)), day, "left_anti")
-        store.open_forecasts.append(
-            waiting.withColumn("closed", F.lit(False)).select(*settled.columns).union(settled), name
-        )
+        store.open_forecasts.append(waiting.select(*settled.columns).union(settled), name)
 
     closes = usable_closes(deliveries, targets).selectExpr("ticker", "bar_date AS target_date")
-    return start_stream(
-        log.unionByName(closes, allowMissingColumns=True), upsert, store.checkpoint("open_forecasts"), interval
-    )
+    both = log.unionByName(closes, allowMissingColumns=True)
+    return start_stream(both, upsert, store.checkpoint("open_forecasts"), interval)
 
 
 def open_forecasts(store: Store) -> DataFrame:
@@ -103,3 +95,12 @@ def start_run_scorecard(ledger: DataFrame, store: Store, interval: str | None =
     cards = scorecard(with_error_measures(ledger), ["run_seq", "horizon"])
     checkpoint = store.checkpoint("run_scorecard")
     return start_stream(cards, store.live_scorecards.append, checkpoint, interval, aggregated=True)
+
+
+def _evaluations(log: DataFrame, closes: DataFrame, targets: Period, run_seq: int, ledger: DataFrame) -> DataFrame:
+    """What these closes add to the ledger. Only their own tickers and dates are read from it and from the log."""
+    only = ticker_filter(closes)
+    pending = unaudited_forecasts(only(log), only(ledger), targets)
+    return (
+        evaluate(pending, oldest_rows(closes, ["ticker", "bar_date"], "bar_id")).withColumn("run_seq", F.lit(run_seq))
+    )
