@@ -27,8 +27,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator
         starts = run_starts((np.cumsum(sizes) - sizes) // slice_bytes)
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
-    # The worker outlives the task, and would otherwise hold this memory while the JVM needs it.
-    pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would hold it while the JVM needs it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def hashed_words(texts: pa.Array) -> Words:

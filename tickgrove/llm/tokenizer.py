@@ -6,7 +6,6 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -81,7 +80,7 @@ class Encoder:
         self._library.no_padding()
         self._by_rank = rank_encoding(settings, self._library)
         self._restarts_at_spaces = _restarts_at_spaces(settings)
-        self._after_space = _WordCache(lambda word: self._encode(" " + word), cache_words)
+        self._after_space = _WordCache(self._library, cache_words)
         self.longest_added_token = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
 
     def ids(self, texts: pa.Array) -> list[bytes]:
@@ -108,25 +107,25 @@ class Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         if not self._restarts_at_spaces:
-            return [self._encode(text) for text in texts.to_pylist()]
+            return [_encode(self._library, text) for text in texts.to_pylist()]
         irregular = pc.match_substring_regex(texts, _OTHER_SPACE).to_pylist()
         pieces = (_RESTART.split(text) if odd else text.split(" ") for text, odd in zip(texts.to_pylist(), irregular))
-        return [self._encode(words[0]) + b"".join(map(self._after_space.__getitem__, words[1:])) for words in pieces]
-
-    def _encode(self, text: str) -> bytes:
-        return pack_ids(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        return [
+            _encode(self._library, words[0]) + b"".join(map(self._after_space.__getitem__, words[1:]))
+            for words in pieces
+        ]
 
 
 class _WordCache(dict):
-    """When full it forgets the words that came last, which are the rarest."""
+    """The ids of words that follow a space. When full it forgets the words that came last, which are the rarest."""
 
     _LONGEST_WORD = 64
 
-    def __init__(self, encode: Callable[[str], bytes], capacity: int) -> None:
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, library: Tokenizer, capacity: int) -> None:
+        self._library, self._capacity = library, capacity
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
+        ids = _encode(self._library, " " + word)
         if len(word) <= self._LONGEST_WORD:
             if len(self) >= self._capacity:
                 for _ in range(self._capacity // 4 + 1):
@@ -135,6 +134,10 @@ class _WordCache(dict):
         return ids
 
 
+def _encode(library: Tokenizer, text: str) -> bytes:
+    return pack_ids(library.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+
 def _restarts_at_spaces(settings: dict) -> bool:
     """Whether the definition guarantees that a text cut before such a space has the same ids as the whole."""
 
