@@ -77,3 +77,10 @@ def test_unseen_forms_of_a_learned_stem_are_caught_but_not_the_words_around_it(s
     model = fit_toxicity(documents(spark, rows), documents(spark, labels, "doc_id long, toxic int"))
     tests = [(1, abusive(777)), (0, prose(778, 80)), (0, f"{prose(1, 40)} bystander")]
     assert all(row.doc_id == row.predicted for row in score_toxicity(documents(spark, tests), model).collect())
+
+
+def test_a_short_stem_does_not_borrow_the_record_of_a_longer_one(spark):
+    toxic = [f"{prose(seed, 30)} zork{seed}{' zorro' * (seed == 0)}" for seed in range(40)]
+    clean = [f"{prose(seed, 30)}{' zorro' * (seed % 40 == 0)}" for seed in range(40, 400)]
+    labels = documents(spark, [(number, int(number < 40)) for number in range(400)], "doc_id long, toxic int")
+    assert list(fit_toxicity(documents(spark, enumerate(toxic + clean)), labels).lexicon.stems) == ["zork"]

@@ -24,7 +24,7 @@ from tickgrove.llm.clause_grammar import (
 )
 from tickgrove.llm.scratch import Scratch, broadcast_if_small, scratch_space
 from tickgrove.llm.text import let, one_to, whole_text
-from tickgrove.operators.keyed import top_rows
+from tickgrove.operators.keyed import splittable, top_rows
 
 # The size of the model: the most insults that are learned.
 MAX_TERMS = 50_000
@@ -127,42 +127,47 @@ def _learn_lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> Lex
     Each toxic document votes for the terms of its two most suspect words, which leaves out words that merely keep bad
     company.
     """
-    totals = [F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")]
-    uses = examples.select(
-        "example", F.explode(_distinct_words()).alias("word"), F.col("toxic").cast("int"), F.lit(1).alias("seen")
-    )
-    words = scratch.save(uses.groupBy("word").agg(*totals))
-    toxic, seen = words.agg(*totals).first()
-    usual = toxic / seen if seen else 0
-    terms = words.select("*", F.inline(_terms(F.col("word"))))
-    suspects = scratch.save(
-        terms.groupBy("term", "is_stem")
-        .agg(*totals)
-        .select(
-            "term", "is_stem", _lower_bound().alias("bound"), (F.col("toxic") / (F.col("seen") + 1)).alias("weight")
-        )
-        .where(F.col("bound") > usual + _SUSPECT_RISE * (1 - usual))
-    )
-    best = F.max(
-        F.struct("bound", F.length("term").alias("length"), (~F.col("is_stem")).alias("is_word"), "term", "weight")
-    )
-    suspect_words = terms.where("toxic > 0").join(broadcast_if_small(suspects), ["term", "is_stem"])
-    suspect_words = scratch.save(suspect_words.groupBy("word").agg(best.alias("best")).select("word", "best.*"))
-    ballots = uses.where("toxic = 1").join(broadcast_if_small(suspect_words), "word")
+    word = F.explode(_distinct_words()).alias("word")
+    uses = examples.select("example", word, F.col("toxic").cast("int"), F.lit(1).alias("seen"))
+    words = scratch.save(uses.groupBy("word").agg(*_totals()))
+    ballots = uses.where("toxic = 1").join(broadcast_if_small(scratch.save(_suspect_words(words, scratch))), "word")
     votes = top_rows(ballots, ["example"], [F.desc("bound"), "word"], _VOTES_PER_DOCUMENT)
     learned = (
         votes.groupBy("term", "is_word", "weight").count().orderBy(F.desc("count"), "term").limit(max_terms).collect()
     )
 
     known = dict(ToxicityModel().lexicon.words)
-    for word in words.where(F.col("word").isin(KNOWN_INSULTS)).collect():
-        known[word.word] = (word.toxic + _KNOWN_TOXIC) / (word.seen + _KNOWN_TOXIC + _KNOWN_CLEAN)
+    for row in words.where(F.col("word").isin(KNOWN_INSULTS)).collect():
+        known[row.word] = (row.toxic + _KNOWN_TOXIC) / (row.seen + _KNOWN_TOXIC + _KNOWN_CLEAN)
     return Lexicon(
         words=known | {row.term: row.weight for row in learned if row.is_word},
         stems={row.term: row.weight for row in learned if not row.is_word},
     )
 
 
+def _suspect_words(words: DataFrame, scratch: Scratch) -> DataFrame:
+    """The words that have a suspect term, each with its most suspect one.
+
+    A term must also be suspect among just those words, or a short stem would borrow the record of a longer one.
+    """
+    toxic, seen = words.agg(*_totals()).first()
+    usual = toxic / seen if seen else 0
+    is_suspect = _lower_bound() > usual + _SUSPECT_RISE * (1 - usual)
+    terms = words.select("*", F.inline(_terms(F.col("word"))))
+    measures = {"bound": _lower_bound(), "weight": F.col("toxic") / (F.col("seen") + 1)}
+    suspects = terms.groupBy("term", "is_stem").agg(*_totals()).where(is_suspect).withColumns(measures)
+    suspects = broadcast_if_small(scratch.save(suspects.drop("toxic", "seen")))
+    rank = F.struct("bound", F.length("term").alias("length"), (~F.col("is_stem")).alias("is_word"), "term", "weight")
+    chosen = terms.join(suspects, ["term", "is_stem"]).groupBy(*words.columns).agg(F.max(rank).alias("best"))
+    chosen = scratch.save(chosen.select(*words.columns, "best.*"))
+    confirmed = chosen.groupBy("term", "is_word").agg(*_totals()).where(is_suspect)
+    return chosen.join(splittable(confirmed), ["term", "is_word"], "left_semi").drop("toxic", "seen")
+
+
+def _totals() -> list[Column]:
+    return [F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")]
+
+
 def _terms(word: Column) -> Column:
     """The word itself and each of its stems."""
 
