@@ -46,8 +46,9 @@ SLICE_BYTES = 2**22
 SINGLE, REPEATED, SEATING = "single", "repeated", "seating"
 
 _MIN_SHARDS = 8
-_SHARERS = pa.list_(pa.struct({"word": pa.int64(), "as_context": pa.int64(), "as_dish": pa.int64()}))
-_SWEPT = CELL.append(pa.field("sharers", _SHARERS))
+_SWEPT_TOGETHER = 5
+_SHARER = pa.struct({"word": pa.int64(), "as_context": pa.int64(), "as_dish": pa.int64()})
+_SWEPT = CELL.append(pa.field("sharers", pa.list_(_SHARER)))
 
 
 @dataclass(frozen=True)
@@ -211,11 +212,13 @@ def _merge_equal_pairs(pairs: list[np.ndarray]) -> None:
 def _reseat_contexts(
     repeated: DataFrame, seating: _Seating, codebook: Codebook, seed: int, scratch: Scratch
 ) -> DataFrame:
-    """Per shard, a cell of new table counts, and per word the ``sharers``: customers who joined an occupied table."""
+    """Per shard, a cell of new table counts, and per word the ``sharers``: customers who joined an occupied table.
+
+    Few pairs are repeated, so a task takes several shards and adds up their sharers, which go with its first cell.
+    """
     settings = seating.settings
 
-    def reseat(group: pa.Table, values_of: ValuesOf) -> pa.Table:
-        (cell,) = cells_of(group, REPEATED)
+    def reseat(cell: dict, values_of: ValuesOf) -> tuple[dict, pa.Table]:
         contexts, dishes, customers = from_cell(cell)
         firsts = run_starts(contexts)
         occupied, parent = values_of(contexts[firsts])[:, 1], values_of(dishes)[:, 2]
@@ -225,22 +228,22 @@ def _reseat_contexts(
         tables = draw_tables(customers, rates, settings.discount, pair_keys(contexts, dishes), seed)
         shared = tables < customers
         sharers, none = (customers - tables)[shared], np.zeros(shared.sum(), np.int64)
-        per_word = pa.table(
-            {
-                "word": np.append(contexts[shared], dishes[shared]),
-                "as_context": np.append(sharers, none),
-                "as_dish": np.append(none, sharers),
-            }
-        )
-        sums = per_word.group_by("word", use_threads=False).aggregate([("as_context", "sum"), ("as_dish", "sum")])
-        sums = pa.StructArray.from_arrays([column.combine_chunks() for column in sums.columns], per_word.column_names)
-        seated = pa.Table.from_pylist([{**cell, "kind": SEATING, "rare": [], "data": pack(tables)}], CELL)
-        return seated.append_column("sharers", pa.ListArray.from_arrays([0, len(sums)], sums))
+        by_role = np.append(contexts[shared], dishes[shared]), np.append(sharers, none), np.append(none, sharers)
+        return {**cell, "kind": SEATING, "rare": [], "data": pack(tables)}, pa.table(list(by_role), _SHARER.names)
+
+    def reseat_all(group: pa.Table, values_of: ValuesOf) -> pa.Table:
+        seated, sharers = zip(*(reseat(cell, values_of) for cell in cells_of(group, REPEATED)))
+        per_word = pa.concat_tables(sharers).group_by("word", use_threads=False)
+        sums = per_word.aggregate([("as_context", "sum"), ("as_dish", "sum")])
+        sums = pa.StructArray.from_arrays([column.combine_chunks() for column in sums.columns], _SHARER.names)
+        lists = pa.ListArray.from_arrays([0, *[len(sums)] * len(seated)], sums)
+        return pa.Table.from_pylist(list(seated), CELL).append_column("sharers", lists)
 
     parent = seating.parent_probability(F.col("parent_customers"), F.col("parent_tables"))
     words = seating.words.select("word", "count", "tables", parent.alias("parent"))
+    grouped = repeated.withColumn("shards", F.expr(f"shard div {_SWEPT_TOGETHER}"))
     with WordValues(words, [0, 0, 0], codebook) as values:
-        return scratch.save(values.apply(repeated, ["shard"], REPEATED, reseat, from_arrow_schema(_SWEPT)))
+        return scratch.save(values.apply(grouped, ["shards"], REPEATED, reseat_all, from_arrow_schema(_SWEPT)))
 
 
 def _reseat_parent(swept: DataFrame, before: _Seating, singles: int, seed: int, scratch: Scratch) -> _Seating:

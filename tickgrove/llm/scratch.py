@@ -20,6 +20,9 @@ _LEAN_SETTINGS = {
 }
 _FIELD_BYTES = 16
 
+# Scratch tables hold mostly hashes, on which dictionaries and thorough compression are wasted.
+_QUICK_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+
 
 class Scratch:
     """Tables that live as long as one operator runs. They outlast lost executors, as all executors share them."""
@@ -30,7 +33,8 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back."""
         path = next(self._paths)
-        write_table(rows, path)
+        with lean_settings(rows.sparkSession):
+            rows.write.options(**_QUICK_PARQUET).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def result(self, rows: DataFrame) -> DataFrame:
