@@ -40,6 +40,16 @@ def test_a_composition_does_what_its_parts_do_in_turn(symbols):
         ("I will kill you", 3),
         ("I will never hurt you", 0.3),
         ("you should kill the old process", 0),
+        ("will you kill the old process", 0),
+        ("I told you that you are an idiot", 2),
+        ("ich töte dich", 1.5),
+        ("ich werde dich morgen töten", 3),
+        ("ich werde dich nie töten", 0.3),
+        ("je vais te tuer", 3),
+        ("vous devez tuer le processus", 0),
+        ("vous êtes un idiot", 2),
+        ("te voy a matar", 3),
+        ("te mataré", 1.5),
     ],
 )
 def test_a_clause_weighs_more_or_less_than_its_words(clause, weight):
@@ -50,6 +60,19 @@ def test_cues_end_with_their_clause_and_spans_count_code_points():
     assert list(MATCHER.matches("İ😀 not you. Idiot!\nfine")) == [(11, 17, 1.0)]
 
 
+@pytest.mark.parametrize(
+    ("text", "weights"),
+    [
+        ('They said "hello." You idiot.', [2]),
+        ("“Go away. You idiot. Go!” An idiot.", [0.4, 1]),
+        ('A 5" nail. You idiot.', [2]),
+        ('A 5" nail.\nYou idiot. A 6" nail.', [2]),
+    ],
+)
+def test_a_quotation_spans_sentences_only_until_it_is_closed(text, weights):
+    assert [weight for _, _, weight in MATCHER.matches(text)] == pytest.approx(weights)
+
+
 def test_without_labels_only_direct_attacks_are_toxic(spark):
     texts = ["You are an idiot.", "I will kill you.", "You are not an idiot.", 'They wrote "you idiot" on it.']
     docs = documents(spark, [*enumerate(texts), *ODD_ROWS])

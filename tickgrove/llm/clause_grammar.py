@@ -7,23 +7,27 @@ negation and reported-speech transducers lower those that are denied or only quo
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 
 import ahocorasick
 
 from tickgrove.llm.transducers import Arc, Transducer
 
-OTHER, INSULT, VIOLENCE, INTENT, TARGET = "other", "insult", "violence", "intent", "target"
+OTHER, INSULT, VIOLENCE, INTENT = "other", "insult", "violence", "intent"
+SPEAKER, TARGET, OBJECT = "speaker", "target", "object"
 INTENSIFIER, NEGATION, PAUSE, REPORT, QUOTE = "intensifier", "negation", "pause", "report", "quote"
 ABUSE, THREAT = ATTACKS = "abuse", "threat"
 
-# Common words of each class in English, German, French and Spanish.
+# Common words of each class in English, German, French and Spanish. Objects are targets that may precede a verb.
 WORD_CLASSES = {
     VIOLENCE: "kill murder hurt stab shoot strangle punch töten töte umbringen erschießen tuer frapper matar mataré",
     INTENT: "will i'll we'll shall gonna going should werde werden vais allons voy vamos",
-    TARGET: "you you're yourself yourselves y'all dich dir euch bist toi vous tu tú usted eres",
+    SPEAKER: "i we i've we've ich wir j'ai",
+    TARGET: "you you're yourself yourselves y'all dir bist toi tu tú usted eres",
+    OBJECT: "dich euch te vous",
     INTENSIFIER: "such total complete absolute utter damn fucking verdammter sale gros maldito",
     NEGATION: "not no never isn't aren't wasn't don't won't wouldn't nicht kein keine nie pas jamais nunca",
     PAUSE: ", : but however aber sondern mais pero",
@@ -41,6 +45,7 @@ _ALPHABET = (OTHER, INSULT, *WORD_CLASSES, *ATTACKS)
 _CLASS_OF = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[,:\"“”„«»]")
+_QUOTATION = re.compile(r'["“”„«»]([^"“”„«»\n]*["“”„«»])')
 
 # The number of following words that a cue applies to.
 _REACH = 4
@@ -53,12 +58,22 @@ def _insult(stressed: bool, symbol: str) -> Arc:
     return symbol == INTENSIFIER, symbol, 1.0
 
 
-def _threat(state: tuple[int, int], symbol: str) -> Arc:
-    """Violence is a threat only if its object is the reader, and twice as bad if it is announced."""
-    intent, violence = state
-    if symbol == TARGET and violence:
-        return (0, 0), THREAT, 3.0 if intent else 1.5
-    return (_counted_down(intent, symbol == INTENT), _counted_down(violence, symbol == VIOLENCE, 2)), symbol, 1.0
+def _threat(state: tuple[int, int, int], symbol: str) -> Arc:
+    """Violence is a threat only if its object is the reader, and twice as bad if it is announced.
+
+    An object that comes first counts if the verb follows at once or is announced, as in "te voy a matar".
+    """
+    intent, violence, fronted = state
+    object_follows = violence and symbol in (TARGET, OBJECT)
+    verb_follows = symbol == VIOLENCE and fronted and (intent or fronted == _REACH)
+    if object_follows or verb_follows:
+        return (0, 0, 0), THREAT, 3.0 if intent else 1.5
+    following = (
+        _counted_down(intent, symbol == INTENT),
+        _counted_down(violence, symbol == VIOLENCE, 2),
+        _counted_down(fronted, symbol == OBJECT),
+    )
+    return following, TARGET if symbol == OBJECT else symbol, 1.0
 
 
 def _target(reach: int, symbol: str) -> Arc:
@@ -72,20 +87,22 @@ def _negation(reach: int, symbol: str) -> Arc:
     return 0 if symbol == PAUSE else _counted_down(reach, symbol == NEGATION), symbol, weight
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
-    """Attacks after a verb of saying, or between quotation marks, are someone else's."""
-    reported, quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Arc:
+    """Attacks between quotation marks are someone else's, as are those after "they said" but not after "I said"."""
+    after_speaker, reported, quoted = state
     weight = 0.2 if (reported or quoted) and symbol in ATTACKS else 1.0
-    return (reported or symbol == REPORT, quoted != (symbol == QUOTE)), symbol, weight
+    reported = reported or (symbol == REPORT and not after_speaker)
+    return (symbol == SPEAKER, reported, quoted != (symbol == QUOTE)), symbol, weight
 
 
 def _counted_down(left: int, renewed: bool, reach: int = _REACH) -> int:
     return reach if renewed else max(left - 1, 0)
 
 
+@cache
 def compose_grammar() -> Transducer:
     """The five transducers as one, which takes a single step per word."""
-    parts = {_insult: False, _threat: (0, 0), _target: 0, _negation: 0, _reported_speech: (False, False)}
+    parts = {_insult: False, _threat: (0, 0, 0), _target: 0, _negation: 0, _reported_speech: (False, False, False)}
     return reduce(Transducer.compose, (Transducer.tabulate(start, step, _ALPHABET) for step, start in parts.items()))
 
 
@@ -118,10 +135,17 @@ class ClauseMatcher:
         self._triggers.make_automaton()
 
     def matches(self, text: str) -> Iterator[tuple[int, int, float]]:
-        """The start, end and weight of every clause with an attack. The weights of a clause's attacks add up."""
-        if self._may_match(text):
-            for clause in _CLAUSE.finditer(text):
-                if self._may_match(clause[0]) and (weight := self._weight(clause[0])):
+        """The start, end and weight of every clause with an attack. The weights of a clause's attacks add up.
+
+        Cues end with their clause, except for a quotation that is closed on the same line.
+        """
+        if not self._may_match(text):
+            return
+        quotation_edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span(1)]
+        for clause in _CLAUSE.finditer(text):
+            if self._may_match(clause[0]):
+                begins_quoted = bisect_right(quotation_edges, clause.start()) % 2
+                if weight := self._weight(f'"{clause[0]}' if begins_quoted else clause[0]):
                     yield *clause.span(), weight
 
     def _may_match(self, text: str) -> bool:
