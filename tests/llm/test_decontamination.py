@@ -1,8 +1,10 @@
 import random
 import re
+from collections import Counter
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, multiset, prose
-from tickgrove.llm.decontamination import Containment, decontaminate, find_contamination
+from tickgrove.llm.decontamination import Containment, decontaminate, find_contamination, sign_items
+from tickgrove.llm.scratch import scratch_space
 
 ITEMS = "item_id long, text string"
 
@@ -41,5 +43,25 @@ def test_a_tie_matches_and_odd_items_match_nothing(spark):
     assert multiset(clean) == multiset(documents(spark, ODD_ROWS))
 
 
+def test_a_template_that_many_items_share_stays_out_of_their_signatures(spark):
+    texts = [f"{prose('template', 30)} {prose(number, 15, vocabulary=10**9)}" for number in range(50)]
+    items = documents(spark, enumerate(texts), ITEMS)
+    with scratch_space(spark) as scratch:
+        signatures = [row.signature for row in sign_items(items, Containment(), scratch).collect()]
+    assert len(signatures) == 50 and all(signatures)
+    assert set(Counter(key for signature in signatures for key in signature).values()) == {1}
+
+
+def test_items_are_found_however_much_of_them_is_a_template(spark):
+    templates = [prose("short template", 30), prose("long template", 600)]
+    texts = [f"{template} {prose(own, own)}" for template in templates for own in (*range(12), 40, 149, 150, 200, 900)]
+    items = list(enumerate(texts))
+    rows = list(enumerate([*templates, *(edited(text, number, number % 3) for number, text in items)]))
+    present, wanted = ([(key, shingles(text)) for key, text in table] for table in (rows, items))
+    expected = [(doc, item) for doc, has in present for item, needs in wanted if 5 * len(has & needs) >= 4 * len(needs)]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert multiset(found.select("doc_id", "item_id")) == multiset(expected)
+
+
 def test_without_items_every_document_is_clean(spark):
     assert decontaminate(documents(spark, ODD_ROWS), documents(spark, [], ITEMS)).count() == len(ODD_ROWS)

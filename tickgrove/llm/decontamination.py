@@ -4,7 +4,8 @@ A short item inside a long document has almost no Jaccard similarity with it, so
 instead: the share of the item's MinHash values that occur in the document (Koslicki and Zabeti, 2019). As in LSH
 Ensemble (Zhu et al., 2016), the indexed sets are partitioned by size, and each partition is tuned to its upper bound:
 
-1. An item's signature is its ``k`` smallest shingle hashes, where ``k`` is set by its partition.
+1. An item's signature is its ``k`` smallest shingle hashes, where ``k`` is set by its partition. Stock phrases, such
+   as a question template, stay out of it where they can, or each would pair all its documents with all its items.
 2. A document's signature for a partition is all its hashes up to the largest value indexed there. It grows with the
    document, and is the sparser the longer the partition's items are.
 3. A pair is a candidate if the signatures share as many values as the threshold implies.
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 from tickgrove.llm.bloom_cascade import build_filter
 from tickgrove.llm.scratch import Scratch, broadcast_if_small, is_small, scratch_space
 from tickgrove.llm.text import content_digest, let, one_to, whole_text
+from tickgrove.operators.keyed import splittable
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PARTITION = ["width", "upper_bound"]
 _FILTER_ERROR_RATE, _FILTER_BYTES = 0.001, 8 * 2**20
 
-# Signature values beyond those that a match may lack, so that one stock phrase doesn't make a candidate.
+# Signature values beyond those that a match may lack, so that one chance phrase doesn't make a candidate.
 _SPARE_VALUES = 3
 
 
@@ -42,13 +44,14 @@ class Containment:
     Words are lower-cased runs of letters and digits. An item of fewer than ``shingle_words`` words is one shingle,
     and one of fewer than ``min_item_words`` is no evidence of a leak and matches nothing. The search can't miss an
     item whose signature has more values than a match may lack, and misses a longer one with a probability below
-    ``miss_probability``.
+    ``miss_probability``. A shingle of more than ``stock_items`` items is a stock phrase, which changes only the cost.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     min_item_words: int = 3
     miss_probability: float = 1e-24
+    stock_items: int = 16
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -59,10 +62,12 @@ class Containment:
         share = Fraction(self.threshold).limit_denominator(10**6)
         return F.ceil(size.cast("long") * share.numerator / share.denominator)
 
-    def signature_length(self, upper_bound: Column) -> Column:
-        certain = upper_bound - self.required(upper_bound) + _SPARE_VALUES
-        likely = math.log(self.miss_probability) / math.log1p(-self.threshold) if self.threshold < 1 else 0
-        return F.least(certain, F.lit(math.ceil(likely) + _SPARE_VALUES)).cast("int")
+    def signature_length(self, upper_bound: Column, own_share: Column) -> Column:
+        """How many values to draw from the ``own_share`` of an item's shingles that are not stock phrases."""
+        certain = upper_bound - self.required(upper_bound)
+        lacking = F.try_divide(F.lit(1 - self.threshold), own_share)
+        likely = F.when(lacking < 1, F.ceil(math.log(self.miss_probability) / F.log(lacking)))
+        return (F.least(certain, likely) + _SPARE_VALUES).cast("int")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, settings: Containment = Containment()) -> DataFrame:
@@ -83,23 +88,50 @@ def decontaminate(docs: DataFrame, items: DataFrame, settings: Containment = Con
     return docs.join(broadcast_if_small(leaked), content_digest(whole_text()) == leaked["content"], "left_anti")
 
 
+def sign_items(items: DataFrame, settings: Containment, scratch: Scratch) -> DataFrame:
+    """Each item's shingles, partition, ``signature`` and the number of signature values ``needed`` of a candidate.
+
+    Stock phrases enter a signature, rarest first, only if a match could lack all the item's other shingles.
+    """
+    items = scratch.save(_partitioned_items(items, settings))
+    keys = items.select("item", F.explode("hashes").alias("key"))
+    stock_keys = keys.groupBy("key").count().where(F.col("count") > settings.stock_items)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
+    stock_phrases = keys.join(splittable(stock_keys), "key").groupBy("item").agg(rarest_first.alias("stock"))
+
+    size, own, stock = F.col("size"), F.col("own"), F.coalesce("stock", F.array())
+    may_lack = size - settings.required(size)
+    drawn = F.slice(own, 1, settings.signature_length(F.col("upper_bound"), F.size(own) / size))
+    added = F.slice(stock, 1, F.greatest(may_lack + 1 - F.size(own), F.lit(0)).cast("int"))
+    return (
+        items.join(stock_phrases, "item", "left")
+        .withColumn("own", F.sort_array(F.array_except("hashes", stock)))
+        .withColumn("signature", F.concat(drawn, added))
+        .withColumn("needed", F.greatest(F.size("signature") - may_lack, F.lit(1)))
+        .drop("hashes", "own", "stock")
+    )
+
+
 def _matches(docs: DataFrame, items: DataFrame, settings: Containment, scratch: Scratch) -> DataFrame:
     """Matches by the ``content`` digest of the document, so that copies are verified once."""
     texts = docs.select(content_digest(whole_text()).alias("content"), whole_text().alias("text"))
-    items = scratch.save(_signed_items(items, settings))
+    items = scratch.save(sign_items(items, settings, scratch))
     candidates = scratch.save(_candidates(texts, items, settings, scratch))
     suspects = broadcast_if_small(scratch.save(candidates.select("content", "width").distinct()))
     suspected = texts.join(suspects, "content").dropDuplicates(["content", "width"])
     shingles = suspected.select("content", F.explode(let(_words(), _shingles)).alias("shingle"))
     wanted = items.join(candidates.select("item").distinct(), "item", "left_semi")
     wanted = scratch.save(wanted.select("item", "item_id", "size", F.explode("shingles").alias("shingle")))
+    if is_small(wanted):
+        wanted = F.broadcast(wanted)
+        shingles = shingles.join(wanted, "shingle", "left_semi")
     shared = F.col("count")
     return (
-        shingles.join(broadcast_if_small(wanted), "shingle")
+        candidates.join(wanted, "item")
+        .join(shingles, ["content", "shingle"], "left_semi")
         .groupBy("content", "item", "item_id", "size")
         .count()
         .where(shared >= settings.required(F.col("size")))
-        .join(candidates, ["content", "item"], "left_semi")
         .select(
             "content",
             "item_id",
@@ -110,24 +142,19 @@ def _matches(docs: DataFrame, items: DataFrame, settings: Containment, scratch:
     )
 
 
-def _signed_items(items: DataFrame, settings: Containment) -> DataFrame:
-    """Each item's shingles, partition, signature and the number of signature values ``needed`` of a candidate.
-
-    A partition holds the items of one shingle ``width`` whose sizes round up to the same power of four.
-    """
-    words, size, upper_bound = F.col("words"), F.col("size"), F.col("upper_bound")
-    hashes = _shingles(words, F.xxhash64)
+def _partitioned_items(items: DataFrame, settings: Containment) -> DataFrame:
+    """A partition holds the items of one shingle ``width`` whose sizes round up to the same power of four."""
+    words = F.col("words")
     return (
         items.select("item_id", whole_text().alias("text"))
         .distinct()
         .select(F.monotonically_increasing_id().alias("item"), "item_id", _words().alias("words"))
         .where(F.size(words) >= max(settings.min_item_words, 1))
         .withColumn("width", F.least(F.size(words), F.lit(settings.shingle_words)))
-        .withColumn("shingles", _shingles(words))
+        .withColumns({"shingles": _shingles(words), "hashes": _shingles(words, F.xxhash64)})
         .withColumn("size", F.size("shingles"))
-        .withColumn("upper_bound", F.pow(4, F.ceil(F.log2(size) / 2)).cast("long"))
-        .withColumn("signature", F.slice(F.sort_array(hashes), 1, settings.signature_length(upper_bound)))
-        .withColumn("needed", F.greatest(F.size("signature") - (size - settings.required(size)), F.lit(1)))
+        .withColumn("upper_bound", F.pow(4, F.ceil(F.log2("size") / 2)).cast("long"))
+        .drop("words")
     )
 
 
