@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tickgrove.operators.scoring import join_models
 from tickgrove.queries import accuracy, audit, features, quality, scoring
+from tickgrove.schemas import FEATURES
+from tickgrove.session import materialize
+from tickgrove.sources.feeds import Feeds
 
 
 @pytest.fixture
@@ -60,6 +64,17 @@ def test_prices_older_than_the_other_side_of_a_join_are_not_read(plan_of, query)
     assert "GreaterThanOrEqual(bar_ts," in scans(plan_of(query), "price_bars")[0]
 
 
+def test_the_trees_of_a_large_model_are_walked_in_several_tasks(spark, sample_dir, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    trees = Feeds(spark, sample_dir).read("forest_trees").drop("ticker").selectExpr("*", "'AAPL' AS ticker")
+    trees = materialize(trees.repartition(4))
+    latest = trees.select("ticker").distinct().selectExpr("ticker", *(f"1D AS {name}" for name in FEATURES))
+    walks = join_models(latest, trees).selectExpr("path", "spark_partition_id() AS task").collect()
+    assert len(walks) == trees.count() and len({walk.task for walk in walks}) > 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(accuracy.worst_misses))
 

@@ -16,7 +16,7 @@ from tickgrove.functions.arithmetic import reproducible_mean, reproducible_sum,
 from tickgrove.operators import tree_arrays
 from tickgrove.operators.features import model_input, whole
 from tickgrove.operators.forest import add_sums, input_matrix, mean_returns
-from tickgrove.operators.keyed import has_hot_key, salt
+from tickgrove.operators.keyed import has_hot_key, salt, splittable
 from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, LONG, TREE_LISTS, struct
 
 # The most trees that one task is asked to hold.
@@ -81,9 +81,13 @@ def score_latest(latest: DataFrame, trees: DataFrame) -> DataFrame:
 
 
 def join_models(latest: DataFrame, trees: DataFrame) -> DataFrame:
-    """Put each row beside every tree of its ticker's model, with the ``path`` that it takes through the tree."""
+    """Put each row beside every tree of its ticker's model, with the ``path`` that it takes through the tree.
+
+    Adaptive execution deals the trees of a very large model to several tasks.
+    """
     shard = ["shard"] if "shard" in trees.columns else []
-    return _as_inputs(latest).join(_as_models(trees, *shard), ["ticker", *shard]).withColumn("path", F.expr(_PATH))
+    inputs = splittable(_as_inputs(latest))
+    return inputs.join(_as_models(trees, *shard), ["ticker", *shard]).withColumn("path", F.expr(_PATH))
 
 
 def tree_predictions(latest: DataFrame, trees: DataFrame) -> DataFrame:
