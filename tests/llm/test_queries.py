@@ -32,6 +32,7 @@ QUERIES = [
     queries.quality_verdicts,
     queries.packed_sequences,
     queries.toxicity_scores,
+    queries.near_duplicate_embeddings,
     corpus_pipeline.run,
 ]
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrove.llm.decontamination import find_contamination
+from tickgrove.llm.embedding_dedup import embedding_groups
 from tickgrove.llm.host_quality import judge_by_host
 from tickgrove.llm.jaccard_join import Similarity, similarity_components
 from tickgrove.llm.packing import pack_pieces, tokenize_pieces
@@ -149,6 +150,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels but for the fifth that is held out to measure accuracy."""
     return read_table(spark, data_dir, "labels").where(~_is_held_out())

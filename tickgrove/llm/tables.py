@@ -9,6 +9,8 @@ TABLES = {
     "pages": "page_id long, url string, html string",
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
+    "embeddings": "vec_id long, embedding array<float>, label int",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 
