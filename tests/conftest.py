@@ -66,7 +66,7 @@ def make_feeds(spark, tmp_path_factory):
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    return Store.create(spark, str(tmp_path / "store"), buckets=4)
 
 
 @pytest.fixture

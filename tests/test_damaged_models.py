@@ -5,10 +5,20 @@ import math
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.made_up import fetch, frame, macro_walk, price_walk, weekdays, write_feeds
+from tests.made_up import TODAY, fetch, frame, macro_walk, midnight, price_walk, weekdays, write_feeds
+from tickgrove.operators.audit import with_error_measures
+from tickgrove.operators.forest import ForestSettings
+from tickgrove.operators.models import model_index
 from tickgrove.operators.watchlists import ticker_filter
-from tickgrove.queries.scoring import infer_from_ingested_store, infer_from_stored_models, score_history
+from tickgrove.plans.registry import load_newest_models, save_models
+from tickgrove.plans.repair import registry_forecasts, run_repair
+from tickgrove.plans.training import run_retraining
+from tickgrove.queries import forecast_log, scoring
+from tickgrove.queries.scoring import infer_from_ingested_store, infer_from_stored_models
 from tickgrove.queries.streams import stream_on_demand_forecasts
+from tickgrove.sources.feeds import Feeds
+
+SMALL = ForestSettings(trees=3)
 
 SOUND = dict(feature=[0, -1, -1], threshold=[1e9, 0, 0], left_child=[1, -1, -1], right_child=[2, -1, -1])
 SOUND |= dict(value_1d=[0, 0.5, 0], value_5d=[0, 0.5, 0])
@@ -22,12 +32,21 @@ DAMAGE = {
     "NULL": dict(threshold=[None, 0, 0]),
     "NAN": dict(value_1d=[0, math.nan, 0]),
     "EMPTY": dict.fromkeys(SOUND, []),
+    "LEAF": dict(feature=[0, 3, -1]),
+    "CHAIN": dict(feature=[0, 0, -1], left_child=[1, 2, -1], right_child=[-1, -1, -1]),
+    "APART": dict(feature=[-1, 0, -1], left_child=[-1, 1, -1], right_child=[-1, 2, -1]),
+}
+FAULTS = {
+    **dict.fromkeys(["SHORT", "NULL", "EMPTY"], "lists"),
+    **dict.fromkeys(["CHILD", "ROOT_LOOP", "INNER_LOOP", "CHAIN", "APART"], "links"),
+    **dict.fromkeys(["INDEX", "LEAF"], "feature"),
+    "NAN": "values",
 }
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    days = weekdays(201)
+    days = weekdays(230)
     requests = [
         fetch(number, ticker, "5y" if number < len(DAMAGE) else "2y") for number, ticker in enumerate([*DAMAGE] * 2)
     ]
@@ -36,6 +55,7 @@ def folder(tmp_path_factory):
         fetch_log=requests,
         price_bars=[row for asked in requests for row in price_walk(asked["ticker"], days, fetch_id=asked["fetch_id"])],
         macro_bars=macro_walk(days),
+        nightly_runs=[dict(run_seq=1, run_date=days[-9], started_at=midnight(days[-9]))],
         watchlists=[dict(list_id=1, ticker_spec=",".join(DAMAGE))],
         forest_trees=[
             dict(ticker=ticker, run_seq=1, tree_id=number, **tree)
@@ -53,8 +73,82 @@ def test_only_the_damaged_tickers_fail(spark, folder, query):
     )
 
 
-def test_history_is_scored_by_sound_models_only(spark, folder):
-    assert {row.ticker for row in score_history(spark, folder).collect()} == {"SOUND"}
+@pytest.mark.parametrize(
+    "query",
+    [
+        scoring.score_history,
+        scoring.holdout_error,
+        scoring.rebuild_missing_forecasts,
+        scoring.forecast_spread,
+        scoring.forecast_contributions,
+        scoring.training_serving_skew,
+        forecast_log.append_forecast_log,
+    ],
+)
+def test_only_sound_models_score(spark, folder, query):
+    assert {row.ticker for row in query(spark, folder).collect()} == {"SOUND"}
+
+
+def test_damaged_versions_are_listed_without_errors(spark, folder):
+    versions = scoring.model_version_comparison(spark, folder).collect()
+    assert {row.ticker: row.mae_1d_pct is None for row in versions} == {ticker: ticker in FAULTS for ticker in DAMAGE}
+    assert len(scoring.publish_model_registry(spark, folder).collect()) == len(DAMAGE)
+
+
+def test_a_model_has_the_first_fault_of_any_of_its_trees(make_feeds):
+    kinds = ["SOUND", "NAN", "INDEX", "APART", "CHILD"]
+    trees = [dict(ticker="T", run_seq=1, tree_id=number, **SOUND | DAMAGE[kind]) for number, kind in enumerate(kinds)]
+    assert model_index(make_feeds(forest_trees=trees).read("forest_trees")).collect() == [("T", 1, "links", 3, 5, None)]
+
+
+def test_models_are_judged_once_when_saved(spark, folder, store, stop_before_commit):
+    trees = Feeds(spark, folder).read("forest_trees")
+    stop_before_commit("models_index")
+    with pytest.raises(InterruptedError):
+        save_models(store, trees)
+    save_models(store, trees)
+    index = load_newest_models(spark, store.models.path).index
+    expected = [("SOUND", "none", None, 2), *((ticker, fault, 1, 2) for ticker, fault in FAULTS.items())]
+    assert_same_rows(index.select("ticker", "fault", "faulty_tree_id", "trees"), expected)
+    assert index.inputFiles() and all("/models_index/" in name for name in index.inputFiles())
+
+
+def test_retraining_replaces_damaged_models(spark, folder, store):
+    feeds = Feeds(spark, folder)
+    save_models(store, feeds.read("forest_trees"))
+    retrained = run_retraining(feeds, store, with_error_measures(feeds.read("audit_ledger")), TODAY, 2, SMALL)
+    expected = [(ticker, "damaged_model", None) for ticker in FAULTS]
+    assert_same_rows(retrained.select("ticker", "reason", "old_mae_1d_pct"), expected)
+
+
+def test_a_repair_refits_once_keeps_all_versions_and_reports_the_unserved(make_feeds, store, stop_before_commit):
+    days = weekdays(230)
+    versions = {"BROKEN": ["SOUND", "INDEX"], "HEALED": ["SHORT", "SOUND"], "YOUNG": ["SOUND", "APART"]}
+    feeds = make_feeds(
+        price_bars=[*price_walk("BROKEN", days), *price_walk("HEALED", days), *price_walk("YOUNG", days[-210:])],
+        macro_bars=macro_walk(days),
+        forest_trees=[
+            dict(ticker=ticker, run_seq=run_seq, tree_id=7, **SOUND | DAMAGE[kind])
+            for ticker, kinds in versions.items()
+            for run_seq, kind in enumerate(kinds, 1)
+        ],
+    )
+    save_models(store, feeds.read("forest_trees"))
+    stop_before_commit("models_index")
+    with pytest.raises(InterruptedError):
+        run_repair(feeds, store, TODAY, 3, SMALL)
+    assert sorted(run_repair(feeds, store, TODAY, 3, SMALL).collect()) == [
+        (3, "BROKEN", 2, "feature", 7, "retrained"),
+        (3, "HEALED", 1, "lists", 7, "superseded"),
+        (3, "YOUNG", 2, "links", 7, "unserved"),
+    ]
+    assert run_repair(feeds, store, TODAY, 4, SMALL).where("outcome = 'retrained'").isEmpty()
+
+    models = registry_forecasts(feeds, store, TODAY).collect()
+    assert len(models) == 7 and store.models.read().count() == 6 + SMALL.trees
+    assert all(row.in_use == (row.pred_1d is not None) for row in models)
+    in_use = {(row.ticker, row.run_seq, row.train_rows) for row in models if row.in_use}
+    assert in_use == {("BROKEN", 3, 6), ("HEALED", 2, None)}
 
 
 @pytest.mark.parametrize("literal_tickers", [1, 10])

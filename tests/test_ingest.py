@@ -66,22 +66,26 @@ def test_a_response_that_lies_outside_the_period_still_replaces_the_series(spark
     assert store.snapshots.read().where("run_seq = 2").select("symbol", "source_run_seq").collect() == [("B", 1)]
 
 
-def test_daily_loads_neither_rewrite_nor_shuffle_the_months_that_they_do_not_touch(make_feeds, store):
-    days = weekdays(90, last=date(2025, 7, 28))
-    bars = bar_load(make_feeds(price_bars=[bar("T", day, day.day) for day in days]).read("price_bars"))
-    first = store.bars.append(bars.where(bars.bar_date < days[-20]), "history")
+def test_one_tickers_responses_neither_rewrite_nor_shuffle_the_other_buckets(make_feeds, store):
+    days, tickers = weekdays(1300), "ABCDEFGHT"
+    deliveries = make_feeds(price_bars=[bar(ticker, day, day.day) for ticker in tickers for day in days])
+    bars = bar_load(deliveries.read("price_bars"))
+    first = store.bars.append(bars, "history")
     history = files_under(first.path)
-    for day in days[-20:]:
-        store.bars.append(bars.where(bars.bar_date == day), f"day-{day}")
+    for night in range(16):
+        last = store.bars.append(bars.where("ticker = 'T'"), f"night-{night}")
 
+    touched = last.live[-1].group
+    untouched = [segment for segment in first.live if segment.group != touched]
     assert files_under(first.path) == history and store.bars.named("compaction-*")
-    assert [segment for segment in store.bars.segments() if segment.group != "202507"] == first.live
-    assert_same_rows(store.bars.read().select("bar_date", "close_price"), [(day, day.day) for day in days])
+    assert [segment for segment in store.bars.segments() if segment.group != touched] == untouched != []
+    expected = [(ticker, day, day.day) for ticker in tickers for day in days]
+    assert_same_rows(store.bars.read().select("ticker", "bar_date", "close_price"), expected)
     settled, merged = (
         store.bars.read()._jdf.queryExecution().optimizedPlan().children().apply(side) for side in (0, 1)
     )
     assert "Aggregate" not in settled.toString()
-    assert all("part=202507" in name for name in merged.collectLeaves().head().relation().inputFiles())
+    assert all(f"part={touched}" in name for name in merged.collectLeaves().head().relation().inputFiles())
 
 
 def test_past_versions_are_invisible_until_whole_and_published_once(make_feeds, store, stop_before_commit):

@@ -15,7 +15,8 @@ from tickgrove.operators.forest import ForestSettings
 from tickgrove.operators.models import newest_models
 from tickgrove.plans.inference import run_inference
 from tickgrove.plans.nightly import run_night
-from tickgrove.plans.records import append_forecasts, import_forecast_log, load_models, save_models
+from tickgrove.plans.records import append_forecasts, import_forecast_log
+from tickgrove.plans.registry import load_models, save_models
 from tickgrove.plans.training import fit_and_store, run_retraining, run_training
 from tickgrove.queries.audit_sql import AUDIT_FORECASTS
 from tickgrove.queries.common import store_with_records, training_rows
@@ -117,7 +118,7 @@ def test_a_night_stopped_at_every_write_ends_like_an_undisturbed_one(feeds, fini
         except InterruptedError:
             continue
     assert night(feeds, store).orderBy("ticker").collect() == summary
-    for name in ("series", "snapshots", "models", "training_results", "forecast_log", "ledger"):
+    for name in ("series", "snapshots", "models", "models_index", "training_results", "forecast_log", "ledger"):
         assert_same_rows(getattr(store, name).read(), getattr(undisturbed, name).read())
     assert sum(row.audited for row in store.audit_scorecards.read().collect()) == 3
 

@@ -14,7 +14,6 @@ from tickgrove.functions.dates import day_of_week, earnings_season
 from tickgrove.operators.fundamentals import join_fundamentals
 from tickgrove.operators.keyed import newest_rows
 from tickgrove.operators.macro import join_macro
-from tickgrove.operators.watchlists import select_tickers
 from tickgrove.schemas import BAR_VALUES, FEATURES
 
 # The longest span of any feature: a bar affects itself and the 199 bars after it.
@@ -33,10 +32,6 @@ class Market:
         """The same context for other bars."""
         return replace(self, bars=bars)
 
-    def listed(self, watchlists: DataFrame) -> Market:
-        """The same market with only the tickers that some list names."""
-        return self.with_bars(select_tickers(self.bars, watchlists))
-
 
 def by_date(keys: Sequence[str] = ("ticker",)) -> WindowSpec:
     """Each series in date order. Windows that share this order share one shuffle and one sort."""

@@ -10,9 +10,10 @@ from tickgrove.functions.arithmetic import reproducible_mean
 from tickgrove.functions.dates import add_business_days
 from tickgrove.operators.features import complete_rows
 from tickgrove.operators.keyed import salt, splittable
-from tickgrove.operators.models import is_sound, with_model_in_force
+from tickgrove.operators.models import NO_FAULT, Registry, sound_models, with_model_in_force
 from tickgrove.operators.scoring import score_latest, score_series, with_prices
 from tickgrove.schemas import ANSWER, FEATURES, HORIZONS, TARGETS
+from tickgrove.session import materialize
 
 # A much-requested ticker gets one copy of its model per this many requests.
 SHARD_REQUESTS = 1_000
@@ -27,20 +28,19 @@ def as_forecasts(scored: DataFrame) -> DataFrame:
     return named.withColumns({**target_dates, **trends})
 
 
-def answer_requests(requests: DataFrame, inputs: DataFrame, trees: DataFrame) -> DataFrame:
-    """One answer per request from its input row and its ticker's model, of which ``trees`` hold one each.
+def answer_requests(requests: DataFrame, inputs: DataFrame, models: Registry) -> DataFrame:
+    """One answer per request from its input row and its ticker's model, of which ``models`` hold one each.
 
     All columns of ``requests``, ``ticker`` among them, form the key that ``inputs`` share. A request that can't be
     answered gets the status ``no_model``, ``damaged_model`` or ``no_features`` and doesn't affect the others.
     """
-    models = splittable(trees.groupBy("ticker").agg(F.every(is_sound()).alias("is_sound")))
-    trees = trees.where(is_sound())
+    trees = models.sound_trees()
     if requests.columns != ["ticker"]:
         inputs, trees = salt(inputs, trees, requests, ["ticker"], SHARD_REQUESTS)
-    forecasts = as_forecasts(score_latest(inputs, trees)).withColumn("is_sound", F.lit(True))
-    status = """CASE WHEN is_sound IS NULL THEN 'no_model' WHEN NOT is_sound THEN 'damaged_model'
-                     WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"""
-    answers = requests.join(models, "ticker", "left").join(forecasts, [*requests.columns, "is_sound"], "left")
+    forecasts, verdicts = as_forecasts(score_latest(inputs, trees)), splittable(models.index.select("ticker", "fault"))
+    status = f"""CASE WHEN fault IS NULL THEN 'no_model' WHEN fault <> '{NO_FAULT}' THEN 'damaged_model'
+                      WHEN model_run_seq IS NULL THEN 'no_features' ELSE 'ok' END"""
+    answers = requests.join(verdicts, "ticker", "left").join(forecasts, requests.columns, "left")
     return answers.withColumn("status", F.expr(status)).selectExpr(*requests.columns, *ANSWER)
 
 
@@ -73,11 +73,16 @@ def validate_models(rows: DataFrame, trees: DataFrame, forest_size: int | None =
 
 
 def compare_versions(rows: DataFrame, trees: DataFrame) -> DataFrame:
-    """The holdout error of every stored version, ranked within its ticker. The newer of equal versions goes first."""
-    versions = trees.selectExpr("ticker", "run_seq AS model_run_seq").distinct()
-    scored = score_series(rows_to_score(rows.where("split = 'test'")).join(versions, "ticker"), trees)
-    errors = scored.groupBy("ticker", F.col("model_run_seq").alias("run_seq")).agg(*return_errors())
-    best_first = Window.partitionBy("ticker").orderBy(F.expr("mae_1d_pct + mae_5d_pct"), F.desc("run_seq"))
+    """The holdout error of every stored version, ranked within its ticker. The newer of equal versions goes first.
+
+    A damaged version has no errors and ranks after all sound ones.
+    """
+    holdout, key = rows_to_score(rows.where("split = 'test'")), ["ticker", "model_run_seq"]
+    trials = materialize(holdout.join(trees.selectExpr("ticker", "run_seq AS model_run_seq").distinct(), "ticker"))
+    measured = score_series(trials, sound_models(trees)).groupBy(*key).agg(*return_errors())
+    errors = trials.select(*key).distinct().join(measured, key, "left").withColumnRenamed("model_run_seq", "run_seq")
+    total = F.expr("mae_1d_pct + mae_5d_pct")
+    best_first = Window.partitionBy("ticker").orderBy(total.asc_nulls_last(), F.desc("run_seq"))
     return errors.withColumns(
         {
             "is_newest": F.col("run_seq") == F.max("run_seq").over(Window.partitionBy("ticker")),
@@ -87,8 +92,8 @@ def compare_versions(rows: DataFrame, trees: DataFrame) -> DataFrame:
 
 
 def unlogged_forecasts(features: DataFrame, log: DataFrame, trees: DataFrame, runs: DataFrame) -> DataFrame:
-    """Forecasts for the complete rows that the log lacks, each by the model that was in force on its date."""
+    """Forecasts for the complete rows that the log lacks, each by the model in force on its date, if it is sound."""
     logged = log.selectExpr("ticker", "prediction_date AS bar_date").distinct()
     rows = with_model_in_force(complete_rows(features), trees, runs).join(logged, ["ticker", "bar_date"], "left_anti")
-    forecasts = as_forecasts(score_series(rows, trees))
+    forecasts = as_forecasts(score_series(rows, sound_models(trees)))
     return forecasts.select("ticker", "prediction_date", "model_run_seq", "current_price", "pred_1d", "pred_5d")

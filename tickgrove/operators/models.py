@@ -2,19 +2,49 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgrove.operators.keyed import join_as_of, newest_groups, splittable
+from tickgrove.operators.keyed import join_as_of, newest_groups
 from tickgrove.schemas import FEATURES, TREE_LISTS
 
-# Whether every walk down a tree ends at a value. If no node has two parents and the root has none, none can loop.
-_IS_SOUND = f"""
-    size(feature) > 0 AND {" AND ".join(f"size({name}) = size(feature)" for name in TREE_LISTS)}
-    AND forall(arrays_zip({", ".join(TREE_LISTS)}), node -> abs(node.value_1d + node.value_5d) < double('inf') AND (
-        node.feature = -1 OR node.feature BETWEEN 0 AND {len(FEATURES) - 1} AND node.threshold <= double('inf')
-        AND node.left_child BETWEEN 1 AND size(feature) - 1 AND node.right_child BETWEEN 1 AND size(feature) - 1))
-    AND size(array_remove(left_child || right_child, -1)) = size(array_except(left_child || right_child, array(-1)))"""
+MODEL_KEY = ["ticker", "run_seq"]
+
+NO_FAULT = "none"
+
+# The nodes that can be reached from the root, counted a level at a time.
+_REACHED = """
+    aggregate(
+        sequence(0, size(feature) div 2),
+        named_struct('nodes', array(0), 'reached', 0),
+        (level, step) -> IF(size(level.nodes) = 0, level, named_struct(
+            'nodes', array_remove(flatten(transform(level.nodes, n -> array(left_child[n], right_child[n]))), -1),
+            'reached', level.reached + size(level.nodes))),
+        level -> level.reached)"""
+
+# What can be wrong with a tree, and the test for it. Each test relies on those before it having found nothing.
+# Where every node but the root has one parent, only a loop apart from the root can still be hidden. There is none if
+# all children follow their parents, as in trees that were grown here, so only other trees are walked.
+FAULTS = {
+    "lists": f"""
+        (size(feature) > 0 AND {" AND ".join(f"size({name}) = size(feature)" for name in TREE_LISTS)}) IS NOT TRUE
+        OR {" OR ".join(f"exists({name}, entry -> entry IS NULL)" for name in TREE_LISTS)}""",
+    "links": f"""
+        CASE WHEN sort_array(array(0) || array_remove(left_child || right_child, -1)) <> sequence(0, size(feature) - 1)
+                 THEN true
+             WHEN array_min(transform(left_child, (child, n) ->
+                      IF(child = -1, right_child[n] = -1, least(child, right_child[n]) > n))) THEN false
+             WHEN array_max(zip_with(left_child, right_child, (one, other) -> (one = -1) <> (other = -1))) THEN true
+             ELSE {_REACHED} < size(feature) END""",
+    "feature": f"""
+        array_max(zip_with(feature, left_child, (number, child) ->
+            IF(child = -1, number <> -1, number < 0 OR number >= {len(FEATURES)})))""",
+    "values": """
+        array_max(value_1d || value_5d) >= double('inf') OR array_min(value_1d || value_5d) = double('-inf')
+        OR isnan(array_max(threshold))""",
+}
 
 # Walks down a level at a time until no inner node is left. A tree of n nodes is at most n / 2 levels deep.
 _TREE_DEPTH = """
@@ -28,29 +58,60 @@ _TREE_DEPTH = """
         level -> level.depth)"""
 
 
+@dataclass(frozen=True)
+class Registry:
+    """Models with their verdicts. Those of the `model_index` count; ``trees`` may hold others too."""
+
+    index: DataFrame
+    trees: DataFrame
+
+    def before(self, run_seq: int) -> Registry:
+        """The versions older than a run."""
+        return Registry(*(rows.where(F.col("run_seq") < run_seq) for rows in (self.index, self.trees)))
+
+    def newest(self) -> Registry:
+        """Each ticker's newest model, even if it is damaged: an older one never stands in for it."""
+        return replace(self, index=newest_models(self.index))
+
+    def sound(self) -> DataFrame:
+        return self.index.where(F.col("fault") == NO_FAULT)
+
+    def damaged(self) -> DataFrame:
+        return self.index.where(F.col("fault") != NO_FAULT)
+
+    def sound_trees(self) -> DataFrame:
+        """The trees that are safe to score with. They aren't examined again."""
+        return self.trees.join(self.sound(), MODEL_KEY, "left_semi")
+
+
 def newest_models(trees: DataFrame) -> DataFrame:
-    """The trees of each ticker's highest ``run_seq``. Trees of different runs never mix."""
+    """The rows of each ticker's highest ``run_seq``. Trees of different runs never mix."""
     return newest_groups(trees, ["ticker"], "run_seq")
 
 
-def is_sound() -> Column:
-    """Whether a row is a well-formed tree."""
-    return F.expr(f"({_IS_SOUND}) IS TRUE")
-
+def model_index(trees: DataFrame) -> DataFrame:
+    """Per model its ``trees``, ``train_rows`` if known, and the first of the `FAULTS` that any of its trees has.
 
-def sound_models(trees: DataFrame) -> DataFrame:
-    """The trees of the models that have no damaged one."""
-    return trees.join(trees.where(~is_sound()).select("ticker", "run_seq"), ["ticker", "run_seq"], "left_anti")
+    ``faulty_tree_id`` is the first tree with that ``fault``. A sound model has `NO_FAULT`.
+    """
+    known_rows = F.col("train_rows") if "train_rows" in trees.columns else F.lit(None).cast("long")
+    judged = trees.select(*MODEL_KEY, "tree_id", known_rows.alias("train_rows"), _fault_number().alias("fault_no"))
+    first = F.min(F.struct("fault_no", "tree_id"))
+    return judged.groupBy(*MODEL_KEY).agg(
+        F.get(F.lit([*FAULTS, NO_FAULT]), first["fault_no"]).alias("fault"),
+        F.when(first["fault_no"] < len(FAULTS), first["tree_id"]).alias("faulty_tree_id"),
+        F.count("*").alias("trees"),
+        F.max("train_rows").alias("train_rows"),
+    )
 
 
-def with_model_flag(rows: DataFrame, trees: DataFrame) -> DataFrame:
-    """Add ``has_model``: whether the row's ticker has any stored version."""
-    modelled = splittable(trees.select("ticker").distinct()).withColumn("has_model", F.lit(True))
-    return rows.join(modelled, "ticker", "left").fillna({"has_model": False})
+def sound_models(trees: DataFrame) -> DataFrame:
+    """The trees of the models that have no damaged one, for trees that come without an index."""
+    return trees.join(trees.where(~_is_sound()).select(*MODEL_KEY), MODEL_KEY, "left_anti")
 
 
 def model_summary(trees: DataFrame) -> DataFrame:
-    """Per ticker its number of versions, and the size and depth of the newest."""
+    """Per ticker its number of versions, and the size of the newest and the depth of its sound trees."""
     versions = trees.groupBy("ticker").agg(
         F.max("run_seq").alias("run_seq"), F.count_distinct("run_seq").alias("versions")
     )
@@ -61,7 +122,7 @@ def model_summary(trees: DataFrame) -> DataFrame:
             F.count("*").alias("trees"),
             F.sum(F.size("feature")).alias("nodes"),
             F.expr("sum(size(feature) - size(array_remove(feature, -1))) AS leaves"),
-            F.max(F.expr(_TREE_DEPTH)).alias("max_depth"),
+            F.max(F.when(_is_sound(), F.expr(_TREE_DEPTH))).alias("max_depth"),
         )
     )
 
@@ -72,3 +133,13 @@ def with_model_in_force(rows: DataFrame, trees: DataFrame, runs: DataFrame) -> D
     dated = versions.selectExpr("ticker", "run_date AS bar_date", "run_seq AS model_run_seq")
     since_first_run = rows.where(F.col("bar_date") >= runs.agg(F.min("run_date")).scalar())
     return join_as_of(since_first_run, dated, "ticker", "bar_date", "model_run_seq")
+
+
+def _fault_number() -> Column:
+    """A tree's first fault as a position in `FAULTS`, or one beyond the last."""
+    tests = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(FAULTS.values()))
+    return F.expr(f"CASE {tests} ELSE {len(FAULTS)} END")
+
+
+def _is_sound() -> Column:
+    return _fault_number() == len(FAULTS)

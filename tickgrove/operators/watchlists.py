@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrove.functions.text import non_blank
 from tickgrove.operators.keyed import splittable
+from tickgrove.session import materialize
 
 # The list that applies when none was ever configured.
 DEFAULT_SPEC = "AAPL"
@@ -16,7 +18,39 @@ DEFAULT_SPEC = "AAPL"
 # The most tickers that are written into a plan as a literal filter.
 LITERAL_TICKERS = 200
 
-TickerFilter = Callable[[DataFrame], DataFrame]
+# The largest list that is broadcast, counting 16 bytes a ticker besides its name.
+BROADCAST_BYTES = 8 * 2**20
+
+
+@dataclass(frozen=True)
+class TickerFilter:
+    """Keeps the rows of the distinct ``tickers``, or all rows without any. Apply it to tables as they are read.
+
+    A scan is told the ``literal`` tickers if they are few, and otherwise ``ranges`` that hold them all, after which a
+    semi-join drops the rest before anything is aggregated. The rows are the same either way.
+    """
+
+    tickers: DataFrame | None = None
+    literal: Sequence[str] | None = None
+    ranges: Sequence[tuple[str, str]] = ()
+
+    def __call__(self, rows: DataFrame, column: str = "ticker") -> DataFrame:
+        if self.tickers is None:
+            return rows
+        if self.literal is not None:
+            return rows.where(F.col(column).isin(self.literal))
+        in_range = rows.where(_in_any(F.col(column), self.ranges))
+        return in_range.join(self.tickers.toDF(column), column, "left_semi").select(*rows.columns)
+
+    def buckets(self, count: int) -> list[int] | None:
+        """Which of Spark's ``count`` hash buckets hold a long list. For a literal one Spark finds them by itself."""
+        if self.tickers is None or self.literal is not None:
+            return None
+        wanted = self.tickers.agg(F.collect_set(F.pmod(F.hash("ticker"), count))).first()[0]
+        return wanted if len(wanted) < count else None
+
+
+all_tickers = TickerFilter()
 
 
 def single_watchlist(spark: SparkSession, ticker_spec: str | None = None) -> DataFrame:
@@ -42,28 +76,28 @@ def listed_tickers(watchlists: DataFrame) -> DataFrame:
     return watchlist_entries(watchlists).select("ticker").distinct()
 
 
-def select_tickers(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """The rows whose ticker some list names."""
-    return rows.join(listed_tickers(watchlists), "ticker", "left_semi")
-
-
 def ticker_filter(wanted: DataFrame, literal_tickers: int = LITERAL_TICKERS) -> TickerFilter:
-    """A function that keeps the rows whose ticker is among ``wanted``, to be applied to tables as they are read.
-
-    Few tickers become a filter that reaches the scans, and more a semi-join. The rows are the same either way.
-    """
+    """The filter for the tickers among ``wanted``. A long list gets one range per ASCII initial, so at most 128."""
     tickers = wanted.select("ticker").distinct()
     few = [row.ticker for row in tickers.take(literal_tickers + 1)]
     if len(few) <= literal_tickers:
-        return lambda rows: rows.where(F.col("ticker").isin(few))
-    return lambda rows: rows.join(tickers, "ticker", "left_semi").select(*rows.columns)
-
-
-def all_tickers(rows: DataFrame) -> DataFrame:
-    """The `TickerFilter` that keeps everything."""
-    return rows
+        return TickerFilter(tickers, literal=few)
+    tickers = materialize(tickers.dropna())
+    initials = tickers.groupBy(F.least(F.ascii("ticker"), F.lit(127)))
+    spans = initials.agg(F.min("ticker"), F.max("ticker"), F.sum(F.octet_length("ticker") + 16)).collect()
+    is_small = sum(size for *_, size in spans) <= BROADCAST_BYTES
+    ranges = sorted((low, high) for _, low, high, _ in spans)
+    return TickerFilter(F.broadcast(tickers) if is_small else tickers, ranges=ranges)
 
 
 def first_mentions(watchlists: DataFrame) -> DataFrame:
     """Per ticker ``mention``, its first list and entry number, by which work is put in list order."""
     return watchlist_entries(watchlists).groupBy("ticker").agg(F.min(F.struct("list_id", "entry_no")).alias("mention"))
+
+
+def _in_any(value: Column, ranges: Sequence[tuple[str, str]]) -> Column:
+    """A binary search of sorted ranges, in a form that reaches a Parquet scan."""
+    if len(ranges) == 1:
+        return value.between(*ranges[0])
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return (value <= lower[-1][1]) & _in_any(value, lower) | (value >= upper[0][0]) & _in_any(value, upper)

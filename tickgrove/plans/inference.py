@@ -5,14 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickgrove.functions.dates import INFERENCE_MONTHS, Period
-from tickgrove.operators.features import inference_features
+from tickgrove.operators.bars import daily_bars
+from tickgrove.operators.features import feature_matrix, inference_features
 from tickgrove.operators.forecasts import answer_requests
 from tickgrove.operators.reports import answer_lines
-from tickgrove.operators.watchlists import first_mentions, listed_tickers, single_watchlist, ticker_filter
+from tickgrove.operators.responses import ON_DEMAND_SPAN
+from tickgrove.operators.serving_skew import REQUEST, serving_skew
+from tickgrove.operators.watchlists import TickerFilter, first_mentions, listed_tickers, single_watchlist, ticker_filter
 from tickgrove.plans.ingest import stored_market
-from tickgrove.plans.records import load_newest_models
+from tickgrove.plans.registry import load_newest_models
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.report_files import write_report
@@ -52,3 +56,24 @@ def run_inference(
     lines = answer_lines(answers).join(first_mentions(watchlists), "ticker")
     write_report(reports, lines, f"inference-{reports.version() + 1}", "mention", "part_no")
     return answers
+
+
+def on_demand_requests(fetch_log: DataFrame) -> DataFrame:
+    """``fetch_id, ticker`` of the requests that were made for a forecast."""
+    return fetch_log.where(F.col("span") == ON_DEMAND_SPAN).select(*REQUEST)
+
+
+def served_features(feeds: Feeds, requests: DataFrame, only: TickerFilter) -> DataFrame:
+    """Each request's model input, from its own response alone. Only its range of request numbers is read."""
+    first, last = requests.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    in_range = feeds.read("price_bars").where(F.col("fetch_id").between(first, last))
+    bars = daily_bars(in_range, keys=REQUEST).join(requests, REQUEST, "left_semi")
+    return inference_features(feeds.market(only=only).with_bars(bars), REQUEST)
+
+
+def measure_serving_skew(feeds: Feeds, model_folder: str) -> DataFrame:
+    """`serving_skew` for every on-demand request, against all that has been delivered for its ticker by now."""
+    requests = on_demand_requests(feeds.read("fetch_log"))
+    only = ticker_filter(requests)
+    models = load_newest_models(feeds.spark, model_folder, only)
+    return serving_skew(served_features(feeds, requests, only), feature_matrix(feeds.market(only=only)), models)

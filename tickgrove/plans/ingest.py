@@ -10,60 +10,126 @@ from pyspark.sql import functions as F
 
 from tickgrove.functions.dates import TRAINING_MONTHS, Period
 from tickgrove.operators.bars import bar_load
+from tickgrove.operators.coverage import (
+    changed_series,
+    describe_series,
+    newest_responses,
+    next_coverage,
+    plan_refresh,
+    version_changes,
+)
 from tickgrove.operators.features import Market
 from tickgrove.operators.fundamentals import current_fundamentals
 from tickgrove.operators.macro import daily_macro
 from tickgrove.operators.responses import (
     SERIES_KEY,
-    new_responses,
+    answered_tickers,
+    ingest_requests,
     nightly_responses,
     replacement_series,
     response_series,
     series_extents,
     version_manifests,
 )
-from tickgrove.operators.watchlists import TickerFilter, all_tickers, listed_tickers, select_tickers
-from tickgrove.plans.records import begin_run, runs_after
+from tickgrove.operators.watchlists import TickerFilter, all_tickers, listed_tickers, ticker_filter
+from tickgrove.plans.records import begin_run, last_begun_run, runs_after
+from tickgrove.schemas import FEED_MARKS
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
+from tickgrove.sources.series import KINDS
 from tickgrove.sources.store import Store, run_name
 
 log = logging.getLogger(__name__)
 
+# The mark of a feed in which nothing has been seen yet.
+_NOTHING = -(2**63)
+
 
 def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, run_seq: int) -> DataFrame:
-    """Replace the stored series of the listed tickers and both macro symbols with their last five years.
+    """Bring the listed tickers and both macro series to the five years through ``as_of``, and publish a version.
+
+    Afterwards they are exactly what an empty store would have got, yet only the series whose bars changed are written.
+    Series of other tickers are neither read nor changed.
 
-    A series without a new response is carried over, and keeps the number of the run that stored it. Since a night
-    refreshes nearly all of them, the table is written anew, and reading it or any version of it is a plain scan.
+    A ticker has ``succeeded`` if its newest request brought something that the store lacked: a new response, or bars
+    of it that earlier periods didn't reach. If none has, the night has failed. It publishes nothing and leaves the
+    series as they were, except that an empty store takes what there is.
 
-    A ticker has ``succeeded`` if its newest request brought a response that no earlier run stored, and only if one has
-    is the table published as version ``run_seq``. Returns that per listed ticker, with the ``rows_saved`` by this run
-    and the ``stored_bars`` that it now has.
+    Returns that per listed ticker, with the ``rows_saved`` by this run and the ``stored_bars`` that it now has.
     """
-    begin_run(store, run_seq, as_of)
-    name, period, this_run = run_name(run_seq), Period.trailing(as_of, TRAINING_MONTHS), F.lit(run_seq)
-    deliveries, earlier = feeds.read("price_bars"), store.series.read().where(F.col("run_seq") < run_seq)
-    responses = materialize(select_tickers(new_responses(deliveries, feeds.read("fetch_log"), earlier), watchlists))
-    macro = daily_macro(feeds.read("macro_bars"), period).withColumn("kind", F.lit("macro"))
-    fresh = replacement_series(deliveries, responses, period).unionByName(macro, allowMissingColumns=True)
-    replaced = responses.selectExpr("'ticker' AS kind", "ticker AS symbol").union(macro.select(SERIES_KEY).distinct())
-    store.series.replace(
-        fresh.withColumn("run_seq", this_run).unionByName(earlier.join(replaced, SERIES_KEY, "left_anti")), name
-    )
+    only = ticker_filter(listed_tickers(watchlists))
+    return _ingest(feeds, store, only, ingest_requests(feeds.read("fetch_log")), as_of, run_seq)
 
-    extents = materialize(series_extents(store.series.read_written(name)).withColumn("run_seq", this_run))
-    sizes = extents.where("kind = 'ticker'").selectExpr(
-        "symbol AS ticker", "IF(source_run_seq = run_seq, bar_count, 0) AS rows_saved", "bar_count AS stored_bars"
-    )
-    results = listed_tickers(watchlists).join(sizes, "ticker", "left").join(responses, "ticker", "left")
-    store.ingest_results.append(results.fillna(0).fillna(False).withColumn("run_seq", this_run), name)
-    results = store.ingest_results.read_written(name)
-    if results.where("succeeded").isEmpty():
-        log.warning("No ticker succeeded in run %d, which publishes no version.", run_seq)
-    else:
-        store.snapshots.append(extents, name)
-    return results
+
+def run_missed_ingests(feeds: Feeds, store: Store, watchlists: DataFrame) -> DataFrame:
+    """Ingest, in order, every night of the calendar that the store hasn't had, each from the requests made until then.
+
+    A night succeeds if one of its own requests brought rows of a listed ticker. One pass over the deliveries settles
+    that for all nights, so a failed one costs nothing more. Returns every night so far with its ``succeeded_tickers``.
+    """
+    only, requests = ticker_filter(listed_tickers(watchlists)), ingest_requests(feeds.read("fetch_log"))
+    missed = runs_after(feeds.read("nightly_runs"), store.ingest_nights.read())
+    own_requests = requests.join(missed, "run_seq", "left_semi")
+    answered = materialize(answered_tickers(only(feeds.read("price_bars")), own_requests))
+    counts = answered.groupBy("run_seq").agg(F.count("*").alias("succeeded_tickers"))
+    nights = missed.select("run_seq", "run_date").join(counts, "run_seq", "left").fillna(0)
+
+    calendar, resume_at = sorted(nights.collect()), last_begun_run(store)
+    for run_seq, as_of, succeeded_tickers in calendar:
+        if succeeded_tickers and (resume_at is None or run_seq >= resume_at):
+            run = F.col("run_seq")
+            _ingest(feeds, store, only, requests.where(run <= run_seq), as_of, run_seq, answered.where(run == run_seq))
+    if failed := [night.run_seq for night in calendar if not night.succeeded_tickers]:
+        log.warning("No ticker succeeded in %d nights, the last being run %d.", len(failed), failed[-1])
+    if calendar:
+        store.ingest_nights.append(nights, run_name(calendar[-1].run_seq))
+    return store.ingest_nights.read()
+
+
+def version_history(store: Store) -> DataFrame:
+    """Every series of every version that the ingest published, with what changed since the version before."""
+    return version_changes(store.snapshots.read().where("version_no IS NOT NULL"), store.series.all_written())
+
+
+def repack_series(store: Store, min_share: float = 0.5) -> list[int]:
+    """Copy the current series out of the writes of which less than ``min_share`` is still in use; return those writes.
+
+    One delisted ticker keeps a whole night's files in every later scan. After this, a scan reads at most
+    ``1 / min_share`` times the bars that it returns. No version is added or changed.
+    """
+    series = store.series
+    coverage, live = series.coverage(), [write.number for write in series.last().live] if series.version() else []
+    in_use = coverage.groupBy("write_no").agg(F.sum("bar_count").alias("in_use"))
+    sizes = series.all_written().where(F.col("write_no").isin(live)).groupBy("write_no").count().join(in_use, "write_no")
+    sparse = sorted(sizes.where(F.col("in_use") < min_share * F.col("count")).agg(F.collect_set("write_no")).first()[0])
+    if sparse:
+        moves = F.col("write_no").isin(sparse)
+
+        def cover(written: DataFrame) -> DataFrame:
+            new_write = written.agg(F.max("write_no")).scalar()
+            return coverage.withColumn("write_no", F.when(moves, new_write).otherwise(F.col("write_no")))
+
+        bars = DataFrame.union(*map(series.bars, KINDS)).where(moves)
+        series.advance(f"repack-{series.version()}", series.clustered(bars), cover)
+    return sparse
+
+
+def unseen_deliveries(feeds: Feeds, store: Store, only: TickerFilter, requests: DataFrame) -> DataFrame:
+    """The wanted tickers' rows that the store may not have looked at, some of them twice. All limits reach the scan.
+
+    For the tickers that it knows, these answer a new request or were delivered since. Only newcomers are looked for in
+    the whole feed.
+    """
+    deliveries = feeds.read("price_bars")
+    if not store.series.version():
+        return only(deliveries)
+    known = only(store.series.coverage().where("kind = 'ticker'").withColumnRenamed("symbol", "ticker"))
+    fetch_id, run_seq, bar_id = known.agg(*map(F.min, FEED_MARKS)).first()
+    is_new = (F.col("fetch_id") > fetch_id) | (F.col("run_seq") > run_seq)
+    first, last = requests.agg(F.min(F.when(is_new, F.col("fetch_id"))), F.max("fetch_id")).first()
+    deliveries = deliveries.where(F.col("fetch_id") <= last)
+    recent = only(deliveries.where((F.col("fetch_id") >= first) | (F.col("bar_id") > bar_id)))
+    return recent.unionByName(ticker_filter(only.tickers.subtract(known.select("ticker")))(deliveries))
 
 
 def publish_past_versions(feeds: Feeds, store: Store) -> list[int]:
@@ -86,19 +152,25 @@ def publish_past_versions(feeds: Feeds, store: Store) -> list[int]:
 def read_version(store: Store, run_seq: int) -> DataFrame:
     """The series exactly as version ``run_seq`` held them; no rows if there is no such version."""
     if store.snapshots.has(run_name(run_seq)):
-        return store.series.read_written(run_name(run_seq))
+        return store.series.read(*store.series.named(run_name(run_seq)))
     manifest = store.snapshots.read().where(F.col("run_seq") == run_seq)
     held = manifest.selectExpr(*SERIES_KEY, "source_run_seq AS run_seq")
     series = store.past_series.read().where(F.col("run_seq") <= run_seq)
     return series.join(held, [*SERIES_KEY, "run_seq"], "left_semi").select(*series.columns)
 
 
+def read_numbered_version(store: Store, version_no: int) -> DataFrame:
+    """`read_version` for the ingest's first, second, ... published version."""
+    run_seq = store.snapshots.read().where(F.col("version_no") == version_no).agg(F.max("run_seq")).first()[0]
+    return read_version(store, run_seq)
+
+
 def stored_market(feeds: Feeds, store: Store, period: Period, only: TickerFilter = all_tickers) -> Market:
-    """The stored series within the period, with current fundamentals."""
-    series = store.series.read().where(period.has_date(F.col("bar_date")))
+    """The stored series within the period, already partitioned by ticker, with current fundamentals."""
+    in_period = period.has_date(F.col("bar_date"))
     return Market(
-        only(series.where("kind = 'ticker'").withColumnRenamed("symbol", "ticker")),
-        series.where("kind = 'macro'"),
+        store.series.bars("ticker", only).where(in_period).withColumnRenamed("symbol", "ticker"),
+        store.series.bars("macro").where(in_period),
         current_fundamentals(only(feeds.read("ticker_info"))),
     )
 
@@ -106,7 +178,8 @@ def stored_market(feeds: Feeds, store: Store, period: Period, only: TickerFilter
 def merge_deliveries(deliveries: DataFrame, store: Store, loads: int = 3) -> None:
     """Upsert a backlog of deliveries into the bar table as ``loads`` ranges of delivery numbers.
 
-    A load is named by its range and the backlog's size, so a restart skips those that were finished.
+    A load is named by its range and the backlog's size, so a restart skips those that were finished. It writes only
+    its own rows, into the buckets of its tickers.
     """
     first, last, rows = deliveries.agg(F.min("bar_id"), F.max("bar_id"), F.count("*")).first()
     if not rows:
@@ -116,4 +189,77 @@ def merge_deliveries(deliveries: DataFrame, store: Store, loads: int = 3) -> Non
         end = min(start + width - 1, last)
         load = bar_load(deliveries.where(F.col("bar_id").between(start, end)))
         store.bars.append(load, f"load-{start}-{end}-of-{rows}")
-    store.bars.compact()
+
+
+def _ingest(
+    feeds: Feeds,
+    store: Store,
+    only: TickerFilter,
+    requests: DataFrame,
+    as_of: date,
+    run_seq: int,
+    succeeded: DataFrame | None = None,
+) -> DataFrame:
+    """One night. If it is already known which tickers ``succeeded``, their rows take the place of the usual test."""
+    begin_run(store, run_seq, as_of)
+    name, period, this_run = run_name(run_seq), Period.trailing(as_of, TRAINING_MONTHS), F.lit(run_seq)
+    if store.ingest_results.has(name):
+        return store.ingest_results.read_written(name)
+
+    if not store.series.has(name):
+        arrived = newest_responses(unseen_deliveries(feeds, store, only, requests), requests, period)
+        plan = plan_refresh(only.tickers, store.series.coverage(), arrived, requests, period)
+        if succeeded is not None:
+            flags = succeeded.select("ticker", F.lit(True).alias("succeeded"))
+            plan = plan.drop("succeeded").join(flags, "ticker", "left").fillna({"succeeded": False})
+        plan = materialize(plan)
+        if not store.series.version() or not plan.where("succeeded").isEmpty():
+            _refresh_series(feeds, store, only, _with_marks(plan, requests), period, run_seq)
+
+    coverage = store.series.coverage().withColumn("succeeded", F.col("succeeded") & F.lit(store.series.has(name)))
+    coverage = coverage.withColumns({"source_run_seq": F.col("run_seq"), "run_seq": this_run})
+    if coverage.where("succeeded").isEmpty():
+        log.warning("No ticker succeeded in run %d, which publishes no version.", run_seq)
+    else:
+        version_no = 1 + sum("-to-" not in commit.name for commit in store.snapshots.named("run-*"))
+        store.snapshots.append(coverage.where("bar_count > 0").withColumn("version_no", F.lit(version_no)), name)
+
+    sizes = coverage.where("kind = 'ticker'").selectExpr(
+        "symbol AS ticker",
+        "succeeded",
+        "IF(source_run_seq = run_seq, bar_count, 0) AS rows_saved",
+        "bar_count AS stored_bars",
+    )
+    results = only.tickers.join(sizes, "ticker", "left").fillna(0).fillna(False)
+    store.ingest_results.append(results.withColumn("run_seq", this_run), name)
+    return store.ingest_results.read_written(name)
+
+
+def _with_marks(plan: DataFrame, requests: DataFrame) -> DataFrame:
+    sources = (requests, "fetch_id"), (requests, "run_seq"), (plan, "last_bar_id")
+    highest = (F.coalesce(rows.agg(F.max(column)).scalar(), F.lit(_NOTHING)) for rows, column in sources)
+    return plan.withColumns(dict(zip(FEED_MARKS, highest)))
+
+
+def _refresh_series(feeds: Feeds, store: Store, only: TickerFilter, plan: DataFrame, period: Period, run_seq: int) -> None:
+    """Cut the stale responses and the macro series anew, and write those that differ from what remains in the period."""
+    series = store.series
+    remaining = DataFrame.unionByName(
+        *(
+            describe_series(held.where(period.has_date(F.col("bar_date"))))
+            for held in (series.bars("ticker", only), series.bars("macro"))
+        )
+    )
+    emptied = plan.where("is_emptied").selectExpr("'ticker' AS kind", "ticker AS symbol")
+    kept = materialize(remaining.join(emptied, SERIES_KEY, "left_anti")) if series.version() else remaining
+
+    macro = daily_macro(feeds.read("macro_bars"), period).withColumn("kind", F.lit("macro"))
+    tickers = replacement_series(only(feeds.read("price_bars")), plan.where("is_stale"), period)
+    fresh = series.clustered(tickers.unionByName(macro, allowMissingColumns=True))
+    coverage = series.coverage()
+
+    def cover(written: DataFrame) -> DataFrame:
+        described = describe_series(written.withColumn("run_seq", F.lit(run_seq))).unionByName(kept)
+        return next_coverage(coverage, plan, described, period)
+
+    series.advance(run_name(run_seq), changed_series(fresh, kept), cover)

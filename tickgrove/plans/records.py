@@ -1,16 +1,14 @@
-"""The records that outlast a night: the forecast log, the audit ledger and the model registry."""
+"""The records that outlast a night: the list of runs, the forecast log and the audit ledger."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrove.operators.audit import with_error_measures
-from tickgrove.operators.models import newest_models
-from tickgrove.operators.watchlists import TickerFilter, all_tickers, first_mentions
-from tickgrove.schemas import FEEDS
+from tickgrove.operators.watchlists import first_mentions
 from tickgrove.sources.folders import Folder
 from tickgrove.sources.store import Store, run_name
 from tickgrove.sources.tables import Table
@@ -28,6 +26,11 @@ def begin_run(store: Store, run_seq: int, as_of: date) -> None:
     store.runs.commit(name, lambda commit: Folder(store.spark, commit.path).publish("as_of.txt", f"{as_of}\n"))
 
 
+def last_begun_run(store: Store) -> int | None:
+    """The number of the newest run, finished or not."""
+    return int(last.name.split("-as-of-")[0]) if (last := store.runs.last()) else None
+
+
 def next_run_seq(rows: DataFrame) -> int:
     """One above the highest ``run_seq`` of the rows, or 1 if there are none."""
     return (_last_run_seq(rows) or 0) + 1
@@ -58,32 +61,13 @@ def import_ledger(store: Store, ledger: DataFrame) -> None:
 
 def append_forecasts(store: Store, forecasts: DataFrame, watchlists: DataFrame, run_seq: int) -> None:
     """Log a run's forecasts in list order after all earlier rows, once per run. ``log_id`` rises but has gaps."""
-    last_id = store.forecast_log.read().agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
     in_order = forecasts.join(first_mentions(watchlists), "ticker").orderBy("mention")
-    entries = in_order.withColumns({"log_id": F.monotonically_increasing_id() + last_id + 1, "run_seq": F.lit(run_seq)})
-    store.forecast_log.append_any(entries, run_name(run_seq))
-
-
-def save_models(store: Store, trees: DataFrame) -> None:
-    """Add the models, of any number of runs, that the registry doesn't have yet."""
-    model = ["ticker", "run_seq"]
-    unsaved = trees.join(store.models.read().select(*model).distinct(), model, "left_anti")
-    if not unsaved.isEmpty():
-        store.models.append(unsaved, f"{_IMPORT}-{store.models.version()}")
-
-
-def load_models(spark: SparkSession, path: str) -> DataFrame:
-    """All stored trees, from a store's ``models`` folder or from plain Parquet in the same layout."""
-    registry = Table(spark, path, FEEDS["forest_trees"])
-    return registry.read() if registry.exists() else spark.read.schema(registry.schema).parquet(path)
 
+    def entries(log: DataFrame) -> DataFrame:
+        first_id = log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0] + 1
+        return in_order.withColumns({"log_id": F.monotonically_increasing_id() + first_id, "run_seq": F.lit(run_seq)})
 
-def load_newest_models(spark: SparkSession, path: str, only: TickerFilter = all_tickers) -> DataFrame:
-    """Each ticker's newest trees. Runs that later ones have wholly replaced, as most are, are skipped in the scan."""
-    trees = only(load_models(spark, path))
-    newest = trees.groupBy("ticker").agg(F.max("run_seq").alias("run_seq"))
-    runs_in_use = newest.agg(F.collect_set("run_seq")).first()[0]
-    return newest_models(trees.where(F.col("run_seq").isin(runs_in_use)))
+    store.forecast_log.extend(entries, run_name(run_seq))
 
 
 def _last_run_seq(rows: DataFrame) -> int | None:

@@ -12,7 +12,7 @@ from tickgrove.operators.labels import split_rows
 from tickgrove.plans.audit import due_evaluations
 from tickgrove.plans.file_import import import_price_files
 from tickgrove.plans.records import import_forecast_log, import_ledger
-from tickgrove.session import new_shared_folder
+from tickgrove.session import new_shared_folder, task_count
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.history_csv import land_files, read_landing_folder
 from tickgrove.sources.log_csv import land_lines
@@ -25,8 +25,8 @@ FIRST_RUN = 1
 
 
 def new_store(spark: SparkSession) -> Store:
-    """An empty store in the shared folder."""
-    return Store(spark, new_shared_folder(spark, "store"))
+    """An empty store in the shared folder, with as many buckets as the session runs tasks in a stage."""
+    return Store.create(spark, new_shared_folder(spark, "store"), task_count(spark))
 
 
 def store_with_records(feeds: Feeds) -> Store:

@@ -15,7 +15,8 @@ from tickgrove.operators.macro import daily_macro, join_macro
 from tickgrove.operators.watchlists import listed_tickers
 from tickgrove.plans.feature_table import build_feature_table, update_feature_table
 from tickgrove.plans.file_import import imported_market
-from tickgrove.queries.common import AS_OF, new_store, store_with_files, training_features, training_rows
+from tickgrove.plans.ingest import run_ingest, stored_market
+from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, store_with_files, training_features, training_rows
 from tickgrove.sources.feeds import Feeds
 
 
@@ -71,6 +72,13 @@ def features_from_history_files(spark: SparkSession, data_dir: str, as_of: date
     return features.feature_matrix(imported_market(feeds, store, Period.trailing(as_of, TRAINING_MONTHS)))
 
 
+def features_from_ingested_store(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The model features of the ingested series, computed bucket by bucket as they are stored, without a shuffle."""
+    feeds, store = Feeds(spark, data_dir), new_store(spark)
+    run_ingest(feeds, store, feeds.read("watchlists"), as_of, FIRST_RUN)
+    return features.feature_matrix(stored_market(feeds, store, Period.trailing(as_of, TRAINING_MONTHS)))
+
+
 def latest_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each ticker's newest complete feature row, from which tonight's forecast starts."""
     return features.latest_features(training_features(Feeds(spark, data_dir), as_of))

@@ -10,7 +10,7 @@ from tickgrove.queries.common_sql import (
     bars,
     macro,
 )
-from tickgrove.queries.ingest_sql import FILE_SERIES, IMPORT_HISTORY_FILES
+from tickgrove.queries.ingest_sql import FILE_SERIES, IMPORT_HISTORY_FILES, INGESTED_BARS
 
 
 def _json_number(key: str) -> str:
@@ -79,6 +79,11 @@ def _with_valuation(bar_rows: str) -> str:
     FROM ({bar_rows}) b LEFT JOIN ({TICKER_FUNDAMENTALS}) USING (ticker)"""
 
 
+def feature_rows(bar_rows: str, closes: str) -> str:
+    rows = _with_valuation(_with_macro(indicators(bar_rows), closes))
+    return f"SELECT ticker, bar_date, {FEATURE_COLUMNS} FROM ({rows})"
+
+
 def newest_usable_rows(bar_rows: str, macro_condition: str, series: str = "ticker") -> str:
     rows = _with_valuation(_with_macro(indicators(bar_rows, series), macro(macro_condition), defaults=False))
     return f"""
@@ -103,16 +108,14 @@ MACRO_CONTEXT = f"SELECT ticker, bar_date, sp500_return, vix_close FROM ({_with_
 
 VALUATION_RATIOS = f"SELECT ticker, bar_date, pe_ratio, ps_ratio, revenue_growth FROM ({_with_valuation(bars())})"
 
-FEATURE_MATRIX = f"""
-SELECT ticker, bar_date, {FEATURE_COLUMNS}
-FROM ({_with_valuation(_with_macro(indicators(bars(LAST_FIVE_YEARS)), macro(LAST_FIVE_YEARS)))})"""
+FEATURE_MATRIX = feature_rows(bars(LAST_FIVE_YEARS), macro(LAST_FIVE_YEARS))
+
+FEATURES_FROM_INGESTED_STORE = feature_rows(INGESTED_BARS, macro(LAST_FIVE_YEARS))
 
 _RECENT_FILE_SERIES = f"SELECT * FROM ({FILE_SERIES}) WHERE {LAST_FIVE_YEARS}"
 _RECENT_FILE_BARS = f"SELECT * FROM ({IMPORT_HISTORY_FILES}) WHERE {LAST_FIVE_YEARS}"
 
-FEATURES_FROM_HISTORY_FILES = f"""
-SELECT ticker, bar_date, {FEATURE_COLUMNS}
-FROM ({_with_valuation(_with_macro(indicators(_RECENT_FILE_BARS), _RECENT_FILE_SERIES))})"""
+FEATURES_FROM_HISTORY_FILES = feature_rows(_RECENT_FILE_BARS, _RECENT_FILE_SERIES)
 
 LATEST_FEATURES = f"""
 SELECT * FROM (SELECT *, CAST(max(bar_date) OVER (PARTITION BY ticker) - bar_date AS INT) AS days_behind

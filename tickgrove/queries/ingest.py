@@ -13,9 +13,16 @@ from tickgrove.operators.history_lines import file_report, file_symbol, parse_li
 from tickgrove.operators.macro import MACRO_SYMBOLS
 from tickgrove.operators.watchlists import watchlist_entries, with_list_counts
 from tickgrove.plans.file_import import imported_bars, refresh_macro_table
-from tickgrove.plans.ingest import merge_deliveries, publish_past_versions, read_version, run_ingest
+from tickgrove.plans.ingest import (
+    merge_deliveries,
+    publish_past_versions,
+    read_version,
+    run_ingest,
+    run_missed_ingests,
+    version_history,
+)
 from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, store_with_files
-from tickgrove.schemas import BAR_VALUES
+from tickgrove.schemas import BAR_VALUES, SERIES_EXTENT
 from tickgrove.session import new_shared_folder
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.history_csv import read_export_folder, write_export_folder
@@ -34,6 +41,14 @@ def ingest_price_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return store.series.read().select("kind", "symbol", "bar_date", *BAR_VALUES)
 
 
+def ingest_successive_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every night of the calendar into one store, and describe each version's series and what changed in them."""
+    feeds, store = Feeds(spark, data_dir), new_store(spark)
+    run_missed_ingests(feeds, store, feeds.read("watchlists"))
+    series = "run_seq", "version_no", "kind", "symbol", "request_run_seq AS source_run_seq", "fetch_id"
+    return version_history(store).selectExpr(*series, *SERIES_EXTENT, "last_close", "added", "removed", "restated")
+
+
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker list, how many entries the newest ingest delivered and which failed."""
     feeds = Feeds(spark, data_dir)

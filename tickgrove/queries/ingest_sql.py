@@ -23,6 +23,33 @@ SELECT 'ticker' AS kind, ticker AS symbol, bar_date, {BAR_COLUMNS} FROM ({INGEST
 UNION ALL
 SELECT 'macro', symbol, bar_date, NULL, NULL, NULL, close_price, NULL FROM ({macro(LAST_FIVE_YEARS)})"""
 
+INGEST_SUCCESSIVE_NIGHTS = f"""
+WITH delivered AS (
+    SELECT d.*, run_seq AS source_run_seq FROM ({DELIVERIES}) d JOIN fetch_log USING (fetch_id)
+    WHERE span = '5y' AND d.ticker IN ({LISTED})),
+versions AS (
+    SELECT run_seq, run_date, row_number() OVER (ORDER BY run_seq) AS version_no FROM nightly_runs
+    WHERE run_seq IN (SELECT source_run_seq FROM delivered)),
+responses AS (
+    SELECT versions.*, 'ticker' AS kind, ticker AS symbol, delivered.*
+    FROM versions JOIN delivered ON source_run_seq <= run_seq
+    QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY version_no, ticker)
+    UNION ALL BY NAME
+    SELECT *, 'macro' AS kind FROM versions JOIN ({macro()}) ON bar_date <= run_date),
+held AS (
+    SELECT *, struct_pack({BAR_COLUMNS}) AS bar FROM responses
+    WHERE bar_date > run_date - INTERVAL 5 YEAR AND bar_date <= run_date
+    QUALIFY row_number() OVER (PARTITION BY version_no, kind, symbol, bar_date ORDER BY bar_id DESC) = 1),
+earlier AS (SELECT version_no + 1 AS version_no, kind, symbol, bar_date, bar AS old_bar, true AS had_date FROM held)
+SELECT run_seq, version_no, kind, symbol, source_run_seq, fetch_id, count(*) AS bar_count,
+       min(bar_date) AS first_date, max(bar_date) AS last_date, last(close_price ORDER BY bar_date) AS last_close,
+       count(*) - count(had_date) AS added, coalesce(max(old_count), 0) - count(had_date) AS removed,
+       count(had_date) FILTER (bar IS DISTINCT FROM old_bar) AS restated
+FROM held LEFT JOIN earlier USING (version_no, kind, symbol, bar_date)
+LEFT JOIN (SELECT version_no, kind, symbol, count(*) AS old_count FROM earlier GROUP BY ALL)
+    USING (version_no, kind, symbol)
+GROUP BY run_seq, version_no, kind, symbol, source_run_seq, fetch_id"""
+
 INGEST_SUMMARY = f"""
 WITH requests AS (SELECT ticker, max(fetch_id) AS fetch_id FROM fetch_log WHERE span = '5y' GROUP BY ticker),
 sizes AS (SELECT fetch_id, count(DISTINCT bar_id) AS delivered FROM price_bars GROUP BY fetch_id)

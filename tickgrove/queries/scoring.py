@@ -13,9 +13,9 @@ from tickgrove.operators.forecasts import compare_versions, unlogged_forecasts,
 from tickgrove.operators.models import model_summary, newest_models, sound_models
 from tickgrove.operators.scorecards import holdout_against_live
 from tickgrove.operators.watchlists import single_watchlist
-from tickgrove.plans.inference import forecast_listed, run_inference
+from tickgrove.plans.inference import forecast_listed, measure_serving_skew, run_inference
 from tickgrove.plans.ingest import run_ingest
-from tickgrove.plans.records import save_models
+from tickgrove.plans.registry import save_models
 from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, training_features, training_rows
 from tickgrove.schemas import ANSWER, HOLDOUT_ERRORS
 from tickgrove.session import new_shared_folder
@@ -106,5 +106,11 @@ def forecast_contributions(spark: SparkSession, data_dir: str, as_of: date = AS_
     return scoring.forecast_contributions(latest_features(training_features(feeds, as_of)), _newest(feeds))
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each on-demand forecast, the features that have changed since it was served, and how that moves it."""
+    feeds = Feeds(spark, data_dir)
+    return measure_serving_skew(feeds, feeds.path("forest_trees"))
+
+
 def _newest(feeds: Feeds) -> DataFrame:
     return sound_models(newest_models(feeds.read("forest_trees")))

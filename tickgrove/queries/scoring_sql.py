@@ -1,11 +1,12 @@
 """The results of the scoring queries, stated in DuckDB's SQL. Trees are walked by a recursive join."""
 
-from tickgrove.queries.common_sql import IS_COMPLETE, LAST_TWO_YEARS, LISTED, fifth_weekday, next_weekday
+from tickgrove.queries.common_sql import IS_COMPLETE, LAST_TWO_YEARS, LISTED, bars, fifth_weekday, macro, next_weekday
 from tickgrove.queries.features_sql import (
     FEATURE_MATRIX,
     INFERENCE_FEATURES,
     LATEST_FEATURES,
     TRAINING_SET,
+    feature_rows,
     newest_usable_rows,
 )
 from tickgrove.queries.ingest_sql import INGESTED_BARS
@@ -152,3 +153,28 @@ SELECT ticker, credited AS feature, coalesce(sum(credit_1d), 0) / trees AS contr
 FROM (SELECT ticker, count(DISTINCT tree_id) AS trees, unnest({[*FEATURES, "base"]}) AS credited
       FROM credits GROUP BY ticker)
 LEFT JOIN credits USING (ticker, credited) GROUP BY ticker, credited, trees"""
+
+_REQUEST = "fetch_id, ticker"
+_REQUESTS = f"SELECT {_REQUEST} FROM fetch_log WHERE span = '2y'"
+_SERVED = newest_usable_rows(bars(f"fetch_id IN (SELECT fetch_id FROM ({_REQUESTS}))", _REQUEST), "true", _REQUEST)
+
+ON_DEMAND_ANSWERS = answers(_REQUESTS, _SERVED, _REQUEST)
+
+_CHANGED = ", ".join(
+    f"IF(abs(settled.{name} - served.{name}) <= 1e-6 * greatest(1, abs(served.{name})), NULL, '{name}')"
+    for name in FEATURES
+)
+
+TRAINING_SERVING_SKEW = f"""
+WITH served AS MATERIALIZED (SELECT * FROM ({_SERVED}) SEMI JOIN ({_REQUESTS}) USING ({_REQUEST})),
+settled AS MATERIALIZED (
+    SELECT * FROM (SELECT {_REQUEST}, bar_date FROM served)
+    LEFT JOIN ({feature_rows(bars(), macro())}) USING (ticker, bar_date))
+SELECT {_REQUEST}, served.bar_date AS prediction_date,
+       list_filter([{_CHANGED}], lambda feature: feature IS NOT NULL) AS changed_features,
+       a.pred_1d, a.pred_5d, b.pred_1d AS settled_pred_1d, b.pred_5d AS settled_pred_5d,
+       (a.pred_1d > a.close_price) <> (b.pred_1d > b.close_price) AS trend_flips_1d,
+       (a.pred_5d > a.close_price) <> (b.pred_5d > b.close_price) AS trend_flips_5d
+FROM served JOIN settled USING ({_REQUEST})
+JOIN ({_scores(_with_newest("FROM served"), _REQUEST)}) a USING ({_REQUEST})
+LEFT JOIN ({_scores(_with_newest(f"FROM settled WHERE {IS_COMPLETE}"), _REQUEST)}) b USING ({_REQUEST})"""

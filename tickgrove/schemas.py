@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -130,9 +131,15 @@ FEEDS = {
     "audit_ledger_lines": _FILE_LINES,
 }
 
-_SERIES = struct(
-    kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, **CORPORATE_ACTIONS, fetch_id=LONG, run_seq=LONG
-)
+SERIES_BAR = dict(kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, **CORPORATE_ACTIONS)
+SERIES_EXTENT = dict(bar_count=LONG, first_date=DATE, last_date=DATE)
+RESPONSE = dict(fetch_id=LONG, request_run_seq=LONG, delivered_from=DATE, delivered_through=DATE, last_bar_id=LONG)
+FEED_MARKS = dict(seen_fetch_id=LONG, seen_run_seq=LONG, seen_bar_id=LONG)
+# What only the versions of the nightly ingest say about a series.
+INGESTED_VERSION = dict(version_no=LONG, request_run_seq=LONG, write_no=LONG, last_close=DOUBLE)
+
+_SERIES = struct(**SERIES_BAR, fetch_id=LONG, run_seq=LONG)
+_VERDICT = dict(ticker=STRING, run_seq=LONG, fault=STRING, faulty_tree_id=LONG)
 _MESSAGE = dict(chunk_no=INT, chunk_text=STRING, chars=INT)
 _RUN_SCORECARD = struct(run_seq=LONG, horizon=STRING, audited=LONG, mean_mae_pct=DOUBLE, win_rate=DOUBLE)
 
@@ -141,24 +148,35 @@ STORED = {
         ticker=STRING, bar_date=DATE, **BAR_VALUES, **CORPORATE_ACTIONS, bar_id=LONG, fetch_id=LONG, first_bar_id=LONG
     ),
     "series": _SERIES,
-    "past_series": _SERIES,
-    "snapshots": struct(
-        run_seq=LONG,
+    "coverage": struct(
         kind=STRING,
         symbol=STRING,
-        source_run_seq=LONG,
-        fetch_id=LONG,
-        bar_count=LONG,
-        first_date=DATE,
-        last_date=DATE,
+        succeeded=BOOLEAN,
+        **RESPONSE,
+        covered_after=DATE,
+        covered_through=DATE,
+        **SERIES_EXTENT,
+        last_close=DOUBLE,
+        digest=LONG,
+        write_no=LONG,
+        run_seq=LONG,
+        **FEED_MARKS,
+    ),
+    "past_series": _SERIES,
+    "snapshots": struct(
+        run_seq=LONG, kind=STRING, symbol=STRING, source_run_seq=LONG, fetch_id=LONG, **SERIES_EXTENT | INGESTED_VERSION
     ),
+    "ingest_nights": struct(run_seq=LONG, run_date=DATE, succeeded_tickers=LONG),
     "ingest_results": struct(run_seq=LONG, ticker=STRING, succeeded=BOOLEAN, rows_saved=LONG, stored_bars=LONG),
     "file_series": struct(symbol=STRING, bar_date=DATE, **BAR_VALUES, file_id=LONG),
+    "seen_files": struct(path=STRING, file_name=STRING, modified_at=TIMESTAMP, size=LONG),
     "quarantine": struct(file_id=LONG, file_name=STRING, line_no=LONG, bad_line=STRING),
     "macro": struct(bar_date=DATE, sp500_close=DOUBLE, sp500_return=DOUBLE, vix_close=DOUBLE),
     "features": struct(ticker=STRING, bar_date=DATE, action=STRING, **FEATURES),
     "indicators": struct(ticker=STRING, **LATEST_INDICATORS, recent_bars=RECENT_BARS),
     "models": struct(ticker=STRING, run_seq=LONG, tree_id=LONG, train_rows=LONG, **TREE_LISTS),
+    "models_index": struct(**_VERDICT, trees=LONG, train_rows=LONG),
+    "model_repairs": struct(repair_run_seq=LONG, **_VERDICT, outcome=STRING),
     "training_results": struct(
         run_seq=LONG,
         ticker=STRING,
@@ -177,7 +195,17 @@ STORED = {
     "rejected_lines": struct(target=STRING, line_no=LONG, line=STRING, reason=STRING),
     "import_counts": struct(target=STRING, imported=LONG, repeated=LONG, bad=LONG, skipped=LONG),
     "answers": struct(fetch_id=LONG, ticker=STRING, **ANSWER),
-    "ledger": struct(**EVALUATION, run_seq=LONG, log_id=LONG, bar_id=LONG, line_no=LONG, repeats=LONG),
+    "ledger": struct(
+        **EVALUATION,
+        run_seq=LONG,
+        log_id=LONG,
+        bar_id=LONG,
+        line_no=LONG,
+        repeats=LONG,
+        decided_on=DATE,
+        extra=MapType(STRING, STRING),
+    ),
+    "lapses": struct(**OPEN_FORECAST, current_price=DOUBLE, decided_on=DATE, run_seq=LONG),
     "early_closes": struct(ticker=STRING, bar_date=DATE, bar_id=LONG, close_price=DOUBLE),
     "closed_days": struct(ticker=STRING, target_date=DATE),
     "open_forecasts": struct(**OPEN_FORECAST, closed=BOOLEAN),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import partial
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tickgrove.operators.bars import merge_bars
 from tickgrove.operators.keyed import newest_groups, newest_rows, oldest_rows
-from tickgrove.schemas import STORED
+from tickgrove.schemas import INGESTED_VERSION, STORED
+from tickgrove.sources.folders import Folder
+from tickgrove.sources.series import SeriesTable
 from tickgrove.sources.tables import CommitFolder, MergedTable, Table
 
 # Thresholds and node values hardly repeat, so building dictionaries for them only slows the write.
@@ -18,8 +21,10 @@ _TREE_ENCODING = {
     f"parquet.enable.dictionary#{name}.list.element": "false" for name in ("threshold", "value_1d", "value_5d")
 }
 
-# Tables that are upserted by ticker have this many partitions. It must never change for an existing store.
-_BUCKETS = 32
+# The buckets of a store that wasn't made by `Store.create`. This must never change.
+DEFAULT_BUCKETS = 32
+
+_SETTINGS = "settings.json"
 
 
 class Store:
@@ -27,6 +32,11 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        root = Folder(spark, folder)
+        self.buckets = json.loads(root.read_text(_SETTINGS))["buckets"] if root.has(_SETTINGS) else DEFAULT_BUCKETS
+
+        def bucket(ticker: str) -> str:
+            return f"pmod(xxhash64({ticker}), {self.buckets})"
 
         def table(name: str, **options) -> Table:
             kind = MergedTable if "merge" in options else Table
@@ -35,19 +45,23 @@ class Store:
         self.runs = CommitFolder(spark, f"{folder}/runs")
 
         # Prices: merged day by day, replaced as whole series by the ingest, or imported from files.
-        self.bars = table("bars", merge=merge_bars, partition=_month("bar_date"), order=["ticker", "bar_date"])
-        self.series = table("series", order=["symbol", "bar_date"])
+        self.bars = table("bars", merge=merge_bars, partition=bucket("ticker"), order=["ticker", "bar_date"])
+        self.series = SeriesTable(spark, f"{folder}/series", self.buckets)
         self.past_series = table("past_series")
-        self.snapshots = table("snapshots")
+        self.snapshots = table("snapshots", optional=list(INGESTED_VERSION))
         self.ingest_results = table("ingest_results")
-        self.file_series = table("file_series", merge=_newest_file, partition=_bucket("symbol"), order=["symbol"])
+        self.ingest_nights = table("ingest_nights")
+        self.file_series = table("file_series", merge=_newest_file, partition=bucket("symbol"), order=["symbol"])
+        self.seen_files = table("seen_files", merge=_last_write("path"))
         self.quarantine = table("quarantine")
         self.macro = table("macro")
 
         self.features = table("features", merge=_last_write("ticker", "bar_date"), partition=_month("bar_date"))
-        self.indicators = table("indicators", merge=_last_write("ticker"), partition=_bucket("ticker"))
+        self.indicators = table("indicators", merge=_last_write("ticker"), partition=bucket("ticker"))
 
         self.models = table("models", options=_TREE_ENCODING, optional=["train_rows"])
+        self.models_index = table("models_index", order=["ticker"])
+        self.model_repairs = table("model_repairs")
         self.pooled_models = CommitFolder(spark, f"{folder}/pooled_models")
         self.training_results = table("training_results")
         self.defaulted_series = table("defaulted_series")
@@ -58,7 +72,9 @@ class Store:
         self.rejected_lines = table("rejected_lines")
         self.import_counts = table("import_counts")
 
-        self.ledger = table("ledger", optional=["log_id", "bar_id", "line_no", "repeats"], order=["eval_id"])
+        origin = ["log_id", "bar_id", "line_no", "repeats", "decided_on", "extra"]
+        self.ledger = table("ledger", optional=origin, order=["eval_id"])
+        self.lapses = table("lapses", order=["eval_id"])
         self.early_closes = table("early_closes")
         self.closed_days = table(
             "closed_days", merge=_last_write("ticker", "target_date"), partition=_month("target_date")
@@ -72,6 +88,15 @@ class Store:
         self.audit_report = CommitFolder(spark, f"{folder}/audit_report")
         self.audit_messages = table("audit_messages")
 
+    @classmethod
+    def create(cls, spark: SparkSession, folder: str, buckets: int) -> Store:
+        """A new store whose tickers are spread over ``buckets`` for good. One task reads a bucket of series."""
+        root = Folder(spark, folder)
+        if buckets < 1 or root.names():
+            raise ValueError(f"A new store needs at least one bucket and an empty folder, unlike {folder}.")
+        root.publish(_SETTINGS, json.dumps({"buckets": buckets}))
+        return cls(spark, folder)
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this store records its progress."""
         return f"{self.folder}/checkpoints/{stream_name}"
@@ -86,10 +111,6 @@ def _month(day: str) -> str:
     return f"100 * year({day}) + month({day})"
 
 
-def _bucket(ticker: str) -> str:
-    return f"pmod(xxhash64({ticker}), {_BUCKETS})"
-
-
 def _last_write(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return partial(newest_rows, keys=keys, by="commit_no")
 

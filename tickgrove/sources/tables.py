@@ -73,7 +73,7 @@ class CommitFolder:
         return self.at(version) if (version := self.version()) else None
 
     def commits(self) -> list[Commit]:
-        """The whole history, oldest first. No job needs it."""
+        """The whole history, oldest first."""
         return [self.at(number) for number in range(1, self.version() + 1)]
 
     def named(self, pattern: str) -> list[Commit]:
@@ -205,7 +205,7 @@ class Table(CommitFolder):
 
     def _scan(self, paths: Iterable[str], schema: StructType) -> DataFrame:
         if not (paths := list(paths)):
-            return self.spark.sql(f"SELECT {', '.join(_typed_columns(schema, schema.names))} WHERE false")
+            return no_rows(self.spark, schema)
         strict = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false", "recursiveFileLookup": "true"}
         return self.spark.read.load(paths, self.format, schema, **self.options, **strict)
 
@@ -263,6 +263,10 @@ class MergedTable(Table):
         return StructType(list(self.schema)).add("commit_no", LONG)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.sql(f"SELECT {', '.join(_typed_columns(schema, schema.names))} WHERE false")
+
+
 def _marker(number: int) -> str:
     return f"{number:08d}.json"
 

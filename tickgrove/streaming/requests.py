@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickgrove.operators.bars import daily_bars
-from tickgrove.operators.features import inference_features
 from tickgrove.operators.forecasts import answer_requests
-from tickgrove.operators.responses import ON_DEMAND_SPAN
 from tickgrove.operators.watchlists import ticker_filter
-from tickgrove.plans.records import load_newest_models
+from tickgrove.plans.inference import on_demand_requests, served_features
+from tickgrove.plans.registry import load_newest_models
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.store import Store
 from tickgrove.streaming.sink import start_stream
 
-_REQUEST = ["fetch_id", "ticker"]
-
 
 def start_on_demand_forecasts(
     fetches: DataFrame, feeds: Feeds, model_folder: str, store: Store, interval: str | None = None
@@ -35,11 +31,8 @@ def start_on_demand_forecasts(
             return
         in_range = F.col("fetch_id").between(first, last)
         requests = materialize(batch.distinct().join(store.answers.read().where(in_range), "fetch_id", "left_anti"))
-        bars = daily_bars(feeds.read("price_bars").where(in_range), keys=_REQUEST).join(requests, _REQUEST, "left_semi")
         only = ticker_filter(requests)
-        inputs = inference_features(feeds.market(only=only).with_bars(bars), _REQUEST)
-        trees = load_newest_models(feeds.spark, model_folder, only)
-        store.answers.append(answer_requests(requests, inputs, trees), name)
+        models = load_newest_models(feeds.spark, model_folder, only)
+        store.answers.append(answer_requests(requests, served_features(feeds, requests, only), models), name)
 
-    on_demand = fetches.where(F.col("span") == ON_DEMAND_SPAN).select(*_REQUEST)
-    return start_stream(on_demand, answer, store.checkpoint("on_demand_forecasts"), interval)
+    return start_stream(on_demand_requests(fetches), answer, store.checkpoint("on_demand_forecasts"), interval)
