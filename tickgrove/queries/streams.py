@@ -7,13 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickgrove.plans.records import next_run_seq
+from tickgrove.functions.dates import Period
+from tickgrove.plans.records import import_ledger, next_run_seq
 from tickgrove.queries.common import AS_OF, new_store, store_with_records
 from tickgrove.schemas import BAR_VALUES, EVALUATION
 from tickgrove.session import new_shared_folder
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.history_csv import land_files, stream_landing_folder
 from tickgrove.streaming.audit import open_forecasts, start_audit, start_open_forecasts, start_run_scorecard
+from tickgrove.streaming.outcomes import (
+    declare_complete,
+    forecast_outcomes,
+    start_outcomes,
+    timed_deliveries,
+    timed_log,
+)
 from tickgrove.streaming.prices import start_daily_bars, start_file_import, start_latest_indicators
 from tickgrove.streaming.requests import start_on_demand_forecasts
 
@@ -59,6 +67,21 @@ def stream_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     return store.ledger.read_written("stream-*").select(*EVALUATION, "bar_id")
 
 
+def stream_forecast_outcomes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each forecast settled once: audited if its close was known within a month of the target, or else lapsed."""
+    feeds, store = Feeds(spark, data_dir), new_store(spark)
+    import_ledger(store, feeds.read("audit_ledger"))
+    declare_complete(store, as_of)
+    runs, so_far = feeds.read("nightly_runs"), Period(through=as_of).has_instant(F.col("arrived_at"))
+    log = timed_log(feeds.stream("forecast_log", batch_bytes=None), runs)
+    deliveries = timed_deliveries(feeds.stream("price_bars", batch_bytes=None), feeds.read("fetch_log"))
+    start_outcomes(log.where(so_far), deliveries.where(so_far), store, next_run_seq(runs)).awaitTermination()
+    return forecast_outcomes(store).select(
+        *("eval_id", "outcome", "decided_on", "log_id", "prediction_date", "target_date", "ticker", "horizon"),
+        *("current_price", "predicted_price", "bar_id", "actual_price", "mae_usd", "mae_pct", "direction_correct"),
+    )
+
+
 def stream_open_forecasts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The queue of forecasts still waiting for a close, with both forecasts and prices arriving as streams."""
     feeds, store = Feeds(spark, data_dir), new_store(spark)

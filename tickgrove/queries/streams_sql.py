@@ -1,10 +1,19 @@
 """The final results of the streaming queries, stated in DuckDB's SQL."""
 
 from tickgrove.queries.audit_sql import IN_LOOKBACK, LEDGER_COLUMNS, UNAUDITED, evaluations
-from tickgrove.queries.common_sql import BAR_COLUMNS, DELIVERIES, MONTH_AGO, SCORECARD, SCORED_LEDGER, bars
-from tickgrove.queries.features_sql import indicators, newest_usable_rows
+from tickgrove.queries.common_sql import (
+    BAR_COLUMNS,
+    DELIVERIES,
+    ERROR_MEASURES,
+    MONTH_AGO,
+    SCORECARD,
+    SCORED_LEDGER,
+    TODAY,
+    bars,
+)
+from tickgrove.queries.features_sql import indicators
 from tickgrove.queries.ingest_sql import FILE_SERIES
-from tickgrove.queries.scoring_sql import answers
+from tickgrove.queries.scoring_sql import ON_DEMAND_ANSWERS
 
 STREAM_DAILY_BARS = f"""
 SELECT ticker, bar_date, {BAR_COLUMNS}, bar_id, first_bar_id
@@ -26,14 +35,32 @@ QUALIFY row_number() OVER (PARTITION BY ticker, bar_date ORDER BY bar_id) = 1"""
 
 STREAM_AUDIT = f"SELECT {LEDGER_COLUMNS}, bar_id FROM ({evaluations(_FIRST_CLOSES)}) WHERE {IN_LOOKBACK}"
 
+STREAM_FORECAST_OUTCOMES = f"""
+WITH forecast_log AS (
+    SELECT *, make_timestamp(epoch_us(started_at)) AS logged_at FROM main.forecast_log JOIN nightly_runs USING (run_seq)
+    WHERE logged_at < {TODAY} + 1
+    QUALIFY row_number() OVER (PARTITION BY ticker, prediction_date ORDER BY logged_at, log_id) = 1),
+closes AS (
+    SELECT d.ticker, bar_date, bar_id, close_price, make_timestamp(epoch_us(fetched_at)) AS closed_at
+    FROM ({DELIVERIES}) d JOIN fetch_log USING (fetch_id) WHERE close_price IS NOT NULL AND closed_at < {TODAY} + 1
+    QUALIFY row_number() OVER (PARTITION BY d.ticker, bar_date ORDER BY closed_at, bar_id) = 1),
+waiting AS (
+    SELECT *, CAST(target_date + INTERVAL 1 MONTH AS DATE) AS deadline
+    FROM ({UNAUDITED}) JOIN (SELECT log_id, logged_at FROM forecast_log) USING (log_id)),
+matched AS (
+    SELECT eval_id, IF(bar_id IS NULL, 'lapsed', 'audited') AS outcome,
+           IF(bar_id IS NULL, deadline, CAST(greatest(logged_at, closed_at) AS DATE)) AS decided_on, log_id,
+           prediction_date, target_date, w.ticker, horizon, current_price, predicted_price, bar_id,
+           close_price AS actual_price
+    FROM waiting w LEFT JOIN closes c
+        ON c.ticker = w.ticker AND bar_date = target_date AND greatest(logged_at, closed_at) < deadline)
+SELECT * REPLACE (IF(bar_id IS NULL, NULL, direction_correct) AS direction_correct)
+FROM (SELECT *, {ERROR_MEASURES} FROM matched) WHERE decided_on <= {TODAY}"""
+
 STREAM_OPEN_FORECASTS = f"""
 SELECT eval_id, log_id, ticker, horizon, prediction_date, target_date, predicted_price
 FROM ({UNAUDITED}) ANTI JOIN ({_FIRST_CLOSES}) USING (ticker, target_date) WHERE target_date > {MONTH_AGO}"""
 
 STREAM_RUN_SCORECARD = f"SELECT run_seq, horizon, {SCORECARD} FROM ({SCORED_LEDGER}) GROUP BY run_seq, horizon"
 
-_REQUEST = "fetch_id, ticker"
-_REQUESTS = f"SELECT {_REQUEST} FROM fetch_log WHERE span = '2y'"
-_REQUESTED_BARS = bars(f"fetch_id IN (SELECT fetch_id FROM ({_REQUESTS}))", _REQUEST)
-
-STREAM_ON_DEMAND_FORECASTS = answers(_REQUESTS, newest_usable_rows(_REQUESTED_BARS, "true", _REQUEST), _REQUEST)
+STREAM_ON_DEMAND_FORECASTS = ON_DEMAND_ANSWERS
