@@ -59,11 +59,11 @@ def _parse(
     )
     for name, holds in (*readable.items(), *checks.items()):
         reason = reason.when(~holds, f"bad {name}")
-    typed = {name: _typed(raw[name], data_type) for name, data_type in layout.items()}
+    typed = {name: typed_field(raw[name], data_type) for name, data_type in layout.items()}
     return lines.withColumn("fields", F.split(text, ",")).withColumns(typed).withColumn("reason", reason).drop("fields")
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
+def typed_field(text: Column, data_type: DataType) -> Column:
     """A field's value, or null if it is empty or malformed. All numbers are read as finite doubles."""
     if data_type == STRING:
         return F.nullif(text, F.lit(""))

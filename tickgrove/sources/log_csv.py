@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickgrove.operators.keyed import number_blocks
 from tickgrove.schemas import EVALUATION, LOG_CSV, LOG_ENTRY, STRING, struct
-from tickgrove.sources.tables import CommitFolder, Table
+from tickgrove.sources.tables import CommitFolder
 
 _LOG, _LEDGER = struct(**LOG_CSV), struct(**EVALUATION)
 
+MAX_COLUMNS = 20_480
+
 # CSV that returns every value exactly as it was written and fails on anything it can't.
 EXACT_CSV = {
     "header": "true",
@@ -36,8 +38,14 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_ledger_csv(evaluations: DataFrame, folder: str) -> str:
-    """Publish the ledger in its eleven-column layout. Returns the publication's path."""
-    return _publish(evaluations, folder, _LEDGER)
+    """Publish the ledger's eleven columns, then any ``extra`` ones by name. Returns the publication's path."""
+    if "extra" not in evaluations.columns:
+        return _publish(evaluations, folder, _LEDGER)
+    names = evaluations.select(F.explode(F.map_keys("extra"))).distinct().take(MAX_COLUMNS)
+    if len(_LEDGER) + len(names) > MAX_COLUMNS:
+        raise ValueError(f"The ledger has more than the {MAX_COLUMNS} columns that Spark reads from one CSV file.")
+    extras = (F.col("extra")[name].alias(name) for (name,) in sorted(names))
+    return _publish(evaluations, folder, _LEDGER, *extras)
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -67,9 +75,11 @@ def _in_file_order(lines: DataFrame, name: str) -> DataFrame:
     return number_blocks(splits, ["file_name", "file_block_start"], name).select(name, *lines.columns)
 
 
-def _publish(rows: DataFrame, folder: str, schema: StructType) -> str:
-    publications = Table(rows.sparkSession, folder, schema, "csv", EXACT_CSV)
-    return publications.replace(rows, f"publication-{publications.version() + 1}").path
+def _publish(rows: DataFrame, folder: str, schema: StructType, *extras: Column) -> str:
+    publications = CommitFolder(rows.sparkSession, folder)
+    writer = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema), *extras).write
+    name = f"publication-{publications.version() + 1}"
+    return publications.commit(name, lambda commit: writer.options(**EXACT_CSV).csv(commit.path)).path
 
 
 def _keep_empty_ticker(rows: DataFrame) -> DataFrame:
