@@ -56,6 +56,10 @@ class Folder:
         entries = self._system.globStatus(self._new_path(self._path, pattern)) or []
         return [entry.getPath().getName() for entry in entries]
 
+    def has_like(self, pattern: str) -> bool:
+        """Whether any name matches a glob pattern. The names stay in the JVM."""
+        return bool(self._system.globStatus(self._new_path(self._path, pattern)))
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
