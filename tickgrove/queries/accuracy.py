@@ -13,6 +13,7 @@ from tickgrove.operators.audit import with_error_measures
 from tickgrove.operators.backtest import backtest_lists, candidate_trades
 from tickgrove.operators.bars import daily_closes, period_of
 from tickgrove.operators.corporate_actions import action_days, rescore_for_actions
+from tickgrove.operators.intervals import forecast_intervals
 from tickgrove.operators.macro import daily_macro
 from tickgrove.operators.watchlists import watchlist_entries
 from tickgrove.queries.common import AS_OF
@@ -72,5 +73,11 @@ def corporate_action_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescore_for_actions(ledger, action_days(feeds.read("price_bars"), spanned))
 
 
+def calibrate_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90 percent price band around every forecast, from the errors audited before it, and whether it held."""
+    feeds = Feeds(spark, data_dir)
+    return forecast_intervals(feeds.read("forecast_log"), feeds.read("audit_ledger"))
+
+
 def _evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_error_measures(Feeds(spark, data_dir).read("audit_ledger"))

@@ -1,5 +1,6 @@
 """The results of the accuracy queries, stated in DuckDB's SQL."""
 
+from tickgrove.queries.audit_sql import FORECASTS
 from tickgrove.queries.common_sql import ENTRIES, SCORECARD, SCORED_LEDGER, TODAY, bars, macro, wins
 
 TICKER_SCORECARD = f"""
@@ -68,3 +69,16 @@ JOIN (SELECT eval_id, count(*) AS action_days,
       WHERE bar_date > prediction_date AND bar_date <= target_date
         AND (stock_splits > 0 OR dividends > 0 OR capital_gains > 0)
       GROUP BY eval_id) USING (eval_id)"""
+
+CALIBRATE_FORECAST_INTERVALS = f"""
+WITH histories AS (
+    SELECT f.*, coalesce((SELECT list_sort(list(abs(l.actual_price - l.predicted_price) / l.current_price))
+                          FROM audit_ledger l
+                          WHERE l.ticker = f.ticker AND l.horizon = f.horizon AND l.run_seq < f.logged_run_seq
+                            AND l.current_price > 0 AND l.actual_price + l.predicted_price IS NOT NULL), []) AS errors
+    FROM ({FORECASTS}) f WHERE predicted_price IS NOT NULL AND current_price > 0)
+SELECT eval_id, ticker, horizon, prediction_date, predicted_price, len(errors) AS history_rows,
+       errors[(9 * (len(errors) + 1) + 9) // 10] AS margin,
+       predicted_price - margin * current_price AS low_price, predicted_price + margin * current_price AS high_price,
+       actual_price BETWEEN low_price AND high_price AS covered
+FROM histories LEFT JOIN (SELECT eval_id, actual_price FROM audit_ledger) USING (eval_id)"""
