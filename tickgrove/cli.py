@@ -11,13 +11,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickgrove.functions.dates import ALL_HISTORY
 from tickgrove.operators.watchlists import single_watchlist
 from tickgrove.plans.audit import run_audit, run_backfill, run_catch_up
+from tickgrove.plans.csv_audit import run_csv_audit
 from tickgrove.plans.file_import import import_price_files, imported_market, refresh_macro_table
 from tickgrove.plans.inference import run_inference
-from tickgrove.plans.ingest import run_ingest, stored_market
+from tickgrove.plans.ingest import repack_series, run_ingest, run_missed_ingests, stored_market
 from tickgrove.plans.nightly import run_night
-from tickgrove.plans.records import import_forecast_log, import_ledger, save_models
+from tickgrove.plans.records import import_forecast_log, import_ledger
+from tickgrove.plans.registry import save_models
+from tickgrove.plans.repair import run_repair
 from tickgrove.plans.takeover import take_over_ledger, take_over_log
 from tickgrove.plans.training import delivered_market, run_retraining, run_training
 from tickgrove.queries.catalog import all_queries
@@ -27,7 +31,8 @@ from tickgrove.sources.history_csv import read_export_folder, stream_landing_fol
 from tickgrove.sources.log_csv import publish_ledger_csv, publish_log_csv
 from tickgrove.sources.store import Store, run_name
 from tickgrove.streaming.audit import start_audit
-from tickgrove.streaming.prices import start_daily_bars, start_file_import, start_latest_indicators
+from tickgrove.streaming.outcomes import declare_complete, start_outcomes, timed_deliveries, timed_log
+from tickgrove.streaming.prices import start_daily_bars, start_file_import, start_folder_watch, start_latest_indicators
 from tickgrove.streaming.requests import start_on_demand_forecasts
 
 log = logging.getLogger(__name__)
@@ -49,12 +54,20 @@ OPTIONS = {
     "--output": dict(required=True, help="folder to write to"),
     "--log-csv": dict(help="forecast log as a CSV file or folder"),
     "--ledger-csv": dict(help="audit ledger as a CSV file or folder"),
+    "--log-folder": dict(required=True, help="folder of forecast log CSV files, each with its own header"),
+    "--ledger-folder": dict(required=True, help="folder of audit ledger CSV files, each with its own header"),
+    "--buckets": dict(required=True, type=int, help="how many parts the tickers are spread over, about one per GB"),
     "name": dict(choices=all_queries(), metavar="name", help="one of: %(choices)s"),
 }
 
 Command = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
 
 
+def create_store(spark: SparkSession, args: Namespace) -> None:
+    """Make a store that is sized for its data. Any other command makes a small one if there is none."""
+    Store.create(spark, args.store, args.buckets)
+
+
 def nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run ingest, training and audit in order."""
     return run_night(*_folders(spark, args), _watchlists(spark, args), args.as_of, args.run)
@@ -65,18 +78,33 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_ingest(*_folders(spark, args), _watchlists(spark, args), args.as_of, args.run)
 
 
+def ingest_missed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ingest, in order, every night of the calendar that the store hasn't had."""
+    return run_missed_ingests(*_folders(spark, args), _watchlists(spark, args))
+
+
+def repack(spark: SparkSession, args: Namespace) -> None:
+    """Gather the series that keep mostly superseded files in every scan."""
+    log.info("Writes that are no longer scanned: %s", repack_series(Store(spark, args.store)))
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit, store and validate one forest per ticker, and log its forecast."""
-    source = PRICE_SOURCES[args.prices]
-    return run_training(*_folders(spark, args), _watchlists(spark, args), args.as_of, args.run, source)
+    source, period = PRICE_SOURCES[args.prices], ALL_HISTORY if args.prices == "files" else None
+    return run_training(*_folders(spark, args), _watchlists(spark, args), args.as_of, args.run, source, period=period)
 
 
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Refit the tickers that have no model or a losing record."""
+    """Refit the tickers that have no sound model or a losing record."""
     feeds, store = _folders(spark, args)
     return run_retraining(feeds, store, store.ledger.read(), args.as_of, args.run)
 
 
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the damaged models and refit the tickers whose newest one is."""
+    return run_repair(*_folders(spark, args), args.as_of, args.run)
+
+
 def infer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast with stored models and write the lines as text."""
     feeds, store = Feeds(spark, args.feeds), Store(spark, args.prices_from) if args.prices_from else None
@@ -88,6 +116,14 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_audit(*_folders(spark, args), args.as_of, args.run)
 
 
+def audit_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Audit a log against a ledger, both kept as CSV files of any layouts, and publish the extended ledger."""
+    feeds, store = _folders(spark, args)
+    audited = run_csv_audit(feeds, store, args.log_folder, args.ledger_folder, args.as_of, args.run)
+    log.info("Audit ledger: %s", publish_ledger_csv(store.ledger.read(), args.output))
+    return audited
+
+
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the forecasts that fell due before the last month."""
     return run_backfill(*_folders(spark, args), args.as_of, args.run)
@@ -143,6 +179,11 @@ def watch_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_file_import(stream_landing_folder(spark, args.landing), Store(spark, args.store), args.every)
 
 
+def watch_folder(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Import the CSV price files of a folder whenever they are added or replaced."""
+    return start_folder_watch(args.folder, Store(spark, args.store), args.every)
+
+
 def watch_indicators(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each ticker's newest indicators up to date."""
     feeds, store = _folders(spark, args)
@@ -155,6 +196,15 @@ def watch_closes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_audit(feeds.stream("price_bars", batch_bytes=None), store, args.as_of, args.run, args.every)
 
 
+def settle(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Audit or lapse the forecasts that have fallen due, given that the feeds are complete through the date."""
+    feeds, store = _folders(spark, args)
+    declare_complete(store, args.as_of)
+    entries = timed_log(feeds.stream("forecast_log", batch_bytes=None), feeds.read("nightly_runs"))
+    deliveries = timed_deliveries(feeds.stream("price_bars", batch_bytes=None), feeds.read("fetch_log"))
+    return start_outcomes(entries, deliveries, store, args.run)
+
+
 def watch_requests(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Answer on-demand forecast requests as they arrive."""
     feeds, store = _folders(spark, args)
@@ -171,12 +221,17 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _RUN = ("--feeds", "--store", "--as-of", "--run")
 
 COMMANDS: dict[Command, Sequence[str]] = {
+    create_store: ("--store", "--buckets"),
     nightly: (*_RUN, "--tickers"),
     ingest: (*_RUN, "--tickers"),
+    ingest_missed: ("--feeds", "--store", "--tickers"),
+    repack: ("--store",),
     train: (*_RUN, "--tickers", "--prices"),
     retrain: _RUN,
+    repair: _RUN,
     infer: ("--feeds", "--models", "--as-of", "--output", "--tickers", "--prices-from"),
     audit: _RUN,
+    audit_csv: (*_RUN, "--log-folder", "--ledger-folder", "--output"),
     backfill: _RUN,
     catch_up: ("--feeds", "--store"),
     import_files: ("--folder", "--store", "--run"),
@@ -185,8 +240,10 @@ COMMANDS: dict[Command, Sequence[str]] = {
     export_csv: ("--store", "--output"),
     watch_bars: ("--feeds", "--store", "--every"),
     watch_files: ("--landing", "--store", "--every"),
+    watch_folder: ("--folder", "--store", "--every"),
     watch_indicators: ("--feeds", "--store", "--every"),
     watch_closes: (*_RUN, "--every"),
+    settle: _RUN,
     watch_requests: ("--feeds", "--store", "--models", "--every"),
     query: ("name", "--feeds", "--as-of", "--output"),
 }
