@@ -241,7 +241,7 @@ class WordValues:
         asked = cells.where(F.col("kind") == asking).select(
             *(F.col(key).alias(key) for key in keys), F.explode("rare").alias("word")
         )
-        answers = asked.join(self._rare.hint("shuffle_hash"), "word")
+        answers = asked.join(self._rare, "word")
         return cells.groupBy(*keys).cogroup(answers.groupBy(*keys)).applyInArrow(with_answers, schema)
 
 

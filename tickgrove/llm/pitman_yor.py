@@ -194,7 +194,8 @@ def _count_pairs(texts: DataFrame, codebook: Codebook, dealer: Dealer) -> DataFr
             yield pa.RecordBatch.from_pylist([cell], CELL)
 
     schema = from_arrow_schema(CELL)
-    return dealer.finish(texts.mapInArrow(count, schema)).groupBy("shard").applyInArrow(add_up, schema)
+    cells = dealer.finish(texts.mapInArrow(count, schema)).repartition(dealer.shards, "shard")
+    return cells.groupBy("shard").applyInArrow(add_up, schema)
 
 
 def _merge_equal_pairs(pairs: list[np.ndarray]) -> None:

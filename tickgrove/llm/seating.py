@@ -16,10 +16,13 @@ from itertools import count
 import numpy as np
 
 from tickgrove.llm.batches import mix
+from tickgrove.llm.stirling import integrated_log_stirling, log_stirling
 
-# Stirling numbers are tabulated up to this many customers. Beyond, their saddle-point expansion is used.
+# Stirling numbers are looked up for this many customers and integrated for more. A draw is exact either way.
 TABULATED_CUSTOMERS = 512
 
+_INTEGRATED_TOGETHER = 256
+
 
 def draw_appetites(
     tables: np.ndarray, discount: float, concentration: float, keys: np.ndarray, seed: int
@@ -48,25 +51,14 @@ def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, keys:
         cumulative = np.exp(logits - logits.max(axis=1, keepdims=True)).cumsum(axis=1)
         tables[dishes] += (cumulative < cumulative[:, -1:] * _uniform(keys[dishes], seed, 0)[:, None]).sum(axis=1)
     crowded = np.flatnonzero(customers > TABULATED_CUSTOMERS)
-    mean, variance = table_moments(customers[crowded], rates[crowded], discount)
-    tables[crowded] = np.clip(
-        np.rint(mean + np.sqrt(variance) * _normal(keys[crowded], seed, 0)), 1, customers[crowded]
-    )
+    for start in range(0, len(crowded), _INTEGRATED_TOGETHER):
+        dishes = crowded[start : start + _INTEGRATED_TOGETHER]
+        tables[dishes] = _draw_by_rejection(customers[dishes], rates[dishes], discount, keys[dishes], seed)
     return tables
 
 
-def log_stirling(customers: int, discount: float) -> np.ndarray:
-    """``log S(n, t)`` for all ``n`` and ``t`` up to ``customers``: each customer joins a table or opens one."""
-    table = np.full((customers + 1, customers + 1), -np.inf)
-    table[0, 0] = 0
-    for seated in range(customers):
-        joins = table[seated, 1 : seated + 1] + np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 2] = np.logaddexp(table[seated, : seated + 1], np.append(joins, -np.inf))
-    return table
-
-
 def table_moments(customers: np.ndarray, rates: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and variance of the number of tables for many customers.
+    """About the mean and variance of the number of tables for many customers.
 
     The tables besides the first customer's are Poisson in number, given that they seat everyone else. Their sizes are
     tilted by ``z^size`` until that is the expected outcome, and ``1 - z`` is found by bisection.
@@ -82,6 +74,45 @@ def table_moments(customers: np.ndarray, rates: np.ndarray, discount: float) ->
     return 1 + others, np.maximum(others - at_others**2 / (at_first / gap + at_others * (1 + at_first)), 0)
 
 
+def _draw_by_rejection(
+    customers: np.ndarray, rates: np.ndarray, discount: float, keys: np.ndarray, seed: int
+) -> np.ndarray:
+    """A draw that needs about five Stirling numbers, however many customers there are.
+
+    The weights are log-concave (Kurtz, 1972), so a chord between two log weights lies above all that are beyond its
+    ends. The chords on either side of the mean make an envelope of four geometric pieces. The moments only place them:
+    the worse they are, the more proposals are refused, but the accepted ones are exact.
+    """
+
+    def log_weight(tables: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+        return integrated_log_stirling(customers[dishes], tables, discount) + tables * np.log(rates[dishes])
+
+    waiting = np.arange(len(customers))
+    mean, variance = table_moments(customers, rates, discount)
+    middle, spread = np.clip(np.rint(mean), 2, customers - 1), np.floor(np.sqrt(variance)) + 1
+    knots = np.clip(middle + np.outer([-1, 0, 1], spread), 1, customers)
+    height = np.stack([log_weight(tables, waiting) for tables in knots])
+    slope = np.tile(np.diff(height, axis=0) / np.diff(knots, axis=0), (2, 1))
+    first, last = np.vstack([np.ones_like(middle), knots + 1]), np.vstack([knots, customers])
+    peak, decay = np.where(slope > 0, last, first), np.maximum(np.abs(slope), 1e-100)
+    covered = -np.expm1(-decay * (last - first + 1))
+    top = slope * (peak - middle)
+    mass = np.cumsum(np.exp(top - top.max(axis=0)) * covered / -np.expm1(-decay), axis=0)
+
+    drawn = np.empty(len(customers), np.int64)
+    # The streams of `draw_appetites` count up from 2.
+    for stream in count(2**15, 3):
+        if not len(waiting):
+            return drawn
+        choice, place, verdict = (_uniform(keys[waiting], seed, stream + part) for part in range(3))
+        piece = (mass[:, waiting] < choice * mass[-1, waiting]).sum(axis=0), waiting
+        distance = np.floor(-np.log1p(-place * covered[piece]) / decay[piece])
+        proposed = peak[piece] + np.where(slope[piece] > 0, -distance, distance)
+        drawn[waiting] = np.clip(proposed, first[piece], last[piece])
+        envelope = height[1, waiting] + slope[piece] * (drawn[waiting] - middle[waiting])
+        waiting = waiting[np.log(verdict) > log_weight(drawn[waiting], waiting) - envelope]
+
+
 def _uniform(keys: np.ndarray, seed: int, stream: int) -> np.ndarray:
     bits = mix(mix(keys.view(np.uint64)) + mix(np.array([(seed << 16) + stream + 1], np.uint64)))
     return ((bits >> np.uint64(12)) + 0.5) / 2**52
