@@ -35,7 +35,7 @@ def test_the_search_finds_exactly_what_comparing_everything_finds(spark, either_
 
 def test_a_tie_matches_and_odd_items_match_nothing(spark):
     item = prose("item", 14)
-    items = [(None, item), (None, item), (1, None), (2, ""), (3, "w1"), (4, " ".join(item.split()[:2]))]
+    items = [(None, item), (None, item), (1, None), (2, ""), (3, " ?! ")]
     at_threshold, below = (" ".join(item.split()[:words]) for words in (12, 11))
     docs = documents(spark, [(None, at_threshold), (None, at_threshold), (2, f"{below} {below}"), *ODD_ROWS])
     assert find_contamination(docs, documents(spark, items, ITEMS)).collect() == [(None, None, 8, 10, 0.8)] * 2
@@ -43,6 +43,14 @@ def test_a_tie_matches_and_odd_items_match_nothing(spark):
     assert multiset(clean) == multiset(documents(spark, ODD_ROWS))
 
 
+def test_short_and_unspaced_items_are_found_and_wordless_ones_reported(spark, caplog):
+    items = enumerate(["世界上最高的山是哪一座？", "Two words", "w1", "∀ ∃"])
+    texts = ["他问道世界上最高的山是哪一座然后走了", "just two words here", "w11 w1", "世界上最高的楼 two w12 words ∀ ∃"]
+    found = find_contamination(documents(spark, enumerate(texts)), documents(spark, items, ITEMS))
+    assert sorted(found.select("doc_id", "item_id", "containment").collect()) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+    assert "1 benchmark items have neither" in caplog.text
+
+
 def test_a_template_that_many_items_share_stays_out_of_their_signatures(spark):
     texts = [f"{prose('template', 30)} {prose(number, 15, vocabulary=10**9)}" for number in range(50)]
     items = documents(spark, enumerate(texts), ITEMS)

@@ -6,20 +6,20 @@ Ensemble (Zhu et al., 2016), the indexed sets are partitioned by size, and each
 
 1. An item's signature is its ``k`` smallest shingle hashes, where ``k`` is set by its partition. Stock phrases, such
    as a question template, stay out of it where they can, or each would pair all its documents with all its items.
-2. A document's signature for a partition is all its hashes up to the largest value indexed there. It grows with the
-   document, and is the sparser the longer the partition's items are.
+2. A document's signature is all its hashes up to the largest value indexed in a partition that it is long enough for.
+   It grows with the document, and is the sparser the longer the items are.
 3. A pair is a candidate if the signatures share as many values as the threshold implies.
 4. Candidates are verified on the shingles themselves.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,16 @@ from tickgrove.llm.scratch import Scratch, broadcast_if_small, is_small, scratch
 from tickgrove.llm.text import content_digest, let, one_to, whole_text
 from tickgrove.operators.keyed import splittable
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+log = logging.getLogger(__name__)
+
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_WORD = f"[a-z0-9[{_LETTERS}&&[^{UNSPACED}]]]+|[{_LETTERS}]"
 _PARTITION = ["width", "upper_bound"]
 _FILTER_ERROR_RATE, _FILTER_BYTES = 0.001, 8 * 2**20
 
@@ -41,15 +50,14 @@ _SPARE_VALUES = 3
 class Containment:
     """A document contains an item if it has ``threshold`` or more of the item's distinct word shingles.
 
-    Words are lower-cased runs of letters and digits. An item of fewer than ``shingle_words`` words is one shingle,
-    and one of fewer than ``min_item_words`` is no evidence of a leak and matches nothing. The search can't miss an
+    Words are lower-cased runs of letters and digits, and single characters in scripts without spaces. An item of fewer
+    than ``shingle_words`` words, even of one, is one shingle and matches wherever it occurs. The search can't miss an
     item whose signature has more values than a match may lack, and misses a longer one with a probability below
     ``miss_probability``. A shingle of more than ``stock_items`` items is a stock phrase, which changes only the cost.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    min_item_words: int = 3
     miss_probability: float = 1e-24
     stock_items: int = 16
 
@@ -75,6 +83,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, settings: Containment
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``. Null and empty texts match nothing, and a
     containment equal to the threshold matches. A repeated document row repeats its matches; a repeated item doesn't.
+    Texts of any length are searched whole, and if either table is empty so is the result.
     """
     with scratch_space(docs.sparkSession) as scratch:
         matches = broadcast_if_small(scratch.result(_matches(docs, items, settings, scratch)))
@@ -115,6 +124,8 @@ def sign_items(items: DataFrame, settings: Containment, scratch: Scratch) -> Dat
 def _matches(docs: DataFrame, items: DataFrame, settings: Containment, scratch: Scratch) -> DataFrame:
     """Matches by the ``content`` digest of the document, so that copies are verified once."""
     texts = docs.select(content_digest(whole_text()).alias("content"), whole_text().alias("text"))
+    if wordless := items.where(whole_text().rlike(r"\S") & (F.size(_words()) == 0)).count():
+        log.warning("%d benchmark items have neither a letter nor a digit to search for.", wordless)
     items = scratch.save(sign_items(items, settings, scratch))
     candidates = scratch.save(_candidates(texts, items, settings, scratch))
     suspects = broadcast_if_small(scratch.save(candidates.select("content", "width").distinct()))
@@ -149,7 +160,7 @@ def _partitioned_items(items: DataFrame, settings: Containment) -> DataFrame:
         items.select("item_id", whole_text().alias("text"))
         .distinct()
         .select(F.monotonically_increasing_id().alias("item"), "item_id", _words().alias("words"))
-        .where(F.size(words) >= max(settings.min_item_words, 1))
+        .where(F.size(words) > 0)
         .withColumn("width", F.least(F.size(words), F.lit(settings.shingle_words)))
         .withColumns({"shingles": _shingles(words), "hashes": _shingles(words, F.xxhash64)})
         .withColumn("size", F.size("shingles"))
@@ -163,7 +174,7 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: Containment, scrat
 
     An index too large to broadcast is stood in for by a Bloom filter, so that mostly agreeing values are shuffled.
     """
-    index = scratch.save(items.select(*_PARTITION, F.explode("signature").alias("key"), "item", "needed"))
+    index = scratch.save(items.select("width", F.explode("signature").alias("key"), "item", "needed"))
     signatures = _document_signatures(texts, items, settings)
     if is_small(index):
         index = F.broadcast(index)
@@ -171,7 +182,7 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: Containment, scrat
         indexed = build_filter(index, index.count(), _FILTER_ERROR_RATE, max_bytes=_FILTER_BYTES)
         signatures = signatures.where(indexed.might_contain(F.col("key")))
     return (
-        signatures.join(index, [*_PARTITION, "key"])
+        signatures.join(index, ["width", "key"])
         .groupBy("content", "item", "width", "needed")
         .agg(F.size(F.collect_set("key")).alias("agreeing"))
         .where("agreeing >= needed")
@@ -180,7 +191,7 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: Containment, scrat
 
 
 def _document_signatures(texts: DataFrame, items: DataFrame, settings: Containment) -> DataFrame:
-    """A row for each value (``key``) of a document's signature, for each partition that it is long enough for."""
+    """A row for each value (``key``) of a document's signature at each shingle ``width``."""
     cutoff, least_shingles = F.max(F.array_max("signature")), settings.required(F.min("size"))
     # There is at most one partition per power of four and per short width.
     partitions = sorted(items.groupBy(*_PARTITION).agg(cutoff, least_shingles).collect())
@@ -188,13 +199,13 @@ def _document_signatures(texts: DataFrame, items: DataFrame, settings: Containme
     hashed = texts.select("content", _words().alias("words"), F.explode(widths).alias("width"))
     hashed = hashed.select("content", "width", _shingles(F.col("words"), F.xxhash64).alias("hashes"))
 
-    def signature(width: int, upper_bound: int, cutoff: int, least_shingles: int) -> Column:
-        applies = (F.col("width") == width) & (F.size("hashes") >= least_shingles)
-        return F.struct(F.lit(upper_bound), F.when(applies, F.filter("hashes", lambda value: value <= cutoff)))
-
-    signatures = F.array(*starmap(signature, partitions)).cast("array<struct<upper_bound: long, keys: array<long>>>")
-    signed = hashed.select("content", "width", F.inline_outer(signatures))
-    return signed.select("content", *_PARTITION, F.explode("keys").alias("key"))
+    cutoffs = [
+        F.when((F.col("width") == width) & (F.size("hashes") >= least_shingles), cutoff)
+        for width, _, cutoff, least_shingles in partitions
+    ]
+    signed = hashed.withColumn("cutoff", F.array_max(F.array(*cutoffs).cast("array<long>")))
+    keys = F.filter("hashes", lambda value: value <= F.col("cutoff"))
+    return signed.select("content", "width", F.explode(keys).alias("key"))
 
 
 def _words() -> Column:

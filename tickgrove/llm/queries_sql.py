@@ -1,5 +1,7 @@
 """The results of the corpus queries that SQL can state, in DuckDB's dialect."""
 
+from tickgrove.llm.decontamination import UNSPACED
+
 ARCHIVED_PAGES = """
 SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN revisits THEN 'revisit' ELSE 'response' END AS record_type,
@@ -30,10 +32,11 @@ def _shingles(table: str, key: str) -> str:
     FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start FROM {table})"""
 
 
-_WORDS = r"regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words"
+_SPACED = rf"regexp_replace(lower(text), '([{UNSPACED}])', ' \1 ', 'g')"
+_WORDS = rf"regexp_extract_all({_SPACED}, '[\p{{L}}\p{{M}}\p{{N}}]+') AS words"
 
 BENCHMARK_LEAKS = f"""
-WITH items AS (SELECT item_id, {_WORDS}, least(len(words), 5) AS width FROM benchmark WHERE len(words) >= 3),
+WITH items AS (SELECT item_id, {_WORDS}, least(len(words), 5) AS width FROM benchmark WHERE len(words) > 0),
 texts AS (SELECT doc_id, {_WORDS}, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM documents)
 SELECT doc_id, item_id, count(*) AS shared_shingles, item_shingles, count(*) / item_shingles AS containment
 FROM ({_shingles("texts", "doc_id")})
