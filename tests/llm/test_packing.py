@@ -75,6 +75,13 @@ def test_bins_that_never_fill_do_not_pile_up_at_the_root(spark):
     assert checked_fills(pack_pieces(pieces, 10, PackingTree(partition_items=50, fan_in=4)).collect(), 10) == [6] * 500
 
 
+def test_no_two_underfull_bins_remain_that_would_fit_together(spark):
+    rng = random.Random(0)
+    rows = [(rng.randint(85, 95),) for _ in range(40)] + [(rng.randint(40, 58),) for _ in range(40)]
+    packed = pack_pieces(documents(spark, rows, "length int"), 100, PackingTree(partition_items=4, fan_in=4)).collect()
+    assert len(packed) == len(rows) and sum(sorted(checked_fills(packed, 100))[:2]) > 100
+
+
 def test_pieces_that_fit_no_sequence_are_kept_without_one(spark):
     packed = pack_pieces(documents(spark, [(None,), (0,), (11,), (10,)], "length long"), 10)
     assert multiset(packed.select("length", "offset")) == multiset([(None, None), (0, None), (11, None), (10, 0)])

@@ -28,15 +28,15 @@ from tickgrove.llm.tokenizer import ID_BYTES, SharedTokenizer, pack_ids
 
 _SLICE_BYTES = 2**21
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PLACED = "row long, length long, bin long, offset long, partition long, is_open boolean"
+_PLACED = "row long, length long, bin long, offset long, partition long, fill long"
 
 
 @dataclass(frozen=True)
 class PackingTree:
     """``fan_in`` partitions of about ``partition_items`` items feed one of the next round.
 
-    A bin that is filled to ``nearly_full`` of the capacity is final. A partition passes up its emptiest other bins,
-    as many as keep its parent within ``partition_items``; any more, which are the fullest, are final too.
+    A bin is final if it is filled to ``nearly_full`` of the capacity, or if no other bin anywhere fits its gap. All
+    others go up, and the parents are split into as many partitions as these need.
     """
 
     partition_items: int = 100_000
@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, tree: PackingTree = PackingTre
 
     A sequence is filled without gaps from 0 and holds at most ``capacity``. Each row is a piece of its own, even if
     it repeats another, and pieces of equal length are taken in the order of the input. A row whose ``length`` is
-    null, below 1 or above the capacity fits no sequence and gets nulls.
+    null, below 1 or above the capacity fits no sequence and gets nulls. An empty table gives no rows.
     """
     length = F.col("length")
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), length.cast("long"))
@@ -90,10 +90,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, tree: PackingTree = PackingTre
         partitions = math.ceil(items.count() / tree.partition_items)
         items = items.withColumn("partition", F.pmod(F.xxhash64("row"), F.lit(partitions)))
         while partitions:
-            placed = scratch.save(_pack_round(items, capacity, tree, is_root=partitions == 1))
-            final.append(placed.where("NOT is_open").select(*alone.columns))
-            items = placed.where("is_open").withColumn("partition", F.expr(f"partition div {tree.fan_in}"))
-            partitions = math.ceil(partitions / tree.fan_in) if partitions > 1 else 0
+            placed = scratch.save(_pack_round(items, capacity))
+            is_open = _can_grow(placed, capacity, tree) if partitions > 1 else F.lit(False)
+            final.append(placed.where(~is_open).select(*alone.columns))
+            items, partitions = _passed_up(placed.where(is_open), partitions, tree, deal=len(final))
         packed = rows.join(reduce(DataFrame.unionByName, final), "row", "left")
         return scratch.result(packed.select("piece.*", F.col("bin").alias("sequence_id"), "offset"))
 
@@ -129,18 +129,28 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return openers, offsets
 
 
-def _pack_round(items: DataFrame, capacity: int, tree: PackingTree, is_root: bool) -> DataFrame:
+def _can_grow(placed: DataFrame, capacity: int, tree: PackingTree) -> Column:
+    """Whether a piece's bin is underfull and has room for the emptiest bin of all."""
+    fill = F.col("fill")
+    return (fill < tree.nearly_full * capacity) & (fill <= capacity - placed.agg(F.min(fill)).first()[0])
+
+
+def _passed_up(open_pieces: DataFrame, partitions: int, tree: PackingTree, deal: int) -> tuple[DataFrame, int]:
+    """The pieces with their bin's ``partition`` in the next round, and the number of those."""
+    parents = math.ceil(partitions / tree.fan_in)
+    splits = math.ceil(open_pieces.where("offset = 0").count() / (parents * tree.partition_items))
+    partition = F.expr(f"partition % {parents} * {splits} + pmod(xxhash64(bin, {deal}), {splits})")
+    return open_pieces.withColumn("partition", partition), parents * splits
+
+
+def _pack_round(items: DataFrame, capacity: int) -> DataFrame:
     """Pack each partition's bins as wholes into new bins, which take the number of the one that opened them."""
-    passed_up = 0 if is_root else tree.partition_items // tree.fan_in
 
     def pack(pieces: pa.Table) -> pa.Table:
         lengths = pieces["length"].to_numpy()
         bins, item_of_piece = np.unique(pieces["bin"].to_numpy(), return_inverse=True)
         sizes = np.bincount(item_of_piece, lengths).astype(np.int64)
         openers, offsets = best_fit_decreasing(sizes, capacity)
-        fills = np.bincount(openers, sizes)
-        underfull = np.flatnonzero((fills > 0) & (fills < tree.nearly_full * capacity))
-        still_open = underfull[np.argsort(fills[underfull], kind="stable")][:passed_up]
         return pa.table(
             {
                 "row": pieces["row"],
@@ -148,7 +158,7 @@ def _pack_round(items: DataFrame, capacity: int, tree: PackingTree, is_root: boo
                 "bin": bins[openers][item_of_piece],
                 "offset": pieces["offset"].to_numpy() + offsets[item_of_piece],
                 "partition": pieces["partition"],
-                "is_open": np.isin(openers, still_open)[item_of_piece],
+                "fill": np.bincount(openers, sizes).astype(np.int64)[openers][item_of_piece],
             }
         )
 

@@ -9,7 +9,7 @@ from tickgrove.llm.decontamination import find_contamination
 from tickgrove.llm.embedding_dedup import embedding_groups
 from tickgrove.llm.host_quality import judge_by_host
 from tickgrove.llm.jaccard_join import Similarity, similarity_components
-from tickgrove.llm.packing import pack_pieces, tokenize_pieces
+from tickgrove.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from tickgrove.llm.perplexity import score_documents
 from tickgrove.llm.pitman_yor import fit_language_model
 from tickgrove.llm.scratch import scratch_space
@@ -135,10 +135,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_layout(read_table(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of `packed_sequences` themselves: their token ids, and which document begins where."""
+    return assemble_sequences(pack_pieces(_pieces(read_table(spark, data_dir, "documents")), SEQUENCE_TOKENS))
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """The rows of `packed_sequences` for any documents."""
-    pieces = tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,5 +164,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~_is_held_out())
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+
+
 def _is_held_out() -> Column:
     return in_fold(5, 0)
