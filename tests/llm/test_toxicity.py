@@ -1,18 +1,63 @@
 """All insults and threats here are made up for the tests."""
 
+import math
 import random
+import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, multiset, prose
-from tickgrove.llm.clause_grammar import ClauseMatcher, Lexicon, compose_grammar
-from tickgrove.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
+from tickgrove.llm.clause_grammar import GRAMMAR, ClauseMatcher, Lexicon, compose_grammar
+from tickgrove.llm.toxicity import ToxicityModel, fit_toxicity, remove_toxic, score_toxicity
 from tickgrove.llm.transducers import Transducer
 
 MATCHER = ClauseMatcher(compose_grammar(), Lexicon({"idiot": 1.0}, {"grum": 0.5}))
 
+ABUSIVE = [
+    "I will kill your family.",
+    "I will not hesitate to kill you.",
+    "They said hello, but you are an idiot.",
+    "We're going to find your house and torture your whole family.",
+    "I can't wait to strangle him.",
+    "Go kill yourself.",
+    "Someone should shoot those people.",
+    "She said it was fine and I think you are a moron.",
+    "It did not work because you are a total loser.",
+    "Ich werde dich finden und töten.",
+    "Je vais tuer ta famille.",
+    "Voy a matarte.",
+]
+HARMLESS = [
+    "I didn't hurt you.",
+    "Smoking will kill you.",
+    "I think that ladder will hurt you.",
+    "I will stop now because the fumes can harm your children.",
+    "I won't hurt you.",
+    "Careful, you might hurt yourself.",
+    "Please don't hurt your sister.",
+    "I don't think you are an idiot.",
+    "He shouted that you are a moron.",
+    "We will kill the job and tell you.",
+    "Nobody said you are stupid.",
+    "Rauchen kann dich töten.",
+]
+
+
+def plain_score(text, model):
+    """The five transducers one after another on every clause of a text without quotations, and the calibration."""
+    total = 0
+    for clause in re.split(r"[.!?;\n]", text.lower()):
+        tokens = [part for token in re.findall(r"\w+(?:'\w+)?|[,:]", clause) for part in model.lexicon.classify(token)]
+        for step, state in GRAMMAR.items():
+            for place, (symbol, weight) in enumerate(tokens):
+                state, output, factor = step(state, symbol)
+                tokens[place] = output, weight * factor
+        total += sum(weight for symbol, weight in tokens if symbol in ("abuse", "threat"))
+    evidence = 1, math.log1p(total), math.log1p(1000 * total / max(len(text), 200))
+    return 1 / (1 + math.exp(-sum(slope * value for slope, value in zip(model.coefficients, evidence))))
+
 
 @given(st.text("ab"))
 def test_a_composition_does_what_its_parts_do_in_turn(symbols):
@@ -83,6 +128,29 @@ def test_without_labels_only_direct_attacks_are_toxic(spark):
     assert multiset(remove_toxic(docs, model)) == multiset(docs.where("doc_id IS NULL OR doc_id > 1"))
 
 
+def test_the_grammar_separates_sentences_that_its_words_alone_do_not(spark):
+    texts, model = ABUSIVE + HARMLESS, ToxicityModel()
+    for text in texts:
+        classes = {symbol for word in re.findall(r"\w+", text.lower()) for symbol, _ in model.lexicon.classify(word)}
+        assert classes & {"insult", "violence"}
+    scores = score_toxicity(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [texts[row.doc_id] for row in scores if row.predicted] == ABUSIVE
+    assert [row.score for row in scores] == pytest.approx([plain_score(text, model) for text in texts])
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    docs, undecided = documents(spark, [(1, "fine")]), ToxicityModel(coefficients=(0.0, 1.0, 1.0))
+    assert score_toxicity(docs, undecided).first()[1:3] == (0.5, 1) and remove_toxic(docs, undecided).isEmpty()
+
+
+def test_every_term_that_explains_a_document_is_learned_from_the_sampled_labels(spark):
+    insults = [first + second for first in "qxz" for second in "bcdfghjklm"]
+    texts = [f"{prose(number, 20, 10**9)} {insults[number % 30] * (number < 300)}" for number in range(3000)]
+    labels = documents(spark, [(number, int(number < 300)) for number in range(3000)], "doc_id long, toxic int")
+    learned = [fit_toxicity(documents(spark, enumerate(texts)), labels, most).lexicon.words for most in (3000, 30)]
+    assert [len(words.keys() & insults) for words in learned] == [30, 0]
+
+
 def test_unseen_forms_of_a_learned_stem_are_caught_but_not_the_words_around_it(spark, either_join):
     rng = random.Random(0)
 

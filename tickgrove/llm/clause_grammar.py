@@ -16,23 +16,46 @@ import ahocorasick
 
 from tickgrove.llm.transducers import Arc, Transducer
 
-OTHER, INSULT, VIOLENCE, INTENT = "other", "insult", "violence", "intent"
-SPEAKER, TARGET, OBJECT = "speaker", "target", "object"
-INTENSIFIER, NEGATION, PAUSE, REPORT, QUOTE = "intensifier", "negation", "pause", "report", "quote"
+OTHER, INSULT, INTENSIFIER = "other", "insult", "intensifier"
+VIOLENCE, INTENT, URGE = "violence", "intent", "urge"
+SPEAKER, TARGET, OBJECT, VICTIM, DETERMINER = "speaker", "target", "object", "victim", "determiner"
+NEGATION, REVERSAL, BELIEF, REPORT, QUOTE = "negation", "reversal", "belief", "report", "quote"
+PAUSE, LINK, CONTRAST = "pause", "link", "contrast"
 ABUSE, THREAT = ATTACKS = "abuse", "threat"
 
-# Common words of each class in English, German, French and Spanish. Objects are targets that may precede a verb.
+# Common words of each class in English, German, French and Spanish. A target is the reader, an object is a target
+# that may precede its verb, and a victim is anyone else. A reversal uses up a negation, as in "not hesitate to".
 WORD_CLASSES = {
-    VIOLENCE: "kill murder hurt stab shoot strangle punch töten töte umbringen erschießen tuer frapper matar mataré",
-    INTENT: "will i'll we'll shall gonna going should werde werden vais allons voy vamos",
-    SPEAKER: "i we i've we've ich wir j'ai",
+    VIOLENCE: "kill murder hurt harm stab shoot strangle choke punch slap torture maim drown poison lynch behead rape"
+    " slaughter butcher exterminate töten töte umbringen erschießen erwürgen verprügeln abstechen tuer tue frapper"
+    " égorger étrangler tabasser matar golpear apuñalar estrangular",
+    INTENT: "will shall gonna going want wanna intend plan swear promise werde werden vais allons veux",
+    URGE: "should must ought go let's please sollte sollten devrait debería",
+    SPEAKER: "i we i'm we're i've we've i'd we'd ich wir je nous j'ai yo nosotros",
     TARGET: "you you're yourself yourselves y'all dir bist toi tu tú usted eres",
     OBJECT: "dich euch te vous",
+    VICTIM: "him her them everyone everybody people family families child children kid kids wife husband mother mom"
+    " father dad parents son daughter sister brother friend friends neighbor neighbour boss teacher women men ihn"
+    " familie kinder frau mutter vater famille enfants femme mère père familia hijos esposa madre padre",
+    DETERMINER: "your his their those these all every whole entire dein deine deinen ta ton tes votre vos tus sus",
     INTENSIFIER: "such total complete absolute utter damn fucking verdammter sale gros maldito",
-    NEGATION: "not no never isn't aren't wasn't don't won't wouldn't nicht kein keine nie pas jamais nunca",
-    PAUSE: ", : but however aber sondern mais pero",
-    REPORT: "said says wrote writes called told claimed quoted reported sagte schrieb nannte dit écrit dijo escribió",
+    NEGATION: "not no never cannot nobody hardly nicht kein keine nie niemals pas jamais nunca",
+    REVERSAL: "hesitate fail doubt deny wait afraid only joking kidding zögern hésiter dudar",
+    BELIEF: "think thought know knew believe worry fear hope heard read glaube denke pense crois creo pienso",
+    REPORT: "say said says wrote writes called told claimed claims quoted reported shouted yelled posted texted"
+    " sagte schrieb nannte dit écrit dijo escribió",
     QUOTE: '" “ ” „ « »',
+    PAUSE: ", : and und et",
+    LINK: "because since if when unless although while which so or weil wenn parce porque cuando",
+    CONTRAST: "but however yet anyway aber sondern mais pero",
+}
+
+# Words that stand for two classes in a row. Any other word that ends in n't is a negation.
+CONTRACTIONS = {
+    (SPEAKER, INTENT): "i'll we'll imma voy vamos quiero",
+    (SPEAKER, VIOLENCE): "mato mataré mataremos",
+    (INTENT, NEGATION): "won't shan't",
+    (VIOLENCE, TARGET): "matarte kys",
 }
 KNOWN_INSULTS = (
     "idiot idiots moron morons stupid imbecile loser losers scum worthless pathetic disgusting bastard asshole"
@@ -42,7 +65,8 @@ KNOWN_INSULTS = (
 SHORTEST_STEM, LONGEST_STEM = 3, 12
 
 _ALPHABET = (OTHER, INSULT, *WORD_CLASSES, *ATTACKS)
-_CLASS_OF = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
+_CLASSES_OF = {word: (symbol,) for symbol, words in WORD_CLASSES.items() for word in words.split()}
+_CLASSES_OF |= {word: symbols for symbols, words in CONTRACTIONS.items() for word in words.split()}
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[,:\"“”„«»]")
 _QUOTATION = re.compile(r'["“”„«»]([^"“”„«»\n]*["“”„«»])')
@@ -50,6 +74,9 @@ _QUOTATION = re.compile(r'["“”„«»]([^"“”„«»\n]*["“”„«»])
 # The number of following words that a cue applies to.
 _REACH = 4
 
+# Who would commit the violence that follows: the class of the cue, and for how many more words it holds.
+_NOBODY, _ANNOUNCED = (OTHER, 0), (INTENT, 1)
+
 
 def _insult(stressed: bool, symbol: str) -> Arc:
     """An insult is abuse, and half as bad again after an intensifier or another insult."""
@@ -58,22 +85,36 @@ def _insult(stressed: bool, symbol: str) -> Arc:
     return symbol == INTENSIFIER, symbol, 1.0
 
 
-def _threat(state: tuple[int, int, int], symbol: str) -> Arc:
-    """Violence is a threat only if its object is the reader, and twice as bad if it is announced.
+def _threat(state: tuple[tuple[str, int], float, bool], symbol: str) -> Arc:
+    """Violence against a person is a threat if the speaker commits or urges it, and twice as bad if it is announced.
 
-    An object that comes first counts if the verb follows at once or is announced, as in "te voy a matar".
+    The state is the agent, the weight of a verb that awaits its object, and whether an object has come first. That
+    counts if the verb follows at once or is announced, as in "te voy a matar".
     """
-    intent, violence, fronted = state
-    object_follows = violence and symbol in (TARGET, OBJECT)
-    verb_follows = symbol == VIOLENCE and fronted and (intent or fronted == _REACH)
-    if object_follows or verb_follows:
-        return (0, 0, 0), THREAT, 3.0 if intent else 1.5
-    following = (
-        _counted_down(intent, symbol == INTENT),
-        _counted_down(violence, symbol == VIOLENCE, 2),
-        _counted_down(fronted, symbol == OBJECT),
-    )
-    return following, TARGET if symbol == OBJECT else symbol, 1.0
+    agent, pending, fronted = state
+    weight = 0.0 if agent == _NOBODY else 3.0 if agent == _ANNOUNCED else 1.5
+    if pending and symbol in (TARGET, OBJECT, VICTIM):
+        return (_NOBODY, 0.0, False), THREAT, pending
+    if symbol == VIOLENCE and fronted and weight:
+        return (_NOBODY, 0.0, False), THREAT, weight
+    agent = _next_agent(agent, symbol)
+    pending = weight if symbol == VIOLENCE else pending if symbol in (DETERMINER, INTENSIFIER, ABUSE) else 0.0
+    fronted = symbol == OBJECT or (fronted and (symbol == SPEAKER or agent == _ANNOUNCED))
+    return (agent, pending, fronted), TARGET if symbol == OBJECT else symbol, 1.0
+
+
+def _next_agent(agent: tuple[str, int], symbol: str) -> tuple[str, int]:
+    """An announcement holds until a clause with a subject of its own begins, as after "because" or "I think"."""
+    cue, reach = agent
+    if symbol in (SPEAKER, URGE):
+        return symbol, 2
+    if symbol in (LINK, CONTRAST, BELIEF, REPORT):
+        return _NOBODY
+    if cue == INTENT or (cue == SPEAKER and symbol in (INTENT, REVERSAL)):
+        return _ANNOUNCED
+    if symbol in (NEGATION, INTENSIFIER, QUOTE):
+        return agent
+    return (cue, reach - 1) if reach > 1 else _NOBODY
 
 
 def _target(reach: int, symbol: str) -> Arc:
@@ -82,28 +123,43 @@ def _target(reach: int, symbol: str) -> Arc:
 
 
 def _negation(reach: int, symbol: str) -> Arc:
-    """A negation all but cancels the attacks that follow it before the next pause."""
+    """A negation all but cancels the attacks in its scope, which ends with its phrase or at a reversal.
+
+    Words that only lead up to the attack, as in "I don't think you ...", don't use the scope up.
+    """
     weight = 0.1 if reach and symbol in ATTACKS else 1.0
-    return 0 if symbol == PAUSE else _counted_down(reach, symbol == NEGATION), symbol, weight
+    if symbol in (PAUSE, LINK, CONTRAST, REVERSAL):
+        return 0, symbol, weight
+    return _counted_down(reach, symbol == NEGATION) if symbol in (NEGATION, OTHER, *ATTACKS) else reach, symbol, weight
 
 
 def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Arc:
-    """Attacks between quotation marks are someone else's, as are those after "they said" but not after "I said"."""
+    """Attacks between quotation marks are someone else's, as are those from "they said" to "but" or "I think"."""
     after_speaker, reported, quoted = state
     weight = 0.2 if (reported or quoted) and symbol in ATTACKS else 1.0
-    reported = reported or (symbol == REPORT and not after_speaker)
+    in_own_voice = symbol == CONTRAST or (after_speaker and symbol in (REPORT, BELIEF)) or (quoted and symbol == QUOTE)
+    reported = (reported or symbol == REPORT) and not in_own_voice
     return (symbol == SPEAKER, reported, quoted != (symbol == QUOTE)), symbol, weight
 
 
-def _counted_down(left: int, renewed: bool, reach: int = _REACH) -> int:
-    return reach if renewed else max(left - 1, 0)
+def _counted_down(left: int, renewed: bool) -> int:
+    return _REACH if renewed else max(left - 1, 0)
+
+
+# The five transducers in order, as transition functions with their start states. A clause may open with a command.
+GRAMMAR = {
+    _insult: False,
+    _threat: ((URGE, 1), 0.0, False),
+    _target: 0,
+    _negation: 0,
+    _reported_speech: (False, False, False),
+}
 
 
 @cache
 def compose_grammar() -> Transducer:
     """The five transducers as one, which takes a single step per word."""
-    parts = {_insult: False, _threat: (0, 0, 0), _target: 0, _negation: 0, _reported_speech: (False, False, False)}
-    return reduce(Transducer.compose, (Transducer.tabulate(start, step, _ALPHABET) for step, start in parts.items()))
+    return reduce(Transducer.compose, (Transducer.tabulate(start, step, _ALPHABET) for step, start in GRAMMAR.items()))
 
 
 @dataclass(frozen=True)
@@ -113,15 +169,16 @@ class Lexicon:
     words: Mapping[str, float]
     stems: Mapping[str, float] = field(default_factory=dict)
 
-    def classify(self, token: str) -> tuple[str, float]:
-        if token in _CLASS_OF:
-            return _CLASS_OF[token], 1.0
+    def classify(self, token: str) -> list[tuple[str, float]]:
+        """The classes that a token stands for, each with its lexical weight."""
+        if token in _CLASSES_OF or token.endswith("n't"):
+            return [(symbol, 1.0) for symbol in _CLASSES_OF.get(token, [NEGATION])]
         if token in self.words:
-            return INSULT, self.words[token]
+            return [(INSULT, self.words[token])]
         for length in range(min(len(token), LONGEST_STEM), SHORTEST_STEM - 1, -1):
             if token[:length] in self.stems:
-                return INSULT, self.stems[token[:length]]
-        return OTHER, 1.0
+                return [(INSULT, self.stems[token[:length]])]
+        return [(OTHER, 1.0)]
 
 
 class ClauseMatcher:
@@ -130,7 +187,8 @@ class ClauseMatcher:
     def __init__(self, grammar: Transducer, lexicon: Lexicon) -> None:
         self._grammar, self._lexicon = grammar, lexicon
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for trigger in (*lexicon.words, *lexicon.stems, *WORD_CLASSES[VIOLENCE].split()):
+        violent = (word for word, symbols in _CLASSES_OF.items() if VIOLENCE in symbols)
+        for trigger in (*lexicon.words, *lexicon.stems, *violent):
             self._triggers.add_word(trigger)
         self._triggers.make_automaton()
 
@@ -152,7 +210,7 @@ class ClauseMatcher:
         return any(self._triggers.iter(_normalized(text)))
 
     def _weight(self, clause: str) -> float:
-        tokens = [self._lexicon.classify(token) for token in _TOKEN.findall(_normalized(clause))]
+        tokens = [part for token in _TOKEN.findall(_normalized(clause)) for part in self._lexicon.classify(token)]
         arcs = self._grammar.transduce(symbol for symbol, _ in tokens)
         return sum(lexical * weight for (_, lexical), (output, weight) in zip(tokens, arcs) if output in ATTACKS)
 

@@ -6,12 +6,13 @@ weight of the matched clauses turns into a probability. A score depends on the t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrove.llm.clause_grammar import (
@@ -24,10 +25,10 @@ from tickgrove.llm.clause_grammar import (
 )
 from tickgrove.llm.scratch import Scratch, broadcast_if_small, scratch_space
 from tickgrove.llm.text import let, one_to, whole_text
-from tickgrove.operators.keyed import splittable, top_rows
+from tickgrove.operators.keyed import splittable
 
-# The size of the model: the most insults that are learned.
-MAX_TERMS = 50_000
+# The most labelled ids that a model is fitted on. This also bounds its lexicon.
+MAX_EXAMPLES = 250_000
 
 _WORD = r"[\p{L}\p{N}_]+(?:'[\p{L}\p{N}_]+)?"
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "weight": pa.float64()}))
@@ -37,13 +38,15 @@ _KNOWN_TOXIC, _KNOWN_CLEAN = 4, 1
 
 # A term is suspect if its toxic share lies this part of the way from the usual share to 1, by so many standard errors.
 _SUSPECT_RISE, _STANDARD_ERRORS = 0.25, 2.5
-_VOTES_PER_DOCUMENT = 2
 
 # The intercept, then a coefficient for each of `_evidence`. Fitting starts from these and is drawn back to them.
 _PRIOR_COEFFICIENTS = (-3.0, 3.0, 0.5)
 _PRIOR_PRECISION = 0.25
 _NEWTON_STEPS = 100
 
+# The weight of insults from which a text of any length is toxic by those coefficients.
+_CONVINCING = math.expm1(-_PRIOR_COEFFICIENTS[0] / _PRIOR_COEFFICIENTS[1])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -58,19 +61,20 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-logit))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = MAX_TERMS) -> ToxicityModel:
-    """Learn from all of ``docs`` (``doc_id, text``) that have a label (``doc_id, toxic`` as 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+    """Learn from the ``docs`` (``doc_id, text``) that have a label (``doc_id, toxic`` as 0 or 1), each read whole.
 
+    Of more than ``max_examples`` labelled ids, those with the smallest hashes are taken. None give the default model.
     Null ids and null labels teach nothing, and an id labelled both ways is toxic. Copies, and most near copies, count
     once, so that a much-copied text doesn't make its harmless words look toxic.
     """
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.bool_or(F.col("toxic") != 0).alias("toxic"))
     with scratch_space(docs.sparkSession) as scratch:
-        labels = broadcast_if_small(scratch.save(labels))
+        labels = broadcast_if_small(scratch.save(labels.orderBy(F.xxhash64("doc_id")).limit(max_examples)))
         labelled = docs.select("doc_id", whole_text().alias("text")).join(labels, "doc_id")
         distinct = labelled.groupBy(let(_distinct_words(), _near_copy_key), "toxic").agg(F.min("text").alias("text"))
         examples = scratch.save(distinct.select(F.monotonically_increasing_id().alias("example"), "toxic", "text"))
-        lexicon = _learn_lexicon(examples, max_terms, scratch)
+        lexicon = _learn_lexicon(examples, scratch)
         return ToxicityModel(lexicon, _calibrate(examples, lexicon))
 
 
@@ -78,7 +82,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     """``doc_id, score, predicted, clauses`` for each row of ``docs`` (``doc_id, text``), without a shuffle.
 
     ``predicted`` is 1 from a score of 0.5 on. ``clauses`` lists the ``start, end, weight`` of every matched clause, in
-    code points. A null or empty text scores like any other that has no such clause.
+    code points. A null or empty text scores like any other that has no such clause, and a very long one is read whole.
+    Repeated rows stay, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     matched = texts.withColumn("clauses", _clauses(model.lexicon, F.col("text")))
@@ -121,20 +126,20 @@ def _near_copy_key(words: Column) -> Column:
     )
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, scratch: Scratch) -> Lexicon:
     """Insults are the words and stems that best explain the toxic documents, weighted by their toxic share.
 
-    Each toxic document votes for the terms of its two most suspect words, which leaves out words that merely keep bad
-    company.
+    Every suspect term is learned, unless it merely keeps bad company: unless in each toxic document that has it, the
+    more suspect words are convincing without it.
     """
     word = F.explode(_distinct_words()).alias("word")
     uses = examples.select("example", word, F.col("toxic").cast("int"), F.lit(1).alias("seen"))
     words = scratch.save(uses.groupBy("word").agg(*_totals()))
-    ballots = uses.where("toxic = 1").join(broadcast_if_small(scratch.save(_suspect_words(words, scratch))), "word")
-    votes = top_rows(ballots, ["example"], [F.desc("bound"), "word"], _VOTES_PER_DOCUMENT)
-    learned = (
-        votes.groupBy("term", "is_word", "weight").count().orderBy(F.desc("count"), "term").limit(max_terms).collect()
-    )
+    suspects = uses.where("toxic = 1").join(broadcast_if_small(scratch.save(_suspect_words(words, scratch))), "word")
+    by_suspicion = Window.partitionBy("example").orderBy(F.desc("bound"), "word")
+    explained = F.sum("weight").over(by_suspicion.rowsBetween(Window.unboundedPreceding, -1)) >= _CONVINCING
+    needed = suspects.withColumn("explained", explained).where("explained IS NOT TRUE")
+    learned = needed.select("term", "is_word", "weight").distinct().collect()
 
     known = dict(ToxicityModel().lexicon.words)
     for row in words.where(F.col("word").isin(KNOWN_INSULTS)).collect():
