@@ -1,19 +1,21 @@
-"""From raw documents to packed training sequences: detoxify, deduplicate, decontaminate, redact and pack.
+"""From raw documents to the layout of packed sequences: detoxify, deduplicate, decontaminate, redact and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given. Null and empty texts pass every
-filter, and null ids are carried through.
+filter, null ids are carried through, very long texts are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrove.llm.decontamination import decontaminate
 from tickgrove.llm.jaccard_join import remove_near_copies
 from tickgrove.llm.queries import sequence_layout, training_labels
-from tickgrove.llm.scratch import write_table
+from tickgrove.llm.scratch import scratch_space, write_table
 from tickgrove.llm.secret_scan import REDACTED, redact_secrets
 from tickgrove.llm.tables import read_table
 from tickgrove.llm.toxicity import fit_toxicity, remove_toxic
@@ -59,9 +61,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next."""
-    folder, docs = new_shared_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next.
+
+    A copy of the texts is removed as soon as the next one is written, or the run fails, so no secret stays behind.
+    """
+    *filters, (_, last_stage) = STAGES
+    docs, result = read_table(spark, sf_dir, "documents"), new_shared_folder(spark, "corpus")
+    with ExitStack() as previous:
+        for _, stage in filters:
+            with ExitStack() as current:
+                docs = current.enter_context(scratch_space(spark)).save(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.push(current.pop_all())
+        write_table(last_stage(spark, docs, sf_dir), result)
+    return spark.read.parquet(result)
