@@ -70,7 +70,8 @@ def test_a_run_never_continues_into_the_next_text(spark):
 def test_very_long_loops_are_found_whole(spark):
     loop = prose("loop", 30_001, vocabulary=10**6)
     rows = find_runs(documents(spark, [(1, "ha " * 300_000), (2, f"{loop} " * 5)])).orderBy("doc_id").collect()
-    assert [(*row.runs, row.collapsed) for row in rows] == [((0, 300_000, 1), "ha "), ((0, 150_005, 30_001), f"{loop} ")]
+    assert [row.runs for row in rows] == [[(0, 300_000, 1)], [(0, 150_005, 30_001)]]
+    assert [row.collapsed for row in rows] == ["ha ", f"{loop} "]
 
 
 def test_collapsing_changes_nothing_else(spark):

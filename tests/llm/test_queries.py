@@ -16,10 +16,13 @@ from tests.llm.test_jaccard_join import plain_components
 from tests.llm.test_packing import checked_fills, plain_best_fit
 from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_token_counts import whole_ids
+from tests.llm.test_toxicity import plain_score
 from tests.made_up import frame
 from tickgrove.llm import queries, queries_sql
-from tickgrove.llm.tables import TABLES
+from tickgrove.llm.tables import TABLES, read_table
 from tickgrove.llm.tokenizer import pack_ids
+from tickgrove.llm.toxicity import fit_toxicity
+from tickgrove.session import checkpoint_root
 
 QUERIES = [
     queries.archived_pages,
@@ -31,6 +34,7 @@ QUERIES = [
     queries.secret_findings,
     queries.quality_verdicts,
     queries.packed_sequences,
+    queries.training_sequences,
     queries.toxicity_scores,
     queries.near_duplicate_embeddings,
     corpus_pipeline.run,
@@ -110,6 +114,25 @@ def test_packed_sequences(spark, sample_dir, texts):
     assert sorted(checked_fills(pieces, 1024)) == plain_best_fit([row.length for row in pieces], 1024)
 
 
+def test_training_sequences_hold_the_ids_of_every_document(spark, sample_dir, texts):
+    found, expected = [], []
+    for row in queries.training_sequences(spark, sample_dir).collect():
+        cuts = [4 * offset for offset in row.offsets] + [len(row.ids)]
+        found += [(doc_id, row.ids[start:end]) for doc_id, start, end in zip(row.doc_ids, cuts, cuts[1:])]
+    for doc_id, text in texts.items():
+        ids = whole_ids(queries.PACKING_TOKENIZER, text) + [2]
+        expected += [(doc_id, pack_ids(ids[max(end - 1024, 0) : end])) for end in range(len(ids), 0, -1024)]
+    assert multiset(found) == multiset(expected)
+
+
+def test_toxicity_scores_equal_those_of_a_plain_interpreter(spark, larger_dir):
+    docs = read_table(spark, larger_dir, "documents")
+    model = fit_toxicity(docs, queries.training_labels(spark, larger_dir))
+    rows = queries.toxicity_scores(spark, larger_dir).join(docs.where(~docs.text.rlike('["“”„«»]')), "doc_id").collect()
+    assert sum(row.predicted for row in rows) > 20
+    assert [row.score for row in rows] == pytest.approx([plain_score(row.text, model) for row in rows])
+
+
 def test_toxicity_is_predicted_for_held_out_documents(spark, larger_dir):
     labelled = queries.toxicity_scores(spark, larger_dir).join(
         spark.read.parquet(f"{larger_dir}/labels.parquet"), "doc_id"
@@ -141,3 +164,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert multiset(docs) == multiset(documents(spark, expected, schema))
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert multiset(pieces.where("piece = 0").select("doc_id")) == multiset(docs.select("doc_id"))
+
+
+def test_the_pipeline_leaves_no_text_behind(spark, tmp_path):
+    # The password is made up for the test.
+    folder = write_tables(spark, tmp_path, documents=[(1, f"{prose('secret', 30)} password=madeup123")])
+    shared = Path(checkpoint_root(spark))
+    before = set(shared.rglob("*"))
+    assert corpus_pipeline.run(spark, folder).count() == 1
+    for path in filter(Path.is_file, set(shared.rglob("*")) - before):
+        content = pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes()
+        assert "madeup123" not in str(content)

@@ -78,7 +78,8 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
     )
     with scratch_space(embeddings.sparkSession) as scratch:
         size = embeddings.count()
-        family = HashFamily.sized(size / search.bucket_rows, search.probes, search.threshold, search.recall, search.seed)
+        buckets = size / search.bucket_rows
+        family = HashFamily.sized(buckets, search.probes, search.threshold, search.recall, search.seed)
         index = scratch.save(_indexed(distinct, family, _clique_centres(rows, size, search), search))
         crowded = broadcast_if_small(scratch.save(_crowded_buckets(index, family, search.block_rows)))
         # One table at a time, so that only one shuffle of the vectors is ever on disk.

@@ -55,7 +55,7 @@ def judge_by_host(docs: DataFrame, host: str = "source", rules: QualityRules = Q
 
     A document is kept unless it is too short or too repetitive (``base_failed``) or its host is blocked. A null or
     empty text has no words and fails. Documents with a null host are judged alone and have no host rate. Repeated
-    rows each count against their host.
+    rows each count against their host. A very long text is measured whole, and an empty table gives no rows.
     """
     signals = materialize(text_signals(docs, host))
     verdicts = materialize(host_verdicts(signals, rules).select("host", "host_failure_rate", "host_blocked"))

@@ -65,7 +65,8 @@ class Similarity:
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id, component_size`` for each row of ``docs`` (``doc_id, text``).
 
-    ``component_id`` is the smallest id that links lead to, the row's own included; it is null only if all are.
+    ``component_id`` is the smallest id that links lead to, the row's own included; it is null only if all are. Very
+    long texts are compared whole, and an empty table gives no rows.
     """
     with scratch_space(docs.sparkSession) as scratch:
         rows = _Product(docs, similarity, scratch).components()

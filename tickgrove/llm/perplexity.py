@@ -47,7 +47,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text, where a token's probability is its predictive probability
     averaged over the model's samples. ``base_score`` is the same under add-one unigram counts, for comparison.
-    ``n_known`` counts the tokens that the model has seen. A null or empty text is one token, its end.
+    ``n_known`` counts the tokens that the model has seen. A null or empty text is one token, its end. A very long text
+    is scored whole, and an empty table gives no rows.
     """
     codebook = Codebook(model.words, model.settings.frequent_words)
     dealer = Dealer(_TOKENS, model.shards, model.settings.fan_out)

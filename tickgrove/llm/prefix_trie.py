@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickgrove.llm.scratch import scratch_space
 from tickgrove.llm.text import WORD, content_digest, whole_text
+from tickgrove.operators.features import whole
 from tickgrove.operators.keyed import splittable
 from tickgrove.session import task_count
 
@@ -100,11 +101,11 @@ def _with_running(rows: DataFrame, section: Column, order: Sequence[str], **tota
 
     def around(keys: list[str], by: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*keys).orderBy(*by)
-        frames = {"before": -1, "total": Window.unboundedFollowing}
+        frames = {"before": window.rowsBetween(Window.unboundedPreceding, -1), "total": whole(window)}
         return {
-            f"{name}_{extent}": F.coalesce(total.of(name).over(window.rowsBetween(Window.unboundedPreceding, end)), zero)
+            f"{name}_{extent}": F.coalesce(total.of(name).over(frame), zero)
             for name, total in totals.items()
-            for extent, end in frames.items()
+            for extent, frame in frames.items()
         }
 
     zero, keys, rows = F.lit(0), ["conv_id", "section"], rows.withColumn("section", section)
@@ -115,8 +116,8 @@ def _with_running(rows: DataFrame, section: Column, order: Sequence[str], **tota
     joined = rows.withColumns(around(keys, order)).join(long, keys, "left")
     for name, total in totals.items():
         before = total.combine(F.col(f"{name}_before"), F.coalesce(f"outer.{name}_before", zero))
-        whole = F.coalesce(f"outer.{name}_total", f"{name}_total")
-        joined = joined.withColumns({f"{name}_before": before, f"{name}_total": whole})
+        overall = F.coalesce(f"outer.{name}_total", f"{name}_total")
+        joined = joined.withColumns({f"{name}_before": before, f"{name}_total": overall})
     return joined.drop("section", "outer")
 
 

@@ -97,7 +97,7 @@ def scan_secrets(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
 
     A row is one version of a file: a ``text`` and whatever identifies it, such as a path and a commit, or a
     ``doc_id``. Those columns pass through unchanged, nulls and repeats included; only an earlier ``findings`` is
-    replaced. A null or empty text has no findings.
+    replaced. A null or empty text has no findings. A very long text is scanned whole, and an empty table gives no rows.
     """
     ledger = BlobLedger(versions.sparkSession, ledger_path, rules)
     ledger.scan(versions)

@@ -52,7 +52,8 @@ def count_tokens(
 
     ``n_tokens`` is what the ``tokenizers`` file gives for the whole text, without added special tokens. The chunks of
     a long document are spread over the cluster. If any of its seams has no stable boundary, the document is cut again
-    with overlaps eight times as wide, until it aligns or is a single chunk. Null and empty texts have no tokens.
+    with overlaps eight times as wide, until it aligns or is a single chunk. Null and empty texts have no tokens. An
+    empty table gives no rows.
     """
     if chunk_chars < 1 or overlap_chars < 1:
         raise ValueError("Chunks and overlaps need at least one character.")

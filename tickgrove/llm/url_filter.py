@@ -35,7 +35,8 @@ def judge_urls(
     list of more than ``rules_per_pass`` rules is applied in several passes, with the same result.
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. A rule without a host is ignored,
-    a null path fits every path, any verdict but ``block`` allows, and a rule that is listed both ways blocks.
+    a null path fits every path, any verdict but ``block`` allows, and a rule that is listed both ways blocks. A URL of
+    any length is judged whole, and an empty table of pages gives no rows.
     """
     judged = pages.select(
         "page_id",

@@ -35,7 +35,8 @@ class WarcArchive:
         """Add a record for each row of ``pages`` (``page_id, url, html``), dated ``captured_at`` in ISO 8601.
 
         Null HTML is an empty payload and a null URL is ``about:blank``. Repeated rows are separate records. Which
-        pages are responses and which are revisits is decided among these pages, by `page_headers`.
+        pages are responses and which are revisits is decided among these pages, by `page_headers`. A very long page is
+        stored whole, and an empty table adds nothing.
         """
         self._add_payloads(pages.select(page_payload().alias("payload")))
         with scratch_space(self._spark) as scratch:
