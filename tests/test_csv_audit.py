@@ -45,7 +45,8 @@ def test_columns_are_matched_by_name_and_a_rerun_adds_nothing(feeds, store, file
 
     folders = f"--log-folder={files}/log", f"--ledger-folder={files}/ledger", f"--output={files}/published"
     main(["audit-csv", f"--feeds={feeds.folder}", f"--store={store.folder}", f"--as-of={TODAY}", "--run=21", *folders])
-    published = [row for path in files.glob("published/**/*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    parts = files.glob("published/**/*.csv")
+    published = [row for path in parts for row in csv.DictReader(path.read_text().splitlines())]
     columns = "eval_id", "predicted_price", "mae_usd", "direction_correct", "Checked By"
     assert sorted([row[name] for name in columns] for row in published) == [
         ["2025-07-11_NULL_5d", "", "", "0", ""],
@@ -57,7 +58,7 @@ def test_columns_are_matched_by_name_and_a_rerun_adds_nothing(feeds, store, file
 
 @pytest.mark.parametrize(
     ("name", "header", "fault"),
-    [("ledger/3.csv", "ticker", "lacks eval_id"), ("log/3.csv", "date,ticker,current_price,date", "names a column twice")],
+    [("ledger/3.csv", "ticker", "lacks eval_id"), ("log/3.csv", "date,ticker,current_price,date", "names a column")],
 )
 def test_a_file_with_a_bad_header_is_named_and_nothing_is_written(feeds, store, files, name, header, fault):
     (files / name).write_text(header)

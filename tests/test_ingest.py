@@ -72,7 +72,7 @@ def test_one_tickers_responses_neither_rewrite_nor_shuffle_the_other_buckets(mak
     bars = bar_load(deliveries.read("price_bars"))
     first = store.bars.append(bars, "history")
     history = files_under(first.path)
-    for night in range(16):
+    for night in range(18):
         last = store.bars.append(bars.where("ticker = 'T'"), f"night-{night}")
 
     touched = last.live[-1].group

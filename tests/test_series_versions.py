@@ -82,13 +82,15 @@ def test_a_night_writes_only_the_series_that_changed(spark, make_feeds, store, p
     deliver(feeds, 14, "UNLISTED", {TODAY: 9}, 2)
     add_rows(feeds.folder, "price_bars", [bar("LATE", YESTERDAY, 5, fetch_id=4)])
     tonight = [*tickers[:-1], "FAILING"]
-    (scan,) = pushed(plan_of(unseen_deliveries(feeds, store, only(spark, tonight), feeds.read("fetch_log"))), "price_bars")
+    unseen = unseen_deliveries(feeds, store, only(spark, tonight), feeds.read("fetch_log"))
+    (scan,) = pushed(plan_of(unseen), "price_bars")
     assert "Or(GreaterThanOrEqual(fetch_id,11),GreaterThan(bar_id," in scan
     run_ingest(feeds, store, single_watchlist(spark, ",".join(tonight)), TODAY, 2)
 
     assert last_written(store) == {"MOVED", "LATE", "VIX"}
     changes = version_history(store).where("version_no = 2")
-    assert sorted(changes.select("kind", "symbol", "fetch_id", "bar_count", "added", "removed", "restated").collect()) == [
+    columns = "kind", "symbol", "fetch_id", "bar_count", "added", "removed", "restated"
+    assert sorted(changes.select(*columns).collect()) == [
         ("macro", "SP500", None, 1, 0, 1, 0),
         ("macro", "VIX", None, 1, 0, 1, 0),
         ("ticker", "CARRIED", 2, 1, 0, 1, 0),
@@ -107,7 +109,9 @@ def test_a_night_writes_only_the_series_that_changed(spark, make_feeds, store, p
     assert_same_rows(read_numbered_version(store, 1), first_version)
 
 
-def test_missed_nights_publish_once_across_stops_and_failed_ones_write_nothing(spark, make_feeds, store, stop_before_commit):
+def test_missed_nights_publish_once_across_stops_and_failed_ones_write_nothing(
+    spark, make_feeds, store, stop_before_commit
+):
     nights = [dict(run_seq=run, run_date=day, started_at=midnight(day)) for run, day in enumerate(weekdays(4), 1)]
     feeds, watchlist = make_feeds(nightly_runs=nights[:3]), single_watchlist(spark, "A")
     deliver(feeds, 1, "A", {EARLIER: 1}, 1)
@@ -141,7 +145,8 @@ def wide(spark, tmp_path_factory):
 
 def test_features_and_labels_come_out_of_the_store_without_a_shuffle(wide, plan_of, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
-    node, above_bars = split_rows(feature_matrix(stored_market(*wide, FIVE_YEARS)))._jdf.queryExecution().executedPlan(), []
+    rows = split_rows(feature_matrix(stored_market(*wide, FIVE_YEARS)))
+    node, above_bars = rows._jdf.queryExecution().executedPlan(), []
     while node.children().nonEmpty():
         above_bars.append(node.nodeName())
         node = node.children().head()
@@ -149,7 +154,7 @@ def test_features_and_labels_come_out_of_the_store_without_a_shuffle(wide, plan_
 
 
 @pytest.mark.parametrize(
-    ("tickers", "condition"), [(["AB"], "EqualTo(ticker,AB)"), (MANY[:250], "LessThanOrEqual(ticker,JP)")], ids=["1", "250"]
+    ("tickers", "condition"), [(["AB"], "EqualTo(ticker,AB)"), (MANY[:250], "LessThanOrEqual(ticker,JP)")]
 )
 def test_any_list_reaches_the_scans_of_ingest_and_training(spark, wide, store, plan_of, tickers, condition):
     feeds, wanted = wide[0], only(spark, tickers)

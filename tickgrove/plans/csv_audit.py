@@ -48,5 +48,6 @@ def run_csv_audit(
         if store.rejected_lines.append_any(rejected, f"{name}-{target}"):
             log.warning("Some lines of the %s were set aside in %s.", target, store.rejected_lines.path)
 
-    entries = files["forecast_log"].where("reason IS NULL").selectExpr("line_no AS log_id", "file_no AS run_seq", *LOG_CSV)
+    good = files["forecast_log"].where("reason IS NULL")
+    entries = good.selectExpr("line_no AS log_id", "file_no AS run_seq", *LOG_CSV)
     return audit_log(feeds, store, entries.withColumnRenamed("date", "prediction_date"), as_of, run_seq, name)

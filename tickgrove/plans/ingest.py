@@ -100,8 +100,9 @@ def repack_series(store: Store, min_share: float = 0.5) -> list[int]:
     series = store.series
     coverage, live = series.coverage(), [write.number for write in series.last().live] if series.version() else []
     in_use = coverage.groupBy("write_no").agg(F.sum("bar_count").alias("in_use"))
-    sizes = series.all_written().where(F.col("write_no").isin(live)).groupBy("write_no").count().join(in_use, "write_no")
-    sparse = sorted(sizes.where(F.col("in_use") < min_share * F.col("count")).agg(F.collect_set("write_no")).first()[0])
+    sizes = series.all_written().where(F.col("write_no").isin(live)).groupBy("write_no").count()
+    mostly_unused = sizes.join(in_use, "write_no").where(F.col("in_use") < min_share * F.col("count"))
+    sparse = sorted(mostly_unused.agg(F.collect_set("write_no")).first()[0])
     if sparse:
         moves = F.col("write_no").isin(sparse)
 
@@ -241,8 +242,10 @@ def _with_marks(plan: DataFrame, requests: DataFrame) -> DataFrame:
     return plan.withColumns(dict(zip(FEED_MARKS, highest)))
 
 
-def _refresh_series(feeds: Feeds, store: Store, only: TickerFilter, plan: DataFrame, period: Period, run_seq: int) -> None:
-    """Cut the stale responses and the macro series anew, and write those that differ from what remains in the period."""
+def _refresh_series(
+    feeds: Feeds, store: Store, only: TickerFilter, plan: DataFrame, period: Period, run_seq: int
+) -> None:
+    """Cut the stale responses and the macro series anew, and write those that differ from what the store holds."""
     series = store.series
     remaining = DataFrame.unionByName(
         *(

@@ -31,8 +31,8 @@ def run_repair(
     """Store a new model, as version ``run_seq``, for every trainable ticker whose newest one is damaged.
 
     Returns the stored report: each damaged model with its ``fault``, its first such tree and the ``outcome``. That is
-    ``retrained``, ``superseded`` if it wasn't its ticker's newest, or ``unserved`` if the ticker has too little data and
-    is left without a usable model; an older version never stands in. Only the prices of these tickers are read.
+    ``retrained``, ``superseded`` if it wasn't its ticker's newest, or ``unserved`` if the ticker has too little data
+    and is left without a usable model; an older version never stands in. Only these tickers' prices are read.
     """
     begin_run(store, run_seq, as_of)
     name = run_name(run_seq)
@@ -49,7 +49,7 @@ def run_repair(
 
     report = store.model_repairs.read_written(name)
     if unserved := report.where("outcome = 'unserved'").count():
-        log.warning("Run %d left %d tickers without a usable model; see %s.", run_seq, unserved, store.model_repairs.path)
+        log.warning("%d tickers are left without a usable model; see %s.", unserved, store.model_repairs.path)
     return report
 
 

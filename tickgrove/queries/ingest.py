@@ -42,7 +42,7 @@ def ingest_price_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 
 def ingest_successive_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every night of the calendar into one store, and describe each version's series and what changed in them."""
+    """Ingest every night of the calendar into one store, and describe each version's series and their changes."""
     feeds, store = Feeds(spark, data_dir), new_store(spark)
     run_missed_ingests(feeds, store, feeds.read("watchlists"))
     series = "run_seq", "version_no", "kind", "symbol", "request_run_seq AS source_run_seq", "fetch_id"

@@ -55,7 +55,8 @@ def read_by_header(spark: SparkSession, path: str, columns: Mapping[str, DataTyp
         reason = reason.when(F.isnull(name) & (raw[name].isNotNull() | F.lit(name in keys)), f"bad {name}")
     extra = F.map_filter("named", lambda name, value: ~name.isin(*columns) & (value != ""))
     typed = named.withColumns({name: typed_field(raw[name], kind).try_cast(kind) for name, kind in columns.items()})
-    return typed.select("file_no", "file_path", "line_no", "line", *columns, extra.alias("extra"), reason.alias("reason"))
+    origin = "file_no", "file_path", "line_no", "line"
+    return typed.select(*origin, *columns, extra.alias("extra"), reason.alias("reason"))
 
 
 def csv_fields(line: Column) -> Column:
