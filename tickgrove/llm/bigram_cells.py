@@ -122,7 +122,7 @@ def to_cell(shard: int, kind: str, contexts: np.ndarray, words: np.ndarray, valu
     """A cell of pairs of codes, each with a value that is not negative."""
     codes = np.concatenate([contexts, words])
     is_rare = codes < 0
-    rare, places = np.unique(codes[is_rare], return_inverse=True)
+    places, rare = pd.factorize(codes[is_rare])
     codes[is_rare] = _FIRST_RARE + places
     least = int(values.min()) if len(values) else 0
     return dict(

@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ from tickgrove.llm.bigram_cells import (
     to_cell,
 )
 from tickgrove.llm.scratch import Scratch, scratch_space, write_table
-from tickgrove.llm.seating import draw_appetites, draw_tables
+from tickgrove.llm.seating import draw_appetites, draw_tables, stirling_table
 from tickgrove.llm.text import whole_text
 
 SLICE_BYTES = 2**22
@@ -46,7 +47,7 @@ SLICE_BYTES = 2**22
 SINGLE, REPEATED, SEATING = "single", "repeated", "seating"
 
 _MIN_SHARDS = 8
-_SWEPT_TOGETHER = 5
+_SWEPT_TOGETHER, _DRAWN_TOGETHER = 5, 8
 _SHARER = pa.struct({"word": pa.int64(), "as_context": pa.int64(), "as_dish": pa.int64()})
 _SWEPT = CELL.append(pa.field("sharers", pa.list_(_SHARER)))
 
@@ -219,21 +220,22 @@ def _reseat_contexts(
     """
     settings = seating.settings
 
-    def reseat(cell: dict, values_of: ValuesOf) -> tuple[dict, pa.Table]:
+    def reseat(cell: dict, values_of: ValuesOf, stirling: np.ndarray) -> tuple[dict, pa.Table]:
         contexts, dishes, customers = from_cell(cell)
         firsts = run_starts(contexts)
         occupied, parent = values_of(contexts[firsts])[:, 1], values_of(dishes)[:, 2]
         contexts, dishes = codebook.decode(contexts), codebook.decode(dishes)
         appetites = draw_appetites(occupied, settings.discount, settings.concentration, contexts[firsts], seed)
         rates = np.repeat(appetites, np.diff(firsts, append=len(contexts))) * parent
-        tables = draw_tables(customers, rates, settings.discount, pair_keys(contexts, dishes), seed)
+        tables = draw_tables(customers, rates, settings.discount, pair_keys(contexts, dishes), seed, stirling)
         shared = tables < customers
         sharers, none = (customers - tables)[shared], np.zeros(shared.sum(), np.int64)
         by_role = np.append(contexts[shared], dishes[shared]), np.append(sharers, none), np.append(none, sharers)
         return {**cell, "kind": SEATING, "rare": [], "data": pack(tables)}, pa.table(list(by_role), _SHARER.names)
 
     def reseat_all(group: pa.Table, values_of: ValuesOf) -> pa.Table:
-        seated, sharers = zip(*(reseat(cell, values_of) for cell in cells_of(group, REPEATED)))
+        stirling = stirling_table(settings.discount)
+        seated, sharers = zip(*(reseat(cell, values_of, stirling) for cell in cells_of(group, REPEATED)))
         per_word = pa.concat_tables(sharers).group_by("word", use_threads=False)
         sums = per_word.aggregate([("as_context", "sum"), ("as_dish", "sum")])
         sums = pa.StructArray.from_arrays([column.combine_chunks() for column in sums.columns], _SHARER.names)
@@ -255,9 +257,12 @@ def _reseat_parent(swept: DataFrame, before: _Seating, singles: int, seed: int,
     rate = appetite / (before.vocabulary + 1)
 
     @F.arrow_udf("long")
-    def parent_tables(words: pa.Array, customers: pa.Array) -> pa.Array:
-        rates = np.full(len(words), rate)
-        return pa.array(draw_tables(customers.to_numpy(), rates, settings.parent_discount, words.to_numpy(), seed))
+    def parent_tables(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        stirling = stirling_table(settings.parent_discount)
+        while several := list(islice(batches, _DRAWN_TOGETHER)):
+            words, customers = (pa.concat_arrays(column).to_numpy() for column in zip(*several))
+            rates = np.full(len(words), rate)
+            yield pa.array(draw_tables(customers, rates, settings.parent_discount, words, seed, stirling))
 
     def less(sharers: str) -> Column:
         return F.sum("count") - F.coalesce(F.sum(sharers), F.lit(0))

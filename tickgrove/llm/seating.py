@@ -21,7 +21,7 @@ from tickgrove.llm.stirling import integrated_log_stirling, log_stirling
 # Stirling numbers are looked up for this many customers and integrated for more. A draw is exact either way.
 TABULATED_CUSTOMERS = 512
 
-_INTEGRATED_TOGETHER = 256
+_INTEGRATED_TOGETHER = 512
 
 
 def draw_appetites(
@@ -41,15 +41,31 @@ def draw_appetites(
         ]
 
 
-def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, keys: np.ndarray, seed: int) -> np.ndarray:
+def stirling_table(discount: float) -> np.ndarray:
+    """What `draw_tables` looks up, by tables and then customers. A task that draws often makes it once."""
+    return np.ascontiguousarray(log_stirling(TABULATED_CUSTOMERS, discount).T)
+
+
+def draw_tables(
+    customers: np.ndarray,
+    rates: np.ndarray,
+    discount: float,
+    keys: np.ndarray,
+    seed: int,
+    stirling: np.ndarray | None = None,
+) -> np.ndarray:
     """The number of tables for each dish, where a dish's rate is appetite times parent probability."""
     tables = np.ones(len(customers), np.int64)
-    stirling = log_stirling(TABULATED_CUSTOMERS, discount)
+    stirling = stirling_table(discount) if stirling is None else stirling
     for width in (2**power for power in range(1, TABULATED_CUSTOMERS.bit_length())):
         dishes = np.flatnonzero((customers > width // 2) & (customers <= width))
-        logits = stirling[customers[dishes], 1 : width + 1] + np.outer(np.log(rates[dishes]), np.arange(width))
-        cumulative = np.exp(logits - logits.max(axis=1, keepdims=True)).cumsum(axis=1)
-        tables[dishes] += (cumulative < cumulative[:, -1:] * _uniform(keys[dishes], seed, 0)[:, None]).sum(axis=1)
+        weights = stirling[1 : width + 1].take(customers[dishes], axis=1)
+        weights += np.outer(np.arange(width), np.log(rates[dishes]))
+        weights -= weights.max(axis=0)
+        # Weights below e^-100 can't be drawn with 52 random bits, and the exponential is slow to underflow.
+        np.exp(np.maximum(weights, -100, out=weights), out=weights)
+        cumulative = np.cumsum(weights, axis=0, out=weights)
+        tables[dishes] += (cumulative < cumulative[-1] * _uniform(keys[dishes], seed, 0)).sum(axis=0)
     crowded = np.flatnonzero(customers > TABULATED_CUSTOMERS)
     for start in range(0, len(crowded), _INTEGRATED_TOGETHER):
         dishes = crowded[start : start + _INTEGRATED_TOGETHER]
@@ -109,8 +125,12 @@ def _draw_by_rejection(
         distance = np.floor(-np.log1p(-place * covered[piece]) / decay[piece])
         proposed = peak[piece] + np.where(slope[piece] > 0, -distance, distance)
         drawn[waiting] = np.clip(proposed, first[piece], last[piece])
-        envelope = height[1, waiting] + slope[piece] * (drawn[waiting] - middle[waiting])
-        waiting = waiting[np.log(verdict) > log_weight(drawn[waiting], waiting) - envelope]
+        offset = drawn[waiting] - middle[waiting]
+        needed = np.log(verdict) + slope[piece] * offset
+        # Between its ends a chord lies below the log weights, which accepts many proposals without an integral.
+        doubtful = (np.abs(offset) > spread[waiting]) | (needed > (slope[:2, waiting] * offset).min(axis=0))
+        waiting = waiting[doubtful]
+        waiting = waiting[needed[doubtful] > log_weight(drawn[waiting], waiting) - height[1, waiting]]
 
 
 def _uniform(keys: np.ndarray, seed: int, stream: int) -> np.ndarray:

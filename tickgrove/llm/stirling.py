@@ -1,7 +1,7 @@
 """Generalised Stirling numbers ``S(n, t)``: the weight of all ways to seat ``n`` customers at ``t`` tables.
 
-Small ones are tabulated by their recurrence. A single one of any size is a contour integral, which a few hundred
-nodes give to rounding error.
+Small ones are tabulated by their recurrence. A single one of any size is a contour integral, which about a
+hundred nodes give to nine digits or more.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def integrated_log_stirling(customers: np.ndarray, tables: np.ndarray, discount:
     ray = np.where(sum(log_factors(10 * left)).real < sum(log_factors(-10 * left.conj())).real, left, -left.conj())
 
     # The trapezoid rule after a double-exponential change of variable, up to where the integrand has vanished.
-    step = lean / 5
-    nodes = np.arange(-3.6, math.log(50 / math.sin(lean)), step)
+    step = lean / 4.5
+    nodes = np.arange(-3.2, math.log(35 / math.sin(lean)), step)
     shift = ray * np.exp(nodes - np.exp(-nodes))
     of_tables, of_customers = log_factors(shift)
     exponent = of_tables + of_customers
