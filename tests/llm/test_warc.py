@@ -79,6 +79,16 @@ def test_foreign_records_keep_their_exact_headers_and_add_no_known_payload(spark
     assert archive.payloads().count() == 1
 
 
+def test_a_named_batch_is_added_once_however_often_it_is_run(spark, tmp_path, stop_before_commit):
+    archive, pages = WarcArchive(spark, str(tmp_path)), documents(spark, PAGES[:4], SCHEMA)
+    stop_before_commit("headers")
+    with pytest.raises(InterruptedError):
+        archive.add_pages(pages, WHEN, batch=WHEN)
+    for _ in range(2):
+        archive.add_pages(pages, WHEN, batch=WHEN)
+    assert (archive.records().count(), archive.payloads().count()) == (4, 1)
+
+
 def test_a_payload_that_does_not_match_its_digest_fails_the_read(spark, tmp_path):
     archive = WarcArchive(spark, str(tmp_path))
     archive.add_pages(documents(spark, PAGES[:1], SCHEMA), WHEN)

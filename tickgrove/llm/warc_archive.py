@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickgrove.llm.scratch import scratch_space, write_table
+from tickgrove.llm.scratch import lean_settings, scratch_space, write_table
 from tickgrove.llm.text import content_digest
 from tickgrove.llm.warc_records import RECORD_END, REVISIT, describe_pages, header_field, page_headers, page_payload
 from tickgrove.sources.folders import Folder
+from tickgrove.sources.tables import Table
 
 _HEADERS = "header binary, digest binary, has_payload boolean"
 _PAYLOADS = "digest binary, payload binary"
@@ -19,19 +23,22 @@ class WarcArchive:
 
     ``headers`` has a row per record: its exact bytes up to the payload, the payload's ``digest``, and whether the
     record holds that payload or only revisits it. ``payloads`` has a row per digest. Payloads are written first, so a
-    job that stops leaves no header without its payload.
+    job that stops leaves no header without its payload. Headers are added whole or not at all, and only once for each
+    ``batch`` name, so a named addition can be run again, finished or not. One without a name is always new.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._path = spark, path
+        self._spark, self._payloads = spark, f"{path}/payloads"
+        self._headers = Table(spark, f"{path}/headers", StructType.fromDDL(_HEADERS), options={"compression": "zstd"})
 
     def headers(self) -> DataFrame:
-        return self._read("headers", _HEADERS)
+        return self._headers.read()
 
     def payloads(self) -> DataFrame:
-        return self._read("payloads", _PAYLOADS)
+        Folder(self._spark, self._payloads).create()
+        return self._spark.read.schema(_PAYLOADS).parquet(self._payloads)
 
-    def add_pages(self, pages: DataFrame, captured_at: str) -> None:
+    def add_pages(self, pages: DataFrame, captured_at: str, batch: str | None = None) -> None:
         """Add a record for each row of ``pages`` (``page_id, url, html``), dated ``captured_at`` in ISO 8601.
 
         Null HTML is an empty payload and a null URL is ``about:blank``. Repeated rows are separate records. Which
@@ -40,9 +47,9 @@ class WarcArchive:
         """
         self._add_payloads(pages.select(page_payload().alias("payload")))
         with scratch_space(self._spark) as scratch:
-            self._append(page_headers(scratch.save(describe_pages(pages)), captured_at), "headers")
+            self._add_headers(page_headers(scratch.save(describe_pages(pages)), captured_at), batch)
 
-    def add_records(self, records: DataFrame) -> None:
+    def add_records(self, records: DataFrame, batch: str | None = None) -> None:
         """Add existing records, given as ``header, payload``, exactly as they are.
 
         A revisit record is filed under the SHA-256 that it declares in hexadecimal, if any. All other digests are
@@ -54,7 +61,7 @@ class WarcArchive:
         revisits = F.coalesce(revisits, F.lit(False))
         digest = F.when(revisits, F.unhex(declared)).otherwise(content_digest(payload))
         self._add_payloads(records.where(~revisits).select(payload.alias("payload")))
-        self._append(records.select(header, digest.alias("digest"), (~revisits).alias("has_payload")), "headers")
+        self._add_headers(records.select(header, digest.alias("digest"), (~revisits).alias("has_payload")), batch)
 
     def records(self) -> DataFrame:
         """``header, digest, payload, record``: every record byte for byte, and its full payload even if it revisits.
@@ -76,11 +83,8 @@ class WarcArchive:
         distinct = (
             payloads.select(content_digest(F.col("payload")).alias("digest"), "payload").dropDuplicates(["digest"])
         )
-        self._append(distinct.join(self.payloads().select("digest"), "digest", "left_anti"), "payloads")
-
-    def _append(self, rows: DataFrame, table: str) -> None:
-        write_table(rows, f"{self._path}/{table}", "append")
+        write_table(distinct.join(self.payloads().select("digest"), "digest", "left_anti"), self._payloads, "append")
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        Folder(self._spark, f"{self._path}/{table}").create()
-        return self._spark.read.schema(schema).parquet(f"{self._path}/{table}")
+    def _add_headers(self, headers: DataFrame, batch: str | None) -> None:
+        with lean_settings(self._spark):
+            self._headers.append(headers, (uuid.uuid5(uuid.NAMESPACE_URL, batch) if batch else uuid.uuid4()).hex)
