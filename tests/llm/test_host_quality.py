@@ -46,6 +46,11 @@ def test_a_large_bad_host_loses_its_good_documents_and_a_small_unlucky_one_does_
     assert 0 < rates["usual0"] < rates["unlucky"] < 0.4 and 0.65 < rates["spam"] < 0.7
 
 
+def test_a_host_that_fails_exactly_half_the_time_is_not_blocked(spark):
+    judged = judge_by_host(documents(spark, [(1, "short", "even"), (2, prose(2, 30), "even")] * 4, SCHEMA))
+    assert set(multiset(judged.select("doc_id", "host_failure_rate", "kept"))) == {(1, 0.5, False), (2, 0.5, True)}
+
+
 def test_the_prior_recovers_the_distribution_that_the_hosts_were_drawn_from(spark):
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 60, 5000)

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickgrove.llm.bloom_cascade import build_cascade
+from tickgrove.llm.bloom_cascade import build_cascade, build_filter
 from tickgrove.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Bounds the filters that travel with a task to about 7 MB, even for a universe of 10^12 keys.
+# Bounds the filters that travel with a task to about 8 MB, even for a universe of 10^12 keys.
 RULES_PER_PASS = 1_000_000
 
+_HOST_ERROR_RATE = 0.02
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _RANKED_RULE = "struct<fit: struct<length: int, host_length: int, rule: string>, blocks: boolean>"
 
@@ -83,15 +83,19 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _candidate_keys(rules: DataFrame) -> Column:
-    """A URL's keys, cut only at the numbers of labels and the path lengths that some rule has."""
-    labels, lengths = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
+    """A URL's keys, cut only at the numbers of labels and the path lengths that some rule has.
+
+    Paths are added only to the suffixes that a Bloom filter of the listed hosts admits, so most URLs have no key.
+    """
+    labels, lengths, count = rules.agg(F.collect_set("labels"), F.collect_set("path_length"), F.count("*")).first()
+    hosts = build_filter(rules.select(F.substring_index("key", "/", 1).alias("key")), count, _HOST_ERROR_RATE)
     lengths = F.filter(F.lit(sorted(lengths)).cast("array<int>"), lambda length: length <= F.length("path"))
 
     def keys_of(suffix: Column) -> Column:
         return F.transform(lengths, lambda length: F.concat(suffix, F.left("path", length)))
 
-    by_suffix = (keys_of(F.substring_index("host", ".", -count)) for count in sorted(labels))
-    return reduce(F.concat, by_suffix, F.array().cast("array<string>"))
+    suffixes = F.array(*(F.substring_index("host", ".", -number) for number in sorted(labels))).cast("array<string>")
+    return F.flatten(F.transform(F.filter(F.array_distinct(suffixes), hosts.might_contain), keys_of))
 
 
 def _url_part(group: int) -> Column:
