@@ -47,6 +47,11 @@ def only(spark, tickers):
     return ticker_filter(listed_tickers(single_watchlist(spark, ",".join(tickers))))
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store.create(spark, str(tmp_path / "store"), buckets=4)
+
+
 @pytest.fixture
 def plan_of(set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
