@@ -44,7 +44,7 @@ def last_written(store):
 
 
 def only(spark, tickers):
-    return ticker_filter(listed_tickers(single_watchlist(spark, ",".join(tickers))))
+    return ticker_filter(listed_tickers(single_watchlist(spark, ",".join(tickers))), literal_tickers=200)
 
 
 @pytest.fixture

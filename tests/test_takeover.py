@@ -43,7 +43,7 @@ def test_a_log_keeps_its_good_lines_in_order_however_often_it_is_imported(store,
 
 def test_a_ledger_keeps_each_keys_first_good_line_and_the_audit_goes_on_from_it(make_feeds, store, csv_file):
     take_over_ledger(store, csv_file(ODD_LEDGER_LINES))
-    kept = "2025-07-17_T_1d", DAY, TODAY, "T", "1d", 100, 110, None, 7, 7, 1, 0, None, None, 3, 1
+    kept = "2025-07-17_T_1d", DAY, TODAY, "T", "1d", 100, 110, None, 7, 7, 1, 0, None, None, 3, 1, None, None
     assert store.ledger.read().collect() == [kept]
     faults = ["repeated", "bad eval_id", "bad horizon", "bad direction_correct", "wrong number of fields"]
     assert reasons(store) == {2: "bad actual_price"} | dict(enumerate(faults, 4))

@@ -16,7 +16,7 @@ from tickgrove.session import materialize
 DEFAULT_SPEC = "AAPL"
 
 # The most tickers that are written into a plan as a literal filter.
-LITERAL_TICKERS = 200
+LITERAL_TICKERS = 1_000
 
 # The largest list that is broadcast, counting 16 bytes a ticker besides its name.
 BROADCAST_BYTES = 8 * 2**20
@@ -38,7 +38,7 @@ class TickerFilter:
         if self.tickers is None:
             return rows
         if self.literal is not None:
-            return rows.where(F.col(column).isin(self.literal))
+            return rows.where(_is_among(column, self.literal))
         in_range = rows.where(_in_any(F.col(column), self.ranges))
         return in_range.join(self.tickers.toDF(column), column, "left_semi").select(*rows.columns)
 
@@ -78,11 +78,11 @@ def listed_tickers(watchlists: DataFrame) -> DataFrame:
 
 def ticker_filter(wanted: DataFrame, literal_tickers: int = LITERAL_TICKERS) -> TickerFilter:
     """The filter for the tickers among ``wanted``. A long list gets one range per ASCII initial, so at most 128."""
-    tickers = wanted.select("ticker").distinct()
+    tickers = wanted.select("ticker").dropna().distinct()
     few = [row.ticker for row in tickers.take(literal_tickers + 1)]
     if len(few) <= literal_tickers:
         return TickerFilter(tickers, literal=few)
-    tickers = materialize(tickers.dropna())
+    tickers = materialize(tickers)
     initials = tickers.groupBy(F.least(F.ascii("ticker"), F.lit(127)))
     spans = initials.agg(F.min("ticker"), F.max("ticker"), F.sum(F.octet_length("ticker") + 16)).collect()
     is_small = sum(size for *_, size in spans) <= BROADCAST_BYTES
@@ -95,6 +95,12 @@ def first_mentions(watchlists: DataFrame) -> DataFrame:
     return watchlist_entries(watchlists).groupBy("ticker").agg(F.min(F.struct("list_id", "entry_no")).alias("mention"))
 
 
+def _is_among(column: str, tickers: Sequence[str]) -> Column:
+    """`Column.isin` in one call to the JVM rather than one per ticker. Hexadecimal needs no escaping."""
+    literals = ", ".join(f"string(X'{ticker.encode().hex()}')" for ticker in tickers)
+    return F.expr(f"{column} IN ({literals})" if tickers else "false")
+
+
 def _in_any(value: Column, ranges: Sequence[tuple[str, str]]) -> Column:
     """A binary search of sorted ranges, in a form that reaches a Parquet scan."""
     if len(ranges) == 1:
