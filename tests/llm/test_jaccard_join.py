@@ -1,7 +1,9 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,6 +14,7 @@ from tickgrove.llm import jaccard_join
 from tickgrove.llm.components import connected_components
 from tickgrove.llm.incidence import overlap_counts
 from tickgrove.llm.jaccard_join import Similarity, remove_near_copies, similar_pairs, similarity_components
+from tickgrove.llm.parity_sketches import close_pairs, parity_sketches
 from tickgrove.llm.scratch import scratch_space
 
 
@@ -93,16 +96,57 @@ def test_a_long_chain_is_one_component(spark):
         assert dict(connected_components(links, scratch).collect()) == dict.fromkeys(range(1, 300), 0) | {1001: 1000}
 
 
-def test_a_large_group_with_a_few_strays_is_not_multiplied_with_itself(spark, monkeypatch):
-    multiply, tile_rows = jaccard_join._Product._multiply, []
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows sent to tiles in each multiplication."""
+    multiply, counts = jaccard_join._Product._multiply, []
 
     def counted(product, tiles, spanning):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return multiply(product, tiles, spanning)
 
     monkeypatch.setattr(jaccard_join._Product, "_multiply", counted)
+    return counts
+
+
+def test_a_large_group_with_a_few_strays_is_not_multiplied_with_itself(spark, tile_rows):
     text = prose("original", 300)
     rows = [(seed, edited(text, seed, 1 if seed % 50 else 8)) for seed in range(2000)]
     components = similarity_components(documents(spark, rows), Similarity(3, 0.9, block_rows=40))
     assert components.where("component_id = 1").count() == 1960
     assert sum(tile_rows) < 5 * len(rows)
+
+
+def test_texts_from_one_template_reach_other_blocks_only_where_they_may_link(spark, monkeypatch):
+    other_tiles, off_diagonal = jaccard_join._Product._other_tiles, []
+
+    def counted(product, blocks):
+        off_diagonal.append((tiles := other_tiles(product, blocks)).count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join._Product, "_other_tiles", counted)
+    rng = random.Random(0)
+    choices = [[rng.randrange(4) for _ in range(25)] for _ in range(800)]
+    # Three changed choices still link, and four just fail to.
+    for number, original in enumerate(choices[:40]):
+        changed = rng.sample(range(1, 25), 3 + number % 2)
+        choices.append([(choice + (slot in changed)) % 4 for slot, choice in enumerate(original)])
+    texts = (" ".join(f"w{at}" if at % 8 else f"w{at}-{own[at // 8]}" for at in range(200)) for own in choices)
+    rows = list(enumerate(texts))
+    components = similarity_components(documents(spark, rows), Similarity(3, 0.9, block_rows=16, panel_blocks=4))
+    assert multiset(components) == multiset(plain_components(rows, 3, 90))
+    assert components.where("component_size = 2").count() == 40
+    assert 0 < sum(off_diagonal) <= 80
+
+
+@given(st.integers(0, 2**32), st.integers(1, 700), st.sampled_from([10, 50, 80, 90, 100]))
+def test_sketches_of_any_widths_pass_every_link(seed, size, percent):
+    rng, threshold = random.Random(seed), Fraction(percent, 100)
+    columns = [rng.getrandbits(64) - 2**63 for _ in range(size)]
+    shares = [1, 1, *(rng.uniform(percent / 120, 1) for _ in range(20)), percent / 100]
+    sets = sorted((rng.sample(columns, max(1, round(share * size))) for share in shares), key=len)
+    sketches, everyone = parity_sketches(pa.array(sets), threshold), np.arange(len(sets))
+    batches = close_pairs(sketches, np.array(list(map(len, sets))), everyone, everyone, threshold)
+    passed = [pair for batch in batches for pair in zip(*batch)]
+    assert len(passed) == len(set(passed))
+    assert {link[:2] for link in plain_links(enumerate(map(set, sets)), percent)} <= set(passed)

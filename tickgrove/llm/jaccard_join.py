@@ -7,8 +7,10 @@ from the sizes of the sets say which parts of that product can reach the thresho
 2. With columns ordered from rare to common, two linked rows meet in the first ``1 - t`` of their columns, and the
    columns left after their first common one bound the size of the partner (Xiao et al., 2008).
 3. Rows that meet there are put in the same blocks, of bounded size, and the tiles on the diagonal are multiplied.
-4. Tiles off the diagonal are multiplied for the rows that meet across two blocks. When only components are wanted,
-   rows that step 3 has connected are not compared again, so a huge group of near copies costs time in proportion to it.
+4. Rows that meet across blocks are screened by their `parity_sketches`, a *panel* of several blocks at a time. Texts
+   from one template share every column with many others, and only this bound tells them apart.
+5. Tiles off the diagonal are multiplied for the rows that pass. When only components are wanted, rows that step 3 has
+   connected are not compared again, so a huge group of near copies costs time in proportion to it.
 
 N-grams are identified by 64-bit hashes and their sets by 128-bit digests.
 """
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from tickgrove.llm.batches import as_lists, text_slices
 from tickgrove.llm.components import connected_components
 from tickgrove.llm.incidence import least_reachable, overlap_counts, reaches_threshold, shingle_sets
+from tickgrove.llm.parity_sketches import close_pairs, parity_sketches
 from tickgrove.llm.scratch import Scratch, broadcast_if_small, scratch_space
 from tickgrove.llm.text import whole_text
 from tickgrove.operators.keyed import splittable
@@ -45,13 +48,15 @@ class Similarity:
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words`` words is
     one shingle. A null or blank text has none and links with nothing, not even its like. A block holds about
-    ``block_rows`` rows or ``block_entries`` entries, whichever comes first; neither changes the result.
+    ``block_rows`` rows or ``block_entries`` entries, whichever comes first, and a panel ``panel_blocks`` blocks. None
+    of the three changes the result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     block_rows: int = 512
     block_entries: int = 2**19
+    panel_blocks: int = 16
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
@@ -111,7 +116,7 @@ class _Product:
         texts = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), whole_text().alias("text"))
         screened_share = 1 - similarity.threshold + _SCREEN_MARGIN
         self._sets = scratch.save(_incidence_rows(texts, similarity.shingle_words, screened_share))
-        linkable = texts.join(broadcast_if_small(scratch.save(self._linkable_texts())), "text_key", "left_semi")
+        linkable = texts.join(self._lookup(self._linkable_texts()), "text_key", "left_semi")
         matrix = _incidence_rows(linkable, similarity.shingle_words, 1).dropDuplicates(["digest"])
         self._matrix = scratch.save(
             matrix.drop("doc_id", "text_key").withColumn("row", F.monotonically_increasing_id())
@@ -193,11 +198,10 @@ class _Product:
         another way, to a ``cross_block``.
         """
         anchors = self._prefixes.groupBy("column").agg(F.min(F.struct("own", "row")).alias("anchor"))
-        met = self._prefixes.join(splittable(anchors), "column")
+        met = self._prefixes.join(self._lookup(anchors), "column")
         rows = self._scratch.save(met.groupBy("row", "size").agg(F.min("anchor")["row"].alias("anchor")))
         second_deal = F.when(F.col("blocks") > 1, "second").otherwise("first")
-        blocks = {"block": _block(F.lit("first")), "cross_block": _block(second_deal)}
-        return self._with_block_count(rows).withColumns(blocks)
+        return self._with_block_count(rows).withColumns({**self._places("first"), "cross_block": _block(second_deal)})
 
     def _stray_blocks(self, placed: DataFrame) -> DataFrame:
         """New blocks for the rows of large groups that joined no large ``component``.
@@ -207,7 +211,10 @@ class _Product:
         crowded = placed.where("blocks > 1")
         large = crowded.groupBy("component").agg(F.sum(self._load()).alias("load")).where("load > 0.5")
         strays = self._with_block_count(crowded.drop("blocks").join(splittable(large), "component", "left_anti"))
-        return strays.select("row", _block(F.lit("strays")).alias("block"), "component")
+        return strays.withColumns(self._places("strays")).select("row", "block", "panel", "component")
+
+    def _places(self, deal: str) -> dict[str, Column]:
+        return {"block": _block(F.lit(deal)), "panel": _block(F.lit(deal), self._similarity.panel_blocks)}
 
     def _with_block_count(self, rows: DataFrame) -> DataFrame:
         return rows.join(splittable(rows.groupBy("anchor").agg(F.ceil(F.sum(self._load())).alias("blocks"))), "anchor")
@@ -222,12 +229,32 @@ class _Product:
         return tiles.select("tile", F.explode(F.array("row", "anchor")).alias("row")).distinct()
 
     def _other_tiles(self, blocks: DataFrame) -> DataFrame:
-        """For two blocks, the rows that meet across them with fitting sizes, unless all are in one ``component``.
+        """For two blocks, the rows whose sketch is close to that of a row in the other block and another ``component``.
 
-        A column is summarised per block before it is paired, and its largest component is never paired with itself.
+        Two blocks lie in one pair of panels, so each tile comes whole out of one screen.
         """
-        blocks = self._scratch.save(blocks.select("row", "block", "component"))
-        entries = self._prefixes.join(broadcast_if_small(blocks), "row")
+        threshold = self._similarity.fraction
+
+        def sketch(columns: pa.Array) -> pa.Array:
+            return parity_sketches(columns, threshold)
+
+        def screen(key: tuple, met: pa.Table) -> pa.Table:
+            return _blocks_in_reach(met, *(panel.as_py() for panel in key), threshold)
+
+        places = self._lookup(blocks.select("row", "block", "panel", "component"))
+        screens = self._scratch.save(self._screens(places))
+        screened = self._matrix.join(self._lookup(screens.select("row").distinct()), "row").join(places, "row")
+        sketches = screened.withColumn("sketch", F.arrow_udf(sketch, "array<long>")("columns"))
+        filled = screens.join(sketches.drop("digest", "columns").hint("merge"), "row")
+        passed = filled.groupBy("low_panel", "high_panel").applyInArrow(screen, "row long, block long, other long")
+        return passed.selectExpr("xxhash64(least(block, other), greatest(block, other)) AS tile", "row")
+
+    def _screens(self, places: DataFrame) -> DataFrame:
+        """For two panels, or one, the rows that meet with fitting sizes, unless all are in one block or component.
+
+        A column is summarised per panel before it is paired, and its largest component is never paired with itself.
+        """
+        entries = self._prefixes.join(places, "row")
         largest = (
             entries.groupBy("column", "component")
             .count()
@@ -236,23 +263,29 @@ class _Product:
             .where("components > 1")
         )
         summaries = self._scratch.save(
-            entries.join(splittable(largest), "column")
-            .groupBy("column", "block", (F.col("component") == F.col("largest")).alias("in_largest"))
+            entries.join(self._lookup(largest.drop("components")), "column")
+            .groupBy("column", "panel", (F.col("component") == F.col("largest")).alias("in_largest"))
             .agg(
                 F.collect_list("row").alias("rows"),
                 F.min("size").alias("size"),
                 F.max("reach").alias("reach"),
-                F.when(F.min("component") == F.max("component"), F.min("component")).alias("component"),
+                *(F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in ("block", "component")),
             )
         )
         may_link = F.expr(
-            "a.column = b.column AND a.block != b.block AND (b.in_largest OR a.block < b.block)"
-            " AND a.size <= b.reach AND b.size <= a.reach AND (a.component = b.component) IS NOT TRUE"
+            "a.column = b.column AND (b.in_largest OR a.panel <= b.panel) AND a.size <= b.reach AND b.size <= a.reach"
+            " AND (a.block = b.block OR a.component = b.component) IS NOT TRUE"
         )
         met = summaries.where("NOT in_largest").alias("a").join(summaries.alias("b"), may_link)
-        tile = F.xxhash64(F.least("a.block", "b.block"), F.greatest("a.block", "b.block")).alias("tile")
-        rows = F.array_distinct(F.flatten(F.collect_set(F.concat("a.rows", "b.rows"))))
-        return met.groupBy(tile).agg(rows.alias("rows")).select("tile", F.explode("rows").alias("row"))
+        return met.selectExpr(
+            "least(a.panel, b.panel) AS low_panel",
+            "greatest(a.panel, b.panel) AS high_panel",
+            "explode(concat(a.rows, b.rows)) AS row",
+        ).distinct()
+
+    def _lookup(self, rows: DataFrame) -> DataFrame:
+        """A join side that is measured first, so that the hot keys of the other side stay spread out."""
+        return broadcast_if_small(self._scratch.save(rows))
 
     def _multiply(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         """The links ``row, other, overlap`` of each tile; if ``spanning``, just enough to connect the same rows."""
@@ -270,7 +303,7 @@ class _Product:
             return pa.table({"row": rows[first], "other": rows[second], "overlap": overlaps[first, second]})
 
         schema = "row long, other long" if spanning else "row long, other long, overlap long"
-        filled = self._matrix.drop("digest").join(broadcast_if_small(self._scratch.save(tiles)), "row")
+        filled = self._matrix.drop("digest").join(self._lookup(tiles), "row")
         return filled.groupBy("tile").applyInArrow(multiply, schema)
 
     def _is_enough(self, shared: Column) -> Column:
@@ -304,8 +337,24 @@ def _incidence_rows(texts: DataFrame, shingle_words: int, share: float) -> DataF
     return texts.mapInArrow(build, "doc_id long, text_key long, digest binary, size long, columns array<long>")
 
 
-def _block(deal: Column) -> Column:
-    return F.xxhash64("anchor", deal, F.pmod(F.xxhash64("row", deal), "blocks"))
+def _blocks_in_reach(met: pa.Table, low_panel: int, high_panel: int, threshold: Fraction) -> pa.Table:
+    """``row, block, other``: each other block, across the two panels, in which a row may have a new partner."""
+    met = met.sort_by("size")
+    rows, sizes, panel, component = (met[name].to_numpy() for name in ("row", "size", "panel", "component"))
+    names, block = np.unique(met["block"].to_numpy(), return_inverse=True)
+    sketches, reaches = met["sketch"].combine_chunks(), np.zeros((len(rows), len(names)), bool)
+    for sides in {(low_panel, high_panel), (high_panel, low_panel)}:
+        for one, other in close_pairs(sketches, sizes, *(np.flatnonzero(panel == side) for side in sides), threshold):
+            is_new = (component[one] != component[other]) & (block[one] != block[other])
+            one, other = one[is_new], other[is_new]
+            reaches[one, block[other]] = reaches[other, block[one]] = True
+    passed, reached = np.nonzero(reaches)
+    return pa.table({"row": rows[passed], "block": names[block[passed]], "other": names[reached]})
+
+
+def _block(deal: Column, together: int = 1) -> Column:
+    """A row's block in a deal, or the name that so many neighbouring blocks have ``together``."""
+    return F.xxhash64("anchor", deal, F.floor(F.pmod(F.xxhash64("row", deal), "blocks") / together))
 
 
 def _text_key() -> Column:
