@@ -14,11 +14,13 @@ from tickgrove.operators import watchlists
 from tickgrove.operators.features import feature_matrix
 from tickgrove.operators.labels import split_rows
 from tickgrove.operators.watchlists import listed_tickers, single_watchlist, ticker_filter
+from tickgrove.plans import ingest
 from tickgrove.plans.ingest import (
     read_numbered_version,
     repack_series,
     run_ingest,
     run_missed_ingests,
+    storage_history,
     stored_market,
     unseen_deliveries,
     version_history,
@@ -108,12 +110,59 @@ def test_a_night_writes_only_the_series_that_changed(spark, make_feeds, store, p
     second_version = store.series.read().collect()
     assert len(second_version) == 11
 
-    assert [repack_series(store) for _ in range(2)] == [[1], []]
-    assert [write.number for write in store.series.last().live] == [2, 3]
+    # The two series that only grew still use the first write, of which exactly half counts.
+    assert [repack_series(store, share) for share in (0.5, 0.51, 0.51)] == [[], [1, 2], []]
+    assert [write.number for write in store.series.last().live] == [3, 4]
     assert_same_rows(store.series.read(), second_version)
     assert_same_rows(read_numbered_version(store, 1), first_version)
 
 
+def assert_nights_read_back(feeds, store, nights):
+    """Ingest each night's closes by ticker, check every version afterwards, and return the bars that each wrote."""
+    for run_seq, (as_of, responses) in enumerate(nights, 1):
+        for number, (ticker, closes) in enumerate(responses.items()):
+            deliver(feeds, 10 * run_seq + number, ticker, closes, run_seq)
+        run_ingest(feeds, store, single_watchlist(feeds.spark, ",".join(responses)), as_of, run_seq)
+    for version_no, (_, responses) in enumerate(nights, 1):
+        expected = [(ticker, *day) for ticker, closes in responses.items() for day in closes.items()]
+        assert_same_rows(read_numbered_version(store, version_no).select("symbol", "bar_date", "close_price"), expected)
+    written = dict(store.series.all_written().groupBy("write_no").count().collect())
+    reported = [version.bars_written for version in sorted(storage_history(store).collect())]
+    assert reported == [written.get(number + 1, 0) for number in range(len(nights))]
+    return reported
+
+
+def test_a_growing_series_costs_its_new_bars_until_it_is_restated_or_out_of_tails(make_feeds, store, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_TAILS", 2)
+    days = weekdays(13)
+
+    def night(length, first_close):
+        closes = {day: 1 + number for number, day in enumerate(days[:length])}
+        return days[length - 1], {"STEADY": closes, "RESTATED": closes | {days[0]: first_close}}
+
+    nights = [night(10, 1), night(11, 7), night(12, 7), night(13, 7)]
+    assert assert_nights_read_back(make_feeds(), store, nights) == [10 + 10, 1 + 11, 1 + 1, 13 + 1]
+    assert [write.number for write in store.series.last().live] == [2, 3, 4]
+    changes = version_history(store).where("version_no > 1")
+    assert_same_rows(
+        changes.select("version_no", "symbol", "last_close", "added", "removed", "restated"),
+        [
+            (version, symbol, 9 + version, 1, 0, int((version, symbol) == (2, "RESTATED")))
+            for version in (2, 3, 4)
+            for symbol in ("STEADY", "RESTATED")
+        ],
+    )
+
+
+def test_bars_that_a_step_back_has_hidden_do_not_return_with_a_tail(make_feeds, store):
+    nights = [
+        (YESTERDAY, {"A": {EARLIER: 1, YESTERDAY: 2}}),
+        (EARLIER, {"A": {EARLIER: 1}}),
+        (TODAY, {"A": {EARLIER: 1, TODAY: 3}}),
+    ]
+    assert assert_nights_read_back(make_feeds(), store, nights) == [2, 0, 2]
+
+
 def test_missed_nights_publish_once_across_stops_and_failed_ones_write_nothing(
     spark, make_feeds, store, stop_before_commit
 ):

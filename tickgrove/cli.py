@@ -17,7 +17,7 @@ from tickgrove.plans.audit import run_audit, run_backfill, run_catch_up
 from tickgrove.plans.csv_audit import run_csv_audit
 from tickgrove.plans.file_import import import_price_files, imported_market, refresh_macro_table
 from tickgrove.plans.inference import run_inference
-from tickgrove.plans.ingest import repack_series, run_ingest, run_missed_ingests, stored_market
+from tickgrove.plans.ingest import repack_series, run_ingest, run_missed_ingests, storage_history, stored_market
 from tickgrove.plans.nightly import run_night
 from tickgrove.plans.records import import_forecast_log, import_ledger
 from tickgrove.plans.registry import save_models
@@ -83,6 +83,11 @@ def ingest_missed(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_missed_ingests(*_folders(spark, args), _watchlists(spark, args))
 
 
+def versions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the newest published versions, with the bars that each holds and had to write."""
+    return storage_history(Store(spark, args.store)).orderBy("version_no", ascending=False)
+
+
 def repack(spark: SparkSession, args: Namespace) -> None:
     """Gather the series that keep mostly superseded files in every scan."""
     log.info("Writes that are no longer scanned: %s", repack_series(Store(spark, args.store)))
@@ -225,6 +230,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     nightly: (*_RUN, "--tickers"),
     ingest: (*_RUN, "--tickers"),
     ingest_missed: ("--feeds", "--store", "--tickers"),
+    versions: ("--store",),
     repack: ("--store",),
     train: (*_RUN, "--tickers", "--prices"),
     retrain: _RUN,

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tickgrove.functions.dates import TRAINING_MONTHS, Period
 from tickgrove.operators.bars import bar_load
 from tickgrove.operators.coverage import (
-    changed_series,
+    after_write,
     describe_series,
     newest_responses,
     next_coverage,
     plan_refresh,
+    unstored_bars,
     version_changes,
+    version_costs,
 )
 from tickgrove.operators.features import Market
 from tickgrove.operators.fundamentals import current_fundamentals
@@ -33,10 +35,10 @@ from tickgrove.operators.responses import (
 )
 from tickgrove.operators.watchlists import TickerFilter, all_tickers, listed_tickers, ticker_filter
 from tickgrove.plans.records import begin_run, last_begun_run, runs_after
-from tickgrove.schemas import FEED_MARKS
+from tickgrove.schemas import FEED_MARKS, SERIES_WRITES
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
-from tickgrove.sources.series import KINDS
+from tickgrove.sources.series import KINDS, SeriesTable
 from tickgrove.sources.store import Store, run_name
 
 log = logging.getLogger(__name__)
@@ -44,18 +46,22 @@ log = logging.getLogger(__name__)
 # The mark of a feed in which nothing has been seen yet.
 _NOTHING = -(2**63)
 
+# A growing series is written whole again after this many writes, so that reading it opens a bounded number of files.
+MAX_TAILS = 32
+
 
 def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, run_seq: int) -> DataFrame:
     """Bring the listed tickers and both macro series to the five years through ``as_of``, and publish a version.
 
-    Afterwards they are exactly what an empty store would have got, yet only the series whose bars changed are written.
-    Series of other tickers are neither read nor changed.
+    Afterwards they are exactly what an empty store would have got, yet a series is written whole only if its past
+    changed. One that has just grown costs its new bars. Series of other tickers are neither read nor changed.
 
     A ticker has ``succeeded`` if its newest request brought something that the store lacked: a new response, or bars
     of it that earlier periods didn't reach. If none has, the night has failed. It publishes nothing and leaves the
     series as they were, except that an empty store takes what there is.
 
-    Returns that per listed ticker, with the ``rows_saved`` by this run and the ``stored_bars`` that it now has.
+    Returns that per listed ticker, with the ``stored_bars`` that it now has, which count as ``rows_saved`` if this run
+    wrote any of them.
     """
     only = ticker_filter(listed_tickers(watchlists))
     return _ingest(feeds, store, only, ingest_requests(feeds.read("fetch_log")), as_of, run_seq)
@@ -91,28 +97,25 @@ def version_history(store: Store) -> DataFrame:
     return version_changes(store.snapshots.read().where("version_no IS NOT NULL"), store.series.all_written())
 
 
+def storage_history(store: Store) -> DataFrame:
+    """What each version that the ingest published holds, and how much of that it had to write."""
+    return version_costs(store.snapshots.read().where("version_no IS NOT NULL"), store.series.all_written())
+
+
 def repack_series(store: Store, min_share: float = 0.5) -> list[int]:
     """Copy the current series out of the writes of which less than ``min_share`` is still in use; return those writes.
 
     One delisted ticker keeps a whole night's files in every later scan. After this, a scan reads at most
-    ``1 / min_share`` times the bars that it returns. No version is added or changed.
+    ``1 / min_share`` times the bars that it returns. A series moves together with its tails, which can leave further
+    writes mostly unused; they go in turn. No version is added or changed.
     """
-    series = store.series
-    coverage, live = series.coverage(), [write.number for write in series.last().live] if series.version() else []
-    in_use = coverage.groupBy("write_no").agg(F.sum("bar_count").alias("in_use"))
-    sizes = series.all_written().where(F.col("write_no").isin(live)).groupBy("write_no").count()
-    mostly_unused = sizes.join(in_use, "write_no").where(F.col("in_use") < min_share * F.col("count"))
-    sparse = sorted(mostly_unused.agg(F.collect_set("write_no")).first()[0])
-    if sparse:
-        moves = F.col("write_no").isin(sparse)
-
-        def cover(written: DataFrame) -> DataFrame:
-            new_write = written.agg(F.max("write_no")).scalar()
-            return coverage.withColumn("write_no", F.when(moves, new_write).otherwise(F.col("write_no")))
-
-        bars = DataFrame.union(*map(series.bars, KINDS)).where(moves)
-        series.advance(f"repack-{series.version()}", series.clustered(bars), cover)
-    return sparse
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be above 0 and at most 1.")
+    dropped = []
+    while sparse := _sparse_writes(store.series, min_share):
+        _move_out_of(store.series, sparse)
+        dropped += sparse
+    return sorted(dropped)
 
 
 def unseen_deliveries(feeds: Feeds, store: Store, only: TickerFilter, requests: DataFrame) -> DataFrame:
@@ -245,24 +248,49 @@ def _with_marks(plan: DataFrame, requests: DataFrame) -> DataFrame:
 def _refresh_series(
     feeds: Feeds, store: Store, only: TickerFilter, plan: DataFrame, period: Period, run_seq: int
 ) -> None:
-    """Cut the stale responses and the macro series anew, and write those that differ from what the store holds."""
-    series = store.series
+    """Cut the stale responses and the macro series anew, and write what the store lacks of them."""
+    series, coverage, writes = store.series, store.series.coverage(), store.series.version()
     remaining = DataFrame.unionByName(
         *(
             describe_series(held.where(period.has_date(F.col("bar_date"))))
             for held in (series.bars("ticker", only), series.bars("macro"))
         )
-    )
+    ).join(coverage.select(*SERIES_KEY, *SERIES_WRITES, "run_seq"), SERIES_KEY)
     emptied = plan.where("is_emptied").selectExpr("'ticker' AS kind", "ticker AS symbol")
-    kept = materialize(remaining.join(emptied, SERIES_KEY, "left_anti")) if series.version() else remaining
+    kept = materialize(remaining.join(emptied, SERIES_KEY, "left_anti")) if writes else remaining
 
     macro = daily_macro(feeds.read("macro_bars"), period).withColumn("kind", F.lit("macro"))
     tickers = replacement_series(only(feeds.read("price_bars")), plan.where("is_stale"), period)
     fresh = series.clustered(tickers.unionByName(macro, allowMissingColumns=True))
-    coverage = series.coverage()
+    bars = unstored_bars(fresh, kept, writes + 1 - MAX_TAILS) if writes else fresh.withColumn("is_tail", F.lit(False))
+
+    def cover(written: DataFrame) -> DataFrame:
+        return next_coverage(coverage, plan, after_write(kept, written, run_seq), period)
+
+    series.advance(run_name(run_seq), bars, cover)
+
+
+def _current_bars(series: SeriesTable) -> DataFrame:
+    return DataFrame.union(*map(series.bars, KINDS))
+
+
+def _sparse_writes(series: SeriesTable, min_share: float) -> list[int]:
+    live = [write.number for write in state.live] if (state := series.last()) else []
+    sizes = series.all_written().where(F.col("write_no").isin(live)).groupBy("write_no").count()
+    in_use = _current_bars(series).groupBy("write_no").agg(F.count("*").alias("in_use"))
+    mostly_unused = sizes.join(in_use, "write_no", "left").fillna(0).where(F.col("in_use") < min_share * F.col("count"))
+    return mostly_unused.agg(F.collect_set("write_no")).first()[0]
+
+
+def _move_out_of(series: SeriesTable, writes: list[int]) -> None:
+    """Write whole every series that keeps one of the ``writes`` in the scans."""
+    span = F.sequence("write_no", F.coalesce("last_write_no", "write_no"))
+    coverage = series.coverage().withColumn("moves", F.arrays_overlap(span, F.lit(writes)))
+    bars = _current_bars(series).join(coverage.where("moves"), SERIES_KEY, "left_semi")
 
     def cover(written: DataFrame) -> DataFrame:
-        described = describe_series(written.withColumn("run_seq", F.lit(run_seq))).unionByName(kept)
-        return next_coverage(coverage, plan, described, period)
+        new_write = written.agg(F.max("write_no")).scalar()
+        place = zip(SERIES_WRITES, (new_write, new_write, F.col("last_date")))
+        return coverage.withColumns({name: F.when(F.col("moves"), new).otherwise(F.col(name)) for name, new in place})
 
-    series.advance(run_name(run_seq), changed_series(fresh, kept), cover)
+    series.advance(f"repack-{series.version()}", series.clustered(bars.withColumn("is_tail", F.lit(False))), cover)

@@ -19,6 +19,7 @@ from tickgrove.plans.ingest import (
     read_version,
     run_ingest,
     run_missed_ingests,
+    storage_history,
     version_history,
 )
 from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, store_with_files
@@ -49,6 +50,13 @@ def ingest_successive_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(store).selectExpr(*series, *SERIES_EXTENT, "last_close", "added", "removed", "restated")
 
 
+def ingest_write_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every night into one store, and count per version the bars held and the bars that had to be written."""
+    feeds, store = Feeds(spark, data_dir), new_store(spark)
+    run_missed_ingests(feeds, store, feeds.read("watchlists"))
+    return storage_history(store)
+
+
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker list, how many entries the newest ingest delivered and which failed."""
     feeds = Feeds(spark, data_dir)

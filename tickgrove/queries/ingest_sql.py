@@ -23,8 +23,8 @@ SELECT 'ticker' AS kind, ticker AS symbol, bar_date, {BAR_COLUMNS} FROM ({INGEST
 UNION ALL
 SELECT 'macro', symbol, bar_date, NULL, NULL, NULL, close_price, NULL FROM ({macro(LAST_FIVE_YEARS)})"""
 
-INGEST_SUCCESSIVE_NIGHTS = f"""
-WITH delivered AS (
+_VERSIONED_BARS = f"""
+delivered AS (
     SELECT d.*, run_seq AS source_run_seq FROM ({DELIVERIES}) d JOIN fetch_log USING (fetch_id)
     WHERE span = '5y' AND d.ticker IN ({LISTED})),
 versions AS (
@@ -39,7 +39,10 @@ responses AS (
 held AS (
     SELECT *, struct_pack({BAR_COLUMNS}) AS bar FROM responses
     WHERE bar_date > run_date - INTERVAL 5 YEAR AND bar_date <= run_date
-    QUALIFY row_number() OVER (PARTITION BY version_no, kind, symbol, bar_date ORDER BY bar_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY version_no, kind, symbol, bar_date ORDER BY bar_id DESC) = 1)"""
+
+INGEST_SUCCESSIVE_NIGHTS = f"""
+WITH {_VERSIONED_BARS},
 earlier AS (SELECT version_no + 1 AS version_no, kind, symbol, bar_date, bar AS old_bar, true AS had_date FROM held)
 SELECT run_seq, version_no, kind, symbol, source_run_seq, fetch_id, count(*) AS bar_count,
        min(bar_date) AS first_date, max(bar_date) AS last_date, last(close_price ORDER BY bar_date) AS last_close,
@@ -50,6 +53,25 @@ LEFT JOIN (SELECT version_no, kind, symbol, count(*) AS old_count FROM earlier G
     USING (version_no, kind, symbol)
 GROUP BY run_seq, version_no, kind, symbol, source_run_seq, fetch_id"""
 
+# For a calendar that never moves back and has too few versions for a series to run out of tails.
+INGEST_WRITE_COSTS = f"""
+WITH {_VERSIONED_BARS},
+series AS (
+    SELECT run_seq, version_no, kind, symbol, run_date - INTERVAL 5 YEAR AS expired,
+           list(struct_pack(bar_date, bar, dividends, stock_splits, capital_gains) ORDER BY bar_date) AS bars
+    FROM held GROUP BY ALL),
+remaining AS (
+    SELECT now.*, list_filter(earlier.bars, lambda old: old.bar_date > now.expired) AS kept
+    FROM series now LEFT JOIN series earlier
+        ON (earlier.version_no + 1, earlier.kind, earlier.symbol) = (now.version_no, now.kind, now.symbol)),
+sized AS (
+    SELECT *, len(bars) AS size, coalesce(IF(bars[:len(kept)] IS NOT DISTINCT FROM kept, len(kept), 0), 0) AS reused
+    FROM remaining)
+SELECT version_no, run_seq, count(*) FILTER (reused = size) AS shared,
+       count(*) FILTER (reused BETWEEN 1 AND size - 1) AS extended, count(*) FILTER (reused = 0) AS written_whole,
+       CAST(sum(size) AS BIGINT) AS bars_held, CAST(sum(size - reused) AS BIGINT) AS bars_written
+FROM sized GROUP BY version_no, run_seq"""
+
 INGEST_SUMMARY = f"""
 WITH requests AS (SELECT ticker, max(fetch_id) AS fetch_id FROM fetch_log WHERE span = '5y' GROUP BY ticker),
 sizes AS (SELECT fetch_id, count(DISTINCT bar_id) AS delivered FROM price_bars GROUP BY fetch_id)

@@ -132,11 +132,13 @@ FEEDS = {
 }
 
 SERIES_BAR = dict(kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, **CORPORATE_ACTIONS)
+WRITTEN_BAR = dict(**SERIES_BAR, is_tail=BOOLEAN)
+SERIES_WRITES = dict(write_no=LONG, last_write_no=LONG, written_through=DATE)
 SERIES_EXTENT = dict(bar_count=LONG, first_date=DATE, last_date=DATE)
 RESPONSE = dict(fetch_id=LONG, request_run_seq=LONG, delivered_from=DATE, delivered_through=DATE, last_bar_id=LONG)
 FEED_MARKS = dict(seen_fetch_id=LONG, seen_run_seq=LONG, seen_bar_id=LONG)
 # What only the versions of the nightly ingest say about a series.
-INGESTED_VERSION = dict(version_no=LONG, request_run_seq=LONG, write_no=LONG, last_close=DOUBLE)
+INGESTED_VERSION = dict(version_no=LONG, request_run_seq=LONG, **SERIES_WRITES, last_close=DOUBLE)
 
 _SERIES = struct(**SERIES_BAR, fetch_id=LONG, run_seq=LONG)
 _VERDICT = dict(ticker=STRING, run_seq=LONG, fault=STRING, faulty_tree_id=LONG)
@@ -158,7 +160,7 @@ STORED = {
         **SERIES_EXTENT,
         last_close=DOUBLE,
         digest=LONG,
-        write_no=LONG,
+        **SERIES_WRITES,
         run_seq=LONG,
         **FEED_MARKS,
     ),

@@ -1,7 +1,8 @@
 """The ingested price series: states that share the bars they have in common, bucketed by symbol.
 
-A state is one commit. It adds the ``bars`` of the series that changed, and a ``coverage`` table with one row for every
-series, which names the commit that holds its bars (``write_no``) and the dates of them that count.
+A state is one commit. It adds ``bars``: whole series whose past changed, and the tails of those that only grew. Its
+``coverage`` table has one row for every series, which names the commit that last wrote it whole (``write_no``), the
+last that added to it (``last_write_no``), and the dates that count.
 
 Bars are written with Spark's ``bucketBy`` and read as an external table of the session's catalog, with one partition
 per commit. A series therefore comes out of storage in one task, and windows and joins by ticker need no shuffle.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrove.operators.watchlists import TickerFilter, all_tickers
-from tickgrove.schemas import LONG, SERIES_BAR, STORED, struct
+from tickgrove.schemas import LONG, STORED, WRITTEN_BAR, struct
 from tickgrove.sources.folders import Folder
 from tickgrove.sources.tables import Commit, CommitFolder, Segment, no_rows
 
@@ -69,14 +70,14 @@ class SeriesTable(CommitFolder):
 
         def write(commit: Commit) -> list[Segment]:
             own, table = _own_bars(commit), f"tickgrove_write_{uuid.uuid4().hex}"
-            writer = bars.select(*SERIES_BAR).write.bucketBy(self.buckets, "symbol").sortBy("symbol", "bar_date")
+            writer = bars.select(*WRITTEN_BAR).write.bucketBy(self.buckets, "symbol").sortBy("symbol", "bar_date")
             writer.saveAsTable(table, "parquet", path=Folder(self.spark, own.path).uri())
             # The table is external, so its files stay.
             self.spark.sql(f"DROP TABLE {table}")
-            written = self.spark.read.load(own.path, "parquet", struct(**SERIES_BAR), **_STRICT)
+            written = self.spark.read.load(own.path, "parquet", struct(**WRITTEN_BAR), **_STRICT)
             coverage = cover(written.withColumn("write_no", F.lit(commit.number).cast(LONG)))
             coverage.to(STORED["coverage"]).write.parquet(f"{commit.path}/coverage")
-            in_use = self.coverage(commit).agg(F.collect_set("write_no")).first()[0] if commit.live else [own.number]
+            in_use = self._writes_in_use(commit) if commit.live else {own.number}
             return [segment for segment in (*commit.live, own) if segment.number in in_use]
 
         return self.commit(name, write)
@@ -85,9 +86,15 @@ class SeriesTable(CommitFolder):
         """The rows with one partition for each bucket."""
         return bars.repartition(self.buckets, "symbol")
 
+    def _writes_in_use(self, state: Commit) -> set[int]:
+        """The writes over which any series is spread. This fetches one row per write."""
+        last = F.max(F.coalesce("last_write_no", "write_no"))
+        spans = self.coverage(state).groupBy("write_no").agg(last).dropna().collect()
+        return {number for first, last in spans for number in range(first, last + 1)}
+
     def _scan(self, writes: Sequence[Segment], only: TickerFilter) -> DataFrame:
         if not writes:
-            return no_rows(self.spark, struct(**SERIES_BAR, write_no=LONG))
+            return no_rows(self.spark, struct(**WRITTEN_BAR, write_no=LONG))
         rows = self.spark.table(self._registered(writes))
         if (buckets := only.buckets(self.buckets)) is not None:
             rows = rows.where(F.expr(_BUCKET_OF_FILE).isin(buckets))
@@ -97,7 +104,7 @@ class SeriesTable(CommitFolder):
         """The catalog table, which holds nothing that can't be made again from the folder in another session."""
         table = f"tickgrove_series_{hashlib.sha256(self.at(1).path.encode()).hexdigest()[:32]}"
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({struct(**SERIES_BAR, write_no=LONG).toDDL()}) USING parquet
+            f"""CREATE TABLE IF NOT EXISTS {table} ({struct(**WRITTEN_BAR, write_no=LONG).toDDL()}) USING parquet
                 OPTIONS (ignoreCorruptFiles 'false', ignoreMissingFiles 'false') PARTITIONED BY (write_no)
                 CLUSTERED BY (symbol) SORTED BY (symbol, bar_date) INTO {self.buckets} BUCKETS
                 {self._location(f"{self.path}/data")}"""
