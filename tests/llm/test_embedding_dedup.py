@@ -89,6 +89,21 @@ def test_a_huge_group_of_near_copies_is_not_compared_with_itself(spark, monkeypa
     assert max(shipped) < 3 * len(vectors)
 
 
+def test_a_large_group_is_a_clique_even_if_a_sample_of_the_table_would_miss_it(spark, monkeypatch):
+    rng, clique_links, members = np.random.default_rng(4), embedding_dedup._clique_links, []
+    group = turned(np.repeat(rng.standard_normal((1, 64)), 200, axis=0), 0.995, rng)
+    vectors = np.vstack([group, rng.standard_normal((4000, 64))])
+
+    def counted(index):
+        members.append((links := clique_links(index)).count())
+        return links
+
+    monkeypatch.setattr(embedding_dedup, "_clique_links", counted)
+    groups = embedding_groups(embeddings(spark, enumerate(vectors)), CosineSearch(block_rows=60, sample_rows=12))
+    assert multiset(groups) == multiset(plain_groups(vectors))
+    assert members == [200]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1e299]), (21, [1e-300, -0.0]), (22, [1.0, 0.0, 0.0])]

@@ -14,7 +14,7 @@ Large groups cost no more than their size where that can be proven:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,12 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from tickgrove.llm.batches import as_lists
 from tickgrove.llm.components import connected_components
 from tickgrove.llm.cross_polytope import HashFamily, collide
-from tickgrove.llm.scratch import broadcast_if_small, scratch_space
+from tickgrove.llm.scratch import Scratch, broadcast_if_small, scratch_space
 from tickgrove.operators.keyed import splittable
 
 # Blocks are numbered from their clique's number times this. Vectors in no clique have clique 0.
@@ -44,7 +44,7 @@ class CosineSearch:
 
     The rest sets the cost. Buckets are made to hold about ``bucket_rows`` vectors, each vector looks into ``probes``
     of them per table, and a task multiplies blocks of about ``block_rows``. The centres of cliques are fitted on at
-    most ``sample_rows`` vectors; every vector is then tested against them.
+    most ``sample_rows`` vectors from buckets of more than a block; every vector is then tested against them.
     """
 
     threshold: float = 0.9
@@ -77,10 +77,9 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
         .withColumns({"key": _key(), "node": F.monotonically_increasing_id()})
     )
     with scratch_space(embeddings.sparkSession) as scratch:
-        size = embeddings.count()
-        buckets = size / search.bucket_rows
+        buckets = embeddings.count() / search.bucket_rows
         family = HashFamily.sized(buckets, search.probes, search.threshold, search.recall, search.seed)
-        index = scratch.save(_indexed(distinct, family, _clique_centres(rows, size, search), search))
+        index = _stored_index(distinct, family, search, scratch)
         crowded = broadcast_if_small(scratch.save(_crowded_buckets(index, family, search.block_rows)))
         # One table at a time, so that only one shuffle of the vectors is ever on disk.
         found = [scratch.save(_verified(index, crowded, family, table, search)) for table in range(family.tables)]
@@ -132,10 +131,27 @@ def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return one @ other.T / np.outer(np.linalg.norm(one, axis=1), np.linalg.norm(other, axis=1))
 
 
-def _clique_centres(rows: DataFrame, size: int, search: CosineSearch) -> list[np.ndarray]:
-    """The mean direction of each group that, judging by the sample, would fill more than a block."""
-    sample = rows.dropna(subset="vector").orderBy(F.xxhash64("vec_id", "vector")).limit(search.sample_rows).toArrow()
-    crowd, centres = max(2, search.block_rows * len(sample) / max(size, 1)), []
+def _stored_index(distinct: DataFrame, family: HashFamily, search: CosineSearch, scratch: Scratch) -> DataFrame:
+    """Every distinct vector with its ``buckets`` and its ``clique``."""
+    hashed = scratch.save(_with_buckets(distinct, family))
+    if centres := _clique_centres(hashed, search, scratch):
+        return scratch.save(_with_cliques(hashed, centres, search))
+    return hashed.withColumn("clique", F.lit(0).cast("long"))
+
+
+def _clique_centres(hashed: DataFrame, search: CosineSearch, scratch: Scratch) -> list[np.ndarray]:
+    """The mean direction of each group that, judging by the sample, would fill more than a block.
+
+    The sample is drawn from the crowded buckets of the first table alone. A group of a million would hardly show in
+    one of the whole table if that has billions of rows.
+    """
+    housed = hashed.select("vector", F.col("buckets")[0].alias("home"))
+    crowds = scratch.save(housed.groupBy("home").count().where(F.col("count") > search.block_rows))
+    if not (size := crowds.agg(F.sum("count")).first()[0]):
+        return []
+    members = housed.join(broadcast_if_small(crowds), "home", "left_semi").select("vector")
+    sample = members.orderBy(F.xxhash64("vector")).limit(search.sample_rows).toArrow()
+    crowd, centres = max(2, search.block_rows * len(sample) / size), []
     for _, vectors in _matrices(sample):
         directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         near = directions @ directions.T >= search.threshold
@@ -145,8 +161,17 @@ def _clique_centres(rows: DataFrame, size: int, search: CosineSearch) -> list[np
     return centres
 
 
-def _indexed(distinct: DataFrame, family: HashFamily, centres: list[np.ndarray], search: CosineSearch) -> DataFrame:
-    """Add ``buckets``, the probes of all tables end to end, and ``clique``."""
+def _with_buckets(distinct: DataFrame, family: HashFamily) -> DataFrame:
+    """Add ``buckets``, the probes of all tables end to end."""
+
+    def buckets(vectors: np.ndarray) -> pa.Array:
+        return as_lists(family.buckets(vectors).ravel(), [family.tables * family.probes] * len(vectors))
+
+    return _with_computed(distinct, "buckets", ArrayType(LongType()), buckets)
+
+
+def _with_cliques(hashed: DataFrame, centres: list[np.ndarray], search: CosineSearch) -> DataFrame:
+    """Add ``clique``, the number from 1 of the first centre within half the threshold angle, or else 0."""
     inside = math.sqrt((1 + search.threshold) / 2) + _MARGIN
 
     def cliques(vectors: np.ndarray) -> np.ndarray:
@@ -156,15 +181,20 @@ def _indexed(distinct: DataFrame, family: HashFamily, centres: list[np.ndarray],
         holds = _cosines(vectors, np.stack([centres[number] for number in numbers])) >= inside
         return np.where(holds.any(axis=1), numbers[holds.argmax(axis=1)] + 1, 0)
 
-    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _with_computed(hashed, "clique", LongType(), cliques)
+
+
+def _with_computed(
+    rows: DataFrame, name: str, kind: DataType, compute: Callable[[np.ndarray], np.ndarray | pa.Array]
+) -> DataFrame:
+    """Add a column that is computed from matrices of equally long vectors."""
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for alike, vectors in _matrices(pa.table(batch)):
-                buckets = as_lists(family.buckets(vectors).ravel(), [family.tables * family.probes] * len(alike))
-                hashed = alike.append_column("buckets", buckets).append_column("clique", [cliques(vectors)])
-                yield from hashed.to_batches()
+                yield from alike.append_column(name, [compute(vectors)]).to_batches()
 
-    schema = StructType(list(distinct.schema)).add("buckets", ArrayType(LongType())).add("clique", LongType())
-    return distinct.mapInArrow(index, schema)
+    return rows.mapInArrow(extend, StructType(list(rows.schema)).add(name, kind))
 
 
 def _clique_links(index: DataFrame) -> DataFrame:
