@@ -17,7 +17,6 @@ from tickgrove.operators.watchlists import listed_tickers, single_watchlist, tic
 from tickgrove.plans import ingest
 from tickgrove.plans.ingest import (
     read_numbered_version,
-    repack_series,
     run_ingest,
     run_missed_ingests,
     storage_history,
@@ -26,6 +25,7 @@ from tickgrove.plans.ingest import (
     version_history,
 )
 from tickgrove.plans.training import delivered_market
+from tickgrove.plans.upkeep import repack_series
 from tickgrove.queries.ingest_sql import INGEST_PRICE_HISTORY
 from tickgrove.schemas import BAR_VALUES
 from tickgrove.sources.feeds import Feeds

@@ -17,13 +17,21 @@ from tickgrove.plans.audit import run_audit, run_backfill, run_catch_up
 from tickgrove.plans.csv_audit import run_csv_audit
 from tickgrove.plans.file_import import import_price_files, imported_market, refresh_macro_table
 from tickgrove.plans.inference import run_inference
-from tickgrove.plans.ingest import repack_series, run_ingest, run_missed_ingests, storage_history, stored_market
+from tickgrove.plans.ingest import (
+    changes_between,
+    newest_version,
+    run_ingest,
+    run_missed_ingests,
+    storage_history,
+    stored_market,
+)
 from tickgrove.plans.nightly import run_night
 from tickgrove.plans.records import import_forecast_log, import_ledger
 from tickgrove.plans.registry import save_models
 from tickgrove.plans.repair import run_repair
 from tickgrove.plans.takeover import take_over_ledger, take_over_log
 from tickgrove.plans.training import delivered_market, run_retraining, run_training
+from tickgrove.plans.upkeep import mend_series, repack_series, verify_series
 from tickgrove.queries.catalog import all_queries
 from tickgrove.session import build_session
 from tickgrove.sources.feeds import Feeds
@@ -57,6 +65,7 @@ OPTIONS = {
     "--log-folder": dict(required=True, help="folder of forecast log CSV files, each with its own header"),
     "--ledger-folder": dict(required=True, help="folder of audit ledger CSV files, each with its own header"),
     "--buckets": dict(required=True, type=int, help="how many parts the tickers are spread over, about one per GB"),
+    "--since": dict(required=True, type=int, help="the number of a published version, or 0 for none"),
     "name": dict(choices=all_queries(), metavar="name", help="one of: %(choices)s"),
 }
 
@@ -88,6 +97,24 @@ def versions(spark: SparkSession, args: Namespace) -> DataFrame:
     return storage_history(Store(spark, args.store)).orderBy("version_no", ascending=False)
 
 
+def changes(spark: SparkSession, args: Namespace) -> None:
+    """Write the bars that were added, removed or restated since a version as Parquet to a new folder."""
+    store = Store(spark, args.store)
+    newest = newest_version(store)
+    changes_between(store, args.since, newest).write.parquet(args.output)
+    log.info("These changes lead to version %d.", newest)
+
+
+def verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the series whose stored bars differ from what was ingested."""
+    return verify_series(Store(spark, args.store)).where("fault <> 'none'")
+
+
+def mend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restore damaged series from the feeds."""
+    return mend_series(*_folders(spark, args))
+
+
 def repack(spark: SparkSession, args: Namespace) -> None:
     """Gather the series that keep mostly superseded files in every scan."""
     log.info("Writes that are no longer scanned: %s", repack_series(Store(spark, args.store)))
@@ -231,6 +258,9 @@ COMMANDS: dict[Command, Sequence[str]] = {
     ingest: (*_RUN, "--tickers"),
     ingest_missed: ("--feeds", "--store", "--tickers"),
     versions: ("--store",),
+    changes: ("--store", "--since", "--output"),
+    verify: ("--store",),
+    mend: ("--feeds", "--store"),
     repack: ("--store",),
     train: (*_RUN, "--tickers", "--prices"),
     retrain: _RUN,

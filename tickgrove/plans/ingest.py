@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tickgrove.functions.dates import TRAINING_MONTHS, Period
 from tickgrove.operators.bars import bar_load
 from tickgrove.operators.coverage import (
+    after_expiry,
     after_write,
     describe_series,
+    needs_reading,
     newest_responses,
     next_coverage,
     plan_refresh,
@@ -33,13 +35,15 @@ from tickgrove.operators.responses import (
     series_extents,
     version_manifests,
 )
+from tickgrove.operators.series_comparison import bar_changes, differing_series, unshared_bars
 from tickgrove.operators.watchlists import TickerFilter, all_tickers, listed_tickers, ticker_filter
 from tickgrove.plans.records import begin_run, last_begun_run, runs_after
 from tickgrove.schemas import FEED_MARKS, SERIES_WRITES
 from tickgrove.session import materialize
 from tickgrove.sources.feeds import Feeds
-from tickgrove.sources.series import KINDS, SeriesTable
+from tickgrove.sources.series import EMPTY, KINDS, SeriesTable
 from tickgrove.sources.store import Store, run_name
+from tickgrove.sources.tables import Commit
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +58,8 @@ def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, r
     """Bring the listed tickers and both macro series to the five years through ``as_of``, and publish a version.
 
     Afterwards they are exactly what an empty store would have got, yet a series is written whole only if its past
-    changed. One that has just grown costs its new bars. Series of other tickers are neither read nor changed.
+    changed. One that has just grown costs its new bars, and its stored ones aren't even read unless they last were
+    about two months ago or the date has moved back. Series of other tickers are neither read nor changed.
 
     A ticker has ``succeeded`` if its newest request brought something that the store lacked: a new response, or bars
     of it that earlier periods didn't reach. If none has, the night has failed. It publishes nothing and leaves the
@@ -102,20 +107,24 @@ def storage_history(store: Store) -> DataFrame:
     return version_costs(store.snapshots.read().where("version_no IS NOT NULL"), store.series.all_written())
 
 
-def repack_series(store: Store, min_share: float = 0.5) -> list[int]:
-    """Copy the current series out of the writes of which less than ``min_share`` is still in use; return those writes.
+def newest_version(store: Store) -> int:
+    """The number of the last version that the ingest published, or 0."""
+    return sum("-to-" not in commit.name for commit in store.snapshots.named("run-*"))
 
-    One delisted ticker keeps a whole night's files in every later scan. After this, a scan reads at most
-    ``1 / min_share`` times the bars that it returns. A series moves together with its tails, which can leave further
-    writes mostly unused; they go in turn. No version is added or changed.
+
+def changes_between(store: Store, old_version: int, new_version: int) -> DataFrame:
+    """The `bar_changes` that turn a copy of one published version into another. Version 0 is the empty store.
+
+    Series with equal digests are left out of the scans, and bars that both versions share are dropped unshuffled.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1.")
-    dropped = []
-    while sparse := _sparse_writes(store.series, min_share):
-        _move_out_of(store.series, sparse)
-        dropped += sparse
-    return sorted(dropped)
+    series, states = store.series, [_published_state(store, number) for number in (old_version, new_version)]
+    differing = materialize(differing_series(*map(series.coverage, states)))
+    only = _symbol_filter(differing)
+
+    def unshared(state: Commit, kind: str) -> DataFrame:
+        return unshared_bars(series.bars(kind, only, state), differing.where(F.col("kind") == kind))
+
+    return bar_changes(*(DataFrame.union(*(unshared(state, kind) for kind in KINDS)) for state in states))
 
 
 def unseen_deliveries(feeds: Feeds, store: Store, only: TickerFilter, requests: DataFrame) -> DataFrame:
@@ -165,8 +174,7 @@ def read_version(store: Store, run_seq: int) -> DataFrame:
 
 def read_numbered_version(store: Store, version_no: int) -> DataFrame:
     """`read_version` for the ingest's first, second, ... published version."""
-    run_seq = store.snapshots.read().where(F.col("version_no") == version_no).agg(F.max("run_seq")).first()[0]
-    return read_version(store, run_seq)
+    return read_version(store, _publishing_run(store, version_no))
 
 
 def stored_market(feeds: Feeds, store: Store, period: Period, only: TickerFilter = all_tickers) -> Market:
@@ -225,7 +233,7 @@ def _ingest(
     if coverage.where("succeeded").isEmpty():
         log.warning("No ticker succeeded in run %d, which publishes no version.", run_seq)
     else:
-        version_no = 1 + sum("-to-" not in commit.name for commit in store.snapshots.named("run-*"))
+        version_no = newest_version(store) + 1
         store.snapshots.append(coverage.where("bar_count > 0").withColumn("version_no", F.lit(version_no)), name)
 
     sizes = coverage.where("kind = 'ticker'").selectExpr(
@@ -250,47 +258,47 @@ def _refresh_series(
 ) -> None:
     """Cut the stale responses and the macro series anew, and write what the store lacks of them."""
     series, coverage, writes = store.series, store.series.coverage(), store.series.version()
-    remaining = DataFrame.unionByName(
-        *(
-            describe_series(held.where(period.has_date(F.col("bar_date"))))
-            for held in (series.bars("ticker", only), series.bars("macro"))
-        )
-    ).join(coverage.select(*SERIES_KEY, *SERIES_WRITES, "run_seq"), SERIES_KEY)
+    remaining = _remaining(series, only, period)
     emptied = plan.where("is_emptied").selectExpr("'ticker' AS kind", "ticker AS symbol")
     kept = materialize(remaining.join(emptied, SERIES_KEY, "left_anti")) if writes else remaining
 
     macro = daily_macro(feeds.read("macro_bars"), period).withColumn("kind", F.lit("macro"))
     tickers = replacement_series(only(feeds.read("price_bars")), plan.where("is_stale"), period)
     fresh = series.clustered(tickers.unionByName(macro, allowMissingColumns=True))
-    bars = unstored_bars(fresh, kept, writes + 1 - MAX_TAILS) if writes else fresh.withColumn("is_tail", F.lit(False))
+    if writes:
+        # Unless both sides are clustered, the join deals the bars anew and every task writes to many buckets.
+        bars = unstored_bars(fresh, series.clustered(kept), writes + 1 - MAX_TAILS)
+    else:
+        bars = fresh.withColumn("is_tail", F.lit(False))
 
     def cover(written: DataFrame) -> DataFrame:
-        return next_coverage(coverage, plan, after_write(kept, written, run_seq), period)
+        return next_coverage(coverage, plan, after_write(kept, written, period, run_seq), period)
 
     series.advance(run_name(run_seq), bars, cover)
 
 
-def _current_bars(series: SeriesTable) -> DataFrame:
-    return DataFrame.union(*map(series.bars, KINDS))
+def _remaining(series: SeriesTable, only: TickerFilter, period: Period) -> DataFrame:
+    """What the period leaves of the wanted series. Only those are read for which the coverage can't tell."""
+    held = series.coverage().where("bar_count > 0")
+    if not series.version():
+        return after_expiry(held, period)
+    held = only(held.where("kind = 'ticker'"), "symbol").unionByName(held.where("kind = 'macro'"))
+    unsure = held.where(needs_reading(period)).select(*SERIES_KEY, *SERIES_WRITES, "run_seq")
+    known, symbols = after_expiry(held.where(~needs_reading(period)), period), _symbol_filter(unsure)
+    if symbols.literal == []:
+        return known
+    return known.unionByName(describe_series(series.read(only=symbols), period).join(unsure, SERIES_KEY))
 
 
-def _sparse_writes(series: SeriesTable, min_share: float) -> list[int]:
-    live = [write.number for write in state.live] if (state := series.last()) else []
-    sizes = series.all_written().where(F.col("write_no").isin(live)).groupBy("write_no").count()
-    in_use = _current_bars(series).groupBy("write_no").agg(F.count("*").alias("in_use"))
-    mostly_unused = sizes.join(in_use, "write_no", "left").fillna(0).where(F.col("in_use") < min_share * F.col("count"))
-    return mostly_unused.agg(F.collect_set("write_no")).first()[0]
+def _symbol_filter(series: DataFrame) -> TickerFilter:
+    return ticker_filter(series.selectExpr("symbol AS ticker"))
 
 
-def _move_out_of(series: SeriesTable, writes: list[int]) -> None:
-    """Write whole every series that keeps one of the ``writes`` in the scans."""
-    span = F.sequence("write_no", F.coalesce("last_write_no", "write_no"))
-    coverage = series.coverage().withColumn("moves", F.arrays_overlap(span, F.lit(writes)))
-    bars = _current_bars(series).join(coverage.where("moves"), SERIES_KEY, "left_semi")
+def _publishing_run(store: Store, version_no: int) -> int | None:
+    return store.snapshots.read().where(F.col("version_no") == version_no).agg(F.max("run_seq")).first()[0]
 
-    def cover(written: DataFrame) -> DataFrame:
-        new_write = written.agg(F.max("write_no")).scalar()
-        place = zip(SERIES_WRITES, (new_write, new_write, F.col("last_date")))
-        return coverage.withColumns({name: F.when(F.col("moves"), new).otherwise(F.col(name)) for name, new in place})
 
-    series.advance(f"repack-{series.version()}", series.clustered(bars.withColumn("is_tail", F.lit(False))), cover)
+def _published_state(store: Store, version_no: int) -> Commit:
+    if not 0 <= version_no <= newest_version(store):
+        raise ValueError(f"{store.folder} has no version {version_no}.")
+    return store.series.named(run_name(_publishing_run(store, version_no)))[0] if version_no else EMPTY

@@ -14,7 +14,9 @@ from tickgrove.operators.macro import MACRO_SYMBOLS
 from tickgrove.operators.watchlists import watchlist_entries, with_list_counts
 from tickgrove.plans.file_import import imported_bars, refresh_macro_table
 from tickgrove.plans.ingest import (
+    changes_between,
     merge_deliveries,
+    newest_version,
     publish_past_versions,
     read_version,
     run_ingest,
@@ -22,6 +24,7 @@ from tickgrove.plans.ingest import (
     storage_history,
     version_history,
 )
+from tickgrove.plans.upkeep import repack_series, verify_series
 from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, store_with_files
 from tickgrove.schemas import BAR_VALUES, SERIES_EXTENT
 from tickgrove.session import new_shared_folder
@@ -57,6 +60,22 @@ def ingest_write_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_history(store)
 
 
+def newest_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every night into one store, and list the bars that the newest version added, removed or restated."""
+    feeds, store = Feeds(spark, data_dir), new_store(spark)
+    run_missed_ingests(feeds, store, feeds.read("watchlists"))
+    newest = newest_version(store)
+    return changes_between(store, max(newest - 1, 0), newest)
+
+
+def verify_series_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every night into one store, repack it, and check each series' bars against the digest on record."""
+    feeds, store = Feeds(spark, data_dir), new_store(spark)
+    run_missed_ingests(feeds, store, feeds.read("watchlists"))
+    repack_series(store)
+    return verify_series(store)
+
+
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker list, how many entries the newest ingest delivered and which failed."""
     feeds = Feeds(spark, data_dir)

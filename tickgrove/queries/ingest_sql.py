@@ -72,6 +72,25 @@ SELECT version_no, run_seq, count(*) FILTER (reused = size) AS shared,
        CAST(sum(size) AS BIGINT) AS bars_held, CAST(sum(size - reused) AS BIGINT) AS bars_written
 FROM sized GROUP BY version_no, run_seq"""
 
+NEWEST_VERSION_CHANGES = f"""
+WITH {_VERSIONED_BARS},
+aged AS (
+    SELECT kind, symbol, bar_date, (SELECT max(version_no) FROM versions) - version_no AS age,
+           struct_pack({BAR_COLUMNS}, dividends, stock_splits, capital_gains) AS content
+    FROM held)
+SELECT kind, symbol, bar_date,
+       CASE WHEN earlier.age IS NULL THEN 'added' WHEN newest.age IS NULL THEN 'removed' ELSE 'restated' END AS change,
+       earlier.content.close_price AS old_close, unnest(newest.content)
+FROM (SELECT * FROM aged WHERE age = 0) newest
+FULL JOIN (SELECT * FROM aged WHERE age = 1) earlier USING (kind, symbol, bar_date)
+WHERE newest.content IS DISTINCT FROM earlier.content"""
+
+VERIFY_SERIES_STORE = f"""
+WITH {_VERSIONED_BARS}
+SELECT kind, symbol, count(*) AS bar_count, min(bar_date) AS first_date, max(bar_date) AS last_date,
+       count(*) AS bars_found, 'none' AS fault
+FROM held WHERE version_no = (SELECT max(version_no) FROM versions) GROUP BY kind, symbol"""
+
 INGEST_SUMMARY = f"""
 WITH requests AS (SELECT ticker, max(fetch_id) AS fetch_id FROM fetch_log WHERE span = '5y' GROUP BY ticker),
 sizes AS (SELECT fetch_id, count(DISTINCT bar_id) AS delivered FROM price_bars GROUP BY fetch_id)

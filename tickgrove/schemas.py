@@ -135,6 +135,7 @@ SERIES_BAR = dict(kind=STRING, symbol=STRING, bar_date=DATE, **BAR_VALUES, **COR
 WRITTEN_BAR = dict(**SERIES_BAR, is_tail=BOOLEAN)
 SERIES_WRITES = dict(write_no=LONG, last_write_no=LONG, written_through=DATE)
 SERIES_EXTENT = dict(bar_count=LONG, first_date=DATE, last_date=DATE)
+EXPIRING_BARS = dict(expiring=ArrayType(struct(bar_date=DATE, digest=LONG)), unlisted_from=DATE)
 RESPONSE = dict(fetch_id=LONG, request_run_seq=LONG, delivered_from=DATE, delivered_through=DATE, last_bar_id=LONG)
 FEED_MARKS = dict(seen_fetch_id=LONG, seen_run_seq=LONG, seen_bar_id=LONG)
 # What only the versions of the nightly ingest say about a series.
@@ -160,6 +161,7 @@ STORED = {
         **SERIES_EXTENT,
         last_close=DOUBLE,
         digest=LONG,
+        **EXPIRING_BARS,
         **SERIES_WRITES,
         run_seq=LONG,
         **FEED_MARKS,

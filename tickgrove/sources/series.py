@@ -25,6 +25,9 @@ from tickgrove.sources.tables import Commit, CommitFolder, Segment, no_rows
 
 KINDS = ("ticker", "macro")
 
+# The state before anything was written.
+EMPTY = Commit(0, "empty", "", [])
+
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 # Spark ends the name of a bucket's file with an underscore, the bucket's number and the extensions.
@@ -39,13 +42,13 @@ class SeriesTable(CommitFolder):
 
     def coverage(self, state: Commit | None = None) -> DataFrame:
         """One row per series; see `operators.coverage`."""
-        if not (state := state or self.last()):
+        if (state := state or self.last() or EMPTY) is EMPTY:
             return no_rows(self.spark, STORED["coverage"])
         return self.spark.read.load(f"{state.path}/coverage", "parquet", STORED["coverage"], **_STRICT)
 
-    def read(self, state: Commit | None = None) -> DataFrame:
-        """The bars of all tickers and macro series."""
-        return DataFrame.union(*(self.bars(kind, state=state) for kind in KINDS)).drop("write_no")
+    def read(self, state: Commit | None = None, only: TickerFilter = all_tickers) -> DataFrame:
+        """The bars of tickers and macro series alike."""
+        return DataFrame.union(*(self.bars(kind, only, state) for kind in KINDS)).drop("write_no")
 
     def bars(self, kind: str, only: TickerFilter = all_tickers, state: Commit | None = None) -> DataFrame:
         """The bars of one kind of series, partitioned by ``symbol``. Buckets without a wanted one aren't opened."""
