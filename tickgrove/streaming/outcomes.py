@@ -1,16 +1,18 @@
 """A stream that settles every forecast once: audited by its close, whichever of the two arrives first, or lapsed.
 
-Forecasts and closes meet in keyed state, one small entry per ticker and target date. A forecast's *deadline* is the
-start of the day one calendar month after its target. Time is that of the rows' arrival, never the clock's, and stands
-at the slower of the two streams. An outcome is written only once time has passed every row that could change it, so
-neither batch boundaries nor the way the streams interleave matter. Once time passes the deadline the entry is let go,
-which bounds the state by about a month of tickers and days.
+Forecasts and closes meet in keyed state, one small entry per ticker and fortnight of target dates. A forecast's
+*deadline* is the start of the day one calendar month after its target. Time is that of the rows' arrival, never the
+clock's, and stands at the slower of the two streams. An outcome is written only once time has passed every row that
+could change it, so neither batch boundaries nor the way the streams interleave matter. Once time passes a date's
+deadline its rows are let go, which bounds the state by about a month of tickers and days.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
+from itertools import chain
 from typing import NamedTuple
 
 import pandas as pd
@@ -30,14 +32,20 @@ from tickgrove.streaming.sink import start_stream
 # State carries rows as JSON, which Python never opens.
 _FORECAST, _CLOSE = struct(**OPEN_FORECAST, current_price=DOUBLE), struct(bar_id=LONG, actual_price=DOUBLE)
 
-# A forecast's slot in its entry is its key.
+# The target dates of one entry. A response repeats a month of closes, and a call costs far more than a row.
+_ENTRY_DAYS = 14
+
+# Within its target date, a forecast's slot is its key.
 _CLOSE_SLOT = ""
 
-_STATE = "earliest array<struct<slot: string, micros: long, row_id: long, row: string>>, settled array<string>"
+_ARRIVAL = "struct<target_day: int, deadline: long, slot: string, micros: long, row_id: long, row: string>"
+_STATE = f"earliest array<{_ARRIVAL}>, settled array<string>"
 _DECISION = "forecast string, close string, decided_micros long"
 
 
 class _Arrival(NamedTuple):
+    target_day: int
+    deadline: int
     slot: str
     micros: int
     row_id: int
@@ -73,7 +81,7 @@ def start_outcomes(
 
     The earliest row of a forecast and the earliest close count, the lowest id in a tie. If both came before the
     deadline, the forecast goes to the ledger; otherwise to ``lapses``. Keys that are already there are skipped, so a
-    forecast that is logged again after its entry was let go adds nothing.
+    forecast that is logged again after it was let go adds nothing.
 
     Each stream is in time order up to ``lateness``; a row that is later than that is dropped.
     """
@@ -91,7 +99,8 @@ def start_outcomes(
     decisions = (
         clocked(_forecasts(log))
         .unionByName(clocked(_closes(deliveries)))
-        .groupBy("ticker", "target_day", "deadline")
+        .withColumn("entry", F.floor(F.col("target_day") / _ENTRY_DAYS))
+        .groupBy("ticker", "entry")
         .applyInPandasWithState(_settle, _DECISION, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
     )
 
@@ -149,33 +158,43 @@ def _closes(deliveries: DataFrame) -> DataFrame:
 
 
 def _settle(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest arrival per slot, decide the forecasts that time has passed, and wake up for the next."""
-    deadline, now = int(key[-1]), 1000 * state.getCurrentWatermarkMs()
-    held, settled = state.get if state.exists else ([], [])
-    earliest = {arrival[0]: _Arrival(*arrival) for arrival in held}
-    for batch in batches:
-        for arrival in map(_Arrival, *(batch[name].tolist() for name in _Arrival._fields)):
-            earliest[arrival.slot] = min(arrival, earliest.get(arrival.slot, arrival))
-
-    close, decisions, waiting = earliest.get(_CLOSE_SLOT), [], [deadline] if deadline >= now else []
-    for slot in earliest.keys() - {_CLOSE_SLOT, *settled}:
-        forecast = earliest[slot]
-        due = max(forecast.micros, close.micros if close else deadline)
-        if due >= now:
-            waiting.append(due)
-        else:
-            settled = [*settled, slot]
-            decisions.append((forecast.row, close.row, due) if due < deadline else (forecast.row, None, deadline))
-
-    if waiting:
-        state.update(([tuple(arrival) for arrival in earliest.values()], list(settled)))
-        state.setTimeoutTimestamp(max(min(waiting) // 1000, 1))
+    """Decide the forecasts that time has passed, keep the dates that still wait, and wake up for the next."""
+    now, (held, settled) = 1000 * state.getCurrentWatermarkMs(), state.get if state.exists else ([], [])
+    arrived = (row for batch in batches for row in zip(*(batch[name].tolist() for name in _Arrival._fields)))
+
+    settled, decisions, kept, alarms = set(settled), [], [], []
+    for (_, deadline), earliest in _earliest_by_date(chain(held, arrived)).items():
+        close, waiting = earliest.get(_CLOSE_SLOT), [deadline] if deadline >= now else []
+        for slot in earliest.keys() - {_CLOSE_SLOT} - settled:
+            forecast = earliest[slot]
+            due = max(forecast.micros, close.micros if close else deadline)
+            if due >= now:
+                waiting.append(due)
+            else:
+                settled.add(slot)
+                decisions.append((forecast.row, close.row, due) if due < deadline else (forecast.row, None, deadline))
+        if waiting:
+            kept += earliest.values()
+            alarms += waiting
+
+    if kept:
+        state.update((list(map(tuple, kept)), [arrival.slot for arrival in kept if arrival.slot in settled]))
+        state.setTimeoutTimestamp(max(min(alarms) // 1000, 1))
     else:
         state.remove()
     if decisions:
         yield pd.DataFrame(decisions, columns=["forecast", "close", "decided_micros"])
 
 
+def _earliest_by_date(rows: Iterable[tuple]) -> dict[tuple[int, int], dict[str, _Arrival]]:
+    """For each target date with its deadline, the earliest arrival per slot."""
+    dates = defaultdict(dict)
+    for arrival in map(_Arrival._make, rows):
+        earliest = dates[arrival.target_day, arrival.deadline]
+        earliest[arrival.slot] = min(arrival, earliest.get(arrival.slot, arrival))
+    return dates
+
+
 def _outcomes(decisions: DataFrame) -> DataFrame:
     return decisions.select(
         F.from_json("forecast", _FORECAST).alias("forecast"),
