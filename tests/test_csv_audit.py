@@ -1,6 +1,7 @@
 """The audit from CSV files of differing layouts. All lines, the damaged ones too, are made up for the tests."""
 
 import csv
+import random
 from datetime import date
 
 import pytest
@@ -8,8 +9,11 @@ import pytest
 from tests.comparison import assert_same_rows, files_under
 from tests.made_up import TODAY, bar, frame
 from tickgrove.cli import main
+from tickgrove.operators import quoted_records
+from tickgrove.operators.quoted_records import csv_fields
 from tickgrove.plans.csv_audit import run_csv_audit
-from tickgrove.sources.headed_csv import LayoutError, csv_fields
+from tickgrove.schemas import STRING
+from tickgrove.sources.headed_csv import LayoutError, read_by_header
 
 FILES = {
     "log/night-10.csv": "date,ticker,current_price,pred_1d,pred_5d\n2025-07-17,A,100,90,90\n2025-07-17,OLD,1,1,1\n",
@@ -72,3 +76,26 @@ def test_fields_are_split_as_the_standard_library_splits_them(spark):
     lines = ["a", ",", '"",""""', '"a,b",,c,', '5" disk, x ,"y"', '"' + 'ab""' * 20_000 + '",z']
     split = frame(spark, "line string", zip(lines))
     assert_same_rows(split.select("line", csv_fields(split.line)), zip(lines, csv.reader(lines)))
+
+
+def test_fields_over_several_lines_survive_however_the_file_is_split(spark, tmp_path, set_conf, uncoalesced):
+    set_conf("spark.sql.files.maxPartitionBytes", "1500")
+    rng = random.Random(0)
+    notes = ["".join(rng.choices('a,"\n', k=rng.randrange(6))) for _ in range(1200)]
+    rows = [(notes.pop(), f"k{number}", notes.pop()) for number in range(600)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("first", "key", "second\nnote"), *rows])
+    read = read_by_header(spark, str(tmp_path), dict(first=STRING, key=STRING), ["key"]).orderBy("line_no").collect()
+    assert [(row.first or "", row.key, row.extra.get("second\nnote", "")) for row in read] == rows
+    assert not any(row.reason for row in read)
+
+
+def test_a_quote_that_is_never_closed_takes_no_other_line_along(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoted_records, "MAX_RECORD_LINES", 3)
+    first = ['a,"cut, short', "b,good", 'c,"one\n\nthree"', 'd,"cut, short', "e,good", "f,good", 'g,5"', 'h,"the, end']
+    (tmp_path / "1.csv").write_text("\n".join(["key,note", *first]))
+    (tmp_path / "2.csv").write_text('key,note\ni,7"')
+    read = read_by_header(spark, str(tmp_path), dict(key=STRING, note=STRING), ["key"]).orderBy("line_no").collect()
+    notes = {row.key: row.note for row in read if not row.reason}
+    assert notes == dict(b="good", c="one\n\nthree", e="good", f="good", g='5"', i='7"')
+    assert [row.line[0] for row in read if row.reason] == ["a", "d", "h"]

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tickgrove.operators.keyed import number_blocks
+from tickgrove.operators.quoted_records import csv_fields, whole_records
 from tickgrove.operators.record_lines import typed_field
 from tickgrove.schemas import STRING, struct
 from tickgrove.session import materialize
@@ -20,9 +21,6 @@ from tickgrove.session import materialize
 # An error names at most this many files.
 NAMED_FILES = 20
 
-# A quoted field, in which a quote is doubled, or else anything up to the next comma.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-
 # The last number in a file's name. A hyphen is a minus sign only at the start or after an underscore.
 _FILE_NUMBER = r"((?:(?<![^_])-)?\d++)\D*+\z"
 
@@ -37,11 +35,11 @@ def read_by_header(spark: SparkSession, path: str, columns: Mapping[str, DataTyp
     Absent columns and empty fields are null. ``line_no`` orders all lines: by ``file_no``, the number in the file's
     name (0 without one), then by path and position. A line that doesn't fit its header, has a malformed value or
     lacks one of the ``keys`` carries a ``reason``. Blank lines and repeated headers are skipped. Fields may be quoted,
-    but not over several lines.
+    also over several lines, which then count as the first of them; see `whole_records`.
 
     Raises `LayoutError` at once if any header lacks one of the ``keys``.
     """
-    lines = _numbered_lines(spark, path)
+    lines = whole_records(_numbered_lines(spark, path)).where("line <> ''")
     headers = lines.groupBy("file_path").agg(F.min_by("line", "line_no").alias("header"))
     layouts = materialize(headers.withColumn("names", csv_fields(F.col("header"))))
     _check(layouts, keys)
@@ -59,17 +57,6 @@ def read_by_header(spark: SparkSession, path: str, columns: Mapping[str, DataTyp
     return typed.select(*origin, *columns, extra.alias("extra"), reason.alias("reason"))
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a line, without their quoting."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inside).otherwise(field)
-
-    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), unquoted)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(struct(line=STRING)).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     number = F.regexp_extract("_metadata.file_name", _FILE_NUMBER, 1).try_cast("long")
@@ -79,7 +66,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_path",
         "_metadata.file_block_start",
     )
-    return number_blocks(lines, ["file_no", "file_path", "file_block_start"], "line_no").where("line <> ''")
+    return number_blocks(lines, ["file_no", "file_path", "file_block_start"], "line_no")
 
 
 def _check(layouts: DataFrame, keys: Sequence[str]) -> None:
