@@ -4,10 +4,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from tests.made_up import frame
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.made_up import TODAY, frame
+from tickgrove.operators.features import latest_features
 from tickgrove.operators.feed_quality import BLOCK_DELIVERIES, close_revisions
 from tickgrove.operators.keyed import join_as_of, newest_rows, number_rows, with_trailing_columns
+from tickgrove.operators.models import newest_models
+from tickgrove.operators.scoring import forecast_spread
+from tickgrove.queries.common import training_features
+from tickgrove.queries.scoring_sql import FORECAST_SPREAD
 
 
 def test_the_newest_row_wins_with_its_nulls(spark):
@@ -49,3 +54,8 @@ def test_revisions_of_a_day_too_large_for_one_task(spark, uncoalesced):
     )
     revisions = close_revisions(deliveries).select("previous_bar_id", "bar_id")
     assert_same_rows(revisions, [(bar_id - 1, bar_id) for bar_id in range(999, 2 * BLOCK_DELIVERIES, 1000)])
+
+
+def test_deciles_of_a_forest_too_large_for_one_task(odd, uncoalesced):
+    latest, trees = latest_features(training_features(odd, TODAY)), newest_models(odd.read("forest_trees"))
+    assert_matches_sql(forecast_spread(latest, trees, shard_trees=3), odd.folder, FORECAST_SPREAD)

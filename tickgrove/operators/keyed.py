@@ -111,6 +111,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return number_blocks(ranges, ["range_no"], name).drop("range_no")
 
 
+def with_places(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: str) -> DataFrame:
+    """Add ``place``, from 1 within the key in a unique ``order``, and the key's ``size``, for keys of any size."""
+    numbered = number_rows(rows, [*keys, *order], "place")
+    extents = splittable(numbered.groupBy(*keys).agg(F.min("place").alias("first_place"), F.count("*").alias(size)))
+    return numbered.join(extents, list(keys)).withColumn("place", F.expr("place - first_place + 1")).drop("first_place")
+
+
 def number_blocks(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
     """Number rows from 1 by ``block`` and then by their present order.
 

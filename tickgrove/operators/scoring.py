@@ -16,7 +16,7 @@ from tickgrove.functions.arithmetic import reproducible_mean, reproducible_sum,
 from tickgrove.operators import tree_arrays
 from tickgrove.operators.features import model_input, whole
 from tickgrove.operators.forest import add_sums, input_matrix, mean_returns
-from tickgrove.operators.keyed import has_hot_key, salt, splittable
+from tickgrove.operators.keyed import has_hot_key, salt, splittable, with_places
 from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, LONG, TREE_LISTS, struct
 
 # The most trees that one task is asked to hold.
@@ -80,20 +80,20 @@ def score_latest(latest: DataFrame, trees: DataFrame) -> DataFrame:
     return per_row.agg(*(reproducible_mean(F.col(name)).alias(name) for name in returns))
 
 
-def join_models(latest: DataFrame, trees: DataFrame) -> DataFrame:
+def join_models(latest: DataFrame, trees: DataFrame, *carry: str) -> DataFrame:
     """Put each row beside every tree of its ticker's model, with the ``path`` that it takes through the tree.
 
     Adaptive execution deals the trees of a very large model to several tasks.
     """
     shard = ["shard"] if "shard" in trees.columns else []
     inputs = splittable(_as_inputs(latest))
-    return inputs.join(_as_models(trees, *shard), ["ticker", *shard]).withColumn("path", F.expr(_PATH))
+    return inputs.join(_as_models(trees, *shard, *carry), ["ticker", *shard]).withColumn("path", F.expr(_PATH))
 
 
-def tree_predictions(latest: DataFrame, trees: DataFrame) -> DataFrame:
+def tree_predictions(latest: DataFrame, trees: DataFrame, *carry: str) -> DataFrame:
     """One row per row and tree with ``return_1d`` and ``return_5d``, the values of the leaf that the row reaches."""
     returns = {f"return_{horizon}": F.expr(f"value_{horizon}[path[0]]") for horizon in HORIZONS}
-    return join_models(latest, trees).withColumns(returns).drop("input", "path", *TREE_LISTS)
+    return join_models(latest, trees, *carry).withColumns(returns).drop("input", "path", *TREE_LISTS)
 
 
 def with_prices(scored: DataFrame) -> DataFrame:
@@ -102,17 +102,22 @@ def with_prices(scored: DataFrame) -> DataFrame:
     return scored.withColumns({f"pred_{h}": return_to_price(close, F.col(f"return_{h}")) for h in HORIZONS})
 
 
-def forecast_spread(latest: DataFrame, trees: DataFrame) -> DataFrame:
-    """Per ticker and horizon, the mean, deciles and share of rises among the prices that its trees predict."""
-    by_horizon = ", ".join(f"'{horizon}', pred_{horizon}" for horizon in HORIZONS)
-    prices = with_prices(tree_predictions(latest, trees)).selectExpr(
-        "ticker", "close_price", f"stack({len(HORIZONS)}, {by_horizon}) AS (horizon, price)"
+def forecast_spread(latest: DataFrame, trees: DataFrame, shard_trees: int = SHARD_TREES) -> DataFrame:
+    """Per ticker and horizon, the mean, deciles and share of rises among the prices that its trees predict.
+
+    If any forest has more than ``shard_trees`` trees, the prices are ranked in ranges and not one forest to a task.
+    """
+    keys, by_horizon = ["ticker", "horizon"], ", ".join(f"'{horizon}', pred_{horizon}" for horizon in HORIZONS)
+    prices = with_prices(tree_predictions(latest, trees, "tree_id")).selectExpr(
+        "ticker", "tree_id", "close_price", f"stack({len(HORIZONS)}, {by_horizon}) AS (horizon, price)"
     )
-    # A group holds one price per tree of a single model, so the forest's size bounds it.
-    ascending = Window.partitionBy("ticker", "horizon").orderBy("price")
-    ranked = prices.withColumns({"place": F.row_number().over(ascending), "trees": F.count("*").over(whole(ascending))})
+    if has_hot_key(trees, ["ticker"], shard_trees):
+        ranked = with_places(prices, keys, ["price", "tree_id"], "trees")
+    else:
+        window = Window.partitionBy(*keys).orderBy("price")
+        ranked = prices.withColumns({"place": F.row_number().over(window), "trees": F.count("*").over(whole(window))})
     tenths = {"low_price": 1, "median_price": 5, "high_price": 9}
-    return ranked.groupBy("ticker", "horizon", "trees").agg(
+    return ranked.groupBy(*keys, "trees").agg(
         F.avg("price").alias("mean_price"),
         *(F.expr(f"min(price) FILTER (WHERE 10 * place >= {n} * trees) AS {name}") for name, n in tenths.items()),
         F.expr("count_if(price > close_price) / count(*) AS up_share"),
