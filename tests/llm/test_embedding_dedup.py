@@ -9,6 +9,7 @@ from tests.llm.corpus import documents, multiset
 from tickgrove.llm import embedding_dedup
 from tickgrove.llm.cross_polytope import HashFamily, collide, rotate
 from tickgrove.llm.embedding_dedup import CosineSearch, embedding_groups, remove_near_duplicates
+from tickgrove.llm.embedding_recall import measure_recall
 
 SURE = 1 - 1e-6
 
@@ -111,7 +112,9 @@ def test_odd_vectors(spark):
     table = embeddings(spark, [*enumerate(unusable), *rows], "double")
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(len(unusable)), 22, 23, None)]
     linked = [(20, 3, 20, True)] * 2 + [(None, 3, 20, False), (21, 3, 20, False), (24, 1, 24, True), (25, 1, 24, False)]
-    assert multiset(embedding_groups(table)) == multiset(alone + linked)
+    assert multiset(groups := embedding_groups(table)) == multiset(alone + linked)
+    assert measure_recall(table, groups, every=1) == (11, 11)
+    assert measure_recall(table.limit(0), groups.limit(0)).share == 1
     kept = remove_near_duplicates(table)
     assert kept.columns == table.columns and kept.count() == table.count() - 2
 
@@ -119,3 +122,11 @@ def test_odd_vectors(spark):
 def test_a_cosine_equal_to_the_threshold_links(spark):
     table = embeddings(spark, [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0])])
     assert multiset(embedding_groups(table)) == multiset([(1, 1, 1, True), (2, 1, 1, False)])
+
+
+def test_measured_recall_shows_what_a_careless_search_misses(spark, mixed):
+    table = embeddings(spark, enumerate(mixed))
+    groups = embedding_groups(table, CosineSearch(recall=0.2, probes=1))
+    recall = measure_recall(table, groups, CosineSearch(block_rows=70), every=3)
+    assert recall.exist == sum(n_links for _, n_links, *_ in plain_groups(mixed)[::3])
+    assert 0.2 < recall.share < 0.9

@@ -29,6 +29,7 @@ from tickgrove.llm.batches import as_lists
 from tickgrove.llm.components import connected_components
 from tickgrove.llm.cross_polytope import HashFamily, collide
 from tickgrove.llm.scratch import Scratch, broadcast_if_small, scratch_space
+from tickgrove.llm.vectors import cosines, is_usable, matrices
 from tickgrove.operators.keyed import splittable
 
 # Blocks are numbered from their clique's number times this. Vectors in no clique have clique 0.
@@ -68,7 +69,7 @@ def embedding_groups(embeddings: DataFrame, search: CosineSearch = CosineSearch(
     have a null or non-finite component link with nothing, nor do vectors of different lengths with each other.
     Repeated rows are copies like any other, a null id is never the smallest, and an empty table gives no rows.
     """
-    usable = _is_usable(F.col("embedding"))
+    usable = is_usable(F.col("embedding"))
     rows = embeddings.select("vec_id", F.when(usable, F.col("embedding")).alias("vector"))
     distinct = (
         rows.dropna(subset="vector")
@@ -107,30 +108,11 @@ def remove_near_duplicates(embeddings: DataFrame, search: CosineSearch = CosineS
     return embeddings.join(verdicts.where("NOT kept"), "vec_id", "left_anti").select(embeddings["*"])
 
 
-def _is_usable(vector: Column) -> Column:
-    """Spark orders NaN above infinity, and searching an array that holds a null gives null."""
-    low, high = F.array_min(vector), F.array_max(vector)
-    return (low > -math.inf) & (high < math.inf) & ((low < 0) | (high > 0)) & ~F.array_contains(vector, math.inf)
-
-
 def _key() -> Column:
     """128 bits by which a row finds its vector's result without shuffling the vector again."""
     return F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
 
 
-def _matrices(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """The rows of each vector length, with their vectors as doubles that are scaled exactly so as not to overflow."""
-    lengths = pc.list_value_length(rows["vector"])
-    for length in pc.unique(lengths).to_pylist():
-        alike = rows.filter(pc.equal(lengths, length))
-        vectors = pc.list_flatten(alike["vector"]).to_numpy().astype(np.float64).reshape(-1, length)
-        yield alike, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return one @ other.T / np.outer(np.linalg.norm(one, axis=1), np.linalg.norm(other, axis=1))
-
-
 def _stored_index(distinct: DataFrame, family: HashFamily, search: CosineSearch, scratch: Scratch) -> DataFrame:
     """Every distinct vector with its ``buckets`` and its ``clique``."""
     hashed = scratch.save(_with_buckets(distinct, family))
@@ -152,7 +134,7 @@ def _clique_centres(hashed: DataFrame, search: CosineSearch, scratch: Scratch) -
     members = housed.join(broadcast_if_small(crowds), "home", "left_semi").select("vector")
     sample = members.orderBy(F.xxhash64("vector")).limit(search.sample_rows).toArrow()
     crowd, centres = max(2, search.block_rows * len(sample) / size), []
-    for _, vectors in _matrices(sample):
+    for _, vectors in matrices(sample):
         directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         near = directions @ directions.T >= search.threshold
         while (group := near[near.sum(axis=1).argmax()].copy()).sum() > crowd:
@@ -178,7 +160,7 @@ def _with_cliques(hashed: DataFrame, centres: list[np.ndarray], search: CosineSe
         numbers = np.flatnonzero([len(centre) == vectors.shape[1] for centre in centres])
         if not len(numbers):
             return np.zeros(len(vectors), np.int64)
-        holds = _cosines(vectors, np.stack([centres[number] for number in numbers])) >= inside
+        holds = cosines(vectors, np.stack([centres[number] for number in numbers])) >= inside
         return np.where(holds.any(axis=1), numbers[holds.argmax(axis=1)] + 1, 0)
 
     return _with_computed(hashed, "clique", LongType(), cliques)
@@ -191,7 +173,7 @@ def _with_computed(
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for alike, vectors in _matrices(pa.table(batch)):
+            for alike, vectors in matrices(pa.table(batch)):
                 yield from alike.append_column(name, [compute(vectors)]).to_batches()
 
     return rows.mapInArrow(extend, StructType(list(rows.schema)).add(name, kind))
@@ -247,12 +229,12 @@ def _verified(index: DataFrame, crowded: DataFrame, family: HashFamily, table: i
 
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
         bucket, low_block, high_block, _ = (part.as_py() for part in key)
-        ((tile, vectors),) = _matrices(tile.sort_by("node"))
+        ((tile, vectors),) = matrices(tile.sort_by("node"))
         node, copies, clique, block = (tile[name].to_numpy() for name in ("node", "copies", "clique", "block"))
         probes = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(tile), table + 1, family.probes)
 
         residents = np.flatnonzero(probes[:, table, 0] == bucket)
-        host, guest = np.nonzero(_cosines(vectors[residents], vectors) >= search.threshold)
+        host, guest = np.nonzero(cosines(vectors[residents], vectors) >= search.threshold)
         host = residents[host]
         counts = (block[host] != block[guest]) | (low_block == high_block)
         counts &= (clique[host] != clique[guest]) | (clique[host] == 0)
