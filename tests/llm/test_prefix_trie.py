@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import documents, multiset, prose, split_words
 from tests.made_up import frame
 from tickgrove.llm import prefix_trie as module
-from tickgrove.llm.prefix_trie import prefix_trie
+from tickgrove.llm.prefix_trie import prefix_trie, remove_contained
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -75,5 +75,19 @@ def test_two_very_long_conversations_fork_near_their_end(spark):
     assert trie.nodes.where("depth = 0").first() == (0, 0, None, 2, 1, 0, 2, 2 * 19_997)
 
 
+def test_copies_and_conversations_that_another_continues_are_removed(spark):
+    conversations = forking(80)
+    contained = {
+        key
+        for key, turns in conversations.items()
+        for other, longer in conversations.items()
+        if longer[: len(turns)] == turns and (len(longer) > len(turns) or other < key)
+    }
+    rows = [(key, n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)] + [(None,) * 4]
+    table = documents(spark, rows, TURNS).selectExpr("*", "'extra' AS n_children")
+    assert 10 < len(contained) < 70
+    assert multiset(remove_contained(table)) == multiset(row for row in table.collect() if row.conv_id not in contained)
+
+
 def test_an_empty_table_has_no_root(spark):
     assert [part.collect() for part in prefix_trie(documents(spark, [], TURNS))] == [[], []]

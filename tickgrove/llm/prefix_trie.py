@@ -86,6 +86,16 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_
     return Trie(nodes, branches.select("conv_id", "n_turns", "shared_turns", "shared_with", end))
 
 
+def remove_contained(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+    """The rows, with all their columns, of the smallest conversation at each leaf of the trie.
+
+    That drops copies and conversations that another one continues, as when a chat was saved after every turn, and
+    loses no prefix. Rows without a ``conv_id`` stay; all else is as in `prefix_trie`.
+    """
+    leaves = prefix_trie(turns, block_turns=block_turns).nodes.where("n_children = 0").select("conv_id")
+    return turns.join(leaves, turns["conv_id"] == leaves["conv_id"], "left_semi").union(turns.where("conv_id IS NULL"))
+
+
 def number_turns(turns: DataFrame, ties: Sequence[str]) -> DataFrame:
     """Add ``position``, from 0 within the conversation, by ``turn`` with null first and then by ``ties``."""
     section = F.expr(f"coalesce(turn div {SECTION}, {-(2**62)})")
