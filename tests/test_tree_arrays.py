@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import grow_tree
+from tickgrove.operators import tree_arrays
 from tickgrove.operators.tree_arrays import LEAF, Nodes, bootstrap_draws, grow, sum_leaves
 
 
@@ -78,3 +79,24 @@ def test_unlimited_trees_reproduce_their_training_targets():
     nodes = grow(features, targets, np.ones((70, 80), int), None, 1)
     sums = sum_leaves(features, np.arange(70), nodes.feature, nodes.threshold, nodes.left, nodes.right, nodes.value)
     assert sums / 70 == pytest.approx(targets)
+
+
+def test_only_a_few_cuts_per_node_are_scored_in_full_precision(monkeypatch):
+    rng, screen, scored = np.random.default_rng(4), tree_arrays._close_cuts, []
+
+    def counting(*arguments):
+        close = screen(*arguments)
+        scored.append(close[0].size)
+        return close
+
+    monkeypatch.setattr(tree_arrays, "_close_cuts", counting)
+    features, targets = rng.normal(size=(16, 1000)).astype(np.float32), rng.normal(size=(1000, 2)) @ [1, 1j]
+    nodes = grow(features, targets, bootstrap_draws(1000, range(10), 42), 12, 3)
+    assert sum(scored) < 3 * (nodes.feature != LEAF).sum()
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_cuts_that_the_estimate_cannot_tell_apart_are_ranked_exactly(seed):
+    rng = np.random.default_rng(seed)
+    targets = rng.integers(2, size=(30, 2)) + rng.normal(size=(30, 2)) * 3e-8
+    assert_like_brute_force(rng.normal(size=(30, 8)), targets, bootstrap_draws(30, range(4), seed), None, 1)

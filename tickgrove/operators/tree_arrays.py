@@ -6,6 +6,9 @@ level lie end to end in one array, so the cost is a few array operations however
 
 The two targets travel as one complex number. One running sum then serves both, and the squared modulus of a
 deviation is the squared error summed over both.
+
+Nearly all of the work is scoring cuts that lose. They are ruled out by a cheap estimate with a known error bound, and
+only the few that might win are scored in full precision.
 """
 
 from __future__ import annotations
@@ -24,6 +27,12 @@ TIE_TOLERANCE = 1e-9  # Gains this close to the best, relatively, tie with it.
 _ROW_BITS = 11
 _TREES_PER_WALK = 50
 
+# More than the relative error of a score in 32-bit floats, and than `TIE_TOLERANCE`.
+_ESTIMATE_TOLERANCE = 2e-6
+
+# NumPy copies a broadcast row that is shorter than its buffer. Leaving `numpy.errstate` restores the usual size.
+_BUFFER_SIZE = 1024
+
 
 class Nodes(NamedTuple):
     """The nodes of a block of trees. Node ``t`` is the root of tree ``t``; children are indexes into the block."""
@@ -47,8 +56,10 @@ def bootstrap_draws(rows: int, tree_ids: range, seed: int) -> np.ndarray:
 
 def grow(features: np.ndarray, targets: np.ndarray, draws: np.ndarray, max_depth: int | None, min_leaf: int) -> Nodes:
     """Grow one tree per row of ``draws`` on ``features`` (feature by row, 32-bit) and complex ``targets``."""
+    features = np.ascontiguousarray(features)
     columns, ranks = _distinct_rankings(features)
-    row, weight = draws.nonzero()[1], draws[draws > 0].astype(np.int32)
+    rank_keys, drawn = _rank_keys(ranks), np.flatnonzero(draws > 0)
+    row, weight = drawn % draws.shape[1], draws.take(drawn)
     tree, sizes = np.arange(len(draws)), np.count_nonzero(draws, axis=1)
     levels = []
     for depth in count():
@@ -58,13 +69,13 @@ def grow(features: np.ndarray, targets: np.ndarray, draws: np.ndarray, max_depth
         threshold, gain = np.zeros((2, tree.size))
         levels.append(Nodes(tree, np.full(tree.size, depth), sizes, value, feature, threshold, gain, left, right))
 
-        large = sizes >= 2 * min_leaf
+        large = (sizes >= 2 * min_leaf) & np.isfinite(value)
         if depth == max_depth or not large.any():
             break
         kept = np.repeat(large, sizes).nonzero()[0]
         row, weight, sizes = row.take(kept), weight.take(kept), sizes[large]
         deviation = (observed.take(kept) - np.repeat(value[large], sizes)) * weight
-        split, column, below, above, removed = _best_cuts(ranks, row, weight, deviation, sizes, min_leaf)
+        split, column, below, above, removed = _best_cuts(rank_keys, row, weight, deviation, sizes, min_leaf)
         if not split.size:
             break
 
@@ -76,7 +87,8 @@ def grow(features: np.ndarray, targets: np.ndarray, draws: np.ndarray, max_depth
 
         # The next level holds all left children, then all right ones.
         moves = np.repeat(feature[large] != LEAF, sizes)
-        goes_left = features[np.repeat(feature[large], sizes), row] <= np.repeat(threshold[large], sizes)
+        tested = features.take(np.repeat(feature[large] * features.shape[1], sizes) + row)
+        goes_left = tested <= np.repeat(threshold[large], sizes)
         moved = np.concatenate([(moves & goes_left).nonzero()[0], (moves & ~goes_left).nonzero()[0]])
         left_sizes = np.add.reduceat(goes_left, _starts(sizes))[split]
         row, weight = row.take(moved), weight.take(moved)
@@ -124,8 +136,18 @@ def _distinct_rankings(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return columns, ranks[columns]
 
 
+def _rank_keys(ranks: np.ndarray) -> np.ndarray:
+    """The ranks, row by ranking, as the middle part of a sort key of node, rank and position."""
+    bits = _key_bits(ranks.shape[1])
+    return np.ascontiguousarray(ranks.T << bits, np.uint32 if bits == _ROW_BITS else np.uint64)
+
+
+def _key_bits(rows: int) -> int:
+    return max(_ROW_BITS, rows.bit_length())
+
+
 def _best_cuts(
-    ranks: np.ndarray, row: np.ndarray, weight: np.ndarray, deviation: np.ndarray, sizes: np.ndarray, min_leaf: int
+    rank_keys: np.ndarray, row: np.ndarray, weight: np.ndarray, deviation: np.ndarray, sizes: np.ndarray, min_leaf: int
 ) -> tuple[np.ndarray, ...]:
     """For each node that should split: the node, the ranking to cut, the rows on both sides of the cut, the gain.
 
@@ -133,48 +155,127 @@ def _best_cuts(
     Of tied cuts the earliest ranking wins, then the lowest. A node's deviations sum to 0, so a running sum may run
     on from node to node; they are scaled alike so that one node's rounding can't swamp the next.
     """
-    bits = max(_ROW_BITS, ranks.shape[1].bit_length())
-    key_type = np.uint32 if bits == _ROW_BITS else np.uint64
-    rank_keys = (ranks << bits).astype(key_type)
-    starts, node = _starts(sizes), np.repeat(np.arange(sizes.size), sizes)
-
+    starts = _starts(sizes)
     spread = np.add.reduceat(np.abs(deviation.view(np.float64)), 2 * starts)
     varies = spread**2 > MIN_GAIN
-    deviation = deviation * (varies / np.maximum(spread, MIN_GAIN)).take(node)
+    deviation = deviation * np.repeat(varies / np.maximum(spread, MIN_GAIN), sizes)
+    with np.errstate():
+        np.setbufsize(_BUFFER_SIZE)
+        node, cut, orders, offsets = _close_cuts(rank_keys, row, weight, deviation, sizes, varies, min_leaf)
+
+    # A run is the rows of one node in the order of one ranking that has a close cut.
+    column = cut // row.size
+    origin = column * row.size + starts.take(node)
+    firsts, run = _stretches(origin)
+    run_node = node.take(firsts)
+    lengths = sizes.take(run_node)
+    shifts = origin.take(firsts) - _starts(lengths)
+    order = np.repeat(offsets.take(run_node), lengths)
+    order += orders.take(np.repeat(shifts, lengths) + np.arange(order.size))
+    cut = cut - shifts.take(run)
+
     node_weight = np.add.reduceat(weight, starts)
-    left_rows = np.arange(1, row.size + 1) - starts.take(node)
-    allowed = (left_rows >= min_leaf) & (left_rows <= (sizes - min_leaf).take(node))
-    total_weight = np.where(allowed, node_weight.take(node), np.inf)
-    unit = node_weight * spread**2
+    total = node_weight.take(node)
+    left = weight.take(order).cumsum().take(cut) - _starts(node_weight.take(run_node)).take(run)
+    sums = deviation.take(order).cumsum().take(cut)
+    gain = (sums.real**2 + sums.imag**2) / (left * (total - left)) * (node_weight * spread**2).take(node)
+
+    firsts, contest = _stretches(node)
+    best = np.maximum.reduceat(gain, firsts)
+    tied = np.flatnonzero(gain >= np.where(best > MIN_GAIN, best * (1 - TIE_TOLERANCE), np.inf).take(contest))
+    won = tied.take(_stretches(node.take(tied))[0])
+    return node[won], column[won], row[order[cut[won]]], row[order[cut[won] + 1]], gain[won]
+
+
+def _close_cuts(
+    rank_keys: np.ndarray,
+    row: np.ndarray,
+    weight: np.ndarray,
+    deviation: np.ndarray,
+    sizes: np.ndarray,
+    varies: np.ndarray,
+    min_leaf: int,
+) -> tuple[np.ndarray, ...]:
+    """Every allowed cut that may be its node's best or tie with it, in the order of node, ranking and place.
+
+    Returns their nodes, their flat indexes into ``orders``, and ``orders`` and ``offsets``: per ranking each node's
+    positions in ascending order, counted from that node's offset.
 
-    found = []
-    for nodes, at in _batches(starts, starts + sizes, 1 << bits):
+    Both deviations and the weight are packed into one integer, so that a single running sum serves all three. For a
+    node of n rows the root of a score is then off by less than 2 sqrt(n) steps of `_packed`, so a cut that trails the
+    best estimate by twice that can't win.
+    """
+    bits, rankings = _key_bits(len(rank_keys)), rank_keys.shape[1]
+    starts, node = _starts(sizes), np.repeat(np.arange(sizes.size), sizes)
+    batches = list(_batches(starts, starts + sizes, 1 << bits))
+    first_node = np.repeat(*np.transpose([(nodes.start, nodes.stop - nodes.start) for nodes, _ in batches]))
+    offsets, positions = starts.take(first_node), np.arange(row.size)
+    node_keys = np.repeat(((np.arange(sizes.size) - first_node) << 2 * bits) - offsets, sizes) + positions
+    node_keys = node_keys.astype(rank_keys.dtype)
+
+    node_weight = np.add.reduceat(weight, starts)
+    earlier = _starts(node_weight)
+    earlier -= earlier.take(first_node)
+    sum_bits = (64 - int((earlier + node_weight).max()).bit_length()) // 2
+    packed, weight_mask = _packed(deviation, starts, sum_bits) + weight, (1 << 64 - 2 * sum_bits) - 1
+    weight_before = np.repeat(earlier.astype(np.float32), sizes)
+    weight_after = np.repeat((earlier + node_weight).astype(np.float32), sizes)
+    # Only a cut that isn't allowed scores 0, since a running sum always holds some weight.
+    weight_after[starts[:, None] + np.arange(-min_leaf, min_leaf - 1)] = np.inf
+    slack = np.where(varies, 4 * np.sqrt(sizes) * 2.0 ** (64 - sum_bits), -np.inf).astype(np.float32)
+
+    close = np.empty((rankings, row.size), bool)
+    orders = np.empty(close.shape, np.min_scalar_type(1 << bits))
+    for nodes, at in batches:
         # Sorting keys of (node, rank, position) orders the rows of every node by every feature at once.
-        keys = rank_keys.take(row[at], axis=1, mode="wrap")
-        keys |= (((node[at] - nodes.start) << 2 * bits) + np.arange(keys.shape[1])).astype(key_type)
+        keys = np.ascontiguousarray(rank_keys.take(row[at], axis=0).T)
+        keys |= node_keys[at]
         keys.sort(axis=1)
-        order = (keys & ((1 << bits) - 1)).astype(np.intp)
-
-        sums, left_weight = deviation[at].take(order, mode="wrap"), weight[at].take(order, mode="wrap")
-        left_weight[:, starts[nodes][1:] - at.start] -= node_weight[nodes][:-1]
-        left_weight = left_weight.cumsum(axis=1, out=left_weight).astype(np.float64)
-        squares = sums.cumsum(axis=1, out=sums).view(np.float64)
-        squares *= squares
-        left_weight *= total_weight[at] - left_weight
-        scores = np.divide(squares[:, ::2] + squares[:, 1::2], left_weight, out=left_weight)
-        np.putmask(scores.ravel()[:-1], (keys.ravel()[:-1] ^ keys.ravel()[1:]) < 1 << bits, 0)
-
-        top = scores.max(axis=0)
-        best = np.maximum.reduceat(top, starts[nodes] - at.start)
-        enough = np.repeat(np.where(best * unit[nodes] > MIN_GAIN, best * (1 - TIE_TOLERANCE), np.inf), sizes[nodes])
-        places = (top >= enough).nonzero()[0]
-        column, which = (scores[:, places] >= enough[places]).nonzero()
-        cuts = column * keys.shape[1] + places[which]
-        found.append((column, at.start + order.take(cuts), at.start + order.take(cuts + 1), scores.take(cuts)))
-
-    column, below, above, score = map(np.concatenate, zip(*found))
-    split, first = np.unique(node[below], return_index=True)
-    return split, column[first], row[below[first]], row[above[first]], score[first] * unit[split]
+        rank_rises = (keys.ravel()[:-1] ^ keys.ravel()[1:]) >= 1 << bits
+        keys &= (1 << bits) - 1
+        orders[:, at] = keys
+
+        sums = packed[at].take(keys.astype(np.intp), mode="wrap")
+        sums.cumsum(axis=1, out=sums)
+        scores, so_far = sums.astype(np.float32), sums.astype(np.int32)
+        scores *= scores
+        sums <<= sum_bits
+        second = sums.astype(np.float32)
+        # Memory that is released early is used again while it is still in the processor's cache.
+        del keys, sums
+        second *= second
+        scores += second
+        so_far &= weight_mask
+        left = so_far.astype(np.float32)
+        np.subtract(weight_after[at], left, out=second)
+        left -= weight_before[at]
+        left *= second
+        scores /= left
+        scores.ravel()[:-1] *= rank_rises.view(np.uint8)
+
+        best = np.sqrt(np.maximum.reduceat(scores.max(axis=0), starts[nodes] - at.start))
+        enough = np.maximum(best * (1 - _ESTIMATE_TOLERANCE) - slack[nodes], 1) ** 2
+        np.greater_equal(scores, enough.repeat(sizes[nodes]), out=close[:, at])
+        del scores, so_far, second, left
+
+    cuts, cut_bits = np.flatnonzero(close), close.size.bit_length()
+    by_node = np.sort(node.take(cuts - cuts // row.size * row.size) << cut_bits | cuts)
+    return by_node >> cut_bits, by_node & (1 << cut_bits) - 1, orders, offsets
+
+
+def _packed(deviation: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
+    """Both parts of each scaled deviation in the top two fields of ``bits`` bits. Each node still sums to 0."""
+    steps = np.rint(deviation.view(np.float64) * 2.0 ** (bits - 1)).astype(np.int64)
+    packed = ((steps[::2] << bits) + steps[1::2]) << 64 - 2 * bits
+    packed[starts] -= np.add.reduceat(packed, starts)
+    return packed
+
+
+def _stretches(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch of equal values begins, and the number of each value's stretch."""
+    begins = np.ones(values.size, bool)
+    begins[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(begins), begins.cumsum() - 1
 
 
 def _batches(starts: np.ndarray, ends: np.ndarray, limit: int) -> Iterator[tuple[slice, slice]]:
