@@ -85,8 +85,12 @@ def is_complete() -> Column:
 
 
 def complete_rows(features: DataFrame) -> DataFrame:
-    """The rows that a model can take."""
-    return features.dropna(subset=list(FEATURES))
+    """The rows that a model can take.
+
+    Each feature has its own test. Spark's optimizer restates a test of several columns, such as ``dropna``, for every
+    combination of their aliases, and for 19 renamed features half a million of those fill its memory.
+    """
+    return features.where(is_complete() & F.expr(" AND ".join(f"NOT isnan({name})" for name in FEATURES)))
 
 
 def latest_features(features: DataFrame) -> DataFrame:
