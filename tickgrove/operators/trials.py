@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickgrove.operators.forecasts import return_errors
-from tickgrove.operators.forest import NIGHTLY_FOREST, ForestSettings, fit_and_sum, mean_returns
+from tickgrove.operators.forest import NIGHTLY_FOREST, ForestSettings, fit_and_sum, mean_returns, trial_rows
 from tickgrove.operators.labels import HOLDOUT_ROWS
 from tickgrove.schemas import HORIZONS, TARGETS
 from tickgrove.session import materialize
@@ -20,14 +20,17 @@ NO_MODEL = "no_change"
 
 def walk_forward(rows: DataFrame, settings: ForestSettings = NIGHTLY_FOREST, folds: int = 3) -> DataFrame:
     """Predict each ticker's newest ``folds`` holdouts, each with a forest fitted on all rows older than it."""
-    in_folds = (
-        rows.withColumn("fold", F.explode(F.lit(list(range(1, folds + 1)))))
-        .withColumn("train_rows", F.expr(f"train_rows - {HOLDOUT_ROWS} * (fold - 1)"))
-        .where(f"train_rows > 0 AND age > {HOLDOUT_ROWS} * (fold - 1)")
-        .withColumn("split", F.expr(f"IF(age > {HOLDOUT_ROWS} * fold, 'train', 'test')"))
-        .withColumn("forest", settings.column())
+    split = F.expr(f"IF(age > {HOLDOUT_ROWS}, 'train', 'test')")
+    labelled = trial_rows(rows.where("train_rows > 0 AND age > 0").withColumn("split", split))
+    trials = (
+        labelled.select("ticker", "train_rows")
+        .distinct()
+        .withColumn("fold", F.explode(F.lit(list(range(1, folds + 1)))))
+        .withColumn("rewind", F.expr(f"{HOLDOUT_ROWS} * (fold - 1)"))
+        .withColumns({"train_rows": F.expr("train_rows - rewind"), "forest": settings.column()})
+        .where("train_rows > 0")
     )
-    scored = mean_returns(fit_and_sum(in_folds, ["ticker", "fold", "train_rows"]))
+    scored = mean_returns(fit_and_sum(labelled, trials))
     return scored.select("ticker", "bar_date", "fold", "train_rows", *TARGETS, "return_1d", "return_5d")
 
 
@@ -36,8 +39,9 @@ def compare_settings(rows: DataFrame, rivals: Mapping[str, ForestSettings] = RIV
     settings = F.array(
         [F.struct(F.lit(name).alias("setting"), rival.column().alias("forest")) for name, rival in rivals.items()]
     )
-    trials = rows.where("split IN ('train', 'test')").select("*", F.inline(settings))
-    scored = materialize(mean_returns(fit_and_sum(trials, ["ticker", "setting", "train_rows"])))
+    labelled = trial_rows(rows)
+    trials = labelled.select("ticker", "train_rows").distinct().select("*", F.inline(settings))
+    scored = materialize(mean_returns(fit_and_sum(labelled, trials)))
     unchanged = scored.where(F.col("setting") == min(rivals)).withColumns(
         {"setting": F.lit(NO_MODEL), **{f"return_{horizon}": F.lit(0.0) for horizon in HORIZONS}}
     )
