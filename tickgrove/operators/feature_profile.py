@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgrove.functions.arithmetic import QUANTILE_ACCURACY
-from tickgrove.operators.features import LONGEST_SPAN, by_date, is_complete, model_input, whole
-from tickgrove.operators.forest import NIGHTLY_FOREST
-from tickgrove.operators.keyed import oldest_rows
+from tickgrove.operators.features import LONGEST_SPAN, by_date, is_complete, model_input
+from tickgrove.operators.forest import NIGHTLY_FOREST, input_matrix
 from tickgrove.operators.tree_arrays import MIN_GAIN, TIE_TOLERANCE
-from tickgrove.schemas import FEATURES, HORIZONS, TARGETS
+from tickgrove.schemas import DOUBLE, FEATURES, LONG, STRING, TARGETS, struct
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -96,40 +97,41 @@ def best_splits(train: DataFrame, min_leaf: int = NIGHTLY_FOREST.min_leaf) -> Da
     """Per ticker and feature, the threshold that removes most squared error from both targets.
 
     With the targets centred, a cut whose left side sums to ``s`` removes ``s^2 * n / (left_rows * right_rows)``, so
-    running sums in value order score every cut. Of tied cuts the lowest wins.
+    running sums in value order score every cut. Of tied cuts the lowest wins. A ticker has at most one row per day, and
+    its features are ordered where those rows lie, so no row is copied per feature.
     """
-    ticker = whole(by_date())
-    deviations = [(F.col(f"target_{h}") - F.avg(f"target_{h}").over(ticker)).alias(f"deviation_{h}") for h in HORIZONS]
-    variance = sum(F.var_pop(target).over(ticker) for target in TARGETS)
-    totals = F.count("*").over(ticker).alias("row_total"), variance.alias("variance")
-    by_value = Window.partitionBy("ticker", "slot").orderBy("value")
-    left = by_value.rowsBetween(Window.unboundedPreceding, 0)
-    cuts = (
-        train.select("ticker", model_input().alias("input"), *deviations, *totals)
-        .select("*", F.posexplode("input").alias("slot", "value"))
-        .withColumns(
+
+    def split_rows(series: pa.Table) -> pa.Table:
+        series = series.sort_by("bar_date")
+        features, total = input_matrix(series), len(series)
+        targets = np.array([series[name].to_numpy() for name in TARGETS])
+        deviations = targets - targets.mean(axis=1, keepdims=True)
+        order = features.argsort(axis=1, kind="stable")
+        values = np.take_along_axis(features, order, axis=1).astype(np.float64)
+        following, left_rows = np.roll(values, -1, axis=1), np.arange(1, total + 1)
+
+        # NaN sorts last and counts as the highest value, as it does in Spark.
+        allowed = (following != values) & ~np.isnan(values)
+        allowed &= np.minimum(left_rows, total - left_rows) >= max(min_leaf, 1)
+        squared_sums = (deviations.take(order, axis=1).cumsum(axis=2) ** 2).sum(axis=0)
+        gains = np.where(allowed, squared_sums * total / np.maximum(left_rows * (total - left_rows), 1), 0)
+        best = gains.max(axis=1)
+        slots = np.flatnonzero(best > MIN_GAIN)
+        cuts = (gains[slots] >= best[slots, None] * (1 - TIE_TOLERANCE)).argmax(axis=1)
+        return pa.table(
             {
-                "left_rows": F.count("*").over(left),
-                "squared_sums": sum(F.sum(f"deviation_{horizon}").over(left) ** 2 for horizon in HORIZONS),
-                "next_value": F.lead("value").over(by_value),
+                "ticker": pa.repeat(series["ticker"][0], slots.size),
+                "feature": pa.array(list(FEATURES)).take(slots),
+                "threshold": (values[slots, cuts] + following[slots, cuts]) / 2,
+                "left_rows": left_rows[cuts],
+                "right_rows": total - left_rows[cuts],
+                "gain_share": gains[slots, cuts] / (deviations**2).sum(),
             }
         )
-        .where(f"next_value > value AND left_rows BETWEEN {min_leaf} AND row_total - {min_leaf}")
-        .selectExpr(
-            "ticker",
-            "slot",
-            "(double(value) + next_value) / 2 AS threshold",
-            "left_rows",
-            "row_total - left_rows AS right_rows",
-            "try_divide(squared_sums * row_total, left_rows * (row_total - left_rows)) AS gain",
-            "variance * row_total AS error",
-        )
-    )
-    tied = cuts.withColumn("best", F.max("gain").over(Window.partitionBy("ticker", "slot"))).where(
-        (F.col("best") > MIN_GAIN) & (F.col("gain") >= F.col("best") * (1 - TIE_TOLERANCE))
-    )
-    lowest = oldest_rows(tied, ["ticker", "slot"], "threshold").withColumn("feature", _feature_name("slot"))
-    return lowest.selectExpr("ticker", "feature", "threshold", "left_rows", "right_rows", "gain / error AS gain_share")
+
+    schema = struct(ticker=STRING, feature=STRING, threshold=DOUBLE, left_rows=LONG, right_rows=LONG, gain_share=DOUBLE)
+    inputs = train.select("ticker", "bar_date", model_input().alias("input"), *TARGETS)
+    return inputs.groupBy("ticker").applyInArrow(split_rows, schema)
 
 
 def _feature_name(slot: str) -> Column:
