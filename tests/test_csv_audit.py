@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, files_under
 from tests.made_up import TODAY, bar, frame
+from tests.plans import plan_text
 from tickgrove.cli import main
 from tickgrove.operators import quoted_records
 from tickgrove.operators.quoted_records import csv_fields
@@ -99,3 +100,10 @@ def test_a_quote_that_is_never_closed_takes_no_other_line_along(spark, tmp_path,
     notes = {row.key: row.note for row in read if not row.reason}
     assert notes == dict(b="good", c="one\n\nthree", e="good", f="good", g='5"', i='7"')
     assert [row.line[0] for row in read if row.reason] == ["a", "d", "h"]
+
+
+def test_filtering_parsed_lines_does_not_parse_them_again(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('note,key\n"a, b",first\nno key,\n')
+    good = read_by_header(spark, str(tmp_path), dict(key=STRING), ["key"]).where("reason IS NULL")
+    assert "split(" not in plan_text(good)
+    assert good.select("key", "extra").collect() == [("first", {"note": "a, b"})]

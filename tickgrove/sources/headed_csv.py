@@ -54,7 +54,8 @@ def read_by_header(spark: SparkSession, path: str, columns: Mapping[str, DataTyp
     extra = F.map_filter("named", lambda name, value: ~name.isin(*columns) & (value != ""))
     typed = named.withColumns({name: typed_field(raw[name], kind).try_cast(kind) for name, kind in columns.items()})
     origin = "file_no", "file_path", "line_no", "line"
-    return typed.select(*origin, *columns, extra.alias("extra"), reason.alias("reason"))
+    # Left lazy, a filter on the result would be pushed below the parsing and split a line anew for each field's test.
+    return materialize(typed.select(*origin, *columns, extra.alias("extra"), reason.alias("reason")))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
