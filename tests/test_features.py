@@ -158,3 +158,11 @@ def test_an_updated_feature_table_equals_one_built_afresh(odd, store, stop_befor
     upserts = update_feature_table(before, new_bars, store, "second")
     assert upserts.where("ticker IN ('FLAT', 'FUND')").isEmpty()
     assert_same_rows(store.features.read().drop("action"), feature_matrix(odd.market(period)))
+
+
+def test_feature_rows_are_stored_by_the_tasks_that_computed_them(make_feeds, store, uncoalesced):
+    market = make_feeds(price_bars=[row for ticker in "ABCDEFGH" for row in price_walk(ticker, weekdays(5))]).market()
+    build_feature_table(market, store, "first")
+    tasks = feature_matrix(market).select("ma_5", F.spark_partition_id().alias("task")).collect()
+    assert len(store.features.read().inputFiles()) == len({row.task for row in tasks}) > 1
+    assert_same_rows(store.features.read().drop("action"), feature_matrix(market))

@@ -128,7 +128,11 @@ def changed_features(market: Market, new_bars: DataFrame) -> DataFrame:
     new = new_bars.select("ticker", "bar_date", F.col("bar_id").alias("new_id"), values.alias("new"))
     merged = (
         old.join(new.select("ticker").distinct(), "ticker", "left_semi")
-        .join(new, ["ticker", "bar_date"], "full")
+        .unionByName(new, allowMissingColumns=True)
+        # One shuffle by ticker both pairs the bars of a day and serves the windows below.
+        .repartition("ticker")
+        .groupBy("ticker", "bar_date")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("old_id", "old", "new_id", "new")))
         .withColumn("bar", F.expr("IF(old_id IS NULL OR new_id > old_id, new, old)"))
         .selectExpr(
             "ticker",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrove.operators.features import Market, changed_features, feature_matrix
+from tickgrove.schemas import BAR_VALUES
 from tickgrove.session import materialize
 from tickgrove.sources.store import Store
 
@@ -17,5 +18,6 @@ def build_feature_table(market: Market, store: Store, name: str) -> None:
 
 def update_feature_table(market: Market, new_bars: DataFrame, store: Store, name: str) -> DataFrame:
     """Upsert the rows that ``new_bars`` affect in a table that reflects ``market``, and return those rows."""
-    store.features.append(changed_features(market, materialize(new_bars)), name)
+    arrived = materialize(new_bars.select("ticker", "bar_date", "bar_id", *BAR_VALUES))
+    store.features.append(changed_features(market, arrived), name)
     return store.features.read_written(name)

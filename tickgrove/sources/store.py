@@ -57,7 +57,13 @@ class Store:
         self.quarantine = table("quarantine")
         self.macro = table("macro")
 
-        self.features = table("features", merge=_last_write("ticker", "bar_date"), partition=_month("bar_date"))
+        self.features = table(
+            "features",
+            merge=_last_write("ticker", "bar_date"),
+            partition=_month("bar_date"),
+            gather=False,
+            options={"compression": "zstd"},
+        )
         self.indicators = table("indicators", merge=_last_write("ticker"), partition=bucket("ticker"))
 
         self.models = table("models", options=_TREE_ENCODING, optional=["train_rows"])

@@ -218,10 +218,14 @@ class MergedTable(Table):
     merged, and all others are plain scans. Such a partition is stored merged ``compact_after`` writes later, and those
     that no write touched are never rewritten. ``merge`` sees the rows of several writes with their ``commit_no`` and
     must give the same result however they are grouped. The rows of one write must not compete among themselves.
+
+    Rows are shuffled to their partitions for the sake of few files. Without ``gather`` only compaction does that, and
+    each task writes the rows that it has, which suits wide rows that were computed from narrow ones.
     """
 
     merge: Callable[[DataFrame], DataFrame]
     partition: str = "0"
+    gather: bool = True
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or only those that match ``keys``, in which case no other partition is read."""
@@ -246,7 +250,8 @@ class MergedTable(Table):
 
     def _write(self, rows: DataFrame, commit: Commit, replaced: Sequence[Segment] = ()) -> list[Segment]:
         rows = self._conformed(rows.withColumn("commit_no", F.lit(commit.number)), self._stored_schema())
-        self._save(rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part"), commit, ["part"])
+        rows = rows.withColumn("part", F.expr(self.partition))
+        self._save(rows.hint("rebalance", "part") if self.gather or replaced else rows, commit, ["part"])
         names = Folder(self.spark, commit.path).names_like("part=*")
         return [Segment(name.removeprefix("part="), commit.number, f"{commit.path}/{name}") for name in names]
 
