@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickgrove.functions.dates import ALL_HISTORY, Period, utc_date
-from tickgrove.operators.keyed import newest_rows, oldest_rows
+from tickgrove.operators.keyed import newest_rows, newest_rows_by_sorting, oldest_rows
 
 
 def period_of(rows: DataFrame, day: Column | str, days_beyond: int = 0) -> Period:
@@ -56,7 +56,7 @@ def first_closes(deliveries: DataFrame, period: Period = ALL_HISTORY) -> DataFra
 
 def merge_bars(bars: DataFrame) -> DataFrame:
     """Combine bars that carry ``first_bar_id``. Any split into loads, in any order, merges to the same rows."""
-    return newest_rows(bars, ["ticker", "bar_date"], "bar_id", first_bar_id=F.min("first_bar_id"))
+    return newest_rows_by_sorting(bars, ["ticker", "bar_date"], "bar_id", first_bar_id=F.min("first_bar_id"))
 
 
 def bar_load(deliveries: DataFrame) -> DataFrame:

@@ -25,6 +25,22 @@ def oldest_rows(rows: DataFrame, keys: Sequence[str], by: str, **aggregates: Col
     return _pick_rows(rows, keys, "min_by", by, aggregates)
 
 
+def newest_rows_by_sorting(
+    rows: DataFrame, keys: Sequence[str], by: str, spread_by: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
+    """`newest_rows` for keys that mostly have few rows, where reducing them before the shuffle saves little.
+
+    A hash table of such keys would be as large as the task's whole input split, unpacked. Here the scan holds nothing,
+    and a task sorts one partition of the shuffle. That is by all keys, or by those of them in ``spread_by``.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(by))
+    whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: aggregate.over(whole_key) for name, aggregate in aggregates.items()}
+    placed = rows.repartition(*(spread_by or keys)).withColumns({**columns, "place": F.row_number().over(newest_first)})
+    values = [name for name in rows.columns if name not in keys and name not in aggregates]
+    return placed.where("place = 1").select(*keys, *values, *aggregates)
+
+
 def newest_groups(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Per key all rows that share the highest ``by``, such as the trees of the newest model."""
     newest = rows.groupBy(*keys).agg(F.max(by).alias(by))
