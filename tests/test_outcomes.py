@@ -9,7 +9,14 @@ from tests.comparison import assert_same_rows, sql_rows
 from tests.made_up import TODAY, add_rows, bar, fetch, logged, midnight
 from tickgrove.cli import main
 from tickgrove.queries.streams_sql import STREAM_FORECAST_OUTCOMES
-from tickgrove.streaming.outcomes import forecast_outcomes, start_outcomes, timed_deliveries, timed_log
+from tickgrove.sources.store import Store
+from tickgrove.streaming.outcomes import (
+    declare_complete,
+    forecast_outcomes,
+    start_outcomes,
+    timed_deliveries,
+    timed_log,
+)
 
 MADE, TARGET, DEADLINE = date(2025, 5, 1), date(2025, 5, 2), date(2025, 6, 2)
 
@@ -67,3 +74,21 @@ def test_each_forecast_is_settled_once_and_then_let_go(spark, make_feeds, store,
     expected = sql_rows(feeds.folder, f"SELECT {', '.join(columns)} FROM ({STREAM_FORECAST_OUTCOMES})")
     assert len(expected) == 12
     assert_same_rows(forecast_outcomes(store).select(*columns), expected)
+
+
+def test_tickers_share_state_entries_but_not_closes(spark, make_feeds, tmp_path):
+    tickers, store = [f"T{number}" for number in range(40)], Store.create(spark, str(tmp_path / "store"), 1)
+    feeds = make_feeds(
+        nightly_runs=[dict(run_seq=1, run_date=MADE, started_at=midnight(MADE, 0))],
+        fetch_log=[fetch(1, "ANY", day=date(2025, 5, 3))],
+        forecast_log=[logged(number, ticker, MADE) for number, ticker in enumerate(tickers)],
+        price_bars=[bar(ticker, TARGET, 100.0 + number) for number, ticker in enumerate(tickers) if number % 2],
+    )
+    declare_complete(store, date(2025, 5, 20))
+    entries = timed_log(feeds.stream("forecast_log"), feeds.read("nightly_runs"))
+    query = start_outcomes(entries, timed_deliveries(feeds.stream("price_bars"), feeds.read("fetch_log")), store, 9)
+    query.awaitTermination()
+    expected = [(ticker, "audited", 100.0 + number) for number, ticker in enumerate(tickers) if number % 2]
+    assert_same_rows(forecast_outcomes(store).select("ticker", "outcome", "actual_price"), expected)
+    # Eight groups of tickers in each of two fortnights.
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 16

@@ -1,6 +1,6 @@
 """A stream that settles every forecast once: audited by its close, whichever of the two arrives first, or lapsed.
 
-Forecasts and closes meet in keyed state, one small entry per ticker and fortnight of target dates. A forecast's
+Forecasts and closes meet in keyed state, one entry per group of tickers and fortnight of target dates. A forecast's
 *deadline* is the start of the day one calendar month after its target. Time is that of the rows' arrival, never the
 clock's, and stands at the slower of the two streams. An outcome is written only once time has passed every row that
 could change it, so neither batch boundaries nor the way the streams interleave matter. Once time passes a date's
@@ -35,15 +35,21 @@ _FORECAST, _CLOSE = struct(**OPEN_FORECAST, current_price=DOUBLE), struct(bar_id
 # The target dates of one entry. A response repeats a month of closes, and a call costs far more than a row.
 _ENTRY_DAYS = 14
 
-# Within its target date, a forecast's slot is its key.
+# For the same reason tickers share entries, in so many groups per bucket of the store. Checkpoints depend on this.
+_GROUPS_PER_BUCKET = 8
+
+# Within its ticker and target date, a forecast's slot is its key.
 _CLOSE_SLOT = ""
 
-_ARRIVAL = "struct<target_day: int, deadline: long, slot: string, micros: long, row_id: long, row: string>"
+_ARRIVAL = (
+    "struct<ticker: string, target_day: int, deadline: long, slot: string, micros: long, row_id: long, row: string>"
+)
 _STATE = f"earliest array<{_ARRIVAL}>, settled array<string>"
 _DECISION = "forecast string, close string, decided_micros long"
 
 
 class _Arrival(NamedTuple):
+    ticker: str
     target_day: int
     deadline: int
     slot: str
@@ -100,7 +106,8 @@ def start_outcomes(
         clocked(_forecasts(log))
         .unionByName(clocked(_closes(deliveries)))
         .withColumn("entry", F.floor(F.col("target_day") / _ENTRY_DAYS))
-        .groupBy("ticker", "entry")
+        .withColumn("group", F.pmod(F.xxhash64("ticker"), store.buckets * _GROUPS_PER_BUCKET))
+        .groupBy("group", "entry")
         .applyInPandasWithState(_settle, _DECISION, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
     )
 
@@ -163,7 +170,7 @@ def _settle(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> I
     arrived = (row for batch in batches for row in zip(*(batch[name].tolist() for name in _Arrival._fields)))
 
     settled, decisions, kept, alarms = set(settled), [], [], []
-    for (_, deadline), earliest in _earliest_by_date(chain(held, arrived)).items():
+    for (*_, deadline), earliest in _earliest_by_date(chain(held, arrived)).items():
         close, waiting = earliest.get(_CLOSE_SLOT), [deadline] if deadline >= now else []
         for slot in earliest.keys() - {_CLOSE_SLOT} - settled:
             forecast = earliest[slot]
@@ -186,11 +193,11 @@ def _settle(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> I
         yield pd.DataFrame(decisions, columns=["forecast", "close", "decided_micros"])
 
 
-def _earliest_by_date(rows: Iterable[tuple]) -> dict[tuple[int, int], dict[str, _Arrival]]:
-    """For each target date with its deadline, the earliest arrival per slot."""
+def _earliest_by_date(rows: Iterable[tuple]) -> dict[tuple[str, int, int], dict[str, _Arrival]]:
+    """For each ticker and target date with its deadline, the earliest arrival per slot."""
     dates = defaultdict(dict)
     for arrival in map(_Arrival._make, rows):
-        earliest = dates[arrival.target_day, arrival.deadline]
+        earliest = dates[arrival.ticker, arrival.target_day, arrival.deadline]
         earliest[arrival.slot] = min(arrival, earliest.get(arrival.slot, arrival))
     return dates
 
