@@ -4,8 +4,9 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, files_under
 from tests.made_up import TODAY, add_rows, bar, fetch, macro_walk, weekdays
+from tests.plans import plan_text
 from tickgrove.operators.bars import bar_load
-from tickgrove.operators.responses import ingest_summary
+from tickgrove.operators.responses import ingest_summary, nightly_responses, response_series
 from tickgrove.operators.watchlists import single_watchlist
 from tickgrove.plans.ingest import merge_deliveries, publish_past_versions, read_version, run_ingest
 from tickgrove.queries.ingest_sql import MERGE_DAILY_BARS
@@ -112,3 +113,12 @@ def test_repeated_and_late_loads_change_no_bar(odd, store):
     assert len(store.bars.named("load-*")) == 3
     store.bars.append(bar_load(deliveries.where("fetch_id = 1")), "late")
     assert_matches_sql(store.bars.read().drop("first_bar_id"), odd.folder, MERGE_DAILY_BARS)
+
+
+def test_responses_become_series_without_a_hash_table_of_their_bars(make_feeds):
+    newest = bar("A", TODAY, 2.0, bar_id=9)
+    feeds = make_feeds(price_bars=[newest, bar("A", TODAY, 1.0, bar_id=5), newest], fetch_log=[fetch(1, "A")])
+    deliveries = feeds.read("price_bars")
+    series = response_series(deliveries, nightly_responses(deliveries, feeds.read("fetch_log")))
+    assert "max_by(close_price" not in plan_text(series)
+    assert closes(series) == [("A", 2.0)]
