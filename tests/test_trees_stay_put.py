@@ -35,3 +35,8 @@ def test_rows_score_alike_at_the_trees_and_too_many_are_not_broadcast(odd):
 
 def test_the_nightly_training_validates_its_trees_where_they_are_stored(spark, odd_dir, without_cogroups):
     assert training.train_and_forecast(spark, odd_dir).where("ticker = 'FLAT'").first().mae_1d_pct == 0
+
+
+def test_training_from_files_validates_its_trees_where_they_are_stored(spark, odd_dir, without_cogroups):
+    results = training.retrain_from_history_files(spark, odd_dir).collect()
+    assert results and all((row.status == "ok") == (row.mae_1d_pct is not None) for row in results)
