@@ -11,6 +11,8 @@ from tickgrove.operators.forecasts import rows_to_score
 from tickgrove.operators.forest import ForestSettings, fit_forests
 from tickgrove.operators.labels import train_rows
 from tickgrove.operators.scoring import BROADCAST_ROWS, score_series
+from tickgrove.plans.registry import save_models
+from tickgrove.plans.repair import registry_forecasts
 from tickgrove.queries import training
 from tickgrove.queries.common import training_rows
 from tickgrove.session import materialize
@@ -40,3 +42,11 @@ def test_the_nightly_training_validates_its_trees_where_they_are_stored(spark, o
 def test_training_from_files_validates_its_trees_where_they_are_stored(spark, odd_dir, without_cogroups):
     results = training.retrain_from_history_files(spark, odd_dir).collect()
     assert results and all((row.status == "ok") == (row.mae_1d_pct is not None) for row in results)
+
+
+def test_the_registry_forecasts_by_sending_the_newest_rows_to_the_trees(odd, store, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    save_models(store, odd.read("forest_trees"))
+    forecasts = registry_forecasts(odd, store, TODAY)
+    assert "BroadcastHashJoin [ticker], [ticker], Inner" in plan_text(forecasts)
+    assert not forecasts.where("pred_1d IS NOT NULL").isEmpty()

@@ -84,8 +84,10 @@ def score_series(
     return mean_returns(add_sums(summed) if divided else summed).drop(*totals)
 
 
-def score_latest(latest: DataFrame, trees: DataFrame) -> DataFrame:
+def score_latest(latest: DataFrame, trees: DataFrame, row_count: int | None = None) -> DataFrame:
     """The result of `score_series` for one row per ticker or request, without leaving the JVM."""
+    if row_count is not None and row_count <= BROADCAST_ROWS:
+        return score_series(latest, trees, row_count=row_count)
     leaves = tree_predictions(latest, trees)
     returns = [f"return_{horizon}" for horizon in HORIZONS]
     per_row = leaves.groupBy(*(name for name in leaves.columns if name not in returns))

@@ -59,6 +59,7 @@ def registry_forecasts(feeds: Feeds, store: Store, as_of: date) -> DataFrame:
     newest = registry.newest()
     in_use = newest.sound().select(*MODEL_KEY, F.lit(True).alias("in_use"))
     market = feeds.market(Period.trailing(as_of, TRAINING_MONTHS), ticker_filter(in_use))
-    scored = with_prices(score_latest(latest_features(feature_matrix(market)), newest.sound_trees()))
+    latest = materialize(latest_features(feature_matrix(market)))
+    scored = with_prices(score_latest(latest, newest.sound_trees(), latest.count()))
     forecasts = scored.selectExpr("ticker", "model_run_seq AS run_seq", "pred_1d", "pred_5d")
     return registry.index.join(in_use, MODEL_KEY, "left").join(forecasts, MODEL_KEY, "left").fillna({"in_use": False})
