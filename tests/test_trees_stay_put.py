@@ -50,3 +50,8 @@ def test_the_registry_forecasts_by_sending_the_newest_rows_to_the_trees(odd, sto
     forecasts = registry_forecasts(odd, store, TODAY)
     assert "BroadcastHashJoin [ticker], [ticker], Inner" in plan_text(forecasts)
     assert not forecasts.where("pred_1d IS NOT NULL").isEmpty()
+
+
+def test_retraining_compares_old_and_new_trees_where_they_are_stored(spark, odd_dir, without_cogroups):
+    errors = [row.new_mae_1d_pct for row in training.retrain_failing_models(spark, odd_dir).collect()]
+    assert errors and None not in errors
