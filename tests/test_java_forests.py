@@ -9,7 +9,8 @@ from tests.made_up import weekdays
 from tests.plans import plan_text
 from tickgrove.operators.forest import ForestSettings, fit_forests
 from tickgrove.operators.models import model_index
-from tickgrove.operators.tree_arrays import LEAF, bootstrap_draws, grow
+from tickgrove.operators.tree_arrays import LEAF, bootstrap_draws, grow, sum_leaves
+from tickgrove.operators.trials import walk_forward
 from tickgrove.schemas import FEATURES, TARGETS
 
 
@@ -64,3 +65,16 @@ def test_trees_in_any_node_order_are_judged_without_an_expression_per_node(spark
     assert "lambdafunction" not in plan_text(index)
     expected = [("BACKWARDS", "none"), ("SHARED", "links"), ("NEGATIVE", "links"), ("ABSENT", "lists")]
     assert_same_rows(index.select("ticker", "fault"), expected)
+
+
+def test_folds_get_the_predictions_of_the_numpy_search_without_a_python_worker(spark):
+    (rows, features, targets), settings, expected = made_up_series(spark, 100), ForestSettings(7), []
+    for fold, older in {1: 80, 2: 60, 3: 40}.items():
+        nodes = numpy_forest(features[:, :older], targets[:older], settings)
+        trees = np.arange(7), nodes.feature, nodes.threshold, nodes.left, nodes.right, nodes.value
+        returns = sum_leaves(features[:, older : older + 20], *trees) / 7
+        expected += [(day, fold, older, mean.real, mean.imag) for day, mean in zip(weekdays(100)[older:], returns)]
+    aged = rows.selectExpr("*", "80L AS train_rows", "rank() OVER (PARTITION BY ticker ORDER BY bar_date DESC) AS age")
+    predicted = walk_forward(aged, settings)
+    assert "Arrow" not in plan_text(predicted)
+    assert_same_rows(predicted.drop("ticker", *TARGETS), expected)

@@ -39,6 +39,17 @@ def map_groups(name: str, rows: DataFrame, keys: list[str], order: str, schema:
     return DataFrame(_grouped(rows, keys).flatMapSortedGroups(*arguments), spark)
 
 
+def cogroup(
+    name: str, rows: DataFrame, others: DataFrame, keys: list[str], order: str, schema: StructType
+) -> DataFrame:
+    """Apply a ``CoGroupFunction`` to each key's ``rows``, which it gets in ``order``, and ``others``."""
+    # Spark wants the keys of both sides to agree even in whether they may be null.
+    nullable = {key: F.expr(f"IF(true, {key}, NULL)") for key in keys}
+    spark, rows, others = rows.sparkSession, rows.withColumns(nullable), others.withColumns(nullable)
+    arguments = _columns(spark, F.asc_nulls_last(order)), _columns(spark), _new(spark, name), _encoder(spark, schema)
+    return DataFrame(_grouped(rows, keys).cogroupSorted(_grouped(others, keys), *arguments), spark)
+
+
 def _grouped(rows: DataFrame, keys: list[str]) -> JavaObject:
     encoders = (_encoder(rows.sparkSession, part.schema) for part in (rows.select(keys), rows))
     return getattr(rows.groupBy(keys)._jgd, "as")(*encoders)

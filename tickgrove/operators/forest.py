@@ -8,12 +8,10 @@ tickers, and a task that is run again gives the same trees. Forests grow in `jav
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -25,8 +23,6 @@ from tickgrove.operators.features import model_input, whole
 from tickgrove.schemas import DOUBLE, FEATURES, HORIZONS, INT, LONG, STRING, TARGETS, TREE_LISTS, struct
 from tickgrove.session import materialize_by, task_count
 
-BLOCK_TREES = 50
-
 # A series is shuffled once for every so many trees of its forest.
 TASK_TREES = 200
 
@@ -78,31 +74,15 @@ def fit_and_sum(rows: DataFrame, trials: DataFrame) -> DataFrame:
     the newest rows and moves the split back by as many. A ticker's trials share one copy of its rows, and the trees
     never leave the task. Returns the ticker, the labels, ``bar_date``, the targets, ``trees``, ``sum_1d, sum_5d``.
     """
-    labels = {field.name: field.dataType for field in trials.drop("forest", "rewind").schema}
-    carried = {name: rows.schema[name].dataType for name in ("bar_date", *TARGETS)}
-
-    def trial_sums(series: pa.Table, trial: pa.Table) -> pa.Table:
-        (settings,) = trial.to_pylist()
-        first_tree, rewind = settings["forest"].pop("first_tree"), settings.get("rewind", 0)
-        forest, is_train = ForestSettings(**settings["forest"]), pc.equal(series["split"][rewind:], "train")
-        train, held_out = (series[: len(is_train)].filter(mask) for mask in (is_train, pc.invert(is_train)))
-        inputs, sums = input_matrix(held_out), np.zeros(len(held_out), np.complex128)
-        for tree_ids, nodes in _grow_blocks(train, forest, range(first_tree, forest.trees)):
-            trees = nodes.feature, nodes.threshold, nodes.left, nodes.right, nodes.value
-            sums += tree_arrays.sum_leaves(inputs, np.arange(len(tree_ids)), *trees)
-        repeated = {name: pa.repeat(trial[name][0], sums.size) for name in labels}
-        added = {"trees": np.full(sums.size, forest.trees - first_tree), "sum_1d": sums.real, "sum_5d": sums.imag}
-        return pa.table({**repeated, **{name: held_out[name] for name in carried}, **added})
-
-    def series_sums(series: pa.Table, wanted: pa.Table) -> pa.Table:
-        if not len(series) or not len(wanted):
-            return pa.table({})
-        series = series.sort_by("bar_date")
-        return pa.concat_tables(trial_sums(series, wanted.slice(at, 1)) for at in range(len(wanted)))
-
-    schema = struct(**labels, **carried, trees=LONG, sum_1d=DOUBLE, sum_5d=DOUBLE)
-    inputs = rows.select("ticker", "split", model_input().alias("input"), *carried)
-    return inputs.groupBy("ticker").cogroup(trials.groupBy("ticker")).applyInArrow(series_sums, schema)
+    carried = F.struct("bar_date", *TARGETS).alias("carried")
+    series = rows.select(*_series_columns(), F.expr("split = 'train' AS is_train"), carried, "ticker", "bar_date")
+    rewind = F.col("rewind").cast(INT) if "rewind" in trials.columns else F.lit(0)
+    labels = F.struct(*trials.drop("forest", "rewind").columns).alias("labels")
+    wanted = trials.select("forest", rewind.alias("rewind"), labels, "ticker")
+    totals = struct(trees=LONG, sum_1d=DOUBLE, sum_5d=DOUBLE)
+    schema = StructType([wanted.schema["labels"], series.schema["carried"], *totals])
+    sums = java.cogroup("SumTrials", series, wanted, ["ticker"], "bar_date", schema)
+    return sums.select("labels.*", "carried.*", *totals.names)
 
 
 def add_sums(sums: DataFrame) -> DataFrame:
@@ -193,13 +173,3 @@ def _grown_trees(train: DataFrame, settings: ForestSettings) -> DataFrame:
 
 def _targets(rows: pa.Table) -> np.ndarray:
     return rows["target_1d"].to_numpy() + 1j * rows["target_5d"].to_numpy()
-
-
-def _grow_blocks(
-    series: pa.Table, forest: ForestSettings, tree_ids: range
-) -> Iterator[tuple[range, tree_arrays.Nodes]]:
-    features, targets = input_matrix(series), _targets(series)
-    for start in range(0, len(tree_ids), BLOCK_TREES):
-        block = tree_ids[start : start + BLOCK_TREES]
-        draws = tree_arrays.bootstrap_draws(len(series), block, forest.seed)
-        yield block, tree_arrays.grow(features, targets, draws, forest.max_depth, forest.min_leaf)
