@@ -32,6 +32,12 @@ def call(spark: SparkSession, name: str, returns: DataType, *arguments: Column)
     return F.call_function(function, *arguments)
 
 
+def map_partitions(name: str, rows: DataFrame, schema: StructType) -> DataFrame:
+    """Apply a ``MapPartitionsFunction`` to each partition."""
+    spark = rows.sparkSession
+    return DataFrame(rows._jdf.mapPartitions(_new(spark, name), _encoder(spark, schema)), spark)
+
+
 def map_groups(name: str, rows: DataFrame, keys: list[str], order: str, schema: StructType) -> DataFrame:
     """Apply a ``FlatMapGroupsFunction`` to each group, whose rows it gets in ``order``."""
     spark = rows.sparkSession

@@ -1,41 +1,151 @@
 """One forest per horizon over all tickers together, for listings too young to have a model of their own.
 
-The pooled rows have no bound, so this uses MLlib's forest, which searches splits on histograms that are aggregated
-across the cluster.
+The pooled rows have no bound, so splits are searched on histograms that are added up across the cluster (Panda et al.,
+"PLANET", 2009). The rows are binned once, and one pass over them grows a level of all trees of both horizons. Bins,
+random draws and ties are those of MLlib's ``RandomForestRegressor``, so a seed gives the same forest with either.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+import json
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 
 from tickgrove.operators.forest import ForestSettings
+from tickgrove.operators.histograms import bin_edges, binned_blocks, node_histograms
+from tickgrove.operators.tree_arrays import LEAF
 from tickgrove.schemas import FEATURES, HORIZONS
 
 POOLED_FOREST = ForestSettings(trees=20, max_depth=6, min_leaf=20)
 
+# The histograms of so many nodes take 16 MB. A level with more takes several passes.
+PASS_NODES = 2_048
+
+# The mean value of the leaves that a row reaches. The first nodes are the roots, and a leaf is its own child.
+_PREDICTION = """
+    transform(array(array({features})), pooled_row ->
+        aggregate(sequence(0, {trees} - 1), 0D, (total, root) -> total + {value}[
+            aggregate(array_repeat(0, {depth}), root, (node, step) ->
+                IF(pooled_row[{feature}[node]] <= {edge}[node], {left}[node], {right}[node]))]))[0] / {trees}"""
+
+_NODE_LISTS = {"feature": "int", "edge": "double", "left": "int", "right": "int", "value": "double"}
+
+
+@dataclass
+class _Node:
+    """``sums`` are the count, sum and sum of squares of its targets. Its children are ``child`` and the next node."""
+
+    horizon: int
+    tree: int
+    depth: int = 0
+    sums: np.ndarray | None = None
+    feature: int = LEAF
+    last_left_bin: int = 0
+    child: int = LEAF
+
+
+class _Draws:
+    """The random choices of one forest, from the generators that MLlib uses and in its order."""
+
+    def __init__(self, spark: SparkSession, seed: int) -> None:
+        self._random = spark._jvm.org.apache.spark.util.random
+        self._choose = self._random.SamplingUtils.reservoirSampleAndCount
+        self._as_map = spark._jvm.PythonUtils.toScalaMap
+        self._features = spark._jvm.PythonUtils.toSeq(list(range(len(FEATURES))))
+        self._tag = getattr(getattr(spark._jvm.scala.reflect, "ClassTag$"), "MODULE$").Int()
+        self._as_text = spark._jvm.java.util.Arrays.toString
+        self._seeds = spark._jvm.java.util.Random(seed)
+        self.sample_seed = self._random.XORShiftRandom(seed).nextInt()
+
+    def features(self) -> list[int]:
+        """The half of the features that the next node may split on."""
+        half = -(-len(FEATURES) // 2)
+        chosen = self._choose(self._features.iterator(), half, self._seeds.nextLong(), self._tag)._1()
+        return json.loads(self._as_text(chosen))
+
+    def order(self, trees: list[int]) -> list[int]:
+        """The order in which these trees split their nodes."""
+        return json.loads(self._as_map(dict.fromkeys(trees, 0)).keysIterator().mkString("[", ",", "]"))
+
 
 def fit_pooled_forest(train: DataFrame, settings: ForestSettings = POOLED_FOREST) -> PipelineModel:
     """A model that adds ``return_1d`` and ``return_5d`` to complete feature rows. ``train`` must have rows.
 
     Every tree sees every row, and trees differ by the random half of the features that each split may use (Ho, 1998).
-    MLlib's bootstrap draws rows independently, so that a tree could draw none and predict outside the targets' range.
+    A bootstrap that draws rows independently could give a tree none, which would predict outside the targets' range.
     """
-    forests = [
-        RandomForestRegressor(
-            featuresCol="input",
-            labelCol=f"target_{horizon}",
-            predictionCol=f"return_{horizon}",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf,
-            featureSubsetStrategy="0.5",
-            bootstrap=False,
-            seed=settings.seed,
-        )
-        for horizon in HORIZONS
-    ]
+    draws = [_Draws(train.sparkSession, settings.seed) for _ in HORIZONS]
+    edges = bin_edges(train, draws[0].sample_seed)
+    nodes = _grow(binned_blocks(train, edges), max(map(len, edges)) + 1, draws, settings)
+    returns = [f"{_prediction(nodes, at, edges, settings.trees)} AS return_{h}" for at, h in enumerate(HORIZONS)]
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="input")
-    return Pipeline(stages=[assembler, *forests]).fit(train)
+    return PipelineModel([assembler, SQLTransformer(statement=f"SELECT *, {', '.join(returns)} FROM __THIS__")])
+
+
+def _grow(blocks: DataFrame, bins: int, draws: list[_Draws], settings: ForestSettings) -> list[_Node]:
+    """The nodes of all forests, roots first."""
+    nodes = [_Node(horizon, tree) for horizon in range(len(HORIZONS)) for tree in range(settings.trees)]
+    targets, level = [root.horizon for root in nodes], list(range(len(nodes)))
+    while level:
+        offered = [(number, draws[nodes[number].horizon].features()) for number in reversed(level)]
+        links, sides = [(node.feature, node.last_left_bin, node.child) for node in nodes], {}
+        for first in range(0, len(offered), PASS_NODES):
+            some = dict(offered[first : first + PASS_NODES])
+            for (number, features), sums in zip(some.items(), node_histograms(blocks, bins, targets, links, some)):
+                sides[number] = _split(nodes[number], features, sums, settings)
+
+        growing = [[nodes[number].tree for number in sides if nodes[number].horizon == at] for at in range(len(draws))]
+        orders, level = [forest.order(trees) for forest, trees in zip(draws, growing)], []
+        for number in sorted(sides, key=lambda number: orders[nodes[number].horizon].index(nodes[number].tree)):
+            parent = nodes[number]
+            parent.child = len(nodes) if sides[number] else LEAF
+            for sums in sides[number]:
+                if parent.depth + 1 != settings.max_depth and abs(_variance(sums)) >= np.finfo(float).eps:
+                    level.append(len(nodes))
+                nodes.append(_Node(parent.horizon, parent.tree, parent.depth + 1, sums))
+    return nodes
+
+
+def _split(node: _Node, features: list[int], histogram: np.ndarray, settings: ForestSettings) -> list[np.ndarray]:
+    """Give the node the first of the cuts that remove most variance, if any does, and return the sums of its sides."""
+    left = np.moveaxis(histogram.cumsum(axis=1), -1, 0)
+    right = left[..., -1:] - left
+    if node.sums is None:
+        varying = (right[0] > 0).any(axis=1).argmax()
+        node.sums = left[:, varying, 0] + right[:, varying, 0]
+    rows = node.sums[0]
+    gains = _variance(node.sums) - left[0] / rows * _variance(left) - right[0] / rows * _variance(right)
+    gains[np.minimum(left[0], right[0]) < settings.min_leaf] = 0
+    choice, cut = divmod(int(gains.argmax()), gains.shape[1])
+    if node.depth == settings.max_depth or not gains[choice, cut] > 0:
+        return []
+    node.feature, node.last_left_bin = features[choice], cut
+    return [side[:, choice, cut].copy() for side in (left, right)]
+
+
+def _variance(sums: np.ndarray) -> np.ndarray:
+    count = np.maximum(sums[0], 1)
+    return (sums[2] - sums[1] * sums[1] / count) / count
+
+
+def _prediction(nodes: list[_Node], horizon: int, edges: list[np.ndarray], trees: int) -> str:
+    """One horizon's forest as a SQL expression of the features."""
+    own = {number: node for number, node in enumerate(nodes) if node.horizon == horizon}
+    places, records = {number: place for place, number in enumerate(own)}, []
+    for place, node in enumerate(own.values()):
+        if node.feature == LEAF:
+            records.append((0, 0.0, place, place, node.sums[1] / node.sums[0]))
+        else:
+            left = places[node.child]
+            records.append((node.feature, edges[node.feature][node.last_left_bin], left, left + 1, 0.0))
+    # As JSON a list is one literal, and not one for each node.
+    lists = {
+        name: f"from_json('{json.dumps(entries)}', 'array<{kind}>')"
+        for (name, kind), entries in zip(_NODE_LISTS.items(), zip(*records))
+    }
+    features, depth = ", ".join(f"double({name})" for name in FEATURES), max(node.depth for node in own.values())
+    return _PREDICTION.format(features=features, trees=trees, depth=depth, **lists)
