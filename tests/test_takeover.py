@@ -8,8 +8,11 @@ from py4j.protocol import Py4JJavaError
 
 from tests.comparison import assert_same_rows, files_under
 from tests.made_up import ODD_LEDGER_LINES, ODD_LOG_LINES, TODAY, bar
+from tests.plans import plan_text
+from tickgrove.operators.record_lines import parse_ledger_lines
 from tickgrove.plans.audit import run_audit
 from tickgrove.plans.takeover import take_over_ledger, take_over_log
+from tickgrove.sources.log_csv import read_lines
 
 DAY = date(2025, 7, 17)
 
@@ -54,6 +57,27 @@ def test_a_ledger_keeps_each_keys_first_good_line_and_the_audit_goes_on_from_it(
     assert [row.eval_id for row in run_audit(feeds, store, TODAY, 1).collect()] == ["2025-07-17_NULL_1d"]
 
 
+def test_looking_for_repeated_keys_does_not_parse_the_lines_again(spark, csv_file):
+    parsed = parse_ledger_lines(read_lines(spark, csv_file(ODD_LEDGER_LINES)))
+    assert plan_text(parsed).count("split(") <= 1
+
+
+def test_only_good_lines_count_as_repeats_and_lines_without_a_key_are_kept(store, csv_file):
+    header, bad, good, *_ = ODD_LEDGER_LINES
+    keyless = good.removeprefix("2025-07-17_T_1d")
+    take_over_ledger(store, csv_file([None, bad, good, keyless, good, bad, keyless, header, good, ""]))
+    assert store.ledger.read().select("eval_id", "line_no", "repeats").collect() == [("2025-07-17_T_1d", 3, 2)]
+    faults = {"bad actual_price": (2, 6), "bad eval_id": (4, 7), "repeated": (5, 9)}
+    assert reasons(store) == {line_no: reason for reason, numbers in faults.items() for line_no in numbers}
+    assert store.import_counts.read().collect() == [("ledger", 1, 2, 4, 3)]
+
+
+def test_an_empty_ledger_file_imports_nothing(store, csv_file):
+    take_over_ledger(store, csv_file([]))
+    assert store.ledger.read().isEmpty()
+    assert store.import_counts.read().collect() == [("ledger", 0, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("take_over", [take_over_log, take_over_ledger])
 def test_neither_a_missing_nor_an_unreadable_file_changes_the_store(store, tmp_path, take_over):
     take_over(store, str(tmp_path / "missing.csv"))

Parse each ledger line once when taking over a ledger

Symptom: import_audit_ledger spent about 120 CPU seconds on a file of 236,094 lines.
Evidence: Three stages took 115 of them. Each filters on a line's fault, and Spark copied the trimming, splitting and casting into that filter once for every use of a field.
Fix: Parse the lines once into the shared folder, and take the good lines, the bad lines and the keys from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1779 -> 355 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 51 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 8067 -> 707 s, shuffle 3.84 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 169 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1652 -> 295 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 45 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -12,6 +12,7 @@ from tickgrove.functions.accuracy import eval_id
 from tickgrove.functions.text import DECIMAL_NUMBER
 from tickgrove.operators.keyed import splittable
 from tickgrove.schemas import DATE, EVALUATION, HORIZONS, LOG_CSV, STRING
+from tickgrove.session import materialize
 
 # Why a line is not imported. Any other reason means that it is bad.
 SKIPPED, REPEATED = "skipped", "repeated"
@@ -29,7 +30,9 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
         "direction_correct": F.col("direction_correct").isin(0, 1),
         "eval_id": F.col("eval_id") == eval_id(F.col("prediction_date"), F.col("ticker"), F.col("horizon")),
     }
-    parsed = _parse(lines, EVALUATION, {"predicted_price", "actual_price", "mae_usd", "mae_pct"}, checks)
+    optional = {"predicted_price", "actual_price", "mae_usd", "mae_pct"}
+    # Parsed once for all three uses below. Each filter would otherwise split a line anew for every use of a field.
+    parsed = materialize(_parse(lines, EVALUATION, optional, checks))
     good, others = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
     keys = good.groupBy("eval_id").agg(F.min("line_no").alias("first_line"), (F.count("*") - 1).alias("repeats"))
     good = good.join(splittable(keys), "eval_id").withColumn("reason", F.when(F.expr("line_no > first_line"), REPEATED))
