@@ -31,6 +31,7 @@ from tickgrove.operators.responses import (
     ingest_requests,
     nightly_responses,
     replacement_series,
+    response_outlines,
     response_series,
     series_extents,
     version_manifests,
@@ -75,25 +76,29 @@ def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, r
 def run_missed_ingests(feeds: Feeds, store: Store, watchlists: DataFrame) -> DataFrame:
     """Ingest, in order, every night of the calendar that the store hasn't had, each from the requests made until then.
 
-    A night succeeds if one of its own requests brought rows of a listed ticker. One pass over the deliveries settles
-    that for all nights, so a failed one costs nothing more. Returns every night so far with its ``succeeded_tickers``.
+    A night succeeds if one of its own requests brought rows of a listed ticker. One pass over the deliveries outlines
+    the responses of all nights. A failed night costs nothing more, and any other goes back to the deliveries only for
+    the bars that it stores. Returns every night so far with its ``succeeded_tickers``.
     """
     only, requests = ticker_filter(listed_tickers(watchlists)), ingest_requests(feeds.read("fetch_log"))
     missed = runs_after(feeds.read("nightly_runs"), store.ingest_nights.read())
-    own_requests = requests.join(missed, "run_seq", "left_semi")
-    answered = materialize(answered_tickers(only(feeds.read("price_bars")), own_requests))
+    first_missed = missed.agg(F.min("run_seq")).first()[0]
+    if first_missed is None:
+        return store.ingest_nights.read()
+    unseen = unseen_deliveries(feeds, store, only, requests, from_run=first_missed)
+    outlines = materialize(response_outlines(unseen, TRAINING_MONTHS))
+    answered = materialize(answered_tickers(outlines, requests.join(missed, "run_seq", "left_semi")))
     counts = answered.groupBy("run_seq").agg(F.count("*").alias("succeeded_tickers"))
     nights = missed.select("run_seq", "run_date").join(counts, "run_seq", "left").fillna(0)
 
     calendar, resume_at = sorted(nights.collect()), last_begun_run(store)
     for run_seq, as_of, succeeded_tickers in calendar:
         if succeeded_tickers and (resume_at is None or run_seq >= resume_at):
-            run = F.col("run_seq")
-            _ingest(feeds, store, only, requests.where(run <= run_seq), as_of, run_seq, answered.where(run == run_seq))
+            so_far, succeeded = requests.where(F.col("run_seq") <= run_seq), answered.where(F.col("run_seq") == run_seq)
+            _ingest(feeds, store, only, so_far, as_of, run_seq, succeeded, outlines)
     if failed := [night.run_seq for night in calendar if not night.succeeded_tickers]:
         log.warning("No ticker succeeded in %d nights, the last being run %d.", len(failed), failed[-1])
-    if calendar:
-        store.ingest_nights.append(nights, run_name(calendar[-1].run_seq))
+    store.ingest_nights.append(nights, run_name(calendar[-1].run_seq))
     return store.ingest_nights.read()
 
 
@@ -127,18 +132,20 @@ def changes_between(store: Store, old_version: int, new_version: int) -> DataFra
     return bar_changes(*(DataFrame.union(*(unshared(state, kind) for kind in KINDS)) for state in states))
 
 
-def unseen_deliveries(feeds: Feeds, store: Store, only: TickerFilter, requests: DataFrame) -> DataFrame:
+def unseen_deliveries(
+    feeds: Feeds, store: Store, only: TickerFilter, requests: DataFrame, from_run: int | None = None
+) -> DataFrame:
     """The wanted tickers' rows that the store may not have looked at, some of them twice. All limits reach the scan.
 
     For the tickers that it knows, these answer a new request or were delivered since. Only newcomers are looked for in
-    the whole feed.
+    the whole feed. The requests of ``from_run`` and later runs count as new even if the store has seen them.
     """
     deliveries = feeds.read("price_bars")
     if not store.series.version():
         return only(deliveries)
     known = only(store.series.coverage().where("kind = 'ticker'").withColumnRenamed("symbol", "ticker"))
     fetch_id, run_seq, bar_id = known.agg(*map(F.min, FEED_MARKS)).first()
-    is_new = (F.col("fetch_id") > fetch_id) | (F.col("run_seq") > run_seq)
+    is_new = (F.col("fetch_id") > fetch_id) | (F.col("run_seq") > run_seq) | (F.col("run_seq") >= from_run)
     first, last = requests.agg(F.min(F.when(is_new, F.col("fetch_id"))), F.max("fetch_id")).first()
     deliveries = deliveries.where(F.col("fetch_id") <= last)
     recent = only(deliveries.where((F.col("fetch_id") >= first) | (F.col("bar_id") > bar_id)))
@@ -211,15 +218,20 @@ def _ingest(
     as_of: date,
     run_seq: int,
     succeeded: DataFrame | None = None,
+    outlines: DataFrame | None = None,
 ) -> DataFrame:
-    """One night. If it is already known which tickers ``succeeded``, their rows take the place of the usual test."""
+    """One night. If it is already known which tickers ``succeeded``, their rows take the place of the usual test.
+
+    Given the ``outlines`` of all responses that the store hasn't seen, the deliveries aren't searched for them.
+    """
     begin_run(store, run_seq, as_of)
     name, period, this_run = run_name(run_seq), Period.trailing(as_of, TRAINING_MONTHS), F.lit(run_seq)
     if store.ingest_results.has(name):
         return store.ingest_results.read_written(name)
 
     if not store.series.has(name):
-        arrived = newest_responses(unseen_deliveries(feeds, store, only, requests), requests, period)
+        unseen = unseen_deliveries(feeds, store, only, requests) if outlines is None else outlines
+        arrived = newest_responses(unseen, requests, period)
         plan = plan_refresh(only.tickers, store.series.coverage(), arrived, requests, period)
         if succeeded is not None:
             flags = succeeded.select("ticker", F.lit(True).alias("succeeded"))
