@@ -1,22 +1,28 @@
 """Catching up on several nights: the deliveries are searched once, and each night still gets what was its own."""
 
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.made_up import TODAY, add_rows, bar, fetch, frame, midnight, weekdays
 from tests.plans import plan_text
 from tickgrove.functions.dates import ALL_HISTORY, TRAINING_MONTHS, Period
 from tickgrove.operators.coverage import newest_responses
 from tickgrove.operators.responses import replacement_series, response_outlines
 from tickgrove.operators.watchlists import single_watchlist
-from tickgrove.plans.ingest import run_missed_ingests
+from tickgrove.plans import ingest
+from tickgrove.plans.ingest import run_ingest, run_missed_ingests
+from tickgrove.queries.ingest import ingest_successive_nights
+from tickgrove.queries.ingest_sql import INGEST_SUCCESSIVE_NIGHTS
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.store import Store
 
 EARLIER, LONG_AGO = date(2025, 7, 1), date(2019, 1, 2)
 NIGHTS = [dict(run_seq=run, run_date=day, started_at=midnight(day)) for run, day in enumerate(weekdays(3), 1)]
+CROWD = [f"T{number}" for number in range(20)]
 
 
 @pytest.fixture
@@ -24,6 +30,30 @@ def store(spark, tmp_path):
     return Store.create(spark, str(tmp_path / "store"), buckets=2)
 
 
+@pytest.fixture
+def sources(monkeypatch):
+    """For each night that is ingested, the folders from which it takes its bars."""
+    folders = []
+
+    def record(deliveries, responses, period):
+        files = deliveries.selectExpr("input_file_name()").distinct().collect()
+        folders.append(sorted({Path(urlparse(name).path).parent for (name,) in files}))
+        return replacement_series(deliveries, responses, period)
+
+    monkeypatch.setattr(ingest, "replacement_series", record)
+    return folders
+
+
+def names(sources):
+    return [[folder.name for folder in night] for night in sources]
+
+
+def busy_night(run_seq):
+    """The requests and bars of a night that asks for all of `CROWD`."""
+    requests = [fetch(100 + number, ticker, run_seq=run_seq) for number, ticker in enumerate(CROWD)]
+    return requests, [bar(request["ticker"], EARLIER, 1, fetch_id=request["fetch_id"]) for request in requests]
+
+
 def versions(store):
     return store.snapshots.read().select("run_seq", "symbol", "fetch_id", "bar_count", "last_close")
 
@@ -45,6 +75,45 @@ def test_all_nights_share_one_search_of_the_deliveries(spark, make_feeds, store,
     assert reads.count("price_bars") == 3
 
 
+def test_small_nights_share_one_scan_and_versions_are_compared_in_one(spark, make_feeds, sources):
+    requests, bars = busy_night(3)
+    requests += [fetch(1, "A"), fetch(2, "B"), fetch(3, "B", run_seq=2), fetch(4, "B", run_seq=None)]
+    # A's only response grows into the second night's period. B loses, keeps, restates and gains a bar.
+    bars += [bar("A", EARLIER, 1), bar("A", NIGHTS[1]["run_date"], 2)]
+    days = weekdays(4, EARLIER)
+    bars += [bar("B", day, close, fetch_id=2) for day, close in zip(days, [1, None, None])]
+    bars += [bar("B", day, close, fetch_id=3) for day, close in zip(days[1:], [float("nan"), 3, None])]
+    bars += [bar("B", EARLIER, 9, fetch_id=4), bar(None, EARLIER, 7), bar("A", EARLIER, 8, fetch_id=None)]
+    watchlists = [dict(list_id=1, ticker_spec=",".join(["A", "B", "UNANSWERED", *CROWD]))]
+    feeds = make_feeds(price_bars=bars * 2, fetch_log=requests, nightly_runs=NIGHTS, watchlists=watchlists)
+
+    history = ingest_successive_nights(spark, feeds.folder)
+    assert names(sources) == [["run_seq=1"], ["run_seq=1", "run_seq=2"], ["price_bars.parquet"]]
+    assert not any(folder.exists() for folder in sources[1])
+    assert plan_text(history).count("FileScan") == 1
+    changes = history.where("version_no = 2").select("symbol", "added", "removed", "restated")
+    assert_same_rows(changes, [("A", 1, 0, 0), ("B", 1, 1, 1)])
+    assert_matches_sql(history, feeds.folder, INGEST_SUCCESSIVE_NIGHTS)
+
+
+@pytest.mark.parametrize("asked_in", [0, None])
+def test_a_small_night_goes_to_the_feed_for_a_response_that_was_not_copied(spark, make_feeds, store, sources, asked_in):
+    old = [bar("OLD", EARLIER, 1), bar("OLD", NIGHTS[1]["run_date"], 2)]
+    feeds = make_feeds(price_bars=old, fetch_log=[fetch(1, "OLD", run_seq=asked_in)], nightly_runs=NIGHTS)
+    watchlist = single_watchlist(spark, ",".join(["OLD", "A", *CROWD]))
+    run_ingest(feeds, store, watchlist, NIGHTS[0]["run_date"], 0)
+    requests, bars = busy_night(3)
+    add_rows(feeds.folder, "fetch_log", [*requests, fetch(2, "A"), fetch(3, "A", run_seq=2)] * 2)
+    add_rows(feeds.folder, "price_bars", [*bars, bar("A", EARLIER, 5, fetch_id=2), bar("A", EARLIER, 6, fetch_id=3)])
+
+    run_missed_ingests(feeds, store, watchlist)
+    assert names(sources[1:3]) == [["run_seq=1"], ["price_bars.parquet"]]
+    assert_same_rows(
+        versions(store).where("run_seq IN (1, 2)"),
+        [(1, "OLD", 1, 1, 1), (1, "A", 2, 1, 5), (2, "OLD", 1, 2, 2), (2, "A", 3, 1, 6)],
+    )
+
+
 def test_a_later_catch_up_finds_late_rows_and_newly_listed_tickers(spark, make_feeds, store):
     bars = [bar("A", EARLIER, 1), bar("NEW", EARLIER, 2, fetch_id=2), bar("B", EARLIER, 3, fetch_id=3)]
     feeds = make_feeds(

Share scans of the bars when catching up on missed nights

Symptom: ingest_successive_nights read 30.7 million rows for a feed of 4.3 million, and every successful night added a scan of the feed.
Evidence: price_bars was scanned six times, four of them for nights that keep under 7% of it. Describing the versions scanned the stored bars twice and the snapshots eight times, and shuffled every stored bar.
Fix: Nights that need a small share of the feed take their bars from one scan, kept by night until the catch-up ends. One scan of the stored bars finds both tails and rewritten series, and only those are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1256 -> 1166 s, shuffle 4.20 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.00 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 808 -> 808 MB; at 6 GB of input CPU 3887 -> 3624 s, shuffle 25.46 -> 19.96 GB, spill 2.49 -> 2.69 GB, read 28.21 -> 15.67 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 956 -> 956 MB; with hot keys, at 1 GB of input CPU 1164 -> 1053 s, shuffle 2.57 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 2.77 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 439 -> 539 MB.

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,6 +34,7 @@ from tickgrove.operators.responses import (
     ingest_requests,
     nightly_responses,
     replacement_series,
+    requested_rows,
     response_outlines,
     response_series,
     series_extents,
@@ -40,7 +44,7 @@ from tickgrove.operators.series_comparison import bar_changes, differing_series,
 from tickgrove.operators.watchlists import TickerFilter, all_tickers, as_lookup, listed_tickers, ticker_filter
 from tickgrove.plans.records import begin_run, last_begun_run, runs_after
 from tickgrove.schemas import FEED_MARKS, SERIES_WRITES
-from tickgrove.session import materialize
+from tickgrove.session import materialize, partitioned_copy
 from tickgrove.sources.feeds import Feeds
 from tickgrove.sources.series import EMPTY, KINDS, SeriesTable
 from tickgrove.sources.store import Store, run_name
@@ -54,6 +58,26 @@ _NOTHING = -(2**63)
 # A growing series is written whole again after this many writes, so that reading it opens a bounded number of files.
 MAX_TAILS = 32
 
+# Writing a row to Parquet and reading it back costs about as much as scanning this many.
+COPY_COST = 5
+
+
+@dataclass(frozen=True)
+class _Backlog:
+    """What missed nights share: the ``outlines`` of all unseen responses, and a ``copy`` of some runs' rows."""
+
+    outlines: DataFrame
+    copied_runs: frozenset[int] = frozenset()
+    copy: DataFrame | None = None
+
+    def source_of(self, responses: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """The part of the copy that holds the responses or, if it lacks any of them, the deliveries."""
+        if self.copy is None:
+            return deliveries
+        asked_in = responses.where("fetch_id IS NOT NULL").select("request_run_seq").distinct()
+        runs = {run_seq for (run_seq,) in asked_in.collect()}
+        return self.copy.where(F.col("run_seq").isin(runs)).drop("run_seq") if runs <= self.copied_runs else deliveries
+
 
 def run_ingest(feeds: Feeds, store: Store, watchlists: DataFrame, as_of: date, run_seq: int) -> DataFrame:
     """Bring the listed tickers and both macro series to the five years through ``as_of``, and publish a version.
@@ -77,8 +101,8 @@ def run_missed_ingests(feeds: Feeds, store: Store, watchlists: DataFrame) -> Dat
     """Ingest, in order, every night of the calendar that the store hasn't had, each from the requests made until then.
 
     A night succeeds if one of its own requests brought rows of a listed ticker. One pass over the deliveries outlines
-    the responses of all nights. A failed night costs nothing more, and any other goes back to the deliveries only for
-    the bars that it stores. Returns every night so far with its ``succeeded_tickers``.
+    the responses of all nights, so a failed night costs nothing more. A second fetches the bars for all nights that
+    need only a small share of them. Returns every night so far with its ``succeeded_tickers``.
     """
     only, requests = ticker_filter(listed_tickers(watchlists)), ingest_requests(feeds.read("fetch_log"))
     missed = runs_after(feeds.read("nightly_runs"), store.ingest_nights.read())
@@ -89,13 +113,15 @@ def run_missed_ingests(feeds: Feeds, store: Store, watchlists: DataFrame) -> Dat
     outlines = materialize(response_outlines(unseen, TRAINING_MONTHS))
     answered = materialize(answered_tickers(outlines, requests.join(missed, "run_seq", "left_semi")))
     counts = answered.groupBy("run_seq").agg(F.count("*").alias("succeeded_tickers"))
-    nights = missed.select("run_seq", "run_date").join(counts, "run_seq", "left").fillna(0)
+    nights = materialize(missed.select("run_seq", "run_date").join(counts, "run_seq", "left").fillna(0))
 
     calendar, resume_at = sorted(nights.collect()), last_begun_run(store)
-    for run_seq, as_of, succeeded_tickers in calendar:
-        if succeeded_tickers and (resume_at is None or run_seq >= resume_at):
+    due = [night for night in calendar if night.succeeded_tickers and (resume_at is None or night.run_seq >= resume_at)]
+    sizes = {night.run_seq: night.succeeded_tickers for night in due}
+    with _backlog(feeds, only, requests, outlines, sizes) as backlog:
+        for run_seq, as_of, _ in due:
             so_far, succeeded = requests.where(F.col("run_seq") <= run_seq), answered.where(F.col("run_seq") == run_seq)
-            _ingest(feeds, store, only, so_far, as_of, run_seq, succeeded, outlines)
+            _ingest(feeds, store, only, so_far, as_of, run_seq, succeeded, backlog)
     if failed := [night.run_seq for night in calendar if not night.succeeded_tickers]:
         log.warning("No ticker succeeded in %d nights, the last being run %d.", len(failed), failed[-1])
     store.ingest_nights.append(nights, run_name(calendar[-1].run_seq))
@@ -210,6 +236,22 @@ def merge_deliveries(deliveries: DataFrame, store: Store, loads: int = 3) -> Non
         store.bars.append(load, f"load-{start}-{end}-of-{rows}")
 
 
+@contextmanager
+def _backlog(
+    feeds: Feeds, only: TickerFilter, requests: DataFrame, outlines: DataFrame, sizes: Mapping[int, int]
+) -> Iterator[_Backlog]:
+    """Copy, in one scan, the rows of the runs for which that beats a scan each. ``sizes`` counts each run's series."""
+    total = sum(sizes.values())
+    small = frozenset(run_seq for run_seq, size in sizes.items() if COPY_COST * size < total)
+    with_copy, without_copy = total + COPY_COST * sum(sizes[run_seq] for run_seq in small), total * len(small)
+    if with_copy >= without_copy:
+        yield _Backlog(outlines)
+        return
+    rows = requested_rows(only(feeds.read("price_bars")), requests.where(F.col("run_seq").isin(*small)))
+    with partitioned_copy(rows, "run_seq") as copy:
+        yield _Backlog(outlines, small, copy)
+
+
 def _ingest(
     feeds: Feeds,
     store: Store,
@@ -218,11 +260,11 @@ def _ingest(
     as_of: date,
     run_seq: int,
     succeeded: DataFrame | None = None,
-    outlines: DataFrame | None = None,
+    backlog: _Backlog | None = None,
 ) -> DataFrame:
     """One night. If it is already known which tickers ``succeeded``, their rows take the place of the usual test.
 
-    Given the ``outlines`` of all responses that the store hasn't seen, the deliveries aren't searched for them.
+    Given a ``backlog``, the deliveries are read only for what that lacks.
     """
     begin_run(store, run_seq, as_of)
     name, period, this_run = run_name(run_seq), Period.trailing(as_of, TRAINING_MONTHS), F.lit(run_seq)
@@ -230,15 +272,15 @@ def _ingest(
         return store.ingest_results.read_written(name)
 
     if not store.series.has(name):
-        unseen = unseen_deliveries(feeds, store, only, requests) if outlines is None else outlines
+        unseen = unseen_deliveries(feeds, store, only, requests) if backlog is None else backlog.outlines
         arrived = newest_responses(unseen, requests, period)
         plan = plan_refresh(only.tickers, store.series.coverage(), arrived, requests, period)
         if succeeded is not None:
             flags = succeeded.select("ticker", F.lit(True).alias("succeeded"))
             plan = plan.drop("succeeded").join(flags, "ticker", "left").fillna({"succeeded": False})
         plan = materialize(plan)
-        if not store.series.version() or not plan.where("succeeded").isEmpty():
-            _refresh_series(feeds, store, only, _with_marks(plan, requests), period, run_seq)
+        if succeeded is not None or not store.series.version() or not plan.where("succeeded").isEmpty():
+            _refresh_series(feeds, store, only, _with_marks(plan, requests), period, run_seq, backlog)
 
     coverage = store.series.coverage().withColumn("succeeded", F.col("succeeded") & F.lit(store.series.has(name)))
     coverage = coverage.withColumns({"source_run_seq": F.col("run_seq"), "run_seq": this_run})
@@ -266,7 +308,13 @@ def _with_marks(plan: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _refresh_series(
-    feeds: Feeds, store: Store, only: TickerFilter, plan: DataFrame, period: Period, run_seq: int
+    feeds: Feeds,
+    store: Store,
+    only: TickerFilter,
+    plan: DataFrame,
+    period: Period,
+    run_seq: int,
+    backlog: _Backlog | None,
 ) -> None:
     """Cut the stale responses and the macro series anew, and write what the store lacks of them."""
     series, coverage, writes = store.series, store.series.coverage(), store.series.version()
@@ -275,7 +323,8 @@ def _refresh_series(
     kept = materialize(remaining.join(emptied, SERIES_KEY, "left_anti")) if writes else remaining
 
     macro = daily_macro(feeds.read("macro_bars"), period).withColumn("kind", F.lit("macro"))
-    tickers = replacement_series(only(feeds.read("price_bars")), plan.where("is_stale"), period)
+    deliveries, stale = only(feeds.read("price_bars")), plan.where("is_stale")
+    tickers = replacement_series(backlog.source_of(stale, deliveries) if backlog else deliveries, stale, period)
     fresh = series.clustered(tickers.unionByName(macro, allowMissingColumns=True))
     if writes:
         # Unless both sides are clustered, the join deals the bars anew and every task writes to many buckets.

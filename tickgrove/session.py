@@ -6,7 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,5 +84,15 @@ def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return stored
 
 
+@contextmanager
+def partitioned_copy(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the block, and so that a filter on ``column`` opens no other rows' files."""
+    spark = rows.sparkSession
+    with Folder(spark, checkpoint_root(spark)).temporary_subfolder() as folder:
+        path = f"{folder.uri()}/rows"
+        rows.write.partitionBy(column).parquet(path)
+        yield spark.read.load(path, "parquet", rows.schema, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
