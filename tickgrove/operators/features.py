@@ -14,7 +14,9 @@ from tickgrove.functions.dates import day_of_week, earnings_season
 from tickgrove.operators.fundamentals import join_fundamentals
 from tickgrove.operators.keyed import newest_rows
 from tickgrove.operators.macro import join_macro
+from tickgrove.operators.watchlists import as_lookup
 from tickgrove.schemas import BAR_VALUES, FEATURES
+from tickgrove.session import materialize
 
 # The longest span of any feature: a bar affects itself and the 199 bars after it.
 LONGEST_SPAN = 200
@@ -126,8 +128,9 @@ def changed_features(market: Market, new_bars: DataFrame) -> DataFrame:
     values = F.struct(*BAR_VALUES)
     old = market.bars.select("ticker", "bar_date", F.col("bar_id").alias("old_id"), values.alias("old"))
     new = new_bars.select("ticker", "bar_date", F.col("bar_id").alias("new_id"), values.alias("new"))
+    new_tickers = as_lookup(materialize(new.select("ticker").distinct()), "ticker")
     merged = (
-        old.join(new.select("ticker").distinct(), "ticker", "left_semi")
+        old.join(new_tickers, "ticker", "left_semi")
         .unionByName(new, allowMissingColumns=True)
         # One shuffle by ticker both pairs the bars of a day and serves the windows below.
         .repartition("ticker")

@@ -10,6 +10,15 @@ from tickgrove.schemas import BAR_VALUES
 from tickgrove.session import materialize
 from tickgrove.sources.store import Store
 
+# What building and updating the table need of a bar.
+_BAR_COLUMNS = ["ticker", "bar_date", "bar_id", *BAR_VALUES]
+
+
+def materialize_market(market: Market) -> Market:
+    """The market computed once, for building a table and then updating it without going back to the feeds."""
+    bars = market.bars.select(*_BAR_COLUMNS)
+    return Market(materialize(bars), materialize(market.macro), materialize(market.fundamentals))
+
 
 def build_feature_table(market: Market, store: Store, name: str) -> None:
     """Compute the table afresh. This is needed whenever macro closes or fundamentals change."""
@@ -18,6 +27,6 @@ def build_feature_table(market: Market, store: Store, name: str) -> None:
 
 def update_feature_table(market: Market, new_bars: DataFrame, store: Store, name: str) -> DataFrame:
     """Upsert the rows that ``new_bars`` affect in a table that reflects ``market``, and return those rows."""
-    arrived = materialize(new_bars.select("ticker", "bar_date", "bar_id", *BAR_VALUES))
+    arrived = materialize(new_bars.select(*_BAR_COLUMNS))
     store.features.append(changed_features(market, arrived), name)
     return store.features.read_written(name)

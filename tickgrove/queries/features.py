@@ -13,7 +13,7 @@ from tickgrove.operators.bars import daily_bars
 from tickgrove.operators.fundamentals import current_fundamentals, join_fundamentals
 from tickgrove.operators.macro import daily_macro, join_macro
 from tickgrove.operators.watchlists import listed_tickers
-from tickgrove.plans.feature_table import build_feature_table, update_feature_table
+from tickgrove.plans.feature_table import build_feature_table, materialize_market, update_feature_table
 from tickgrove.plans.file_import import imported_market
 from tickgrove.plans.ingest import run_ingest, stored_market
 from tickgrove.queries.common import AS_OF, FIRST_RUN, new_store, store_with_files, training_features, training_rows
@@ -98,6 +98,7 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, as_of: date = AS_O
     old_bars = daily_bars(deliveries.join(earlier, "fetch_id", "left_semi"), period)
     new_bars = daily_bars(deliveries.join(earlier, "fetch_id", "left_anti"), period)
     market = feeds.market(period).with_bars(old_bars)
+    market = materialize_market(market)
     build_feature_table(market, store, f"through-{eve}")
     return update_feature_table(market, new_bars, store, f"through-{as_of}")
 
